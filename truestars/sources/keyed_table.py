@@ -1,0 +1,124 @@
+"""Upserts into plain Parquet, safe against a stop at any point.
+
+Each numbered version writes only its changed rows, to a folder of its own, so an upsert costs
+as much as its batch and repeating it replaces the same folder. A reader merges the complete
+folders by key. Every so often they are merged into a snapshot, which keeps reads short. Nothing
+is ever deleted here; folders older than the newest snapshot may be expired by their owner.
+"""
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from truestars.sources import files
+from truestars.sources.tables import COMPLETE_MARK, write_table
+
+# An upserted row in which this column is true removes its key from the table.
+DELETED = "is_deleted"
+
+_VERSION = "_version"
+_FOLDER = re.compile(rf"/(changes|snapshot)-(\d+)/{COMPLETE_MARK}$")
+
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+def latest_by(order: Column | str, keys: Sequence[str]) -> Transformation:
+    """A merge rule that keeps, for each key, the row with the highest `order`."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.drop(*keys).columns), order).alias("_latest")
+        return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(rows.columns)
+
+    return merge
+
+
+class KeyedTable:
+    """A table with one row per value of `keys`.
+
+    By default the latest upsert of a key wins. A `merge` of your own reduces any mix of stored
+    and new rows to one per key instead, for instance by adding up counts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        merge: Transformation | None = None,
+        snapshot_every: int = 16,
+    ):
+        self._spark = spark
+        self._path = path
+        self._keys = list(keys)
+        self._is_versioned = merge is None
+        self._merge = merge or latest_by(_VERSION, keys)
+        self._snapshot_every = snapshot_every
+        self._schema = None
+
+    def last_version(self) -> int | None:
+        """The highest version that is completely written."""
+        return max((version for version, _ in self._current_folders(None)), default=None)
+
+    def read(self, version: int | None = None, scope: Transformation | None = None) -> DataFrame:
+        """The table as of `version`, by default the last.
+
+        `scope` selects rows before they are merged, and must take all or none of a key's rows.
+        """
+        rows = self._merged(self._current_folders(version), scope)
+        if DELETED in rows.columns:
+            rows = rows.where(~F.col(DELETED))
+        return rows.drop(DELETED, _VERSION)
+
+    def upsert(self, version: int, rows: DataFrame) -> DataFrame:
+        """Store `rows`, one per key, as `version`, and return them as stored."""
+        earlier = self._current_folders(version - 1)
+        if len(earlier) > self._snapshot_every:
+            write_table(self._merged(earlier), self._folder(earlier[-1][0], "snapshot"))
+        if self._is_versioned:
+            rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+        stored = write_table(rows, self._folder(version, "changes"))
+        self._schema = stored.schema
+        return stored.drop(_VERSION)
+
+    def replace(self, version: int, rows: DataFrame, scope: Transformation | None = None) -> None:
+        """Make `scope` hold exactly `rows`, storing only the inserts, updates and deletions.
+
+        The keys must not be null.
+        """
+        if not self._current_folders(version - 1):
+            self.upsert(version, rows.withColumn(DELETED, F.lit(False)))
+            return
+        values = F.struct(*rows.drop(*self._keys).columns)
+        new = rows.select(*self._keys, values.alias("_new"))
+        old = self.read(version - 1, scope).select(*self._keys, values.alias("_old"))
+        changed = new.join(old, self._keys, "full").where(~F.col("_new").eqNullSafe(F.col("_old")))
+        flat = changed.select(*self._keys, "_new.*", F.col("_new").isNull().alias(DELETED))
+        self.upsert(version, flat.select(*rows.columns, DELETED))
+
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self._path}/{kind}-{version:08d}"
+
+    def _current_folders(self, up_to: int | None) -> list[tuple[int, str]]:
+        """The newest complete snapshot up to a version, and the complete changes after it."""
+        marks = map(_FOLDER.search, files.matching(self._spark, f"{self._path}/*/{COMPLETE_MARK}"))
+        folders = sorted((int(mark[2]), mark[1]) for mark in marks if mark)
+        folders = [folder for folder in folders if up_to is None or folder[0] <= up_to]
+        start = max((i for i, (_, kind) in enumerate(folders) if kind == "snapshot"), default=0)
+        return folders[start:]
+
+    def _merged(self, folders: list[tuple[int, str]], scope: Transformation | None = None) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        rows = reader.parquet(*[self._folder(*folder) for folder in folders])
+        rows = scope(rows) if scope else rows
+        return self._merge(rows) if len(folders) > 1 else rows
+
+
+def sharing(keys: Sequence[str], other: DataFrame) -> Transformation:
+    """A scope of the rows whose `keys` occur in `other`; nulls equal each other."""
+    wanted = other.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()
+    same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
+    return lambda rows: rows.join(wanted, same, "left_semi")
