@@ -1,6 +1,8 @@
 """Compare DataFrames with each other and with DuckDB, ignoring row order and rounding noise."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -14,6 +16,12 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [_plain(row) for row in zip(*columns)]
 
 
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the Parquet tables in `folder`."""
     with duckdb.connect() as db:

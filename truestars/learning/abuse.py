@@ -1,8 +1,7 @@
 """How likely a review is to be paid or coordinated, learned from moderators' verdicts."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +10,18 @@ from truestars.functions import lists
 from truestars.functions.numbers import clip, share, sum_or_zero
 from truestars.functions.text import strip
 from truestars.functions.times import utc_day
-from truestars.learning.supervised import fit_and_predict, with_text_vector
+from truestars.learning.supervised import training_rows, with_held_out
 from truestars.operators.ordered import with_totals_before
 from truestars.operators.reviews import typed_reviews
 from truestars.operators.skew import balanced_join, find_hot_keys
-from truestars.sources.workspace import materialize, stage
+from truestars.sources.workspace import materialize
 
 # Texts shorter than this are repeated innocently all the time.
 _MIN_TELLING_LENGTH = 30
 
 
 def behaviour_signals(reviews: DataFrame) -> DataFrame:
-    """Per review, never-null numbers on itself, its author, its product's day and its copies."""
+    """Per review, never-null `signals` on itself, its author, its product's day and its copies."""
     text = F.lower(strip("review_text"))
     own = {
         "stars": (clip(F.col("user_rating"), 1.0, 5.0) - 3) / 2,
@@ -56,26 +55,23 @@ def behaviour_signals(reviews: DataFrame) -> DataFrame:
         hot = find_hot_keys(rows, keys)
         joined = balanced_join(joined, lookup, keys, "left", spread_by=[REVIEW_SEQ], hot=hot)
         names += measures
-    signals = [F.zeroifnull(F.col(name).cast("double")).alias(name) for name in names]
-    return joined.select(REVIEW_SEQ, *signals)
+    signals = F.array(*[F.zeroifnull(F.col(name).cast("double")) for name in names])
+    return joined.select(REVIEW_SEQ, PRODUCT, signals.alias("signals"))
 
 
-def predict_abuse(reviews: DataFrame, verdicts: DataFrame, penalty: float = 3e-3) -> DataFrame:
-    """Every review with its verdict, if any, and an `abuse_probability` from behaviour and words."""
-    signals = behaviour_signals(reviews)
-    judged = stage(signals.join(verdicts.select(REVIEW_SEQ, "is_abusive"), REVIEW_SEQ, "left"))
-    rows = typed_reviews(reviews).select(REVIEW_SEQ, PRODUCT, "review_text").join(judged, REVIEW_SEQ)
-    inputs = [*signals.drop(REVIEW_SEQ).columns, "text_vector"]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    predicted = fit_and_predict(
-        rows.withColumn("target", F.col("is_abusive").cast("int")),
-        lambda part: assembler.transform(with_text_vector(part, "text_vector")),
-        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, maxIter=30),
-        prediction=1 - vector_to_array(F.col("probability"))[0],
-        untrained=F.lit(0.5),
+def predict_abuse(reviews: DataFrame, verdicts: DataFrame, penalty: float = 0.01) -> DataFrame:
+    """Every review with its verdict, if any, and an `abuse_probability` by logistic regression."""
+    judged = behaviour_signals(reviews).join(verdicts.select(REVIEW_SEQ, "is_abusive"), REVIEW_SEQ, "left")
+    rows = with_held_out(materialize(judged)).withColumn("features", array_to_vector(F.col("signals")))
+    training = training_rows(rows, "is_abusive").withColumn("label", F.col("is_abusive").cast("int"))
+
+    probability = F.lit(0.5)
+    if not training.isEmpty():
+        rows = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-5).fit(training).transform(rows)
+        probability = 1 - vector_to_array(F.col("probability"))[0]
+    return rows.select(
+        REVIEW_SEQ, PRODUCT, "is_abusive", "held_out", probability.alias("abuse_probability")
     )
-    probability = F.col("predicted").alias("abuse_probability")
-    return predicted.select(REVIEW_SEQ, PRODUCT, "is_abusive", "held_out", probability)
 
 
 def held_out_auc(predictions: DataFrame) -> DataFrame:

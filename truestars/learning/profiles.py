@@ -75,7 +75,8 @@ def product_segments(scored: DataFrame, segments: int = 6, seed: int = 0) -> Dat
         return products.withColumns({"segment_no": F.lit(0).cast("long"), "distance": F.lit(0.0)})
     size = {"ml_attr": {"num_attrs": len(features)}}
     points = products.select("*", array_to_vector(F.array(*features)).alias("features", metadata=size))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2).fit(points)
+    # The block solver fails if there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, solver="row").fit(points)
     assigned = materialize(
         model.transform(points).select(*products.columns, F.col("prediction").cast("long").alias("segment_no"))
     )

@@ -1,62 +1,41 @@
-"""What the supervised models share: the held-out split, text features and the training frame."""
+"""What the supervised models share: the held-out split and the features of a text."""
 
-from collections.abc import Callable
-
-from pyspark.ml import Estimator
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import REVIEW_SEQ
 from truestars.functions.markup import normalize_text
 from truestars.functions.text import words
-from truestars.sources.workspace import materialize
 
 # Every review gets a prediction, but one in five is kept from training to measure the model.
 HELD_OUT_ONE_IN = 5
 
 # Hashing fixes the size of a model, however large the vocabulary grows.
-TEXT_DIMENSIONS = 2**15
+TEXT_DIMENSIONS = 2**14
 
 # From a negation to the end of its clause.
 _NEGATED_SPAN = r"(?:\b(?:not|no|never|hardly|barely|without)|n['’]t)\b[^.,;:!?\n]*+"
 
 
-def is_held_out() -> Column:
-    """Whether a review is kept from training."""
-    return F.col(REVIEW_SEQ) % HELD_OUT_ONE_IN == 0
+def with_held_out(rows: DataFrame) -> DataFrame:
+    """Add `held_out`, which is true for the reviews that are kept from training."""
+    return rows.withColumn("held_out", F.col(REVIEW_SEQ) % HELD_OUT_ONE_IN == 0)
+
+
+def training_rows(rows: DataFrame, target: str) -> DataFrame:
+    """The rows that have a `target` and are not held out."""
+    return rows.where(F.col(target).isNotNull() & ~F.col("held_out"))
 
 
-def with_text_vector(reviews: DataFrame, output: str = "features") -> DataFrame:
-    """Add a unit-length bag of the words of `review_text`; negated words count separately."""
+def with_term_counts(reviews: DataFrame) -> DataFrame:
+    """Replace `review_text` by the vector `term_counts`, in which negated words count separately."""
     negated = F.array_join(F.regexp_extract_all("_text", F.lit(_NEGATED_SPAN), 0), " ")
     terms = F.concat(
         words(F.regexp_replace("_text", _NEGATED_SPAN, " ")),
         F.transform(words(negated), lambda word: F.concat(F.lit("not "), word)),
     )
     termed = reviews.withColumn("_text", normalize_text("review_text")).withColumn("_terms", terms)
-    counted = HashingTF(numFeatures=TEXT_DIMENSIONS, inputCol="_terms", outputCol="_counts")
-    scaled = Normalizer(inputCol="_counts", outputCol=output)
-    return scaled.transform(counted.transform(termed)).drop("_text", "_terms", "_counts")
-
-
-def fit_and_predict(
-    rows: DataFrame,
-    featurize: Callable[[DataFrame], DataFrame],
-    estimator: Estimator,
-    prediction: Column,
-    untrained: Column,
-) -> DataFrame:
-    """Fit on the `rows` that have a `target` and are not held out; add `predicted` to all rows.
-
-    `prediction` reads the fitted model's output, and `untrained` stands in for it when there is
-    nothing to learn from. Rows may bring a `weight`.
-    """
-    rows = rows.withColumn("held_out", is_held_out())
-    known = rows.where(F.col("target").isNotNull() & ~F.col("held_out"))
-    extra = [name for name in ("target", "weight") if name in rows.columns]
-    training = materialize(featurize(known).select("features", *extra))
-    if training.isEmpty():
-        return rows.withColumn("predicted", untrained)
-    predictions = estimator.fit(training).transform(featurize(rows))
-    return predictions.select(*rows.columns, prediction.alias("predicted"))
+    counter = HashingTF(numFeatures=TEXT_DIMENSIONS, inputCol="_terms", outputCol="term_counts")
+    counted = counter.transform(termed).withMetadata("term_counts", {})
+    return counted.drop("review_text", "_text", "_terms")

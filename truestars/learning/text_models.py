@@ -1,42 +1,43 @@
-"""Linear models that read a review's sentiment, or its rating, from its text alone."""
+"""Models that read a review's sentiment, or its rating, from its text alone."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, REVIEW_SEQ
 from truestars.functions.numbers import clip, share
-from truestars.insights.sentiment import NEUTRAL, SENTIMENTS, majority_labels
-from truestars.learning.supervised import fit_and_predict, is_held_out, with_text_vector
+from truestars.insights.sentiment import NEUTRAL, NEUTRAL_RATING, majority_labels
+from truestars.learning.supervised import training_rows, with_held_out, with_term_counts
 from truestars.operators.reviews import kept_reviews, typed_reviews
-from truestars.sources.workspace import stage
+from truestars.sources.workspace import materialize, stage
 
 INCONSISTENT_FROM_STARS = 2
 
-# The vectors already have unit length; standardizing them would inflate rare words.
-_LINEAR_MODEL = {"labelCol": "target", "standardization": False, "maxIter": 30, "tol": 1e-4}
 
-
-def predict_sentiment(reviews: DataFrame, labels: DataFrame, penalty: float = 3e-4) -> DataFrame:
+def predict_sentiment(reviews: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Every review with its annotators' `label`, if any, and the `predicted_label` of its text.
 
-    The classes are weighted equally, since neutral and negative reviews are the rarer ones.
+    The model is naive Bayes, which one pass of counting fits. Every class gets the same total
+    weight, so that the rarer neutral and negative reviews are found as readily.
     """
     labeled = stage(majority_labels(labels))
-    per_class = [F.count_if(F.col("label") == name) for name in SENTIMENTS]
-    class_sizes = labeled.where(~is_held_out()).agg(*per_class).first()
-    classes = F.lit(list(SENTIMENTS))
-    target = (F.array_position(classes, F.col("label")) - 1).cast("int")
-    rows = typed_reviews(reviews).select(REVIEW_SEQ, "review_text").join(labeled, REVIEW_SEQ, "left")
-    predicted = fit_and_predict(
-        rows.withColumns({"target": target, "weight": 1 / F.lit(list(class_sizes))[target]}),
-        with_text_vector,
-        LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, **_LINEAR_MODEL),
-        prediction=classes[F.col("prediction").cast("int")],
-        untrained=F.lit(NEUTRAL),
-    )
-    return predicted.select(REVIEW_SEQ, "label", "held_out", F.col("predicted").alias("predicted_label"))
+    texts = typed_reviews(reviews).select(REVIEW_SEQ, "review_text")
+    rows = with_term_counts(with_held_out(texts.join(labeled, REVIEW_SEQ, "left")))
+    training = materialize(training_rows(rows, "label").select("label", "term_counts"))
+    class_sizes = dict(sorted(training.groupBy("label").count().collect()))
+
+    predicted = F.lit(NEUTRAL)
+    if class_sizes:
+        classes = F.lit(list(class_sizes))
+        number = (F.array_position(classes, F.col("label")) - 1).cast("int")
+        weights = F.lit([min(class_sizes.values()) / size for size in class_sizes.values()])
+        balanced = training.withColumns({"label": number, "weight": weights[number]})
+        bayes = NaiveBayes(featuresCol="term_counts", weightCol="weight", smoothing=smoothing)
+        rows = bayes.fit(balanced).transform(rows)
+        predicted = classes[F.col("prediction").cast("int")]
+    return rows.select(REVIEW_SEQ, "label", "held_out", predicted.alias("predicted_label"))
 
 
 def recall_per_class(predictions: DataFrame) -> DataFrame:
@@ -47,25 +48,29 @@ def recall_per_class(predictions: DataFrame) -> DataFrame:
 
 
 def predict_rating(reviews: DataFrame, penalty: float = 3e-4) -> DataFrame:
-    """Every kept review with the rating that its text suggests, flagged if its stars are far off."""
-    rating = F.when(F.col("user_rating").between(1, 5), F.col("user_rating"))
+    """Every kept review with the rating that its text suggests, flagged if its stars are far off.
+
+    The model is a ridge regression on term counts that are scaled to unit length.
+    """
+    rating = F.col("user_rating")
     kept = kept_reviews(reviews, [PRODUCT, "user_rating", "review_text"])
-    predicted = fit_and_predict(
-        stage(kept.withColumn("target", rating)),
-        with_text_vector,
-        LinearRegression(solver="l-bfgs", regParam=penalty, **_LINEAR_MODEL),
-        prediction=clip(F.col("prediction"), 1.0, 5.0),
-        untrained=F.lit(3.0),
-    )
-    far_off = F.abs(F.col("target") - F.col("predicted")) >= INCONSISTENT_FROM_STARS
-    return predicted.select(
-        REVIEW_SEQ,
-        PRODUCT,
-        F.col("target").alias("user_rating"),
-        "held_out",
-        F.col("predicted").alias("predicted_rating"),
-        far_off.eqNullSafe(True).alias("is_inconsistent"),
-    )
+    kept = with_held_out(kept.withColumn("user_rating", F.when(rating.between(1, 5), rating)))
+    scaled = Normalizer(inputCol="term_counts", outputCol="features").transform(with_term_counts(kept))
+    rows = materialize(scaled.drop("term_counts"))
+    training = training_rows(rows, "user_rating")
+
+    predicted = F.lit(float(NEUTRAL_RATING))
+    if not training.isEmpty():
+        # Standardizing the features would inflate rare words.
+        ridge = LinearRegression(
+            labelCol="user_rating", regParam=penalty, standardization=False, maxIter=30, tol=1e-3
+        )
+        rows = ridge.fit(training).transform(rows)
+        predicted = clip(F.col("prediction"), 1.0, 5.0)
+    far_off = F.abs(rating - F.col("predicted_rating")) >= INCONSISTENT_FROM_STARS
+    return rows.select(
+        REVIEW_SEQ, PRODUCT, rating, "held_out", predicted.alias("predicted_rating")
+    ).withColumn("is_inconsistent", far_off.eqNullSafe(True))
 
 
 def rating_error(predictions: DataFrame) -> DataFrame:

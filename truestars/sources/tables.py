@@ -56,7 +56,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[s
         for value in replaced - {row[0] for row in written.distinct().collect()}:
             write_table(df.drop(column).limit(0), folders[value])
     write_partitions(df, path, [column])
-    return read_back(df, path)
+    return read_back(df, path, [column])
 
 
 def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
@@ -83,6 +83,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def read_back(written: DataFrame, path: str) -> DataFrame:
+def read_back(written: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """The table at `path`, under the schema of the rows that were `written` there."""
-    return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
+    table = written.sparkSession.read.schema(written.schema).parquet(path)
+    if not partition_by:
+        return table
+    # A folder name cannot tell the empty string from NULL, and partition values are never null.
+    return table.fillna("", list(partition_by)).select(written.columns)

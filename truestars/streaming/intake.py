@@ -23,14 +23,15 @@ def load_reviews(lines: DataFrame, folder: str) -> StreamJob:
     `lines` has `raw_line` and `category`; its other columns pass through.
     """
     parsed = parse_lines(lines, REVIEW_DUMP)
-    table, place = f"{folder}/table", lines.drop("raw_line").columns
+    table, folders = f"{folder}/table", [DUMP_CATEGORY]
+    place = lines.drop("raw_line").columns
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_batch(loaded(batch), table, batch_id, [DUMP_CATEGORY])
+            append_batch(loaded(batch), table, batch_id, folders)
             append_batch(unreadable(batch, place), f"{folder}/quarantine", batch_id)
 
-    return StreamJob(parsed, folder, store, lambda: read_back(loaded(parsed), table))
+    return StreamJob(parsed, folder, store, lambda: read_back(loaded(parsed), table, folders))
 
 
 def dedup_reviews(reviews: DataFrame, folder: str) -> StreamJob:
