@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HOUR, review, reviews, table
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
 from truestars.graph.communities import communities
 from truestars.graph.components import connected_components
 from truestars.graph.core import dense_core
@@ -127,3 +127,16 @@ def test_planted_communities_survive_a_best_seller(spark):
     assert len(nodes) == 8 * 40 + 3
     assert sorted(map(sorted, found.values())) == [[""], *[[str(group)] for group in range(8)]]
     assert min(node["community_internal_share"] for node in nodes) > 0.5
+
+
+def test_pinned_links_are_not_shuffled_again(spark, as_if_large):
+    product = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 7000)
+    links = spark.range(50_000).select((F.col("id") % 9001).alias("user_id"), product.alias("parent_asin"))
+    graph = ReviewGraph.of_reviews(links)
+    sizes = graph.links.groupBy("parent_asin").count()
+    expected = rows_of(graph.gather("user_id", sizes, reach=F.sum("count")))
+    with graph.pinned():
+        assert_same_rows(graph.gather("user_id", sizes, reach=F.sum("count")), expected)
+        next_step = graph.attach("parent_asin", sizes)
+        assert "Exchange" not in plan_of(next_step).partition("InMemoryTableScan")[0]
+    assert "InMemory" not in plan_of(graph.attach("parent_asin", sizes))

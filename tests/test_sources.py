@@ -10,9 +10,10 @@ from tests.builders import table, write_lines
 from tests.compare import assert_same_rows, rows_of
 from truestars.insights.audit import field_profile
 from truestars.jobs.intake import load_dump
+from truestars.sources import files
 from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, loaded, parse_lines, unreadable
 from truestars.sources.keyed_table import KeyedTable, sharing
-from truestars.sources.workspace import new_folder, shared_folder
+from truestars.sources.workspace import new_folder, shared_folder, stage, temporary_stages
 
 # Deliberately damaged lines, made up for these tests.
 NOT_OBJECTS = [
@@ -143,6 +144,15 @@ def test_work_folders_lie_in_the_configured_folder(spark):
     assert new_folder(spark, "work") != new_folder(spark, "work")
 
 
+def test_only_stages_made_inside_the_block_are_removed(spark):
+    kept = stage(spark.range(1))
+    with temporary_stages(spark):
+        (passing,) = stage(spark.range(1).coalesce(1)).inputFiles()
+        assert files.is_file(spark, passing)
+    assert not files.is_file(spark, passing)
+    assert kept.count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from truestars.functions.text import WHITE_SPACE_CLASS, strip
 
-_COMMENT = r"<!--.*?(?:-->|\z)"
-_SCRIPT_OR_STYLE = r"<(?<element>script|style)(?=[\s/>]).*?(?:</\k<element>(?:[\s/][^>]*+)?>|\z)"
-_TAG = r"<[a-z/!?][^>]*+>"
-_UNCLOSED_TAG = r"(?<unclosed><[a-z/!?][^>]*+\z)"
+# What may follow a '<'. A pattern that starts with that one character skips plain text quickly.
+_COMMENT = r"!--.*?(?:-->|\z)"
+_SCRIPT_OR_STYLE = r"(script|style)(?=[\s/>]).*?(?:</\1(?:[\s/][^>]*+)?>|\z)"
+_TAG = r"[a-z/!?][^>]*+>"
+_UNCLOSED_TAG = r"(?<=(<))([a-z/!?][^>]*+\z)"
+_CDATA = r"!\[CDATA\[(.*?)(?:\]\]>|\z)"
 
 # For arbitrary markup: quoted attribute values may hold '>', and a tag that is cut off ends
 # where the next one starts.
 _ATTRIBUTES = r"""(?:=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|[^<>])*+"""
-_LOOSE_TAG = rf"<[a-z/!?]{_ATTRIBUTES}>|</?[a-z][a-z0-9]*+(?:\s++[\w-]++\s*+=[^<>]*+|\s*+\z)"
-_CDATA = r"<!\[CDATA\[(?<data>.*?)(?:\]\]>|\z)"
+_LOOSE_TAG = rf"[a-z/!?]{_ATTRIBUTES}>|/?[a-z][a-z0-9]*+(?:\s++[\w-]++\s*+=[^<>]*+|\s*+\z)"
 
 # Elements that a browser sets on a line or in a cell of their own.
 _BLOCK_ELEMENTS = (
@@ -31,7 +32,7 @@ _BLOCK_ELEMENTS = (
 )
 
 _NUMBER = r"#[0-9]++|#[xX][0-9a-fA-F]++"
-_REFERENCE = rf"&(?:{_NUMBER}|[a-zA-Z][a-zA-Z0-9]*+);"
+_REST_OF_REFERENCE = rf"\A(?:{_NUMBER}|[a-zA-Z][a-zA-Z0-9]*+);"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -63,23 +64,26 @@ def _numbered_character(number: Column) -> Column:
 
 
 def decode_references(text: Column) -> Column:
-    """Decode named and numeric character references once; unknown names stay as they are."""
+    """Decode named and numeric references once. Unknown names stay; NULL becomes empty."""
     named = F.from_json(F.lit(_named_characters()), "map<string,string>")
 
-    def decode_leading(piece: Column) -> Column:
-        reference = F.substring_index(piece, ";", 1)
-        name = F.substr(reference, F.lit(2))
+    def decode(piece: Column, position: Column) -> Column:
+        name = F.substring_index(piece, ";", 1)
         character = F.when(name.startswith("#"), _numbered_character(name)).otherwise(named[name])
-        decoded = F.concat(character, F.substr(piece, F.length(reference) + 2))
-        return F.coalesce(F.when(piece.rlike(rf"\A{_REFERENCE}"), decoded), piece)
+        decoded = F.concat(character, F.substr(piece, F.length(name) + 2))
+        known = F.when(position == 0, piece).when(piece.rlike(_REST_OF_REFERENCE), decoded)
+        return F.coalesce(known, F.concat(F.lit("&"), piece))
 
-    return F.array_join(F.transform(F.split(text, f"(?={_REFERENCE})"), decode_leading), "")
+    return F.concat_ws("", F.transform(F.split(text, "&"), decode))
 
 
 def remove_markup(text: Column) -> Column:
-    """Remove comments, scripts, styles and tags, leaving no separator. `<3` is not a tag."""
-    pattern = f"(?is){_COMMENT}|{_SCRIPT_OR_STYLE}|{_TAG}|{_UNCLOSED_TAG}"
-    return F.when(text.contains("<"), F.regexp_replace(text, pattern, "${unclosed}")).otherwise(text)
+    """Remove comments, scripts, styles and tags, leaving no separator.
+
+    `<3` is not a tag, and a tag that is never closed stays as text.
+    """
+    pattern = f"<(?is:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_TAG}|{_UNCLOSED_TAG})"
+    return F.when(text.contains("<"), F.regexp_replace(text, pattern, "$2$3")).otherwise(text)
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -96,8 +100,8 @@ def recover_text(markup: Column) -> Column:
     """
     without_semicolon = "|".join(name for name in html5 if not name.endswith(";"))
     text = F.coalesce(markup, F.lit(""))
-    text = F.regexp_replace(text, f"(?is){_CDATA}|{_COMMENT}|{_SCRIPT_OR_STYLE}", "${data}")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCK_ELEMENTS})(?=[\s/>])", " $0")
-    text = F.regexp_replace(text, f"(?i){_LOOSE_TAG}", "")
+    text = F.regexp_replace(text, f"<(?is:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_CDATA})", "$2")
+    text = F.regexp_replace(text, rf"</?(?i:{_BLOCK_ELEMENTS})(?=[\s/>])", " $0")
+    text = F.regexp_replace(text, f"<(?i:{_LOOSE_TAG})", "")
     text = F.regexp_replace(text, rf"&(?:{_NUMBER}|(?:{without_semicolon})(?![\w=]))(?!;)", "$0;")
     return F.trim(F.regexp_replace(decode_references(text), f"[{WHITE_SPACE_CLASS}]+", " "))

@@ -11,7 +11,7 @@ WHITE_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 _NOT_PLAIN = rf"[^\p{{Alnum}}{WHITE_SPACE_CLASS}]+"
 _WORD = r"[\p{L}\p{N}]+"
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
 def strip(text: Column | str) -> Column:
@@ -30,8 +30,14 @@ def title_case(text: Column) -> Column:
 
     `initcap` alone starts a new word only after a space.
     """
-    runs = F.split(text, f"(?<!{_CASED})(?={_CASED})")
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+
+    def capitalized(run: Column) -> Column:
+        # `initcap` is slow, and needed only for letters such as ß whose title case is special.
+        simple = F.concat(F.upper(F.substring(run, 1, 1)), F.substr(F.lower(run), F.lit(2)))
+        return F.when(F.ascii(run) < 128, simple).otherwise(F.initcap(run))
+
+    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    return F.array_join(F.transform(runs, capitalized), "")
 
 
 def remove_special_chars(text: Column | str) -> Column:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, USER
 from truestars.functions.numbers import share
-from truestars.graph.links import OTHER_SIDE, ReviewGraph, node_table
+from truestars.graph.links import NODE_TYPES, OTHER_SIDE, ReviewGraph, node_table
 from truestars.operators.skew import balanced_join, find_hot_keys
 from truestars.sources.workspace import stage
 
+_DEGREE = {USER: "user_degree", PRODUCT: "product_degree"}
+
 
 def communities(graph: ReviewGraph, levels: int = 4) -> DataFrame:
     """One row per user and product, with its community and how much of its linking stays inside.
@@ -23,75 +25,96 @@ def communities(graph: ReviewGraph, levels: int = 4) -> DataFrame:
     again, so more levels give fewer and larger communities. A community is named after its
     smallest product key.
     """
-    link_count = graph.links.count()
-    products = graph.links.select(PRODUCT).distinct().withColumn("community", F.xxhash64(PRODUCT))
-    users = _choose(graph, USER, products, link_count)
-    for _ in range(levels):
-        products = _merge(graph, users, products, link_count)
-        users = _choose(graph, USER, products, link_count)
-    products = _choose(graph, PRODUCT, users, link_count)
-    return _describe(graph, _choose(graph, USER, products, link_count), products)
-
-
-def _best(choice: str, gain: Column) -> Column:
-    """Aggregate: the choice with the highest gain, ties broken the same way in every run."""
-    return F.max(F.struct(gain.alias("gain"), choice))[choice]
-
-
-def _choose(graph: ReviewGraph, side: str, neighbours: DataFrame, link_count: int) -> DataFrame:
-    """Put each node of `side` in the neighbouring community where it adds most modularity."""
-    ties = stage(graph.attach(OTHER_SIDE[side], neighbours).groupBy(side, "community").count())
-    sizes = ties.groupBy("community").agg(F.sum("count").alias("size"))
-    degrees = ties.groupBy(side).agg(F.sum("count").alias("degree"))
-    options = balanced_join(ties, sizes, ["community"], spread_by=[side])
-    options = balanced_join(options, degrees, [side], spread_by=["community"], hot=graph.hubs(side))
-    gain = F.col("count") - F.col("size") / link_count * F.col("degree")
-    return stage(options.groupBy(side).agg(_best("community", gain).alias("community")))
-
-
-def _link_ends(graph: ReviewGraph, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Each link with the community `of_user` and `of_product`."""
-    with_users = graph.attach(USER, users.toDF(USER, "of_user"))
-    return graph.attach(PRODUCT, products.toDF(PRODUCT, "of_product"), with_users)
-
-
-def _merge(graph: ReviewGraph, users: DataFrame, products: DataFrame, link_count: int) -> DataFrame:
-    """Move the products of each community to the neighbour with which merging gains most."""
-
-    def seen_from(own: str, other: str) -> Column:
-        from_user = F.lit(own == "of_user").alias("from_user")
-        return F.struct(F.col(own).alias("community"), F.col(other).alias("target"), from_user)
-
-    both_ways = F.array(seen_from("of_user", "of_product"), seen_from("of_product", "of_user"))
-    ties = stage(
-        _link_ends(graph, users, products)
-        .select(F.inline(both_ways))
-        .groupBy("community", "target")
-        .agg(F.count_if("from_user").alias("out"), F.count_if(~F.col("from_user")).alias("into"))
+    search = _Search(graph)
+    with search.graph.pinned():
+        products = search.each_product_alone()
+        users = search.choose(USER, products)
+        for _ in range(levels):
+            products = search.merge(users, products)
+            users = search.choose(USER, products)
+        products = search.choose(PRODUCT, users)
+        return _describe(search.link_ends(search.choose(USER, products), products))
+
+
+class _Search:
+    """The steps of the search. Each side is a table of its key, `degree` and `community`."""
+
+    def __init__(self, graph: ReviewGraph):
+        links = graph.links
+        for side, degree in _DEGREE.items():
+            links = graph.attach(side, graph.links.groupBy(side).count().toDF(side, degree), links)
+        self.graph = ReviewGraph(links)
+        self._link_count = graph.links.count()
+
+    def each_product_alone(self) -> DataFrame:
+        """The starting point."""
+        degrees = self.graph.links.groupBy(PRODUCT).agg(F.count("*").alias("degree"))
+        return stage(degrees.withColumn("community", F.xxhash64(PRODUCT)))
+
+    def choose(self, side: str, neighbours: DataFrame) -> DataFrame:
+        """Put each node of `side` in the neighbouring community where it adds most modularity."""
+        volumes = neighbours.groupBy("community").agg(F.sum("degree").alias("volume"))
+        offers = balanced_join(neighbours, volumes, ["community"], spread_by=[OTHER_SIDE[side]])
+        gain = F.count("*") - F.col("volume") / self._link_count * F.col(_DEGREE[side])
+        options = self.graph.attach(OTHER_SIDE[side], offers.drop("degree"))
+        return stage(
+            options.groupBy(side, _DEGREE[side], "community", "volume")
+            .agg(gain.alias("gain"))
+            .groupBy(side, F.col(_DEGREE[side]).alias("degree"))
+            .agg(_best("community"))
+        )
+
+    def link_ends(self, users: DataFrame, products: DataFrame) -> DataFrame:
+        """Each link with the community `of_user` and `of_product`."""
+        of_user = users.select(USER, F.col("community").alias("of_user"))
+        of_product = products.select(PRODUCT, F.col("community").alias("of_product"))
+        return self.graph.attach(PRODUCT, of_product, self.graph.attach(USER, of_user))
+
+    def merge(self, users: DataFrame, products: DataFrame) -> DataFrame:
+        """Move the products of each community to the neighbour with which merging gains most."""
+        ties = stage(_ties(self.link_ends(users, products)))
+        hot = find_hot_keys(ties, ["community"])
+
+        def by(end: str, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+            both_ends = ["community", "target"]
+            return balanced_join(rows, lookup, [end], how, spread_by=both_ends, hot=hot)
+
+        volumes = ties.groupBy("community").agg(F.sum("out"), F.sum("into"))
+        options = ties.where(F.col("community") != F.col("target"))
+        for end in ("community", "target"):
+            options = by(end, options, volumes.toDF(end, f"{end}_out", f"{end}_into"))
+        by_chance = F.col("community_out") / self._link_count * F.col("target_into")
+        by_chance += F.col("target_out") / self._link_count * F.col("community_into")
+        options = options.withColumn("gain", F.col("out") + F.col("into") - by_chance)
+        moves = stage(options.where(F.col("gain") > 0).groupBy("community").agg(_best("target")))
+
+        # A community follows its target's own move; two that chose each other meet at the smaller.
+        mutual = F.when(F.col("next") == F.col("community"), F.least("community", "target"))
+        followed = by("target", moves, moves.toDF("target", "next"), "left")
+        final = followed.select("community", F.coalesce(mutual, "next", "target").alias("final"))
+        moved = balanced_join(products, final, ["community"], "left", spread_by=[PRODUCT])
+        community = F.coalesce("final", "community").alias("community")
+        return stage(moved.select(PRODUCT, "degree", community))
+
+
+def _best(choice: str) -> Column:
+    """Aggregate: the choice with the highest `gain`, ties broken the same way in every run."""
+    return F.max(F.struct("gain", choice))[choice].alias(choice)
+
+
+def _ties(ends: DataFrame) -> DataFrame:
+    """The links `out` from a community's users to a `target`'s products, and `into` it."""
+    outward = F.struct(F.col("of_user").alias("community"), F.col("of_product").alias("target"))
+    inward = F.struct(F.col("of_product").alias("community"), F.col("of_user").alias("target"))
+    is_outward = F.col("direction") == 0
+    return (
+        ends.select(F.posexplode(F.array(outward, inward)).alias("direction", "tie"))
+        .groupBy("tie.community", "tie.target")
+        .agg(F.count_if(is_outward).alias("out"), F.count_if(~is_outward).alias("into"))
     )
-    volumes = ties.groupBy("community").agg(F.sum("out"), F.sum("into"))
-    hot = find_hot_keys(ties, ["community"])
-    options = ties.where(F.col("community") != F.col("target"))
-    for end, far_end in (("community", "target"), ("target", "community")):
-        lookup = volumes.toDF(end, f"{end}_out", f"{end}_into")
-        options = balanced_join(options, lookup, [end], spread_by=[far_end], hot=hot)
-    by_chance = F.col("community_out") / link_count * F.col("target_into")
-    by_chance += F.col("target_out") / link_count * F.col("community_into")
-    gain = F.col("out") + F.col("into") - by_chance
-    moves = stage(options.where(gain > 0).groupBy("community").agg(_best("target", gain).alias("target")))
-
-    # A community follows its target's own move, and two that chose each other meet at the smaller.
-    onward = balanced_join(moves, moves.toDF("target", "next"), ["target"], "left", spread_by=["community"], hot=hot)
-    mutual = F.col("next") == F.col("community")
-    final = F.when(mutual, F.least("community", "target")).otherwise(F.coalesce("next", "target"))
-    lookup = onward.select("community", final.alias("final"))
-    moved = balanced_join(products, lookup, ["community"], "left", spread_by=[PRODUCT])
-    return stage(moved.select(PRODUCT, F.coalesce("final", "community").alias("community")))
-
-
-def _describe(graph: ReviewGraph, users: DataFrame, products: DataFrame) -> DataFrame:
-    ends = _link_ends(graph, users, products)
 
+
+def _describe(ends: DataFrame) -> DataFrame:
     def members(side: str, community: str) -> DataFrame:
         return ends.groupBy(side, F.col(community).alias("community")).agg(
             F.count("*").alias("link_count"),
@@ -99,7 +122,7 @@ def _describe(graph: ReviewGraph, users: DataFrame, products: DataFrame) -> Data
         )
 
     nodes = stage(node_table(members(USER, "of_user"), members(PRODUCT, "of_product")))
-    is_product = F.col("node_type") == "product"
+    is_product = F.col("node_type") == NODE_TYPES[PRODUCT]
     inside = F.sum(F.col("internal_share") * F.col("link_count")) / F.sum("link_count")
     summaries = nodes.groupBy("community").agg(
         F.min(F.when(is_product, F.col("node_id"))).alias("community_id"),

@@ -1,16 +1,29 @@
 """The two-sided graph of users and products, and the step that all its algorithms repeat."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, USER
 from truestars.operators.reviews import kept_reviews
-from truestars.operators.skew import HotKeys, balanced_join, find_hot_keys
+from truestars.operators.skew import (
+    HotKeys,
+    balanced_join,
+    find_hot_keys,
+    partition_for_joins,
+    shuffle_partitions,
+)
+from truestars.sources.tables import cached
 from truestars.sources.workspace import materialize
 
 OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
 NODE_TYPES = {USER: "user", PRODUCT: "product"}
 
+# Below this, letting Spark merge the tiny partitions of each step beats keeping them in place.
+_MIN_PINNED_LINKS_PER_PARTITION = 5000
+
 
 class ReviewGraph:
     """Materialized links, one row per user and product, whose hubs are known.
@@ -21,6 +34,7 @@ class ReviewGraph:
     def __init__(self, links: DataFrame):
         self.links = materialize(links)
         self._hubs: dict[str, HotKeys] = {}
+        self._pinned: dict[str, DataFrame] = {}
 
     @classmethod
     def of_reviews(cls, reviews: DataFrame) -> "ReviewGraph":
@@ -40,11 +54,28 @@ class ReviewGraph:
             self._hubs[side] = find_hot_keys(self.links, [side])
         return self._hubs[side]
 
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Keep the links partitioned by each side, so that a step shuffles only node values."""
+        enough = _MIN_PINNED_LINKS_PER_PARTITION * shuffle_partitions(self.links)
+        with ExitStack() as held:
+            held.callback(self._pinned.clear)
+            if self.links.count() >= enough:
+                for side, other in OTHER_SIDE.items():
+                    hubs = self.hubs(side)
+                    laid_out = partition_for_joins(self.links, [side], spread_by=[other], hot=hubs)
+                    self._pinned[side] = held.enter_context(cached(laid_out))
+            yield
+
     def attach(
         self, side: str, values: DataFrame, links: DataFrame | None = None, how: str = "inner"
     ) -> DataFrame:
         """Join one row per node of `side` to the links, or to `links` derived from them."""
-        links = self.links if links is None else links
+        if links is None and side in self._pinned:
+            # A hash join leaves the links unsorted; the nodes of a partition are far fewer.
+            links, values = self._pinned[side], values.hint("shuffle_hash")
+        elif links is None:
+            links = self.links
         spread_by = [OTHER_SIDE[side]]
         return balanced_join(links, values, [side], how, spread_by=spread_by, hot=self.hubs(side))
 

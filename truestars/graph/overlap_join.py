@@ -50,9 +50,8 @@ class OverlapJoin:
 
         `meet` is a further condition on the two owners' rows, which it calls `a` and `b`.
         """
-        others = [name for name in self._memberships.columns if name != "owner"]
         theirs = self._memberships.withColumnRenamed("owner", "larger").alias("b")
-        probes = self.with_owner_values(pairs, self._memberships.select("owner", *others), "smaller")
+        probes = self._by_owner(self._memberships, pairs.withColumn("owner", F.col("smaller")))
         # Both sides come straight from a shuffle, so adaptive execution splits any hot key.
         matches = probes.alias("a").join(theirs, ["larger", *self._place])
         matches = matches if meet is None else matches.where(meet)
@@ -62,7 +61,7 @@ class OverlapJoin:
     def with_owner_values(self, pairs: DataFrame, values: DataFrame, end: str) -> DataFrame:
         """Join a table keyed by `owner` to the column `end` of `pairs`."""
         lookup = values.withColumnRenamed("owner", end)
-        return balanced_join(pairs, lookup, [end], spread_by=pairs.columns, hot=self._hot_owners)
+        return balanced_join(pairs, lookup, [end], hot=self._hot_owners)
 
     def pairs(self, totals: DataFrame, meet: Column | None = None) -> DataFrame:
         """The result: `owner_a` < `owner_b`, `shared`, and each one's `total` from `totals`."""

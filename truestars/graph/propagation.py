@@ -1,8 +1,8 @@
 """Scores that users and products pass back and forth for a fixed number of iterations."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, REVIEW_SEQ, USER
@@ -10,23 +10,25 @@ from truestars.functions.numbers import clip
 from truestars.graph.links import ReviewGraph, node_table
 from truestars.sources.workspace import materialize
 
-# Iterations in one plan share their shuffles of the links, but long plans are slow to optimize.
-_ITERATIONS_PER_CHECKPOINT = 5
+# Longer plans are slow to optimize, and cost more to redo when an executor is lost.
+_ITERATIONS_PER_CHECKPOINT = 2
 
-Step = Callable[[DataFrame], DataFrame]
+Aggregates = Mapping[str, Column]
 
 
 def _alternate(
-    users: DataFrame, to_products: Step, to_users: Step, iterations: int
-) -> tuple[DataFrame, DataFrame]:
+    graph: ReviewGraph, users: DataFrame, to_product: Aggregates, to_user: Aggregates, iterations: int
+) -> DataFrame:
+    """Update all products from their users, then all users from their products, and repeat."""
     if iterations < 1:
         raise ValueError(f"iterations must be positive, not {iterations}")
-    for remaining in reversed(range(iterations)):
-        products = to_products(users)
-        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-            products = materialize(products)
-        users = to_users(products)
-    return users, products
+    with graph.pinned():
+        for remaining in reversed(range(iterations)):
+            products = graph.gather(PRODUCT, users, **to_product)
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                products = materialize(products)
+            users = graph.gather(USER, products, **to_user)
+    return node_table(users, products)
 
 
 def trust_weighted_ratings(reviews: DataFrame, iterations: int = 10) -> DataFrame:
@@ -39,13 +41,13 @@ def trust_weighted_ratings(reviews: DataFrame, iterations: int = 10) -> DataFram
     opinion, score = F.col("stars") / F.col("ratings"), F.col("score")
     rating = clip(F.sum(score * opinion) / F.sum(score), 1.0, 5.0)
     trust = 1 / (1 + F.avg((opinion - score) * (opinion - score)))
-    users, products = _alternate(
+    return _alternate(
+        graph,
         graph.links.select(USER).distinct().withColumn("score", F.lit(1.0)),
-        lambda users: graph.gather(PRODUCT, users, opinion_count=F.count("*"), score=rating),
-        lambda products: graph.gather(USER, products, opinion_count=F.count("*"), score=trust),
-        iterations,
+        to_product={"opinion_count": F.count("*"), "score": rating},
+        to_user={"opinion_count": F.count("*"), "score": trust},
+        iterations=iterations,
     )
-    return node_table(users, products)
 
 
 def spread_suspicion(
@@ -61,11 +63,10 @@ def spread_suspicion(
     graph = ReviewGraph.of_reviews(reviews)
     graph = ReviewGraph(graph.attach(USER, marked, how="left").fillna({"mark": 0.0}))
     mark, nearby = F.max("mark"), F.avg("suspicion")
-    mixed = restart * mark + (1 - restart) * nearby
-    users, products = _alternate(
+    return _alternate(
+        graph,
         graph.links.groupBy(USER).agg(mark.alias("suspicion")),
-        lambda users: graph.gather(PRODUCT, users, suspicion=nearby),
-        lambda products: graph.gather(USER, products, suspicion=mixed),
-        iterations,
+        to_product={"suspicion": nearby},
+        to_user={"suspicion": restart * mark + (1 - restart) * nearby},
+        iterations=iterations,
     )
-    return node_table(users, products)

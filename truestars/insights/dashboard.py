@@ -137,8 +137,9 @@ def category_brand_rollup(scored: DataFrame, kept: DataFrame) -> DataFrame:
         ]
         return rows.select(F.inline(F.array(*levels)), *measures)
 
-    scored = _categorized(scored)
-    products = at_every_level(scored, "review_count", *SCORE_COLUMNS)
+    measures = ["review_count", *SCORE_COLUMNS]
+    scored = materialize(_categorized(scored).select(PRODUCT, CATEGORY, BRAND, *measures))
+    products = at_every_level(scored, *measures)
     totals = products.groupBy(*cell).agg(
         F.count("*").alias("product_count"),
         F.sum("review_count").alias("review_count"),

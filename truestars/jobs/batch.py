@@ -13,6 +13,7 @@ from truestars.rules import DEFAULT_RULES, ScoringRules
 from truestars.sources import files
 from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, DumpSchema, Paths, fingerprint
 from truestars.sources.tables import is_complete, write_table
+from truestars.sources.workspace import temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +61,10 @@ def clean_dumps(
     if is_complete(spark, cleaned_path) and files.is_file(spark, origin_mark):
         log.info("Resuming from the cleaned table in %s", cleaned_path)
         return
-    reviews = _sound_rows(spark, review_paths, REVIEW_DUMP)
-    meta = _sound_rows(spark, meta_paths, META_DUMP)
-    write_table(clean_products(reviews, meta, page_size, rules, aliases), cleaned_path)
+    with temporary_stages(spark):
+        reviews = _sound_rows(spark, review_paths, REVIEW_DUMP)
+        meta = _sound_rows(spark, meta_paths, META_DUMP)
+        write_table(clean_products(reviews, meta, page_size, rules, aliases), cleaned_path)
     files.touch(spark, origin_mark)
 
 

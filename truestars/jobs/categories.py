@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from truestars.operators.brands import BRAND
 from truestars.operators.listings import clean_meta
 from truestars.operators.products import score_products
 from truestars.rules import DEFAULT_RULES, ScoringRules
-from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump
+from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, DumpSchema
 from truestars.sources.tables import partition_folders, replace_partitions
+from truestars.sources.workspace import temporary_stages
 
 DUMP_CATEGORY = "category"
+_LISTING_COLUMNS = ("product_title", BRAND, "product_price", "total_ratings")
 
 
 def score_categories(
@@ -32,15 +33,19 @@ def score_categories(
     reads and replaces just their folders and gives the rows that a full run would.
     """
     by = [DUMP_CATEGORY]
-    chosen = F.col(DUMP_CATEGORY).isin(*only) if only else None
-    reviews = Dump(spark, review_folder, REVIEW_DUMP, by, chosen)
-    meta = Dump(spark, meta_folder, META_DUMP, by, chosen)
-    categories = only or list(partition_folders(spark, review_folder, DUMP_CATEGORY))
-
-    damaged = reviews.unreadable_lines().unionByName(meta.unreadable_lines())
-    replace_partitions(damaged, f"{output}/quarantine", DUMP_CATEGORY, categories)
-
-    shown = ["product_title", BRAND, "product_price", "total_ratings"]
-    catalog = clean_meta(meta.ordered_rows(), shown, by=by)
-    scored = score_products(reviews.ordered_rows(), catalog, as_of, rules, by)
-    return replace_partitions(scored, f"{output}/scored", DUMP_CATEGORY, categories)
+    review_folders, meta_folders = (
+        partition_folders(spark, folder, DUMP_CATEGORY) for folder in (review_folder, meta_folder)
+    )
+    categories = set(only) or review_folders.keys() | meta_folders.keys()
+
+    def read(folders: dict[str, str], schema: DumpSchema) -> Dump:
+        return Dump(spark, [folders[name] for name in categories & folders.keys()], schema, by)
+
+    with temporary_stages(spark):
+        reviews, meta = read(review_folders, REVIEW_DUMP), read(meta_folders, META_DUMP)
+        damaged = reviews.unreadable_lines().unionByName(meta.unreadable_lines())
+        replace_partitions(damaged, f"{output}/quarantine", DUMP_CATEGORY, categories)
+
+        catalog = clean_meta(meta.ordered_rows(), _LISTING_COLUMNS, by=by)
+        scored = score_products(reviews.ordered_rows(), catalog, as_of, rules, by)
+        return replace_partitions(scored, f"{output}/scored", DUMP_CATEGORY, categories)

@@ -20,7 +20,7 @@ from truestars.operators.reviews import TEXT_DIGEST, kept_reviews
 from truestars.rules import DEFAULT_RULES, ScoringRules
 from truestars.sources import files
 from truestars.sources.keyed_table import DELETED, KeyedTable, sharing
-from truestars.sources.workspace import stage
+from truestars.sources.workspace import stage, temporary_stages
 
 _DUPLICATE_KEY = [TEXT_DIGEST, USER]
 
@@ -44,7 +44,7 @@ class ScoreStore:
         self, folder: str, catalog: DataFrame, as_of: datetime, rules: ScoringRules = DEFAULT_RULES
     ):
         self._spark = catalog.sparkSession
-        self._catalog = catalog
+        self._catalog = stage(catalog)
         self._as_of = as_of
         self._rules = rules
         self._basis = f"{epoch_micros(as_of)}+{rules.recent_days}+{rules.velocity_period_days}"
@@ -71,16 +71,18 @@ class ScoreStore:
         version = len(done)
 
         incoming = kept_reviews(reviews, [TEXT_DIGEST, *FEATURE_INPUTS])
-        if done:
-            changes = self._against_stored(stage(incoming), version - 1)
-        else:
-            changes = incoming.withColumn(DELETED, F.lit(False))
-        changes = self._kept.upsert(version, changes)
+        with temporary_stages(self._spark):
+            if done:
+                changes = self._against_stored(stage(incoming), version - 1)
+            else:
+                changes = incoming.withColumn(DELETED, F.lit(False))
+            changes = self._kept.upsert(version, changes)
 
         # A new as-of time ages every product, touched or not.
-        touched = sharing([PRODUCT], changes) if done and done[-1].basis == self._basis else None
-        features = product_features(self._kept.read(version, touched), self._as_of, self._rules)
-        self._features.replace(version, features, touched)
+        if done and done[-1].basis == self._basis:
+            self._update_features(version, changes.select(PRODUCT).dropna().distinct())
+        else:
+            self._features.replace(version, self._features_of(self._kept.read(version)))
 
         scored = score_features(self._features.read(version), self._catalog, self._rules)
         self._scores.replace(version, scored)
@@ -88,6 +90,15 @@ class ScoreStore:
         files.touch(self._spark, f"{self._records}/{record}")
         return True
 
+    def _features_of(self, kept: DataFrame) -> DataFrame:
+        return product_features(kept, self._as_of, self._rules)
+
+    def _update_features(self, version: int, touched: DataFrame) -> None:
+        """Recompute the `touched` products, and delete those that have no review left."""
+        features = self._features_of(self._kept.read(version, sharing([PRODUCT], touched)))
+        changes = touched.join(features, PRODUCT, "left")
+        self._features.upsert(version, changes.withColumn(DELETED, F.isnull("review_count")))
+
     def _against_stored(self, incoming: DataFrame, version: int) -> DataFrame:
         """The incoming reviews that are now first of their kind, and deletions for those they displace."""
         stored = self._kept.read(version, sharing(_DUPLICATE_KEY, incoming))

@@ -7,13 +7,15 @@ from truestars.insights.audit import count_broken_rules, with_broken_rules
 from truestars.jobs.reports import write_report
 from truestars.sources.dumps import Dump, DumpSchema, Paths
 from truestars.sources.tables import cached, write_table
+from truestars.sources.workspace import temporary_stages
 
 
 def load_dump(spark: SparkSession, paths: Paths, schema: DumpSchema, output: str) -> DataFrame:
     """Write and return `<output>/table`; unreadable lines go to `<output>/quarantine`."""
-    dump = Dump(spark, paths, schema)
-    write_table(dump.unreadable_lines(), f"{output}/quarantine")
-    return write_table(dump.rows(), f"{output}/table")
+    with temporary_stages(spark):
+        dump = Dump(spark, paths, schema)
+        write_table(dump.unreadable_lines(), f"{output}/quarantine")
+        return write_table(dump.rows(), f"{output}/table")
 
 
 def validate_reviews(reviews: DataFrame, meta: DataFrame, output: str) -> DataFrame:

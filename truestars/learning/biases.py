@@ -23,23 +23,21 @@ def rating_biases(
         raise ValueError("without a positive penalty the biases are not unique")
     graph = ReviewGraph.of_ratings(reviews)
     ratings, count = F.col("ratings"), F.sum("ratings")
+    weight = count + penalty
     mean = graph.links.agg(F.zeroifnull(F.sum("stars") / count)).first()[0]
 
     def surplus(other_bias: Column) -> Column:
         """Aggregate: the stars that the mean and the other side's biases leave unexplained."""
         return F.sum(F.col("stars") - ratings * (mean + other_bias))
 
-    users = graph.links.groupBy(USER).agg((surplus(F.lit(0.0)) / (count + penalty)).alias("bias"))
-    start = graph.gather(PRODUCT, users, weight=count + penalty, residual=surplus(F.col("bias")))
-    products = _solve(graph, start, penalty, tolerance, max_iterations)
-
     def side(name: str, other_biases: DataFrame) -> DataFrame:
-        best_bias = surplus(F.col("bias")) / (count + penalty)
-        return graph.gather(
-            name, other_biases, rating_count=count, avg_rating=F.sum("stars") / count, bias=best_bias
-        )
+        summary = {"rating_count": count, "avg_rating": F.sum("stars") / count}
+        return graph.gather(name, other_biases, **summary, bias=surplus(F.col("bias")) / weight)
 
-    users = stage(side(USER, products))
+    with graph.pinned():
+        users = graph.links.groupBy(USER).agg((surplus(F.lit(0.0)) / weight).alias("bias"))
+        start = graph.gather(PRODUCT, users, weight=weight, residual=surplus(F.col("bias")))
+        users = stage(side(USER, _solve(graph, start, penalty, tolerance, max_iterations)))
     nodes = node_table(users, side(PRODUCT, users))
     return nodes.withColumn("adjusted_rating", mean + F.col("bias")).drop("bias")
 

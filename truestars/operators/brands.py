@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from truestars.columns import META_SEQ
 from truestars.functions.text import strip, title_case
 from truestars.operators.skew import balanced_join
+from truestars.sources.workspace import materialize
 
 BRAND = "product_store"
 UNKNOWN_BRAND = "Unknown Brand"
@@ -46,12 +47,12 @@ def alias_candidates(products: DataFrame, min_length: int = 5) -> DataFrame:
     their patterns instead of being compared with each other. Only as many spellings as there
     are letters can share a pattern. `brand` is the name with more products.
     """
+    folded = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", "")
+    counts = products.groupBy(F.col(BRAND).alias("name")).agg(F.count("*").alias("products"))
     names = (
-        products.where(F.col(BRAND) != UNKNOWN_BRAND)
-        .groupBy(F.col(BRAND).alias("name"))
-        .agg(F.count("*").alias("products"))
-        .withColumn("folded", F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", ""))
-        .where(F.length("folded") >= min_length)
+        materialize(counts.withColumn("folded", folded))
+        .where((F.col("name") != UNKNOWN_BRAND) & (F.length("folded") >= min_length))
+        .withColumn("form", F.xxhash64("folded"))
     )
 
     def open_at(gap: Column) -> Column:
@@ -60,22 +61,20 @@ def alias_candidates(products: DataFrame, min_length: int = 5) -> DataFrame:
         return F.array(*[F.xxhash64(gap, head, F.substr("folded", gap + skip)) for skip in (1, 2)])
 
     patterns = F.flatten(F.transform(F.sequence(F.lit(0), F.length("folded")), open_at))
-    fitting = names.withColumn("pattern", F.explode(F.array_distinct(patterns)))
-
-    def precedence(side: str) -> Column:
-        return F.struct((-F.col(f"{side}.products")).alias("rank"), F.col(f"{side}.name"))
-
-    return (
-        fitting.alias("a")
-        .join(fitting.alias("b"), "pattern")
-        .where(precedence("a") < precedence("b"))
-        .select(
-            F.col("a.name").alias("brand"),
-            F.col("b.name").alias("alias_name"),
-            F.levenshtein("a.folded", "b.folded", threshold=1).cast("long").alias("edit_distance"),
-            F.col("a.products").alias("brand_products"),
-            F.col("b.products").alias("alias_products"),
-        )
-        .where(F.col("edit_distance") >= 0)
-        .distinct()
+    fitting = names.select(F.explode(patterns).alias("pattern"), "form")
+    pairs = fitting.toDF("pattern", "form_a").join(fitting.toDF("pattern", "form_b"), "pattern")
+    pairs = pairs.drop("pattern").distinct()
+    for side in "ab":
+        pairs = pairs.join(names.alias(side), F.col(f"form_{side}") == F.col(f"{side}.form"))
+
+    lead = F.col("a.products") - F.col("b.products")
+    comes_first = (lead > 0) | ((lead == 0) & (F.col("a.name") < F.col("b.name")))
+    # The distance is -1 beyond the threshold, which only a hash collision can lead to.
+    distance = F.levenshtein("a.folded", "b.folded", threshold=1)
+    return pairs.where(comes_first & (distance >= 0)).select(
+        F.col("a.name").alias("brand"),
+        F.col("b.name").alias("alias_name"),
+        distance.cast("long").alias("edit_distance"),
+        F.col("a.products").alias("brand_products"),
+        F.col("b.products").alias("alias_products"),
     )

@@ -181,5 +181,5 @@ def attach_product_stats(reviews: DataFrame, hot: HotKeys | None = None) -> Data
     stats = per_product(reviews, **mean)
     added = [name for name in stats.columns if name not in reviews.columns]
     lookup = stats.select(PRODUCT, *added)
-    joined = balanced_join(reviews, lookup, [PRODUCT], "left", spread_by=reviews.columns, hot=hot)
+    joined = balanced_join(reviews, lookup, [PRODUCT], "left", hot=hot)
     return joined.select(*reviews.columns, *added)

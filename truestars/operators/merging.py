@@ -24,7 +24,7 @@ def merge_reviews_meta(reviews: DataFrame, meta: DataFrame, how: str = "left") -
     meta = meta.withColumnsRenamed({name: f"{name}_y" for name in clashing}).dropna(subset=PRODUCT)
 
     def spread(rows: DataFrame, lookup: DataFrame, join_type: str, seq: str) -> DataFrame:
-        spread_by = [seq] if seq in rows.columns else rows.columns
+        spread_by = [seq] if seq in rows.columns else None
         return balanced_join(rows, lookup, [PRODUCT], join_type, spread_by=spread_by)
 
     much_listed = find_hot_keys(meta, [PRODUCT])
@@ -35,6 +35,7 @@ def merge_reviews_meta(reviews: DataFrame, meta: DataFrame, how: str = "left") -
     # All its reviews have a match, so an inner join loses none of them.
     in_hot_part = F.xxhash64(PRODUCT).isin(*much_listed)
     hot_listings = meta.where(in_hot_part)
+    # `find_hot_keys` names a thousand products at most.
     hot_products = F.broadcast(hot_listings.select(PRODUCT).distinct())
     usual = spread(
         reviews.join(hot_products, PRODUCT, "left_anti"), meta.where(~in_hot_part), how, REVIEW_SEQ

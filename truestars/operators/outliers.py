@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from truestars.functions.numbers import to_number
 from truestars.operators.quantiles import Quantile, group_quantiles, table_quantiles
-from truestars.operators.skew import balanced_join
+from truestars.operators.skew import balanced_join, find_hot_keys
 from truestars.rules import DEFAULT_RULES, ScoringRules
 
 _MEASURED = "_measured"
@@ -102,7 +102,8 @@ def _with_quantiles(
     if not by:
         return df, table_quantiles(source, column, fractions)
     named = {f"_quantile_{i}": fraction for i, fraction in enumerate(fractions)}
-    measured = _join_statistics(df, group_quantiles(source, by, column, **named), by)
+    quantiles = group_quantiles(source, by, column, **named)
+    measured = balanced_join(df, quantiles, by, "left", hot=find_hot_keys(source, by))
     return measured, [Quantile.from_struct(name) for name in named]
 
 
@@ -113,8 +114,4 @@ def _with_mean_and_deviation(
     if not by:
         mean, deviation = (F.lit(value).cast("double") for value in statistics.first())
         return df, mean, deviation
-    return _join_statistics(df, statistics, by), F.col("_mean"), F.col("_std")
-
-
-def _join_statistics(df: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
-    return balanced_join(df, statistics, by, "left", spread_by=df.columns)
+    return balanced_join(df, statistics, by, "left"), F.col("_mean"), F.col("_std")

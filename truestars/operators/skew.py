@@ -5,12 +5,14 @@ is not so when one side is an aggregate on the join key. That is the usual case
 keys are found and salted explicitly.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-# Session setting: a key with at least this many rows is spread over many tasks.
+# Session setting: a key with at least this many rows is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.truestars.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -20,20 +22,25 @@ _PROBES_PER_HOT_KEY = 50
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
-HotKeys = Sequence[int]
+# The hash of each hot key, and the number of salts over which its rows are spread.
+HotKeys = Mapping[int, int]
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The hashes of the most frequent keys, estimated from a thin probe of the key columns.
+    """The most frequent keys, estimated from a thin probe of the key columns.
 
-    The answer only steers how work is divided. A key that is missed, or named needlessly,
-    changes no result.
+    They share a budget of a few salts per shuffle partition, in proportion to their rows. That
+    bounds what a join replicates, however large the data. The answer only steers how work is
+    divided: a key that is missed, or named needlessly, changes no result.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
     probes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = probes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return sorted(key_hash for key_hash, _ in hottest.take(_MAX_HOT_KEYS))
+    frequent = probes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    counts = dict(frequent.take(_MAX_HOT_KEYS))
+    per_salt = sum(counts.values()) / (_SALTS_PER_PARTITION * shuffle_partitions(rows))
+    # Powers of two leave only a few different salt counts to tell apart.
+    return {key: 2 ** math.ceil(math.log2(max(n / per_salt, 2))) for key, n in counts.items()}
 
 
 def balanced_join(
@@ -42,15 +49,15 @@ def balanced_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Equi-join `rows`, in which keys may be hot, to `lookup`, which has few rows per key.
 
-    The rows of a hot key are dealt out by the hash of `spread_by`, so a retried task deals
-    them the same way, and only the lookup rows of hot keys are replicated. Whether `lookup` is
-    small enough to broadcast is left to Spark's own size check. Pass `hot` if it is already
-    known, or cheaper to find from another table than `rows`.
+    The rows of a hot key are dealt out by the hash of `spread_by`, by default all their flat
+    columns, so a retried task deals them the same way. Only the lookup rows of hot keys are
+    replicated. Whether `lookup` is small enough to broadcast is left to Spark's own size check.
+    Pass `hot` if it is already known, or cheaper to find from another table than `rows`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
@@ -58,9 +65,42 @@ def balanced_join(
     if not hot:
         return rows.join(lookup, list(on), how)
 
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on]).isin(*hot)
-    own_salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn(_SALT, own_salt.cast("int"))
-    return salted.join(lookup.withColumn(_SALT, F.explode(every_salt)), [*on, _SALT], how).drop(_SALT)
+    every_salt = F.sequence(F.lit(0), _salt_count(rows, on, hot) - 1)
+    replicated = lookup.withColumn(_SALT, F.explode(every_salt))
+    salted = rows if _SALT in rows.columns else _with_salt(rows, on, spread_by, hot)
+    return salted.join(replicated, [*on, _SALT], how).drop(_SALT)
+
+
+def partition_for_joins(
+    rows: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """Lay `rows` out as a `balanced_join` with the same arguments needs them.
+
+    Cache the result to join it many times without moving it again. It is meant only for those
+    joins, as it may carry an extra column.
+    """
+    if not hot:
+        return rows.repartition(*on)
+    return _with_salt(rows, on, spread_by, hot).repartition(*on, _SALT)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that a shuffle has in this session, before any are merged."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt_count(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Column:
+    # Equal numbers of different types hash differently, so both sides use the types of `rows`.
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on])
+    tiers = [
+        F.when(key_hash.isin(sorted(key for key in hot if hot[key] == salts)), salts)
+        for salts in sorted(set(hot.values()))
+    ]
+    return F.coalesce(*tiers, F.lit(1))
+
+
+def _with_salt(
+    rows: DataFrame, on: Sequence[str], spread_by: Sequence[str] | None, hot: HotKeys
+) -> DataFrame:
+    flat = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return rows.withColumn(_SALT, F.pmod(F.hash(*(spread_by or flat)), _salt_count(rows, on, hot)))

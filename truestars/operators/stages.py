@@ -62,13 +62,14 @@ def clean_products(
     products = cap_at_quantile(products, "helpful_votes", rules.vote_cap_quantile)
 
     nested = nest_chosen_reviews(reviews, kept, page_size).drop("helpful_votes")
-    keys = [PRODUCT]
-    if page_size is not None:
-        # With a row for every page, the products meet the nested reviews where those already are.
-        pages = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("review_count") / page_size))
-        products = products.withColumn(PAGE, F.explode(pages))
-        keys.append(PAGE)
-    return nested.join(products, keys).select(*keys, *CLEANED_COLUMNS)
+    if page_size is None:
+        return nested.join(products, PRODUCT).select(PRODUCT, *CLEANED_COLUMNS)
+
+    # With a row for every page, the products meet the nested reviews where those already are.
+    numbers = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("review_count") / page_size))
+    pages = products.select(PRODUCT, F.explode(numbers).alias(PAGE))
+    pages = balanced_join(pages, products, [PRODUCT], spread_by=[PAGE])
+    return nested.join(pages, [PRODUCT, PAGE]).select(PRODUCT, PAGE, *CLEANED_COLUMNS)
 
 
 def score_nested_products(

@@ -110,8 +110,7 @@ class Dump:
     """The lines of some files, parsed once and staged in the shared folder.
 
     Only one task can unpack a gzip file, so its lines are dealt out to all tasks before the far
-    costlier parsing. `folder_columns` are string columns that `name=value` folders supply, and
-    `where` is a condition on them that selects which folders are read at all.
+    costlier parsing. `folder_columns` are string columns that `name=value` folders supply.
     """
 
     def __init__(
@@ -120,14 +119,11 @@ class Dump:
         paths: Paths,
         schema: DumpSchema,
         folder_columns: Sequence[str] = (),
-        where: Column | None = None,
     ):
         self._schema = schema
         self._place = [*folder_columns, "file_name", "line_no"]
-        declared = ", ".join(f"`{name}` string" for name in ("value", *folder_columns))
-        text = spark.read.schema(declared).text(_as_list(paths), lineSep="\n")
-        lines = (text if where is None else text.where(where)).select(
-            *[F.coalesce(name, F.lit("")).alias(name) for name in folder_columns],
+        lines = spark.read.text(_as_list(paths), lineSep="\n").select(
+            *[_folder_value(name).alias(name) for name in folder_columns],
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split_start"),
             # These ids are consecutive within a split, and the same again if a task is retried.
@@ -202,3 +198,8 @@ def _as_list(paths: Paths) -> list[str]:
 
 def _decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _folder_value(name: str) -> Column:
+    """Spark escapes a value once for the folder's name, and once more in the file's URI."""
+    return _decoded(_decoded(F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)))

@@ -1,26 +1,39 @@
 """Small questions about paths, answered by the file system that Spark itself would use."""
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of `path`, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is not a folder."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.isFile(hadoop_path)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can read it at once."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file_system, hadoop_path = resolve(spark, path)
+    source = parquet.util.HadoopInputFile.fromPath(hadoop_path, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose name then records that some step is done."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.createNewFile(hadoop_path)

@@ -118,7 +118,11 @@ class KeyedTable:
 
 
 def sharing(keys: Sequence[str], other: DataFrame) -> Transformation:
-    """A scope of the rows whose `keys` occur in `other`; nulls equal each other."""
+    """A scope of the rows whose `keys` occur in `other`; nulls equal each other.
+
+    Spark broadcasts the keys if they are few. Otherwise both sides are shuffled afresh, and
+    adaptive execution splits any hot key.
+    """
     wanted = other.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()
     same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
     return lambda rows: rows.join(wanted, same, "left_semi")

@@ -19,8 +19,8 @@ _WRITE_COMPLETE_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read `<folder>/<name>.parquet`, a file or a folder. Times without a zone count as UTC.
 
-    A single file is often read by a single task. Jobs that do much work per row pass `spread`
-    to deal such a file out to all cores; a folder of files is never shuffled for this.
+    A single file with few row groups keeps most cores idle. Jobs that do much work per row pass
+    `spread` to deal out its rows; a folder of files is never shuffled for this.
     """
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
@@ -28,7 +28,9 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
         if isinstance(field.dataType, TimestampNTZType):
             table = table.withColumn(field.name, to_timestamp(F.col(field.name), field.dataType))
     if spread and files.is_file(spark, path):
-        return table.repartition(spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        if 2 * files.row_groups(spark, path) <= cores:
+            return table.repartition(cores)
     return table
 
 
@@ -86,7 +88,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def read_back(written: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """The table at `path`, under the schema of the rows that were `written` there."""
     table = written.sparkSession.read.schema(written.schema).parquet(path)
-    if not partition_by:
-        return table
-    # A folder name cannot tell the empty string from NULL, and partition values are never null.
-    return table.fillna("", list(partition_by)).select(written.columns)
+    if partition_by:
+        # A folder name cannot tell the empty string from NULL, and these values are never null.
+        table = table.fillna("", list(partition_by))
+    return table.select(written.columns)

@@ -5,13 +5,19 @@ Every executor can read what is stored there, so a job survives the loss of any
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from truestars.sources import files
 from truestars.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_tables: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -46,4 +52,23 @@ def stage(df: DataFrame) -> DataFrame:
     and in loops that join a table to itself: Spark sees a table's true size, whereas a
     checkpoint inherits an estimate that multiplies with every join.
     """
-    return write_table(df, new_folder(df.sparkSession, "stage"))
+    path = new_folder(df.sparkSession, "stage")
+    _temporary_tables.get([]).append(path)
+    return write_table(df, path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `stage` has made inside this block, and nothing else.
+
+    It suits a job that has written its results by then, so that no plan still reads them.
+    """
+    made: list[str] = []
+    outer = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(outer)
+        for path in made:
+            file_system, own_folder = files.resolve(spark, path)
+            file_system.delete(own_folder, True)
