@@ -27,6 +27,11 @@ def sample_tables():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def tables_of_two_sizes(request):
+    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd-tables")

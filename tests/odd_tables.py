@@ -36,7 +36,9 @@ LISTS = [None, [], [None], ["a"], ["<b>One</b> &amp; two ", None, ""], list("abc
 TITLES = [None, "", " \t", " Brush\xa0", "x" * 50, "😀" * 51]
 STORES = [None, "", " ", " loreal paris ", "LOREAL", "o'neil 3m", "ONeil 3M", "*", "Unknown Brand"]
 STORES += ["Crème Co", "CREME CO", "Cremes Co", "Xreme Co", "creme-co", "Reme Co"]
-PRICES = [None, "", "n/a", "NaN", "Infinity", "1e999", "12d", "$1", "0", "-1", " 7.5 ", "+.5e1", "3."]
+PRICES = [
+    None, "", "n/a", "NaN", "Infinity", "1e999", "12d", "$1", "0", "-1", " 7.5 ", "+.5e1", "3."
+]
 DATES = [None, "", "soon", "2023-02-30", "1969-12-31", "2100-01-01", "2024-1-5", " 2024-01-05"]
 DATES += ["2024-10-03", "2024-10-02 23:59:59", "2020-02-29T08:15:00", "2025-03-09 02:30:00"]
 DAMAGED_LINES = ["", "  ", "[]", "null", "busy", '{"parent_asin": "P1", "te', '{"a": 1} and more']
@@ -98,7 +100,9 @@ def _review(rng: random.Random, seq: int) -> dict:
 
 def _listing(rng: random.Random) -> dict:
     return {
-        "parent_asin": "P3" if rng.random() < 1 / 3 else rng.choice([*PRODUCTS, "P0", "P0", "lone"]),
+        "parent_asin": "P3" if rng.random() < 1 / 3 else rng.choice(
+            [*PRODUCTS, "P0", "P0", "lone"]
+        ),
         "main_category": rng.choice([None, "Unknown", "*", "Hair", "Hair", "Hair", "hair"]),
         "title": rng.choice(TITLES),
         "features": rng.choice(LISTS),

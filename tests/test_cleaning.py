@@ -85,7 +85,9 @@ def test_refinement_applies_only_the_rules_whose_columns_are_there(spark):
         [(0, 0, None), (4, 9, 2.0), (5, 1, 5.0), (None, None, 4.0)],
     )
     assert_same_rows(
-        refine(counts).select("review_count", "low_volume_flag", "verified_ratio", "confidence_score"),
+        refine(counts).select(
+            "review_count", "low_volume_flag", "verified_ratio", "confidence_score"
+        ),
         [
             (0, True, 0.0, None),
             (4, True, 1.0, 2 * math.log(5)),

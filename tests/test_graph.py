@@ -104,7 +104,9 @@ def test_similar_products_are_found_among_large_sets(spark):
 
 def test_similar_products_agree_with_the_exact_overlap(spark, sample_tables):
     _, pairs = run_sql(statement("product_reviewer_overlap"), sample_tables)
-    exact = {(a, b, j) for a, b, _, size_a, size_b, j in pairs if j >= 0.3 and min(size_a, size_b) >= 5}
+    exact = {
+        (a, b, j) for a, b, _, size_a, size_b, j in pairs if j >= 0.3 and min(size_a, size_b) >= 5
+    }
     found = set(rows_of(approx_reviewer_overlap(spark, sample_tables)))
     assert found <= exact
     assert len(found) >= 0.95 * len(exact) > 0
@@ -131,7 +133,9 @@ def test_planted_communities_survive_a_best_seller(spark):
 
 def test_pinned_links_are_not_shuffled_again(spark, as_if_large):
     product = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 7000)
-    links = spark.range(50_000).select((F.col("id") % 9001).alias("user_id"), product.alias("parent_asin"))
+    links = spark.range(50_000).select(
+        (F.col("id") % 9001).alias("user_id"), product.alias("parent_asin")
+    )
     graph = ReviewGraph.of_reviews(links)
     sizes = graph.links.groupBy("parent_asin").count()
     expected = rows_of(graph.gather("user_id", sizes, reach=F.sum("count")))

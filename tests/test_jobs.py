@@ -43,7 +43,9 @@ def files_in(folder: Path):
 def test_tables_written_as_dumps_score_like_the_tables(spark, odd_tables, tmp_path):
     for name, order in (("reviews", "review_seq"), ("product_meta", "meta_seq")):
         rows = read_table(spark, odd_tables, name).repartitionByRange(3, order)
-        rows.sortWithinPartitions(order).drop(order).write.json(f"{tmp_path}/{name}", compression="gzip")
+        rows.sortWithinPartitions(order).drop(order).write.json(
+            f"{tmp_path}/{name}", compression="gzip"
+        )
     scored = batch.score_dumps(
         spark, f"{tmp_path}/reviews", f"{tmp_path}/product_meta", f"{tmp_path}/out", AS_OF, 25
     )
@@ -82,7 +84,9 @@ def test_the_command_line_explains_a_bad_input(spark, tmp_path, capsys, lines, m
     review_file = write_lines(tmp_path / "reviews.jsonl.gz", lines)
     meta_file = write_lines(tmp_path / "meta.jsonl.gz", [{"parent_asin": "A"}])
     output = tmp_path / "out"
-    status = cli.main(["score", "--reviews", review_file, "--meta", meta_file, f"--output={output}"])
+    status = cli.main(
+        ["score", "--reviews", review_file, "--meta", meta_file, f"--output={output}"]
+    )
     assert status == 1
     assert message in capsys.readouterr().err
     assert not output.exists()
@@ -91,7 +95,9 @@ def test_the_command_line_explains_a_bad_input(spark, tmp_path, capsys, lines, m
 def test_the_command_line_runs_a_named_query(spark, odd_tables, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "product_time_features: " in capsys.readouterr().out
-    options = [f"--tables={odd_tables}", f"--output={tmp_path}/out", "--as-of=2025-01-01T02:00+02:00"]
+    options = [
+        f"--tables={odd_tables}", f"--output={tmp_path}/out", "--as-of=2025-01-01T02:00+02:00"
+    ]
     assert cli.main(["query", "product_time_features", *options]) == 0
     written = spark.read.parquet(f"{tmp_path}/out")
     assert_matches_sql(written, statement("product_time_features"), odd_tables)
@@ -122,7 +128,9 @@ def test_categories_are_independent_and_can_be_redone_alone(spark, tmp_path):
 
 
 def test_redoing_one_date_replaces_only_its_snapshot(spark, tmp_path):
-    rows = [review(1, received_at=datetime(2023, 1, 1)), review(2, received_at=datetime(2023, 6, 1))]
+    rows = [
+        review(1, received_at=datetime(2023, 1, 1)), review(2, received_at=datetime(2023, 6, 1))
+    ]
     catalog, dates = listed_products(listings(spark, "A")), [date(2023, 1, 1), date(2024, 1, 1)]
     backfill_scores(reviews(spark, rows), catalog, dates, str(tmp_path))
     later = files_in(tmp_path / "as_of_date=2024-01-01")
@@ -164,7 +172,9 @@ def test_deliveries_displace_resume_and_age(spark, tmp_path, monkeypatch):
 
     assert store().apply("second", reviews(spark, second))
     assert not store().apply("2023/first_half", reviews(spark, first))
-    assert_same_rows(store().scores(), score_products(reviews(spark, first + second), catalog, AS_OF))
+    assert_same_rows(
+        store().scores(), score_products(reviews(spark, first + second), catalog, AS_OF)
+    )
     assert_same_rows(store().scores().select("parent_asin", "review_count"), [("B", 2), ("C", 1)])
 
     later = datetime(2025, 7, 1)
@@ -182,4 +192,6 @@ def test_the_listing_feed_may_be_merged_out_of_order_and_again(spark, odd_tables
     resumed = ProductTable(spark, str(tmp_path))
     resumed.start(meta)
     resumed.merge_feed(feed, batches=2)
-    assert_matches_sql(resumed.read().drop("changed_at"), statement("upsert_product_meta"), odd_tables)
+    assert_matches_sql(
+        resumed.read().drop("changed_at"), statement("upsert_product_meta"), odd_tables
+    )

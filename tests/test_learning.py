@@ -29,11 +29,13 @@ def if_held_out(value, otherwise):
 
 def feature_matrix(scored):
     rated = frame(scored, "parent_asin").dropna(subset="avg_rating")
-    return rated.assign(log_review_count=np.log1p(rated.review_count))[list(profiles.PROFILE_FEATURES)]
+    return rated.assign(log_review_count=np.log1p(rated.review_count))[
+        list(profiles.PROFILE_FEATURES)
+    ]
 
 
-def test_sentiment_is_recalled_on_held_out_reviews(spark, sample_tables, tmp_path):
-    rows = frame(models.learn_review_sentiment(spark, sample_tables, str(tmp_path)))
+def test_sentiment_is_recalled_on_held_out_reviews(spark, tables_of_two_sizes, tmp_path):
+    rows = frame(models.learn_review_sentiment(spark, tables_of_two_sizes, str(tmp_path)))
     tested = rows[rows.held_out].dropna(subset="label")
     recall = (tested.label == tested.predicted_label).groupby(tested.label).mean()
     assert rows.predicted_label.notna().all()
@@ -42,31 +44,35 @@ def test_sentiment_is_recalled_on_held_out_reviews(spark, sample_tables, tmp_pat
     assert reported.to_dict() == pytest.approx(recall.to_dict())
 
 
-def test_text_predicts_ratings_better_than_the_mean(spark, sample_tables, tmp_path):
-    rows = frame(models.learn_rating_from_text(spark, sample_tables, str(tmp_path)))
+def test_text_predicts_ratings_better_than_the_mean(spark, tables_of_two_sizes, tmp_path):
+    rows = frame(models.learn_rating_from_text(spark, tables_of_two_sizes, str(tmp_path)))
     tested = rows[rows.held_out].dropna(subset="user_rating")
     error = np.sqrt(((tested.user_rating - tested.predicted_rating) ** 2).mean())
     baseline = np.sqrt(((tested.user_rating - rows[~rows.held_out].user_rating.mean()) ** 2).mean())
-    assert error <= 0.85 * baseline
+    assert error <= 0.8 * baseline
     assert rows.predicted_rating.between(1, 5).all()
     assert rows.is_inconsistent.equals((rows.user_rating - rows.predicted_rating).abs() >= 2)
     reported = pd.read_parquet(tmp_path / "held_out_quality").iloc[0]
     assert (reported.rmse, reported.baseline_rmse) == pytest.approx((error, baseline))
 
 
-def test_abusive_reviews_are_ranked_above_honest_ones(spark, sample_tables, tmp_path):
-    rows = frame(models.learn_suspicious_reviews(spark, sample_tables, str(tmp_path)))
+def test_abusive_reviews_are_ranked_above_honest_ones(spark, tables_of_two_sizes, tmp_path):
+    rows = frame(models.learn_suspicious_reviews(spark, tables_of_two_sizes, str(tmp_path)))
     tested = rows[rows.held_out].dropna(subset="is_abusive")
     is_abusive = tested.is_abusive.astype(bool)
     scores = tested.abuse_probability
-    auc = (np.sign(np.subtract.outer(scores[is_abusive].values, scores[~is_abusive].values)).mean() + 1) / 2
+    auc = (
+        np.sign(np.subtract.outer(scores[is_abusive].values, scores[~is_abusive].values)).mean() + 1
+    ) / 2
     assert rows.abuse_probability.between(0, 1).all()
     assert auc >= 0.85
     assert pd.read_parquet(tmp_path / "held_out_quality").auc[0] == pytest.approx(auc)
 
 
 def test_held_out_labels_influence_no_sentiment(spark, odd_tables):
-    raw, labels = inputs.reviews(spark, odd_tables), read_table(spark, odd_tables, "sentiment_labels")
+    raw, labels = inputs.reviews(spark, odd_tables), read_table(
+        spark, odd_tables, "sentiment_labels"
+    )
     before, after = (
         text_models.predict_sentiment(raw, given).select("review_seq", "predicted_label")
         for given in (labels, labels.withColumn("label", if_held_out("negative", "label")))
@@ -84,7 +90,9 @@ def test_held_out_ratings_influence_no_prediction(spark, odd_tables):
 
 
 def test_held_out_verdicts_influence_no_probability(spark, odd_tables):
-    raw, verdicts = inputs.reviews(spark, odd_tables), read_table(spark, odd_tables, "moderation_verdicts")
+    raw, verdicts = inputs.reviews(spark, odd_tables), read_table(
+        spark, odd_tables, "moderation_verdicts"
+    )
     before, after = (
         rows_of(abuse.predict_abuse(raw, given).select("review_seq", "abuse_probability"))
         for given in (verdicts, verdicts.withColumn("is_abusive", if_held_out(True, "is_abusive")))
@@ -98,7 +106,9 @@ def test_sentiment_with_missing_classes_and_with_negation(spark):
     rows = reviews(spark, [review(seq, text=text) for seq, text in enumerate(texts, 1)])
 
     def predictions(*labels):
-        return list(frame(text_models.predict_sentiment(rows, table(spark, LABELS, labels))).predicted_label)
+        return list(
+            frame(text_models.predict_sentiment(rows, table(spark, LABELS, labels))).predicted_label
+        )
 
     both = predictions((1, "positive"), (2, "negative"))
     assert both == ["positive", "negative", "negative", "positive", "positive"]
@@ -107,9 +117,13 @@ def test_sentiment_with_missing_classes_and_with_negation(spark):
 
 
 def test_models_cope_with_little_or_nothing_to_learn(spark):
-    rows = reviews(spark, [review(1), review(2, None, None, rating=None, text=None, timestamp=None)])
+    rows = reviews(
+        spark, [review(1), review(2, None, None, rating=None, text=None, timestamp=None)]
+    )
     assert list(frame(text_models.predict_rating(rows)).predicted_rating) == [4.0, 4.0]
-    assert list(frame(text_models.predict_rating(rows.where("review_seq = 2"))).predicted_rating) == [3.0]
+    assert list(
+        frame(text_models.predict_rating(rows.where("review_seq = 2"))).predicted_rating
+    ) == [3.0]
     for verdict, probability in ((None, 0.5), (False, 0.0), (True, 1.0)):
         predicted = abuse.predict_abuse(rows, table(spark, VERDICTS, [(1, verdict)]))
         assert list(frame(predicted).abuse_probability) == [probability] * 2
@@ -132,7 +146,9 @@ def test_biases_solve_the_penalized_least_squares_problem(spark, odd_tables):
 
 def test_anomaly_scores_are_mahalanobis_distances(spark, sample_tables):
     scored = inputs.scored(spark, sample_tables, AS_OF)
-    singular = scored.withColumns({"rating_std": F.lit(0.1), "verified_ratio": F.col("avg_rating") / 7})
+    singular = scored.withColumns(
+        {"rating_std": F.lit(0.1), "verified_ratio": F.col("avg_rating") / 7}
+    )
     for products, rank in ((scored, 6), (singular, 4)):
         x = feature_matrix(products)
         centred = (x - x.mean()).values
@@ -144,7 +160,9 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, sample_tables):
 
 
 def test_segments_are_tight_and_hold_their_nearest_products(spark, sample_tables, tmp_path):
-    found = frame(models.learn_product_segments(spark, sample_tables, AS_OF, str(tmp_path)), "parent_asin")
+    found = frame(
+        models.learn_product_segments(spark, sample_tables, AS_OF, str(tmp_path)), "parent_asin"
+    )
     x = feature_matrix(inputs.scored(spark, sample_tables, AS_OF))
     z = (x - x.mean()) / x.std(ddof=0)
     centres = z.groupby(found.segment_no).mean()

@@ -66,7 +66,10 @@ def test_frequent_texts_agree_with_exact_counts(spark, sample_tables):
     texts = rows_of(inputs.reviews(spark, sample_tables).select("text"))
     exact = Counter(text.strip().lower() for (text,) in texts if text and text.strip())
     total = exact.total()
-    found = {text: count for text, count, _ in rows_of(estimates.approx_frequent_texts(spark, sample_tables))}
+    found = {
+        text: count
+        for text, count, _ in rows_of(estimates.approx_frequent_texts(spark, sample_tables))
+    }
     assert {text for text, count in exact.items() if count >= 0.002 * total} <= found.keys()
     assert all(exact[text] >= 0.001 * total for text in found)
     assert all(abs(exact[text] - count) <= 0.001 * total for text, count in found.items())

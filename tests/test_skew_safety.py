@@ -85,7 +85,9 @@ def test_quantiles_of_nothing_are_null(spark):
 
 
 def test_group_quantiles_are_exact(spark, as_if_large):
-    rows = table(spark, "name string, x double", [(n, x) for n, xs in samples().items() for x in xs])
+    rows = table(
+        spark, "name string, x double", [(n, x) for n, xs in samples().items() for x in xs]
+    )
     named = {f"q{i}": fraction for i, fraction in enumerate(FRACTIONS)}
     found = group_quantiles(rows, ["name"], "x", **named)
     values = rows_of(found.select("name", *[Quantile.from_struct(name).value for name in named]))

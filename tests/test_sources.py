@@ -78,7 +78,9 @@ def test_the_last_of_a_repeated_name_counts(spark):
 
 
 def test_loading_keeps_file_and_position(spark, tmp_path):
-    write_lines(tmp_path / "in" / "a b+é.jsonl.gz", [{"text": "one"}, "", "oops", '{\r"text": "four"}'])
+    write_lines(
+        tmp_path / "in" / "a b+é.jsonl.gz", [{"text": "one"}, "", "oops", '{\r"text": "four"}']
+    )
     write_lines(tmp_path / "in" / "b.jsonl.gz", ["[]", {"text": "two"}])
     rows = load_dump(spark, str(tmp_path / "in"), REVIEW_DUMP, str(tmp_path / "out"))
     assert_same_rows(

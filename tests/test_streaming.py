@@ -7,7 +7,17 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import AS_OF, HOUR, MINUTE, REVIEW_SCHEMA, listings, millis, review, reviews, table
+from tests.builders import (
+    AS_OF,
+    HOUR,
+    MINUTE,
+    REVIEW_SCHEMA,
+    listings,
+    millis,
+    review,
+    reviews,
+    table,
+)
 from tests.compare import assert_same_rows
 from truestars import cli
 from truestars.operators.listings import clean_meta, listed_products
@@ -78,7 +88,9 @@ def test_a_late_first_copy_replaces_the_survivor(inbox, output):
     job = intake.dedup_reviews(inbox.stream, output)
     inbox.receive(review(5, "A", None, text=None), review(6, "A", "u", text="ok "))
     job.catch_up()
-    inbox.receive(review(1, "B", None, text=""), review(7, "B", "u", text="ok "), review(8, text="ok"))
+    inbox.receive(
+        review(1, "B", None, text=""), review(7, "B", "u", text="ok "), review(8, text="ok")
+    )
     assert_same_rows(
         catch_up_after_a_crash(job),
         [(1, "B", None, "", 2), (6, "A", "u", "ok ", 2), (8, "A", "u", "ok", 1)],
@@ -92,7 +104,9 @@ def test_published_scores_follow_the_stream(spark, inbox, output):
     inbox.receive(rows[0])
     assert_same_rows(job.catch_up().select("parent_asin"), [("A",)])
     inbox.receive(*rows[1:])
-    assert_same_rows(catch_up_after_a_crash(job), score_products(reviews(spark, rows), catalog, AS_OF))
+    assert_same_rows(
+        catch_up_after_a_crash(job), score_products(reviews(spark, rows), catalog, AS_OF)
+    )
 
 
 def test_a_future_time_closes_no_day(inbox, output):
@@ -126,7 +140,9 @@ def test_brand_totals_count_every_row_once(spark, inbox, output):
 
 def test_an_alert_is_withdrawn_when_verified_users_catch_up(inbox, output):
     job = alerts.burst_alerts(inbox.stream, output)
-    unverified = [review(n, user=f"u{n}", timestamp=at(0), verified_purchase=None) for n in range(5)]
+    unverified = [
+        review(n, user=f"u{n}", timestamp=at(0), verified_purchase=None) for n in range(5)
+    ]
     inbox.receive(*unverified, review(9, user="u0", timestamp=at(1)))
     starts = [NOON - timedelta(hours=hours) for hours in (18, 12, 6, 0)]
     assert_same_rows(job.catch_up(), [("A", start, 5, 5) for start in starts])
@@ -139,7 +155,9 @@ def test_a_late_review_joins_two_sittings(inbox, output):
         return review(0, product, timestamp=at(minute * MINUTE + extra_ms))
 
     def sitting(first, last, rows, products):
-        return ("u", NOON + timedelta(minutes=first), NOON + timedelta(minutes=last), rows, products)
+        return (
+            "u", NOON + timedelta(minutes=first), NOON + timedelta(minutes=last), rows, products
+        )
 
     job = sprees.reviewer_sprees(inbox.stream, output)
     inbox.receive(*map(visit, "ABCABC", [0, 1, 10, 70, 71, 72]), visit("Z", 102, extra_ms=1))

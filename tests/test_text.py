@@ -19,6 +19,15 @@ from truestars.plans.reshaping import normalize_broken_markup
 ALPHABET = "aZéÉßǆяЖブ3½ _-'.<&😀́​" + text.WHITE_SPACE
 
 
+# Pieces of markup, each with the text that it stands for.
+FRAGMENTS = {
+    **dict.fromkeys(["<br />", "</B>", '<a href="x?a&amp;b">', "<!-- > -->"], ""),
+    **dict.fromkeys(["<script>a<b</script>", "<STYLE>p > i</STYLE>"], ""),
+    **{"Word": "word", " ": " ", "< ": "< ", "<3": "<3", ">": ">", "& ": "& ", ";": ";"},
+    **{"&amp;": "&", "&lt;": "<", "&#39;": "'", "&Egrave;": "è", "lt;": "lt;"},
+}
+
+
 def python_words(value):
     runs = groupby(value, lambda char: unicodedata.category(char)[0] in "LN")
     return ["".join(chars) for is_word, chars in runs if is_word]
@@ -59,6 +68,7 @@ def test_normalize_text(spark):
         None: "",
         " <b>A</b><br>B &amp; C ": "ab & c",
         "I <3 it, 1 < 2 > 0": "i <3 it, 1 < 2 > 0",
+        "(paid < 20)<br>then<3<i>x</i>": "(paid < 20)then<3x",
         "&lt;b&gt;kept&lt;/b&gt; &amp;amp; R&D; && &": "<b>kept</b> &amp; r&d; && &",
         "<STYLE a=1>p > i {}</Style >x<script>if (a<b) '</p>'</script>y": "xy",
         "<!-- <script> > -->a<script><!--</script>b-->": "ab-->",
@@ -70,6 +80,13 @@ def test_normalize_text(spark):
     assert evaluate(spark, markup.normalize_text, "string", cases) == list(cases.values())
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(documents=st.lists(st.lists(st.sampled_from(list(FRAGMENTS))), min_size=60, max_size=60))
+def test_fragments_normalize_alike_in_any_company(spark, documents):
+    found = evaluate(spark, markup.normalize_text, "string", map("".join, documents))
+    assert found == ["".join(map(FRAGMENTS.get, pieces)).strip() for pieces in documents]
+
+
 def test_recover_text_from_broken_markup(spark):
     # Deliberately broken markup, made up for this test.
     cases = {
@@ -89,7 +106,9 @@ def test_recover_text_from_broken_markup(spark):
 @pytest.mark.parametrize("expression", [markup.normalize_text, markup.recover_text])
 def test_long_hostile_texts_are_read_to_their_end(spark, expression):
     # Deliberately hostile texts, made up for this test.
-    values = [piece * 100_000 + "--></script>]]> end" for piece in ("<a ", "<!--", "<script ", "&a")]
+    values = [
+        piece * 100_000 + "--></script>]]> end" for piece in ("<a ", "<!--", "<script ", "&a")
+    ]
     values.append("<a " + 'x="y" ' * 100_000 + "> end")
     assert all(result.endswith("end") for result in evaluate(spark, expression, "string", values))
 

@@ -46,7 +46,9 @@ def test_rounding_is_half_to_even_after_scaling(spark):
 def test_times_of_every_type_are_read_as_utc(spark):
     last = millis("2100-01-01") - 1
     in_range = [(0, utc(1970, 1, 1)), (last, utc(2099, 12, 31, 23, 59, 59, 999_000))]
-    check(spark, times.to_timestamp, "long", in_range + [(n, None) for n in (-1, last + 1, 2**63 - 1)])
+    check(
+        spark, times.to_timestamp, "long", in_range + [(n, None) for n in (-1, last + 1, 2**63 - 1)]
+    )
 
     # The session's own clocks skip this hour.
     skipped = utc(2024, 3, 10, 2, 30)
@@ -54,7 +56,9 @@ def test_times_of_every_type_are_read_as_utc(spark):
     junk = ["2023-02-30", "2024-1-5", "2024-01-05 24:00:00", "1969-12-31", "2024-01-05\n", "now"]
     check(spark, times.to_timestamp, "string", texts + [(value, None) for value in junk])
     zoneless = F.lit(texts[0][0]).cast(TimestampNTZType())
-    assert_same_rows(spark.range(1).select(times.to_timestamp(zoneless, TimestampNTZType())), [[skipped]])
+    assert_same_rows(
+        spark.range(1).select(times.to_timestamp(zoneless, TimestampNTZType())), [[skipped]]
+    )
     check(spark, times.to_timestamp, "date", [(date(2024, 2, 29), utc(2024, 2, 29))])
 
 
@@ -65,7 +69,9 @@ def test_epoch_units(spark, unit, count):
 
 
 def test_lists_and_single_values_collapse_alike(spark):
-    check(spark, lists.collapse_to_int, "array<boolean>", [([True, None, False, True], 2), (None, 0)])
+    check(
+        spark, lists.collapse_to_int, "array<boolean>", [([True, None, False, True], 2), (None, 0)]
+    )
     check(spark, lists.collapse_to_int, "array<double>", [([1.6, 1.6], 3), ([], 0)])
     check(spark, lists.collapse_to_int, "double", [(3.7, 3), (NAN, 0), (None, 0)])
     check(spark, lists.collapse_to_int, "string", [("3", 3), ("3.7", 0)])
@@ -74,7 +80,12 @@ def test_lists_and_single_values_collapse_alike(spark):
 
 
 def test_single_values_are_wrapped_in_lists(spark):
-    check(spark, lists.to_number_list, "array<int>", [([5, None], [5, None]), ([], []), (None, [None])])
+    check(
+        spark,
+        lists.to_number_list,
+        "array<int>",
+        [([5, None], [5, None]), ([], []), (None, [None])],
+    )
     check(spark, lists.to_number_list, "double", [(4, [4]), (NAN, [None])])
     days = [("2024-05-31", [utc(2024, 5, 31)]), ("junk", [None]), (None, [])]
     check(spark, lists.to_timestamp_list, "string", days)
@@ -93,7 +104,9 @@ def test_aligning_twice_equals_aligning_once(spark):
 
 
 def test_fill_missing(spark):
-    rows = table(spark, "s string, x double, xs array<string>", [(None, NAN, None), (" ", 1, [None])])
+    rows = table(
+        spark, "s string, x double, xs array<string>", [(None, NAN, None), (" ", 1, [None])]
+    )
     assert_same_rows(columnwise.fill_missing(rows), [("", NAN, None), (" ", 1.0, [None])])
     filled = columnwise.fill_missing(rows, {"x": 0, "xs": ["none"], "absent": ""})
     assert_same_rows(filled, [(None, 0.0, ["none"]), (" ", 1.0, [None])])

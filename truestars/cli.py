@@ -74,7 +74,9 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
 
 def _score_categories(spark: SparkSession, args: Namespace) -> None:
     """Score the dumps in category=NAME folders, each category on its own."""
-    categories.score_categories(spark, args.reviews, args.meta, args.output, _as_of(args), args.only)
+    categories.score_categories(
+        spark, args.reviews, args.meta, args.output, _as_of(args), args.only
+    )
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:

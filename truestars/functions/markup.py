@@ -17,7 +17,7 @@ from truestars.functions.text import WHITE_SPACE_CLASS, strip
 _COMMENT = r"!--.*?(?:-->|\z)"
 _SCRIPT_OR_STYLE = r"(script|style)(?=[\s/>]).*?(?:</\1(?:[\s/][^>]*+)?>|\z)"
 _TAG = r"[a-z/!?][^>]*+>"
-_UNCLOSED_TAG = r"(?<=(<))([a-z/!?][^>]*+\z)"
+_UNCLOSED_TAG = r"(?=[a-z/!?][^>]*+\z)(?<=(<))(.*)"
 _CDATA = r"!\[CDATA\[(.*?)(?:\]\]>|\z)"
 
 # For arbitrary markup: quoted attribute values may hold '>', and a tag that is cut off ends

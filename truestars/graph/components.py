@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(moves):
         onward = components.toDF("component", "final")
         followed = balanced_join(earlier, onward, ["component"], "left", spread_by=["node"])
-        components = stage(followed.select("node", F.coalesce("final", "component").alias("component")))
+        final = F.coalesce("final", "component").alias("component")
+        components = stage(followed.select("node", final))
     return components
 
 

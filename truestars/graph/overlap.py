@@ -42,18 +42,16 @@ def similar_products(
     and those are then measured on their whole sets: a pair can be missed, but none is wrong.
     """
     if 2 * min_reviewers * min_similarity / (1 + min_similarity) <= MIN_SHARED - 1:
-        raise ValueError(f"products this small and this similar need not share {MIN_SHARED} reviewers")
+        raise ValueError(f"such products need not share {MIN_SHARED} reviewers; raise a minimum")
     memberships, totals = _reviewer_sets(graph)
-    eligible = graph.attach(PRODUCT, totals.where(F.col("total") >= min_reviewers).toDF(PRODUCT, "total"))
-    signature_size = math.ceil(_EXPECTED_IN_BOTH / min_similarity)
-    position = F.shiftrightunsigned(F.xxhash64(USER), 11) / 2.0**53
-    signatures = eligible.where(position * F.col("total") < signature_size).select(PRODUCT, USER)
-    pairs = OverlapJoin(materialize(signatures.toDF("owner", "item")), crowd_factor=0).candidates()
+    signatures = _signatures(graph, totals.where(F.col("total") >= min_reviewers), min_similarity)
+    pairs = OverlapJoin(signatures, crowd_factor=0).candidates()
 
-    whole = OverlapJoin(memberships)
+    whole_sets = OverlapJoin(memberships)
     for end in ("smaller", "larger"):
         sized = totals.select("owner", F.struct("total", "owner").alias(f"sized_{end}"))
-        pairs = whole.with_owner_values(pairs, sized, end)
+        pairs = whole_sets.with_owner_values(pairs, sized, end)
+    # The product with the smaller signature need not be the one with fewer reviewers.
     small, large = (pick("sized_smaller", "sized_larger") for pick in (F.least, F.greatest))
     comparable = pairs.where(small["total"] / large["total"] >= min_similarity).select(
         small["owner"].alias("smaller"),
@@ -61,9 +59,18 @@ def similar_products(
         small["total"].alias("smaller_total"),
         large["total"].alias("larger_total"),
     )
-    measured = whole.count_shared(comparable).select(
+    measured = whole_sets.count_shared(comparable).select(
         F.least("smaller", "larger").alias("product_a"),
         F.greatest("smaller", "larger").alias("product_b"),
         _jaccard("shared", "smaller_total", "larger_total").alias("approx_jaccard"),
     )
     return measured.where(F.col("approx_jaccard") >= min_similarity)
+
+
+def _signatures(graph: ReviewGraph, totals: DataFrame, min_similarity: float) -> DataFrame:
+    """For the products in `totals`, the reviewers whose hashes are expected to be the lowest."""
+    size = math.ceil(_EXPECTED_IN_BOTH / min_similarity)
+    from_0_to_1 = F.shiftrightunsigned(F.xxhash64(USER), 11) / 2.0**53
+    links = graph.attach(PRODUCT, totals.toDF(PRODUCT, "total"))
+    chosen = links.where(from_0_to_1 * F.col("total") < size)
+    return materialize(chosen.select(PRODUCT, USER).toDF("owner", "item"))

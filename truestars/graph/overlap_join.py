@@ -24,7 +24,7 @@ from truestars.sources.workspace import materialize
 
 MIN_SHARED = 3
 
-# Looking through a crowd is the simpler way, so it is taken up to this multiple of the owner's size.
+# Looking through a crowd is simpler, so it is done up to this multiple of the owner's size.
 CROWD_FACTOR = 8
 
 
@@ -39,7 +39,7 @@ class OverlapJoin:
         self._hot_places = find_hot_keys(memberships, self._place)
 
     def candidates(self) -> DataFrame:
-        """Distinct pairs of a `smaller` and a `larger` owner, among them all that share three items."""
+        """Distinct pairs of a `smaller` and a `larger` owner, including all with three shared."""
         rows = self._without_top_items()
         is_crowded = F.col("crowd") > F.col("size") * self._crowd_factor
         pairs = self._through_crowds(rows, rows.where(~is_crowded))
@@ -85,8 +85,12 @@ class OverlapJoin:
     def _without_top_items(self) -> DataFrame:
         """The rows that may produce pairs, with their place's `crowd` and their owner's `size`."""
         rows = self._memberships.select("owner", *self._place)
-        places = rows.groupBy(*self._place).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-        places = places.withColumn("popularity", F.sum("crowd").over(Window.partitionBy("item")))
+        places = (
+            rows.groupBy(*self._place)
+            .agg(F.count("*").alias("crowd"))
+            .where(F.col("crowd") > 1)
+            .withColumn("popularity", F.sum("crowd").over(Window.partitionBy("item")))
+        )
         in_company = materialize(self._by_place(rows, places))
         owners = in_company.groupBy("owner").agg(
             F.count("*").alias("size"), F.max(F.struct("popularity", "item"))["item"].alias("top")
@@ -109,7 +113,8 @@ class OverlapJoin:
         """Pairs with two shared items of which the more crowded is crowded for both owners."""
         place = F.struct("crowd", *self._place)
         partners = self._by_owner(rows, crowded.select("owner", place.alias("crowded")))
-        named = partners.where((place < F.col("crowded")) & (F.col("item") != F.col("crowded.item")))
+        is_lighter = (place < F.col("crowded")) & (F.col("item") != F.col("crowded.item"))
+        named = partners.where(is_lighter)
         named = named.select(F.xxhash64(place, "crowded").alias("both"), "owner", "size")
         met = named.join(named.toDF("both", "larger", "larger_size"), "both").where(_is_smaller())
         return met.select(F.col("owner").alias("smaller"), "larger")

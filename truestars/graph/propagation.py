@@ -17,7 +17,11 @@ Aggregates = Mapping[str, Column]
 
 
 def _alternate(
-    graph: ReviewGraph, users: DataFrame, to_product: Aggregates, to_user: Aggregates, iterations: int
+    graph: ReviewGraph,
+    users: DataFrame,
+    to_product: Aggregates,
+    to_user: Aggregates,
+    iterations: int,
 ) -> DataFrame:
     """Update all products from their users, then all users from their products, and repeat."""
     if iterations < 1:

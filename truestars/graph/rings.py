@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, USER
+from truestars.columns import PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.times import HOUR_MS
 from truestars.graph.components import both_directions, connected_components
 from truestars.graph.overlap_join import OverlapJoin
@@ -52,3 +52,32 @@ def rings(pairs: DataFrame, min_size: int = 3) -> DataFrame:
         .join(tie_counts, "node")
         .select(F.col("node").alias(USER), "ring_id", "ring_size", "tie_count")
     )
+
+
+def ring_targets(kept: DataFrame, members: DataFrame, min_members: int = 2) -> DataFrame:
+    """The products that several members of a ring rated, against what users outside any ring gave.
+
+    A large `rating_lift` marks a promoted product, and a very negative one an attacked product.
+    """
+    rated = kept.dropna(subset=[PRODUCT, "user_rating"])
+    ring_of = members.select(USER, "ring_id")
+    placed = balanced_join(rated, ring_of, [USER], "left", spread_by=[REVIEW_SEQ])
+    opinions = materialize(
+        placed.groupBy("ring_id", PRODUCT).agg(
+            F.count_distinct(F.when(F.isnotnull("ring_id"), F.col(USER))).alias("member_count"),
+            F.count("*").alias("review_count"),
+            F.avg("user_rating").alias("avg_rating"),
+        )
+    )
+    outsiders = opinions.where(F.isnull("ring_id")).select(
+        PRODUCT,
+        F.col("review_count").alias("outside_count"),
+        F.col("avg_rating").alias("outside_avg_rating"),
+    )
+    targets = opinions.where(F.isnotnull("ring_id") & (F.col("member_count") >= min_members))
+    return balanced_join(targets, outsiders, [PRODUCT], "left", spread_by=["ring_id"]).select(
+        *targets.columns,
+        F.zeroifnull("outside_count").alias("outside_count"),
+        "outside_avg_rating",
+        (F.col("avg_rating") - F.col("outside_avg_rating")).alias("rating_lift"),
+    )

@@ -10,9 +10,11 @@ from truestars.columns import PRODUCT, REVIEW_SEQ, USER, require_columns
 from truestars.functions.json_fields import field_types, parse_object
 from truestars.functions.numbers import sum_or_zero
 from truestars.functions.text import strip
-from truestars.functions.times import epoch_micros
+from truestars.functions.times import HOUR_MS, epoch_micros, utc_month
 from truestars.operators.dedup import keep_first
+from truestars.operators.features import per_product
 from truestars.operators.listings import listed_products
+from truestars.operators.quantiles import Quantile, group_quantiles
 from truestars.operators.reviews import typed_reviews, with_dedup_key
 from truestars.operators.skew import balanced_join
 from truestars.sources.workspace import materialize
@@ -46,14 +48,18 @@ def with_broken_rules(reviews: DataFrame, meta: DataFrame) -> DataFrame:
 
 def count_broken_rules(checked: DataFrame) -> DataFrame:
     """One row per rule, with the number of reviews that break it, 0 included."""
-    counts = [F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in _sound_if()]
+    counts = [
+        F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in _sound_if()
+    ]
     return checked.agg(*counts).unpivot([], None, "rule_name", "review_count")
 
 
 def cleaning_outcomes(reviews: DataFrame, meta: DataFrame) -> DataFrame:
     """How many rows of each input are kept, or lost as duplicate, keyless or unmatched."""
     keyed, group = with_dedup_key(typed_reviews(reviews))
-    kept = keep_first(keyed.select(REVIEW_SEQ, PRODUCT, *group), REVIEW_SEQ, group, rows=F.count("*"))
+    kept = keep_first(
+        keyed.select(REVIEW_SEQ, PRODUCT, *group), REVIEW_SEQ, group, rows=F.count("*")
+    )
     both = kept.select(PRODUCT, "rows").unionByName(meta.select(PRODUCT), allowMissingColumns=True)
     per_key = both.groupBy(PRODUCT).agg(
         F.count("rows").alias("reviews"),
@@ -98,3 +104,36 @@ def field_profile(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     fields = balanced_join(counts.where(~is_total), totals, by, spread_by=["field_name"])
     share = F.col("line_count") / F.col("object_lines")
     return fields.withColumn("line_share", share).drop("object_lines")
+
+
+def arrival_delays(reviews: DataFrame, late_after_hours: int = 168) -> DataFrame:
+    """Per month of arrival, how many hours its rows took to arrive after they were written.
+
+    This says how long to wait before a period's scores can be taken as final. Rows without a
+    time are left out, and rows dated after their own arrival are only counted as such.
+    """
+    micros = F.unix_micros("received_at") - F.unix_micros("date_reviewed")
+    hours = F.when(micros >= 0, micros / (HOUR_MS * 1000)).alias("hours")
+    dated = typed_reviews(reviews).dropna(subset="date_reviewed")
+    delays = dated.select(utc_month("received_at").alias("arrival_month"), hours)
+    counts = delays.groupBy("arrival_month").agg(
+        F.count("*").alias("review_count"),
+        F.count_if(F.isnull("hours")).alias("future_dated_count"),
+        F.count_if(F.col("hours") > late_after_hours).alias("late_count"),
+    )
+    fractions = {"median_hours": 0.5, "p99_hours": 0.99}
+    quantiles = group_quantiles(delays, ["arrival_month"], "hours", **fractions)
+    values = [Quantile.from_struct(name).value.alias(name) for name in fractions]
+    return counts.join(quantiles, "arrival_month", "left").select(*counts.columns, *values)
+
+
+def rating_coverage(kept: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per listed product, the share of the shop's `total_ratings` that kept reviews stand behind.
+
+    A low share means that a score speaks for few of the raters. More reviews than ratings means
+    a stale listing, or reviews that the shop has since taken down.
+    """
+    counted = listings.join(per_product(kept), PRODUCT, "left").fillna({"review_count": 0})
+    reviews, ratings = F.col("review_count"), F.col("total_ratings")
+    coverage = F.when(ratings > 0, reviews / ratings)
+    return counted.withColumns({"coverage": coverage, "exceeds_total": reviews > ratings})

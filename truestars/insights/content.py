@@ -64,8 +64,10 @@ def review_quality(reviews: DataFrame, lexicon: DataFrame | None = None) -> Data
         columns.append("is_consistent")
     kept = kept_reviews(measured, [*columns, "wording"])
 
-    # Naming the one-of-a-kind reviews makes this a join on review_seq, which no stock phrase can skew.
-    wordings = kept.groupBy("wording").agg(F.min(REVIEW_SEQ).alias(REVIEW_SEQ), F.count("*").alias("n"))
+    # Naming the one-of-a-kind reviews gives a join on review_seq, which no stock phrase can skew.
+    wordings = kept.groupBy("wording").agg(
+        F.min(REVIEW_SEQ).alias(REVIEW_SEQ), F.count("*").alias("n")
+    )
     one_of_a_kind = wordings.where(F.col("n") == 1).drop("wording")
     return kept.join(one_of_a_kind, REVIEW_SEQ, "left").select(
         REVIEW_SEQ,
@@ -78,12 +80,15 @@ def review_quality(reviews: DataFrame, lexicon: DataFrame | None = None) -> Data
 
 def _content_score() -> Column:
     """Aggregate: the mean richness, with short and duplicate reviews counting as 0."""
-    return F.avg(F.when(F.col("is_short") | F.col("is_duplicate"), 0.0).otherwise(F.col("richness")))
+    is_empty_talk = F.col("is_short") | F.col("is_duplicate")
+    return F.avg(F.when(is_empty_talk, 0.0).otherwise(F.col("richness")))
 
 
 def product_quality(quality: DataFrame) -> DataFrame:
     """Sum up the rows of `review_quality` per product."""
-    rows = materialize(quality.select(PRODUCT, "word_count", "richness", "is_short", "is_duplicate"))
+    rows = materialize(
+        quality.select(PRODUCT, "word_count", "richness", "is_short", "is_duplicate")
+    )
     shares = {"short_share": share("is_short"), "duplicate_share": share("is_duplicate")}
     means = {"avg_richness": F.avg("richness"), "content_score": _content_score()}
     medians = group_medians(rows, [PRODUCT], "word_count", "median_words")
@@ -136,7 +141,7 @@ def trust_scores(quality: DataFrame, key: str, weights: TrustWeights = EQUAL_WEI
         + F.col("content_score") * weights.content
         + F.zeroifnull("consistency") * weights.consistency
     )
-    consistency_weight = F.when(F.col("consistency").isNotNull(), weights.consistency).otherwise(0.0)
+    consistency_weight = F.col("consistency").isNotNull().cast("int") * weights.consistency
     total_weight = weights.diversity + weights.content + consistency_weight
     return parts.withColumn("trust_score", weighted_sum / total_weight)
 

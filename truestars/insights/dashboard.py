@@ -1,6 +1,6 @@
 """The tables behind a dashboard: scores by brand and category, rankings and example reviews."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, REVIEW_SEQ, USER
@@ -47,16 +47,19 @@ def brand_confidence(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES) ->
         F.avg("reliability_score").alias("avg_reliability"),
         weighted.alias("weighted_confidence"),
     )
-    return brands.withColumn("normalized_confidence", F.col("weighted_confidence") / rules.max_score)
+    return brands.withColumn(
+        "normalized_confidence", F.col("weighted_confidence") / rules.max_score
+    )
 
 
 def brand_terms(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Per brand and confidence term: its signed mean, and how many products it affects."""
-    terms = confidence_breakdown(scored, rules).unpivot(BRAND, [*GAINS, *PENALTIES], "term", "amount")
+    explained = confidence_breakdown(scored, rules)
+    terms = explained.unpivot(BRAND, [*GAINS, *PENALTIES], "term", "amount")
     amount = F.col("amount")
+    signed = F.when(F.col("term").isin(*GAINS), amount).otherwise(-amount)
     return terms.groupBy(BRAND, "term").agg(
-        F.avg(F.when(F.col("term").isin(*GAINS), amount).otherwise(-amount)).alias("avg_contribution"),
-        F.count_if(amount != 0).alias("products_affected"),
+        F.avg(signed).alias("avg_contribution"), F.count_if(amount != 0).alias("products_affected")
     )
 
 
@@ -82,10 +85,10 @@ def example_reviews(
     """
     typed = typed_reviews(reviews).withColumn("has_text", strip("review_text") != "")
     kept = materialize(kept_reviews(typed, [*FEATURE_INPUTS, "has_text"]))
-    scored = score_kept_reviews(kept, brands, as_of, rules).select(PRODUCT, BRAND, "confidence_score")
-    candidates = balanced_join(
-        kept.where("has_text").fillna({"helpful_votes": 0}), scored, [PRODUCT], spread_by=[REVIEW_SEQ]
-    )
+    scored = score_kept_reviews(kept, brands, as_of, rules)
+    confidence = scored.select(PRODUCT, BRAND, "confidence_score")
+    with_text = kept.where("has_text").fillna({"helpful_votes": 0})
+    candidates = balanced_join(with_text, confidence, [PRODUCT], spread_by=[REVIEW_SEQ])
     most_helpful = [F.desc("helpful_votes"), REVIEW_SEQ]
     chosen = top_per_group(candidates, [BRAND], most_helpful, per_brand, "example_rank")
     return chosen.join(typed.select(REVIEW_SEQ, "review_text"), REVIEW_SEQ).select(
@@ -149,7 +152,8 @@ def category_brand_rollup(scored: DataFrame, kept: DataFrame) -> DataFrame:
     placed = balanced_join(
         signed, scored.select(PRODUCT, CATEGORY, BRAND), [PRODUCT], spread_by=[REVIEW_SEQ]
     )
-    reviewers = at_every_level(placed, USER).groupBy(*cell).agg(F.count_distinct(USER).alias("users"))
+    authors = at_every_level(placed, USER)
+    reviewers = authors.groupBy(*cell).agg(F.count_distinct(USER).alias("users"))
     medians = group_medians(products, cell, "reliability_score", "median_reliability")
     return (
         totals.join(medians, cell)

@@ -27,7 +27,10 @@ _COMPARED = ("review_count", *SCORE_COLUMNS)
 
 
 def scores_at_dates(
-    reviews: DataFrame, catalog: DataFrame, dates: Sequence[date], rules: ScoringRules = DEFAULT_RULES
+    reviews: DataFrame,
+    catalog: DataFrame,
+    dates: Sequence[date],
+    rules: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The scores at the start of each UTC `as_of_date`, from the reviews received by then.
 

@@ -55,7 +55,9 @@ def with_polarity_sum(
         polarities = F.from_json(F.lit(json.dumps(entries)), "map<string,bigint>")
         known = F.filter("words", lambda word: word.isin(*entries))
         start = F.lit(None).cast("long")
-        total = F.aggregate(known, start, lambda so_far, word: F.zeroifnull(so_far) + polarities[word])
+        total = F.aggregate(
+            known, start, lambda so_far, word: F.zeroifnull(so_far) + polarities[word]
+        )
         return worded.withColumn("polarity_sum", total)
 
     occurrences = worded.select(REVIEW_SEQ, F.explode("words").alias("word"))
@@ -83,7 +85,7 @@ def lexicon_check(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def majority_labels(labels: DataFrame) -> DataFrame:
-    """Each review's most frequent sentiment `label`. Identical rows count once; a tie gives no row."""
+    """Each review's most frequent `label`. Identical rows count once; a tie gives no row."""
     label = clean_label("label")
     votes = labels.distinct().groupBy(REVIEW_SEQ)
     votes = votes.agg(*[F.count_if(label == name).alias(name) for name in SENTIMENTS])
@@ -95,7 +97,7 @@ def majority_labels(labels: DataFrame) -> DataFrame:
 
 
 def label_consistency(reviews: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per product, how many labeled kept reviews agree with their rating, and how many oppose it."""
+    """Per product, how many labels of kept reviews agree with the rating, or oppose it."""
     rated = kept_reviews(reviews, [PRODUCT, "user_rating"]).dropna()
     agrees = F.col("label") == polarity("user_rating", NEUTRAL_RATING)
     return (

@@ -73,12 +73,13 @@ def percentile_table(
 ) -> DataFrame:
     """One row per metric and percent point; ranks are off by about 1/`accuracy` of the rows."""
     fractions = [point / 100 for point in percent_points]
+    values = {metric: F.percentile_approx(metric, fractions, accuracy) for metric in metrics}
     rows = [
         F.struct(
             F.lit(metric).alias("metric"),
             F.lit(point).cast("long").alias("percent_point"),
             F.count(metric).alias("product_count"),
-            F.percentile_approx(metric, fractions, accuracy)[i].cast("double").alias("approx_value"),
+            values[metric][i].cast("double").alias("approx_value"),
         )
         for metric in metrics
         for i, point in enumerate(percent_points)

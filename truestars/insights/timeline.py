@@ -77,13 +77,14 @@ def monthly_shifts(kept: DataFrame, min_ratings: int = 5, min_stars: float = 1.0
     )
     by_month = Window.partitionBy(PRODUCT).orderBy("review_month")
     earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    prior_count = F.sum("rating_count").over(earlier)
     compared = months.select(
         PRODUCT,
         "review_month",
         "rating_count",
         (F.col("stars") / F.col("rating_count")).alias("avg_rating"),
-        F.zeroifnull(F.sum("rating_count").over(earlier)).alias("prior_count"),
-        (F.sum("stars").over(earlier) / F.sum("rating_count").over(earlier)).alias("prior_avg_rating"),
+        F.zeroifnull(prior_count).alias("prior_count"),
+        (F.sum("stars").over(earlier) / prior_count).alias("prior_avg_rating"),
     )
     enough = F.least("rating_count", "prior_count") >= max(min_ratings, 1)
     jump = settled(F.abs(F.col("avg_rating") - F.col("prior_avg_rating")))

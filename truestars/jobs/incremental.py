@@ -57,7 +57,9 @@ class ScoreStore:
         """The deliveries applied so far, oldest first."""
         paths = files.matching(self._spark, f"{self._records}/[0-9]*")
         records = (path.rpartition("/")[2].split("_", 2) for path in paths)
-        return sorted(Delivery(int(version), basis, unquote(name)) for version, basis, name in records)
+        return sorted(
+            Delivery(int(version), basis, unquote(name)) for version, basis, name in records
+        )
 
     def scores(self) -> DataFrame:
         """The scores after the last applied delivery."""
@@ -100,14 +102,16 @@ class ScoreStore:
         self._features.upsert(version, changes.withColumn(DELETED, F.isnull("review_count")))
 
     def _against_stored(self, incoming: DataFrame, version: int) -> DataFrame:
-        """The incoming reviews that are now first of their kind, and deletions for those they displace."""
+        """The incoming reviews that are first of their kind, and those that they displace."""
         stored = self._kept.read(version, sharing(_DUPLICATE_KEY, incoming))
 
         def packed(rows: DataFrame, name: str, deleted: bool) -> DataFrame:
-            return rows.select(F.struct(*incoming.columns, F.lit(deleted).alias(DELETED)).alias(name))
+            change = F.struct(*incoming.columns, F.lit(deleted).alias(DELETED))
+            return rows.select(change.alias(name))
 
         new, old = F.col("new"), F.col("old")
         same_kind = [new[key].eqNullSafe(old[key]) for key in _DUPLICATE_KEY]
-        contests = packed(incoming, "new", False).join(packed(stored, "old", True), same_kind, "left")
+        inserts, deletions = packed(incoming, "new", False), packed(stored, "old", True)
+        contests = inserts.join(deletions, same_kind, "left")
         won = contests.where(old.isNull() | (new[REVIEW_SEQ] < old[REVIEW_SEQ]))
         return won.select(F.inline(F.array_compact(F.array(new, old))))

@@ -1 +1 @@
-"""Models fitted on the cluster: sentiment, ratings from text, abuse, biases and product profiles."""
+"""Models fitted on the cluster: sentiment, ratings, abuse, biases and product profiles."""

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, REVIEW_SEQ, USER
@@ -19,6 +19,9 @@ from truestars.sources.workspace import materialize
 # Texts shorter than this are repeated innocently all the time.
 _MIN_TELLING_LENGTH = 30
 
+# The groups of reviews against which each one is seen.
+_CONTEXTS = {"user": [USER], "product": [PRODUCT], "day": [PRODUCT, "day"], "copies": ["wording"]}
+
 
 def behaviour_signals(reviews: DataFrame) -> DataFrame:
     """Per review, never-null `signals` on itself, its author, its product's day and its copies."""
@@ -41,33 +44,32 @@ def behaviour_signals(reviews: DataFrame) -> DataFrame:
             *[value.alias(name) for name, value in own.items()],
         )
     )
-    volume, verified, stars = F.log(F.count("*")), share("verified"), F.avg("stars")
-    contexts: dict[tuple[str, ...], dict[str, Column]] = {
-        (USER,): {"user_volume": volume, "user_verified": verified, "user_extreme": share("extreme")},
-        (PRODUCT,): {"product_volume": volume, "product_verified": verified, "product_stars": stars},
-        (PRODUCT, "day"): {"day_volume": volume, "day_verified": verified},
-        ("wording",): {"copies": volume},
-    }
+    measures = {"size": F.log(F.count("*")), "verified": share("verified"), "stars": F.avg("stars")}
     joined, names = rows, list(own)
-    for keys, measures in contexts.items():
+    for context, keys in _CONTEXTS.items():
+        named = {f"{context}_{name}": value for name, value in measures.items()}
         groups = rows.dropna(subset=keys).groupBy(*keys)
-        lookup = groups.agg(*[value.alias(name) for name, value in measures.items()])
+        lookup = groups.agg(*[value.alias(name) for name, value in named.items()])
         hot = find_hot_keys(rows, keys)
         joined = balanced_join(joined, lookup, keys, "left", spread_by=[REVIEW_SEQ], hot=hot)
-        names += measures
+        names += named
     signals = F.array(*[F.zeroifnull(F.col(name).cast("double")) for name in names])
     return joined.select(REVIEW_SEQ, PRODUCT, signals.alias("signals"))
 
 
 def predict_abuse(reviews: DataFrame, verdicts: DataFrame, penalty: float = 0.01) -> DataFrame:
     """Every review with its verdict, if any, and an `abuse_probability` by logistic regression."""
-    judged = behaviour_signals(reviews).join(verdicts.select(REVIEW_SEQ, "is_abusive"), REVIEW_SEQ, "left")
-    rows = with_held_out(materialize(judged)).withColumn("features", array_to_vector(F.col("signals")))
-    training = training_rows(rows, "is_abusive").withColumn("label", F.col("is_abusive").cast("int"))
+    label = F.col("is_abusive").cast("int").alias("label")
+    labels = verdicts.select(REVIEW_SEQ, "is_abusive", label)
+    judged = materialize(behaviour_signals(reviews).join(labels, REVIEW_SEQ, "left"))
+    rows = with_held_out(judged).withColumn("features", array_to_vector(F.col("signals")))
+    training = training_rows(rows, "label")
 
     probability = F.lit(0.5)
     if not training.isEmpty():
-        rows = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-5).fit(training).transform(rows)
+        model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-5).fit(training)
+        rows = model.transform(rows)
+        # A model that has seen no abuse has only this one class.
         probability = 1 - vector_to_array(F.col("probability"))[0]
     return rows.select(
         REVIEW_SEQ, PRODUCT, "is_abusive", "held_out", probability.alias("abuse_probability")
@@ -81,7 +83,10 @@ def held_out_auc(predictions: DataFrame) -> DataFrame:
         predictions.where("held_out")
         .dropna(subset="is_abusive")
         .groupBy("abuse_probability")
-        .agg(F.count_if("is_abusive").alias("abusive"), F.count_if(~F.col("is_abusive")).alias("honest"))
+        .agg(
+            F.count_if("is_abusive").alias("abusive"),
+            F.count_if(~F.col("is_abusive")).alias("honest"),
+        )
     )
     ranked = with_totals_before(levels, [], ["abuse_probability"], {"honest_below": honest})
     ordered_right = F.sum(abusive * (F.col("honest_below") + honest / 2))

@@ -53,7 +53,8 @@ def _solve(
         absorbed = F.sum(ratings * direction) / (F.sum(ratings) + penalty)
         users = graph.gather(USER, state.select(PRODUCT, "direction"), absorbed=absorbed)
         echo = graph.gather(PRODUCT, users, echo=F.sum(ratings * F.col("absorbed")))
-        state = stage(state.join(echo, PRODUCT).withColumn("response", weight * direction - F.col("echo")))
+        net_effect = weight * direction - F.col("echo")
+        state = stage(state.join(echo, PRODUCT).withColumn("response", net_effect))
         error, norm, curvature, cross, response_norm = state.agg(
             F.max(F.abs(residual) / weight),
             F.sum(residual * residual / weight),

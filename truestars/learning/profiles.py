@@ -31,8 +31,8 @@ _SINGULAR_BELOW = 1e-10
 
 def _standardized(scored: DataFrame) -> tuple[DataFrame, list[Column], np.ndarray]:
     """The rated products, their standardized features, and the correlations between those."""
-    rated = scored.dropna(subset="avg_rating").withColumn("log_review_count", F.log1p("review_count"))
-    products = rated.select(PRODUCT, *PROFILE_FEATURES)
+    logged = scored.withColumn("log_review_count", F.log1p("review_count"))
+    products = logged.dropna(subset="avg_rating").select(PRODUCT, *PROFILE_FEATURES)
     size = len(PROFILE_FEATURES)
     upper = np.triu_indices(size)
     pairs = [(PROFILE_FEATURES[i], PROFILE_FEATURES[j]) for i, j in zip(*upper)]
@@ -42,8 +42,11 @@ def _standardized(scored: DataFrame) -> tuple[DataFrame, list[Column], np.ndarra
     ).first()
     covariance = np.zeros((size, size))
     covariance[upper] = covariance.T[upper] = covariances
-    scales = [1 / s if s > _CONSTANT_BELOW else 0.0 for s in np.sqrt(covariance.diagonal()).tolist()]
-    features = [(F.col(n) - mean) * scale for n, mean, scale in zip(PROFILE_FEATURES, means, scales)]
+    spreads = np.sqrt(covariance.diagonal()).tolist()
+    scales = [1 / spread if spread > _CONSTANT_BELOW else 0.0 for spread in spreads]
+    features = [
+        (F.col(n) - mean) * scale for n, mean, scale in zip(PROFILE_FEATURES, means, scales)
+    ]
     return products, features, covariance * np.outer(scales, scales)
 
 
@@ -73,13 +76,11 @@ def product_segments(scored: DataFrame, segments: int = 6, seed: int = 0) -> Dat
     products, features, correlation = _standardized(scored)
     if not correlation.any():
         return products.withColumns({"segment_no": F.lit(0).cast("long"), "distance": F.lit(0.0)})
-    size = {"ml_attr": {"num_attrs": len(features)}}
-    points = products.select("*", array_to_vector(F.array(*features)).alias("features", metadata=size))
+    points = products.withColumn("features", array_to_vector(F.array(*features)))
     # The block solver fails if there are fewer distinct points than segments.
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, solver="row").fit(points)
-    assigned = materialize(
-        model.transform(points).select(*products.columns, F.col("prediction").cast("long").alias("segment_no"))
-    )
+    segment = F.col("prediction").cast("long").alias("segment_no")
+    assigned = materialize(model.transform(points).select(*products.columns, segment))
     centres = assigned.groupBy("segment_no").agg(F.array(*map(F.avg, features)).alias("centre"))
     offsets = [feature - F.col("centre")[i] for i, feature in enumerate(features)]
     # There are at most `segments` centres.

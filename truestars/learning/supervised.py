@@ -1,6 +1,6 @@
 """What the supervised models share: the held-out split and the features of a text."""
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +11,6 @@ from truestars.functions.text import words
 # Every review gets a prediction, but one in five is kept from training to measure the model.
 HELD_OUT_ONE_IN = 5
 
-# Hashing fixes the size of a model, however large the vocabulary grows.
-TEXT_DIMENSIONS = 2**14
-
 # From a negation to the end of its clause.
 _NEGATED_SPAN = r"(?:\b(?:not|no|never|hardly|barely|without)|n['’]t)\b[^.,;:!?\n]*+"
 
@@ -28,14 +25,26 @@ def training_rows(rows: DataFrame, target: str) -> DataFrame:
     return rows.where(F.col(target).isNotNull() & ~F.col("held_out"))
 
 
-def with_term_counts(reviews: DataFrame) -> DataFrame:
-    """Replace `review_text` by the vector `term_counts`, in which negated words count separately."""
+def with_terms(reviews: DataFrame) -> DataFrame:
+    """Replace `review_text` by the list `terms`: all its words, with negated ones marked."""
     negated = F.array_join(F.regexp_extract_all("_text", F.lit(_NEGATED_SPAN), 0), " ")
     terms = F.concat(
         words(F.regexp_replace("_text", _NEGATED_SPAN, " ")),
         F.transform(words(negated), lambda word: F.concat(F.lit("not "), word)),
     )
-    termed = reviews.withColumn("_text", normalize_text("review_text")).withColumn("_terms", terms)
-    counter = HashingTF(numFeatures=TEXT_DIMENSIONS, inputCol="_terms", outputCol="term_counts")
-    counted = counter.transform(termed).withMetadata("term_counts", {})
-    return counted.drop("review_text", "_text", "_terms")
+    plain = reviews.withColumn("_text", normalize_text("review_text"))
+    return plain.withColumn("terms", terms).drop("review_text", "_text")
+
+
+def term_counter(training: DataFrame, vocabulary_size: int) -> CountVectorizerModel | None:
+    """A transformer to `term_counts` of the commonest training terms; None if there are none.
+
+    The vocabulary fixes the size of a model, however large the data. Ties are broken by the
+    term, so that the same rows always give the same model.
+    """
+    counts = training.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    commonest = counts.count().orderBy(F.desc("count"), "term").take(vocabulary_size)
+    if not commonest:
+        return None
+    vocabulary = [term for term, _ in commonest]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "term_counts")

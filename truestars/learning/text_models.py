@@ -1,5 +1,6 @@
 """Models that read a review's sentiment, or its rating, from its text alone."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.regression import LinearRegression
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from truestars.columns import PRODUCT, REVIEW_SEQ
 from truestars.functions.numbers import clip, share
 from truestars.insights.sentiment import NEUTRAL, NEUTRAL_RATING, majority_labels
-from truestars.learning.supervised import training_rows, with_held_out, with_term_counts
+from truestars.learning.supervised import term_counter, training_rows, with_held_out, with_terms
 from truestars.operators.reviews import kept_reviews, typed_reviews
 from truestars.sources.workspace import materialize, stage
 
 INCONSISTENT_FROM_STARS = 2
 
 
-def predict_sentiment(reviews: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> DataFrame:
+def predict_sentiment(
+    reviews: DataFrame, labels: DataFrame, vocabulary_size: int = 5000
+) -> DataFrame:
     """Every review with its annotators' `label`, if any, and the `predicted_label` of its text.
 
     The model is naive Bayes, which one pass of counting fits. Every class gets the same total
@@ -24,18 +27,18 @@ def predict_sentiment(reviews: DataFrame, labels: DataFrame, smoothing: float =
     """
     labeled = stage(majority_labels(labels))
     texts = typed_reviews(reviews).select(REVIEW_SEQ, "review_text")
-    rows = with_term_counts(with_held_out(texts.join(labeled, REVIEW_SEQ, "left")))
-    training = materialize(training_rows(rows, "label").select("label", "term_counts"))
-    class_sizes = dict(sorted(training.groupBy("label").count().collect()))
+    rows = with_terms(with_held_out(texts.join(labeled, REVIEW_SEQ, "left")))
+    training = materialize(training_rows(rows, "label").select("label", "terms"))
 
     predicted = F.lit(NEUTRAL)
-    if class_sizes:
+    if counter := term_counter(training, vocabulary_size):
+        class_sizes = dict(sorted(training.groupBy("label").count().collect()))
         classes = F.lit(list(class_sizes))
         number = (F.array_position(classes, F.col("label")) - 1).cast("int")
         weights = F.lit([min(class_sizes.values()) / size for size in class_sizes.values()])
         balanced = training.withColumns({"label": number, "weight": weights[number]})
-        bayes = NaiveBayes(featuresCol="term_counts", weightCol="weight", smoothing=smoothing)
-        rows = bayes.fit(balanced).transform(rows)
+        bayes = NaiveBayes(featuresCol="term_counts", weightCol="weight")
+        rows = Pipeline(stages=[counter, bayes]).fit(balanced).transform(rows)
         predicted = classes[F.col("prediction").cast("int")]
     return rows.select(REVIEW_SEQ, "label", "held_out", predicted.alias("predicted_label"))
 
@@ -47,25 +50,29 @@ def recall_per_class(predictions: DataFrame) -> DataFrame:
     return tested.agg(F.count("*").alias("review_count"), share(is_right).alias("recall"))
 
 
-def predict_rating(reviews: DataFrame, penalty: float = 3e-4) -> DataFrame:
+def predict_rating(
+    reviews: DataFrame, vocabulary_size: int = 1000, penalty: float = 1.0
+) -> DataFrame:
     """Every kept review with the rating that its text suggests, flagged if its stars are far off.
 
-    The model is a ridge regression on term counts that are scaled to unit length.
+    The model is a ridge regression on term counts that are scaled to unit length. Its normal
+    equations are summed in one pass and solved exactly, which allows up to 4,096 terms.
     """
     rating = F.col("user_rating")
     kept = kept_reviews(reviews, [PRODUCT, "user_rating", "review_text"])
-    kept = with_held_out(kept.withColumn("user_rating", F.when(rating.between(1, 5), rating)))
-    scaled = Normalizer(inputCol="term_counts", outputCol="features").transform(with_term_counts(kept))
-    rows = materialize(scaled.drop("term_counts"))
+    rated = kept.withColumn("user_rating", F.when(rating.between(1, 5), rating))
+    rows = materialize(with_terms(with_held_out(rated)))
     training = training_rows(rows, "user_rating")
+    count, mean = training.agg(F.count("*"), F.avg(rating)).first()
 
-    predicted = F.lit(float(NEUTRAL_RATING))
-    if not training.isEmpty():
+    predicted = F.lit(float(mean or NEUTRAL_RATING))
+    if counter := term_counter(training, vocabulary_size):
+        to_unit_length = Normalizer(inputCol="term_counts", outputCol="features")
         # Standardizing the features would inflate rare words.
         ridge = LinearRegression(
-            labelCol="user_rating", regParam=penalty, standardization=False, maxIter=30, tol=1e-3
+            labelCol="user_rating", regParam=penalty / count, standardization=False, solver="normal"
         )
-        rows = ridge.fit(training).transform(rows)
+        rows = Pipeline(stages=[counter, to_unit_length, ridge]).fit(training).transform(rows)
         predicted = clip(F.col("prediction"), 1.0, 5.0)
     far_off = F.abs(rating - F.col("predicted_rating")) >= INCONSISTENT_FROM_STARS
     return rows.select(

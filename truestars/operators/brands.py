@@ -22,7 +22,9 @@ def tidy_store_name(store: Column | str) -> Column:
     return title_case(strip(F.coalesce(store, F.lit(UNKNOWN_BRAND))))
 
 
-def normalize_brands(listings: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
+def normalize_brands(
+    listings: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIASES
+) -> DataFrame:
     """Tidy `product_store`, then replace whole names by their alias, once."""
     tidied = listings.withColumn(BRAND, tidy_store_name(BRAND))
     return tidied.replace(dict(aliases), subset=[BRAND]) if aliases else tidied

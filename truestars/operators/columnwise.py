@@ -33,7 +33,8 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object] | None = None) ->
     def filled(name: str) -> Column:
         default = F.lit(defaults[name]).cast(types[name])
         value = F.coalesce(name, default)
-        return F.nanvl(value, default) if isinstance(types[name], (DoubleType, FloatType)) else value
+        may_be_nan = isinstance(types[name], (DoubleType, FloatType))
+        return F.nanvl(value, default) if may_be_nan else value
 
     return df.withColumns({name: filled(name) for name in defaults if name in types})
 
@@ -58,13 +59,17 @@ def normalize_texts(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
     def normalized(value: Column, data_type: DataType) -> Column:
         if isinstance(data_type, ArrayType):
-            return F.transform(lists.or_empty(value), lambda x: normalized(x, data_type.elementType))
+            return F.transform(
+                lists.or_empty(value), lambda x: normalized(x, data_type.elementType)
+            )
         return normalize_text(value) if isinstance(data_type, StringType) else F.lit("")
 
     return map_columns(df, names, normalized)
 
 
-def align_lists(df: DataFrame, names: Iterable[str], target_length: int, pad: object = "") -> DataFrame:
+def align_lists(
+    df: DataFrame, names: Iterable[str], target_length: int, pad: object = ""
+) -> DataFrame:
     """Cut or pad list columns to one length."""
 
     def aligned(values: Column, data_type: ArrayType) -> Column:

@@ -64,7 +64,8 @@ def _with_rating_features(products: DataFrame) -> DataFrame:
 
 
 def _with_time_features(products: DataFrame, as_of: datetime, rules: ScoringRules) -> DataFrame:
-    times = lists.to_timestamp_list(F.col("date_reviewed"), products.schema["date_reviewed"].dataType)
+    date_type = products.schema["date_reviewed"].dataType
+    times = lists.to_timestamp_list(F.col("date_reviewed"), date_type)
     recent = F.array_size(F.filter("_times", lambda moment: is_recent(moment, as_of, rules)))
     recent_share = F.zeroifnull(F.try_divide(recent, F.array_size("_times")))
     pace = review_pace(F.array_min("_times"), recent_share, F.col("review_count"), as_of, rules)

@@ -100,7 +100,9 @@ def aggregate_meta(meta: DataFrame) -> DataFrame:
         return F.min_by(name, F.when(F.col(name).isNotNull(), F.col(META_SEQ))).alias(name)
 
     listings = fill_missing(listing_metrics(meta), {"product_features": [], "product_images": []})
-    in_order = F.sort_array(F.collect_list(F.struct(META_SEQ, "product_features", "product_images")))
+    in_order = F.sort_array(
+        F.collect_list(F.struct(META_SEQ, "product_features", "product_images"))
+    )
     return (
         listings.where(F.col(PRODUCT).isNotNull())
         .groupBy(PRODUCT)

@@ -58,7 +58,8 @@ def nest_chosen_reviews(
         if page_size < 1:
             raise ValueError(f"page_size must be positive, not {page_size}")
         numbered = with_totals_before(places, [PRODUCT], [REVIEW_SEQ], {"earlier": F.lit(1)})
-        places = numbered.withColumn(PAGE, F.floor(F.col("earlier") / page_size) + 1).drop("earlier")
+        page = (F.floor(F.col("earlier") / page_size) + 1).alias(PAGE)
+        places = numbered.select(REVIEW_SEQ, PRODUCT, page)
     return nest_reviews(reviews.drop(PRODUCT).join(places, REVIEW_SEQ), columns)
 
 

@@ -20,7 +20,9 @@ _MEASURED = "_measured"
 _ROUNDING_MARGIN = 1 + 1e-12
 
 
-def cap_at_quantile(df: DataFrame, column: str, fraction: float, by: Sequence[str] = ()) -> DataFrame:
+def cap_at_quantile(
+    df: DataFrame, column: str, fraction: float, by: Sequence[str] = ()
+) -> DataFrame:
     """Limit a numeric column to one of its own exact quantiles. NULL stays NULL."""
     measured, (cap,) = _with_quantiles(df, column, [fraction], by)
     capped = F.when(F.col(column).isNotNull(), F.least(F.col(column).cast("double"), cap.value))
@@ -110,7 +112,9 @@ def _with_quantiles(
 def _with_mean_and_deviation(
     df: DataFrame, column: str, by: Sequence[str]
 ) -> tuple[DataFrame, Column, Column]:
-    statistics = df.groupBy(*by).agg(F.avg(column).alias("_mean"), F.stddev_pop(column).alias("_std"))
+    statistics = df.groupBy(*by).agg(
+        F.avg(column).alias("_mean"), F.stddev_pop(column).alias("_std")
+    )
     if not by:
         mean, deviation = (F.lit(value).cast("double") for value in statistics.first())
         return df, mean, deviation

@@ -56,7 +56,8 @@ def table_quantiles(df: DataFrame, column: str, fractions: Sequence[float]) -> l
     bands = _count_bands(values, _magnitude_band())
     last = sum(band.rows for band in bands) - 1
     positions = [last * fraction for fraction in fractions]
-    found = _values_at(values, bands, {end(p) for p in positions for end in (math.floor, math.ceil)})
+    ranks = {end(position) for position in positions for end in (math.floor, math.ceil)}
+    found = _values_at(values, bands, ranks)
 
     def at(rank: int) -> Column:
         return F.lit(found.get(rank)).cast("double")

@@ -37,9 +37,8 @@ def refine(
     if BRAND in types:
         products = normalize_brands(products, aliases)
 
-    changes = {
-        name: round_half_even(F.col(name), _RATIO_PLACES) for name in _ROUNDED_RATIOS if name in types
-    }
+    ratios = [name for name in _ROUNDED_RATIOS if name in types]
+    changes = {name: round_half_even(F.col(name), _RATIO_PLACES) for name in ratios}
     if "product_price" in types:
         price = to_number(F.col("product_price"), types["product_price"])
         changes["product_price"] = F.coalesce(price, F.lit(0.0))

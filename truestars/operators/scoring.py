@@ -152,4 +152,5 @@ def with_scores(
 def confidence_breakdown(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Explain a scored table: add every term, and the `reliability_rule` that applied."""
     terms = confidence_terms(scored.columns, rules)
-    return scored.withColumns({**terms, "reliability_rule": reliability_rule(scored.columns, rules)})
+    rule = reliability_rule(scored.columns, rules)
+    return scored.withColumns({**terms, "reliability_rule": rule})

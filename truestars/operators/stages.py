@@ -54,7 +54,9 @@ def clean_products(
     require_columns(reviews, [PRODUCT], "reviews")
     listings = clean_meta(meta, aliases=aliases)
     # The table has room for one list per listing, and only the first listing is kept.
-    listings = map_columns(listings, ["product_features", "product_images"], lambda x, _: F.array(x))
+    listings = map_columns(
+        listings, ["product_features", "product_images"], lambda x, _: F.array(x)
+    )
 
     kept = materialize(kept_reviews(reviews, [PRODUCT, "helpful_votes"]))
     totals = per_product(kept, **vote_aggregates()).withColumnRenamed("raw_votes", "helpful_votes")
@@ -93,7 +95,9 @@ def score_nested_products(
     return with_scores(featured, rules).select(*passed, *added)
 
 
-def _with_features_across_pages(pages: DataFrame, as_of: datetime, rules: ScoringRules) -> DataFrame:
+def _with_features_across_pages(
+    pages: DataFrame, as_of: datetime, rules: ScoringRules
+) -> DataFrame:
     """Unnest the narrow lists, aggregate them per product, and put the result on every page."""
     narrow = F.arrays_zip(USER, "user_rating", "date_reviewed", "verified_purchases")
     reviews = pages.select(PRODUCT, F.inline(narrow))

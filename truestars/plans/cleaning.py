@@ -31,6 +31,13 @@ def clean_products(spark: SparkSession, folder: str, output: str | None = None)
     return write_table(cleaned, f"{output or new_folder(spark, 'products')}/cleaned")
 
 
+def clean_products_in_pages(spark: SparkSession, folder: str, page_size: int = 500) -> DataFrame:
+    """The cleaned table with large products cut into several rows, so that any size fits."""
+    return stages.clean_products(
+        inputs.reviews(spark, folder), inputs.meta(spark, folder), page_size
+    )
+
+
 def nest_reviews_in_pages(spark: SparkSession, folder: str, page_size: int = 500) -> DataFrame:
     """Each product's kept reviews as aligned lists, cut into pages so that no row grows large."""
     lists = [REVIEW_SEQ, *(name for name in nesting.REVIEW_LISTS if name != "images_link")]
@@ -63,6 +70,17 @@ def dump_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audit.field_profile(review_lines.unionByName(meta_lines), ["source_table", "category"])
 
 
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long reviews take to arrive, month by month, and how many come late."""
+    return audit.arrival_delays(inputs.reviews(spark, folder))
+
+
+def rating_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the shop's own rating count the kept reviews of each product account for."""
+    totals = listings.first_listings(inputs.meta(spark, folder), ["total_ratings"])
+    return audit.rating_coverage(inputs.kept(spark, folder), totals)
+
+
 def dedup_whole_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row, with its number of `copies`, for reviews that agree in every raw field."""
     delivered = inputs.reviews(spark, folder).drop("received_at")
@@ -88,7 +106,7 @@ def fill_missing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meta_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per listing: the stripped full title, the number of images, and price and total as numbers."""
+    """Per listing: the stripped full title, the image count, and price and total as numbers."""
     metrics = strip_texts(listings.listing_metrics(inputs.meta(spark, folder)), ["product_title"])
     return metrics.select(
         META_SEQ, PRODUCT, "product_title", "image_count", "product_price", "total_ratings"

@@ -31,7 +31,9 @@ def approx_frequent_texts(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.frequent_texts(inputs.reviews(spark, folder))
 
 
-def approx_brand_reviewers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_brand_reviewers(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each brand's reviewers over a rolling year, answered from stored monthly summaries."""
     brands = inputs.catalog(spark, folder, BRAND)
     summaries = sketches.monthly_brand_summaries(inputs.reviews(spark, folder), brands)

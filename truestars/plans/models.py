@@ -22,20 +22,26 @@ def _store_with_quality(
     return stored
 
 
-def learn_review_sentiment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def learn_review_sentiment(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """A sentiment for every review, learned from the annotated ones."""
     labels = read_table(spark, folder, "sentiment_labels")
     predictions = text_models.predict_sentiment(inputs.reviews(spark, folder, spread=True), labels)
     return _store_with_quality(predictions, text_models.recall_per_class, output)
 
 
-def learn_rating_from_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def learn_rating_from_text(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The rating that each kept review's text suggests, and whether its stars disagree."""
     predictions = text_models.predict_rating(inputs.reviews(spark, folder))
     return _store_with_quality(predictions, text_models.rating_error, output)
 
 
-def learn_suspicious_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def learn_suspicious_reviews(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """How likely each review is to be paid or coordinated, learned from moderators' verdicts."""
     verdicts = read_table(spark, folder, "moderation_verdicts")
     predictions = abuse.predict_abuse(inputs.reviews(spark, folder, spread=True), verdicts)

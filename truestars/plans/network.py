@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT
+from truestars.columns import PRODUCT, USER
 from truestars.graph import communities, core, overlap, propagation, rings
 from truestars.insights.scenarios import scores_without_users
 from truestars.operators.scoring import SCORE_COLUMNS
 from truestars.plans import inputs
 from truestars.sources.tables import read_table
+from truestars.sources.workspace import materialize
 
 
 def product_reviewer_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +29,12 @@ def reviewer_rings(spark: SparkSession, folder: str) -> DataFrame:
     return rings.rings(lockstep_reviewer_pairs(spark, folder))
 
 
+def ring_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products each ring has rated, and how far from everybody else's ratings."""
+    kept = materialize(inputs.kept(spark, folder, USER, "user_rating"))
+    return rings.ring_targets(kept, reviewer_rings(spark, folder))
+
+
 def scores_without_rings(
     spark: SparkSession, folder: str, as_of: datetime = inputs.DEFAULT_AS_OF
 ) -> DataFrame:

@@ -41,7 +41,9 @@ def align_list_columns(spark: SparkSession, folder: str, target_length: int = 5)
     """Each bundle's users, texts and dates cut or padded to one length."""
     aligned = [USER, "review_text", "date_reviewed"]
     bundles = align_lists(read_table(spark, folder, "review_bundles"), aligned, target_length)
-    return bundles.select("bundle_id", PRODUCT, *(name for name in aligned if name in bundles.columns))
+    return bundles.select(
+        "bundle_id", PRODUCT, *(name for name in aligned if name in bundles.columns)
+    )
 
 
 def parse_date_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +68,9 @@ def collapse_list_columns(spark: SparkSession, folder: str) -> DataFrame:
             convert(F.col(source), rows.schema[source].dataType).alias(name)
             for source, (name, convert) in shapes.items()
         ]
-        return rows.select(F.lit(table).alias("source_table"), F.col(row_id).alias("row_id"), *values)
+        return rows.select(
+            F.lit(table).alias("source_table"), F.col(row_id).alias("row_id"), *values
+        )
 
     return collapsed("review_bundles", "bundle_id").unionByName(collapsed("reviews", REVIEW_SEQ))
 

@@ -57,7 +57,9 @@ def product_reviewer_features(spark: SparkSession, folder: str) -> DataFrame:
 def product_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Capped vote totals, and which products stand out by mean rating or by votes."""
     flagged = cap_votes_and_flag_outliers(materialize(inputs.product_totals(spark, folder)))
-    return flagged.select(PRODUCT, "raw_votes", "helpful_votes", "avg_rating", *scoring.OUTLIER_FLAGS)
+    return flagged.select(
+        PRODUCT, "raw_votes", "helpful_votes", "avg_rating", *scoring.OUTLIER_FLAGS
+    )
 
 
 def review_count_outliers(
@@ -161,7 +163,9 @@ def score_history(
 ) -> DataFrame:
     """Scores on past dates, each from only the reviews that had arrived by then."""
     path = f"{output or new_folder(spark, 'history')}/snapshots"
-    history = backfill_scores(inputs.reviews(spark, folder), inputs.catalog(spark, folder), dates, path)
+    history = backfill_scores(
+        inputs.reviews(spark, folder), inputs.catalog(spark, folder), dates, path
+    )
     return history.select(
         "as_of_date",
         PRODUCT,

@@ -81,13 +81,16 @@ def parse_lines(lines: DataFrame, schema: DumpSchema) -> DataFrame:
     """Parse the column `raw_line`, of a table or a stream, for `loaded` and `unreadable`."""
     record = F.col("_record")
     outcome = (
-        F.when(record.isNotNull(), _LOADED).when(strip("raw_line") == "", _BLANK).otherwise(_UNREADABLE)
+        F.when(record.isNotNull(), _LOADED)
+        .when(strip("raw_line") == "", _BLANK)
+        .otherwise(_UNREADABLE)
     )
     typed = [
         convert(record[field]).alias(schema.renames.get(field, field))
         for field, convert in schema.fields.items()
     ]
-    return lines.withColumn("_record", json_fields.parse_object(F.col("raw_line"), schema.fields)).select(
+    parsed = json_fields.parse_object(F.col("raw_line"), schema.fields)
+    return lines.withColumn("_record", parsed).select(
         *lines.drop("raw_line").columns,
         *typed,
         outcome.alias("_outcome"),

@@ -108,7 +108,9 @@ class KeyedTable:
         start = max((i for i, (_, kind) in enumerate(folders) if kind == "snapshot"), default=0)
         return folders[start:]
 
-    def _merged(self, folders: list[tuple[int, str]], scope: Transformation | None = None) -> DataFrame:
+    def _merged(
+        self, folders: list[tuple[int, str]], scope: Transformation | None = None
+    ) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read

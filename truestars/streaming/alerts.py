@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from truestars.columns import PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.numbers import finite
 from truestars.functions.times import HOUR_MS
-from truestars.insights.sentiment import NEGATIVE, NEUTRAL_RATING, POSITIVE, clean_label, contradicts
+from truestars.insights.sentiment import (
+    NEGATIVE,
+    NEUTRAL_RATING,
+    POSITIVE,
+    clean_label,
+    contradicts,
+)
 from truestars.operators.reviews import typed_reviews
 from truestars.sources.keyed_table import DELETED
 from truestars.sources.tables import read_back
@@ -26,7 +32,8 @@ def burst_alerts(
     window as present and once as unverified, and those rows are counted. An alert that later
     rows make untrue is deleted from the table.
     """
-    window = F.window("date_reviewed", f"{step_hours * steps_per_window} hours", f"{step_hours} hours")
+    length, step = f"{step_hours * steps_per_window} hours", f"{step_hours} hours"
+    window = F.window("date_reviewed", length, step)
     roles = F.when(F.col("verified_purchases"), F.lit([False])).otherwise(F.lit([False, True]))
     unverified = F.col("unverified_users")
     windows = (

@@ -65,6 +65,8 @@ def product_scores(
 ) -> StreamJob:
     """After each batch, publish the scores over all reviews seen so far to `<folder>/scores`."""
     store = ScoreStore(folder, catalog, as_of, rules)
-    return StreamJob(
-        reviews, folder, lambda batch, batch_id: store.apply(f"batch-{batch_id}", batch), store.scores
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        store.apply(f"batch-{batch_id}", batch)
+
+    return StreamJob(reviews, folder, publish, store.scores)

@@ -46,6 +46,10 @@ def upsert_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Stream
     )
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def append_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> None:
     """Append a batch in folders of its own, which a repeat of the batch replaces."""
-    write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, [*partition_by, "batch_id"])
+    write_partitions(
+        rows.withColumn("batch_id", F.lit(batch_id)), path, [*partition_by, "batch_id"]
+    )

@@ -42,7 +42,9 @@ def reviewer_sprees(
     def store(batch: DataFrame, batch_id: int) -> None:
         active_users = sharing([USER], activity.upsert(batch_id, _summed(batch)))
         current = _sittings(materialize(activity.read(batch_id, active_users)), max_gap)
-        sprees.replace(batch_id, current.where(F.col("product_count") >= min_products), active_users)
+        sprees.replace(
+            batch_id, current.where(F.col("product_count") >= min_products), active_users
+        )
 
     return StreamJob(rows, folder, store, sprees.read)
 

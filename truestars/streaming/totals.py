@@ -51,8 +51,8 @@ def brand_totals(reviews: DataFrame, brands: DataFrame, folder: str) -> StreamJo
     table = KeyedTable(reviews.sparkSession, f"{folder}/table", [BRAND], summed)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        branded = summed(batch, PRODUCT).join(brands, PRODUCT, "left").fillna({BRAND: UNKNOWN_BRAND})
-        table.upsert(batch_id, summed(branded))
+        branded = summed(batch, PRODUCT).join(brands, PRODUCT, "left")
+        table.upsert(batch_id, summed(branded.fillna({BRAND: UNKNOWN_BRAND})))
 
     def result() -> DataFrame:
         return table.read().select(
