@@ -99,7 +99,7 @@ def test_the_command_line_runs_a_named_query(spark, odd_tables, tmp_path, capsys
         f"--tables={odd_tables}", f"--output={tmp_path}/out", "--as-of=2025-01-01T02:00+02:00"
     ]
     assert cli.main(["query", "product_time_features", *options]) == 0
-    written = spark.read.parquet(f"{tmp_path}/out")
+    written = spark.read.parquet(f"{tmp_path}/out/product_time_features")
     assert_matches_sql(written, statement("product_time_features"), odd_tables)
 
 

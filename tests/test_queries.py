@@ -1,16 +1,15 @@
 """Each named query gives what its plain SQL statement gives, by a plan that can scale."""
 
 import re
-from importlib.resources import files
 
 import pytest
 
 from tests.compare import assert_matches_sql, plan_of
 from truestars.plans.index import named_queries
-from truestars.plans.statements import statement
+from truestars.plans.statements import SQL_FOLDER, statement
 
 QUERIES = named_queries()
-WITH_SQL = [name for name in QUERIES if (files("truestars.plans") / f"sql/{name}.sql").is_file()]
+WITH_SQL = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").is_file()]
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Window .*\n.*\n.*SinglePartition"

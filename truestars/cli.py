@@ -68,8 +68,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rescore(spark: SparkSession, args: Namespace) -> None:
-    """Score a stored cleaned table again, without reading the dumps."""
-    batch.score_cleaned_table(spark, args.cleaned, args.output, _as_of(args))
+    """Score a stored cleaned table into OUTPUT/scored, without reading the dumps."""
+    batch.score_cleaned_table(spark, args.cleaned, f"{args.output}/scored", _as_of(args))
 
 
 def _score_categories(spark: SparkSession, args: Namespace) -> None:
@@ -115,11 +115,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Write the result of a named query over a folder of Parquet tables."""
+    """Run a named query over a folder of Parquet tables, and write OUTPUT/NAME."""
     query = named_queries()[args.name]
     takes_time = args.as_of and "as_of" in inspect.signature(query).parameters
     options = {"as_of": args.as_of} if takes_time else {}
-    write_table(query(spark, args.tables, **options), args.output)
+    write_table(query(spark, args.tables, **options), f"{args.output}/{args.name}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,36 +1,33 @@
 """The plain SQL statements, in DuckDB's dialect, that the named queries are tested against."""
 
 import re
-from importlib.resources import files
-
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+from collections.abc import Sequence
+from pathlib import Path
 
+SQL_FOLDER = Path(__file__).parent / "sql"
 
-def statement(name: str) -> str:
-    """The statement `sql/<name>.sql`, ready to run over views of the input tables."""
-    return with_dependencies(_read(name))
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def with_dependencies(sql: str) -> str:
-    """Prefix `sql` with the statements that it names in a `-- uses:` line, and with theirs.
+def statement(name: str, folders: Sequence[Path] = (SQL_FOLDER,)) -> str:
+    """The statement `<name>.sql`, ready to run over views of the input tables.
 
+    A statement names the others that it reads in a `-- uses:` line, and they are put before it.
     An entry `a as b` supplies the statement `a` under the table name `b`.
     """
-    needed: dict[str, str] = {}
-
-    def visit(text: str) -> None:
-        for line in _USES.findall(text):
+    paths = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+    tables: dict[str, str] = {}
+
+    def include(source: str, table: str) -> None:
+        if table in tables:
+            return
+        sql = paths[source].read_text(encoding="utf-8")
+        for line in _USES.findall(sql):
             for entry in line.split(", "):
-                name, _, alias = entry.partition(" as ")
-                if (alias or name) not in needed:
-                    body = _read(name)
-                    visit(body)
-                    needed[alias or name] = body
-
-    visit(sql)
-    tables = ",\n".join(f"{name} AS (\n{body})" for name, body in needed.items())
-    return f"WITH {tables}\nSELECT * FROM (\n{sql})" if needed else sql
-
+                used, _, alias = entry.partition(" as ")
+                include(used, alias or used)
+        tables[table] = sql
 
-def _read(name: str) -> str:
-    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    include(name, name)
+    definitions = ",\n".join(f"{table} AS (\n{sql})" for table, sql in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from truestars.sources.keyed_table import KeyedTable
 from truestars.sources.tables import write_partitions
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -26,15 +28,25 @@ class StreamJob:
     result: Callable[[], DataFrame]
     output_mode: str = "append"
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume, with a trigger such as `processingTime="5 minutes"`."""
+    def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume, with a trigger such as `processingTime="5 minutes"`.
+
+        A stream keeps for life the number of shuffle and state partitions that it first starts
+        with, so `partitions` can set it apart from the session's.
+        """
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            settings.set(_PARTITIONS, usual)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(partitions, availableNow=True).awaitTermination()
         return self.result()
 
 
