@@ -2,7 +2,7 @@
 
 import gzip
 import json
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
 MINUTE = 60_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -28,7 +28,7 @@ META_SCHEMA = (
 
 
 def millis(iso_time: str) -> int:
-    return round(datetime.fromisoformat(iso_time).replace(tzinfo=timezone.utc).timestamp() * 1000)
+    return round(datetime.fromisoformat(iso_time).replace(tzinfo=UTC).timestamp() * 1000)
 
 
 def table(spark, schema: str, rows) -> DataFrame:

@@ -5,7 +5,7 @@ Everything here is made up for the tests, including the deliberately damaged tex
 
 import json
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -93,7 +93,7 @@ def _review(rng: random.Random, seq: int) -> dict:
         "timestamp": rng.choice(odd_times) if rng.random() < 0.1 else written,
         "helpful_vote": rng.choice(VOTES),
         "verified_purchase": rng.choice(FLAGS),
-        "received_at": datetime(rng.choice([2023, 2025]), 1, 1, tzinfo=timezone.utc)
+        "received_at": datetime(rng.choice([2023, 2025]), 1, 1, tzinfo=UTC)
         + timedelta(microseconds=rng.choice([0, 0, 1])),
     }
 
@@ -117,7 +117,7 @@ def _listing(rng: random.Random) -> dict:
 def _update(rng: random.Random, update_id: int) -> dict:
     return {
         "update_id": update_id,
-        "changed_at": datetime(2024, rng.randint(1, 3), 1, tzinfo=timezone.utc),
+        "changed_at": datetime(2024, rng.randint(1, 3), 1, tzinfo=UTC),
         "is_deleted": rng.random() < 0.3,
         **_listing(rng),
     }

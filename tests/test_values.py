@@ -1,6 +1,6 @@
 """Numbers, times and lists, and the operators that repair whole columns of them."""
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ NAN, INFINITY = float("nan"), float("inf")
 
 
 def utc(*parts):
-    return datetime(*parts, tzinfo=timezone.utc)
+    return datetime(*parts, tzinfo=UTC)
 
 
 def check(spark, convert, data_type, cases):

@@ -6,7 +6,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _as_of(args: Namespace) -> datetime:
-    return args.as_of or datetime.now(timezone.utc)
+    return args.as_of or datetime.now(UTC)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:

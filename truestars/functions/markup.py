@@ -47,7 +47,7 @@ def _named_characters() -> str:
 def _numbered_character(number: Column) -> Column:
     """The character that `#65` or `#x41` stands for."""
     is_hex = number.startswith("#x") | number.startswith("#X")
-    digits = F.ltrim(number, F.lit("#xX0"))
+    digits = F.regexp_extract(number, "#[xX]?0*(.*)", 1)
     decimal = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits)
     code = F.when(F.length(digits).between(1, 7), decimal.cast("int"))
     # HTML reads the numbers 128-159 as Windows-1252.

@@ -51,5 +51,5 @@ def words(text: Column | str) -> Column:
 
 
 def digest(text: Column | str) -> Column:
-    """The SHA-256 of a whole text: 32 bytes that stand in for it in shuffles and in state."""
+    """The SHA-256 of a whole text: 32 bytes that stand in for it in shuffles and in tables."""
     return F.unhex(F.sha2(text, 256))

@@ -1,6 +1,6 @@
 """Time expressions. They work in UTC, whatever the session's time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 DAY_MICROS = 1000 * DAY_MS
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1000, "us": 1}
 _DATE_WITH_OPTIONAL_TIME = (
     r"\A(?:19[7-9][0-9]|20[0-9]{2})-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -20,7 +20,7 @@ _DATE_WITH_OPTIONAL_TIME = (
 def epoch_micros(moment: datetime) -> int:
     """Microseconds since 1970. A datetime without a zone is taken as UTC."""
     if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
+        moment = moment.replace(tzinfo=UTC)
     return (moment - _EPOCH) // timedelta(microseconds=1)
 
 

@@ -27,10 +27,10 @@ def predict_sentiment(
     """
     labeled = stage(majority_labels(labels))
     texts = typed_reviews(reviews).select(REVIEW_SEQ, "review_text")
-    rows = with_terms(with_held_out(texts.join(labeled, REVIEW_SEQ, "left")))
-    training = materialize(training_rows(rows, "label").select("label", "terms"))
+    examples = texts.join(training_rows(with_held_out(labeled), "label"), REVIEW_SEQ)
+    training = materialize(with_terms(examples).select("label", "terms"))
 
-    predicted = F.lit(NEUTRAL)
+    rows, predicted = with_terms(texts), F.lit(NEUTRAL)
     if counter := term_counter(training, vocabulary_size):
         class_sizes = dict(sorted(training.groupBy("label").count().collect()))
         classes = F.lit(list(class_sizes))
@@ -40,7 +40,10 @@ def predict_sentiment(
         bayes = NaiveBayes(featuresCol="term_counts", weightCol="weight")
         rows = Pipeline(stages=[counter, bayes]).fit(balanced).transform(rows)
         predicted = classes[F.col("prediction").cast("int")]
-    return rows.select(REVIEW_SEQ, "label", "held_out", predicted.alias("predicted_label"))
+    # Predicting before the join keeps the texts out of its shuffle.
+    predictions = with_held_out(rows.select(REVIEW_SEQ, predicted.alias("predicted_label")))
+    compared = predictions.join(labeled, REVIEW_SEQ, "left")
+    return compared.select(REVIEW_SEQ, "label", "held_out", "predicted_label")
 
 
 def recall_per_class(predictions: DataFrame) -> DataFrame:

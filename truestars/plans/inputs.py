@@ -1,6 +1,6 @@
 """The inputs and defaults that the named queries share."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from truestars.operators.products import score_products
 from truestars.operators.reviews import kept_reviews
 from truestars.sources.tables import read_table
 
-DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def reviews(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries for product features, outlier flags, and the confidence and reliability scores."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,9 +188,8 @@ def refresh_scores_incrementally(
     year_received = F.year(utc_day("received_at"))
     years = reviews.agg(F.collect_set(year_received)).first()[0] or [as_of.year]
     for year in sorted(years):
-        start, end = (datetime(y, 1, 1, tzinfo=timezone.utc) for y in (year, year + 1))
-        in_year = (F.col("received_at") >= start) & (F.col("received_at") < end)
-        store.apply(str(year), reviews.where(in_year))
+        bounds = [end.replace(year=year, tzinfo=UTC) for end in (datetime.min, datetime.max)]
+        store.apply(str(year), reviews.where(F.col("received_at").between(*bounds)))
     return store.scores().select(
         PRODUCT, "review_count", "avg_rating", "unique_users", "helpful_votes", *SCORE_COLUMNS
     )

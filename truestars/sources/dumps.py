@@ -20,13 +20,16 @@ from truestars.functions import json_fields
 from truestars.functions.text import strip
 from truestars.operators.ordered import with_totals_before
 from truestars.operators.skew import balanced_join
-from truestars.sources.workspace import stage
+from truestars.sources.workspace import materialize, stage
 
 Paths = str | Sequence[str]
 
 _LOADED, _BLANK, _UNREADABLE = "loaded", "blank", "unreadable"
 _SPLIT = ["_path", "_split_start"]
 
+# At the usual split size this covers over 100 TB, in a broadcast of some 200 MB.
+_MAX_BROADCAST_SPLITS = 1_000_000
+
 
 class MalformedLineError(ValueError):
     """A dump has a line that is neither blank nor a JSON object."""
@@ -112,8 +115,9 @@ def unreadable(parsed: DataFrame, place: Sequence[str]) -> DataFrame:
 class Dump:
     """The lines of some files, parsed once and staged in the shared folder.
 
-    Only one task can unpack a gzip file, so its lines are dealt out to all tasks before the far
-    costlier parsing. `folder_columns` are string columns that `name=value` folders supply.
+    Only one task can unpack a gzip file. If one is so large that it would hold up the job, the
+    lines are dealt out to all tasks before the far costlier parsing. `folder_columns` are string
+    columns that `name=value` folders supply.
     """
 
     def __init__(
@@ -133,7 +137,9 @@ class Dump:
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("raw_line"),
         )
-        self._parsed = stage(parse_lines(lines.hint("rebalance", "_id"), schema))
+        if _has_straggler(spark, paths):
+            lines = lines.hint("rebalance", "_id")
+        self._parsed = stage(parse_lines(lines, schema))
 
     def rows(self) -> DataFrame:
         """The typed rows, with `file_name` and their `line_no` in that file, counted from 1."""
@@ -181,18 +187,30 @@ class Dump:
 
     def _numbered(self, splits: DataFrame, number: str, *carried: str) -> DataFrame:
         shift = (F.col("earlier") + 1 - F.col("first_id")).alias("_shift")
-        # As a table its size is known, so Spark broadcasts it if it is small.
-        lookup = stage(splits.select(*_SPLIT, *carried, shift))
-        joined = balanced_join(self._parsed, lookup, _SPLIT, spread_by=["_id"])
+        lookup = materialize(splits.select(*_SPLIT, *carried, shift))
+        if lookup.count() <= _MAX_BROADCAST_SPLITS:
+            joined = self._parsed.join(F.broadcast(lookup), _SPLIT)
+        else:
+            joined = balanced_join(self._parsed, lookup, _SPLIT, spread_by=["_id"])
         others = self._parsed.drop(*_SPLIT, "_id").columns
         return joined.select(*carried, (F.col("_id") + F.col("_shift")).alias(number), *others)
 
 
 def fingerprint(spark: SparkSession, paths: Paths) -> str:
     """A text that changes when a file under `paths` is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").load(_as_list(paths))
-    summary = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return str(tuple(summary.first()))
+    identity = F.xxhash64("path", "length", "modificationTime")
+    return str(tuple(_listing(spark, paths).agg(F.count("*"), F.bit_xor(identity)).first()))
+
+
+def _has_straggler(spark: SparkSession, paths: Paths) -> bool:
+    """Whether one gzip file holds more than twice a core's fair share of all the bytes."""
+    unsplittable = F.when(F.col("path").endswith(".gz"), F.col("length"))
+    largest, total = _listing(spark, paths).agg(F.max(unsplittable), F.sum("length")).first()
+    return largest is not None and largest > 2 * total / spark.sparkContext.defaultParallelism
+
+
+def _listing(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.format("binaryFile").load(_as_list(paths)).drop("content")
 
 
 def _as_list(paths: Paths) -> list[str]:

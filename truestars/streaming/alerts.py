@@ -67,25 +67,28 @@ def label_mismatches(
     gives the whole result. If each stream is known to be in time order to within `max_disorder`,
     such as `"1 day"`, passing that lets Spark forget the rows that can no longer match.
     """
+
+    def clocked(rows: DataFrame, time: str, clock: str) -> DataFrame:
+        # A watermark starts in 1970, and would drop anything dated earlier as late.
+        rows = rows.withColumn(clock, F.greatest(time, F.timestamp_seconds(F.lit(1))))
+        return rows.withWatermark(clock, max_disorder) if max_disorder else rows
+
     rated = reviews.select(REVIEW_SEQ, PRODUCT, "rating", "received_at")
     said = labels.select(
         F.col(REVIEW_SEQ).alias("labeled_seq"), clean_label("label").alias("label"), "labeled_at"
     )
-    if max_disorder:
-        rated = rated.withWatermark("received_at", max_disorder)
-        said = said.withWatermark("labeled_at", max_disorder)
     # Rows that can never be part of a mismatch stay out of the join's state.
-    rated = rated.where(finite("rating") != NEUTRAL_RATING)
-    said = said.where(F.col("label").isin(POSITIVE, NEGATIVE)).dropDuplicates()
+    rated = clocked(rated.where(finite("rating") != NEUTRAL_RATING), "received_at", "review_clock")
+    said = clocked(said.where(F.col("label").isin(POSITIVE, NEGATIVE)), "labeled_at", "label_clock")
 
-    deadline = F.timestamp_micros(F.unix_micros("received_at") + within_hours * HOUR_MS * 1000)
-    # Spark evicts state by this looser bound; an interval can stretch when clocks change.
-    horizon = F.col("received_at") + F.expr(f"INTERVAL {within_hours + 24} HOURS")
+    wait = F.unix_micros("labeled_at") - F.unix_micros("received_at")
+    # Spark evicts state by this bound. It has a day to spare, as intervals follow local clocks.
+    horizon = F.col("review_clock") + F.expr(f"INTERVAL {within_hours + 24} HOURS")
     matches = rated.join(
-        said,
+        said.dropDuplicates(),
         (F.col(REVIEW_SEQ) == F.col("labeled_seq"))
-        & F.col("labeled_at").between(F.col("received_at"), horizon)
-        & (F.col("labeled_at") <= deadline).eqNullSafe(True)
+        & F.col("label_clock").between(F.col("review_clock"), horizon)
+        & wait.between(0, within_hours * HOUR_MS * 1000)
         & contradicts(F.col("label"), F.col("rating")),
     )
     mismatches = matches.select(REVIEW_SEQ, "label", "labeled_at", PRODUCT, "rating")
