@@ -106,6 +106,8 @@ def test_merging_keeps_reviews_without_a_listing_unless_told_otherwise(spark):
 
     assert_same_rows(pairs(["A", "A", None]), [(1, 0), (1, 1), (2, None), (3, None)])
     assert_same_rows(pairs(["A"], how="inner"), [(1, 0)])
+    assert_same_rows(pairs(["A", "C", None], how="right"), [(1, 0), (None, 1), (None, 2)])
+    assert_same_rows(pairs(["C"], how="outer"), [(1, None), (2, None), (3, None), (None, 0)])
     assert_same_rows(pairs([]), [(1, None), (2, None), (3, None)])
 
 

@@ -33,7 +33,7 @@ def stop(*_):
 
 
 def line(product, user="u", text="same"):
-    return {"parent_asin": product, "user_id": user, "text": text, "rating": 4, "extra": [{}]}
+    return {"parent_asin": product, "user_id": user, "text": text, "images": [{"url": "a"}]}
 
 
 def files_in(folder: Path):
@@ -60,17 +60,17 @@ def test_the_main_job_resumes_only_from_the_same_inputs(spark, tmp_path, monkeyp
 
     def run():
         scored = batch.score_dumps(spark, review_file, meta_file, f"{tmp_path}/out", AS_OF, None)
-        return rows_of(scored.select("parent_asin", "review_text"))
+        return rows_of(scored.select("parent_asin", "review_text", F.flatten("images_link")))
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(batch, "score_nested_products", stop)
         run()
     cleaned = files_in(tmp_path / "out" / "cleaned")
-    assert run() == [("A", ("same",))]
+    assert run() == [("A", ("same",), ('{"url":"a"}',))]
     assert files_in(tmp_path / "out" / "cleaned") == cleaned
 
     write_lines(Path(review_file), [line("B", text="changed")])
-    assert run() == [("B", ("changed",))]
+    assert run() == [("B", ("changed",), ('{"url":"a"}',))]
 
 
 @pytest.mark.parametrize(

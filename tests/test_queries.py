@@ -1,6 +1,7 @@
 """Each named query gives what its plain SQL statement gives, by a plan that can scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -26,3 +27,8 @@ def test_query_matches_its_sql_on_odd_rows_and_hot_keys(spark, odd_tables, as_if
     result = QUERIES[name](spark, odd_tables)
     assert not UNSCALABLE.search(plan_of(result))
     assert_matches_sql(result, statement(name), odd_tables)
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == QUERIES.keys()

@@ -12,11 +12,7 @@ from truestars.columns import MissingColumnsError
 from truestars.operators.features import per_product, rating_aggregates, time_aggregates
 from truestars.operators.list_features import list_features
 from truestars.operators.listings import listed_products
-from truestars.operators.outliers import (
-    cap_at_quantile,
-    cap_votes_and_flag_outliers,
-    flag_outliers,
-)
+from truestars.operators.outliers import cap_at_quantile, cap_votes_and_flag_outliers, flag_outliers
 from truestars.operators.products import SCORED_COLUMNS, score_products
 from truestars.operators.reviews import typed_reviews
 from truestars.operators.scoring import with_confidence, with_reliability

@@ -92,7 +92,7 @@ def test_single_values_are_wrapped_in_lists(spark):
 
 
 def test_repeated_count_ignores_nulls(spark):
-    values = [[], [None, None], list("abacaab"), ["", "", None, "x"]]
+    values = [[], [None, None], list("aaaabbc"), [None, "", "", "x"]]
     assert evaluate(spark, lists.repeated_count, "array<string>", values) == [0, 0, 2, 1]
 
 
@@ -101,6 +101,7 @@ def test_aligning_twice_equals_aligning_once(spark):
     once = columnwise.align_lists(rows, ["xs", "absent"], 2)
     assert_same_rows(once, [(["a", "b"],), ([None, ""],), (["", ""],), (["", ""],)])
     assert_same_rows(columnwise.align_lists(once, ["xs"], 2), once)
+    assert_same_rows(columnwise.align_lists(spark.range(1), ["id"], 2, "-"), [(["-", "-"],)])
 
 
 def test_fill_missing(spark):

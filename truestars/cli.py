@@ -8,11 +8,11 @@ from argparse import Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from truestars.columns import MissingColumnsError
+from truestars.columns import BRAND, MissingColumnsError
 from truestars.jobs import batch, categories, incremental, intake
-from truestars.operators.brands import BRAND
 from truestars.operators.listings import clean_meta, listed_products
 from truestars.plans.index import named_queries
 from truestars.session import build_session
@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("truestars").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (MalformedLineError, MissingColumnsError) as error:
+    except (AnalysisException, MalformedLineError, MissingColumnsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 
 PRODUCT = "parent_asin"
 USER = "user_id"
+BRAND = "product_store"
+CATEGORY = "main_category"
+
+# The set of dump files that a line belongs to, which need not match any listing's category.
+DUMP_CATEGORY = "category"
 
 # Position of a row in its source. Spark tables have no order, so "first" means lowest here.
 REVIEW_SEQ = "review_seq"

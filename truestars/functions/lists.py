@@ -57,10 +57,9 @@ def to_timestamp_list(value: Column, data_type: DataType) -> Column:
     return or_empty(F.transform(value, lambda item: to_timestamp(item, data_type.elementType)))
 
 
-def repeated_count(values: Column) -> Column:
-    """How many distinct non-null elements occur more than once."""
-    ordered = F.sort_array(values)
-    following = F.slice(ordered, 2, F.array_size(values))
+def repeated_count(ordered: Column | str) -> Column:
+    """How many distinct non-null elements of a sorted list occur more than once."""
+    following = F.slice(ordered, 2, F.array_size(ordered))
     repeats = F.zip_with(ordered, following, lambda this, after: F.when(this == after, this))
     return F.array_size(F.array_distinct(F.array_compact(repeats)))
 

@@ -4,25 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, USER
-from truestars.graph.links import ReviewGraph, node_table
+from truestars.graph.links import OTHER_SIDE, ReviewGraph, node_table
 from truestars.sources.workspace import materialize
 
 
 def dense_core(graph: ReviewGraph, min_degree: int = 4) -> DataFrame:
     """The largest set of users and products that each have `min_degree` links within the set.
 
-    Thinly linked users and products are peeled off in turn until no link is lost any more.
+    Thinly linked users and products are peeled off in turn until no product is lost any more.
+    Only the shrinking sets of survivors are rewritten; the links stay where they are.
     """
+    degree, well_linked = F.count("*").alias("core_degree"), F.col("core_degree") >= min_degree
 
-    def degrees(links: DataFrame, side: str) -> DataFrame:
-        return links.groupBy(side).agg(F.count("*").alias("core_degree"))
+    def survivors(side: str, neighbours: DataFrame) -> DataFrame:
+        links = graph.attach(OTHER_SIDE[side], neighbours, how="left_semi")
+        return links.groupBy(side).agg(degree).where(well_linked)
 
-    links = graph.links
-    before, after = None, links.count()
-    while after != before:
-        for side in (USER, PRODUCT):
-            well_linked = degrees(links, side).where(F.col("core_degree") >= min_degree)
-            links = graph.attach(side, well_linked, links, "left_semi")
-        links = materialize(links)
-        before, after = after, links.count()
-    return node_table(degrees(links, USER), degrees(links, PRODUCT))
+    with graph.pinned():
+        products = graph.links.groupBy(PRODUCT).agg(degree).where(well_linked)
+        sizes = []
+        while len(sizes) < 2 or sizes[-1] < sizes[-2]:
+            products = materialize(survivors(PRODUCT, survivors(USER, products)))
+            sizes.append(products.count())
+    return node_table(survivors(USER, products), products)

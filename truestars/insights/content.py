@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, REVIEW_SEQ, USER
+from truestars.columns import BRAND, PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.numbers import share
 from truestars.functions.text import digest
 from truestars.insights.sentiment import lexicon_verdict, with_polarity_sum, with_words
-from truestars.operators.brands import BRAND
 from truestars.operators.features import per_product
 from truestars.operators.quantiles import group_medians
 from truestars.operators.reviews import kept_reviews

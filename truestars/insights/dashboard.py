@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, REVIEW_SEQ, USER
+from truestars.columns import BRAND, CATEGORY, PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.numbers import settled, sum_or_zero
 from truestars.functions.text import strip
-from truestars.operators.brands import BRAND
 from truestars.operators.features import FEATURE_INPUTS, AsOf
-from truestars.operators.listings import CATEGORY
 from truestars.operators.ordered import top_per_group
 from truestars.operators.products import score_kept_reviews
 from truestars.operators.quantiles import group_medians

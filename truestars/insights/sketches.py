@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, REVIEW_SEQ, USER
+from truestars.columns import BRAND, PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.numbers import sum_or_zero
 from truestars.functions.text import strip
 from truestars.functions.times import utc_month
-from truestars.operators.brands import BRAND
 from truestars.operators.reviews import typed_reviews
 from truestars.operators.skew import balanced_join
 from truestars.sources.workspace import materialize

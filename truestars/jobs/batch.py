@@ -11,7 +11,7 @@ from truestars.operators.brands import DEFAULT_ALIASES
 from truestars.operators.stages import clean_products, score_nested_products
 from truestars.rules import DEFAULT_RULES, ScoringRules
 from truestars.sources import files
-from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, DumpSchema, Paths, fingerprint
+from truestars.sources.dumps import Paths, fingerprint, read_dump_pair
 from truestars.sources.tables import is_complete, write_table
 from truestars.sources.workspace import temporary_stages
 
@@ -62,8 +62,7 @@ def clean_dumps(
         log.info("Resuming from the cleaned table in %s", cleaned_path)
         return
     with temporary_stages(spark):
-        reviews = _sound_rows(spark, review_paths, REVIEW_DUMP)
-        meta = _sound_rows(spark, meta_paths, META_DUMP)
+        reviews, meta = read_dump_pair(spark, review_paths, meta_paths)
         write_table(clean_products(reviews, meta, page_size, rules, aliases), cleaned_path)
     files.touch(spark, origin_mark)
 
@@ -78,9 +77,3 @@ def score_cleaned_table(
     """Score a stored table of nested reviews, overwrite the scored table, and return it."""
     cleaned = spark.read.parquet(cleaned_path)
     return write_table(score_nested_products(cleaned, as_of, rules), scored_path)
-
-
-def _sound_rows(spark: SparkSession, paths: Paths, schema: DumpSchema) -> DataFrame:
-    dump = Dump(spark, paths, schema.with_opaque_images())
-    dump.require_sound()
-    return dump.ordered_rows()

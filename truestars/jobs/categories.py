@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from truestars.operators.brands import BRAND
+from truestars.columns import BRAND, DUMP_CATEGORY
 from truestars.operators.listings import clean_meta
 from truestars.operators.products import score_products
 from truestars.rules import DEFAULT_RULES, ScoringRules
@@ -13,7 +13,6 @@ from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, DumpSchema
 from truestars.sources.tables import partition_folders, replace_partitions
 from truestars.sources.workspace import temporary_stages
 
-DUMP_CATEGORY = "category"
 _LISTING_COLUMNS = ("product_title", BRAND, "product_price", "total_ratings")
 
 

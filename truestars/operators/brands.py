@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truestars.columns import META_SEQ
+from truestars.columns import BRAND, META_SEQ
 from truestars.functions.text import strip, title_case
 from truestars.operators.skew import balanced_join
 from truestars.sources.workspace import materialize
 
-BRAND = "product_store"
 UNKNOWN_BRAND = "Unknown Brand"
 
 # Title-cased spelling -> brand. An alias in any other case would never match.

@@ -70,9 +70,11 @@ def normalize_texts(df: DataFrame, names: Iterable[str]) -> DataFrame:
 def align_lists(
     df: DataFrame, names: Iterable[str], target_length: int, pad: object = ""
 ) -> DataFrame:
-    """Cut or pad list columns to one length."""
+    """Cut or pad list columns to one length. Anything that is not a list becomes all padding."""
 
-    def aligned(values: Column, data_type: ArrayType) -> Column:
+    def aligned(values: Column, data_type: DataType) -> Column:
+        if not isinstance(data_type, ArrayType):
+            return F.array_repeat(F.lit(pad), target_length)
         return lists.align(values, target_length, F.lit(pad).cast(data_type.elementType))
 
     return map_columns(df, names, aligned)

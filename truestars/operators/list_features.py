@@ -1,6 +1,7 @@
 """Features of products whose reviews are held as parallel lists in one row.
 
-The work is done inside each row, so a table of nested reviews is never shuffled.
+The work is done inside each row, so a table of nested reviews is never shuffled. Each pass
+over a list gets a working column of its own, so that Spark does not repeat it for every use.
 """
 
 from datetime import datetime
@@ -37,9 +38,7 @@ def list_features(
     if "date_reviewed" in products.columns:
         products = _with_time_features(products, as_of, rules)
     if USER in products.columns:
-        users = lists.or_empty(USER)
-        mix = reviewer_mix(lists.length(F.array_distinct(users)), lists.repeated_count(users))
-        products = products.withColumns(mix)
+        products = _with_reviewer_features(products)
     return products
 
 
@@ -70,3 +69,13 @@ def _with_time_features(products: DataFrame, as_of: datetime, rules: ScoringRule
     recent_share = F.zeroifnull(F.try_divide(recent, F.array_size("_times")))
     pace = review_pace(F.array_min("_times"), recent_share, F.col("review_count"), as_of, rules)
     return products.withColumn("_times", times).withColumns(pace).drop("_times")
+
+
+def _with_reviewer_features(products: DataFrame) -> DataFrame:
+    return (
+        products.withColumn("_sorted", F.sort_array(lists.or_empty(USER)))
+        .withColumn("_users", lists.length(F.array_distinct("_sorted")))
+        .withColumn("_repeaters", lists.repeated_count("_sorted"))
+        .withColumns(reviewer_mix(F.col("_users"), F.col("_repeaters")))
+        .drop("_sorted", "_users", "_repeaters")
+    )

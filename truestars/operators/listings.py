@@ -16,7 +16,6 @@ from truestars.operators.columnwise import coerce_numbers, fill_missing, map_col
 from truestars.operators.dedup import keep_first
 from truestars.operators.refinement import refine
 
-CATEGORY = "main_category"
 UNKNOWN_TITLE = "Unknown Product"
 MAX_TITLE_LENGTH = 50
 

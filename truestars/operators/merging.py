@@ -11,17 +11,41 @@ from truestars.operators.skew import balanced_join, find_hot_keys
 
 
 def merge_reviews_meta(reviews: DataFrame, meta: DataFrame, how: str = "left") -> DataFrame:
-    """One row per review and listing of the same product; `how` is `left` or `inner`.
+    """One row per review and listing of the same product; null keys match nothing.
 
-    Columns that both tables have get the suffix `_x` for the review and `_y` for the listing.
+    `how` is `left`, `inner`, `right` or `outer`. Columns that both tables have get the suffix
+    `_x` for the review and `_y` for the listing.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
+    if how not in ("left", "inner", "right", "outer"):
+        raise ValueError(f"unknown kind of join: {how!r}")
     require_columns(reviews, [PRODUCT], "reviews")
     require_columns(meta, [PRODUCT], "product metadata")
     clashing = [name for name in reviews.columns if name in meta.columns and name != PRODUCT]
     reviews = reviews.withColumnsRenamed({name: f"{name}_x" for name in clashing})
-    meta = meta.withColumnsRenamed({name: f"{name}_y" for name in clashing}).dropna(subset=PRODUCT)
+    meta = meta.withColumnsRenamed({name: f"{name}_y" for name in clashing})
+
+    for_reviews = "left" if how in ("left", "outer") else "inner"
+    merged = _many_to_many(reviews, meta.dropna(subset=PRODUCT), for_reviews)
+    if how in ("right", "outer"):
+        unreviewed = balanced_join(meta, reviews.select(PRODUCT).distinct(), [PRODUCT], "left_anti")
+        merged = merged.unionByName(unreviewed, allowMissingColumns=True)
+    return merged
+
+
+def merge_and_align(
+    reviews: DataFrame,
+    meta: DataFrame,
+    list_columns: Sequence[str],
+    target_length: int,
+    pad: object = "",
+    how: str = "left",
+) -> DataFrame:
+    """Merge, and bring `list_columns` to one length; unmatched reviews get only padding."""
+    return align_lists(merge_reviews_meta(reviews, meta, how), list_columns, target_length, pad)
+
+
+def _many_to_many(reviews: DataFrame, meta: DataFrame, how: str) -> DataFrame:
+    """An inner or left join in which a product may be hot on either side."""
 
     def spread(rows: DataFrame, lookup: DataFrame, join_type: str, seq: str) -> DataFrame:
         spread_by = [seq] if seq in rows.columns else None
@@ -35,21 +59,8 @@ def merge_reviews_meta(reviews: DataFrame, meta: DataFrame, how: str = "left") -
     # All its reviews have a match, so an inner join loses none of them.
     in_hot_part = F.xxhash64(PRODUCT).isin(*much_listed)
     hot_listings = meta.where(in_hot_part)
+    hot_part = spread(hot_listings, reviews.where(in_hot_part), "inner", META_SEQ)
     # `find_hot_keys` names a thousand products at most.
     hot_products = F.broadcast(hot_listings.select(PRODUCT).distinct())
-    usual = spread(
-        reviews.join(hot_products, PRODUCT, "left_anti"), meta.where(~in_hot_part), how, REVIEW_SEQ
-    )
-    return usual.unionByName(spread(hot_listings, reviews.where(in_hot_part), "inner", META_SEQ))
-
-
-def merge_and_align(
-    reviews: DataFrame,
-    meta: DataFrame,
-    list_columns: Sequence[str],
-    target_length: int,
-    pad: object = "",
-    how: str = "left",
-) -> DataFrame:
-    """Merge, and bring `list_columns` to one length; unmatched reviews get only padding."""
-    return align_lists(merge_reviews_meta(reviews, meta, how), list_columns, target_length, pad)
+    other_reviews = reviews.join(hot_products, PRODUCT, "left_anti")
+    return spread(other_reviews, meta.where(~in_hot_part), how, REVIEW_SEQ).unionByName(hot_part)

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from truestars.columns import BRAND
 from truestars.functions.lists import collapse_to_sum
 from truestars.functions.numbers import clip, round_half_even, to_number
-from truestars.operators.brands import BRAND, DEFAULT_ALIASES, normalize_brands
+from truestars.operators.brands import DEFAULT_ALIASES, normalize_brands
 from truestars.operators.columnwise import map_columns
 from truestars.operators.outliers import cap_at_quantile
 from truestars.rules import DEFAULT_RULES, ScoringRules

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.columns import META_SEQ, PRODUCT, REVIEW_SEQ
+from truestars.columns import BRAND, CATEGORY, META_SEQ, PRODUCT, REVIEW_SEQ
 from truestars.insights import audit
 from truestars.jobs import intake
 from truestars.jobs.listing_feed import ProductTable
@@ -22,7 +22,7 @@ def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_meta(spark: SparkSession, folder: str) -> DataFrame:
     """One row per product: its first listing with a short title, a brand and a numeric price."""
-    return inputs.catalog(spark, folder, listings.CATEGORY, *listings.LISTING_COLUMNS)
+    return inputs.catalog(spark, folder, CATEGORY, *listings.LISTING_COLUMNS)
 
 
 def clean_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -122,12 +122,12 @@ def normalize_brands(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's brand under the curated alias table."""
     meta = listings.normalize_meta_schema(inputs.meta(spark, folder))
     aliases = read_table(spark, folder, "brand_aliases")
-    return brands.normalize_brands_with_table(meta.select(META_SEQ, PRODUCT, brands.BRAND), aliases)
+    return brands.normalize_brands_with_table(meta.select(META_SEQ, PRODUCT, BRAND), aliases)
 
 
 def brand_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Brand names that are probably spellings of one another, as input for the alias table."""
-    return brands.alias_candidates(inputs.catalog(spark, folder, brands.BRAND))
+    return brands.alias_candidates(inputs.catalog(spark, folder, BRAND))
 
 
 def upsert_product_meta(

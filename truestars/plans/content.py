@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from truestars.columns import PRODUCT, USER
+from truestars.columns import BRAND, PRODUCT, USER
 from truestars.insights import content, sentiment
-from truestars.operators.brands import BRAND
 from truestars.plans import inputs
 from truestars.sources.tables import read_table
 

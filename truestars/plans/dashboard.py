@@ -4,10 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from truestars.columns import BRAND, CATEGORY
 from truestars.insights import dashboard
-from truestars.operators.brands import BRAND
 from truestars.operators.features import FEATURE_INPUTS
-from truestars.operators.listings import CATEGORY
 from truestars.operators.products import score_kept_reviews
 from truestars.operators.reviews import kept_reviews
 from truestars.plans import inputs

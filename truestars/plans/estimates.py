@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from truestars.columns import BRAND
 from truestars.graph.overlap import similar_products
 from truestars.insights import sketches
-from truestars.operators.brands import BRAND
 from truestars.plans import inputs
 from truestars.sources.tables import write_table
 from truestars.sources.workspace import new_folder

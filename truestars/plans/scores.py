@@ -7,14 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, REVIEW_SEQ, USER
+from truestars.columns import BRAND, PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.times import utc_day
 from truestars.insights import scenarios
 from truestars.jobs.batch import score_cleaned_table
 from truestars.jobs.history import backfill_scores
 from truestars.jobs.incremental import ScoreStore
 from truestars.operators import features, products, scoring
-from truestars.operators.brands import BRAND
 from truestars.operators.listings import first_listings
 from truestars.operators.outliers import cap_votes_and_flag_outliers, flag_outliers
 from truestars.operators.refinement import refine

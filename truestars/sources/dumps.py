@@ -19,7 +19,7 @@ from truestars.columns import (
 from truestars.functions import json_fields
 from truestars.functions.text import strip
 from truestars.operators.ordered import with_totals_before
-from truestars.operators.skew import balanced_join
+from truestars.operators.skew import balanced_join, shuffle_partitions
 from truestars.sources.workspace import materialize, stage
 
 Paths = str | Sequence[str]
@@ -137,7 +137,7 @@ class Dump:
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("raw_line"),
         )
-        if _has_straggler(spark, paths):
+        if _has_straggler(_listing(spark, paths)):
             lines = lines.hint("rebalance", "_id")
         self._parsed = stage(parse_lines(lines, schema))
 
@@ -196,17 +196,30 @@ class Dump:
         return joined.select(*carried, (F.col("_id") + F.col("_shift")).alias(number), *others)
 
 
+def read_dump_pair(
+    spark: SparkSession, review_paths: Paths, meta_paths: Paths
+) -> tuple[DataFrame, DataFrame]:
+    """Reviews and listings, typed and in order, from dumps that must have no malformed line."""
+
+    def read(paths: Paths, schema: DumpSchema) -> DataFrame:
+        dump = Dump(spark, paths, schema.with_opaque_images())
+        dump.require_sound()
+        return dump.ordered_rows()
+
+    return read(review_paths, REVIEW_DUMP), read(meta_paths, META_DUMP)
+
+
 def fingerprint(spark: SparkSession, paths: Paths) -> str:
     """A text that changes when a file under `paths` is added, removed or rewritten."""
     identity = F.xxhash64("path", "length", "modificationTime")
     return str(tuple(_listing(spark, paths).agg(F.count("*"), F.bit_xor(identity)).first()))
 
 
-def _has_straggler(spark: SparkSession, paths: Paths) -> bool:
-    """Whether one gzip file holds more than twice a core's fair share of all the bytes."""
+def _has_straggler(listing: DataFrame) -> bool:
+    """Whether one gzip file holds more than twice a task's fair share of all the bytes."""
     unsplittable = F.when(F.col("path").endswith(".gz"), F.col("length"))
-    largest, total = _listing(spark, paths).agg(F.max(unsplittable), F.sum("length")).first()
-    return largest is not None and largest > 2 * total / spark.sparkContext.defaultParallelism
+    largest, total = listing.agg(F.max(unsplittable), F.sum("length")).first()
+    return largest is not None and largest > 2 * total / shuffle_partitions(listing)
 
 
 def _listing(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, REVIEW_SEQ, USER
-from truestars.jobs.categories import DUMP_CATEGORY
+from truestars.columns import DUMP_CATEGORY, PRODUCT, REVIEW_SEQ, USER
 from truestars.jobs.incremental import ScoreStore
 from truestars.operators.dedup import keep_first
 from truestars.operators.reviews import TEXT_DIGEST, typed_reviews, with_dedup_key

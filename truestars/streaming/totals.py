@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT
+from truestars.columns import BRAND, PRODUCT
 from truestars.functions.times import HOUR_MS, utc_day
-from truestars.operators.brands import BRAND, UNKNOWN_BRAND
+from truestars.operators.brands import UNKNOWN_BRAND
 from truestars.operators.reviews import typed_reviews
 from truestars.sources.keyed_table import KeyedTable
 from truestars.sources.workspace import stage
