@@ -30,6 +30,12 @@ def test_the_deduplication_key_can_be_changed(spark):
     assert_same_rows(kept.select("review_seq"), [(1,), (3,)])
 
 
+def test_one_error_names_all_missing_review_columns(spark):
+    with pytest.raises(MissingColumnsError) as error:
+        clean_reviews(reviews(spark, []).drop("user_id", "rating"))
+    assert error.value.missing == ["user_id", "user_rating"]
+
+
 def test_typing_twice_equals_typing_once(spark):
     odd = review(2, rating=float("nan"), text=None, images=None, timestamp=-1)
     once = typed_reviews(reviews(spark, [review(1), odd]))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, table
 from tests.compare import assert_same_rows, plan_of, rows_of
-from truestars.operators.features import FEATURE_INPUTS, product_features
+from truestars.insights.content import review_quality
+from truestars.operators.features import FEATURE_INPUTS, attach_product_stats, product_features
 from truestars.operators.ordered import top_per_group, with_totals_before
 from truestars.operators.quantiles import Quantile, group_quantiles, table_quantiles
 from truestars.operators.reviews import kept_reviews
@@ -96,11 +97,18 @@ def test_group_quantiles_are_exact(spark, as_if_large):
         np.testing.assert_allclose(quantiles, np.quantile(samples()[name], FRACTIONS), rtol=1e-13)
 
 
-def test_features_read_the_reviews_once_and_never_shuffle_a_text(spark, sample_tables):
-    reviews = read_table(spark, sample_tables, "reviews")
-    features = product_features(kept_reviews(reviews, FEATURE_INPUTS), AS_OF)
-    features.collect()
-    assert plan_of(features).partition("Initial Plan")[0].count("FileScan") == 1
-    steps = plan_of(features, "formatted").split("\n\n")
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda reviews: product_features(kept_reviews(reviews, FEATURE_INPUTS), AS_OF),
+        lambda reviews: attach_product_stats(kept_reviews(reviews, FEATURE_INPUTS)),
+        review_quality,
+    ],
+)
+def test_reviews_are_read_once_and_no_text_is_shuffled(spark, sample_tables, operator):
+    result = operator(read_table(spark, sample_tables, "reviews"))
+    result.collect()
+    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
+    steps = plan_of(result, "formatted").split("\n\n")
     assert not [step for step in steps if ") Exchange" in step and "text#" in step]
     assert not [step for step in steps if "ReadSchema" in step and "images" in step]

@@ -45,6 +45,6 @@ class MissingColumnsError(ValueError):
 
 def require_columns(df: DataFrame, names: Iterable[str], table: str) -> None:
     """Raise one error that names all of `names` that `df` lacks."""
-    missing = [name for name in names if name not in df.columns]
+    missing = [name for name in dict.fromkeys(names) if name not in df.columns]
     if missing:
         raise MissingColumnsError(table, missing)

@@ -18,11 +18,11 @@ def keep_first(
     if keys is None:
         keys = [name for name in df.columns if name != order and name not in aggregates]
     carried = [name for name in df.columns if name not in (*keys, order, *aggregates)]
-    survivor = [F.min_by(F.struct(*carried), order).alias("_first")] if carried else []
-    groups = df.groupBy(*keys).agg(
-        F.min(order).alias(order),
-        *survivor,
-        *[value.alias(name) for name, value in aggregates.items()],
-    )
-    names = dict.fromkeys([*df.columns, *aggregates])
-    return groups.select(*[F.col("_first")[n].alias(n) if n in carried else n for n in names])
+    named = [value.alias(name) for name, value in aggregates.items()]
+    if carried:
+        # Packed, the row is never pruned, so all readers of the result can share one shuffle.
+        survivor = F.min_by(F.struct(order, *carried), order).alias("_first")
+        groups = df.groupBy(*keys).agg(survivor, *named).select("*", "_first.*")
+    else:
+        groups = df.groupBy(*keys).agg(F.min(order).alias(order), *named)
+    return groups.select(*dict.fromkeys([*df.columns, *aggregates]))

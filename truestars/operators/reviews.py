@@ -61,8 +61,10 @@ def kept_reviews(
     Texts are compared whole and unstripped, with NULL as empty. Only `columns` are shuffled,
     so a job that does not ask for the text never moves it.
     """
-    keyed, group = with_dedup_key(typed_reviews(reviews), key)
-    require_columns(keyed, columns, "reviews")
+    typed = typed_reviews(reviews)
+    given = [name for name in (REVIEW_SEQ, *key, *columns) if name != TEXT_DIGEST]
+    require_columns(typed, given, "reviews")
+    keyed, group = with_dedup_key(typed, key)
     narrow = keyed.select(*dict.fromkeys([REVIEW_SEQ, *group, *columns]))
     return keep_first(narrow, REVIEW_SEQ, group).select(REVIEW_SEQ, *columns)
 
