@@ -103,6 +103,21 @@ def test_the_command_line_runs_a_named_query(spark, odd_tables, tmp_path, capsys
     assert_matches_sql(written, statement("product_time_features"), odd_tables)
 
 
+def test_the_other_commands_write_their_tables(spark, odd_tables, tmp_path):
+    dumps, out = tmp_path / "dumps", tmp_path / "out"
+    dump = write_lines(dumps / "category=hair" / "lines.jsonl", [line("A")])
+    delivery = [f"--delivery={odd_tables}/reviews.parquet", "--name=first"]
+    commands = {
+        "table": ["load", "reviews", f"--input={dump}"],
+        "scored/category=hair": ["score-categories", f"--reviews={dumps}", f"--meta={dumps}"],
+        "scored": ["rescore", f"--cleaned={odd_tables}/review_bundles.parquet"],
+        "scores/changes-*": ["refresh", *delivery, f"--meta={odd_tables}/product_meta.parquet"],
+    }
+    for written, command in commands.items():
+        assert cli.main([*command, f"--output={out / command[0]}"]) == 0
+        assert "parent_asin" in spark.read.parquet(f"{out / command[0]}/{written}").first()
+
+
 def test_categories_are_independent_and_can_be_redone_alone(spark, tmp_path):
     def deliver(kind, category, lines):
         write_lines(tmp_path / kind / f"category={category}" / f"{kind}.jsonl.gz", lines)

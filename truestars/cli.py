@@ -18,6 +18,7 @@ from truestars.plans.index import named_queries
 from truestars.session import build_session
 from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, MalformedLineError
 from truestars.sources.tables import write_table
+from truestars.sources.workspace import temporary_stages
 from truestars.streaming import alerts, sprees, totals
 from truestars.streaming import intake as stream_intake
 
@@ -49,8 +50,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("truestars").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with temporary_stages(spark):
+            args.run(spark, args)
     except (AnalysisException, MalformedLineError, MissingColumnsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
