@@ -109,14 +109,10 @@ def _furniture_lines(lines: list[Line], marked: list[Element]) -> np.ndarray:
 def _densest_region(
     lines: list[Line], dense_text: np.ndarray, dense_alone: np.ndarray, furniture: np.ndarray
 ) -> range:
-    """The lines of the containers with the most dense text.
-
-    Siblings of the same kind count together, as an article's sections or paragraphs do.
-    """
+    """The lines of the kind of container that holds the most dense text."""
     kinds = defaultdict(list)
     for at in np.flatnonzero(dense_text).tolist():
-        box = lines[at].container
-        kinds[box.container, box.tag, box.classes, lines[at].block in PROSE].append(at)
+        kinds[_kind(lines[at])].append(at)
     headlines = [at for at, line in enumerate(lines) if line.block == "h1" and not furniture[at]]
     solid = np.flatnonzero(dense_alone & (dense_text > 0))
     following = np.searchsorted(solid, headlines, side="right")
@@ -129,10 +125,37 @@ def _densest_region(
     boxes = [lines[at].container for at in [at for at in members if dense_alone[at]] or members]
     start = min((box.article or box).start for box in boxes)
     stop = max((box.article or box).stop for box in boxes)
+    if boxes[0].article:
+        return range(start, stop)
+    return _with_fitted_ends(lines, range(start, stop), members[0], dense_alone, headlines)
+
+
+def _with_fitted_ends(
+    lines: list[Line], region: range, member: int, dense_alone: np.ndarray, headlines: list[int]
+) -> range:
+    """Where no <article> marks its ends, fit a region to the lines that are like `member`."""
+    box, kind = lines[member].container, _kind(lines[member])
+    start, stop = region.start, region.stop
+    while box.classes and start > 0 and _kind(lines[start - 1]) == kind:
+        start -= 1
+    while box.classes and stop < len(lines) and _kind(lines[stop]) == kind:
+        stop += 1
+    own = [
+        at
+        for at in range(start, stop)
+        if dense_alone[at] or lines[at].block in PROSE or _kind(lines[at])[:-1] == kind[:-1]
+    ]
+    start, stop = own[0], own[-1] + 1
 
     # The headline and lead may stand before the text, in a wrapper that they share with it.
-    wrapper = boxes[0].container
-    if wrapper and not boxes[0].article and not any(start <= at < stop for at in headlines):
-        earliest = start - 1 if wrapper.tag in ("", "body", "html") else wrapper.start
+    if box.container and not any(start <= at < stop for at in headlines):
+        is_page = box.container.tag in ("", "body", "html")
+        earliest = start - 1 if is_page else box.container.start
         start = max((at for at in headlines if earliest <= at < start), default=start)
     return range(start, stop)
+
+
+def _kind(line: Line) -> tuple:
+    """Like siblings count together, as an article's sections do. Layout cells stand alone."""
+    box = line.container
+    return box if box.tag == "td" else box.container, box.tag, box.classes, line.block in PROSE
