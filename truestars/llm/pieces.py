@@ -25,9 +25,14 @@ from truestars.llm.batches import SLICE_BYTES, as_lists, bounded_runs, text_func
 from truestars.llm.vocabulary import Vocabulary
 
 _UNKNOWN_PENALTY = 10.0
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 600_000
 _MEMO_BYTES = 1 << 25
 
+# A word with the spaces before it, apart from a line break and from a full stop or comma after a
+# letter; and what a piece would have to contain to reach across such a cut.
+_WORD = re.compile(r" *+[^ \n.,]++(?:(?<=[^\W\d_])|[^ \n]*)| *[^ \n]+| +|\n")
+_ACROSS_WORDS = re.compile(r"(?s)[^ ] |.\n|\n.|[^\W\d_][.,]")
+
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The piece ids of a whole text. A null or empty text has none.
@@ -79,18 +84,21 @@ class Segmenter:
         self._pieces = [*vocabulary.pieces, ""]
         self._lengths = [*map(len, vocabulary.pieces), 1]
         self._scores = [*vocabulary.scores, min(vocabulary.scores) - _UNKNOWN_PENALTY]
-        self._may_follow = _Memo(self._merges_keep_apart) if vocabulary.ranked else None
+        self._may_follow = _Memo(self._merges_keep_apart)
 
     def segment(self, text: str) -> list[int]:
         """Piece ids by Viterbi: each match relaxes the best score of the position it ends at."""
         lengths, scores, may_follow = self._lengths, self._scores, self._may_follow
-        best = [0.0] + [-math.inf] * len(text)
+        ranked, unreached = self._vocabulary.ranked, -math.inf
+        best = [0.0] + [unreached] * len(text)
         last = [self._gap] * (len(text) + 1)
         for position, piece in self._matches(text):
             end = position + 1
+            if ranked and best[end] > unreached:
+                continue
             start = end - lengths[piece]
             score = best[start] + scores[piece]
-            if score > best[end] and (may_follow is None or may_follow[last[start], piece]):
+            if score > best[end] and (not ranked or may_follow[last[start], piece]):
                 best[end], last[end] = score, piece
 
         ids, end = [], len(text)
@@ -141,9 +149,8 @@ class _TextEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._held_bytes = 0
-        crossing = re.compile(r"[^ ] |.\n|\n.", re.DOTALL)
-        words_apart = not any(map(crossing.search, vocabulary.pieces))
-        self._stretch = re.compile(r" *[^ \n]+| +|\n" if words_apart else r"(?s).+")
+        words_apart = not any(map(_ACROSS_WORDS.search, vocabulary.pieces))
+        self._stretch = _WORD if words_apart else re.compile(r"(?s).+")
 
     @cached_property
     def _packed_ids(self) -> _Memo:
