@@ -32,7 +32,8 @@ class Training:
 
     The sample holds at most `max_passages` passages of up to 200 characters, from anywhere in
     their texts and evenly over the languages. Rejection is set so that it turns away the share
-    `false_rejections` of the rightly identified windows of held-back text.
+    `false_rejections` of the rightly identified windows of held-back text, but never a text whose
+    score is `certain_from` or more.
     """
 
     max_passages: int = 20_000
@@ -42,6 +43,7 @@ class Training:
     batch_size: int = 64
     learning_rate: float = 1.0
     false_rejections: float = 0.01
+    certain_from: float = 0.8
     seed: int = 0
 
 
@@ -188,7 +190,7 @@ def _calibrated(
     probabilities = scaled.probabilities(means)
     right = probabilities.max(axis=1)[probabilities.argmax(axis=1) == labels]
     threshold = np.quantile(right, training.false_rejections) if len(right) else 0.0
-    return replace(scaled, threshold=float(threshold))
+    return replace(scaled, threshold=min(float(threshold), training.certain_from))
 
 
 def _sum_rows(table: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
