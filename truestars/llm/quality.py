@@ -33,6 +33,8 @@ PASSAGE_WORDS = 128
 # The log weight of a text without words, which is below that of any other.
 EMPTY_LOG_WEIGHT = -1e6
 
+_DITTO = 1
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -82,8 +84,9 @@ def resample(
     """Draw `keep` documents that resemble those whose `quality` in `labels` is 1.
 
     By default `keep` is the number of documents above the weight that best separates the good
-    labels from the bad; without both kinds of label it is all. The raw model, the weights and the
-    draw cover all documents. Of the labels, a seeded sample of at most `max_labels` is used.
+    labels from the bad; without both kinds of label it is all. A model overrates its own texts, so
+    a third of the good labels are held back from it to find that weight. The raw model, the
+    weights and the draw cover all documents. Of the labels, at most `max_labels` are sampled.
 
     A null or blank text is never drawn. Null labels and ids label nothing, the majority of a
     document's labels counts, and a tie is no label. Rows with equal id and text share one key, so
@@ -93,7 +96,7 @@ def resample(
     noise = _gumbel_noise(seed).alias("noise")
     rows = docs.select("doc_id", whole_text("text").alias("text"), noise)
     rows = rows.join(known, "doc_id", "left")
-    model = fit_importance_model(rows, F.col("good"))
+    model = fit_importance_model(rows, F.col("in_target"))
     weighed = rows.withColumn("log_weight", model.log_weight("text"))
     weights = stage(weighed.drop("text"))
     eligible = weights.where(F.col("log_weight") > EMPTY_LOG_WEIGHT)
@@ -125,7 +128,8 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Three buckets for each word, in three rows, and the number of words of each text.
 
     They are those of the word, of the word with the one before, and of the shapes of those two.
-    Shapes carry what junk has in common over to words that no labelled text holds.
+    A word that repeats the one before reads as a ditto mark. Shapes and that mark carry what junk
+    has in common over to words that no labelled text holds.
     """
     words = indexed_words(texts)
     data, starts = spaced(words.distinct)
@@ -138,8 +142,9 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         shifted[firsts] = 0
         return shifted
 
-    repeats = (unigrams == before(unigrams)).astype(np.uint64)
-    shapes = extend_hash(_shapes(data, begins, ends)[words.ids], repeats)
+    shapes = _shapes(data, begins, ends)[words.ids]
+    repeats = unigrams == before(unigrams)
+    unigrams[repeats] = shapes[repeats] = _DITTO
     pairs = [extend_hash(before(values), values) for values in (unigrams, shapes)]
     buckets = np.stack([unigrams, *pairs]) >> np.uint64(64 - BUCKET_BITS)
     return buckets.view(np.int64), words.per_text
@@ -164,7 +169,9 @@ def _label_sample(labels: DataFrame, max_labels: int, seed: int) -> DataFrame:
     votes = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("share"))
     decided = votes.where(F.col("doc_id").isNotNull() & (F.col("share") != 0.5))
     sample = decided.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_labels)
-    return stage(sample.select("doc_id", (F.col("share") > 0.5).alias("good")))
+    good = F.col("share") > 0.5
+    in_target = good & (F.pmod(F.hash(F.lit(seed), "doc_id"), F.lit(3)) > 0)
+    return stage(sample.select("doc_id", good.alias("good"), in_target.alias("in_target")))
 
 
 def _separating_count(weights: DataFrame) -> int:
@@ -174,7 +181,7 @@ def _separating_count(weights: DataFrame) -> int:
     equally good cuts the middle one is taken, which lies in the gap between good and bad.
     """
     counted = weights.groupBy(F.floor("log_weight")).agg(
-        F.count("*"), F.count_if("good"), F.count_if(~F.col("good"))
+        F.count("*"), F.count_if(F.col("good") & ~F.col("in_target")), F.count_if(~F.col("good"))
     )
     bands, sizes, good, bad = np.array(sorted(counted.collect()), np.int64).reshape(-1, 4).T
     if not (good.any() and bad.any()):
