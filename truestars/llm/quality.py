@@ -177,8 +177,8 @@ def _label_sample(labels: DataFrame, max_labels: int, seed: int) -> DataFrame:
 def _separating_count(weights: DataFrame) -> int:
     """The number of documents above the whole log weight that misjudges the fewest labels.
 
-    Log weights are those of a passage, so they fall in some thousands of bands at most. Among
-    equally good cuts the middle one is taken, which lies in the gap between good and bad.
+    Log weights are those of a passage, so they fall in some thousands of bands at most. The cut
+    is put halfway between the lowest and highest best ones, in the gap between good and bad.
     """
     counted = weights.groupBy(F.floor("log_weight")).agg(
         F.count("*"), F.count_if(F.col("good") & ~F.col("in_target")), F.count_if(~F.col("good"))
@@ -187,9 +187,8 @@ def _separating_count(weights: DataFrame) -> int:
     if not (good.any() and bad.any()):
         return int(sizes.sum())
     mistakes = (offsets(good) + bad.sum() - offsets(bad))[:-1]
-    best = np.flatnonzero(mistakes == mistakes.min())
-    middle = best[np.abs(bands[best] - bands[best[[0, -1]]].mean()).argmin()]
-    return int(sizes[middle:].sum())
+    best = bands[mistakes == mistakes.min()]
+    return int(sizes[bands >= (best[0] + best[-1]) / 2].sum())
 
 
 def _kth_largest_key(weights: DataFrame, k: int) -> Column:
