@@ -7,9 +7,9 @@ import pytest
 from tests.builders import listings, review, reviews, table
 from tests.compare import assert_same_rows
 from truestars.columns import MissingColumnsError
-from truestars.operators.listings import clean_meta, ensure_meta_schema
+from truestars.operators.listings import aggregate_meta, clean_meta, ensure_meta_schema
 from truestars.operators.merging import merge_reviews_meta
-from truestars.operators.nesting import roll_up_both
+from truestars.operators.nesting import roll_up_listings, roll_up_reviews
 from truestars.operators.refinement import refine
 from truestars.operators.reviews import clean_reviews, typed_reviews
 from truestars.operators.stages import clean_products
@@ -72,11 +72,16 @@ def test_roll_ups_keep_order_and_nulls(spark):
         {"parent_asin": "A", "price": "n/a", "features": ["a"]},
         {"parent_asin": "A", "price": "2", "store": "x"},
     ]
-    nested, consolidated = roll_up_both(reviews(spark, rows), listings(spark, meta))
+    pages = roll_up_reviews(reviews(spark, rows), page_size=2)
     assert_same_rows(
-        nested.select("parent_asin", "user_rating", "review_text", "helpful_votes"),
-        [("A", [5.0, None, 3.0], ["a", "", "c"], 3)],
+        pages.select("parent_asin", "page_no", "user_rating", "review_text", "helpful_votes"),
+        [("A", 1, [5.0, None], ["a", ""], 3), ("A", 2, [3.0], ["c"], None)],
     )
+    assert_same_rows(
+        roll_up_listings(listings(spark, meta), page_size=1),
+        [("A", 1, [["a"]], [[]], None, "x", 2.0, 0), ("A", 2, [[]], [[]], None, None, None, None)],
+    )
+    consolidated = aggregate_meta(listings(spark, meta))
     assert_same_rows(consolidated, [("A", None, [["a"], []], [[], []], "x", 2.0, 0)])
 
 

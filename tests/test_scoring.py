@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, DAY, HOUR, listings, millis, review, reviews, table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of
 from truestars.columns import MissingColumnsError
 from truestars.operators.features import per_product, rating_aggregates, time_aggregates
 from truestars.operators.list_features import list_features
@@ -16,7 +16,12 @@ from truestars.operators.outliers import cap_at_quantile, cap_votes_and_flag_out
 from truestars.operators.products import SCORED_COLUMNS, score_products
 from truestars.operators.reviews import typed_reviews
 from truestars.operators.scoring import with_confidence, with_reliability
-from truestars.operators.stages import clean_products, score_nested_products
+from truestars.operators.stages import (
+    ProductTables,
+    clean_products,
+    score_nested_products,
+    score_product_tables,
+)
 from truestars.rules import DEFAULT_RULES
 from truestars.sources.tables import read_table
 from truestars.sources.workspace import stage
@@ -211,9 +216,14 @@ def test_capping_and_flagging_at_once_equals_doing_them_in_turn(spark):
 def test_nested_and_paged_tables_score_like_flat_rows(spark, odd_tables, as_if_large, page_size):
     raw, meta = (read_table(spark, odd_tables, name) for name in ("reviews", "product_meta"))
     cleaned = stage(clean_products(raw, meta, page_size).withColumn("work_array", F.lit([1])))
-    scored = score_nested_products(cleaned, AS_OF)
-    assert len(scored.drop("page_no").columns) == 30
+    if page_size is None:
+        scored = score_nested_products(cleaned, AS_OF)
+        assert len(scored.columns) == 30
+    else:
+        scored, pages = score_product_tables(ProductTables.from_pages(cleaned), AS_OF)
+        assert len({*scored.columns, *pages.columns} - {"page_no"}) == 30
+        assert "Exchange" not in plan_of(pages)
     assert_same_rows(
-        list(set(rows_of(scored.select("parent_asin", *SCORED_COLUMNS)))),
+        scored.select("parent_asin", *SCORED_COLUMNS),
         score_products(raw, listed_products(meta), AS_OF),
     )

@@ -69,13 +69,47 @@ def field_types(json_object: Column) -> Column:
             name.alias("field_name"), position.alias("position"), json_type.alias("json_type")
         )
 
-    def last_of_each_name(fields: Column) -> Column:
+    return _last_of_each_name(F.transform(entries, describe))
+
+
+def other_fields(json_object: Column, taken: Iterable[str]) -> Column:
+    """The top-level fields of a valid JSON object that are not `taken`.
+
+    Gives a struct of their `names`, in order, and one `json` object that holds them.
+    """
+    # Strings become "|text" and numbers "digits|": no digit is lost, and "5" stays apart from 5.
+    marked = F.regexp_replace(json_object, rf"{_STRING_LITERAL}|(-?\d[\d.eE+-]*+)", '"$2|$1"')
+    entries = F.map_entries(F.from_json(marked, "map<string,string>"))
+    others = F.filter(entries, lambda entry: ~entry["key"].isin([f"|{name}" for name in taken]))
+
+    def quoted(text: Column) -> Column:
+        return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
+
+    def written(entry: Column, position: Column) -> Column:
+        value = F.coalesce(entry["value"], F.lit("null"))
+        value = F.when(value.rlike(r"\A[{\[tfn]"), value).otherwise(quoted(value))
+        member = F.concat(quoted(entry["key"]), F.lit(":"), value).alias("member")
+        name = F.substr(entry["key"], F.lit(2)).alias("field_name")
+        return F.struct(name, position.alias("position"), member)
+
+    def assembled(fields: Column) -> Column:
+        members = F.concat(F.lit("{"), F.array_join(fields["member"], ","), F.lit("}"))
+        unmarked = F.regexp_replace(members, r'(")\|((?:[^"\\]++|\\.)*+")|"([^|"]++)\|"', "$1$2$3")
+        return F.struct(fields["field_name"].alias("names"), unmarked.alias("json"))
+
+    return F.transform(F.array(_last_of_each_name(F.transform(others, written))), assembled)[0]
+
+
+def _last_of_each_name(fields: Column) -> Column:
+    """Of structs that begin with `field_name` and a position, the last of each name, by name."""
+
+    def lasts(in_order: Column) -> Column:
         return F.filter(
-            fields,
-            lambda field, i: ~field["field_name"].eqNullSafe(F.get(fields, i + 1)["field_name"]),
+            in_order,
+            lambda field, i: ~field["field_name"].eqNullSafe(F.get(in_order, i + 1)["field_name"]),
         )
 
-    return F.transform(F.array(F.sort_array(F.transform(entries, describe))), last_of_each_name)[0]
+    return F.transform(F.array(F.sort_array(fields)), lasts)[0]
 
 
 def _of_type(value: Column, type_name: str) -> Column:
@@ -99,8 +133,17 @@ def as_integer(value: Column) -> Column:
 
 def as_count(value: Column) -> Column:
     """A JSON integer, or a string of ASCII digits."""
+    return _integer_or_text(value, r"\A[0-9]+\z")
+
+
+def as_signed_count(value: Column) -> Column:
+    """A JSON integer, or a string of ASCII digits that may follow a minus."""
+    return _integer_or_text(value, r"\A-?[0-9]+\z")
+
+
+def _integer_or_text(value: Column, pattern: str) -> Column:
     text = as_string(value)
-    return F.coalesce(as_integer(value), F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long")))
+    return F.coalesce(as_integer(value), F.when(text.rlike(pattern), text.try_cast("long")))
 
 
 def as_number(value: Column) -> Column:
@@ -125,3 +168,10 @@ def as_string_list(value: Column) -> Column:
 def as_opaque_list(value: Column) -> Column:
     """Any JSON array. Elements that are not strings are carried as JSON text."""
     return value.try_cast("array<string>")
+
+
+def object_flags(value: Column) -> Column:
+    """For each element of a JSON array, whether it is an object."""
+    elements = value.try_cast("array<variant>")
+    kinds = F.transform(elements, lambda element: F.left(F.schema_of_variant(element), F.lit(6)))
+    return F.transform(kinds, lambda kind: kind.eqNullSafe("OBJECT"))

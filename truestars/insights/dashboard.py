@@ -77,13 +77,25 @@ def example_reviews(
     per_brand: int = 3,
     rules: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each brand's most helpful reviews that have a text, with their product's confidence badge.
+    """Each brand's most helpful reviews that have a text, with their product's confidence badge."""
+    kept = example_candidates(reviews)
+    return badged_examples(reviews, kept, score_kept_reviews(kept, brands, as_of, rules), per_brand)
+
+
+def example_candidates(reviews: DataFrame) -> DataFrame:
+    """The kept reviews with what scoring needs and `has_text`, computed once."""
+    typed = typed_reviews(reviews).withColumn("has_text", strip("review_text") != "")
+    return materialize(kept_reviews(typed, [*FEATURE_INPUTS, "has_text"]))
+
+
+def badged_examples(
+    reviews: DataFrame, kept: DataFrame, scored: DataFrame, per_brand: int = 3
+) -> DataFrame:
+    """The rows of `example_reviews`, from its candidates and their scored products.
 
     The ranking runs without the texts, which are fetched for the chosen reviews only.
     """
-    typed = typed_reviews(reviews).withColumn("has_text", strip("review_text") != "")
-    kept = materialize(kept_reviews(typed, [*FEATURE_INPUTS, "has_text"]))
-    scored = score_kept_reviews(kept, brands, as_of, rules)
+    typed = typed_reviews(reviews)
     confidence = scored.select(PRODUCT, BRAND, "confidence_score")
     with_text = kept.where("has_text").fillna({"helpful_votes": 0})
     candidates = balanced_join(with_text, confidence, [PRODUCT], spread_by=[REVIEW_SEQ])
@@ -102,6 +114,30 @@ def example_reviews(
     )
 
 
+def brand_overview(
+    scored: DataFrame, confidence: DataFrame, trust: DataFrame, examples: DataFrame
+) -> DataFrame:
+    """Per brand: the category with most of its products, its scores, and its example texts."""
+    categories = _categorized(scored).groupBy(BRAND, CATEGORY).count()
+    largest = F.min(F.struct((-F.col("count")).alias("fewness"), CATEGORY))[CATEGORY]
+    texts = F.sort_array(F.collect_list(F.struct("example_rank", "review_text")))["review_text"]
+    return (
+        confidence.join(categories.groupBy(BRAND).agg(largest.alias("top_category")), BRAND)
+        .join(trust.drop("review_count"), BRAND)
+        .join(examples.groupBy(BRAND).agg(texts.alias("example_texts")), BRAND, "left")
+        .select(
+            BRAND,
+            "top_category",
+            "product_count",
+            "review_count",
+            "weighted_confidence",
+            "avg_reliability",
+            *trust.drop(BRAND, "review_count").columns,
+            F.coalesce("example_texts", F.array()).alias("example_texts"),
+        )
+    )
+
+
 def score_histogram(
     scored: DataFrame, buckets: int = 10, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:

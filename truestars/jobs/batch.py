@@ -1,4 +1,8 @@
-"""The main job: raw dumps in, a cleaned and a scored product table out."""
+"""The main job: raw dumps in, a cleaned and a scored product table out.
+
+Both tables have exactly one row per product. The values of single reviews lie beside each, in
+`<table>_reviews`, as aligned lists with one row per product and page.
+"""
 
 import hashlib
 import logging
@@ -8,7 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from truestars.operators.brands import DEFAULT_ALIASES
-from truestars.operators.stages import clean_products, score_nested_products
+from truestars.operators.nesting import PAGE
+from truestars.operators.stages import (
+    ProductTables,
+    clean_product_tables,
+    score_nested_products,
+    score_product_tables,
+)
 from truestars.rules import DEFAULT_RULES, ScoringRules
 from truestars.sources import files
 from truestars.sources.dumps import Paths, fingerprint, read_dump_pair
@@ -20,6 +30,9 @@ log = logging.getLogger(__name__)
 # Rows of a few megabytes: nearly every product fits in one, and none can outgrow a task.
 DEFAULT_PAGE_SIZE = 10_000
 
+# Written last, so it also says that the products and their pages belong together.
+_ORIGIN = "_ORIGIN_"
+
 
 def score_dumps(
     spark: SparkSession,
@@ -27,15 +40,11 @@ def score_dumps(
     meta_paths: Paths,
     output: str,
     as_of: datetime,
-    page_size: int | None = DEFAULT_PAGE_SIZE,
+    page_size: int = DEFAULT_PAGE_SIZE,
     rules: ScoringRules = DEFAULT_RULES,
     aliases: Mapping[str, str] = DEFAULT_ALIASES,
 ) -> DataFrame:
-    """Write `<output>/cleaned` and `<output>/scored`, and return the scored table.
-
-    A product with more than `page_size` reviews takes several rows in both tables; None gives
-    exactly one row per product, whatever its size.
-    """
+    """Write `<output>/cleaned` and `<output>/scored`, and return the scored products."""
     cleaned_path = f"{output}/cleaned"
     clean_dumps(spark, review_paths, meta_paths, cleaned_path, page_size, rules, aliases)
     return score_cleaned_table(spark, cleaned_path, f"{output}/scored", as_of, rules)
@@ -46,24 +55,24 @@ def clean_dumps(
     review_paths: Paths,
     meta_paths: Paths,
     cleaned_path: str,
-    page_size: int | None = DEFAULT_PAGE_SIZE,
+    page_size: int = DEFAULT_PAGE_SIZE,
     rules: ScoringRules = DEFAULT_RULES,
     aliases: Mapping[str, str] = DEFAULT_ALIASES,
 ) -> None:
     """Overwrite the cleaned table, unless it is complete and came from these files and settings.
 
     A malformed line, or an input without product keys, stops the job before anything is
-    overwritten. Files count in the order of their paths.
+    overwritten. Files count in the order of their names.
     """
     origin = [fingerprint(spark, review_paths), fingerprint(spark, meta_paths)]
     origin += [page_size, rules.vote_cap_quantile, sorted(aliases.items())]
-    origin_mark = f"{cleaned_path}/_ORIGIN_{hashlib.sha256(repr(origin).encode()).hexdigest()}"
-    if is_complete(spark, cleaned_path) and files.is_file(spark, origin_mark):
+    origin_mark = f"{cleaned_path}/{_ORIGIN}{hashlib.sha256(repr(origin).encode()).hexdigest()}"
+    if is_complete(spark, pages_path(cleaned_path)) and files.is_file(spark, origin_mark):
         log.info("Resuming from the cleaned table in %s", cleaned_path)
         return
     with temporary_stages(spark):
         reviews, meta = read_dump_pair(spark, review_paths, meta_paths)
-        write_table(clean_products(reviews, meta, page_size, rules, aliases), cleaned_path)
+        _write(clean_product_tables(reviews, meta, page_size, rules, aliases), cleaned_path)
     files.touch(spark, origin_mark)
 
 
@@ -74,6 +83,28 @@ def score_cleaned_table(
     as_of: datetime,
     rules: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Score a stored table of nested reviews, overwrite the scored table, and return it."""
+    """Score a stored cleaned table, overwrite the scored table, and return its products.
+
+    The reviews may lie in pages beside the table, or as lists in the table itself.
+    """
     cleaned = spark.read.parquet(cleaned_path)
-    return write_table(score_nested_products(cleaned, as_of, rules), scored_path)
+    if PAGE in cleaned.columns:
+        tables = ProductTables.from_pages(cleaned)
+    elif "review_text" not in cleaned.columns and files.matching(spark, pages_path(cleaned_path)):
+        if not files.matching(spark, f"{cleaned_path}/{_ORIGIN}*"):
+            raise FileNotFoundError(f"the job that writes {cleaned_path} has not finished")
+        tables = ProductTables(cleaned, spark.read.parquet(pages_path(cleaned_path)))
+    else:
+        return write_table(score_nested_products(cleaned, as_of, rules), scored_path)
+    return _write(score_product_tables(tables, as_of, rules), scored_path)
+
+
+def pages_path(table_path: str) -> str:
+    """Where the reviews of the product table at `table_path` lie."""
+    return f"{table_path.rstrip('/')}_reviews"
+
+
+def _write(tables: ProductTables, path: str) -> DataFrame:
+    products = write_table(tables.products, path)
+    write_table(tables.pages, pages_path(path))
+    return products

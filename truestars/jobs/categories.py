@@ -45,6 +45,6 @@ def score_categories(
         damaged = reviews.unreadable_lines().unionByName(meta.unreadable_lines())
         replace_partitions(damaged, f"{output}/quarantine", DUMP_CATEGORY, categories)
 
-        catalog = clean_meta(meta.ordered_rows(), _LISTING_COLUMNS, by=by)
-        scored = score_products(reviews.ordered_rows(), catalog, as_of, rules, by)
+        catalog = clean_meta(meta.rows(), _LISTING_COLUMNS, by=by)
+        scored = score_products(reviews.rows(), catalog, as_of, rules, by)
         return replace_partitions(scored, f"{output}/scored", DUMP_CATEGORY, categories)

@@ -5,27 +5,63 @@ from pyspark.sql import functions as F
 
 from truestars.insights.audit import count_broken_rules, with_broken_rules
 from truestars.jobs.reports import write_report
-from truestars.sources.dumps import Dump, DumpSchema, Paths
-from truestars.sources.tables import cached, write_table
+from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, DumpSchema, Paths
+from truestars.sources.tables import read_back, write_table
 from truestars.sources.workspace import temporary_stages
 
 
 def load_dump(spark: SparkSession, paths: Paths, schema: DumpSchema, output: str) -> DataFrame:
     """Write and return `<output>/table`; unreadable lines go to `<output>/quarantine`."""
-    with temporary_stages(spark):
-        dump = Dump(spark, paths, schema)
-        write_table(dump.unreadable_lines(), f"{output}/quarantine")
-        return write_table(dump.rows(), f"{output}/table")
+    return _load(spark, paths, schema, f"{output}/table", f"{output}/quarantine")
+
+
+def ingest_dumps(
+    spark: SparkSession,
+    review_paths: Paths,
+    meta_paths: Paths,
+    output: str,
+    image_objects: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Make `output` a folder of tables for the named queries, and return its reviews and listings.
+
+    They are `reviews.parquet` and `product_meta.parquet`, in input order and with every field.
+    Unreadable lines go to `quarantine/reviews` and `quarantine/product_meta`. With
+    `image_objects`, image entries of any kind are carried instead of only links.
+    """
+
+    def load(paths: Paths, schema: DumpSchema, name: str) -> DataFrame:
+        table, quarantine = f"{output}/{name}.parquet", f"{output}/quarantine/{name}"
+        return _load(spark, paths, complete_schema(schema, image_objects), table, quarantine)
+
+    return load(review_paths, REVIEW_DUMP, "reviews"), load(meta_paths, META_DUMP, "product_meta")
+
+
+def complete_schema(schema: DumpSchema, image_objects: bool) -> DumpSchema:
+    """`schema` as it is loaded for keeps: with every field, and if wanted every image entry."""
+    return (schema.with_opaque_images(flagged=True) if image_objects else schema).with_every_field()
 
 
 def validate_reviews(reviews: DataFrame, meta: DataFrame, output: str) -> DataFrame:
-    """Sort raw reviews into `<output>/passed` and `<output>/quarantine`, and return the latter.
+    """Sort raw reviews into `<output>/reviews`, by `outcome`, and return those in quarantine.
 
-    Quarantined rows list their `broken_rules`, and `<output>/rule_counts` sums those up.
+    The outcome is `passed` or `quarantine`. Quarantined rows list their `broken_rules`, and
+    `<output>/rule_counts` sums those up.
     """
-    is_sound = F.array_size("broken_rules") == 0
-    with cached(with_broken_rules(reviews, meta)) as checked:
-        write_table(checked.where(is_sound).drop("broken_rules"), f"{output}/passed")
-        quarantined = write_table(checked.where(~is_sound), f"{output}/quarantine")
+    outcome = F.when(F.array_size("broken_rules") == 0, "passed").otherwise("quarantine")
+    checked = with_broken_rules(reviews, meta).withColumn("outcome", outcome)
+    checked.write.partitionBy("outcome").option("partitionOverwriteMode", "static").parquet(
+        f"{output}/reviews", mode="overwrite"
+    )
+    stored = read_back(checked, f"{output}/reviews")
+    quarantined = stored.where(F.col("outcome") == "quarantine").drop("outcome")
     write_report(count_broken_rules(quarantined), f"{output}/rule_counts")
     return quarantined
+
+
+def _load(
+    spark: SparkSession, paths: Paths, schema: DumpSchema, table: str, quarantine: str
+) -> DataFrame:
+    with temporary_stages(spark):
+        dump = Dump(spark, paths, schema)
+        write_table(dump.unreadable_lines(), quarantine)
+        return write_table(dump.rows(), table)

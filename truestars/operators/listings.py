@@ -94,25 +94,30 @@ def aggregate_meta(meta: DataFrame) -> DataFrame:
     Title, store and price are each the first that is present. Features and images hold one list
     per listing, in order, so the result's rows grow with the number of listings of a product.
     """
+    listings = filled_listings(meta).where(F.col(PRODUCT).isNotNull())
+    consolidated = listings.groupBy(PRODUCT).agg(*listing_summary(), *listing_lists())
+    return consolidated.select(PRODUCT, *LISTING_COLUMNS)
 
-    def first_present(name: str) -> Column:
-        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col(META_SEQ))).alias(name)
 
-    listings = fill_missing(listing_metrics(meta), {"product_features": [], "product_images": []})
-    in_order = F.sort_array(
-        F.collect_list(F.struct(META_SEQ, "product_features", "product_images"))
-    )
-    return (
-        listings.where(F.col(PRODUCT).isNotNull())
-        .groupBy(PRODUCT)
-        .agg(
-            *[first_present(name) for name in ("product_title", "product_store", "product_price")],
-            in_order.alias("listings"),
-            sum_or_zero("total_ratings").alias("total_ratings"),
-        )
-        .select("*", "listings.product_features", "listings.product_images")
-        .select(PRODUCT, *LISTING_COLUMNS)
-    )
+def filled_listings(meta: DataFrame) -> DataFrame:
+    """Every listing with numbers for its price and total, and with lists that are never null."""
+    return fill_missing(listing_metrics(meta), {"product_features": [], "product_images": []})
+
+
+def listing_summary() -> list[Column]:
+    """Aggregates: the first title, store and price that are present, and the sum of the totals."""
+    firsts = [
+        F.min_by(name, F.when(F.col(name).isNotNull(), F.col(META_SEQ))).alias(name)
+        for name in ("product_title", "product_store", "product_price")
+    ]
+    return [*firsts, sum_or_zero("total_ratings").alias("total_ratings")]
+
+
+def listing_lists() -> list[Column]:
+    """Aggregates: the features and the images, one list per listing and in order."""
+    names = ("product_features", "product_images")
+    in_order = F.sort_array(F.collect_list(F.struct(META_SEQ, *names)))
+    return [in_order[name].alias(name) for name in names]
 
 
 def plain_descriptions(meta: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Hold each product's reviews as parallel lists, in one row or in pages of bounded size.
 
 One row per product has a hard limit: a product's reviews must fit in a row, which Spark caps at
-2 GB. Pages lift that limit, and are what the batch job stores unless told otherwise.
+2 GB. Pages lift that limit, and are what the batch job stores.
 """
 
 from collections.abc import Sequence
@@ -9,12 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, REVIEW_SEQ, USER
+from truestars.columns import META_SEQ, PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.numbers import sum_or_zero
-from truestars.operators.columnwise import strip_texts
-from truestars.operators.listings import aggregate_meta
+from truestars.operators.columnwise import fill_missing, strip_texts
+from truestars.operators.listings import (
+    LISTING_COLUMNS,
+    filled_listings,
+    listing_lists,
+    listing_summary,
+)
 from truestars.operators.ordered import with_totals_before
 from truestars.operators.reviews import typed_reviews
+from truestars.sources.workspace import stage
 
 PAGE = "page_no"
 REVIEW_LISTS = (
@@ -55,14 +61,41 @@ def nest_chosen_reviews(
     """
     places = chosen.select(REVIEW_SEQ, PRODUCT).where(F.col(PRODUCT).isNotNull())
     if page_size is not None:
-        if page_size < 1:
-            raise ValueError(f"page_size must be positive, not {page_size}")
-        numbered = with_totals_before(places, [PRODUCT], [REVIEW_SEQ], {"earlier": F.lit(1)})
-        page = (F.floor(F.col("earlier") / page_size) + 1).alias(PAGE)
-        places = numbered.select(REVIEW_SEQ, PRODUCT, page)
+        places = _with_page_numbers(places, REVIEW_SEQ, page_size)
     return nest_reviews(reviews.drop(PRODUCT).join(places, REVIEW_SEQ), columns)
 
 
-def roll_up_both(reviews: DataFrame, meta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reviews and listings, each rolled up to one row per product and so ready to be joined."""
-    return nest_reviews(reviews), aggregate_meta(meta)
+def roll_up_reviews(reviews: DataFrame, page_size: int) -> DataFrame:
+    """All reviews with a product, in pages. Page 1 has the votes of the whole product."""
+    pages = nest_chosen_reviews(reviews, reviews, page_size).drop("helpful_votes")
+    votes = sum_or_zero("helpful_votes").alias("helpful_votes")
+    return _on_first_page(pages, typed_reviews(reviews).groupBy(PRODUCT).agg(votes))
+
+
+def roll_up_listings(meta: DataFrame, page_size: int) -> DataFrame:
+    """The lists of `aggregate_meta` in pages, and its other values on page 1."""
+    keyed = meta.select(META_SEQ, PRODUCT).where(F.col(PRODUCT).isNotNull())
+    listings = filled_listings(meta)
+    placed = listings.drop(PRODUCT).join(_with_page_numbers(keyed, META_SEQ, page_size), META_SEQ)
+    pages = placed.groupBy(PRODUCT, PAGE).agg(*listing_lists())
+    return _on_first_page(pages, listings.groupBy(PRODUCT).agg(*listing_summary()))
+
+
+def merge_roll_ups(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per product and page of either roll-up. A side that lacks it has empty lists."""
+    merged = reviews.join(listings, [PRODUCT, PAGE], "full")
+    empty = dict.fromkeys([*REVIEW_LISTS, "product_features", "product_images"], [])
+    return fill_missing(merged, empty).select(*reviews.columns, *LISTING_COLUMNS)
+
+
+def _with_page_numbers(places: DataFrame, order: str, page_size: int) -> DataFrame:
+    if page_size < 1:
+        raise ValueError(f"page_size must be positive, not {page_size}")
+    numbered = with_totals_before(places, [PRODUCT], [order], {"earlier": F.lit(1)})
+    return numbered.select(order, PRODUCT, (F.floor(F.col("earlier") / page_size) + 1).alias(PAGE))
+
+
+def _on_first_page(pages: DataFrame, products: DataFrame) -> DataFrame:
+    # Left as a constant, the page would drop out of the join key and a product meet in one task.
+    first_pages = stage(products.withColumn(PAGE, F.lit(1).cast("long")))
+    return pages.join(first_pages, [PRODUCT, PAGE], "left")

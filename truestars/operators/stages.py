@@ -1,7 +1,8 @@
 """The two stages of the batch job: cleaning into a nested product table, and scoring it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,11 @@ from truestars.operators.features import (
 )
 from truestars.operators.list_features import list_features
 from truestars.operators.listings import LISTING_COLUMNS, clean_meta
-from truestars.operators.nesting import PAGE, nest_chosen_reviews
+from truestars.operators.nesting import PAGE, REVIEW_LISTS, nest_chosen_reviews
 from truestars.operators.outliers import cap_at_quantile, flag_product_outliers
 from truestars.operators.reviews import kept_reviews
 from truestars.operators.scoring import SCORE_COLUMNS, with_scores
-from truestars.operators.skew import balanced_join, find_hot_keys
+from truestars.operators.skew import balanced_join
 from truestars.rules import DEFAULT_RULES, ScoringRules
 from truestars.sources.workspace import materialize
 
@@ -38,6 +39,19 @@ CLEANED_COLUMNS = (
 )
 
 
+class ProductTables(NamedTuple):
+    """One row per product, and beside it the product's reviews as lists of bounded length."""
+
+    products: DataFrame
+    pages: DataFrame
+
+    @classmethod
+    def from_pages(cls, table: DataFrame) -> "ProductTables":
+        """Split a table in which every page repeats its product's values."""
+        first_pages = table.where(F.col(PAGE) == 1).drop(PAGE, *REVIEW_LISTS)
+        return cls(first_pages, table.select(PRODUCT, PAGE, *REVIEW_LISTS))
+
+
 def clean_products(
     reviews: DataFrame,
     meta: DataFrame,
@@ -51,62 +65,79 @@ def clean_products(
     reviews and a listing set the cap on `helpful_votes`. With a `page_size`, a product with more
     reviews than that takes several rows, which differ only in `page_no` and the review lists.
     """
-    require_columns(reviews, [PRODUCT], "reviews")
-    listings = clean_meta(meta, aliases=aliases)
-    # The table has room for one list per listing, and only the first listing is kept.
-    listings = map_columns(
-        listings, ["product_features", "product_images"], lambda x, _: F.array(x)
-    )
-
-    kept = materialize(kept_reviews(reviews, [PRODUCT, "helpful_votes"]))
-    totals = per_product(kept, **vote_aggregates()).withColumnRenamed("raw_votes", "helpful_votes")
-    products = materialize(totals.join(listings, PRODUCT))
-    products = cap_at_quantile(products, "helpful_votes", rules.vote_cap_quantile)
-
+    kept, products = _kept_and_products(reviews, meta, rules, aliases)
     nested = nest_chosen_reviews(reviews, kept, page_size).drop("helpful_votes")
     if page_size is None:
         return nested.join(products, PRODUCT).select(PRODUCT, *CLEANED_COLUMNS)
-
-    # With a row for every page, the products meet the nested reviews where those already are.
-    numbers = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("review_count") / page_size))
-    pages = products.select(PRODUCT, F.explode(numbers).alias(PAGE))
-    pages = balanced_join(pages, products, [PRODUCT], spread_by=[PAGE])
+    pages = balanced_join(_page_keys(products, page_size), products, [PRODUCT], spread_by=[PAGE])
     return nested.join(pages, [PRODUCT, PAGE]).select(PRODUCT, PAGE, *CLEANED_COLUMNS)
 
 
+def clean_product_tables(
+    reviews: DataFrame,
+    meta: DataFrame,
+    page_size: int,
+    rules: ScoringRules = DEFAULT_RULES,
+    aliases: Mapping[str, str] = DEFAULT_ALIASES,
+) -> ProductTables:
+    """The values of `clean_products`, in a layout that is the same for products of any size."""
+    kept, products = _kept_and_products(reviews, meta, rules, aliases)
+    nested = nest_chosen_reviews(reviews, kept, page_size).drop("helpful_votes")
+    return ProductTables(
+        products.select(PRODUCT, *[name for name in CLEANED_COLUMNS if name not in REVIEW_LISTS]),
+        nested.join(_page_keys(products, page_size), [PRODUCT, PAGE], "left_semi"),
+    )
+
+
 def score_nested_products(
     products: DataFrame, as_of: datetime, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add features, outlier flags and both scores to a stored table of nested reviews.
+    """Add features, outlier flags and both scores to a table with all of a product in one row.
 
     Votes are totalled but not capped. `verified_purchases` becomes a count, and `user_rating`
     and columns ending in `_array` are dropped as working data. All else passes through.
     """
     if PAGE in products.columns:
-        featured = _with_features_across_pages(products, as_of, rules)
-    else:
-        featured = flag_product_outliers(list_features(products, as_of, rules), rules)
-    added = [*FEATURE_COLUMNS, *SCORE_COLUMNS]
-    passed = [
-        name
-        for name in products.columns
-        if name not in ("user_rating", *added) and not name.endswith("_array")
-    ]
-    return with_scores(featured, rules).select(*passed, *added)
+        raise ValueError("pages are not products; see ProductTables.from_pages")
+    return _scored(list_features(products, as_of, rules), products.columns, rules)
 
 
-def _with_features_across_pages(
-    pages: DataFrame, as_of: datetime, rules: ScoringRules
-) -> DataFrame:
-    """Unnest the narrow lists, aggregate them per product, and put the result on every page."""
+def score_product_tables(
+    cleaned: ProductTables, as_of: datetime, rules: ScoringRules = DEFAULT_RULES
+) -> ProductTables:
+    """As `score_nested_products`. Only the narrow lists are unnested, and no text is shuffled."""
     narrow = F.arrays_zip(USER, "user_rating", "date_reviewed", "verified_purchases")
-    reviews = pages.select(PRODUCT, F.inline(narrow))
-    votes = pages.where(F.col(PAGE) == 1).select(PRODUCT, "helpful_votes")
-    products = materialize(product_features(reviews, as_of, rules).join(votes, PRODUCT))
-    return balanced_join(
-        pages.drop("helpful_votes", "verified_purchases"),
-        flag_product_outliers(products, rules),
-        [PRODUCT],
-        spread_by=[PAGE],
-        hot=find_hot_keys(reviews, [PRODUCT]),
+    features = product_features(cleaned.pages.select(PRODUCT, F.inline(narrow)), as_of, rules)
+    featured = materialize(features.join(cleaned.products, PRODUCT))
+    return ProductTables(
+        _scored(featured, [*cleaned.products.columns, "verified_purchases"], rules),
+        cleaned.pages.drop("user_rating", "verified_purchases"),
+    )
+
+
+def _kept_and_products(
+    reviews: DataFrame, meta: DataFrame, rules: ScoringRules, aliases: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The places of the kept reviews, and each product's totals and clean listing."""
+    require_columns(reviews, [PRODUCT], "reviews")
+    listings = clean_meta(meta, aliases=aliases)
+    # The table has room for one list per listing, and only the first listing is kept.
+    listings = map_columns(
+        listings, ["product_features", "product_images"], lambda x, _: F.array(x)
     )
+    kept = materialize(kept_reviews(reviews, [PRODUCT, "helpful_votes"]))
+    totals = per_product(kept, **vote_aggregates()).withColumnRenamed("raw_votes", "helpful_votes")
+    products = materialize(totals.join(listings, PRODUCT))
+    return kept, cap_at_quantile(products, "helpful_votes", rules.vote_cap_quantile)
+
+
+def _page_keys(products: DataFrame, page_size: int) -> DataFrame:
+    """With a row for every page, the products meet the nested reviews where those already are."""
+    numbers = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("review_count") / page_size))
+    return products.select(PRODUCT, F.explode(numbers).alias(PAGE))
+
+
+def _scored(featured: DataFrame, given: Sequence[str], rules: ScoringRules) -> DataFrame:
+    added = [*FEATURE_COLUMNS, *SCORE_COLUMNS]
+    passed = [n for n in given if n not in ("user_rating", *added) and not n.endswith("_array")]
+    return with_scores(flag_product_outliers(featured, rules), rules).select(*passed, *added)

@@ -46,6 +46,19 @@ def nest_reviews_in_pages(spark: SparkSession, folder: str, page_size: int = 500
     return nesting.nest_chosen_reviews(raw, kept, page_size, lists)
 
 
+def prepare_for_merge(
+    spark: SparkSession, folder: str, page_size: int = 500, output: str | None = None
+) -> DataFrame:
+    """Store all reviews and all listings rolled up in pages, and return them side by side."""
+    output = output or new_folder(spark, "roll-ups")
+    review_pages = nesting.roll_up_reviews(inputs.reviews(spark, folder), page_size)
+    listing_pages = nesting.roll_up_listings(inputs.meta(spark, folder), page_size)
+    return nesting.merge_roll_ups(
+        write_table(review_pages, f"{output}/reviews"),
+        write_table(listing_pages, f"{output}/listings"),
+    )
+
+
 def validate_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine reviews with missing, impossible or dangling values; one row per broken rule."""
     quarantined = intake.validate_reviews(

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from truestars.columns import (
+    CATEGORY,
     META_RENAMES,
     META_SEQ,
     PRODUCT,
@@ -19,16 +19,16 @@ from truestars.columns import (
 from truestars.functions import json_fields
 from truestars.functions.text import strip
 from truestars.operators.ordered import with_totals_before
-from truestars.operators.skew import balanced_join, shuffle_partitions
-from truestars.sources.workspace import materialize, stage
+from truestars.operators.skew import shuffle_partitions
+from truestars.sources.workspace import stage
 
 Paths = str | Sequence[str]
 
 _LOADED, _BLANK, _UNREADABLE = "loaded", "blank", "unreadable"
-_SPLIT = ["_path", "_split_start"]
 
-# At the usual split size this covers over 100 TB, in a broadcast of some 200 MB.
-_MAX_BROADCAST_SPLITS = 1_000_000
+# Lines are numbered in runs of so many, each of which has one row in a lookup table.
+_RUN_LINES = 1 << 16
+_RUN = ["_path", "_split_start", "_run"]
 
 
 class MalformedLineError(ValueError):
@@ -37,16 +37,30 @@ class MalformedLineError(ValueError):
 
 @dataclass(frozen=True)
 class DumpSchema:
-    """The declared fields of a dump: how each is typed, and what it is called afterwards."""
+    """The declared fields of a dump: how each is typed, and what it is called afterwards.
+
+    Scoring needs only `fields`. The `descriptive` ones, and all others, are read on request.
+    """
 
     name: str
     fields: Mapping[str, Callable[[Column], Column]]
     renames: Mapping[str, str]
     order_column: str
+    descriptive: Mapping[str, Callable[[Column], Column]]
+    keeps_extras: bool = False
+    flags_image_objects: bool = False
+
+    def with_every_field(self) -> "DumpSchema":
+        """This schema with its descriptive fields, and the rest in `extra_names`, `extra_json`."""
+        return replace(self, fields={**self.fields, **self.descriptive}, keeps_extras=True)
+
+    def with_opaque_images(self, flagged: bool = False) -> "DumpSchema":
+        """This schema for dumps whose image entries may be objects rather than links.
 
-    def with_opaque_images(self) -> "DumpSchema":
-        """This schema for dumps whose image entries may be objects rather than links."""
-        return replace(self, fields={**self.fields, "images": json_fields.as_opaque_list})
+        Those are carried as JSON text. If `flagged`, the list `image_is_object` tells them apart.
+        """
+        fields = {**self.fields, "images": json_fields.as_opaque_list}
+        return replace(self, fields=fields, flags_image_objects=flagged)
 
 
 REVIEW_DUMP = DumpSchema(
@@ -59,10 +73,11 @@ REVIEW_DUMP = DumpSchema(
         "images": json_fields.as_string_list,
         "timestamp": json_fields.as_timestamp,
         "verified_purchase": json_fields.as_boolean,
-        "helpful_vote": json_fields.as_integer,
+        "helpful_vote": json_fields.as_signed_count,
     },
     REVIEW_RENAMES,
     REVIEW_SEQ,
+    {"title": json_fields.as_string},
 )
 META_DUMP = DumpSchema(
     "the metadata dump",
@@ -77,6 +92,7 @@ META_DUMP = DumpSchema(
     },
     META_RENAMES,
     META_SEQ,
+    {CATEGORY: json_fields.as_string, "description": json_fields.as_string_list},
 )
 
 
@@ -92,8 +108,14 @@ def parse_lines(lines: DataFrame, schema: DumpSchema) -> DataFrame:
         convert(record[field]).alias(schema.renames.get(field, field))
         for field, convert in schema.fields.items()
     ]
-    parsed = json_fields.parse_object(F.col("raw_line"), schema.fields)
-    return lines.withColumn("_record", parsed).select(
+    parsed = lines.withColumn("_record", json_fields.parse_object(F.col("raw_line"), schema.fields))
+    if schema.flags_image_objects:
+        typed.append(json_fields.object_flags(record["images"]).alias("image_is_object"))
+    if schema.keeps_extras:
+        extras = json_fields.other_fields(F.col("raw_line"), schema.fields)
+        parsed = parsed.withColumn("_extra", F.when(record.isNotNull(), extras))
+        typed += [F.col("_extra")[part].alias(f"extra_{part}") for part in ("names", "json")]
+    return parsed.select(
         *lines.drop("raw_line").columns,
         *typed,
         outcome.alias("_outcome"),
@@ -139,21 +161,26 @@ class Dump:
         )
         if _has_straggler(_listing(spark, paths)):
             lines = lines.hint("rebalance", "_id")
-        self._parsed = stage(parse_lines(lines, schema))
+        parsed = stage(parse_lines(lines, schema))
+        self._parsed = parsed.withColumn("_run", F.expr(f"_id div {_RUN_LINES}"))
 
     def rows(self) -> DataFrame:
-        """The typed rows, with `file_name` and their `line_no` in that file, counted from 1."""
-        return loaded(self._with_line_numbers)
-
-    def ordered_rows(self) -> DataFrame:
-        """The typed rows, numbered in the schema's order column by file path and then by line."""
-        order = [_decoded(F.col("_path")), "_split_start"]
-        splits = with_totals_before(self._splits(), [], order, {"earlier": F.col("lines")})
-        return loaded(self._numbered(splits, self._schema.order_column))
+        """The typed rows, with `file_name`, their `line_no` in it, and the schema's order column.
+
+        That numbers the rows from 1 without gaps: by file name, then by folder, then by line.
+        """
+        order = ["file_name", _decoded(F.col("_path")), "_split_start", "_run"]
+        usable = F.col("_lines") - F.array_size("_skipped")
+        runs = with_totals_before(self._runs(), [], order, {"_rows_before": usable})
+        skipped = F.array_size(F.filter("_skipped", lambda line: line < F.col("_id")))
+        position = F.col("_rows_before") + F.col("_id") - F.col("_first_id") - skipped + 1
+        fields = self._parsed.drop(*_RUN, "_id").columns
+        numbered = self._located(runs).withColumn(self._schema.order_column, position)
+        return loaded(numbered.select(self._schema.order_column, "file_name", "line_no", *fields))
 
     def unreadable_lines(self) -> DataFrame:
         """The lines to quarantine, with their file and position."""
-        return unreadable(self._with_line_numbers, self._place)
+        return unreadable(self._located(self._runs().drop("_skipped")), self._place)
 
     def require_sound(self) -> None:
         """Raise an error if a line is unreadable, or if no object has a product key field."""
@@ -170,30 +197,25 @@ class Dump:
         if names_product is False:
             raise MissingColumnsError(self._schema.name, [PRODUCT])
 
-    def _splits(self) -> DataFrame:
-        splits = self._parsed.groupBy(_SPLIT)
-        return splits.agg(F.min("_id").alias("first_id"), F.count("*").alias("lines"))
-
-    @cached_property
-    def _with_line_numbers(self) -> DataFrame:
-        in_file = Window.partitionBy("_path").orderBy("_split_start")
-        splits = self._splits().withColumns(
+    def _runs(self) -> DataFrame:
+        """Each run of consecutive lines, with the ids of those that give no row."""
+        runs = self._parsed.groupBy(_RUN).agg(
+            F.min("_id").alias("_first_id"),
+            F.count("*").alias("_lines"),
+            F.collect_list(F.when(F.col("_outcome") != _LOADED, F.col("_id"))).alias("_skipped"),
+        )
+        in_file = Window.partitionBy("_path").orderBy("_split_start", "_run")
+        return runs.withColumns(
             {
-                "earlier": F.sum("lines").over(in_file) - F.col("lines"),
+                "_lines_before": F.sum("_lines").over(in_file) - F.col("_lines"),
                 "file_name": _decoded(F.substring_index("_path", "/", -1)),
             }
         )
-        return self._numbered(splits, "line_no", "file_name")
 
-    def _numbered(self, splits: DataFrame, number: str, *carried: str) -> DataFrame:
-        shift = (F.col("earlier") + 1 - F.col("first_id")).alias("_shift")
-        lookup = materialize(splits.select(*_SPLIT, *carried, shift))
-        if lookup.count() <= _MAX_BROADCAST_SPLITS:
-            joined = self._parsed.join(F.broadcast(lookup), _SPLIT)
-        else:
-            joined = balanced_join(self._parsed, lookup, _SPLIT, spread_by=["_id"])
-        others = self._parsed.drop(*_SPLIT, "_id").columns
-        return joined.select(*carried, (F.col("_id") + F.col("_shift")).alias(number), *others)
+    def _located(self, runs: DataFrame) -> DataFrame:
+        """Spark broadcasts the runs if they are few. Otherwise their bounded size prevents skew."""
+        line_no = F.col("_lines_before") + F.col("_id") - F.col("_first_id") + 1
+        return self._parsed.join(stage(runs), _RUN).withColumn("line_no", line_no)
 
 
 def read_dump_pair(
@@ -204,7 +226,7 @@ def read_dump_pair(
     def read(paths: Paths, schema: DumpSchema) -> DataFrame:
         dump = Dump(spark, paths, schema.with_opaque_images())
         dump.require_sound()
-        return dump.ordered_rows()
+        return dump.rows()
 
     return read(review_paths, REVIEW_DUMP), read(meta_paths, META_DUMP)
 
