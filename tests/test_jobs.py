@@ -6,18 +6,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import AS_OF, listings, millis, review, reviews, write_lines
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.builders import AS_OF, listings, millis, review, reviews, table, write_lines
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from truestars import cli
 from truestars.columns import MissingColumnsError
+from truestars.insights.dashboard import brand_confidence
 from truestars.jobs import batch, incremental
 from truestars.jobs.categories import score_categories
 from truestars.jobs.history import backfill_scores
 from truestars.jobs.intake import validate_reviews
 from truestars.jobs.listing_feed import ProductTable
+from truestars.jobs.product_totals import ProductTotals
+from truestars.jobs.publishing import read_overview
+from truestars.operators.features import product_features
 from truestars.operators.listings import listed_products
 from truestars.operators.products import SCORED_COLUMNS, score_products
+from truestars.operators.reviews import typed_reviews
 from truestars.plans.statements import statement
+from truestars.rules import DEFAULT_RULES
 from truestars.sources.tables import read_table
 
 # Deliberately damaged, and made up for these tests.
@@ -49,9 +55,54 @@ def test_tables_written_as_dumps_score_like_the_tables(spark, odd_tables, tmp_pa
     scored = batch.score_dumps(
         spark, f"{tmp_path}/reviews", f"{tmp_path}/product_meta", f"{tmp_path}/out", AS_OF, 25
     )
-    assert scored.agg(F.max(F.array_size("review_text"))).first()[0] == 25
-    first_pages = scored.where("page_no = 1").select("parent_asin", *SCORED_COLUMNS)
-    assert_matches_sql(first_pages, statement("product_scores"), odd_tables)
+    pages = spark.read.parquet(f"{tmp_path}/out/scored_reviews")
+    texts = F.array_size("review_text")
+    assert pages.agg(F.max(texts)).first()[0] == 25
+    counts = scored.select("parent_asin", "review_count")
+    assert_same_rows(pages.groupBy("parent_asin").agg(F.sum(texts)), counts)
+    products = scored.select("parent_asin", *SCORED_COLUMNS)
+    assert_matches_sql(products, statement("product_scores"), odd_tables)
+
+
+def test_a_best_seller_is_one_scored_row_and_loses_no_review(spark, tmp_path):
+    lines = [line("A", f"u{n}") for n in range(25_000)] + [line("B", user) for user in "xyz"]
+    review_file = write_lines(tmp_path / "reviews.jsonl.gz", lines)
+    meta_file = write_lines(tmp_path / "meta.jsonl.gz", [{"parent_asin": key} for key in "AB"])
+    batch.score_dumps(spark, review_file, meta_file, f"{tmp_path}/out", AS_OF)
+    brands = brand_confidence(spark.read.parquet(f"{tmp_path}/out/scored"))
+    assert rows_of(brands.select("product_count", "review_count")) == [(2, 25_003)]
+    pages = spark.read.parquet(f"{tmp_path}/out/scored_reviews").orderBy("parent_asin", "page_no")
+    users = [user for (page,) in rows_of(pages.select("user_id")) for user in page]
+    assert users == [entry["user_id"] for entry in lines]
+
+
+def test_ingested_dumps_feed_the_named_queries_and_the_dashboard(spark, tmp_path):
+    said = {"rating": 2, "title": "Headline", "text": "a bad and dull thing", "helpful_vote": "0"}
+    lines = [line("A") | said, CUT_OFF_LINE, line("B") | said, line("B", "v", "") | {"rating": 5}]
+    shelves = zip("ABB", ["Hair", "Bath", "Ignored"])
+    meta = [{"parent_asin": key, "store": "acme", "main_category": name} for key, name in shelves]
+    dumps = [
+        f"--reviews={write_lines(tmp_path / 'reviews.jsonl.gz', lines)}",
+        f"--meta={write_lines(tmp_path / 'meta.jsonl.gz', meta)}",
+    ]
+    assert cli.main(["ingest", *dumps, "--image-objects", f"--output={tmp_path}/tables"]) == 0
+    first = read_table(spark, f"{tmp_path}/tables", "reviews").where("review_seq = 1")
+    assert rows_of(first.select("title", "images_link")) == [("Headline", ('{"url":"a"}',))]
+
+    def query(name):
+        assert cli.main(["query", name, f"--tables={tmp_path}/tables", f"--output={tmp_path}"]) == 0
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    scores = query("product_scores").select("parent_asin", "confidence_score")
+    assert_same_rows(scores, [("A", 1.0), ("B", 4.0)])
+    filled = query("score_histogram").where("product_count > 0 AND score_name LIKE 'conf%'")
+    assert_same_rows(filled.select("main_category", "bucket_no"), [("Hair", 2), ("Bath", 8)])
+
+    table(spark, "word string, polarity int", [("bad", -2)]).write.parquet(f"{tmp_path}/words")
+    board = f"{tmp_path}/board"
+    assert cli.main(["dashboard", *dumps, f"--lexicon={tmp_path}/words", f"--output={board}"]) == 0
+    overview = ("Acme", "Bath", 2, 2, 2.5, 0.625, 1.0, 0.5, 1.0, 2.5 / 3, [said["text"]])
+    assert_same_rows(read_overview(spark, board), [overview])
 
 
 def test_the_main_job_resumes_only_from_the_same_inputs(spark, tmp_path, monkeypatch):
@@ -59,11 +110,12 @@ def test_the_main_job_resumes_only_from_the_same_inputs(spark, tmp_path, monkeyp
     meta_file = write_lines(tmp_path / "meta.jsonl.gz", [{"parent_asin": key} for key in "AB"])
 
     def run():
-        scored = batch.score_dumps(spark, review_file, meta_file, f"{tmp_path}/out", AS_OF, None)
-        return rows_of(scored.select("parent_asin", "review_text", F.flatten("images_link")))
+        batch.score_dumps(spark, review_file, meta_file, f"{tmp_path}/out", AS_OF)
+        pages = spark.read.parquet(f"{tmp_path}/out/scored_reviews")
+        return rows_of(pages.select("parent_asin", "review_text", F.flatten("images_link")))
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(batch, "score_nested_products", stop)
+        patch.setattr(batch, "score_product_tables", stop)
         run()
     cleaned = files_in(tmp_path / "out" / "cleaned")
     assert run() == [("A", ("same",), ('{"url":"a"}',))]
@@ -161,7 +213,8 @@ def test_validation_sorts_every_row_into_one_table(spark, tmp_path):
     meta = listings(spark, "AA")
     quarantined = validate_reviews(rows, meta, str(tmp_path)).select("review_seq", "broken_rules")
     assert_same_rows(quarantined, [(2, ["unknown_product", "missing_user", "bad_rating"])])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/passed"), rows.where("review_seq = 1"))
+    passed = spark.read.parquet(f"{tmp_path}/reviews/outcome=passed")
+    assert_same_rows(passed.drop("broken_rules"), rows.where("review_seq = 1"))
     counts = dict(rows_of(spark.read.parquet(f"{tmp_path}/rule_counts")))
     assert (len(counts), counts["bad_rating"], counts["bad_time"]) == (7, 1, 0)
     with pytest.raises(MissingColumnsError, match="rating, text"):
@@ -198,6 +251,20 @@ def test_deliveries_displace_resume_and_age(spark, tmp_path, monkeypatch):
     assert_same_rows(store(later).scores(), score_products(everything, catalog, later))
 
 
+def test_totals_give_the_features_at_any_time_without_the_reviews(spark, tmp_path):
+    times = [millis(day) for day in ("2020-01-01", "2024-01-01", "2024-10-03", "2024-12-31")]
+    rows = [review(n, rating=n + 1, timestamp=at, helpful_vote=n) for n, at in enumerate(times)]
+    kept = typed_reviews(reviews(spark, [*rows, review(4, "B", None), review(5, user="v")]))
+    totals = ProductTotals(spark, str(tmp_path))
+    totals.apply(0, kept.withColumn("is_deleted", F.lit(False)))
+    totals.apply(1, kept.where("review_seq IN (0, 4, 5)").withColumn("is_deleted", F.lit(True)))
+    for as_of in (AS_OF, datetime(2025, 1, 1, 0, 0, 1)):
+        expected = product_features(kept.where("review_seq IN (1, 2, 3)"), as_of)
+        features = totals.features(1, as_of, DEFAULT_RULES)
+        assert_same_rows(features.select(expected.columns), expected)
+    assert "GreaterThanOrEqual(micros" in plan_of(features, "formatted")
+
+
 def test_the_listing_feed_may_be_merged_out_of_order_and_again(spark, odd_tables, tmp_path):
     meta, feed = (read_table(spark, odd_tables, name) for name in ("product_meta", "meta_updates"))
     interrupted = ProductTable(spark, str(tmp_path))

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table, write_lines
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from truestars.insights.audit import field_profile
 from truestars.jobs.intake import load_dump
 from truestars.sources import files
 from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, loaded, parse_lines, unreadable
-from truestars.sources.keyed_table import KeyedTable, sharing
+from truestars.sources.keyed_table import KeyedTable, sharing, summed_by
 from truestars.sources.workspace import new_folder, shared_folder, stage, temporary_stages
 
 # Deliberately damaged lines, made up for these tests.
@@ -48,6 +48,7 @@ def test_every_line_is_loaded_skipped_or_set_aside(spark):
         (REVIEW_DUMP, "text", {r'"a\né"': "a\né", "5": None, '{"a": 1}': None, "null": None}),
         (REVIEW_DUMP, "rating", {"5": 5.0, "4.5": 4.5, '" 4 "': 4.0, '"NaN"': None, "true": None}),
         (REVIEW_DUMP, "helpful_vote", {"-2": -2, '"many"': None, "1.5": None, "9" * 20: None}),
+        (REVIEW_DUMP, "helpful_vote", {'"-03"': -3, '"7"': 7, '"+7"': None, '" 7"': None}),
         (REVIEW_DUMP, "verified_purchase", {"false": False, '"true"': None, "1": None, "[]": None}),
         (REVIEW_DUMP, "images", {'["a", null]': ["a", None], "[]": [], '"a"': None, "[1]": None}),
         (
@@ -77,6 +78,26 @@ def test_the_last_of_a_repeated_name_counts(spark):
     )
 
 
+def test_all_other_fields_are_kept_exactly(spark):
+    nested = r'{"x":[1e999,0.10000000000000000001,"1|",null],"x":"|\"\\"}'
+    line = rf'{{"z": 1, "Text": "5", "title": "t", "a\"": {nested}, "": null, "z": false, "é": -0}}'
+    rows = loaded(parse(spark, REVIEW_DUMP.with_every_field(), [line, '{"text": 1}']))
+    others = rf'{{"":null,"Text":"5","a\"":{nested},"z":false,"é":-0}}'
+    assert_same_rows(
+        rows.select("title", "extra_names", "extra_json"),
+        [("t", ["", "Text", 'a"', "z", "é"], others), (None, [], "{}")],
+    )
+
+
+def test_image_objects_are_told_from_links_that_look_like_them(spark):
+    schema = REVIEW_DUMP.with_opaque_images(flagged=True)
+    rows = loaded(parse(spark, schema, ['{"images": [{"a": null}, "{}", null]}', "{}"]))
+    assert_same_rows(
+        rows.select("images_link", "image_is_object"),
+        [(['{"a":null}', "{}", None], [True, False, False]), (None, None)],
+    )
+
+
 def test_loading_keeps_file_and_position(spark, tmp_path):
     write_lines(
         tmp_path / "in" / "a b+é.jsonl.gz", [{"text": "one"}, "", "oops", '{\r"text": "four"}']
@@ -93,17 +114,16 @@ def test_loading_keeps_file_and_position(spark, tmp_path):
     )
 
 
-def test_order_survives_split_files_and_many_files(spark, tmp_path, configure, as_if_large):
+def test_order_has_no_gaps_across_splits(spark, tmp_path, configure, as_if_large, monkeypatch):
+    monkeypatch.setattr("truestars.sources.dumps._RUN_LINES", 50)
     configure("spark.sql.files.maxPartitionBytes", "2000")
     spans = {"a.jsonl.gz": range(1, 11), "b.jsonl": range(11, 601), "c.jsonl.gz": range(601, 701)}
     for name, span in spans.items():
-        write_lines(tmp_path / name, [{"helpful_vote": n} for n in span])
+        write_lines(tmp_path / name, [line for n in span for line in ("", {"helpful_vote": n})])
     dump = Dump(spark, str(tmp_path), REVIEW_DUMP)
-    in_order = dump.ordered_rows().orderBy("review_seq").select("helpful_votes")
-    assert rows_of(in_order) == list(zip(range(1, 701)))
     assert_same_rows(
-        dump.rows().select("file_name", "line_no", "helpful_votes"),
-        [(name, i, n) for name, span in spans.items() for i, n in enumerate(span, 1)],
+        dump.rows().select("file_name", "line_no", "helpful_votes", "review_seq"),
+        [(name, 2 * i, n, n) for name, span in spans.items() for i, n in enumerate(span, 1)],
     )
 
 
@@ -115,9 +135,42 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         stored.upsert(version, table(spark, "key int, value int, is_deleted boolean", changes))
         states.append(states[-1] | {key: None if gone else value for key, value, gone in changes})
     assert list(tmp_path.glob("snapshot-*"))
-    for version in (1, 3, 4):
+    for version in (3, 4):
         expected = [item for item in states[version + 1].items() if item[1] is not None]
         assert_same_rows(KeyedTable(spark, str(tmp_path), ["key"]).read(version), expected)
+    with pytest.raises(FileNotFoundError, match="expired"):
+        stored.read(1)
+
+
+def test_keyed_table_expires_its_own_folders_and_only_those(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), ["key"], summed_by(["key"]), snapshot_every=2)
+
+    one = table(spark, "key int, n long", [(0, 1)])
+    opened().upsert(0, one)
+    later_run = opened()
+    for version in (1, 2, 3, 4, 4, 5, 6):
+        later_run.upsert(version, one)
+    assert sorted(path.name for path in tmp_path.iterdir()) == [
+        "changes-00000000",
+        "changes-00000006",
+        "snapshot-00000000-00000003",
+        "snapshot-00000004-00000005",
+    ]
+    assert later_run.superseded() == [f"{tmp_path}/changes-00000000"]
+    assert rows_of(opened().read()) == [(0, 7)]
+
+
+def test_a_lookup_filters_the_history_before_any_shuffle(spark, tmp_path, as_if_large):
+    rows = spark.range(50_000).withColumn("period", F.col("id") % 100)
+    stored = KeyedTable(spark, str(tmp_path), ["id", "period"], sorted_by="period")
+    stored.upsert(0, rows)
+    wanted = rows.where("id % 1000 = 7")
+    found = stored.read(0, sharing(["id"], wanted, "period"))
+    above_scan, _, scan = plan_of(found).partition("FileScan")
+    assert "BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]
+    assert "EqualTo(period,7)" in scan
+    assert_same_rows(found, wanted)
 
 
 def test_keyed_table_ignores_a_write_that_failed(spark, tmp_path):

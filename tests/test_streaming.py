@@ -22,7 +22,6 @@ from tests.compare import assert_same_rows
 from truestars import cli
 from truestars.operators.listings import clean_meta, listed_products
 from truestars.operators.products import score_products
-from truestars.sources.keyed_table import KeyedTable
 from truestars.streaming import alerts, intake, sprees, totals
 
 NOON = datetime(2024, 6, 1, 12)
@@ -166,13 +165,12 @@ def test_a_late_review_joins_two_sittings(inbox, output):
     assert_same_rows(catch_up_after_a_crash(job), [sitting(-5, 72, 8, 4)])
 
 
-@pytest.mark.parametrize("max_disorder", [None, "30 days"])
-def test_labels_match_reviews_in_either_order(spark, inbox, tmp_path, output, max_disorder):
+def test_labels_match_reviews_in_either_order(spark, inbox, tmp_path, output):
     # The session's clocks change during this week, which must not stretch or shrink it.
     arrival = datetime(2024, 3, 8)
     deadline = arrival + timedelta(hours=168)
     labels = Inbox(spark, tmp_path / "labels", LABEL_SCHEMA)
-    job = alerts.label_mismatches(inbox.stream, labels.stream, output, max_disorder=max_disorder)
+    job = alerts.label_mismatches(inbox.stream, labels.stream, output)
     inbox.receive(review(1, rating=1, received_at=arrival))
     labels.receive((2, " Negative ", "a", arrival))
     assert job.catch_up().isEmpty()
@@ -190,20 +188,58 @@ def test_labels_match_reviews_in_either_order(spark, inbox, tmp_path, output, ma
     )
 
 
-def test_ordered_label_streams_forget_what_cannot_match(spark, inbox, tmp_path, output):
+@pytest.mark.parametrize(
+    "order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)], ids=["sorted", "reversed", "shuffled"]
+)
+def test_no_label_is_too_late(spark, inbox, tmp_path, output, order):
+    labels = Inbox(spark, tmp_path / "labels", LABEL_SCHEMA)
+    days = [datetime(1969, 6, 1) + timedelta(days=11 * n) for n in range(60)]
+    said = [(n, "negative", "a", day + timedelta(days=6)) for n, day in enumerate(days)]
+    for step, third in enumerate(order):
+        inbox.receive(*[review(n, received_at=days[n]) for n in range(20 * step, 20 * step + 20)])
+        labels.receive(*said[20 * third : 20 * third + 20], said[0])
+        found = alerts.label_mismatches(inbox.stream, labels.stream, output).catch_up()
+    assert_same_rows(found, [(n, label, at, "A", 4.0) for n, label, _, at in said])
+
+
+def test_a_sitting_of_many_months_is_extended_at_its_end(inbox, output):
+    job = sprees.reviewer_sprees(inbox.stream, output, max_gap_minutes=24 * 60)
+    daily = [review(n, f"P{n % 7}", timestamp=at(n * 24 * HOUR)) for n in range(121)]
+    inbox.receive(*daily[:-1])
+    job.catch_up()
+    inbox.receive(daily[-1])
+    assert_same_rows(job.catch_up(), [("u", NOON, NOON + timedelta(days=120), 121, 7)])
+
+
+EXPORTS = {
+    "load": ("category, user_rating", [("01", 5.0)] * 6),
+    "dedup": ("review_seq, copies", [(n, 3) for n in range(6)]),
+    "scores": ("parent_asin, review_count, unique_users", [("A", 6, 6)]),
+    "daily-counts": ("parent_asin, review_count", [(product, 6) for product in "ABC"]),
+    "brand-totals": ("*", [("Unknown Brand", 18, 0.0, 4.0, NOON)]),
+    "burst-alerts": ("parent_asin, unverified_users", [(product, 6) for product in "ABC" * 4]),
+    "sprees": ("user_id, product_count", [(f"u{n}", 3) for n in range(6)]),
+    "label-mismatches": ("*", [(1, "negative", NOON, "A", 4.0)]),
+}
+
+
+@pytest.mark.parametrize("job", EXPORTS)
+def test_each_command_line_stream_can_be_read_from_its_folder(spark, tmp_path, output, job):
+    if job == "load":
+        inbox = Inbox(spark, tmp_path / "in", "category string, raw_line string")
+        rows = [("01", json.dumps({"rating": 5}))] * 6
+    else:
+        inbox = Inbox(spark, tmp_path / "in")
+        alike = {"text": "same", "verified_purchase": False, "received_at": NOON}
+        rows = [review(n, "ABC"[n // 6], f"u{n % 6}", **alike) for n in range(18)]
+    inbox.receive(*rows[4:])
+    inbox.receive(*rows[:4])
     labels = Inbox(spark, tmp_path / "labels", LABEL_SCHEMA)
-    months = [datetime(2024, month, 1) for month in range(1, 13)]
-    inbox.receive(*[review(n, received_at=month) for n, month in enumerate(months)])
-    labels.receive(*[(n, "negative", "a", month) for n, month in enumerate(months)])
-    job = alerts.label_mismatches(inbox.stream, labels.stream, output, max_disorder="1 day")
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-    assert job.result().count() == 12
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 3
-
-
-def test_the_command_line_runs_a_stream(spark, inbox, output):
-    inbox.receive(review(1), review(2))
-    assert cli.main(["stream", "daily-counts", "--input", inbox.path, "--output", output]) == 0
-    days = KeyedTable(spark, f"{output}/table", ["parent_asin", "review_day"]).read()
-    assert_same_rows(days.select("review_count"), [(2,)])
+    labels.receive((1, "negative", "a", NOON))
+    listings(spark, "ABC").write.parquet(f"{tmp_path}/meta")
+
+    inputs = [f"--input={inbox.path}", f"--labels={labels.path}", f"--meta={tmp_path}/meta"]
+    assert cli.main(["stream", job, *inputs, f"--output={output}", "--files-per-batch=1"]) == 0
+    assert cli.main(["export", job, f"--input={output}", f"--output={tmp_path}"]) == 0
+    shown, expected = EXPORTS[job]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/{job}").select(shown.split(", ")), expected)

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from truestars.columns import BRAND, MissingColumnsError
-from truestars.jobs import batch, categories, incremental, intake
+from truestars.jobs import batch, categories, incremental, intake, publishing
 from truestars.operators.listings import clean_meta, listed_products
 from truestars.plans.index import named_queries
 from truestars.session import build_session
@@ -26,14 +26,24 @@ _DUMPS = {"reviews": REVIEW_DUMP, "meta": META_DUMP}
 
 # The streaming jobs that need nothing but their stream and a folder.
 _PLAIN_STREAMS = {
-    "load": stream_intake.load_reviews,
     "dedup": stream_intake.dedup_reviews,
     "daily-counts": totals.daily_review_counts,
     "burst-alerts": alerts.burst_alerts,
     "sprees": sprees.reviewer_sprees,
 }
-# The others, with the option that names their second input.
+# Those with a second input, and the option that names it.
 _SECOND_INPUTS = {"scores": "meta", "brand-totals": "meta", "label-mismatches": "labels"}
+# How the folder of each stream is read. The scores of `refresh` are read like those of the stream.
+_READERS = {
+    "load": stream_intake.read_loaded_reviews,
+    "dedup": stream_intake.read_deduplicated_reviews,
+    "daily-counts": totals.read_daily_review_counts,
+    "burst-alerts": alerts.read_burst_alerts,
+    "sprees": sprees.read_reviewer_sprees,
+    "scores": incremental.read_scores,
+    "brand-totals": totals.read_brand_totals,
+    "label-mismatches": alerts.read_label_mismatches,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_stages(spark):
             args.run(spark, args)
-    except (AnalysisException, MalformedLineError, MissingColumnsError) as error:
+    except (AnalysisException, FileNotFoundError, MalformedLineError, MissingColumnsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -66,8 +76,7 @@ def _as_of(args: Namespace) -> datetime:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Clean and score JSON Lines dumps into OUTPUT/cleaned and OUTPUT/scored."""
-    page_size = args.page_size or None
-    batch.score_dumps(spark, args.reviews, args.meta, args.output, _as_of(args), page_size)
+    batch.score_dumps(spark, args.reviews, args.meta, args.output, _as_of(args), args.page_size)
 
 
 def _rescore(spark: SparkSession, args: Namespace) -> None:
@@ -84,7 +93,19 @@ def _score_categories(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load dumps into OUTPUT/table, with unreadable lines in OUTPUT/quarantine."""
-    intake.load_dump(spark, args.input, _DUMPS[args.kind], args.output)
+    schema = intake.complete_schema(_DUMPS[args.kind], args.image_objects)
+    intake.load_dump(spark, args.input, schema, args.output)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load both kinds of dump into OUTPUT, as the folder of tables that named queries read."""
+    intake.ingest_dumps(spark, args.reviews, args.meta, args.output, args.image_objects)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Load dumps, and publish product scores, brand tables and example reviews in OUTPUT."""
+    lexicon = spark.read.parquet(args.lexicon)
+    publishing.publish_dashboard(spark, args.reviews, args.meta, lexicon, args.output, _as_of(args))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -111,12 +132,20 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = totals.brand_totals(stream, brands, args.output)
     elif args.job == "label-mismatches":
         job = alerts.label_mismatches(stream, arriving(args.labels), args.output)
+    elif args.job == "load":
+        schema = intake.complete_schema(REVIEW_DUMP, args.image_objects)
+        job = stream_intake.load_reviews(stream, args.output, schema)
     else:
         job = _PLAIN_STREAMS[args.job](stream, args.output)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(**trigger).awaitTermination()
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows in the folder of a stream, or of refresh, to OUTPUT/JOB."""
+    write_table(_READERS[args.job](spark, args.input), f"{args.output}/{args.job}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of Parquet tables, and write OUTPUT/NAME."""
     query = named_queries()[args.name]
@@ -139,13 +168,17 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     score = command("score", _score)
-    score.add_argument("--reviews", nargs="+", required=True, help="review files or folders")
-    score.add_argument("--meta", nargs="+", required=True, help="metadata files or folders")
+    ingest = command("ingest", _ingest, timed=False)
+    dashboard = command("dashboard", _dashboard)
+    for reader in (score, ingest, dashboard):
+        reader.add_argument("--reviews", nargs="+", required=True, help="review files or folders")
+        reader.add_argument("--meta", nargs="+", required=True, help="metadata files or folders")
+    dashboard.add_argument("--lexicon", required=True, help="the Parquet table of word polarities")
     score.add_argument(
         "--page-size",
         type=int,
         default=batch.DEFAULT_PAGE_SIZE,
-        help="the most reviews in one row; 0 keeps every product in one row",
+        help="the most reviews in one row of the review tables",
     )
 
     rescore = command("rescore", _rescore)
@@ -166,13 +199,21 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--meta", required=True, help="the Parquet table of listings")
 
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_SECOND_INPUTS])
+    stream.add_argument("job", choices=_READERS)
     stream.add_argument("--input", required=True, help="the folder in which files arrive")
     stream.add_argument("--meta", help="the Parquet table of listings")
     stream.add_argument("--labels", help="the folder in which sentiment labels arrive")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    for loader in (load, ingest, stream):
+        hint = "when loading, carry image entries that are objects, as JSON text"
+        loader.add_argument("--image-objects", action="store_true", help=hint)
+
+    export = command("export", _export, timed=False)
+    export.add_argument("job", choices=_READERS)
+    export.add_argument("--input", required=True, help="the output folder of that job")
+
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--tables", required=True, help="the folder that holds reviews.parquet")

@@ -1,20 +1,20 @@
 """Keep all product scores current as deliveries of reviews arrive.
 
-A delivery is read once. Only the products that it touches have their features recomputed, from
-the stored kept reviews, which hold no text. The vote cap and the outlier flags depend on every
-product, so those are then redone on the narrow feature table.
+A delivery is read once, and compared with the stored kept reviews of the same users and texts.
+What it adds and displaces changes running totals per product. The vote cap and the outlier flags
+depend on every product, so those are then redone on the narrow totals.
 """
 
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, REVIEW_SEQ, USER
-from truestars.functions.times import epoch_micros
-from truestars.operators.features import FEATURE_INPUTS, product_features
+from truestars.jobs.product_totals import ProductTotals
+from truestars.operators.features import FEATURE_INPUTS
 from truestars.operators.products import score_features
 from truestars.operators.reviews import TEXT_DIGEST, kept_reviews
 from truestars.rules import DEFAULT_RULES, ScoringRules
@@ -26,48 +26,54 @@ _DUPLICATE_KEY = [TEXT_DIGEST, USER]
 
 
 class Delivery(NamedTuple):
-    """An applied delivery. `basis` names the settings that its stored features depend on."""
+    """An applied delivery."""
 
     version: int
-    basis: str
     name: str
 
 
+def applied_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
+    """The deliveries that the score store in `folder` holds, oldest first."""
+    paths = files.matching(spark, f"{folder}/deliveries/[0-9]*")
+    records = (path.rpartition("/")[2].split("_", 1) for path in paths)
+    return sorted(Delivery(int(version), unquote(name)) for version, name in records)
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores of the store in `folder`, after its last applied delivery."""
+    last = len(applied_deliveries(spark, folder)) - 1
+    return KeyedTable(spark, f"{folder}/scores", [PRODUCT]).read(last)
+
+
 class ScoreStore:
-    """Kept reviews, features and scores under one folder, and a record of what is applied.
+    """Kept reviews, totals and scores under one folder, and a record of what is applied.
 
     A delivery counts once its record exists, which is written last. A run that stops earlier
     leaves the previous scores readable, and its partial work is overwritten by the next run.
+    Only the scores depend on `as_of` and `rules`, so those may differ from run to run.
     """
 
     def __init__(
         self, folder: str, catalog: DataFrame, as_of: datetime, rules: ScoringRules = DEFAULT_RULES
     ):
         self._spark = catalog.sparkSession
+        self._folder = folder
         self._catalog = stage(catalog)
         self._as_of = as_of
         self._rules = rules
-        self._basis = f"{epoch_micros(as_of)}+{rules.recent_days}+{rules.velocity_period_days}"
-        self._records = f"{folder}/deliveries"
-        self._kept = KeyedTable(self._spark, f"{folder}/kept_reviews", [REVIEW_SEQ])
-        self._features = KeyedTable(self._spark, f"{folder}/features", [PRODUCT])
+        # Dumps that were loaded separately each count from 1, so a position alone is no key.
+        kept_key = [REVIEW_SEQ, *_DUPLICATE_KEY]
+        self._kept = KeyedTable(self._spark, f"{folder}/kept_reviews", kept_key)
+        self._totals = ProductTotals(self._spark, f"{folder}/totals")
         self._scores = KeyedTable(self._spark, f"{folder}/scores", [PRODUCT])
 
-    def deliveries(self) -> list[Delivery]:
-        """The deliveries applied so far, oldest first."""
-        paths = files.matching(self._spark, f"{self._records}/[0-9]*")
-        records = (path.rpartition("/")[2].split("_", 2) for path in paths)
-        return sorted(
-            Delivery(int(version), basis, unquote(name)) for version, basis, name in records
-        )
-
     def scores(self) -> DataFrame:
         """The scores after the last applied delivery."""
-        return self._scores.read(len(self.deliveries()) - 1)
+        return read_scores(self._spark, self._folder)
 
     def apply(self, name: str, reviews: DataFrame) -> bool:
         """Merge raw `reviews` and rescore. Returns False if `name` was applied before."""
-        done = self.deliveries()
+        done = applied_deliveries(self._spark, self._folder)
         if any(delivery.name == name for delivery in done):
             return False
         version = len(done)
@@ -78,28 +84,12 @@ class ScoreStore:
                 changes = self._against_stored(stage(incoming), version - 1)
             else:
                 changes = incoming.withColumn(DELETED, F.lit(False))
-            changes = self._kept.upsert(version, changes)
-
-        # A new as-of time ages every product, touched or not.
-        if done and done[-1].basis == self._basis:
-            self._update_features(version, changes.select(PRODUCT).dropna().distinct())
-        else:
-            self._features.replace(version, self._features_of(self._kept.read(version)))
-
-        scored = score_features(self._features.read(version), self._catalog, self._rules)
-        self._scores.replace(version, scored)
-        record = f"{version:08d}_{self._basis}_{quote(name, safe='')}"
-        files.touch(self._spark, f"{self._records}/{record}")
-        return True
+            self._totals.apply(version, self._kept.upsert(version, changes))
 
-    def _features_of(self, kept: DataFrame) -> DataFrame:
-        return product_features(kept, self._as_of, self._rules)
-
-    def _update_features(self, version: int, touched: DataFrame) -> None:
-        """Recompute the `touched` products, and delete those that have no review left."""
-        features = self._features_of(self._kept.read(version, sharing([PRODUCT], touched)))
-        changes = touched.join(features, PRODUCT, "left")
-        self._features.upsert(version, changes.withColumn(DELETED, F.isnull("review_count")))
+        features = self._totals.features(version, self._as_of, self._rules)
+        self._scores.replace(version, score_features(features, self._catalog, self._rules))
+        files.touch(self._spark, f"{self._folder}/deliveries/{version:08d}_{quote(name, safe='')}")
+        return True
 
     def _against_stored(self, incoming: DataFrame, version: int) -> DataFrame:
         """The incoming reviews that are first of their kind, and those that they displace."""

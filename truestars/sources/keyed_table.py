@@ -2,12 +2,17 @@
 
 Each numbered version writes only its changed rows, to a folder of its own, so an upsert costs
 as much as its batch and repeating it replaces the same folder. A reader merges the complete
-folders by key. Every so often they are merged into a snapshot, which keeps reads short. Nothing
-is ever deleted here; folders older than the newest snapshot may be expired by their owner.
+folders by key. Every 16 versions are merged into a snapshot, every 16 of those into a larger one,
+and so on. Reads therefore stay short, and a row is rewritten only a few times in a table's life.
+
+A table removes the folders that it wrote itself as soon as a snapshot holds them. It leaves those
+of earlier runs alone, and `superseded` lists them for their owner.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +24,10 @@ from truestars.sources.tables import COMPLETE_MARK, write_table
 DELETED = "is_deleted"
 
 _VERSION = "_version"
-_FOLDER = re.compile(rf"/(changes|snapshot)-(\d+)/{COMPLETE_MARK}$")
+_FOLDER = re.compile(rf"/(changes-(\d+)|snapshot-(?:(\d+)-)?(\d+))/{COMPLETE_MARK}$")
+
+# A Bloom filter of so many 64-bit words passes under 1% of other keys when it holds 20 million.
+_FILTER_WORDS = 1 << 22
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -34,11 +42,30 @@ def latest_by(order: Column | str, keys: Sequence[str]) -> Transformation:
     return merge
 
 
+def summed_by(keys: Sequence[str]) -> Transformation:
+    """A merge rule that adds up all other columns for each key."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in rows.drop(*keys).columns]
+    )
+
+
+class _Folder(NamedTuple):
+    """A complete folder, and the versions whose rows it holds."""
+
+    first: int
+    last: int
+    name: str
+
+    def holds(self, other: "_Folder") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
+
+
 class KeyedTable:
-    """A table with one row per value of `keys`.
+    """A table with one row per value of `keys`, whose versions count up from 0.
 
     By default the latest upsert of a key wins. A `merge` of your own reduces any mix of stored
-    and new rows to one per key instead, for instance by adding up counts.
+    and new rows to one per key instead, for instance by adding up counts. Files are sorted by
+    the key `sorted_by`, if one is given, so that a filter on it skips most of them.
     """
 
     def __init__(
@@ -48,21 +75,26 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Transformation | None = None,
         snapshot_every: int = 16,
+        sorted_by: str | None = None,
     ):
+        if snapshot_every < 2:
+            raise ValueError("a snapshot must merge at least two folders")
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._is_versioned = merge is None
         self._merge = merge or latest_by(_VERSION, keys)
         self._snapshot_every = snapshot_every
+        self._sorted_by = sorted_by
         self._schema = None
+        self._written: set[str] = set()
 
     def last_version(self) -> int | None:
         """The highest version that is completely written."""
-        return max((version for version, _ in self._current_folders(None)), default=None)
+        return max((folder.last for folder in self._folders()), default=None)
 
     def read(self, version: int | None = None, scope: Transformation | None = None) -> DataFrame:
-        """The table as of `version`, by default the last.
+        """The table as of `version`, by default the last. Older ones last until a snapshot.
 
         `scope` selects rows before they are merged, and must take all or none of a key's rows.
         """
@@ -73,12 +105,10 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Store `rows`, one per key, as `version`, and return them as stored."""
-        earlier = self._current_folders(version - 1)
-        if len(earlier) > self._snapshot_every:
-            write_table(self._merged(earlier), self._folder(earlier[-1][0], "snapshot"))
+        self._take_snapshot_before(version)
         if self._is_versioned:
             rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        stored = write_table(rows, self._folder(version, "changes"))
+        stored = self._write(rows, f"changes-{version:08d}")
         self._schema = stored.schema
         return stored.drop(_VERSION)
 
@@ -87,6 +117,7 @@ class KeyedTable:
 
         The keys must not be null.
         """
+        self._take_snapshot_before(version)
         if not self._current_folders(version - 1):
             self.upsert(version, rows.withColumn(DELETED, F.lit(False)))
             return
@@ -97,34 +128,80 @@ class KeyedTable:
         flat = changed.select(*self._keys, "_new.*", F.col("_new").isNull().alias(DELETED))
         self.upsert(version, flat.select(*rows.columns, DELETED))
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self._path}/{kind}-{version:08d}"
-
-    def _current_folders(self, up_to: int | None) -> list[tuple[int, str]]:
-        """The newest complete snapshot up to a version, and the complete changes after it."""
+    def superseded(self) -> list[str]:
+        """The folders that a complete snapshot has made needless."""
+        needless = set(self._folders()) - set(self._current_folders(None))
+        return [f"{self._path}/{folder.name}" for folder in sorted(needless)]
+
+    def _take_snapshot_before(self, version: int) -> None:
+        """Earlier versions are final once this one is begun, so only those are merged."""
+        span = 1
+        while version and version % (span * self._snapshot_every) == 0:
+            span *= self._snapshot_every
+        if span == 1:
+            return
+        parts = [f for f in self._current_folders(version - 1) if f.last >= version - span]
+        if len(parts) > 1:
+            self._write(self._merged(parts), f"snapshot-{parts[0].first:08d}-{version - 1:08d}")
+            for own_folder in self._written.intersection(self.superseded()):
+                file_system, path = files.resolve(self._spark, own_folder)
+                file_system.delete(path, True)
+                self._written.remove(own_folder)
+
+    def _write(self, rows: DataFrame, name: str) -> DataFrame:
+        path = f"{self._path}/{name}"
+        in_order = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
+        stored = write_table(in_order, path)
+        self._written.add(path)
+        return stored
+
+    def _folders(self) -> list[_Folder]:
         marks = map(_FOLDER.search, files.matching(self._spark, f"{self._path}/*/{COMPLETE_MARK}"))
-        folders = sorted((int(mark[2]), mark[1]) for mark in marks if mark)
-        folders = [folder for folder in folders if up_to is None or folder[0] <= up_to]
-        start = max((i for i, (_, kind) in enumerate(folders) if kind == "snapshot"), default=0)
-        return folders[start:]
-
-    def _merged(
-        self, folders: list[tuple[int, str]], scope: Transformation | None = None
-    ) -> DataFrame:
+        return [_Folder(int(m[2] or m[3] or 0), int(m[2] or m[4]), m[1]) for m in marks if m]
+
+    def _current_folders(self, up_to: int | None) -> list[_Folder]:
+        """The fewest complete folders that hold all versions up to one, oldest first."""
+        folders = self._folders()
+        usable = [folder for folder in folders if up_to is None or folder.last <= up_to]
+        chosen: list[_Folder] = []
+        for folder in sorted(usable, key=lambda folder: (folder.first, -folder.last)):
+            if not (chosen and chosen[-1].holds(folder)):
+                chosen.append(folder)
+        if up_to is not None and any(f.first <= up_to < f.last for f in folders):
+            if sum(folder.last - folder.first + 1 for folder in chosen) <= up_to:
+                raise FileNotFoundError(f"version {up_to} of {self._path} has expired")
+        return chosen
+
+    def _merged(self, folders: list[_Folder], scope: Transformation | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(*[self._folder(*folder) for folder in folders])
+        rows = reader.parquet(*[f"{self._path}/{folder.name}" for folder in folders])
         rows = scope(rows) if scope else rows
         return self._merge(rows) if len(folders) > 1 else rows
 
 
-def sharing(keys: Sequence[str], other: DataFrame) -> Transformation:
+def sharing(keys: Sequence[str], other: DataFrame, period: str | None = None) -> Transformation:
     """A scope of the rows whose `keys` occur in `other`; nulls equal each other.
 
-    Spark broadcasts the keys if they are few. Otherwise both sides are shuffled afresh, and
-    adaptive execution splits any hot key.
+    A Bloom filter of the keys, whose size is fixed, discards nearly all other rows where they are
+    read, so the stored history is not shuffled however many keys there are. `period` names a key
+    with few values, such as a month. Those are pushed into the scan, which then skips the rest.
     """
     wanted = other.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()
     same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
-    return lambda rows: rows.join(wanted, same, "left_semi")
+    periods = [row[0] for row in other.select(period).distinct().collect()] if period else []
+
+    key_hash = F.xxhash64(*[F.col(key).cast(other.schema[key].dataType) for key in keys])
+    word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
+    places = [F.shiftrightunsigned(key_hash, shift).bitwiseAND(63) for shift in (40, 46, 52, 58)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+
+    def scope(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col(period).isin(periods)) if period else rows
+        return rows.join(F.broadcast(words), may_occur, "left_semi").join(wanted, same, "left_semi")
+
+    return scope

@@ -1,6 +1,10 @@
-"""Alerts on bursts of unverified reviewers, and on labels that contradict a rating."""
+"""Alerts on bursts of unverified reviewers, and on labels that contradict a rating.
 
-from pyspark.sql import DataFrame
+Both jobs remember what they have seen in tables sorted by time instead of in Spark's state store.
+So no row is ever too late, and a batch reads only the periods that it touches.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, REVIEW_SEQ, USER
@@ -14,9 +18,14 @@ from truestars.insights.sentiment import (
     contradicts,
 )
 from truestars.operators.reviews import typed_reviews
-from truestars.sources.keyed_table import DELETED
-from truestars.sources.tables import read_back
-from truestars.streaming.job import StreamJob, append_batch, upsert_job
+from truestars.sources.keyed_table import KeyedTable, sharing
+from truestars.sources.workspace import stage
+from truestars.streaming.job import PERIOD, StreamJob, append_batch, period_of, result_table
+
+_ALERT_KEY = [PRODUCT, "window_start"]
+_MISMATCH_SCHEMA = (
+    f"{REVIEW_SEQ} long, label string, labeled_at timestamp, {PRODUCT} string, rating double"
+)
 
 
 def burst_alerts(
@@ -28,74 +37,111 @@ def burst_alerts(
 ) -> StreamJob:
     """Sliding windows in which most of a product's reviewers, and enough of them, are unverified.
 
-    A stream cannot count distinct users directly. Each user is therefore let through once per
-    window as present and once as unverified, and those rows are counted. An alert that later
-    rows make untrue is deleted from the table.
+    One row is stored per product, step of time and user. The windows that a batch touches are
+    counted again from those, and an alert that has become untrue is deleted from the table.
     """
-    length, step = f"{step_hours * steps_per_window} hours", f"{step_hours} hours"
-    window = F.window("date_reviewed", length, step)
-    roles = F.when(F.col("verified_purchases"), F.lit([False])).otherwise(F.lit([False, True]))
-    unverified = F.col("unverified_users")
-    windows = (
+    spark, step, reach = reviews.sparkSession, step_hours * HOUR_MS, steps_per_window - 1
+    slot = F.floor(F.unix_millis("date_reviewed") / step)
+    rows = (
         typed_reviews(reviews)
         .dropna(subset=[PRODUCT, USER, "date_reviewed"])
-        .withColumn("as_unverified", F.explode(roles))
-        .select(PRODUCT, window["start"].alias("window_start"), USER, "as_unverified")
-        .dropDuplicates()
-        .groupBy(PRODUCT, "window_start")
-        .agg(
-            F.count_if(~F.col("as_unverified")).alias("user_count"),
-            F.count_if("as_unverified").alias("unverified_users"),
-        )
-        # This count never falls, so a window below the minimum has no alert to withdraw.
-        .where(unverified >= min_unverified)
-        .withColumn(DELETED, unverified * 2 <= F.col("user_count"))
+        .withColumns({"slot": slot, PERIOD: period_of(slot * step)})
+        .withColumn("unverified", ~F.col("verified_purchases").eqNullSafe(True))
     )
-    return upsert_job(windows, [PRODUCT, "window_start"], folder)
+    key = [PERIOD, PRODUCT, "slot", USER]
+
+    def merged(visits: DataFrame) -> DataFrame:
+        return visits.groupBy(key).agg(F.bool_or("unverified").alias("unverified"))
+
+    def slots(before: int, after: int) -> Column:
+        return F.explode(F.sequence(F.col("slot") - before, F.col("slot") + after))
+
+    def in_windows(visits: DataFrame) -> DataFrame:
+        opened = visits.withColumn("opening", slots(reach, 0))
+        return opened.withColumn("window_start", F.timestamp_millis(F.col("opening") * step))
+
+    presence = KeyedTable(spark, f"{folder}/presence", key, merged, sorted_by=PERIOD)
+    alerts = result_table(spark, folder, _ALERT_KEY)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        touched = presence.upsert(batch_id, merged(batch)).select(PRODUCT, "slot").distinct()
+        nearby = touched.withColumn("slot", slots(reach, reach))
+        nearby = nearby.withColumn(PERIOD, period_of(F.col("slot") * step))
+        visits = presence.read(batch_id, sharing([PRODUCT, "slot"], nearby, PERIOD))
+        windows = (
+            in_windows(visits)
+            .groupBy(*_ALERT_KEY, USER)
+            .agg(F.bool_or("unverified").alias("unverified"))
+            .groupBy(_ALERT_KEY)
+            .agg(F.count("*"), F.count_if("unverified"))
+            .toDF(*_ALERT_KEY, "user_count", "unverified_users")
+        )
+        unverified = F.col("unverified_users")
+        is_alert = (unverified >= min_unverified) & (unverified * 2 > F.col("user_count"))
+        changed = sharing(_ALERT_KEY, in_windows(touched))
+        alerts.replace(batch_id, changed(windows.where(is_alert)), changed)
+
+    return StreamJob(rows.select(*key, "unverified"), folder, store, read_burst_alerts)
+
+
+def read_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current alerts in the folder of a `burst_alerts` job."""
+    return result_table(spark, folder, _ALERT_KEY).read()
 
 
 def label_mismatches(
-    reviews: DataFrame,
-    labels: DataFrame,
-    folder: str,
-    within_hours: int = 168,
-    max_disorder: str | None = None,
+    reviews: DataFrame, labels: DataFrame, folder: str, within_hours: int = 168
 ) -> StreamJob:
     """Append each label that contradicts its review's rating and was given soon after its arrival.
 
-    Either side may come first. By default both are remembered for ever, so any order of arrival
-    gives the whole result. If each stream is known to be in time order to within `max_disorder`,
-    such as `"1 day"`, passing that lets Spark forget the rows that can no longer match.
+    Either side may come first, by any length of time. Both are stored as candidates with the
+    batch in which they were first seen, and a mismatch is appended by the batch that completes it.
     """
-
-    def clocked(rows: DataFrame, time: str, clock: str) -> DataFrame:
-        # A watermark starts in 1970, and would drop anything dated earlier as late.
-        rows = rows.withColumn(clock, F.greatest(time, F.timestamp_seconds(F.lit(1))))
-        return rows.withWatermark(clock, max_disorder) if max_disorder else rows
-
-    rated = reviews.select(REVIEW_SEQ, PRODUCT, "rating", "received_at")
-    said = labels.select(
-        F.col(REVIEW_SEQ).alias("labeled_seq"), clean_label("label").alias("label"), "labeled_at"
+    spark, reach = reviews.sparkSession, within_hours * HOUR_MS
+    rated = reviews.select(
+        REVIEW_SEQ, F.col("received_at").alias("at"), PRODUCT, F.col("rating").cast("double")
     )
-    # Rows that can never be part of a mismatch stay out of the join's state.
-    rated = clocked(rated.where(finite("rating") != NEUTRAL_RATING), "received_at", "review_clock")
-    said = clocked(said.where(F.col("label").isin(POSITIVE, NEGATIVE)), "labeled_at", "label_clock")
-
-    wait = F.unix_micros("labeled_at") - F.unix_micros("received_at")
-    # Spark evicts state by this bound. It has a day to spare, as intervals follow local clocks.
-    horizon = F.col("review_clock") + F.expr(f"INTERVAL {within_hours + 24} HOURS")
-    matches = rated.join(
-        said.dropDuplicates(),
-        (F.col(REVIEW_SEQ) == F.col("labeled_seq"))
-        & F.col("label_clock").between(F.col("review_clock"), horizon)
-        & wait.between(0, within_hours * HOUR_MS * 1000)
-        & contradicts(F.col("label"), F.col("rating")),
+    said = labels.select(
+        REVIEW_SEQ, F.col("labeled_at").alias("at"), clean_label("label").alias("label")
     )
-    mismatches = matches.select(REVIEW_SEQ, "label", "labeled_at", PRODUCT, "rating")
-    table = f"{folder}/table"
-    return StreamJob(
-        mismatches,
-        folder,
-        lambda batch, batch_id: append_batch(batch, table, batch_id),
-        lambda: read_back(mismatches, table),
+    # Rows that can never be part of a mismatch are not stored.
+    rows = rated.where(finite("rating") != NEUTRAL_RATING).unionByName(
+        said.where(F.col("label").isin(POSITIVE, NEGATIVE)), allowMissingColumns=True
     )
+    at = F.unix_millis("at")
+    rows = rows.dropna(subset=[REVIEW_SEQ, "at"]).withColumn(PERIOD, period_of(at))
+
+    def first_seen(seen: DataFrame) -> DataFrame:
+        return seen.groupBy(rows.columns).agg(F.min("batch").alias("batch"))
+
+    path = f"{folder}/candidates"
+    candidates = KeyedTable(spark, path, rows.columns, first_seen, sorted_by=PERIOD)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("long")
+        new = candidates.upsert(batch_id, first_seen(batch.withColumn("batch", number)))
+        periods = F.explode(F.sequence(period_of(at - reach), period_of(at + reach)))
+        scope = sharing([REVIEW_SEQ], new.withColumn(PERIOD, periods), PERIOD)
+        related = stage(candidates.read(batch_id, scope))
+        review, label = related.where(F.isnull("label")).alias("review"), related.alias("said")
+        wait = F.unix_micros("said.at") - F.unix_micros("review.at")
+        mismatches = review.join(label, REVIEW_SEQ).where(
+            contradicts(F.col("said.label"), F.col("review.rating"))
+            & wait.between(0, reach * 1000)
+            & (F.greatest("said.batch", "review.batch") == number)
+        )
+        found = mismatches.select(
+            F.col(REVIEW_SEQ).cast("long"),
+            "said.label",
+            F.col("said.at").alias("labeled_at"),
+            f"review.{PRODUCT}",
+            "review.rating",
+        )
+        append_batch(found, f"{folder}/table", batch_id)
+
+    return StreamJob(rows, folder, store, read_label_mismatches)
+
+
+def read_label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """All mismatches so far in the folder of a `label_mismatches` job."""
+    return spark.read.schema(_MISMATCH_SCHEMA).parquet(f"{folder}/table").drop("batch_id")

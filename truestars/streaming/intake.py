@@ -2,26 +2,28 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truestars.columns import DUMP_CATEGORY, PRODUCT, REVIEW_SEQ, USER
-from truestars.jobs.incremental import ScoreStore
+from truestars.jobs.incremental import ScoreStore, read_scores
 from truestars.operators.dedup import keep_first
 from truestars.operators.reviews import TEXT_DIGEST, typed_reviews, with_dedup_key
 from truestars.rules import DEFAULT_RULES, ScoringRules
-from truestars.sources.dumps import REVIEW_DUMP, loaded, parse_lines, unreadable
+from truestars.sources.dumps import REVIEW_DUMP, DumpSchema, loaded, parse_lines, unreadable
 from truestars.sources.keyed_table import KeyedTable
 from truestars.sources.tables import cached, read_back
 from truestars.streaming.job import StreamJob, append_batch
 
+_DUPLICATE_KEY = [TEXT_DIGEST, USER]
 
-def load_reviews(lines: DataFrame, folder: str) -> StreamJob:
+
+def load_reviews(lines: DataFrame, folder: str, schema: DumpSchema = REVIEW_DUMP) -> StreamJob:
     """Append typed rows to `<folder>/table`, by category, and bad lines to `<folder>/quarantine`.
 
     `lines` has `raw_line` and `category`; its other columns pass through.
     """
-    parsed = parse_lines(lines, REVIEW_DUMP)
+    parsed = parse_lines(lines, schema)
     table, folders = f"{folder}/table", [DUMP_CATEGORY]
     place = lines.drop("raw_line").columns
 
@@ -30,7 +32,15 @@ def load_reviews(lines: DataFrame, folder: str) -> StreamJob:
             append_batch(loaded(batch), table, batch_id, folders)
             append_batch(unreadable(batch, place), f"{folder}/quarantine", batch_id)
 
-    return StreamJob(parsed, folder, store, lambda: read_back(loaded(parsed), table, folders))
+    return StreamJob(parsed, folder, store, lambda *_: read_back(loaded(parsed), table, folders))
+
+
+def read_loaded_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows so far in the folder of a `load_reviews` job, once it has loaded any."""
+    # Left to itself, Spark would read a category such as "01" as a number.
+    in_files = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/table")
+    shape = in_files.withColumn(DUMP_CATEGORY, F.lit(None).cast("string"))
+    return read_back(shape, f"{folder}/table", [DUMP_CATEGORY])
 
 
 def dedup_reviews(reviews: DataFrame, folder: str) -> StreamJob:
@@ -39,20 +49,20 @@ def dedup_reviews(reviews: DataFrame, folder: str) -> StreamJob:
     Repeats must be recognized for ever, so the table itself is the memory: holding every text in
     Spark's state store as well would double the storage for nothing.
     """
-    keyed, group = with_dedup_key(typed_reviews(reviews))
+    keyed, _ = with_dedup_key(typed_reviews(reviews))
     copies = F.lit(1).cast("long").alias("copies")
     rows = keyed.select(REVIEW_SEQ, PRODUCT, USER, "review_text", copies, TEXT_DIGEST)
+    table = _survivor_table(reviews.sparkSession, folder)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch_id, _survivors(batch))
 
-    def survivors(candidates: DataFrame) -> DataFrame:
-        return keep_first(candidates, REVIEW_SEQ, group, copies=F.sum("copies"))
+    return StreamJob(rows, folder, store, read_deduplicated_reviews)
 
-    table = KeyedTable(reviews.sparkSession, f"{folder}/table", group, survivors)
-    return StreamJob(
-        rows,
-        folder,
-        lambda batch, batch_id: table.upsert(batch_id, survivors(batch)),
-        lambda: table.read().drop(TEXT_DIGEST),
-    )
+
+def read_deduplicated_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The current survivors in the folder of a `dedup_reviews` job."""
+    return _survivor_table(spark, folder).read().drop(TEXT_DIGEST)
 
 
 def product_scores(
@@ -68,4 +78,12 @@ def product_scores(
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.apply(f"batch-{batch_id}", batch)
 
-    return StreamJob(reviews, folder, publish, store.scores)
+    return StreamJob(reviews, folder, publish, read_scores)
+
+
+def _survivors(candidates: DataFrame) -> DataFrame:
+    return keep_first(candidates, REVIEW_SEQ, _DUPLICATE_KEY, copies=F.sum("copies"))
+
+
+def _survivor_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/table", _DUPLICATE_KEY, _survivors)

@@ -3,19 +3,24 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from truestars.functions.times import HOUR_MS
 from truestars.sources.keyed_table import KeyedTable
 from truestars.sources.tables import write_partitions
+from truestars.sources.workspace import temporary_stages
+
+# Stored history is sorted by this column, so that a batch reads only the periods it touches.
+PERIOD = "period"
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and how to read the stored `result`.
+    """A stream, what to do with each of its batches, and how to `read` what it has stored.
 
     `folder` must be storage that all executors share. Spark repeats an unfinished batch under
     the same number after a stop, and `store` then replaces what it wrote for that number, so no
@@ -25,7 +30,7 @@ class StreamJob:
     stream: DataFrame
     folder: str
     store: Callable[[DataFrame, int], object]
-    result: Callable[[], DataFrame]
+    read: Callable[[SparkSession, str], DataFrame]
     output_mode: str = "append"
 
     def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
@@ -34,7 +39,7 @@ class StreamJob:
         A stream keeps for life the number of shuffle and state partitions that it first starts
         with, so `partitions` can set it apart from the session's.
         """
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         settings = self.stream.sparkSession.conf
         usual = settings.get(_PARTITIONS)
@@ -49,12 +54,34 @@ class StreamJob:
         self.start(partitions, availableNow=True).awaitTermination()
         return self.result()
 
+    def result(self) -> DataFrame:
+        """What is stored so far."""
+        return self.read(self.stream.sparkSession, self.folder)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            self.store(batch, batch_id)
+
+
+def period_of(millis: Column) -> Column:
+    """The number of the 30 days in which an epoch time lies."""
+    return F.floor(millis / (30 * 24 * HOUR_MS))
+
+
+def result_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
+    """The table in which the job that writes to `folder` keeps its current rows."""
+    return KeyedTable(spark, f"{folder}/table", keys)
+
 
 def upsert_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Upsert the changed rows of a streaming aggregate into `<folder>/table` after each batch."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
+    table = result_table(aggregate.sparkSession, folder, keys)
     return StreamJob(
-        aggregate, folder, lambda rows, batch_id: table.upsert(batch_id, rows), table.read, "update"
+        aggregate,
+        folder,
+        lambda rows, batch_id: table.upsert(batch_id, rows),
+        lambda spark, stored: result_table(spark, stored, keys).read(),
+        "update",
     )
 
 

@@ -1,15 +1,17 @@
 """Running totals per brand and per product and day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truestars.columns import BRAND, PRODUCT
 from truestars.functions.times import HOUR_MS, utc_day
 from truestars.operators.brands import UNKNOWN_BRAND
 from truestars.operators.reviews import typed_reviews
-from truestars.sources.keyed_table import KeyedTable
+from truestars.sources.keyed_table import KeyedTable, sharing
 from truestars.sources.workspace import stage
-from truestars.streaming.job import StreamJob, upsert_job
+from truestars.streaming.job import StreamJob, result_table, upsert_job
+
+_DAY_KEY = [PRODUCT, "review_day"]
 
 
 def daily_review_counts(reviews: DataFrame, folder: str, late_after_hours: int = 168) -> StreamJob:
@@ -25,7 +27,12 @@ def daily_review_counts(reviews: DataFrame, folder: str, late_after_hours: int =
             F.avg("user_rating").alias("avg_rating"),
         )
     )
-    return upsert_job(days, [PRODUCT, "review_day"], folder)
+    return upsert_job(days, _DAY_KEY, folder)
+
+
+def read_daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current counts in the folder of a `daily_review_counts` job."""
+    return result_table(spark, folder, _DAY_KEY).read()
 
 
 def brand_totals(reviews: DataFrame, brands: DataFrame, folder: str) -> StreamJob:
@@ -48,19 +55,24 @@ def brand_totals(reviews: DataFrame, brands: DataFrame, folder: str) -> StreamJo
         sums = [F.sum(name).alias(name) for name in ("review_count", "verified", "rated", "stars")]
         return parts.groupBy(key).agg(*sums, F.max("last_received_at").alias("last_received_at"))
 
-    table = KeyedTable(reviews.sparkSession, f"{folder}/table", [BRAND], summed)
+    running = KeyedTable(reviews.sparkSession, f"{folder}/sums", [BRAND], summed)
+    table = result_table(reviews.sparkSession, folder, [BRAND])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         branded = summed(batch, PRODUCT).join(brands, PRODUCT, "left")
-        table.upsert(batch_id, summed(branded.fillna({BRAND: UNKNOWN_BRAND})))
-
-    def result() -> DataFrame:
-        return table.read().select(
+        added = running.upsert(batch_id, summed(branded.fillna({BRAND: UNKNOWN_BRAND})))
+        changed = running.read(batch_id, sharing([BRAND], added)).select(
             BRAND,
             "review_count",
             (F.col("verified") / F.col("review_count")).alias("verified_ratio"),
             F.try_divide("stars", "rated").alias("avg_rating"),
             "last_received_at",
         )
+        table.upsert(batch_id, changed)
+
+    return StreamJob(rows, folder, store, read_brand_totals)
+
 
-    return StreamJob(rows, folder, store, result)
+def read_brand_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The current totals in the folder of a `brand_totals` job."""
+    return result_table(spark, folder, [BRAND]).read()
