@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, review, reviews, table
 from tests.compare import assert_same_rows, rows_of
-from truestars.learning import abuse, profiles, text_models
+from truestars.learning import abuse, profiles, supervised, text_models
 from truestars.plans import inputs, models
 from truestars.sources.tables import read_table
 
@@ -116,6 +116,25 @@ def test_sentiment_with_missing_classes_and_with_negation(spark):
     assert predictions((5, "positive")) == ["neutral"] * 5
 
 
+def test_a_word_beyond_the_five_thousand_commonest_moves_both_predictions(spark):
+    common = " ".join(f"filler{n}" for n in range(6000))
+    said = [(1, common, 5), (2, common, 1), (3, "splendid", 5), (4, "wretched", 1)]
+    said += [(5, "Splendid!", 3), (10, "Wretched!", 3)]
+    rows = reviews(spark, [review(n, user=f"u{n}", text=text, rating=r) for n, text, r in said])
+    labels = table(spark, LABELS, zip(range(1, 5), ["positive", "negative"] * 2))
+    sentiments = frame(text_models.predict_sentiment(rows, labels)).predicted_label
+    assert (sentiments[5], sentiments[10]) == ("positive", "negative")
+    ratings = frame(text_models.predict_rating(rows)).predicted_rating
+    assert ratings[5] > 3.5 > 2.5 > ratings[10]
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, odd_tables, monkeypatch):
+    for module in (text_models, supervised):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        text_models.predict_rating(inputs.reviews(spark, odd_tables))
+
+
 def test_models_cope_with_little_or_nothing_to_learn(spark):
     rows = reviews(
         spark, [review(1), review(2, None, None, rating=None, text=None, timestamp=None)]

@@ -10,7 +10,12 @@ from truestars.functions import lists
 from truestars.functions.numbers import clip, share, sum_or_zero
 from truestars.functions.text import strip
 from truestars.functions.times import utc_day
-from truestars.learning.supervised import training_rows, with_held_out
+from truestars.learning.supervised import (
+    MAX_ITERATIONS,
+    require_converged,
+    training_rows,
+    with_held_out,
+)
 from truestars.operators.ordered import with_totals_before
 from truestars.operators.reviews import typed_reviews
 from truestars.operators.skew import balanced_join, find_hot_keys
@@ -67,7 +72,8 @@ def predict_abuse(reviews: DataFrame, verdicts: DataFrame, penalty: float = 0.01
 
     probability = F.lit(0.5)
     if not training.isEmpty():
-        model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-5).fit(training)
+        model = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-5).fit(training)
+        require_converged("abuse model", model.summary.totalIterations)
         rows = model.transform(rows)
         # A model that has seen no abuse has only this one class.
         probability = 1 - vector_to_array(F.col("probability"))[0]

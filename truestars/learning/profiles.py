@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT
+from truestars.learning.supervised import MAX_ITERATIONS, require_converged
 from truestars.sources.workspace import materialize
 
 PROFILE_FEATURES = (
@@ -78,7 +79,9 @@ def product_segments(scored: DataFrame, segments: int = 6, seed: int = 0) -> Dat
         return products.withColumns({"segment_no": F.lit(0).cast("long"), "distance": F.lit(0.0)})
     points = products.withColumn("features", array_to_vector(F.array(*features)))
     # The block solver fails if there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, solver="row").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-2, solver="row")
+    model = k_means.fit(points)
+    require_converged("segmentation", model.summary.numIter)
     segment = F.col("prediction").cast("long").alias("segment_no")
     assigned = materialize(model.transform(points).select(*products.columns, segment))
     centres = assigned.groupBy("segment_no").agg(F.array(*map(F.avg, features)).alias("centre"))

@@ -11,6 +11,10 @@ from truestars.functions.text import words
 # Every review gets a prediction, but one in five is kept from training to measure the model.
 HELD_OUT_ONE_IN = 5
 
+# Terms are hashed, so every one counts, however rare it is and however many there are.
+TERM_BUCKETS = 1 << 18
+MAX_ITERATIONS = 500
+
 # From a negation to the end of its clause.
 _NEGATED_SPAN = r"(?:\b(?:not|no|never|hardly|barely|without)|n['’]t)\b[^.,;:!?\n]*+"
 
@@ -26,25 +30,29 @@ def training_rows(rows: DataFrame, target: str) -> DataFrame:
 
 
 def with_terms(reviews: DataFrame) -> DataFrame:
-    """Replace `review_text` by the list `terms`: all its words, with negated ones marked."""
+    """Replace `review_text` by `terms`: the buckets of all its words, negated ones apart."""
     negated = F.array_join(F.regexp_extract_all("_text", F.lit(_NEGATED_SPAN), 0), " ")
     terms = F.concat(
         words(F.regexp_replace("_text", _NEGATED_SPAN, " ")),
         F.transform(words(negated), lambda word: F.concat(F.lit("not "), word)),
     )
     plain = reviews.withColumn("_text", normalize_text("review_text"))
-    return plain.withColumn("terms", terms).drop("review_text", "_text")
+    buckets = F.transform(terms, lambda term: F.pmod(F.hash(term), TERM_BUCKETS).cast("string"))
+    return plain.withColumn("terms", buckets).drop("review_text", "_text")
 
 
-def term_counter(training: DataFrame, vocabulary_size: int) -> CountVectorizerModel | None:
-    """A transformer to `term_counts` of the commonest training terms; None if there are none.
+def term_counter(training: DataFrame) -> CountVectorizerModel | None:
+    """A transformer to the `term_counts` of all training terms; None if there are none.
 
-    The vocabulary fixes the size of a model, however large the data. Ties are broken by the
-    term, so that the same rows always give the same model.
+    It has one place for each bucket that training uses, so `TERM_BUCKETS` bounds a model's size.
     """
-    counts = training.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-    commonest = counts.count().orderBy(F.desc("count"), "term").take(vocabulary_size)
-    if not commonest:
+    buckets = training.select(F.explode("terms")).distinct().toArrow().column(0).to_pylist()
+    if not buckets:
         return None
-    vocabulary = [term for term, _ in commonest]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "term_counts")
+    return CountVectorizerModel.from_vocabulary(sorted(buckets), "terms", "term_counts")
+
+
+def require_converged(model: str, iterations: int) -> None:
+    """Raise an error if a fit was ended by `MAX_ITERATIONS` rather than by its tolerance."""
+    if iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the {model} has not converged after {iterations} iterations")

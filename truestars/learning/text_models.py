@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from truestars.columns import PRODUCT, REVIEW_SEQ
 from truestars.functions.numbers import clip, share
 from truestars.insights.sentiment import NEUTRAL, NEUTRAL_RATING, majority_labels
-from truestars.learning.supervised import term_counter, training_rows, with_held_out, with_terms
+from truestars.learning.supervised import (
+    MAX_ITERATIONS,
+    require_converged,
+    term_counter,
+    training_rows,
+    with_held_out,
+    with_terms,
+)
 from truestars.operators.reviews import kept_reviews, typed_reviews
 from truestars.sources.workspace import materialize, stage
 
 INCONSISTENT_FROM_STARS = 2
 
 
-def predict_sentiment(
-    reviews: DataFrame, labels: DataFrame, vocabulary_size: int = 5000
-) -> DataFrame:
+def predict_sentiment(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Every review with its annotators' `label`, if any, and the `predicted_label` of its text.
 
     The model is naive Bayes, which one pass of counting fits. Every class gets the same total
@@ -31,7 +36,7 @@ def predict_sentiment(
     training = materialize(with_terms(examples).select("label", "terms"))
 
     rows, predicted = with_terms(texts), F.lit(NEUTRAL)
-    if counter := term_counter(training, vocabulary_size):
+    if counter := term_counter(training):
         class_sizes = dict(sorted(training.groupBy("label").count().collect()))
         classes = F.lit(list(class_sizes))
         number = (F.array_position(classes, F.col("label")) - 1).cast("int")
@@ -53,29 +58,28 @@ def recall_per_class(predictions: DataFrame) -> DataFrame:
     return tested.agg(F.count("*").alias("review_count"), share(is_right).alias("recall"))
 
 
-def predict_rating(
-    reviews: DataFrame, vocabulary_size: int = 1000, penalty: float = 1.0
-) -> DataFrame:
+def predict_rating(reviews: DataFrame, penalty: float = 0.2) -> DataFrame:
     """Every kept review with the rating that its text suggests, flagged if its stars are far off.
 
-    The model is a ridge regression on term counts that are scaled to unit length. Its normal
-    equations are summed in one pass and solved exactly, which allows up to 4,096 terms.
+    The model is a ridge regression on term counts that are scaled to unit length.
     """
     rating = F.col("user_rating")
     kept = kept_reviews(reviews, [PRODUCT, "user_rating", "review_text"])
     rated = kept.withColumn("user_rating", F.when(rating.between(1, 5), rating))
     rows = materialize(with_terms(with_held_out(rated)))
     training = training_rows(rows, "user_rating")
-    count, mean = training.agg(F.count("*"), F.avg(rating)).first()
+    mean = training.agg(F.avg(rating)).first()[0]
 
     predicted = F.lit(float(mean or NEUTRAL_RATING))
-    if counter := term_counter(training, vocabulary_size):
+    if counter := term_counter(training):
         to_unit_length = Normalizer(inputCol="term_counts", outputCol="features")
-        # Standardizing the features would inflate rare words.
+        # A penalty on standardized features keeps the passes few, however rare some terms are.
         ridge = LinearRegression(
-            labelCol="user_rating", regParam=penalty / count, standardization=False, solver="normal"
+            labelCol="user_rating", regParam=penalty, solver="l-bfgs", maxIter=MAX_ITERATIONS
         )
-        rows = Pipeline(stages=[counter, to_unit_length, ridge]).fit(training).transform(rows)
+        fitted = Pipeline(stages=[counter, to_unit_length, ridge]).fit(training)
+        require_converged("rating model", fitted.stages[-1].summary.totalIterations)
+        rows = fitted.transform(rows)
         predicted = clip(F.col("prediction"), 1.0, 5.0)
     far_off = F.abs(rating - F.col("predicted_rating")) >= INCONSISTENT_FROM_STARS
     return rows.select(
