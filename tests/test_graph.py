@@ -1,5 +1,6 @@
 """Graph algorithms against brute force, and on the shapes that are hard for them."""
 
+import itertools
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -131,6 +132,21 @@ def test_planted_communities_survive_a_best_seller(spark):
     assert min(node["community_internal_share"] for node in nodes) > 0.5
 
 
+def test_merging_goes_on_for_as_many_levels_as_it_gains(spark):
+    """Each group's 32 products are tied in pairs, the pairs more weakly in fours, and so on."""
+    links = []
+    for group, (level, ties) in itertools.product("ab", enumerate([12, 8, 5, 3, 2])):
+        for start, tie in itertools.product(range(0, 32, 2 << level), range(ties)):
+            first = start + tie % (1 << level)
+            user = f"{group} {level} {start} {tie}"
+            links += [(user, f"{group}{first}"), (user, f"{group}{first + (1 << level)}")]
+    # In a large graph, even the weakest of those ties are more than chance.
+    links += [(f"other {n}", "other") for n in range(200_000)]
+    nodes = communities(graph_of(spark, links), min_gain=1e-9)
+    sizes = nodes.select(F.left("community_id", F.lit(1)), "community_products").distinct()
+    assert_same_rows(sizes, [("a", 32), ("b", 32), ("o", 1)])
+
+
 def test_pinned_links_are_not_shuffled_again(spark, as_if_large):
     product = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 7000)
     links = spark.range(50_000).select(

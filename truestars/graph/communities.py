@@ -17,21 +17,28 @@ from truestars.sources.workspace import stage
 _DEGREE = {USER: "user_degree", PRODUCT: "product_degree"}
 
 
-def communities(graph: ReviewGraph, levels: int = 4) -> DataFrame:
+def communities(graph: ReviewGraph, min_gain: float = 1e-4) -> DataFrame:
     """One row per user and product, with its community and how much of its linking stays inside.
 
     Every product starts a community, and every user joins the one that suits them best. At each
-    of the `levels`, every community then merges into its best neighbour and the users choose
-    again, so more levels give fewer and larger communities. A community is named after its
-    smallest product key.
+    level communities merge and the users choose again, for as long as that raises modularity by
+    over `min_gain`; a level that does not is undone. At first every community joins its best
+    neighbour, which is quick but can overshoot. Then only those merge that choose each other,
+    whose gains are sure to add up. A community is named after its smallest product key.
     """
     search = _Search(graph)
     with search.graph.pinned():
         products = search.each_product_alone()
         users = search.choose(USER, products)
-        for _ in range(levels):
-            products = search.merge(users, products)
-            users = search.choose(USER, products)
+        modularity, moves = search.modularity(users), search.best_neighbours(users, products)
+        for mutual_only in (False, True):
+            while not moves.isEmpty():
+                merged = search.merge(products, moves, mutual_only)
+                chosen = search.choose(USER, merged)
+                if (reached := search.modularity(chosen)) <= modularity + min_gain:
+                    break
+                products, users, modularity = merged, chosen, reached
+                moves = search.best_neighbours(users, products)
         products = search.choose(PRODUCT, users)
         return _describe(search.link_ends(search.choose(USER, products), products))
 
@@ -56,28 +63,31 @@ class _Search:
         volumes = neighbours.groupBy("community").agg(F.sum("degree").alias("volume"))
         offers = balanced_join(neighbours, volumes, ["community"], spread_by=[OTHER_SIDE[side]])
         gain = F.count("*") - F.col("volume") / self._link_count * F.col(_DEGREE[side])
-        options = self.graph.attach(OTHER_SIDE[side], offers.drop("degree"))
+        options = self.graph.attach(OTHER_SIDE[side], offers.drop("degree", "gain"))
         return stage(
             options.groupBy(side, _DEGREE[side], "community", "volume")
             .agg(gain.alias("gain"))
             .groupBy(side, F.col(_DEGREE[side]).alias("degree"))
-            .agg(_best("community"))
+            .agg(_best("community"), F.max("gain").alias("gain"))
         )
 
+    def modularity(self, chosen: DataFrame) -> float:
+        """The modularity once one side has made these choices."""
+        return (chosen.agg(F.sum("gain")).first()[0] or 0.0) / max(self._link_count, 1)
+
     def link_ends(self, users: DataFrame, products: DataFrame) -> DataFrame:
         """Each link with the community `of_user` and `of_product`."""
         of_user = users.select(USER, F.col("community").alias("of_user"))
         of_product = products.select(PRODUCT, F.col("community").alias("of_product"))
         return self.graph.attach(PRODUCT, of_product, self.graph.attach(USER, of_user))
 
-    def merge(self, users: DataFrame, products: DataFrame) -> DataFrame:
-        """Move the products of each community to the neighbour with which merging gains most."""
+    def best_neighbours(self, users: DataFrame, products: DataFrame) -> DataFrame:
+        """For each `community` that would gain by merging, the `target` that gains it most."""
         ties = stage(_ties(self.link_ends(users, products)))
         hot = find_hot_keys(ties, ["community"])
 
-        def by(end: str, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-            both_ends = ["community", "target"]
-            return balanced_join(rows, lookup, [end], how, spread_by=both_ends, hot=hot)
+        def by(end: str, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+            return balanced_join(rows, lookup, [end], spread_by=["community", "target"], hot=hot)
 
         volumes = ties.groupBy("community").agg(F.sum("out"), F.sum("into"))
         options = ties.where(F.col("community") != F.col("target"))
@@ -86,12 +96,15 @@ class _Search:
         by_chance = F.col("community_out") / self._link_count * F.col("target_into")
         by_chance += F.col("target_out") / self._link_count * F.col("community_into")
         options = options.withColumn("gain", F.col("out") + F.col("into") - by_chance)
-        moves = stage(options.where(F.col("gain") > 0).groupBy("community").agg(_best("target")))
+        return stage(options.where(F.col("gain") > 0).groupBy("community").agg(_best("target")))
 
+    def merge(self, products: DataFrame, moves: DataFrame, mutual_only: bool) -> DataFrame:
+        """Move the products of each community to its target."""
         # A community follows its target's own move; two that chose each other meet at the smaller.
         mutual = F.when(F.col("next") == F.col("community"), F.least("community", "target"))
-        followed = by("target", moves, moves.toDF("target", "next"), "left")
-        final = followed.select("community", F.coalesce(mutual, "next", "target").alias("final"))
+        followed = balanced_join(moves, moves.toDF("target", "next"), ["target"], "left")
+        end = mutual if mutual_only else F.coalesce(mutual, "next", "target")
+        final = followed.select("community", end.alias("final"))
         moved = balanced_join(products, final, ["community"], "left", spread_by=[PRODUCT])
         community = F.coalesce("final", "community").alias("community")
         return stage(moved.select(PRODUCT, "degree", community))

@@ -4,26 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, USER
+from truestars.functions.numbers import sum_or_zero
 from truestars.graph.links import OTHER_SIDE, ReviewGraph, node_table
-from truestars.sources.workspace import materialize
+from truestars.sources.workspace import stage
 
 
 def dense_core(graph: ReviewGraph, min_degree: int = 4) -> DataFrame:
     """The largest set of users and products that each have `min_degree` links within the set.
 
     Thinly linked users and products are peeled off in turn until no product is lost any more.
-    Only the shrinking sets of survivors are rewritten; the links stay where they are.
+    Whenever a tenth of the stored links has gone, the rest are stored anew, so later layers scan
+    little beyond the live links, and all copies together stay within ten times the first.
     """
     degree, well_linked = F.count("*").alias("core_degree"), F.col("core_degree") >= min_degree
+    links = graph.links
+
+    def among(side: str, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+        return graph.attach(side, nodes, rows, "left_semi")
 
     def survivors(side: str, neighbours: DataFrame) -> DataFrame:
-        links = graph.attach(OTHER_SIDE[side], neighbours, how="left_semi")
-        return links.groupBy(side).agg(degree).where(well_linked)
-
-    with graph.pinned():
-        products = graph.links.groupBy(PRODUCT).agg(degree).where(well_linked)
-        sizes = []
-        while len(sizes) < 2 or sizes[-1] < sizes[-2]:
-            products = materialize(survivors(PRODUCT, survivors(USER, products)))
-            sizes.append(products.count())
-    return node_table(survivors(USER, products), products)
+        live = among(OTHER_SIDE[side], neighbours, links)
+        return stage(live.groupBy(side).agg(degree).where(well_linked))
+
+    products = links.groupBy(PRODUCT).agg(degree).where(well_linked)
+    stored_links, products_before = links.count(), None
+    while True:
+        users = survivors(USER, products)
+        products = survivors(PRODUCT, users)
+        product_count, live_links = products.agg(F.count("*"), sum_or_zero("core_degree")).first()
+        if product_count == products_before:
+            return node_table(users, products)
+        products_before = product_count
+        if live_links <= 0.9 * stored_links:
+            links = stage(among(PRODUCT, products, among(USER, users, links)))
+            stored_links = live_links
