@@ -4,6 +4,7 @@ Texts are measured where they are read. Only the measures, and a digest of the w
 go through the shuffles.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,14 +51,17 @@ def _measured(reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_quality(reviews: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+def review_quality(
+    reviews: DataFrame, lexicon: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Each kept review with its word counts, `richness`, `is_short` and `is_duplicate`.
 
     A review is a duplicate if any other kept review has the same words in the same order. With
-    a lexicon, `is_consistent` says whether its sentiment agrees with its rating.
+    a lexicon, `is_consistent` says whether its sentiment agrees with its rating. The typed review
+    columns `carried` come along.
     """
     measured = _measured(reviews)
-    columns = [PRODUCT, USER, "word_count", "distinct_words"]
+    columns = [PRODUCT, USER, *carried, "word_count", "distinct_words"]
     if lexicon is not None:
         measured = with_polarity_sum(measured, lexicon).withColumns(lexicon_verdict())
         columns.append("is_consistent")

@@ -1,16 +1,21 @@
-"""Scores under other assumptions: at earlier dates, with another key, or without some accounts."""
+"""Scores under other assumptions: at earlier dates, with another key, or without some reviews."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, REVIEW_SEQ, USER
+from truestars.functions.numbers import settled
 from truestars.functions.times import epoch_micros, utc_day
+from truestars.insights.timeline import daily_bursts, with_burst_flag
 from truestars.operators.dedup import keep_first
 from truestars.operators.features import FEATURE_INPUTS, AsOf
 from truestars.operators.products import score_kept_reviews
+from truestars.operators.quantiles import group_medians
 from truestars.operators.reviews import (
     DEDUP_KEY,
     TEXT_DIGEST,
@@ -21,7 +26,7 @@ from truestars.operators.reviews import (
 from truestars.operators.scoring import SCORE_COLUMNS
 from truestars.operators.skew import balanced_join
 from truestars.rules import DEFAULT_RULES, ScoringRules
-from truestars.sources.workspace import materialize
+from truestars.sources.workspace import materialize, stage
 
 _COMPARED = ("review_count", *SCORE_COLUMNS)
 
@@ -32,19 +37,66 @@ def scores_at_dates(
     dates: Sequence[date],
     rules: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The scores at the start of each UTC `as_of_date`, from the reviews received by then.
+    """The scores at the start of each UTC `as_of_date`, from the reviews received by then."""
+    return _scored_by_date(_kept_at_dates(reviews, dates), catalog, rules)
+
+
+def backtest(
+    reviews: DataFrame,
+    catalog: DataFrame,
+    dates: Sequence[date],
+    rules: ScoringRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Per date but the last, and per whole point of reliability: how far ratings drifted later.
+
+    A product's drift is the distance of its mean rating from the mean of the reviews that it
+    received until the next date. Products without either mean are counted, but not followed.
+    """
+    kept = stage(_kept_at_dates(reviews, dates))
+    scored = _scored_by_date(kept.where(F.col("as_of") < _midnight(max(dates))), catalog, rules)
+    later = (
+        kept.dropna(subset=["arrived_after", PRODUCT])
+        .groupBy(utc_day("arrived_after").alias("as_of_date"), PRODUCT)
+        .agg(F.avg("user_rating").alias("later_rating"))
+    )
+    top_band = math.ceil(rules.max_score) - 1
+    cell = ["as_of_date", "reliability_band"]
+    drifts = stage(
+        scored.join(later, ["as_of_date", PRODUCT], "left").select(
+            "as_of_date",
+            F.least(F.floor(settled("reliability_score")), F.lit(top_band)).alias(cell[1]),
+            F.abs(F.col("later_rating") - F.col("avg_rating")).alias("drift"),
+        )
+    )
+    bands = drifts.groupBy(*cell).agg(
+        F.count("*").alias("product_count"),
+        F.count("drift").alias("followed_count"),
+        F.avg("drift").alias("avg_drift"),
+    )
+    return bands.join(group_medians(drifts, cell, "drift", "median_drift"), cell, "left")
+
+
+def _midnight(day: date) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(datetime.combine(day, time()))))
+
+
+def _kept_at_dates(reviews: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The reviews kept at each `as_of`, and the date before if they `arrived_after` it.
 
     The reviews are read and shuffled once: each group of duplicates picks its survivor for
     every date in the same aggregation.
     """
     keyed, group = with_dedup_key(typed_reviews(reviews))
-    survivors = []
-    for day in sorted(set(dates)):
-        as_of = F.timestamp_micros(F.lit(epoch_micros(datetime.combine(day, time()))))
+    survivors, moments = [], [_midnight(day) for day in sorted(set(dates))]
+    for before, as_of in pairwise([F.lit(None).cast("timestamp"), *moments]):
         position = F.when(F.col("received_at") <= as_of, F.col(REVIEW_SEQ))
-        survivors.append(F.min_by(F.struct(as_of.alias("as_of"), *FEATURE_INPUTS), position))
+        after = F.when(F.col("received_at") > before, before).alias("arrived_after")
+        survivors.append(F.min_by(F.struct(as_of.alias("as_of"), after, *FEATURE_INPUTS), position))
     groups = keyed.groupBy(*group).agg(F.array(*survivors).alias("survivors"))
-    kept = groups.select(F.inline("survivors")).dropna(subset="as_of")
+    return groups.select(F.inline("survivors")).dropna(subset="as_of")
+
+
+def _scored_by_date(kept: DataFrame, catalog: DataFrame, rules: ScoringRules) -> DataFrame:
     scored = score_kept_reviews(kept, catalog, F.col("as_of"), rules, by=["as_of"])
     return scored.select(utc_day("as_of").alias("as_of_date"), *scored.drop("as_of").columns)
 
@@ -95,6 +147,27 @@ def scores_without_users(
     """
     kept = materialize(kept_reviews(reviews, FEATURE_INPUTS))
     rest = balanced_join(kept, users.select(USER), [USER], "left_anti", spread_by=[REVIEW_SEQ])
+    return _with_and_without(kept, rest, catalog, as_of, rules)
+
+
+def scores_without_bursts(
+    reviews: DataFrame, catalog: DataFrame, as_of: AsOf, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """The scores beside the `new_` ones without the `removed_reviews` of the `burst_days`.
+
+    Bursts are found once, and the duplicates of a removed review do not come back.
+    """
+    kept = materialize(kept_reviews(reviews, FEATURE_INPUTS))
+    bursts = stage(daily_bursts(kept).select(PRODUCT, "review_day"))
+    rest = with_burst_flag(kept, bursts).where(~F.col("in_burst"))
+    days = bursts.groupBy(PRODUCT).agg(F.count("*").alias("burst_days"))
+    compared = _with_and_without(kept, rest, catalog, as_of, rules)
+    return compared.join(days, PRODUCT, "left").fillna({"burst_days": 0})
+
+
+def _with_and_without(
+    kept: DataFrame, rest: DataFrame, catalog: DataFrame, as_of: AsOf, rules: ScoringRules
+) -> DataFrame:
     compared = _side_by_side(
         score_kept_reviews(kept, catalog, as_of, rules),
         score_kept_reviews(rest, catalog, as_of, rules),

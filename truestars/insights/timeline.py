@@ -39,6 +39,15 @@ def daily_bursts(
     )
 
 
+def with_burst_flag(kept: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Add `in_burst`: whether a review's product and UTC day are among the `daily_bursts`."""
+    keys = [PRODUCT, "review_day"]
+    dated = kept.withColumn("review_day", utc_day("date_reviewed"))
+    marks = bursts.select(*keys, F.lit(True).alias("in_burst"))
+    marked = balanced_join(dated, marks, keys, "left", spread_by=[REVIEW_SEQ])
+    return marked.select(*kept.columns, F.isnotnull("in_burst").alias("in_burst"))
+
+
 def peak_windows(kept: DataFrame, hours: int = 168) -> DataFrame:
     """Each product's fullest window of `hours` that starts at a review; the earliest on a tie.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, USER
 from truestars.graph import communities, core, overlap, propagation, rings
+from truestars.insights import moderation
 from truestars.insights.scenarios import scores_without_users
 from truestars.operators.scoring import SCORE_COLUMNS
 from truestars.plans import inputs
@@ -50,6 +51,14 @@ def scores_without_rings(
     )
 
 
+def moderation_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept review's warning signs, with the undecided ones ranked by likely abuse."""
+    reviews, members = inputs.reviews(spark, folder, spread=True), reviewer_rings(spark, folder)
+    lexicon = read_table(spark, folder, "sentiment_lexicon")
+    signs = moderation.warning_signs(reviews, lexicon, members)
+    return moderation.moderation_queue(signs, read_table(spark, folder, "moderation_verdicts"))
+
+
 def dense_review_core(spark: SparkSession, folder: str) -> DataFrame:
     """The users and products that each have at least four links among themselves."""
     return core.dense_core(inputs.graph(spark, folder))

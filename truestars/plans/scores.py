@@ -166,6 +166,28 @@ def score_history(
     )
 
 
+def score_backtest(
+    spark: SparkSession, folder: str, dates: Sequence[date] = _NEW_YEARS
+) -> DataFrame:
+    """Whether the ratings of products that scored as reliable held up in the following year."""
+    return scenarios.backtest(inputs.reviews(spark, folder), inputs.catalog(spark, folder), dates)
+
+
+def scores_without_bursts(
+    spark: SparkSession, folder: str, as_of: datetime = inputs.DEFAULT_AS_OF
+) -> DataFrame:
+    """Each product's scores, beside what they would be without the reviews of its burst days."""
+    reviews, catalog = inputs.reviews(spark, folder), inputs.catalog(spark, folder)
+    return scenarios.scores_without_bursts(reviews, catalog, as_of).select(
+        PRODUCT,
+        "review_count",
+        "burst_days",
+        F.col("removed_reviews").alias("burst_reviews"),
+        *SCORE_COLUMNS,
+        *[f"new_{name}" for name in SCORE_COLUMNS],
+    )
+
+
 def dedup_key_impact(
     spark: SparkSession, folder: str, as_of: datetime = inputs.DEFAULT_AS_OF
 ) -> DataFrame:
