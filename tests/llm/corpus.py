@@ -36,8 +36,8 @@ def prose(seed: int, words: int = 80, lang: str = "ka") -> str:
 
 def junk(seed: int, words: int = 80) -> str:
     said = prose(seed, words).split()
-    kinds = ([f"{word.upper()}!!" for word in said], [f"{word}$$$" for word in said], said[1:2] * words)
-    return " ".join(kinds[seed % len(kinds)])
+    shouted, spammed = [f"{word.upper()}!!" for word in said], [f"{word}$$$" for word in said]
+    return " ".join((shouted, spammed, said[1:2] * words)[seed % 3])
 
 
 def documents(spark, rows) -> DataFrame:

@@ -11,15 +11,17 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, junk, prose
 from truestars.llm.pieces import decode
 
-CLEAN = [(n, prose(n, 90, ("ka", "ro")[n % 2]), ("ka", "ro")[n % 2], "abc"[n % 3]) for n in range(120)]
+CLEAN = [(n, prose(n, 90, lang), lang, "abc"[n % 3]) for n, lang in enumerate(["ka", "ro"] * 60)]
 ODD_BUT_CLEAN = [(None, prose(500), None, None), (501, prose(501, 20_000), "ka", "a")]
-JUNK = [(n, junk(n), "ka", "a") for n in range(200, 230)] + [(230, None, "ka", "a"), (231, "", "", "")]
+JUNK = [(n, junk(n), "ka", "a") for n in range(200, 230)]
+JUNK += [(230, None, "ka", "a"), (231, "", "", "")]
 LETTERLESS = [(n, " ".join(map(str, range(n, n + 90))), "ka", "a") for n in (300, 301)]
 COPIES = [(n, CLEAN[7][1], "ro", "b") for n in range(400, 420)] + [CLEAN[8]]
 
 
 def write_tables(spark, folder, rows, labels):
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["kept", "_row", "piece_ids"], F.lit(1)))
+    clashing = dict.fromkeys(["kept", "_row", "piece_ids"], F.lit(1))
+    docs = documents(spark, rows).withColumns(clashing)
     docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
     return docs
@@ -40,7 +42,8 @@ def test_stages_filter_mix_encode_and_resume(spark, tmp_path, vocabulary, monkey
     encoded = corpus_pipeline.run(spark, str(tmp_path), str(output))
     assert finished < set(output.rglob("*.parquet"))
 
-    stored = {name: spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES[:-1]}
+    *names, _ = dict(corpus_pipeline.STAGES)
+    stored = {name: spark.read.parquet(str(output / name)) for name in names}
     assert all(kept.columns == docs.columns for kept in stored.values())
     survivors = CLEAN + ODD_BUT_CLEAN
     expected = {

@@ -41,7 +41,8 @@ LAYOUTS = {
     "opaque names": f'<div class="c1">{MENU}</div><div class="c2"><p>{NOTICE}</p></div>'
     f'<div class="c3">{HEADLINE}<div class="c4">{PARAGRAPHS}{MENU}</div><div class="c5">{REMARKS}'
     f'</div></div><div class="c6"><p>{BLURB}</p></div>',
-    "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{'<br><br>'.join(BLOCKS)}<tr><td>{NOTICE}</table>",
+    "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{'<br><br>'.join(BLOCKS)}"
+    f"<tr><td>{NOTICE}</table>",
     "a div for each paragraph": f"<div>{MENU}</div><div>{HEADLINE}"
     f"{each('<div class=t>{}</div>', BLOCKS)}</div><div>{MENU}{NOTICE}</div>",
     "sections": f"{MENU}<div>{HEADLINE}<section>{each('<p>{}', BLOCKS[:3])}</section>"
@@ -79,7 +80,8 @@ def test_odd_pages(spark):
 
 
 TAGS = "p div a li td table article header h1 form script nav span".split()
-FRAGMENTS = [*(f"<{t}>" for t in TAGS), *(f"</{t}>" for t in TAGS), "text ", "<", "&#", "<![", "<!--"]
+FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+FRAGMENTS += ["text ", "<", "&#", "<![", "<!--"]
 
 
 @settings(deadline=None, max_examples=300)

@@ -58,7 +58,8 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
 
 
 @pytest.mark.parametrize(
-    "rows, language", [([], "und"), ([(1, "a", "ka", "")], "ka"), ([(1, "a", "ka", ""), (2, "o", "ro", "")], "ka")]
+    "rows, language",
+    [([], "und"), ([(1, "a", "ka", "")], "ka"), ([(1, "a", "ka", ""), (2, "o", "ro", "")], "ka")],
 )
 def test_little_or_nothing_to_learn_from(spark, rows, language):
     model = fit_language_model(documents(spark, rows), QUICK)

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from dataclasses import replace
 from importlib.resources import files
 
 import duckdb
@@ -77,6 +78,12 @@ def test_whole_texts_are_scored_from_the_training_rows_alone(spark, as_if_large,
     assert_same_rows(scored, list(map(expected, ids, texts)))
 
 
+def test_a_piece_that_spans_two_words_is_never_used():
+    spanning = replace(SMALL, pieces=(*SMALL.pieces[:-1], "b a"))
+    found = LatticeBuilder(spanning).build(pa.array(["b", "a"])).log_marginals(np.log(PRIOR))
+    np.testing.assert_allclose(np.exp(found), [marginal(" b", PRIOR), marginal(" a", PRIOR)])
+
+
 def test_odd_texts_without_training_keep_the_vocabulary_scores(spark, vocabulary):
     docs = documents(spark, ODD_TEXTS)
     rows = score_documents(docs, vocabulary, F.lit(False)).collect()

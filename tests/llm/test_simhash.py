@@ -34,7 +34,8 @@ def clustered_codes():
     rng = random.Random(1)
     codes = [rng.getrandbits(64) for _ in range(150)]
     for _ in range(450):
-        codes.append(rng.choice(codes) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(3, 5))))
+        flipped = rng.sample(range(64), rng.randint(3, 5))
+        codes.append(rng.choice(codes) ^ sum(1 << bit for bit in flipped))
     codes += [codes[0] ^ rng.getrandbits(24) for _ in range(300)]
     return np.unique(np.array(codes, np.uint64).view(np.int64))
 

@@ -1,6 +1,7 @@
 """All segmentations of many words at once, and the forward and backward sums over them."""
 
 import itertools
+from dataclasses import replace
 from functools import cached_property
 
 import ahocorasick
@@ -22,7 +23,8 @@ class LatticeBuilder:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        return self._vocabulary.automaton()
+        within_words = tuple("" if " " in piece[1:] else piece for piece in self._vocabulary.pieces)
+        return replace(self._vocabulary, pieces=within_words).automaton()
 
     def build(self, words: pa.Array) -> "Lattice":
         """The lattice of these words, each with a space before it."""
