@@ -150,7 +150,7 @@ def test_keyed_table_expires_its_own_folders_and_only_those(spark, tmp_path):
     opened().upsert(0, one)
     later_run = opened()
     for version in (1, 2, 3, 4, 4, 5, 6):
-        later_run.upsert(version, one)
+        later_run.upsert(version, later_run.read(version - 1).withColumn("n", F.expr("n div n")))
     assert sorted(path.name for path in tmp_path.iterdir()) == [
         "changes-00000000",
         "changes-00000006",

@@ -105,11 +105,12 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Store `rows`, one per key, as `version`, and return them as stored."""
-        self._take_snapshot_before(version)
         if self._is_versioned:
             rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
         stored = self._write(rows, f"changes-{version:08d}")
         self._schema = stored.schema
+        # Only now, because `rows` may have been read from folders that the snapshot replaces.
+        self._take_snapshot_before(version)
         return stored.drop(_VERSION)
 
     def replace(self, version: int, rows: DataFrame, scope: Transformation | None = None) -> None:
@@ -117,7 +118,6 @@ class KeyedTable:
 
         The keys must not be null.
         """
-        self._take_snapshot_before(version)
         if not self._current_folders(version - 1):
             self.upsert(version, rows.withColumn(DELETED, F.lit(False)))
             return
