@@ -97,6 +97,8 @@ def test_ingested_dumps_feed_the_named_queries_and_the_dashboard(spark, tmp_path
     assert_same_rows(scores, [("A", 1.0), ("B", 4.0)])
     filled = query("score_histogram").where("product_count > 0 AND score_name LIKE 'conf%'")
     assert_same_rows(filled.select("main_category", "bucket_no"), [("Hair", 2), ("Bath", 8)])
+    assert (1, "headline", said["text"]) in rows_of(query("normalize_review_text"))
+    assert query("merge_reviews_meta").count() == 5
 
     table(spark, "word string, polarity int", [("bad", -2)]).write.parquet(f"{tmp_path}/words")
     board = f"{tmp_path}/board"

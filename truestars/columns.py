@@ -1,6 +1,6 @@
 """Column names shared by all stages, and the check that a table has the ones a job needs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +43,11 @@ class MissingColumnsError(ValueError):
         super().__init__(f"{table} lacks required columns: {', '.join(self.missing)}")
 
 
+def with_raw_names(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """Undo `renames`, so that a loaded dump can stand in for a raw table."""
+    return df.withColumnsRenamed({normalized: raw for raw, normalized in renames.items()})
+
+
 def require_columns(df: DataFrame, names: Iterable[str], table: str) -> None:
     """Raise one error that names all of `names` that `df` lacks."""
     missing = [name for name in dict.fromkeys(names) if name not in df.columns]

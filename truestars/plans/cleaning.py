@@ -110,7 +110,7 @@ def fill_missing_values(spark: SparkSession, folder: str) -> DataFrame:
         "images": [],
         "review_text": "",
     }
-    meta = inputs.meta(spark, folder)
+    meta = inputs.raw_meta(spark, folder)
     by_default, by_map = (
         fill_missing(meta, defaults).select(META_SEQ, F.lit(mode).alias("fill_mode"), *shown)
         for mode, defaults in (("default", None), ("mapped", mapped))

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT
+from truestars.columns import META_RENAMES, PRODUCT, REVIEW_RENAMES, with_raw_names
 from truestars.graph.links import ReviewGraph
 from truestars.operators.features import per_product, vote_aggregates
 from truestars.operators.listings import clean_meta, listed_products
@@ -17,15 +17,25 @@ DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def reviews(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
-    """The raw reviews; see `read_table` for `spread`."""
+    """The reviews, raw or as loaded from dumps; see `read_table` for `spread`."""
     return read_table(spark, folder, "reviews", spread)
 
 
 def meta(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
-    """The raw product listings; see `read_table` for `spread`."""
+    """The product listings, raw or as loaded from dumps; see `read_table` for `spread`."""
     return read_table(spark, folder, "product_meta", spread)
 
 
+def raw_reviews(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """The reviews under their raw field names."""
+    return with_raw_names(reviews(spark, folder, spread), REVIEW_RENAMES)
+
+
+def raw_meta(spark: SparkSession, folder: str) -> DataFrame:
+    """The product listings under their raw field names."""
+    return with_raw_names(meta(spark, folder), META_RENAMES)
+
+
 def kept(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The kept reviews' product and `columns`."""
     return kept_reviews(reviews(spark, folder), [PRODUCT, *columns])

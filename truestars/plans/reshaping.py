@@ -15,7 +15,7 @@ from truestars.sources.tables import read_table
 
 def normalize_review_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every review's headline and body as plain lower-case text without HTML."""
-    raw = inputs.reviews(spark, folder, spread=True).select(REVIEW_SEQ, "title", "text")
+    raw = inputs.raw_reviews(spark, folder, spread=True).select(REVIEW_SEQ, "title", "text")
     texts = ["review_title", "review_text"]
     return normalize_texts(raw.toDF(REVIEW_SEQ, *texts), texts)
 
@@ -23,7 +23,7 @@ def normalize_review_text(spark: SparkSession, folder: str) -> DataFrame:
 def remove_special_chars(spark: SparkSession, folder: str) -> DataFrame:
     """Every review's text reduced to ASCII letters, digits and white space."""
     plain = text.remove_special_chars("text").alias("plain_text")
-    return inputs.reviews(spark, folder, spread=True).select(REVIEW_SEQ, plain)
+    return inputs.raw_reviews(spark, folder, spread=True).select(REVIEW_SEQ, plain)
 
 
 def normalize_feature_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +77,8 @@ def collapse_list_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_reviews_meta(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw review beside each raw listing of its product, or beside nulls if it has none."""
-    merged = merging.merge_reviews_meta(inputs.reviews(spark, folder), inputs.meta(spark, folder))
-    return merged.select(
+    reviews, meta = inputs.raw_reviews(spark, folder), inputs.raw_meta(spark, folder)
+    return merging.merge_reviews_meta(reviews, meta).select(
         REVIEW_SEQ, META_SEQ, PRODUCT, USER, "helpful_vote", "title_x", "title_y", "store", "price"
     )
 
