@@ -1,6 +1,7 @@
 """From raw documents to the piece ids of a filtered, deduplicated and mixed training corpus.
 
-Each stage takes all that the one before kept. All but the last return the columns they were given.
+Each stage takes all that the one before kept. All but the last return the columns they were given,
+extra ones included. Any value may be null, rows may repeat, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose text is clearly in one of the corpus's languages, labelled or not."""
+    """The documents whose text is clearly in one of the corpus's languages, labelled or not.
+
+    Texts without a letter go. If no document has a language, all the others stay.
+    """
     return docs.where(~fit_language_model(docs).identify(F.col("text"))["rejected"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of exact and near copies."""
+    """The first document of each group of exact and near copies; of identical rows, one."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's weight calls for: from never to three times."""
+    """Each document as often as its source's weight calls for: from never to three times.
+
+    Null is a source like any other, and a text without words is never taken.
+    """
     return mixed_documents(docs, MIX_RECIPE)
 
 

@@ -2,6 +2,10 @@
 
 Nothing else in the library depends on this package. Its Python functions travel to the executors
 with the tasks, so executors need the third-party packages but not `truestars` itself.
+
+Two rules hold for every operator. An empty table gives an empty result. Columns that an operator
+does not name never affect it, whatever they are called: they pass through unchanged where it
+returns the given rows, and are left out where it returns columns of its own.
 """
 
 import sys
