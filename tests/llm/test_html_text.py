@@ -51,6 +51,12 @@ LAYOUTS = {
     f"</div></form>",
     "header in the article": f"<article><header>{HEADLINE}<p>By someone</p></header>{PARAGRAPHS}"
     f"<footer>{MENU}</footer></article>",
+    "comments as inner articles": f"<article>{HEADLINE}{PARAGRAPHS}<article><p>{BLURB}</article>",
+    "comments as other articles": f"<div>{HEADLINE}{PARAGRAPHS}</div>"
+    + each("<article><p>{}</p></article>", [BLURB] * 8),
+    "a sidebar that looks alike": f"<div>{HEADLINE}{PARAGRAPHS}</div><div><p>{BLURB}</p></div>",
+    "split around links": f"<div>{HEADLINE}<div class=a>{each('<p>{}', BLOCKS[:3])}</div>{MENU}"
+    f"<div class=b>{each('<p>{}', BLOCKS[3:])}</div></div><div>{NOTICE}</div>",
     "bare body": f"{MENU}{HEADLINE}{PARAGRAPHS}<div>{MENU}<small><b>Small</b> print</small></div>",
 }
 
@@ -63,6 +69,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_article(page.replace("><", ">\n  <")) == ARTICLE
 
 
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    page = f"<title>A short story | Site</title><body><div><h1>Site</h1><p>{NOTICE}</p></div>"
+    page += f'{MENU}<div class="x"><h2>A short story</h2><p>{BLURB}</p></div>'
+    assert extract_article(page) == f"A short story {BLURB}"
+
+
 def test_odd_pages(spark):
     pages = {
         None: "",

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements by the part they play in a page.
 CONTAINERS = frozenset(
@@ -28,10 +29,11 @@ _FURNITURE_ROLES = frozenset(
 )
 # Words in class names and ids that authors commonly give to what is not the article.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookies copyright disclaimer disqus footer gdpr "
+    "header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo recommended related replies reply respond share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that describe a state or a topic, such as "has-sidebar" or "tag-social".
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -69,7 +71,7 @@ class Element:
     unseen: bool = False
     in_link: bool = False
     in_code: bool = False
-    in_landmark: bool = False
+    in_main: bool = False
     furniture: bool = False
     suspect: bool = False
 
@@ -83,20 +85,30 @@ class Line:
     tags: int
     block: str
     container: Element
-    in_landmark: bool
+    article: Element | None
+    in_main: bool
 
 
-def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The lines of a page that show text, and its furniture and suspect elements."""
+class Page(NamedTuple):
+    """A page's <title>, its lines that show text, and its furniture and suspect elements."""
+
+    title: str
+    lines: list[Line]
+    marked: list[Element]
+
+
+def read_page(html: str) -> Page:
+    """Read a page in one pass, without building its tree."""
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    return reader.lines, reader.marked
+    return Page(" ".join("".join(reader.title).split()), reader.lines, reader.marked)
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.title: list[str] = []
         self.lines: list[Line] = []
         self.marked: list[Element] = []
         self._open = [Element("")]
@@ -128,7 +140,9 @@ class _LineReader(HTMLParser):
             self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
+        if self._open[-1].tag == "title":
+            self.title.append(data)
+        elif not self._open[-1].unseen:
             self._pieces.append(data)
             if self._open[-1].in_link:
                 self._link_chars += len(" ".join(data.split()))
@@ -164,7 +178,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             inner = self._open[-1]
-            place = inner.block, _container_of(inner), inner.in_landmark
+            place = inner.block, _container_of(inner), inner.article, inner.in_main
             self.lines.append(Line(text, self._link_chars, self._tags, *place))
             self._tags = 0
         self._pieces.clear()
@@ -191,9 +205,10 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         unseen=parent.unseen or tag in _UNSEEN or _is_hidden(tag, attributes),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_code=parent.in_code or tag in ("code", "pre"),
-        in_landmark=parent.in_landmark or is_body_text or bool({tag, role} & {"article", "main"}),
+        in_main=parent.in_main or is_body_text or "main" in (tag, role),
         furniture=tag in _FURNITURE or role in _FURNITURE_ROLES,
-        suspect=tag == "form",
+        # An article inside another is how HTML marks a reader's comment.
+        suspect=tag == "form" or (tag == "article" and parent.article is not None),
     )
     if tag == "article" or (is_body_text and not parent.article):
         element.article = element

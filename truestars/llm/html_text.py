@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from truestars.llm.batches import text_function
-from truestars.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
+from truestars.llm.html_lines import HEADINGS, PROSE, Element, Line, read_page
 
 SMOOTHING_LINES = 1.0
 
@@ -21,6 +21,8 @@ SMOOTHING_LINES = 1.0
 _LANDMARK_WEIGHT = 8
 _HEADLINE_WEIGHT = 4
 
+_WHOLE_PAGE = ("", "html", "body")
+
 
 def main_text(html: Column | str, smoothing: float = SMOOTHING_LINES) -> Column:
     """The article of a whole page, without its menus, notices, adverts, forms and comments.
@@ -38,18 +40,19 @@ def main_text(html: Column | str, smoothing: float = SMOOTHING_LINES) -> Column:
 
 def extract_article(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The main text of one page."""
-    lines, marked = read_lines(html)
+    title, lines, marked = read_page(html)
     furniture = _furniture_lines(lines, marked)
+    headlines = _headlines(title, lines, furniture)
     # Links and furniture add tags to a line, but no text.
     text = np.array([_own_chars(line) for line in lines], float) * ~furniture
-    text[[line.in_landmark for line in lines]] *= _LANDMARK_WEIGHT
+    text[_in_landmarks(lines, headlines)] *= _LANDMARK_WEIGHT
     if not text.any():
         return ""
     ratios = text / np.maximum([line.tags for line in lines], 1)
     smoothed = gaussian_smooth(ratios, smoothing)
     threshold = min(cluster_threshold(smoothed), smoothed[text > 0].max())
     dense = (smoothed >= threshold) & (text > 0)
-    region = _densest_region(lines, text * dense, ratios >= threshold, furniture)
+    region = _densest_region(lines, text * dense, ratios >= threshold, headlines)
     return " ".join(lines[at].text for at in region if not (furniture[at] or _is_menu(lines, at)))
 
 
@@ -106,14 +109,30 @@ def _furniture_lines(lines: list[Line], marked: list[Element]) -> np.ndarray:
     return np.cumsum(depth_change)[:-1] > 0
 
 
+def _headlines(title: str, lines: list[Line], furniture: np.ndarray) -> list[int]:
+    """The longest heading that makes up much of the page's title, or else every <h1>."""
+    headings = [at for at, line in enumerate(lines) if line.block in HEADINGS and not furniture[at]]
+    long_enough = (at for at in headings if 3 * len(lines[at].text) >= len(title))
+    if titled := [at for at in long_enough if lines[at].text in title]:
+        return [max(titled, key=lambda at: len(lines[at].text))]
+    return [at for at in headings if lines[at].block == "h1"]
+
+
+def _in_landmarks(lines: list[Line], headlines: list[int]) -> list[bool]:
+    """Which lines are in <main> or the headline's <article>; without a headline, the only one."""
+    articles = {line.article for line in lines} - {None}
+    if headlines or len(articles) > 1:
+        articles &= {line.article for at in headlines for line in lines[at : at + 2]}
+    return [line.in_main or line.article in articles for line in lines]
+
+
 def _densest_region(
-    lines: list[Line], dense_text: np.ndarray, dense_alone: np.ndarray, furniture: np.ndarray
+    lines: list[Line], dense_text: np.ndarray, dense_alone: np.ndarray, headlines: list[int]
 ) -> range:
     """The lines of the kind of container that holds the most dense text."""
     kinds = defaultdict(list)
     for at in np.flatnonzero(dense_text).tolist():
         kinds[_kind(lines[at])].append(at)
-    headlines = [at for at, line in enumerate(lines) if line.block == "h1" and not furniture[at]]
     solid = np.flatnonzero(dense_alone & (dense_text > 0))
     following = np.searchsorted(solid, headlines, side="right")
     openings = set(solid[following[following < len(solid)]].tolist())
@@ -123,9 +142,17 @@ def _densest_region(
 
     members = max(kinds.values(), key=weight)
     boxes = [lines[at].container for at in [at for at in members if dense_alone[at]] or members]
+    # The element that holds the headline bounds the article, however its parts are named.
+    headed = {lines[at].container for at in headlines}
+    first, wrapper = boxes[0], boxes[0].container
+    if first in headed and not first.classes and first.tag != "section":
+        boxes = [first]
+    elif wrapper in headed and wrapper.tag not in _WHOLE_PAGE:
+        parts = (lines[at].container for at in solid if lines[at].block in PROSE)
+        boxes += [part for part in parts if part.container is wrapper]
     start = min((box.article or box).start for box in boxes)
     stop = max((box.article or box).stop for box in boxes)
-    if boxes[0].article:
+    if first.article:
         return range(start, stop)
     return _with_fitted_ends(lines, range(start, stop), members[0], dense_alone, headlines)
 
@@ -149,8 +176,7 @@ def _with_fitted_ends(
 
     # The headline and lead may stand before the text, in a wrapper that they share with it.
     if box.container and not any(start <= at < stop for at in headlines):
-        is_page = box.container.tag in ("", "body", "html")
-        earliest = start - 1 if is_page else box.container.start
+        earliest = start - 1 if box.container.tag in _WHOLE_PAGE else box.container.start
         start = max((at for at in headlines if earliest <= at < start), default=start)
     return range(start, stop)
 
