@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.builders import evaluate
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS
-from truestars.llm.pieces import Segmenter, decode, encode
+from truestars.llm.pieces import Segmenter, decode, encode, stretch_pattern
 from truestars.llm.queries import document_pieces
 from truestars.llm.vocabulary import DEFAULT_MODEL, Vocabulary
 from truestars.sources.tables import read_table
@@ -44,6 +44,11 @@ def test_jumbled_pieces_get_the_ids_of_the_library(spark, vocabulary, library):
     )
 
 
+def test_texts_are_cut_into_words_so_that_each_is_segmented_once(vocabulary):
+    stretches = [" One", ",", "  two", ".", "\n", "(three).", " "]
+    assert stretch_pattern(vocabulary).findall("".join(stretches)) == stretches
+
+
 def test_odd_texts_come_back_exactly(spark, vocabulary):
     def there_and_back(text):
         return decode(encode(text, vocabulary), vocabulary)

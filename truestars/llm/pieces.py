@@ -28,11 +28,6 @@ _UNKNOWN_PENALTY = 10.0
 _MEMO_ENTRIES = 600_000
 _MEMO_BYTES = 1 << 25
 
-# A word with the spaces before it, apart from a line break and from a full stop or comma after a
-# letter; and what a piece would have to contain to reach across such a cut.
-_WORD = re.compile(r" *+[^ \n.,]++(?:(?<=[^\W\d_])|[^ \n]*)| *[^ \n]+| +|\n")
-_ACROSS_WORDS = re.compile(r"(?s)[^ ] |.\n|\n.|[^\W\d_][.,]")
-
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The piece ids of a whole text. A null or empty text has none.
@@ -71,6 +66,19 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(texts, "string")(ids)
 
 
+def stretch_pattern(vocabulary: Vocabulary) -> re.Pattern:
+    """Matches the stretches of a text that no piece reaches across.
+
+    Those are its words, each with the spaces before it and apart from a full stop or comma that
+    no piece joins to it. If pieces span words or lines, it is the whole text.
+    """
+    if any(re.search(r"(?s)[^ ] |.\n|\n.", piece) for piece in vocabulary.pieces):
+        return re.compile(r"(?s).+")
+    joined = {char for piece in vocabulary.pieces for char in re.findall(r".(?=[.,])", piece)}
+    joined_class = re.escape("".join(sorted(joined | {"."})))
+    return re.compile(rf" *+[^ \n.,]++(?:(?<![{joined_class}])|[^ \n]*)| *[^ \n]+| +|\n")
+
+
 class Segmenter:
     """The best segmentation of one stretch of text."""
 
@@ -149,8 +157,7 @@ class _TextEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._held_bytes = 0
-        words_apart = not any(map(_ACROSS_WORDS.search, vocabulary.pieces))
-        self._stretch = _WORD if words_apart else re.compile(r"(?s).+")
+        self._stretch = stretch_pattern(vocabulary)
 
     @cached_property
     def _packed_ids(self) -> _Memo:
