@@ -42,8 +42,8 @@ class Training:
     steps: int = 800
     batch_size: int = 64
     learning_rate: float = 1.0
-    false_rejections: float = 0.01
-    certain_from: float = 0.8
+    false_rejections: float = 0.002
+    certain_from: float = 0.6
     seed: int = 0
 
 
