@@ -178,7 +178,7 @@ def _separating_count(weights: DataFrame) -> int:
     """The number of documents above the whole log weight that misjudges the fewest labels.
 
     Log weights are those of a passage, so they fall in some thousands of bands at most. The cut
-    is put halfway between the lowest and highest best ones, in the gap between good and bad.
+    is put halfway between the nearest bad label below it and the nearest good one above.
     """
     counted = weights.groupBy(F.floor("log_weight")).agg(
         F.count("*"), F.count_if(F.col("good") & ~F.col("in_target")), F.count_if(~F.col("good"))
@@ -187,8 +187,9 @@ def _separating_count(weights: DataFrame) -> int:
     if not (good.any() and bad.any()):
         return int(sizes.sum())
     mistakes = (offsets(good) + bad.sum() - offsets(bad))[:-1]
-    best = bands[mistakes == mistakes.min()]
-    return int(sizes[bands >= (best[0] + best[-1]) / 2].sum())
+    best = np.flatnonzero(mistakes == mistakes.min())
+    last_bad = bands[best[0] - 1] if best[0] else -np.inf
+    return int(sizes[bands > (last_bad + bands[best[-1]]) / 2].sum())
 
 
 def _kth_largest_key(weights: DataFrame, k: int) -> Column:
