@@ -5,12 +5,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are many times larger than the text they describe, so batches are cut this small.
 SLICE_BYTES = 1 << 21
 
+# Spark's own limit is 64 MB, and a task holds a batch several times over, outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to `limit` at most. A larger item stands alone."""
@@ -56,7 +60,13 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
 
 
 def whole_text(text: Column | str) -> Column:
-    """A text as Python code receives it: null is empty, and broken UTF-8 becomes U+FFFD."""
+    """A text as Python code receives it: null is empty, and broken UTF-8 becomes U+FFFD.
+
+    Unless the session sets `BATCH_BYTES_SETTING` itself, this sets it to a few megabytes.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 

@@ -12,8 +12,8 @@ import heapq
 import math
 import re
 from array import array
-from collections.abc import Callable, Hashable, Iterable
-from functools import cached_property
+from collections.abc import Callable, Iterable
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ from truestars.llm.batches import SLICE_BYTES, as_lists, bounded_runs, text_func
 from truestars.llm.vocabulary import Vocabulary
 
 _UNKNOWN_PENALTY = 10.0
-_MEMO_ENTRIES = 600_000
-_MEMO_BYTES = 1 << 25
+_MEMO_BYTES = 80_000_000
+_ENTRY_BYTES = 130
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -45,6 +45,10 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Control pieces stand for nothing. The unknown piece, a null id, an id outside the vocabulary
     and bytes that are not UTF-8 become U+FFFD.
     """
+    return F.arrow_udf(_decoder(vocabulary), "string")(ids)
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     spellings = [piece.encode() for piece in vocabulary.pieces]
     spellings[vocabulary.unknown_id] = "�".encode()
     for byte, piece_id in enumerate(vocabulary.byte_ids):
@@ -63,7 +67,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
             parts.append(pa.array(decoded, pa.string()))
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(texts, "string")(ids)
+    return texts
 
 
 def stretch_pattern(vocabulary: Vocabulary) -> re.Pattern:
@@ -85,14 +89,13 @@ class Segmenter:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._automaton = vocabulary.automaton()
-        self._score_of = {piece: vocabulary.scores[i] for piece, i in vocabulary.ids.items()}
-        self._alphabet = frozenset(piece for piece in self._score_of if len(piece) == 1)
+        score_of = {piece: vocabulary.scores[i] for piece, i in vocabulary.ids.items()}
+        self._alphabet = frozenset(piece for piece in score_of if len(piece) == 1)
         # One more id stands for the start of the text, and for a character without a piece.
         self._gap = len(vocabulary.pieces)
-        self._pieces = [*vocabulary.pieces, ""]
         self._lengths = [*map(len, vocabulary.pieces), 1]
         self._scores = [*vocabulary.scores, min(vocabulary.scores) - _UNKNOWN_PENALTY]
-        self._may_follow = _Memo(self._merges_keep_apart)
+        self._may_follow = _Memo(partial(_merges_keep_apart, vocabulary.pieces, score_of))
 
     def segment(self, text: str) -> list[int]:
         """Piece ids by Viterbi: each match relaxes the best score of the position it ends at."""
@@ -125,28 +128,41 @@ class Segmenter:
         gaps = ((at, self._gap) for at, char in enumerate(text) if char not in self._alphabet)
         return heapq.merge(self._automaton.iter(text), gaps, key=lambda match: match[0])
 
-    def _merges_keep_apart(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the characters of two pieces, best rank first, gives those pieces."""
-        wanted = [self._pieces[piece] for piece in pair if piece != self._gap]
-        parts = list("".join(wanted))
-        while len(parts) > 1:
-            offers = [self._score_of.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            if (top := max(offers)) == -math.inf:
-                break
-            at = offers.index(top)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == wanted
+
+def _merges_keep_apart(
+    pieces: tuple[str, ...], score_of: dict[str, float], pair: tuple[int, int]
+) -> bool:
+    """Whether merging the characters of two pieces, best rank first, gives those pieces."""
+    wanted = [pieces[piece] for piece in pair if piece < len(pieces)]
+    parts = list("".join(wanted))
+    while len(parts) > 1:
+        offers = [score_of.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+        if (top := max(offers)) == -math.inf:
+            break
+        at = offers.index(top)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == wanted
+
+
+def _packed_ids(segmenter: Segmenter, word: str) -> bytes:
+    return array("i", segmenter.segment(word)).tobytes()
 
 
 class _Memo(dict):
-    """Remembers the results of a function, and starts afresh when it is full."""
+    """Remembers the results of a function, and starts afresh when it is full.
+
+    The function must not refer to the memo's owner, or the memo would outlive its task.
+    """
 
     def __init__(self, function: Callable):
         self._function = function
+        self._bytes = 0
 
-    def __missing__(self, key: Hashable):
-        if len(self) >= _MEMO_ENTRIES:
+    def __missing__(self, key: str | tuple):
+        if self._bytes > _MEMO_BYTES:
             self.clear()
+            self._bytes = 0
+        self._bytes += _ENTRY_BYTES + 3 * len(key)
         result = self[key] = self._function(key)
         return result
 
@@ -156,24 +172,14 @@ class _TextEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._held_bytes = 0
         self._stretch = stretch_pattern(vocabulary)
 
     @cached_property
     def _packed_ids(self) -> _Memo:
-        segmenter = Segmenter(self._vocabulary)
-
-        def packed(word: str) -> bytes:
-            self._held_bytes += 4 * len(word)
-            return array("i", segmenter.segment(word)).tobytes()
-
-        return _Memo(packed)
+        return _Memo(partial(_packed_ids, Segmenter(self._vocabulary)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if self._held_bytes > _MEMO_BYTES:
-            self._packed_ids.clear()
-            self._held_bytes = 0
         look_up, prefix = self._packed_ids.__getitem__, " " * self._vocabulary.leading_space
         encoded = [
             b"".join(map(look_up, self._stretch.findall(prefix + text))) if text else b""
