@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from truestars.llm.batches import SLICE_BYTES, as_lists, bounded_runs, text_function
+from truestars.llm.batches import SLICE_BYTES, as_lists, as_struct, bounded_runs, text_function
 from truestars.llm.vocabulary import Vocabulary
 
 _UNKNOWN_PENALTY = 10.0
@@ -48,6 +48,17 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(_decoder(vocabulary), "string")(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's `ids` and the `text` they decode to, from one Python worker."""
+    encoder, decoder = _TextEncoder(vocabulary), _decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return as_struct(ids=ids, text=decoder(ids))
+
+    return text_function(there_and_back, "ids array<int>, text string")(text)
+
+
 def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     spellings = [piece.encode() for piece in vocabulary.pieces]
     spellings[vocabulary.unknown_id] = "�".encode()

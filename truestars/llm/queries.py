@@ -8,7 +8,7 @@ from truestars.llm.html_text import main_text
 from truestars.llm.language import fit_language_model
 from truestars.llm.likelihood import score_documents
 from truestars.llm.mixing import Recipe, repeating_weights, with_mix
-from truestars.llm.pieces import decode, encode
+from truestars.llm.pieces import round_trip
 from truestars.llm.quality import resample
 from truestars.llm.simhash import near_duplicate_groups
 from truestars.llm.vocabulary import Vocabulary
@@ -26,13 +26,12 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
-    vocabulary = Vocabulary.load()
-    ids = encode("text", vocabulary)
-    return _documents(spark, sf_dir).select(
+    docs = _documents(spark, sf_dir).withColumn("coded", round_trip("text", Vocabulary.load()))
+    return docs.select(
         "doc_id",
-        ids.alias("piece_ids"),
-        F.size(ids).cast("long").alias("n_pieces"),
-        (decode(ids, vocabulary) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        F.col("coded.ids").alias("piece_ids"),
+        F.size("coded.ids").cast("long").alias("n_pieces"),
+        (F.col("coded.text") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
 
 
