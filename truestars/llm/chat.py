@@ -99,21 +99,22 @@ def chat_examples(
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
+        _conversation_key(),
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("said"),
     )
     sizes = rows.groupBy("conversation").agg(F.count("*").alias("total"))
     long_ones = stage(sizes.where(F.col("total") > part_turns))
     if long_ones.isEmpty():
-        return _flattened(_final_parts(_single_pages(rows, template), template, keep_unanswered))
+        return _final_parts(_single_pages(rows, template), template, keep_unanswered)
 
     sized = balanced_join(rows, long_ones, ["conversation"], "left", spread_by=["said"])
     is_long = F.col("total").isNotNull()
     pages = stage(_numbered_pages(sized.where(is_long), template, part_turns))
-    spread = pages.repartition(shuffle_partitions(pages), "conversation", "part")
+    spread = pages.repartition(shuffle_partitions(pages), "conv_id", "part")
     all_pages = _single_pages(sized.where(~is_long), template).unionByName(spread)
     final = _final_parts(all_pages, template, keep_unanswered)
-    return _flattened(final.unionByName(_context_parts(spread, template, keep_unanswered)))
+    return final.unionByName(_context_parts(spread, template, keep_unanswered))
 
 
 def masked_text(template: Template = Template()) -> Column:
@@ -135,7 +136,7 @@ def _rendered_turns(template: Template) -> Column:
 
 
 def _single_pages(rows: DataFrame, template: Template) -> DataFrame:
-    pages = rows.groupBy("conversation").agg(F.count("*").alias("total"), _rendered_turns(template))
+    pages = rows.groupBy("conv_id").agg(F.count("*").alias("total"), _rendered_turns(template))
     return pages.withColumns({name: F.lit(0).cast("long") for name in ("part", "first")})
 
 
@@ -146,7 +147,7 @@ def _numbered_pages(rows: DataFrame, template: Template, part_turns: int) -> Dat
     places = F.sequence("before", F.col("before") + F.col("times") - 1)
     placed = numbered.withColumn("place", F.explode(places))
     part = F.floor(F.col("place") / part_turns).alias("part")
-    return placed.groupBy("conversation", "total", part).agg(
+    return placed.groupBy("conversation.conv_id", "total", part).agg(
         F.min("place").alias("first"), _rendered_turns(template)
     )
 
@@ -160,7 +161,7 @@ def _final_parts(pages: DataFrame, template: Template, keep_unanswered: bool) ->
     prefix = F.array_join(F.slice("turns.text", 1, F.col("at") + 1), "")
     loss_end = F.length("text") - len(template.end)
     return targets.withColumn("text", prefix).select(
-        "conversation",
+        "conv_id",
         example.alias("example"),
         "part",
         "text",
@@ -174,11 +175,12 @@ def _context_parts(pages: DataFrame, template: Template, keep_unanswered: bool)
     """For each example, the full pages before its last."""
     later = _final_parts(pages.where(F.col("part") > 0), template, keep_unanswered)
     earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
-    wanted = later.select("conversation", "example", earlier, "is_whole")
-    texts = pages.select("conversation", "part", F.array_join("turns.text", "").alias("text"))
+    wanted = later.select("conv_id", _conversation_key(), "example", earlier, "is_whole")
+    texts = pages.select(_conversation_key(), "part", F.array_join("turns.text", "").alias("text"))
     found = balanced_join(wanted, texts, ["conversation", "part"], spread_by=["example"])
-    return found.withColumns({"loss_start": F.lit(0), "loss_end": F.lit(0)})
+    return found.drop("conversation").withColumns({"loss_start": F.lit(0), "loss_end": F.lit(0)})
 
 
-def _flattened(parts: DataFrame) -> DataFrame:
-    return parts.select("conversation.conv_id", *parts.drop("conversation").columns)
+def _conversation_key() -> Column:
+    """A join key in which null ids equal each other."""
+    return F.struct("conv_id").alias("conversation")
