@@ -2,20 +2,28 @@
 
 Each stage takes all that the one before kept. All but the last return the columns they were given,
 extra ones included. Any value may be null, rows may repeat, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truestars.llm.language import fit_language_model
 from truestars.llm.mixing import mixed_documents
-from truestars.llm.pieces import encode
+from truestars.llm.pieces import round_trip
 from truestars.llm.quality import resample
 from truestars.llm.queries import MIX_RECIPE
 from truestars.llm.simhash import drop_near_duplicates
 from truestars.llm.vocabulary import Vocabulary
-from truestars.sources.tables import is_complete, read_table, write_table
-from truestars.sources.workspace import new_folder
+from truestars.session import build_session
+from truestars.sources import files
+from truestars.sources.dumps import fingerprint
+from truestars.sources.tables import read_table, write_table
+from truestars.sources.workspace import new_folder, temporary_stages
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +53,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of piece ids for each row of the mix. A null text has none."""
-    ids = encode("text", Vocabulary.load()).alias("piece_ids")
-    encoded = docs.select("doc_id", "lang", "source", ids)
-    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
+    """The piece ids of each row of the mix, and whether they decode to its text. Null has none."""
+    coded = round_trip("text", Vocabulary.load()).alias("coded")
+    return docs.select("doc_id", "lang", "source", "text", coded).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.col("coded.ids").alias("piece_ids"),
+        F.size("coded.ids").cast("long").alias("n_pieces"),
+        (F.col("coded.text") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
 
 
 STAGES = [
@@ -64,17 +78,37 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to `documents`, and return the last one's table.
 
     Every stage is written as Parquet under `output`, by default a new folder in the shared one,
-    and read again. A run that is given the `output` of an earlier one goes on after the stages
-    that it finished.
+    and read again; its working tables are then removed. A run that is given the `output` of an
+    earlier one goes on after the stages that it finished, unless an input file has changed since.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents", spread=True)
-    resuming = True
+    origin = fingerprint(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")])
     for name, stage in STAGES:
         path = f"{output}/{name}"
-        resuming = resuming and is_complete(spark, path)
-        if resuming:
+        origin = hashlib.sha256(f"{origin} {name}".encode()).hexdigest()
+        # Written last, the mark says that the table is whole, and which files and stages made it.
+        mark = f"{path}/_ORIGIN_{origin}"
+        if files.is_file(spark, mark):
             docs = spark.read.parquet(path)
-        else:
+            continue
+        with temporary_stages(spark):
             docs = write_table(stage(spark, docs, sf_dir), path)
+        files.touch(spark, mark)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the table of each stage")
+    options = parser.parse_args(arguments)
+    spark = build_session("truestars-corpus")
+    run(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

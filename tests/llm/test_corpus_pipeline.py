@@ -10,6 +10,9 @@ from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, junk, prose
 from truestars.llm.pieces import decode
+from truestars.sources import files
+from truestars.sources.tables import write_table
+from truestars.sources.workspace import stage
 
 CLEAN = [(n, prose(n, 90, lang), lang, "abc"[n % 3]) for n, lang in enumerate(["ka", "ro"] * 60)]
 ODD_BUT_CLEAN = [(None, prose(500), None, None), (501, prose(501, 20_000), "ka", "a")]
@@ -20,10 +23,10 @@ COPIES = [(n, CLEAN[7][1], "ro", "b") for n in range(400, 420)] + [CLEAN[8]]
 
 
 def write_tables(spark, folder, rows, labels):
-    clashing = dict.fromkeys(["kept", "_row", "piece_ids"], F.lit(1))
+    clashing = dict.fromkeys(["kept", "_row", "piece_ids", "coded"], F.lit(1))
     docs = documents(spark, rows).withColumns(clashing)
-    docs.write.parquet(f"{folder}/documents.parquet")
-    table(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
+    write_table(docs, f"{folder}/documents.parquet")
+    write_table(table(spark, "doc_id long, quality int", labels), f"{folder}/labels.parquet")
     return docs
 
 
@@ -57,6 +60,26 @@ def test_stages_filter_mix_encode_and_resume(spark, tmp_path, vocabulary, monkey
     assert repeats.keys() <= set(survivors) and max(repeats.values()) == 3
     decoded = encoded.select("doc_id", decode("piece_ids", vocabulary))
     assert_same_rows(decoded, stored["mix"].select("doc_id", "text"))
+    assert rows_of(encoded.select("round_trip").distinct()) == [(True,)]
+
+
+def test_stages_run_again_only_when_an_input_has_changed(spark, tmp_path, monkeypatch, capsys):
+    working_files = []
+
+    def copy(spark, docs, sf_dir):
+        working = stage(docs)
+        working_files.append(working.inputFiles()[0])
+        return working
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", copy), ("second", copy)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    for rows, stages_run in ((CLEAN[:3], 2), (None, 2), (CLEAN[:5], 4)):
+        if rows:
+            write_tables(spark, tmp_path, rows, [])
+        corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+        assert len(working_files) == stages_run
+    assert capsys.readouterr().out == "first 3\nsecond 3\n" * 2 + "first 5\nsecond 5\n"
+    assert not any(files.is_file(spark, path) for path in working_files)
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
