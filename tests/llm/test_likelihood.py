@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
 from truestars.llm.lattice import LatticeBuilder
 from truestars.llm.likelihood import score_documents, vocabulary_log_probs
@@ -78,6 +78,13 @@ def test_whole_texts_are_scored_from_the_training_rows_alone(spark, as_if_large,
     assert_same_rows(scored, list(map(expected, ids, texts)))
 
 
+def test_a_long_word_in_every_text_is_salted_and_counted_once(spark, as_if_large):
+    scored = score_documents(documents(spark, ["a " + "b" * 100] * 90), SMALL, F.lit(True), 0)
+    expected = math.log10(marginal(" a " + "b" * 100, PRIOR) * PRIOR[-1])
+    assert_same_rows(scored.select("n_known", "score"), [(3, expected)] * 90)
+    assert "_salt" in plan_of(scored)
+
+
 def test_a_piece_that_spans_two_words_is_never_used():
     spanning = replace(SMALL, pieces=(*SMALL.pieces[:-1], "b a"))
     found = LatticeBuilder(spanning).build(pa.array(["b", "a"])).log_marginals(np.log(PRIOR))

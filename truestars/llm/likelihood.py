@@ -28,6 +28,7 @@ from truestars.llm.batches import (
 from truestars.llm.lattice import LatticeBuilder
 from truestars.llm.vocabulary import Vocabulary
 from truestars.llm.words import split_words
+from truestars.operators.skew import balanced_join
 from truestars.sources.workspace import stage
 
 SHIPPED_WORDS = 200_000
@@ -71,7 +72,8 @@ def score_documents(
     be null. Without training rows the vocabulary's scores stay as they are.
 
     The scores of the `shipped_words` commonest words travel with the tasks, and all other words
-    are joined. That keeps the hot keys out of the join, and changes no result.
+    are joined. That keeps most hot keys out of the join; a frequent word that is too long to
+    travel, such as an address, is salted. Neither changes any result.
     """
     held_out = ~F.coalesce(training, F.lit(False))
     texts = docs.select("doc_id", held_out.alias("held_out"), whole_text("text").alias("text"))
@@ -211,9 +213,9 @@ def _sum_over_words(texts: DataFrame, lexicon: DataFrame, shipped_words: int) ->
     measured = texts.withColumn("sums", split("text")).select("doc_id", "held_out", "sums.*")
     # Row numbers differ between attempts of a task, so they are used only once they are stored.
     partial = stage(measured.withColumn("row", F.monotonically_increasing_id()))
+    unshipped = partial.select("row", F.explode("rare").alias("word"))
     rest = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(lexicon, "word")
+        balanced_join(unshipped, lexicon, ["word"], spread_by=["row"])
         .groupBy("row")
         .agg(*[F.sum(name).alias(f"rare_{name}") for name in _MEASURES])
     )
