@@ -20,6 +20,7 @@ from truestars.operators.stages import (
     score_product_tables,
 )
 from truestars.rules import DEFAULT_RULES, ScoringRules
+from truestars.session import side_by_side
 from truestars.sources import files
 from truestars.sources.dumps import Paths, fingerprint, read_dump_pair
 from truestars.sources.tables import is_complete, write_table
@@ -72,7 +73,10 @@ def clean_dumps(
         return
     with temporary_stages(spark):
         reviews, meta = read_dump_pair(spark, review_paths, meta_paths)
-        _write(clean_product_tables(reviews, meta, page_size, rules, aliases), cleaned_path)
+        tables = clean_product_tables(reviews, meta, page_size, rules, aliases)
+        # In this order, an earlier run's mark is gone before its pages are touched.
+        write_table(tables.products, cleaned_path)
+        write_table(tables.pages, pages_path(cleaned_path))
     files.touch(spark, origin_mark)
 
 
@@ -96,15 +100,15 @@ def score_cleaned_table(
         tables = ProductTables(cleaned, spark.read.parquet(pages_path(cleaned_path)))
     else:
         return write_table(score_nested_products(cleaned, as_of, rules), scored_path)
-    return _write(score_product_tables(tables, as_of, rules), scored_path)
+    scored = score_product_tables(tables, as_of, rules)
+    products, _ = side_by_side(
+        spark,
+        lambda: write_table(scored.products, scored_path),
+        lambda: write_table(scored.pages, pages_path(scored_path)),
+    )
+    return products
 
 
 def pages_path(table_path: str) -> str:
     """Where the reviews of the product table at `table_path` lie."""
     return f"{table_path.rstrip('/')}_reviews"
-
-
-def _write(tables: ProductTables, path: str) -> DataFrame:
-    products = write_table(tables.products, path)
-    write_table(tables.pages, pages_path(path))
-    return products

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from truestars.insights.audit import count_broken_rules, with_broken_rules
 from truestars.jobs.reports import write_report
+from truestars.session import side_by_side
 from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, DumpSchema, Paths
 from truestars.sources.tables import read_back, write_table
 from truestars.sources.workspace import temporary_stages
@@ -33,7 +34,11 @@ def ingest_dumps(
         table, quarantine = f"{output}/{name}.parquet", f"{output}/quarantine/{name}"
         return _load(spark, paths, complete_schema(schema, image_objects), table, quarantine)
 
-    return load(review_paths, REVIEW_DUMP, "reviews"), load(meta_paths, META_DUMP, "product_meta")
+    return side_by_side(
+        spark,
+        lambda: load(review_paths, REVIEW_DUMP, "reviews"),
+        lambda: load(meta_paths, META_DUMP, "product_meta"),
+    )
 
 
 def complete_schema(schema: DumpSchema, image_objects: bool) -> DumpSchema:
@@ -63,5 +68,8 @@ def _load(
 ) -> DataFrame:
     with temporary_stages(spark):
         dump = Dump(spark, paths, schema)
-        write_table(dump.unreadable_lines(), quarantine)
-        return write_table(dump.rows(), table)
+        # The table comes last, so that a complete one always has its quarantine.
+        rows, _ = side_by_side(
+            spark, dump.rows, lambda: write_table(dump.unreadable_lines(), quarantine)
+        )
+        return write_table(rows, table)

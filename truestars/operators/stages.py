@@ -24,6 +24,7 @@ from truestars.operators.reviews import kept_reviews
 from truestars.operators.scoring import SCORE_COLUMNS, with_scores
 from truestars.operators.skew import balanced_join
 from truestars.rules import DEFAULT_RULES, ScoringRules
+from truestars.session import side_by_side
 from truestars.sources.workspace import materialize
 
 CLEANED_COLUMNS = (
@@ -65,8 +66,7 @@ def clean_products(
     reviews and a listing set the cap on `helpful_votes`. With a `page_size`, a product with more
     reviews than that takes several rows, which differ only in `page_no` and the review lists.
     """
-    kept, products = _kept_and_products(reviews, meta, rules, aliases)
-    nested = nest_chosen_reviews(reviews, kept, page_size).drop("helpful_votes")
+    nested, products = _nested_and_products(reviews, meta, page_size, rules, aliases)
     if page_size is None:
         return nested.join(products, PRODUCT).select(PRODUCT, *CLEANED_COLUMNS)
     pages = balanced_join(_page_keys(products, page_size), products, [PRODUCT], spread_by=[PAGE])
@@ -81,8 +81,7 @@ def clean_product_tables(
     aliases: Mapping[str, str] = DEFAULT_ALIASES,
 ) -> ProductTables:
     """The values of `clean_products`, in a layout that is the same for products of any size."""
-    kept, products = _kept_and_products(reviews, meta, rules, aliases)
-    nested = nest_chosen_reviews(reviews, kept, page_size).drop("helpful_votes")
+    nested, products = _nested_and_products(reviews, meta, page_size, rules, aliases)
     return ProductTables(
         products.select(PRODUCT, *[name for name in CLEANED_COLUMNS if name not in REVIEW_LISTS]),
         nested.join(_page_keys(products, page_size), [PRODUCT, PAGE], "left_semi"),
@@ -115,10 +114,14 @@ def score_product_tables(
     )
 
 
-def _kept_and_products(
-    reviews: DataFrame, meta: DataFrame, rules: ScoringRules, aliases: Mapping[str, str]
+def _nested_and_products(
+    reviews: DataFrame,
+    meta: DataFrame,
+    page_size: int | None,
+    rules: ScoringRules,
+    aliases: Mapping[str, str],
 ) -> tuple[DataFrame, DataFrame]:
-    """The places of the kept reviews, and each product's totals and clean listing."""
+    """The lists of the kept reviews, and each product's totals and clean listing."""
     require_columns(reviews, [PRODUCT], "reviews")
     listings = clean_meta(meta, aliases=aliases)
     # The table has room for one list per listing, and only the first listing is kept.
@@ -127,8 +130,15 @@ def _kept_and_products(
     )
     kept = materialize(kept_reviews(reviews, [PRODUCT, "helpful_votes"]))
     totals = per_product(kept, **vote_aggregates()).withColumnRenamed("raw_votes", "helpful_votes")
-    products = materialize(totals.join(listings, PRODUCT))
-    return kept, cap_at_quantile(products, "helpful_votes", rules.vote_cap_quantile)
+
+    def capped_products() -> DataFrame:
+        products = materialize(totals.join(listings, PRODUCT))
+        return cap_at_quantile(products, "helpful_votes", rules.vote_cap_quantile)
+
+    def nested() -> DataFrame:
+        return nest_chosen_reviews(reviews, kept, page_size).drop("helpful_votes")
+
+    return side_by_side(reviews.sparkSession, nested, capped_products)
 
 
 def _page_keys(products: DataFrame, page_size: int) -> DataFrame:

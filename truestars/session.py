@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these, so the library also works in a session of your own.
@@ -32,3 +35,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> tuple:
+    """The results of independent steps, whose jobs run at once and so fill each other's idle cores.
+
+    They inherit the caller's job group. All steps end before the first one's error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return tuple(step.result() for step in running)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from truestars.columns import (
@@ -18,8 +18,8 @@ from truestars.columns import (
 )
 from truestars.functions import json_fields
 from truestars.functions.text import strip
-from truestars.operators.ordered import with_totals_before
 from truestars.operators.skew import shuffle_partitions
+from truestars.session import side_by_side
 from truestars.sources.workspace import stage
 
 Paths = str | Sequence[str]
@@ -163,31 +163,27 @@ class Dump:
             lines = lines.hint("rebalance", "_id")
         parsed = stage(parse_lines(lines, schema))
         self._parsed = parsed.withColumn("_run", F.expr(f"_id div {_RUN_LINES}"))
+        self._runs = stage(self._summarize_runs())
 
     def rows(self) -> DataFrame:
         """The typed rows, with `file_name`, their `line_no` in it, and the schema's order column.
 
         That numbers the rows from 1 without gaps: by file name, then by folder, then by line.
         """
-        order = ["file_name", _decoded(F.col("_path")), "_split_start", "_run"]
-        usable = F.col("_lines") - F.array_size("_skipped")
-        runs = with_totals_before(self._runs(), [], order, {"_rows_before": usable})
         skipped = F.array_size(F.filter("_skipped", lambda line: line < F.col("_id")))
         position = F.col("_rows_before") + F.col("_id") - F.col("_first_id") - skipped + 1
         fields = self._parsed.drop(*_RUN, "_id").columns
-        numbered = self._located(runs).withColumn(self._schema.order_column, position)
+        located = self._located(self._runs_across_files())
+        numbered = located.withColumn(self._schema.order_column, position)
         return loaded(numbered.select(self._schema.order_column, "file_name", "line_no", *fields))
 
     def unreadable_lines(self) -> DataFrame:
         """The lines to quarantine, with their file and position."""
-        return unreadable(self._located(self._runs().drop("_skipped")), self._place)
+        return unreadable(self._located(self._runs), self._place)
 
     def require_sound(self) -> None:
         """Raise an error if a line is unreadable, or if no object has a product key field."""
-        damaged, names_product = self._parsed.agg(
-            F.count_if(F.col("_outcome") == _UNREADABLE),
-            F.bool_or(F.when(F.col("_outcome") == _LOADED, F.col("_names_product"))),
-        ).first()
+        damaged, names_product = self._runs.agg(F.sum("_damaged"), F.bool_or("_keyed")).first()
         if damaged:
             first = self.unreadable_lines().select(self._place).orderBy(self._place).first()
             raise MalformedLineError(
@@ -197,25 +193,43 @@ class Dump:
         if names_product is False:
             raise MissingColumnsError(self._schema.name, [PRODUCT])
 
-    def _runs(self) -> DataFrame:
-        """Each run of consecutive lines, with the ids of those that give no row."""
+    def _summarize_runs(self) -> DataFrame:
+        """Each run of consecutive lines: what precedes it, and the ids of those that give no row.
+
+        This one pass over the lines serves their numbering, the quarantine and the checks.
+        """
+        is_loaded = F.col("_outcome") == _LOADED
         runs = self._parsed.groupBy(_RUN).agg(
             F.min("_id").alias("_first_id"),
             F.count("*").alias("_lines"),
-            F.collect_list(F.when(F.col("_outcome") != _LOADED, F.col("_id"))).alias("_skipped"),
+            F.count_if(is_loaded).alias("_rows"),
+            F.count_if(F.col("_outcome") == _UNREADABLE).alias("_damaged"),
+            F.bool_or(F.when(is_loaded, F.col("_names_product"))).alias("_keyed"),
+            F.collect_list(F.when(~is_loaded, F.col("_id"))).alias("_skipped"),
         )
         in_file = Window.partitionBy("_path").orderBy("_split_start", "_run")
-        return runs.withColumns(
-            {
-                "_lines_before": F.sum("_lines").over(in_file) - F.col("_lines"),
-                "file_name": _decoded(F.substring_index("_path", "/", -1)),
-            }
-        )
+        placed = {
+            "_lines_before": _sum_before("_lines", in_file),
+            "_rows_before": _sum_before("_rows", in_file),
+            "file_name": _decoded(F.substring_index("_path", "/", -1)),
+        }
+        return runs.withColumns(placed)
+
+    def _runs_across_files(self) -> DataFrame:
+        """The runs, with the rows of earlier files counted among those before them.
+
+        Only the totals of whole files meet in one task: less than Spark's own listing of them.
+        """
+        totals = self._runs.groupBy("file_name", "_path").agg(F.sum("_rows").alias("_rows"))
+        by_name = Window.orderBy("file_name", _decoded(F.col("_path")))
+        starts = totals.select("_path", _sum_before("_rows", by_name).alias("_file_start"))
+        before = F.col("_file_start") + F.col("_rows_before")
+        return stage(self._runs.join(starts, "_path").withColumn("_rows_before", before))
 
     def _located(self, runs: DataFrame) -> DataFrame:
         """Spark broadcasts the runs if they are few. Otherwise their bounded size prevents skew."""
         line_no = F.col("_lines_before") + F.col("_id") - F.col("_first_id") + 1
-        return self._parsed.join(stage(runs), _RUN).withColumn("line_no", line_no)
+        return self._parsed.join(runs, _RUN).withColumn("line_no", line_no)
 
 
 def read_dump_pair(
@@ -228,7 +242,9 @@ def read_dump_pair(
         dump.require_sound()
         return dump.rows()
 
-    return read(review_paths, REVIEW_DUMP), read(meta_paths, META_DUMP)
+    return side_by_side(
+        spark, lambda: read(review_paths, REVIEW_DUMP), lambda: read(meta_paths, META_DUMP)
+    )
 
 
 def fingerprint(spark: SparkSession, paths: Paths) -> str:
@@ -244,6 +260,10 @@ def _has_straggler(listing: DataFrame) -> bool:
     return largest is not None and largest > 2 * total / shuffle_partitions(listing)
 
 
+def _sum_before(column: str, window: WindowSpec) -> Column:
+    return F.sum(column).over(window) - F.col(column)
+
+
 def _listing(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.format("binaryFile").load(_as_list(paths)).drop("content")
 
