@@ -3,13 +3,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import smallest_reachable
+from truestars.llm.balls import Balls
 from truestars.llm.embeddings import CosineSearch, embedding_groups, estimators
+from truestars.llm.tiles import compare_in_tiles
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -29,6 +32,13 @@ def vector_table(spark, vectors, labels):
     return table(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
 
+def assert_groups_are_exact(spark, vectors, labels, search):
+    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
+    firsts = smallest_reachable(len(vectors), lambda a, b: linked[a, b])
+    expected = [(n, int(linked[n].sum()) - 1, first, n == first) for n, first in enumerate(firsts)]
+    assert_same_rows(embedding_groups(vector_table(spark, vectors, labels), search), expected)
+
+
 @pytest.mark.parametrize("block_rows", [4096, 60])
 def test_groups_are_those_of_all_pairwise_cosines(spark, as_if_large, block_rows):
     rng = np.random.default_rng(0)
@@ -37,11 +47,31 @@ def test_groups_are_those_of_all_pairwise_cosines(spark, as_if_large, block_rows
     vectors = (vectors + rng.normal(size=vectors.shape) * 0.035) * rng.uniform(0.1, 9, (600, 1))
     vectors[500:] = vectors[0]
     labels = rng.integers(2, size=600)
-    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
-    firsts = smallest_reachable(600, lambda a, b: linked[a, b])
-    expected = [(n, int(linked[n].sum()) - 1, first, n == first) for n, first in enumerate(firsts)]
-    search = CosineSearch(block_rows=block_rows)
-    assert_same_rows(embedding_groups(vector_table(spark, vectors, labels), search), expected)
+    assert_groups_are_exact(spark, vectors, labels, CosineSearch(block_rows=block_rows))
+
+
+def test_large_groups_of_near_copies_keep_every_link_inside_and_out(spark, as_if_large):
+    rng = np.random.default_rng(3)
+    first = unit(rng.normal(size=(1, 20)))
+    centres = np.vstack([first, partners(first, 0.981, rng), -first]).repeat([500, 200, 150], 0)
+    copies = centres + rng.normal(size=centres.shape) * 0.008
+    fringe = partners(first.repeat(40, 0), 0.9805, rng)
+    vectors = np.vstack([copies, copies[:30], fringe, rng.normal(size=(200, 20))])
+    lists = pa.array(vectors.tolist())
+    assert Balls.around_crowds(lists, 0.98, 50).membership(lists).null_count < 450
+    labels = (rng.random(len(vectors)) < 0.2).astype(int)
+    labels[700:850] = 2
+    assert_groups_are_exact(spark, vectors, labels, CosineSearch(block_rows=50, probe_rows=300))
+
+
+def test_a_clique_meets_only_the_other_rows_of_its_cell(spark):
+    def count_pairs(first, second):
+        within = len(first) * (len(first) - 1) // 2
+        return pa.table({"pairs": [within if second is None else len(first) * len(second)]})
+
+    rows = spark.range(20_005).selectExpr("id AS node", "0 AS cell", "if(id < 5, null, 7) AS ball")
+    tiles = compare_in_tiles(rows, ["cell"], count_pairs, "pairs long", 100, "ball")
+    assert rows_of(tiles.agg(F.count("*"), F.sum("pairs"))) == [(201, 5 * 20_000 + 10)]
 
 
 def test_a_label_that_is_dealt_into_cells_keeps_its_recall(spark):

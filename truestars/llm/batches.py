@@ -48,6 +48,11 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(counts), pa.int32()), values)
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One struct per row of these equally long arrays."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

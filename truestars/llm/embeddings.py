@@ -5,7 +5,8 @@ signs give an unbiased estimate of its inner product with any other vector, and
 error. Only pairs whose upper bound reaches the threshold are recomputed in double precision.
 
 A large label is first dealt into cells by random hyperplanes, several times over, so that the
-work grows about in proportion to its vectors rather than with their square.
+work grows about in proportion to its vectors rather than with their square. No hyperplane breaks up
+a large group of near copies, so its members are counted as a ball and compared only with others.
 """
 
 import math
@@ -17,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truestars.llm.batches import as_lists, as_struct
+from truestars.llm.balls import Balls, unit_vectors
+from truestars.llm.batches import as_lists, as_matrix, as_struct
 from truestars.llm.groups import Forest, grouped_classes
 from truestars.llm.tiles import compare_in_tiles
 from truestars.operators.skew import balanced_join
@@ -27,6 +29,8 @@ from truestars.sources.workspace import stage
 _TRANSFER_COST = 500
 _MAX_CELL_BITS = 40
 _STRIP_ROWS = 256
+_FEWEST_PROBES = 4
+_SPACE = ("label", "dimensions")
 _INDEX_TYPE = "struct<signs:array<tinyint>,factor:double,cells:array<bigint>>"
 
 
@@ -37,13 +41,15 @@ class CosineSearch:
     A pair exactly at the threshold shares a cell with probability `recall` or more, and a closer
     pair more often; a recall of 1 compares every pair of a label. The error bound lies
     `deviations` standard deviations above the estimate. A task holds two blocks at most, of about
-    `block_rows` vectors each.
+    `block_rows` vectors each. Large groups of near copies are spotted among `probe_rows` random
+    vectors; one that is missed costs more comparisons, and is searched like all other rows.
     """
 
     threshold: float = 0.98
     recall: float = 0.999
     deviations: float = 5.0
     block_rows: int = 4096
+    probe_rows: int = 2048
     seed: int = 0
     _rotations: dict[int, np.ndarray] = field(default_factory=dict, init=False, compare=False)
 
@@ -89,7 +95,7 @@ class CosineSearch:
         kinds, kind_of = np.unique(shapes, axis=0, return_inverse=True)
         parts = []
         for kind, (dimensions, size) in enumerate(kinds):
-            units = _unit_vectors(vectors.filter(pa.array(kind_of == kind)))
+            units = unit_vectors(vectors.filter(pa.array(kind_of == kind)))
             signs, factors = self.encode(units)
             tables, bits = self.cell_plan(2 ** int(size))
             planes = np.random.default_rng([self.seed, 1]).normal(size=(dimensions, tables * bits))
@@ -102,14 +108,16 @@ class CosineSearch:
     def link_tile(self, first: pa.Table, second: pa.Table | None) -> pa.Table:
         """For each linked node of a tile: its `root` there, and the rows it `links` to.
 
-        A pair counts in the first table in which it shares a cell, and so counts once.
+        A pair counts in the first table in which it shares a cell, and so counts once. The pairs
+        within a ball are counted elsewhere.
         """
         tile = first if second is None else pa.concat_tables([first, second])
-        units = _unit_vectors(tile["embedding"])
+        units = unit_vectors(tile["embedding"])
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        factors, earlier = tile["factor"].to_numpy(), _matrix(tile["earlier_cells"])
+        factors, earlier = tile["factor"].to_numpy(), as_matrix(tile["earlier_cells"])
+        balls = tile["ball"].fill_null(-1).to_numpy()
         queries = self.rotate(units).astype(np.float32)
-        codes = estimators(_matrix(tile["signs"]).view(np.uint8), factors, units.shape[1])
+        codes = estimators(as_matrix(tile["signs"]).view(np.uint8), factors, units.shape[1])
         enough = (self.threshold - self.margins(factors, units.shape[1])).astype(np.float32)
 
         forest, links = Forest(nodes), np.zeros(len(tile), np.int64)
@@ -118,6 +126,7 @@ class CosineSearch:
             others = start if second is None else len(first)
             plausible = queries[strip] @ codes[others:].T >= enough[others:]
             plausible &= strip[:, None] < np.arange(others, len(tile))
+            plausible &= (balls[strip, None] != balls[others:]) | (balls[others:] < 0)
             rows, columns = plausible.any(axis=1), plausible.any(axis=0)
             a, b = strip[rows], others + np.flatnonzero(columns)
             linked = plausible[np.ix_(rows, columns)] & (units[a] @ units[b].T >= self.threshold)
@@ -156,7 +165,7 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
     classes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-    found = stage(_search_links(classes, search))
+    found = stage(_all_links(classes, search))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = grouped_classes(classes, found.where(F.col("node") != F.col("root")))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
@@ -174,20 +183,36 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
     )
 
 
+def _all_links(classes: DataFrame, search: CosineSearch) -> DataFrame:
+    """The links within the balls around large groups, and those that the search finds."""
+    probes = classes.orderBy("digest").limit(search.probe_rows).toArrow()["embedding"]
+    crowd = max(_FEWEST_PROBES, search.block_rows * len(probes) / max(classes.count(), 1))
+    balls = Balls.around_crowds(probes.combine_chunks(), search.threshold, crowd)
+    if not balls.centres:
+        return _search_links(classes.withColumn("ball", F.lit(None).cast("int")), search)
+
+    marked = stage(classes.withColumn("ball", F.arrow_udf(balls.membership, "int")("embedding")))
+    members, ball = marked.where(F.isnotnull("ball")), [*_SPACE, "ball"]
+    totals = members.groupBy(*ball).agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    within = balanced_join(members, stage(totals), ball, spread_by=["node"]).select(
+        "node", "root", (F.col("rows") - F.col("copies")).alias("links")
+    )
+    return within.union(_search_links(marked, search))
+
+
 def _search_links(classes: DataFrame, search: CosineSearch) -> DataFrame:
-    space = ["label", "dimensions"]
-    populations = stage(classes.groupBy(*space).agg(F.count("*").alias("population")))
-    sized = balanced_join(classes, populations, space, spread_by=["node"])
+    populations = stage(classes.groupBy(*_SPACE).agg(F.count("*").alias("population")))
+    sized = balanced_join(classes, populations, _SPACE, spread_by=["node"])
     index = F.arrow_udf(search.index, _INDEX_TYPE)("embedding", "population")
-    carried = [*space, "node", "copies", "embedding"]
+    carried = [*_SPACE, "node", "copies", "embedding", "ball"]
     placed = sized.select(*carried, index.alias("index")).select(
         "*", F.posexplode("index.cells").alias("table", "cell")
     )
     earlier = F.slice("index.cells", 1, F.col("table")).alias("earlier_cells")
     entries = placed.select(*carried, "index.signs", "index.factor", "table", "cell", earlier)
     schema = "node long, root long, links long"
-    cell = [*space, "table", "cell"]
-    return compare_in_tiles(entries, cell, search.link_tile, schema, search.block_rows)
+    cell = [*_SPACE, "table", "cell"]
+    return compare_in_tiles(entries, cell, search.link_tile, schema, search.block_rows, "ball")
 
 
 def _digest(embedding: Column) -> Column:
@@ -198,16 +223,5 @@ def _digest(embedding: Column) -> Column:
     return F.when(usable, F.concat_ws(":", *halves))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _row_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
-
-
-def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = _matrix(lists).astype(np.float64)
-    # Squares of very large or very small components would leave the range of a double.
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truestars.operators.skew import balanced_join
@@ -15,22 +15,29 @@ Comparison = Callable[[pa.Table, pa.Table | None], pa.Table]
 
 
 def compare_in_tiles(
-    rows: DataFrame, cell: Sequence[str], compare: Comparison, schema: str, block_rows: int
+    rows: DataFrame,
+    cell: Sequence[str],
+    compare: Comparison,
+    schema: str,
+    block_rows: int,
+    clique: str | None = None,
 ) -> DataFrame:
     """Run `compare` so that every two rows of a cell meet exactly once.
 
     A cell with over `block_rows` rows is dealt into blocks by the hash of `node`, and each pair
     of blocks is a tile of its own. No row is left out, and no pair is ever a row of a table.
+
+    Rows that share a value of the column `clique` are known to link, and need not meet. The
+    largest clique of a crowded cell gets blocks of its own, which are paired only with the other
+    blocks, so that its cost is in proportion to its size.
     """
-    sizes = rows.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = stage(sizes.where(F.col("blocks") > 1))
+    member_of = F.col(clique) if clique else F.lit(None).cast("int")
+    crowded = stage(_crowded_cells(rows, cell, member_of, block_rows))
     if crowded.isEmpty():
-        sized = rows.withColumn("blocks", F.lit(1))
+        paired = rows.withColumns(dict.fromkeys(["block", "partner"], F.lit(0)))
     else:
-        sized = balanced_join(rows, crowded, cell, "left", spread_by=["node"]).fillna({"blocks": 1})
-
-    dealt = sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        sized = balanced_join(rows, crowded, cell, "left", spread_by=["node"])
+        paired = _paired_blocks(sized.fillna({"open_blocks": 1, "clique_blocks": 0}), member_of)
     tiles = paired.select(
         *rows.columns,
         F.least("block", "partner").alias("low_block"),
@@ -45,3 +52,32 @@ def compare_in_tiles(
         return compare(tile.filter(pc.invert(high)), tile.filter(high))
 
     return tiles.groupBy(*cell, "low_block", "high_block").applyInArrow(compare_tile, schema)
+
+
+def _crowded_cells(
+    rows: DataFrame, cell: Sequence[str], member_of: Column, block_rows: int
+) -> DataFrame:
+    """Each crowded cell's `largest_clique`, and the blocks that it and the other rows fill."""
+    parts = rows.groupBy(*cell, member_of.alias("clique")).count()
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique")))
+    sizes = parts.groupBy(*cell).agg(F.sum("count").alias("rows"), largest.alias("largest"))
+    in_clique = F.zeroifnull("largest.count")
+    return sizes.where(F.col("rows") > block_rows).select(
+        *cell,
+        F.col("largest.clique").alias("largest_clique"),
+        F.ceil(in_clique / block_rows).alias("clique_blocks"),
+        F.ceil((F.col("rows") - in_clique) / block_rows).alias("open_blocks"),
+    )
+
+
+def _paired_blocks(sized: DataFrame, member_of: Column) -> DataFrame:
+    """Each row with its `block`, once for every `partner` block. Open blocks are numbered first."""
+    in_clique, draw = member_of == F.col("largest_clique"), F.xxhash64("node")
+    open_blocks, clique_blocks = F.col("open_blocks"), F.col("clique_blocks")
+    own_block = F.when(in_clique, open_blocks + F.pmod(draw, clique_blocks))
+    partners = F.when(in_clique, open_blocks).otherwise(open_blocks + clique_blocks)
+    return sized.where(partners > 0).select(
+        "*",
+        own_block.otherwise(F.pmod(draw, open_blocks)).alias("block"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
+    )
