@@ -28,6 +28,8 @@ PARAGRAPHS = each("<p>{}</p>", BLOCKS)
 MENU = "<ul>" + each('<li><a href="/">{}</a></li>', prose(4, 8).split()) + "</ul>"
 NOTICE, BLURB = prose(5, 25), prose(6, 30)
 REMARKS = each("<div><span><b>someone</b></span><p>{}</p></div>", [prose(n, 50) for n in range(7)])
+ESSAYS = [prose(n, 200) for n in range(20, 32)]
+THREAD = each("<div><b>someone</b><p>{}</p></div>", ESSAYS)
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{HEADLINE}"
@@ -58,6 +60,19 @@ LAYOUTS = {
     "split around links": f"<div>{HEADLINE}<div class=a>{each('<p>{}', BLOCKS[:3])}</div>{MENU}"
     f"<div class=b>{each('<p>{}', BLOCKS[3:])}</div></div><div>{NOTICE}</div>",
     "bare body": f"{MENU}{HEADLINE}{PARAGRAPHS}<div>{MENU}<small><b>Small</b> print</small></div>",
+    "a far longer thread": f"<div class=a>{HEADLINE}{PARAGRAPHS}</div><div class=b>{THREAD}</div>",
+    "a far longer sidebar": f"<div>{HEADLINE}{PARAGRAPHS}</div>"
+    f"<div class=z>{each('<p>{}', ESSAYS)}</div>",
+    "comments under a heading": f"<article>{HEADLINE}{PARAGRAPHS}<h2>Comments</h2>{THREAD}",
+    "comments as a list": f"<div>{HEADLINE}{PARAGRAPHS}<h3>12 Responses</h3>"
+    f"<ol>{each('<li>someone<p>{}', ESSAYS)}</ol></div>",
+    "named for machines": f"<article>{HEADLINE}{PARAGRAPHS}<div itemprop=comment>{BLURB}</div>"
+    f'<section aria-label="Reader comments">{REMARKS}</section></article>',
+    "a labelled advert": f"<article>{HEADLINE}<div><p>Advertisement<p>{BLURB}</div>{PARAGRAPHS}",
+    "links under a heading": f"<article>{HEADLINE}{PARAGRAPHS}<h3>More</h3>{MENU}</article>",
+    "names of states": '<div class="content-sidebar-wrap"><div class="post comments-open">'
+    f"<div class=entry-header>{HEADLINE}</div><div class=entry-content>{PARAGRAPHS}</div></div>"
+    f"<div id=comments>{THREAD}</div></div>",
 }
 
 
@@ -75,6 +90,16 @@ def test_the_title_tells_the_headline_from_the_name_of_the_site():
     assert extract_article(page) == f"A short story {BLURB}"
 
 
+def test_one_paragraph_outweighs_a_thread_of_longer_posts():
+    page = f"<div class=a>{HEADLINE}<p>{prose(1)}</p></div><div class=b>{THREAD}</div>"
+    assert extract_article(page) == f"Title {prose(1)}"
+
+
+def test_a_section_about_comments_belongs_to_the_article():
+    page = f"<article>{HEADLINE}{PARAGRAPHS}<section><h2>Comments</h2><p>{BLURB}</section>"
+    assert extract_article(page) == f"{ARTICLE} Comments {BLURB}"
+
+
 def test_odd_pages(spark):
     pages = {
         None: "",

@@ -1,0 +1,59 @@
+"""The lines that a page itself sets apart from its article, by its markup or by a label."""
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+
+from truestars.llm.html_lines import Element, Line
+
+# What pages write above their readers' comments and above adverts.
+_COMMENTS_LABEL = re.compile(
+    r"(?i)(?:(?:\d+|reader|user) )?comments(?: \(\d+\))?:?|\d+ (?:comment|repl(?:y|ies)|responses?)"
+)
+_ADVERT_LABEL = re.compile(r"(?i)advertisement|sponsored(?: content)?|anzeige|publicidad|publicité")
+_ADVERT_LINES = 4
+
+_ARTICLE_HEADER = re.compile(r"(?:article|entry|post|story)[-_]+header")
+
+
+def furniture_lines(lines: list[Line], marked: list[Element]) -> np.ndarray:
+    """For each line, whether it belongs to a menu, a notice, an advert, comments or the like."""
+    depth_change = np.zeros(len(lines) + 1, int)
+    for start, stop in (*_marked_spans(lines, marked), *_labelled_spans(lines)):
+        depth_change[start] += 1
+        depth_change[stop] -= 1
+    return np.cumsum(depth_change)[:-1] > 0
+
+
+def _marked_spans(lines: list[Line], marked: list[Element]) -> Iterator[tuple[int, int]]:
+    chars = np.cumsum([0, *(line.own_chars for line in lines)])
+    cores = np.cumsum([0, *(line.block == "h1" for line in lines)])
+    paragraphs = np.cumsum([0, *(line.block == "p" for line in lines)])
+    for element in marked:
+        start, stop = element.start, element.stop
+        share = (chars[stop] - chars[start]) / max(chars[-1], 1)
+        # A layout called "sidebar-left", or a form, may hold the entire page.
+        wraps_article = share > 0.5 and cores[stop] > cores[start]
+        wraps_page = element.tag == "form" and share > 0.9 and paragraphs[stop] > paragraphs[start]
+        if element.furniture or not (wraps_article or wraps_page):
+            heads_article = element.article or _ARTICLE_HEADER.search(element.classes)
+            keeps_headline = heads_article and start < stop and lines[start].block == "h1"
+            yield start + bool(keeps_headline), stop
+
+
+def _labelled_spans(lines: list[Line]) -> Iterator[tuple[int, int]]:
+    for at, line in enumerate(lines):
+        box = line.container
+        if line.block == "h1":
+            continue
+        if _ADVERT_LABEL.fullmatch(line.text):
+            opens_small_box = box.start == at and box.stop - at <= _ADVERT_LINES
+            is_slot = opens_small_box and all(own.block != "h1" for own in lines[at : box.stop])
+            yield at, box.stop if is_slot else at + 1
+        elif _COMMENTS_LABEL.fullmatch(line.text) and at + 1 < box.stop:
+            # A section that is about comments goes on in plain paragraphs instead.
+            following = lines[at + 1]
+            starts_posts = following.container is not box or following.block == "li"
+            if starts_posts and line.is_heading:
+                yield at, box.stop

@@ -29,14 +29,16 @@ _FURNITURE_ROLES = frozenset(
 )
 # Words in class names and ids that authors commonly give to what is not the article.
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies copyright disclaimer disqus footer gdpr "
-    "header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo recommended related replies reply respond share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer disqus "
+    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo recommended related replies reply respond share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that describe a state or a topic, such as "has-sidebar" or "tag-social".
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]|comments-(?:closed|open)|content-sidebar-)\S*"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -88,6 +90,16 @@ class Line:
     article: Element | None
     in_main: bool
 
+    @property
+    def own_chars(self) -> int:
+        """The text's length, with links counting against it."""
+        return max(len(self.text) - 2 * self.link_chars, 0)
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the line is a heading of any level."""
+        return self.block in HEADINGS
+
 
 class Page(NamedTuple):
     """A page's <title>, its lines that show text, and its furniture and suspect elements."""
@@ -213,7 +225,8 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     if tag == "article" or (is_body_text and not parent.article):
         element.article = element
     if attributes and not (element.in_code or tag in HEADINGS or tag in ("body", "html", "main")):
-        names = _DESCRIPTIVE_NAME.sub("", f"{element.classes} {attributes.get('id', '')}")
+        naming = ("class", "id", "aria-label", "itemprop") if tag in CONTAINERS else ("class", "id")
+        names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in naming))
         element.suspect |= any(w.lower() in _FURNITURE_NAMES for w in _NAME_WORD.findall(names))
     return element
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from truestars.llm.batches import text_function
-from truestars.llm.html_lines import HEADINGS, PROSE, Element, Line, read_page
+from truestars.llm.html_furniture import furniture_lines
+from truestars.llm.html_lines import PROSE, Element, Line, read_page
 
 SMOOTHING_LINES = 1.0
 
@@ -21,6 +22,10 @@ SMOOTHING_LINES = 1.0
 _LANDMARK_WEIGHT = 8
 _HEADLINE_WEIGHT = 4
 
+# Several paragraphs that are longer than this together are more than a lead or a notice.
+_LEAD_CHARS = 400
+_BYLINE_CHARS = 60
+
 _WHOLE_PAGE = ("", "html", "body")
 
 
@@ -41,10 +46,10 @@ def main_text(html: Column | str, smoothing: float = SMOOTHING_LINES) -> Column:
 def extract_article(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The main text of one page."""
     title, lines, marked = read_page(html)
-    furniture = _furniture_lines(lines, marked)
+    furniture = furniture_lines(lines, marked)
     headlines = _headlines(title, lines, furniture)
     # Links and furniture add tags to a line, but no text.
-    text = np.array([_own_chars(line) for line in lines], float) * ~furniture
+    text = np.array([line.own_chars for line in lines], float) * ~furniture
     text[_in_landmarks(lines, headlines)] *= _LANDMARK_WEIGHT
     if not text.any():
         return ""
@@ -53,7 +58,10 @@ def extract_article(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     threshold = min(cluster_threshold(smoothed), smoothed[text > 0].max())
     dense = (smoothed >= threshold) & (text > 0)
     region = _densest_region(lines, text * dense, ratios >= threshold, headlines)
-    return " ".join(lines[at].text for at in region if not (furniture[at] or _is_menu(lines, at)))
+    kept = [at for at in region if not (furniture[at] or _is_menu(lines, at))]
+    while len(kept) > 1 and _heads_a_menu(lines, kept[-1]):
+        kept.pop()
+    return " ".join(lines[at].text for at in kept)
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -77,41 +85,23 @@ def cluster_threshold(ratios: np.ndarray) -> float:
     return float(np.expm1(boundary))
 
 
-def _own_chars(line: Line) -> int:
-    return max(len(line.text) - 2 * line.link_chars, 0)
-
-
 def _is_menu(lines: list[Line], at: int) -> bool:
     """Whether a line is mostly links, other than a linked heading or a lone linked paragraph."""
     line = lines[at]
-    if _own_chars(line) or line.block in HEADINGS:
+    if line.own_chars or line.is_heading:
         return False
     neighbours = [other for other in lines[max(at - 1, 0) : at + 2] if other is not line]
-    return line.block != "p" or any(n.block == "p" and not _own_chars(n) for n in neighbours)
-
-
-def _furniture_lines(lines: list[Line], marked: list[Element]) -> np.ndarray:
-    """Which lines the markup itself sets apart from the article."""
-    chars = np.cumsum([0, *map(_own_chars, lines)])
-    cores = np.cumsum([0, *(line.block == "h1" for line in lines)])
-    paragraphs = np.cumsum([0, *(line.block == "p" for line in lines)])
-    depth_change = np.zeros(len(lines) + 1, int)
-    for element in marked:
-        start, stop = element.start, element.stop
-        share = (chars[stop] - chars[start]) / max(chars[-1], 1)
-        # A layout called "sidebar-left", or a form, may hold the entire page.
-        wraps_article = share > 0.5 and cores[stop] > cores[start]
-        wraps_page = element.tag == "form" and share > 0.9 and paragraphs[stop] > paragraphs[start]
-        if element.furniture or not (wraps_article or wraps_page):
-            keeps_headline = element.article and start < stop and lines[start].block == "h1"
-            depth_change[start + bool(keeps_headline)] += 1
-            depth_change[stop] -= 1
-    return np.cumsum(depth_change)[:-1] > 0
+    return line.block != "p" or any(n.block == "p" and not n.own_chars for n in neighbours)
+
+
+def _heads_a_menu(lines: list[Line], at: int) -> bool:
+    line = lines[at]
+    return line.is_heading and at + 1 < line.container.stop and _is_menu(lines, at + 1)
 
 
 def _headlines(title: str, lines: list[Line], furniture: np.ndarray) -> list[int]:
     """The longest heading that makes up much of the page's title, or else every <h1>."""
-    headings = [at for at, line in enumerate(lines) if line.block in HEADINGS and not furniture[at]]
+    headings = [at for at, line in enumerate(lines) if line.is_heading and not furniture[at]]
     long_enough = (at for at in headings if 3 * len(lines[at].text) >= len(title))
     if titled := [at for at in long_enough if lines[at].text in title]:
         return [max(titled, key=lambda at: len(lines[at].text))]
@@ -136,14 +126,18 @@ def _densest_region(
     solid = np.flatnonzero(dense_alone & (dense_text > 0))
     following = np.searchsorted(solid, headlines, side="right")
     openings = set(solid[following[following < len(solid)]].tolist())
+    headed = {lines[at].container for at in headlines}
 
     def weight(members: list[int]) -> float:
-        return dense_text[members].sum() * (1 if openings.isdisjoint(members) else _HEADLINE_WEIGHT)
+        text = dense_text[members].sum()
+        if openings.isdisjoint(members):
+            return text / _signed_posts(lines, members)
+        unmarked_article = _is_body_beside(lines, members, headed)
+        return text * _HEADLINE_WEIGHT * (_LANDMARK_WEIGHT if unmarked_article else 1)
 
     members = max(kinds.values(), key=weight)
     boxes = [lines[at].container for at in [at for at in members if dense_alone[at]] or members]
     # The element that holds the headline bounds the article, however its parts are named.
-    headed = {lines[at].container for at in headlines}
     first, wrapper = boxes[0], boxes[0].container
     if first in headed and not first.classes and first.tag != "section":
         boxes = [first]
@@ -157,6 +151,21 @@ def _densest_region(
     return _with_fitted_ends(lines, range(start, stop), members[0], dense_alone, headlines)
 
 
+def _signed_posts(lines: list[Line], members: list[int]) -> int:
+    """How many separate texts these lines are. A container that opens with a byline holds one."""
+    firsts = {lines[at].container.start for at in members if lines[at].block in PROSE}
+    bylines = (lines[at] for at in firsts if lines[at].block not in PROSE)
+    return max(sum(len(line.text) <= _BYLINE_CHARS for line in bylines), 1)
+
+
+def _is_body_beside(lines: list[Line], members: list[int], headed: set[Element]) -> bool:
+    """Whether these lines are a body of text in one of the elements that hold a headline."""
+    box = lines[members[0]].container
+    holders = [holder for holder in (box, box.container) if holder in headed]
+    is_long = len(members) > 1 and sum(lines[at].own_chars for at in members) > _LEAD_CHARS
+    return is_long and any(holder.tag not in _WHOLE_PAGE for holder in holders)
+
+
 def _with_fitted_ends(
     lines: list[Line], region: range, member: int, dense_alone: np.ndarray, headlines: list[int]
 ) -> range:
