@@ -84,6 +84,39 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_article(page.replace("><", ">\n  <")) == ARTICLE
 
 
+WRAPPERS = {
+    "sections": "<section><div>{}</div></section>",
+    "grid": '<div class="row"><div class="col">{}</div></div>',
+    "plain": "<div><div><div>{}</div></div></div>",
+}
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+@pytest.mark.parametrize("holder", ["main", "div", "body"])
+def test_separately_wrapped_sections_are_all_kept(holder, wrapper):
+    sections = each(WRAPPERS[wrapper].format("<p>{}</p>"), BLOCKS)
+    others = f"<aside><p>{BLURB}</p></aside><div><h3>Your views</h3>{REMARKS}</div>"
+    page = f"<{holder}>{MENU}{HEADLINE}{sections}{others}</{holder}><div class=z>{NOTICE}</div>"
+    assert extract_article(page) == ARTICLE
+
+
+@pytest.mark.parametrize("wrapper", ["sections", "grid"])
+@pytest.mark.parametrize("beside_headline", [0, 2])
+def test_the_headline_may_be_wrapped_like_a_section(wrapper, beside_headline):
+    opening = HEADLINE + each("<p>{}</p>", BLOCKS[:beside_headline])
+    parts = [opening, *(f"<p>{block}</p>" for block in BLOCKS[beside_headline:])]
+    page = f"{MENU}{each(WRAPPERS[wrapper], parts)}<div class=z><p>{BLURB}</p></div>"
+    assert extract_article(page) == ARTICLE
+
+
+def test_unlike_sections_keep_their_headings_and_their_order():
+    a, b, c, d = ESSAYS[:4]
+    page = f"<main><div class=a>{HEADLINE}<p>{a}</p></div>{MENU}<div class=ad>{BLURB}</div>"
+    page += f"<section><h2>Two</h2><div class=b><p>{b}</p></div></section><div class=c>{c}</div>"
+    page += f"<div><div class=d><p>{d}</p><p>End.</p></div></div></main><p>{NOTICE}</p>"
+    assert extract_article(page) == f"Title {a} Two {b} {c} {d} End."
+
+
 def test_the_title_tells_the_headline_from_the_name_of_the_site():
     page = f"<title>A short story | Site</title><body><div><h1>Site</h1><p>{NOTICE}</p></div>"
     page += f'{MENU}<div class="x"><h2>A short story</h2><p>{BLURB}</p></div>'

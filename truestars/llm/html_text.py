@@ -3,10 +3,12 @@
 Articles have much text to few tags; menus and the like have little. Each line's ratio is smoothed
 with a Gaussian, so that short lines borrow from their neighbours, and the threshold between two
 clusters of ratios says which lines are dense. The densest region is then widened to the ends of
-the elements that hold it, which keeps an article's short first and last lines.
+the elements that hold it, which keeps an article's short first and last lines. Where no <article>
+bounds the text, all other dense regions of <main> or of the headline's element are kept with it.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import Column
 
 from truestars.llm.batches import text_function
 from truestars.llm.html_furniture import furniture_lines
-from truestars.llm.html_lines import PROSE, Element, Line, read_page
+from truestars.llm.html_lines import CONTAINERS, PROSE, Element, Line, read_page
 
 SMOOTHING_LINES = 1.0
 
@@ -57,8 +59,10 @@ def extract_article(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     smoothed = gaussian_smooth(ratios, smoothing)
     threshold = min(cluster_threshold(smoothed), smoothed[text > 0].max())
     dense = (smoothed >= threshold) & (text > 0)
-    region = _densest_region(lines, text * dense, ratios >= threshold, headlines)
-    kept = [at for at in region if not (furniture[at] or _is_menu(lines, at))]
+    dense_alone = ratios >= threshold
+    core, region = _densest_region(lines, text * dense, dense_alone, headlines)
+    others = _other_regions(lines, core, dense_alone & (text > 0), furniture, headlines)
+    kept = [at for at in sorted({*region, *others}) if not (furniture[at] or _is_menu(lines, at))]
     while len(kept) > 1 and _heads_a_menu(lines, kept[-1]):
         kept.pop()
     return " ".join(lines[at].text for at in kept)
@@ -118,8 +122,8 @@ def _in_landmarks(lines: list[Line], headlines: list[int]) -> list[bool]:
 
 def _densest_region(
     lines: list[Line], dense_text: np.ndarray, dense_alone: np.ndarray, headlines: list[int]
-) -> range:
-    """The lines of the kind of container that holds the most dense text."""
+) -> tuple[int, range]:
+    """The longest line, and all lines, of the kind of container that holds the most dense text."""
     kinds = defaultdict(list)
     for at in np.flatnonzero(dense_text).tolist():
         kinds[_kind(lines[at])].append(at)
@@ -136,6 +140,7 @@ def _densest_region(
         return text * _HEADLINE_WEIGHT * (_LANDMARK_WEIGHT if unmarked_article else 1)
 
     members = max(kinds.values(), key=weight)
+    core = members[dense_text[members].argmax()]
     boxes = [lines[at].container for at in [at for at in members if dense_alone[at]] or members]
     # The element that holds the headline bounds the article, however its parts are named.
     first, wrapper = boxes[0], boxes[0].container
@@ -147,8 +152,90 @@ def _densest_region(
     start = min((box.article or box).start for box in boxes)
     stop = max((box.article or box).stop for box in boxes)
     if first.article:
-        return range(start, stop)
-    return _with_fitted_ends(lines, range(start, stop), members[0], dense_alone, headlines)
+        return core, range(start, stop)
+    return core, _with_fitted_ends(lines, range(start, stop), members[0], dense_alone, headlines)
+
+
+def _other_regions(
+    lines: list[Line], core: int, solid: np.ndarray, furniture: np.ndarray, headlines: list[int]
+) -> list[int]:
+    """Every dense line of the article around `core`, with the short lines among and beside them."""
+    article = lines[core].article
+    if article and any(article.start <= at < article.stop for at in headlines):
+        return []
+    inside = _article_scope(lines, core, headlines) & ~_threads(lines, core) & ~furniture
+    inside &= [bool(line.article) == bool(article) for line in lines]
+    candidates = np.flatnonzero(inside).tolist()
+    dense_kinds = {_kind(lines[at])[1:] for at in candidates if solid[at]}
+    own = [
+        at
+        for at in candidates
+        if solid[at] or (lines[at].block in PROSE and _kind(lines[at])[1:] in dense_kinds)
+    ]
+    start = min([core, *own, *(at for at in headlines if inside[at])])
+    last = max([core, *(at for at in own if lines[at].own_chars and not lines[at].is_heading)])
+    while start > 0 and inside[start - 1] and lines[start - 1].is_heading:
+        start -= 1
+    above = [at for at in headlines if at == start - 1 and not article]
+    return above + [at for at in candidates if start <= at <= last]
+
+
+def _article_scope(lines: list[Line], core: int, headlines: list[int]) -> np.ndarray:
+    """Which lines share <main> or the headline's element with `core`, or are wrapped as it is."""
+    line = lines[core]
+    if line.in_main and not line.article:
+        return np.array([other.in_main for other in lines])
+    inside, around = np.zeros(len(lines), bool), _wrappers([line])
+    headline = max((at for at in headlines if at <= core), default=-1)
+    if headline >= 0 and not line.article:
+        holder = next(box for box in around if box.start <= headline)
+        if holder.tag not in _WHOLE_PAGE or holder is lines[headline].container:
+            inside[headline if holder.tag in _WHOLE_PAGE else holder.start : holder.stop] = True
+
+    # Sections and rows repeat. An unnamed element beside the headline's is rather a sidebar.
+    named = (box for box in around if box.classes or box.tag == "section" or box.start > headline)
+    repeating = {_family(box) for box in named if box.tag != "td"}
+    alike = _wrappers(other for other in lines if _kind(other)[1:] == _kind(line)[1:])
+    for box in _wrappers(lines):
+        if _family(box) in repeating and box not in around:
+            inside[box.start : box.stop] |= box.tag == "section" or box in alike
+    if section := next((box for box in around if box.tag == "section"), None):
+        inside[section.start : section.stop] |= not line.article
+    return inside
+
+
+def _threads(lines: list[Line], core: int) -> np.ndarray:
+    """Which lines are in posts: like siblings that open with a byline, other than `core`'s own."""
+    own = {_family(box) for box in _wrappers([lines[core]])}
+    headings = np.cumsum([0, *(line.is_heading for line in lines)])
+
+    def is_post(box: Element) -> bool:
+        first = lines[box.start]
+        signed = first.block in CONTAINERS and len(first.text) <= _BYLINE_CHARS
+        is_section = box.tag == "section" or headings[box.stop] > headings[box.start]
+        return signed and box.stop - box.start > 1 and not is_section and _family(box) not in own
+
+    posts = list(filter(is_post, _wrappers(lines)))
+    siblings = Counter(map(_family, posts))
+    in_thread = np.zeros(len(lines), bool)
+    for post in posts:
+        in_thread[post.start : post.stop] |= siblings[_family(post)] > 1
+    return in_thread
+
+
+def _wrappers(lines: Iterable[Line]) -> dict[Element, None]:
+    """The containers around these lines at any depth, each once and from the inside out."""
+    found = {}
+    for line in lines:
+        box = line.container
+        while box and box not in found:
+            found[box], box = None, box.container
+    return found
+
+
+def _family(box: Element) -> tuple:
+    """What like siblings share. Sections are alike whatever their names."""
+    return box.container, box.tag, "" if box.tag == "section" else box.classes
 
 
 def _signed_posts(lines: list[Line], members: list[int]) -> int:
