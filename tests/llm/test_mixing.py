@@ -68,6 +68,28 @@ def test_blocks_are_full_and_shards_follow_their_quotas(docs, as_if_large):
         assert quota == pytest.approx(targets[source] / 40, abs=1)
 
 
+@pytest.mark.parametrize("hot_size", [1000, 1 << 20])
+def test_small_sources_end_in_a_short_block_at_any_corpus_size(spark, hot_size):
+    rows = [(n, str(hot_size), "ka", "hot") for n in range(512)]
+    docs = documents(spark, rows + [(-1, "100", "ka", None), (-2, "1300", "ka", "rare")])
+    mix = with_mix(docs, Recipe(RECIPE.weights), "mix", F.col("text").cast("long"))
+    small = mix.where("doc_id < 0").select("source", "mix.*").collect()
+    assert {row.source: row.taken for row in small} == {None: 300, "rare": 3900}
+
+    spans = mix.select("source", F.inline("mix.spans")).groupBy("source", "block", "shard")
+    blocks = spans.agg(F.sum(F.col("end") - F.col("start")).alias("tokens"))
+    full, rest = divmod(512 * hot_size + 1400 - 4200, 2048)
+    expected = [(None, 300, 1), ("rare", 2048, 1), ("rare", 1852, 1)]
+    expected += [("hot", 2048, full), ("hot", rest, 1)]
+    assert_same_rows(blocks.groupBy("source", "tokens").count(), expected)
+
+
+def test_a_source_smaller_than_a_block_keeps_its_documents(spark):
+    docs = documents(spark, ["w " * 1000] * 20 + [(-1, "w " * 100, "ka", "rare")])
+    mixed = mixed_documents(docs, replace(RECIPE, block_tokens=2048))
+    assert mixed.where("source = 'rare'").count() == 3
+
+
 def test_only_the_seed_changes_the_selection(docs):
     def selection(rows, seed):
         return rows_of(with_mix(rows, replace(RECIPE, seed=seed), "mix").select("doc_id", "mix"))

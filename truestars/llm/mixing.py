@@ -1,9 +1,10 @@
 """Mixing sources to target weights, in blocks of equally many tokens.
 
 The documents of a source are shuffled by a seed, laid end to end, repeated for a few epochs and
-cut into blocks. The Sainte-Laguë rule gives each source a whole number of blocks in each shard. A
-source fills its quotas from the start of its shuffled stream, so it repeats no document before it
-has used all, and a seeded permutation decides which block goes to which shard.
+cut into blocks, the last of which ends at the source's target. The Sainte-Laguë rule gives each
+source a whole number of blocks in each shard. A source fills its quotas from the start of its
+shuffled stream, so it repeats no document before it has used all, and a seeded permutation decides
+which block goes to which shard.
 """
 
 import math
@@ -26,8 +27,6 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 MAX_SOURCES = 100_000
 
-_LARGEST_BLOCK = 2048
-_FEWEST_BLOCKS = 1 << 18
 _SPANS_TYPE = "array<struct<shard:bigint,block:bigint,start:bigint,end:bigint>>"
 
 
@@ -35,25 +34,26 @@ _SPANS_TYPE = "array<struct<shard:bigint,block:bigint,start:bigint,end:bigint>>"
 class Recipe:
     """What to mix: `budget` times all tokens, and no source more than `max_epochs` times.
 
-    A source that `weights` does not name gets nothing. Blocks have `block_tokens` tokens; by
-    default 2048, or fewer for a corpus so small that rounding to those would show.
+    A source that `weights` does not name gets nothing. Blocks have `block_tokens` tokens, except
+    that the last of each source may be shorter.
     """
 
     weights: Weights
     budget: float = 1.0
     max_epochs: int = 3
     shards: int = 64
-    block_tokens: int | None = None
+    block_tokens: int = 2048
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Allocation:
-    """For each source, in order: its tokens, its target, and its blocks in each shard."""
+    """For each source, in order: its tokens, target, tokens taken and blocks in each shard."""
 
     sources: list[str | None]
     sizes: np.ndarray
     targets: np.ndarray
+    taken: np.ndarray
     quotas: np.ndarray
     block_tokens: int
     strides: np.ndarray
@@ -72,18 +72,13 @@ class Allocation:
             raise ValueError("weights must be finite and not negative")
         supply = recipe.max_epochs * sizes
         targets = capped_targets(recipe.budget * sizes.sum(), weights, supply)
-        fitting = int(np.clip(targets.sum() // _FEWEST_BLOCKS, 1, _LARGEST_BLOCK))
-        block = recipe.block_tokens or fitting
-        quotas = shard_quotas(targets, round(targets.sum() / block), supply // block, recipe.shards)
+        taken = np.rint(targets).astype(np.int64)
+        seats = -(-taken // recipe.block_tokens)
+        quotas = shard_quotas(seats.astype(float), int(seats.sum()), seats, recipe.shards)
         random = np.random.default_rng(recipe.seed)
         strides = np.array([_coprime(blocks, random) for blocks in quotas.sum(axis=1)], np.int64)
         shifts = random.integers(1 << 40, size=len(sources))
-        return cls(sources, sizes, targets, quotas, block, strides, shifts)
-
-    @property
-    def taken(self) -> np.ndarray:
-        """The tokens that the mix takes of each source."""
-        return self.quotas.sum(axis=1) * self.block_tokens
+        return cls(sources, sizes, targets, taken, quotas, recipe.block_tokens, strides, shifts)
 
     def spans(self, sources: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
         """For documents at these places of their streams, their parts in the selected blocks."""
@@ -124,7 +119,7 @@ def with_mix(docs: DataFrame, recipe: Recipe, name: str, size: Column | None = N
     the tokens `taken`, repeats counted, and their `spans`: for each block that holds some of them
     its `shard`, its number within the source, and the tokens from `start` up to `end`.
 
-    A source gets its target to within about a block. Only the document at which its last block
+    A source gets its target, rounded to a whole token. Only the document at which its last block
     ends is taken in part. Null is a source like any other, a null text has no tokens, and repeated
     rows count as separate documents. The result depends on the seed and not on the partitioning.
     A hot source is placed in many buckets, each sorted by its own task.
