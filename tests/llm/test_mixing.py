@@ -90,6 +90,26 @@ def test_a_source_smaller_than_a_block_keeps_its_documents(spark):
     assert mixed.where("source = 'rare'").count() == 3
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    docs = spark.range(120_000).select(
+        F.col("id").alias("doc_id"),
+        F.lit("w " * 8).alias("text"),
+        F.format_string("site-%06d", "id").alias("source"),
+    )
+    mix = with_mix(docs, RECIPE, "mix").select("doc_id", "mix.*").toArrow().sort_by("doc_id")
+    assert mix["taken"].to_pylist() == [15, 6, 3] * 40_000
+    spans = enumerate(mix["spans"].to_pylist())
+    blocks = {(source, span["block"], span["shard"]) for source, own in spans for span in own}
+    assert Counter(shard for _, _, shard in blocks) == dict.fromkeys(range(4), 40_000)
+
+
+def test_weights_may_be_a_function_of_all_names(docs):
+    last_only = Recipe(lambda names: [0] * (len(names) - 1) + [1])
+    assert rows_of(mixed_documents(docs, last_only).groupBy("source").count()) == [(None, 30)]
+    with pytest.raises(ValueError, match="not negative"):
+        with_mix(docs, Recipe(repeating_weights([1, -1])), "mix")
+
+
 def test_only_the_seed_changes_the_selection(docs):
     def selection(rows, seed):
         return rows_of(with_mix(rows, replace(RECIPE, seed=seed), "mix").select("doc_id", "mix"))

@@ -1,8 +1,11 @@
 """Sharing a budget between sources: exact targets, then whole blocks by the Sainte-Laguë rule."""
 
 import heapq
+import math
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def capped_targets(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
@@ -21,6 +24,23 @@ def capped_targets(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.n
     return targets
 
 
+def capped_target_column(rows: DataFrame, budget: float, weight: Column, cap: Column) -> Column:
+    """`capped_targets` for the rows of a table, by passes that fetch one total for each weight."""
+    weighted, is_over, were_open = rows.where(weight > 0), F.lit(False), math.inf
+    while True:
+        groups = weighted.groupBy(is_over.alias("over"), weight.alias("weight"))
+        totals = groups.agg(F.count("*").alias("rows"), F.sum(cap).alias("caps")).collect()
+        still_open = [total for total in totals if not total.over]
+        if not still_open:
+            return F.when(weight > 0, cap).otherwise(0).cast("double")
+        left = float(budget - sum(total.caps for total in totals if total.over))
+        share = left * weight / math.fsum(total.weight * total.rows for total in still_open)
+        are_open = sum(total.rows for total in still_open)
+        if are_open >= were_open:
+            return F.least(share, cap.cast("double"))
+        is_over, were_open = share > cap, are_open
+
+
 def sainte_lague(votes: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarray:
     """Give each seat to the highest quotient votes / (2 * seats held + 1), within `limits`.
 

@@ -8,7 +8,7 @@ which block goes to which shard.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,18 +16,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from truestars.llm.apportionment import capped_targets, shard_quotas
+from truestars.llm.apportionment import capped_target_column, shard_quotas
 from truestars.llm.batches import as_lists, as_struct, offsets, owners, ranges, unused_name
 from truestars.llm.words import word_count
+from truestars.operators.ordered import with_totals_before
 from truestars.operators.skew import shuffle_partitions
 from truestars.sources.workspace import stage
 
-# Weights by source name, or a function from all names, in order and null last, to their weights.
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+_SPANS_TYPE = "array<struct<shard:bigint,block:bigint,start:bigint,end:bigint>>"
 
-MAX_SOURCES = 100_000
 
-_SPANS_TYPE = "array<struct<shard:bigint,block:bigint,start:bigint,end:bigint>>"
+@dataclass(frozen=True)
+class _Repeating:
+    pattern: tuple[float, ...]
+
+
+# Weights by source name, `repeating_weights`, or a function from all names, in order and null last,
+# to their weights. Only for such a function are the names fetched into one list.
+Weights = (
+    Mapping[str | None, float] | _Repeating | Callable[[Sequence[str | None]], Sequence[float]]
+)
 
 
 @dataclass(frozen=True)
@@ -48,42 +56,34 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Allocation:
-    """For each source, in order: its tokens, target, tokens taken and blocks in each shard."""
+    """For each class of sources with equally many `blocks`: its `members`, and its shards' quotas.
+
+    A class wins its seats together, and its members take turns at them. There are few classes
+    however many sources there are, because n classes need about n * n / 2 blocks.
+    """
 
-    sources: list[str | None]
-    sizes: np.ndarray
-    targets: np.ndarray
-    taken: np.ndarray
+    blocks: np.ndarray
+    members: np.ndarray
     quotas: np.ndarray
-    block_tokens: int
     strides: np.ndarray
-    shifts: np.ndarray
+    block_tokens: int
 
     @classmethod
-    def of(cls, sizes_by_source: Mapping[str | None, int], recipe: Recipe) -> "Allocation":
-        """Apportion the budget of `recipe` between sources of these sizes."""
-        sources = sorted(sizes_by_source, key=lambda name: (name is None, name))
-        sizes = np.array([sizes_by_source[name] for name in sources], np.int64)
-        if callable(recipe.weights):
-            weights = np.array(recipe.weights(sources), float)
-        else:
-            weights = np.array([recipe.weights.get(name, 0) for name in sources], float)
-        if not np.all(np.isfinite(weights) & (weights >= 0)):
-            raise ValueError("weights must be finite and not negative")
-        supply = recipe.max_epochs * sizes
-        targets = capped_targets(recipe.budget * sizes.sum(), weights, supply)
-        taken = np.rint(targets).astype(np.int64)
-        seats = -(-taken // recipe.block_tokens)
+    def of(cls, sources: DataFrame, recipe: Recipe) -> "Allocation":
+        """Apportion the shards of `recipe` between sources that have so many `blocks`."""
+        classes = sources.groupBy("blocks").count().toArrow().sort_by("blocks")
+        blocks, members = classes["blocks"].to_numpy(), classes["count"].to_numpy()
+        seats = blocks * members
         quotas = shard_quotas(seats.astype(float), int(seats.sum()), seats, recipe.shards)
         random = np.random.default_rng(recipe.seed)
-        strides = np.array([_coprime(blocks, random) for blocks in quotas.sum(axis=1)], np.int64)
-        shifts = random.integers(1 << 40, size=len(sources))
-        return cls(sources, sizes, targets, taken, quotas, recipe.block_tokens, strides, shifts)
+        strides = np.array([_coprime(count, random) for count in blocks], np.int64)
+        return cls(blocks, members, quotas, strides, recipe.block_tokens)
 
-    def spans(self, sources: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
+    def spans(self, places: pa.Array, sizes: pa.Array) -> pa.Array:
         """For documents at these places of their streams, their parts in the selected blocks."""
-        source, start, size = sources.to_numpy(), starts.to_numpy(), sizes.to_numpy()
-        period, stop = np.maximum(self.sizes[source], 1), self.taken[source]
+        place = {field.name: places.field(field.name).to_numpy() for field in places.type}
+        start, stop, size = place["start"], place["stop"], sizes.to_numpy()
+        period = np.maximum(place["size"], 1)
         epochs = np.where(size > 0, np.maximum(-((start - stop) // period), 0), 0)
         doc = owners(epochs)
         begin = start[doc] + period[doc] * ranges(np.zeros_like(epochs), epochs)
@@ -92,24 +92,28 @@ class Allocation:
         first = begin // self.block_tokens
         crossed = (end - 1) // self.block_tokens - first + 1
         use, block = owners(crossed), ranges(first, crossed)
+        source = (place[name][doc[use]] for name in ("blocks", "turn", "shift"))
         parts = as_struct(
-            shard=self._shard_of(source[doc[use]], block),
+            shard=self._shard_of(block, *source),
             block=block,
             start=np.maximum(block * self.block_tokens - begin[use], 0),
             end=np.minimum((block + 1) * self.block_tokens, end[use]) - begin[use],
         )
-        return as_lists(parts, np.bincount(doc[use], minlength=len(source)))
-
-    def _shard_of(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
-        seats = self.quotas.sum(axis=1)
-        seat = (block * self.strides[source] + self.shifts[source]) % seats[source]
-        quota = np.searchsorted(self.quotas.cumsum(), offsets(seats)[source] + seat, "right")
+        return as_lists(parts, np.bincount(doc[use], minlength=len(size)))
+
+    def _shard_of(
+        self, block: np.ndarray, blocks: np.ndarray, turn: np.ndarray, shift: np.ndarray
+    ) -> np.ndarray:
+        own = np.searchsorted(self.blocks, blocks)
+        seat = (block * self.strides[own] + shift) % blocks * self.members[own] + turn
+        first_seat = offsets(self.blocks * self.members)[own]
+        quota = np.searchsorted(self.quotas.cumsum(), first_seat + seat, "right")
         return quota % self.quotas.shape[1]
 
 
 def repeating_weights(pattern: Sequence[float]) -> Weights:
     """Weights that go through `pattern` again and again, in the order of the sources."""
-    return lambda sources: [pattern[place % len(pattern)] for place in range(len(sources))]
+    return _Repeating(tuple(pattern))
 
 
 def with_mix(docs: DataFrame, recipe: Recipe, name: str, size: Column | None = None) -> DataFrame:
@@ -122,7 +126,7 @@ def with_mix(docs: DataFrame, recipe: Recipe, name: str, size: Column | None = N
     A source gets its target, rounded to a whole token. Only the document at which its last block
     ends is taken in part. Null is a source like any other, a null text has no tokens, and repeated
     rows count as separate documents. The result depends on the seed and not on the partitioning.
-    A hot source is placed in many buckets, each sorted by its own task.
+    A hot source is placed in many buckets, each sorted by its own task. Sources may be any number.
     """
     size = word_count("text") if size is None else F.zeroifnull(size).cast("long")
     place, tokens, order, info = (unused_name(docs, s) for s in ("place", "size", "order", "info"))
@@ -133,8 +137,8 @@ def with_mix(docs: DataFrame, recipe: Recipe, name: str, size: Column | None = N
     placed = placed.withColumn(place, F.struct(source, bucket))
 
     buckets = stage(placed.groupBy(F.col(place).alias("place")).agg(F.sum(tokens).alias("size")))
-    allocation = Allocation.of(_source_sizes(buckets), recipe)
-    starts = _bucket_starts(buckets, allocation).toDF(place, info)
+    sources = _source_shares(buckets, recipe)
+    starts = _bucket_starts(buckets, sources).toDF(place, info)
     earlier = Window.partitionBy(place).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     start = F.col(info)["start"] + F.zeroifnull(F.sum(tokens).over(earlier))
     located = placed.join(starts, place).withColumn(info, F.col(info).withField("start", start))
@@ -142,7 +146,7 @@ def with_mix(docs: DataFrame, recipe: Recipe, name: str, size: Column | None = N
     own = F.col(info)
     reach = [own["stop"] - own["start"] - epoch * own["size"] for epoch in range(recipe.max_epochs)]
     taken = sum(F.greatest(F.least(part, tokens), F.lit(0)) for part in reach)
-    spans = F.arrow_udf(allocation.spans, _SPANS_TYPE)(own["number"], own["start"], tokens)
+    spans = F.arrow_udf(Allocation.of(sources, recipe).spans, _SPANS_TYPE)(own, tokens)
     mix = F.struct(
         F.col(tokens).alias("size"),
         own["size"].alias("source_size"),
@@ -164,27 +168,51 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return repeated.drop(mix, copy)
 
 
-def _source_sizes(buckets: DataFrame) -> dict[str | None, int]:
-    sizes = buckets.groupBy("place.source").agg(F.sum("size")).take(MAX_SOURCES + 1)
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"a recipe can weigh {MAX_SOURCES} sources at most; group them first")
-    return dict(sizes)
-
-
-def _bucket_starts(buckets: DataFrame, allocation: Allocation) -> DataFrame:
-    """For each bucket, where it starts in its source's stream, and that source's allocation."""
-    columns = {
-        "source": pa.array(allocation.sources, pa.string()),
-        "number": np.arange(len(allocation.sources)),
-        "size": allocation.sizes,
-        "target": allocation.targets,
-        "stop": allocation.taken,
-    }
-    sources = buckets.sparkSession.createDataFrame(pa.table(columns))
+def _source_shares(buckets: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's `size`, `target`, the `stop` of its stream, its `blocks` and their seats."""
+    sizes = buckets.groupBy("place.source").agg(F.sum("size").alias("size"))
+    weighted = stage(_with_weights(sizes, recipe.weights))
+    budget = recipe.budget * (weighted.agg(F.sum("size")).first()[0] or 0)
+    supply = recipe.max_epochs * F.col("size")
+    target = capped_target_column(weighted, budget, F.col("weight"), supply)
+    shares = (
+        weighted.withColumn("target", target)
+        .withColumn("stop", F.rint("target").cast("long"))
+        .withColumn("blocks", F.ceil(F.col("stop") / recipe.block_tokens))
+        .withColumn("shift", F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "source"), 24))
+    )
+    return stage(with_totals_before(shares, ["blocks"], ["shift", "source"], {"turn": F.lit(1)}))
+
+
+def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
+    by_name = F.col("source").asc_nulls_last()
+    if isinstance(weights, _Repeating):
+        pattern = _checked(weights.pattern).tolist()
+        numbered = with_totals_before(sizes, [], [by_name], {"number": F.lit(1)})
+        step = (F.col("number") % len(pattern)).cast("int")
+        return numbered.withColumn("weight", F.lit(pattern)[step]).drop("number")
+    if callable(weights):
+        names = sizes.orderBy(by_name).toArrow()["source"].to_pylist()
+        weights = dict(zip(names, weights(names), strict=True))
+    columns = {"name": pa.array(list(weights), pa.string()), "weight": _checked(weights.values())}
+    named = sizes.sparkSession.createDataFrame(pa.table(columns))
+    joined = sizes.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
+    return joined.select(*sizes.columns, F.zeroifnull("weight").alias("weight"))
+
+
+def _checked(weights: Iterable[float]) -> np.ndarray:
+    values = np.fromiter(weights, float)
+    if not np.all(np.isfinite(values) & (values >= 0)):
+        raise ValueError("weights must be finite and not negative")
+    return values
+
+
+def _bucket_starts(buckets: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each bucket, where it starts in its source's stream, and that source's share."""
     so_far = Window.partitionBy("place.source").orderBy("place.bucket")
     starts = buckets.select("place", (F.sum("size").over(so_far) - F.col("size")).alias("start"))
-    joined = starts.join(F.broadcast(sources), F.col("place.source").eqNullSafe(F.col("source")))
-    info = F.struct("start", "number", "size", "target", "stop")
+    joined = starts.join(sources, F.col("place.source").eqNullSafe(F.col("source")))
+    info = F.struct("start", "size", "target", "stop", "blocks", "turn", "shift")
     return stage(joined.select("place", info.alias("info")))
 
 
