@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import smallest_reachable
 from truestars.llm.balls import Balls
 from truestars.llm.embeddings import CosineSearch, embedding_groups, estimators
+from truestars.llm.queries import near_duplicate_embeddings
 from truestars.llm.tiles import compare_in_tiles
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -87,6 +88,17 @@ def test_a_label_that_is_dealt_into_cells_keeps_its_recall(spark):
     assert links[:, :4000].mean() >= 0.995
 
 
+def test_the_query_finds_every_pair_of_a_large_label(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    firsts = unit(rng.normal(size=(6000, 64)))
+    vectors = np.vstack([firsts, partners(firsts, 0.980001, rng)])
+    stored = vector_table(spark, vectors, np.zeros(len(vectors), int))
+    stored.write.parquet(f"{tmp_path}/embeddings.parquet")
+    groups = near_duplicate_embeddings(spark, str(tmp_path))
+    counts = rows_of(groups.groupBy("n_links", "kept").count())
+    assert sorted(counts) == [(1, False, 6000), (1, True, 6000)]
+
+
 def test_work_per_vector_grows_slowly_and_full_recall_compares_all():
     tables, bits = CosineSearch().cell_plan(10**10)
     assert tables < 50 and 10**10 / 2**bits < 1000

@@ -67,7 +67,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.98 within its label, and the first of its group."""
-    return embedding_groups(read_table(spark, sf_dir, "embeddings"), CosineSearch(threshold=0.98))
+    every_pair = CosineSearch(threshold=0.98, recall=1.0)
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"), every_pair)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
