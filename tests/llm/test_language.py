@@ -52,6 +52,19 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
     assert evaluate(spark, model.identify, "string", [None]) == [NO_LANGUAGE]
 
 
+def test_mixed_texts_are_rejected_where_languages_are_easy_to_tell_apart(spark):
+    rows = [(n, prose(n, 60, lang), lang, "web") for lang in ("ka", "ro") for n in range(200)]
+    model = fit_language_model(documents(spark, rows), QUICK)
+    rejected = {
+        prose(999, 30, "ro"): False,
+        f"{prose(1, 95, 'ka')} {prose(2, 5, 'ro')}": False,
+        f"{prose(1, 55, 'ka')} {prose(2, 45, 'ro')}": True,
+        f"{prose(1, 10, 'ka')} {prose(2, 90, 'zh')}": True,
+    }
+    found = evaluate(spark, model.identify, "string", rejected)
+    assert [guess["rejected"] for guess in found] == list(rejected.values())
+
+
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
     again = fit_language_model(labelled.repartition(5), QUICK)
     np.testing.assert_array_equal(again.embeddings, model.embeddings)

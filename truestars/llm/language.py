@@ -31,9 +31,9 @@ class Training:
     """How a model is fitted.
 
     The sample holds at most `max_passages` passages of up to 200 characters, from anywhere in
-    their texts and evenly over the languages. Rejection is set so that it turns away the share
-    `false_rejections` of the rightly identified windows of held-back text, but never a text whose
-    score is `certain_from` or more.
+    their texts and evenly over the languages. Rejection is set so that it turns away at most the
+    share `false_rejections` of rightly identified held-back text: both of its short windows, and of
+    its passages when the share `quoted_share` of each is in another language.
     """
 
     max_passages: int = 20_000
@@ -43,7 +43,7 @@ class Training:
     batch_size: int = 64
     learning_rate: float = 1.0
     false_rejections: float = 0.002
-    certain_from: float = 0.6
+    quoted_share: float = 0.1
     seed: int = 0
 
 
@@ -76,12 +76,16 @@ class LanguageModel:
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def _best(self, texts: pa.Array) -> pa.Array:
+    def mean_embeddings(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the mean of the embeddings of all its n-grams."""
         words = indexed_words(texts)
         features, per_word = subwords(words.distinct, len(self.embeddings))
         word_sums = _sum_rows(self.embeddings, features, per_word)
         sums = _sum_rows(np.column_stack([word_sums, per_word]), words.ids, words.per_text)
-        probabilities = self.probabilities(sums[:, :-1] / np.maximum(sums[:, -1:], 1))
+        return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+
+    def _best(self, texts: pa.Array) -> pa.Array:
+        probabilities = self.probabilities(self.mean_embeddings(texts))
         language = pa.array(self.languages).take(probabilities.argmax(axis=1))
         return as_struct(language=language, score=probabilities.max(axis=1))
 
@@ -107,7 +111,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     if len(fitted["lang"].unique()) < len(languages) or not len(held_back):
         fitted = held_back = sample
     _descend(model, _Windows(fitted, model), training, random)
-    return _calibrated(model, _Windows(held_back, model), training, random)
+    return _calibrated(model, held_back, fitted, training, random)
 
 
 def subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,20 +181,48 @@ def _descend(
 
 
 def _calibrated(
-    model: LanguageModel, windows: _Windows, training: Training, random: np.random.Generator
+    model: LanguageModel,
+    held_back: pa.Table,
+    fitted: pa.Table,
+    training: Training,
+    random: np.random.Generator,
 ) -> LanguageModel:
-    """`model` with the temperature and the threshold that suit windows it was not fitted on."""
-    features, sizes, labels = windows.draw(4000, random)
+    """`model` with the temperature and the threshold that suit passages it was not fitted on."""
+    features, sizes, labels = _Windows(held_back, model).draw(4000, random)
     means = _sum_rows(model.embeddings, features, sizes) / np.maximum(sizes, 1)[:, None]
 
     def loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(means)[np.arange(len(labels)), labels] + 1e-9).sum()
 
     scaled = min((replace(model, temperature=t) for t in np.geomspace(0.25, 8, 41)), key=loss)
-    probabilities = scaled.probabilities(means)
-    right = probabilities.max(axis=1)[probabilities.argmax(axis=1) == labels]
-    threshold = np.quantile(right, training.false_rejections) if len(right) else 0.0
-    return replace(scaled, threshold=min(float(threshold), training.certain_from))
+
+    def threshold(texts: np.ndarray, languages: np.ndarray) -> float:
+        probabilities = scaled.probabilities(texts)
+        right = probabilities.max(axis=1)[probabilities.argmax(axis=1) == languages]
+        return float(np.quantile(right, training.false_rejections)) if len(right) else 0.0
+
+    # Where languages are easy to tell apart, pure windows alone would leave no room for a quote.
+    quoting = _with_quotes(model, held_back, fitted, training.quoted_share, random)
+    return replace(scaled, threshold=min(threshold(means, labels), threshold(*quoting)))
+
+
+def _with_quotes(
+    model: LanguageModel,
+    passages: pa.Table,
+    quotable: pa.Table,
+    share: float,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean embeddings and languages of `passages`, each quoting one in another language."""
+    languages = pa.array(model.languages)
+    labels = pc.index_in(passages["lang"], languages).to_numpy()
+    others = (labels + random.integers(1, len(languages), len(labels))) % len(languages)
+    on_offer = pc.index_in(quotable["lang"], languages).to_numpy()
+    counts = np.bincount(on_offer)
+    places = offsets(counts)[others] + random.integers(counts[others])
+    quotes = quotable.take(np.argsort(on_offer, kind="stable")[places])
+    own, quoted = (model.mean_embeddings(t["passage"].combine_chunks()) for t in (passages, quotes))
+    return (1 - share) * own + share * quoted, labels
 
 
 def _sum_rows(table: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
