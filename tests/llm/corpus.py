@@ -1,6 +1,8 @@
 """Small corpora for the tests. All their words and languages are made up."""
 
 import random
+from collections import defaultdict
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
@@ -58,3 +60,23 @@ def smallest_reachable(count: int, linked) -> list[int]:
             found |= dict.fromkeys(new, first)
             waiting += new
     return [found[item] for item in range(count)]
+
+
+def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The prefix trie of lists of (role, text) by brute force, one row per node."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+            if depth:
+                children[tuple(turns[: depth - 1])].add(tuple(turns[:depth]))
+    leaves, saved, rows = {}, {}, []
+    for node, ids in sorted(members.items(), key=lambda item: -len(item[0])):
+        words = len(node[-1][1].encode().split()) if node else 0
+        leaves[node] = sum(leaves[child] for child in children[node]) or 1
+        saved[node] = (len(ids) - 1) * words + sum(saved[child] for child in children[node])
+        ending = ",".join(str(i) for i in ids if len(conversations[i]) == len(node))
+        parent = members[node[:-1]][0] if node else None
+        counts = len(ids), len(children[node]), leaves[node], saved[node]
+        rows.append((ids[0], len(node), parent, *counts, sha256(ending.encode()).hexdigest()))
+    return rows
