@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truestars.llm import byte_pairs
+from truestars.llm.centroids import Clustering, cluster_vectors
 from truestars.llm.embeddings import CosineSearch, embedding_groups
 from truestars.llm.html_text import main_text
 from truestars.llm.language import fit_language_model
@@ -81,6 +83,39 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(_documents(spark, sf_dir), Vocabulary.load(), ~_held_out(5, 1))
 
 
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of byte-pair tokens of every document, and digests of their ids and their text."""
+    coded = byte_pairs.round_trip("text", byte_pairs.BytePairModel.load())
+    return (
+        _documents(spark, sf_dir)
+        .select("doc_id", coded.alias("coded"))
+        .select(
+            "doc_id",
+            F.size("coded.ids").cast("long").alias("n_tokens"),
+            _list_digest("coded.ids", " ").alias("ids_sha256"),
+            F.sha2("coded.text", 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sound vector's cluster among eight, with its distance and the clusters' inertia."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    found = cluster_vectors(embeddings, Clustering(clusters=8, dimensions=64, rounds=10, seed=3))
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        _list_digest("centroid", ",").alias("centroid_sha256"),
+    )
+    joined = found.members.join(F.broadcast(clusters), "cluster")
+    return joined.select(*found.members.columns, *clusters.drop("cluster").columns)
+
+
+def _list_digest(numbers: str, separator: str) -> Column:
+    return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), separator), 256)
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents", spread=True)
 
