@@ -25,7 +25,7 @@ from truestars.llm.queries import document_tokens
 # Made up to exercise special tokens, case folding, composition and unusual white space.
 TRICKY_TEXTS = [
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
-    "ΟΔΟΣ İstanbul ǅ ẞ é ́e Å Å 한국어 가",
+    "ΟΔΟΣ İstanbul İ. ǅ ẞ é ́e Å Å 한국어 가",
     "it's IT'S we'll ''s '''  'd",
     "a \xa0 b   c　\n\nd \x85 e​ f᠎ g   ",
     "\n\n  lead and trail \t\n",
@@ -86,6 +86,13 @@ def test_any_texts_are_coded_as_the_library_codes_them(models, texts):
     assert coded == [library_round_trip(library, text) for text in texts]
 
 
+def test_words_of_common_letters_are_spelled_as_the_library_spells_them(models):
+    _, encoder, library = models
+    rng, letters = random.Random(0), list(filter(str.isalpha, map(chr, range(0x530))))
+    text = " ".join(f"{rng.choice(letters)}{letter}{rng.choice(letters)}." for letter in letters * 9)
+    assert encoder.encode(pa.array([text])).to_pylist() == [library_round_trip(library, text)["ids"]]
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, models):
     model, _, library = models
     lists = [None, [], [None, 320, 10**6, -1, 127], [158, 49406, 50256]]
@@ -124,6 +131,10 @@ def test_a_file_with_unsupported_features_is_refused():
     described["model"]["dropout"] = 0.1
     with pytest.raises(ValueError, match="dropout"):
         byte_pairs.BytePairModel(json.dumps(described))
+    described["model"]["dropout"] = None
+    described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\S+"
+    with pytest.raises(ValueError, match="word pattern"):
+        byte_pairs.BytePairModel(json.dumps(described))
 
 
 def test_the_sample_documents_get_the_digests_of_the_library(spark, sample_tables):

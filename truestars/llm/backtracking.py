@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 
 import ahocorasick
 
-_NO_TOKEN = -1
+_NO_TOKEN, _GIVEN_UP = -1, -2
 
 # The table of judged pairs is begun anew at this size, which bounds its memory and nothing else.
 _MAX_JUDGED_PAIRS = 1 << 19
@@ -69,21 +69,19 @@ class BacktrackingEncoder:
     def encode(self, word: str) -> list[int]:
         """The tokens that applying the merges in rank order would leave."""
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        longest, size = self._longest_matches(word), len(word)
-        given_up = bytearray(size + 1)
+        longest, count = self._longest_matches(word), len(lengths)
         chosen: list[int] = []
-        position, token = 0, longest[0]
-        while position < size:
+        position, previous, token = 0, _NO_TOKEN, longest[0]
+        while token != _NO_TOKEN:
             end = position + lengths[token]
-            if not given_up[end] and (not chosen or compatible[chosen[-1], token]):
+            if longest[end] != _GIVEN_UP and (previous < 0 or compatible[previous * count + token]):
                 chosen.append(token)
-                position, token = end, longest[end]
-            elif shorter[token] != _NO_TOKEN:
-                token = shorter[token]
-            else:
-                given_up[position] = True
+                position, previous, token = end, token, longest[end]
+            elif (token := shorter[token]) == _NO_TOKEN:
+                longest[position] = _GIVEN_UP
                 token = chosen.pop()
                 position -= lengths[token]
+                previous = chosen[-1] if chosen else _NO_TOKEN
         return chosen
 
     def _longest_matches(self, word: str) -> list[int]:
@@ -99,13 +97,16 @@ class BacktrackingEncoder:
 
 
 class _PairTable(dict):
-    """Whether two tokens may be neighbours. Few of all pairs occur, so it is filled on demand."""
+    """Whether two tokens may be neighbours, by the number of their cell in a square table.
+
+    Few of all pairs occur, so the cells are filled on demand.
+    """
 
     def __init__(self, table: MergeTable):
-        self._judge = table.keeps_apart
+        self._table = table
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
+    def __missing__(self, cell: int) -> bool:
         if len(self) >= _MAX_JUDGED_PAIRS:
             self.clear()
-        verdict = self[pair] = self._judge(*pair)
+        verdict = self[cell] = self._table.keeps_apart(*divmod(cell, len(self._table.tokens)))
         return verdict

@@ -11,10 +11,10 @@ results. Null is the empty text, which has no ids. A special token's text become
 import json
 import os
 import re
-from array import array
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,15 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 # A word's last byte is a symbol of its own if the model marks word ends: this much further on.
 _WORD_END_SHIFT = 0x200
 
-# How many runs and words a task remembers. The least recently used ones are encoded again.
-_REMEMBERED = 1 << 17
+# A task forgets the words that it has encoded once they take about this much memory.
+_MEMORY_BYTES, _ENTRY_BYTES = 120_000_000, 150
+
+# Latin, Greek and Cyrillic letters that stay letters in lower case. None changes its neighbours.
+_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+_PUNCTUATION = b".,;:!?"
+
+# A file is accepted only if its pattern finds the same words in this text whole and run by run.
+_PROBE = "It's  a McCoy, naïve Да!\n\n(1234) we'll \tgo... <b>ok.\r\nso "
 
 
 class BytePairModel:
@@ -49,7 +56,7 @@ class BytePairModel:
         settings, library = json.loads(description), Tokenizer.from_str(description)
         model = settings["model"]
         _require_supported(settings)
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.word_end = model.get("end_of_word_suffix") or ""
 
@@ -67,6 +74,16 @@ class BytePairModel:
         self._separator = b"" if settings["decoder"] else b" "
         self._spellings = pa.array([token and spell(token) for token in tokens], pa.binary())
 
+        after_space = {space: self._split(f"{space}a") for space in whitespace}
+        leads = {space: words[0][:-1] for space, words in after_space.items() if len(words) == 1}
+        letters = {letter: "".join(self._split(letter)) for letter in _LETTERS}
+        self._letters = {ord(c): spelled or None for c, spelled in (letters | leads).items()}
+        self.is_plain = re.compile(f"(?:{'|'.join(leads)})?[{_LETTERS}]+").fullmatch
+        runs = _runs(pa.array([_PROBE]))[0].to_pylist()
+        by_run = [[self.plain_word(r)] if self.is_plain(r) else self.words(r) for r in runs]
+        if sum(by_run, []) != self.words(_PROBE):
+            raise ValueError("the tokenizer file's word pattern is not supported")
+
     @classmethod
     def load(cls, path: str | None = None) -> "BytePairModel":
         """Read a file where the job is launched; by default the one in `TOKENIZER_DIR`."""
@@ -75,10 +92,14 @@ class BytePairModel:
 
     def words(self, text: str) -> list[str]:
         """The normalized words of a text without special tokens, one symbol per byte."""
-        normalized = self.normalizer.normalize_str(text) if self.normalizer is not None else text
-        words = [word for word, _ in self.splitter.pre_tokenize_str(normalized)]
+        words = self._split(text)
         return list(map(_with_word_end, words)) if self.word_end else words
 
+    def plain_word(self, run: str) -> str:
+        """The one word of a run that `is_plain`: common letters, which are spelled one by one."""
+        word = run.translate(self._letters)
+        return _with_word_end(word) if self.word_end else word
+
     def texts(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids, gathered from one buffer by the tokens' offsets in it."""
         ids = pc.list_flatten(id_lists)
@@ -90,55 +111,63 @@ class BytePairModel:
         joined = pc.binary_join(tokens, self._separator).to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
+    def _split(self, text: str) -> list[str]:
+        normalized = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
+
     def _symbols(self, token: str) -> str:
         marked = self.word_end and token.endswith(self.word_end) and token != self.word_end
         return _with_word_end(token.removesuffix(self.word_end)) if marked else token
 
 
 class TextEncoder:
-    """Encodes arrays of texts inside one task."""
+    """Encodes arrays of texts inside one task, and remembers the packed ids of each word."""
 
     def __init__(self, model: BytePairModel):
-        encoder, ids, special_ids = BacktrackingEncoder(model.merges), model.ids, model.special_ids
-        longest_first = map(re.escape, sorted(special_ids, key=len, reverse=True))
-        around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+        longest_first = map(re.escape, sorted(model.special_ids, key=len, reverse=True))
+        self._around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+        self._model = model
+        self._words = _WordIds(model)
 
-        @lru_cache(_REMEMBERED)
-        def word_ids(word: str) -> bytes:
-            return array("i", [ids[token] for token in encoder.encode(word)]).tobytes()
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        runs, text_starts = _runs(texts)
+        indexed = runs.dictionary_encode()
+        different = indexed.dictionary.to_numpy(zero_copy_only=False)
+        is_plain = np.array([bool(self._model.is_plain(run)) for run in different], bool)
+        plain_words = list(map(self._model.plain_word, different[is_plain]))
+        packed = np.empty(len(different), object)
+        packed[is_plain] = np.fromiter(map(self._words.__getitem__, plain_words), object)
+        packed[~is_plain] = np.fromiter(map(self._run_ids, different[~is_plain]), object)
 
-        def part_ids(part: str) -> bytes:
-            if part in special_ids:
-                return array("i", [special_ids[part]]).tobytes()
-            return b"".join(map(word_ids, model.words(part)))
+        counts = np.fromiter(map(len, packed), np.int64) // 4
+        ids = as_lists(np.frombuffer(b"".join(packed), np.int32), counts).take(indexed.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(text_starts), ids.values)
 
-        @lru_cache(_REMEMBERED)
-        def run_ids(run: str) -> bytes:
-            return b"".join(map(part_ids, around_special(run)))
+    def _run_ids(self, run: str) -> bytes:
+        return b"".join(map(self._part_ids, self._around_special(run)))
 
-        self._run_ids = run_ids
-        self._memos = (word_ids, run_ids)
-        self._long_bytes = 0
+    def _part_ids(self, part: str) -> bytes:
+        if part in self._model.special_ids:
+            return _packed(self._model.special_ids[part])
+        return b"".join(map(self._words.__getitem__, self._model.words(part)))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        runs, text_starts = _spaced_runs(texts)
-        indexed = runs.dictionary_encode()
-        packed = list(map(self._run_ids, indexed.dictionary.to_pylist()))
-        self._forget_if_bulky(indexed.dictionary)
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        distinct = as_lists(np.frombuffer(b"".join(packed), np.int32), counts)
-        in_order = distinct.take(indexed.indices)
-        return pa.ListArray.from_arrays(in_order.offsets.take(text_starts), in_order.values)
-
-    def _forget_if_bulky(self, runs: pa.Array, usual_bytes: int = 64) -> None:
-        """The memos count entries, so they are emptied once long runs may have filled them."""
-        sizes = pc.binary_length(runs).to_numpy()
-        self._long_bytes += sizes[sizes > usual_bytes].sum()
-        if self._long_bytes > usual_bytes * _REMEMBERED:
-            self._long_bytes = 0
-            for memo in self._memos:
-                memo.cache_clear()
+
+class _WordIds(dict):
+    """The packed ids of each word, which is encoded when it is first asked for."""
+
+    def __init__(self, model: BytePairModel):
+        self._encode = BacktrackingEncoder(model.merges).encode
+        self._ids = list(map(_packed, model.ids))
+        self._bytes = 0
+
+    def __missing__(self, word: str) -> bytes:
+        if self._bytes > _MEMORY_BYTES:
+            self.clear()
+            self._bytes = 0
+        self._bytes += _ENTRY_BYTES + 4 * len(word)
+        packed = self[word] = b"".join([self._ids[token] for token in self._encode(word)])
+        return packed
 
 
 def encode(text: Column | str, model: BytePairModel) -> Column:
@@ -172,32 +201,40 @@ def round_trip(text: Column | str, model: BytePairModel) -> Column:
 
 
 def _encoded(batches: Iterator[pa.Array], model: BytePairModel) -> Iterator[pa.Array]:
-    encoder = None
+    encoder = TextEncoder(model)
     for texts in batches:
-        encoder = encoder or TextEncoder(model)
         yield pa.concat_arrays([encoder.encode(part) for part in text_slices(texts)])
 
 
-def _spaced_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever ASCII white space follows a visible character, and each one's first.
+def _runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where no word can go on, and the number of each text's first run.
 
-    No word, special token or normalization reaches over such a cut.
+    That is where ASCII white space follows a visible character, or punctuation a common letter.
     """
     bounds = offsets(pc.binary_length(texts).to_numpy())
     joined = pc.binary_join(as_lists(texts.cast(pa.binary()), np.array([len(texts)])), b"")
     data = np.frombuffer(joined[0].as_buffer(), np.uint8)
-    spaces = np.flatnonzero((data == 0x20) | ((data >= 0x09) & (data <= 0x0D)))
-    spaces = spaces[spaces > 1]
-    last_two = data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
-    wide_spaces = [int.from_bytes(space.encode()[-2:]) for space in WHITE_SPACE if space > "\x7f"]
-    cuts = spaces[(data[spaces - 1] > 0x20) & ~np.isin(last_two, wide_spaces)]
+    places = np.flatnonzero(data[2:] < ord("A")) + 2
+    byte, before = data[places], data[places - 1]
+    last_two = data[places - 2].astype(np.int32) << 8 | before
+
+    def after(characters: str) -> np.ndarray:
+        endings = [int.from_bytes(character.encode()[-2:]) for character in characters]
+        return np.isin(np.where(before < 0x80, before, last_two), endings)
+
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[cuts] = is_start[bounds] = True
+    is_start[places] = np.isin(byte, list(whitespace.encode())) & ~after(WHITE_SPACE)
+    is_start[places] |= np.isin(byte, list(_PUNCTUATION)) & after(_LETTERS)
+    is_start[bounds] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     runs = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     return runs, np.searchsorted(starts, bounds)
 
 
+def _packed(token_id: int) -> bytes:
+    return token_id.to_bytes(4, sys.byteorder)
+
+
 def _with_word_end(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _WORD_END_SHIFT)
 
@@ -224,7 +261,8 @@ def _require_supported(settings: dict) -> None:
         "a decoder other than byte-level": (settings["decoder"] or {}).get("type", "ByteLevel")
         != "ByteLevel",
         "special tokens that depend on their context": any(
-            len(token["content"].split()) != 1 or any(map(token.get, token_options))
+            set(token["content"].encode()) & {*whitespace.encode(), *_PUNCTUATION}
+            or any(map(token.get, token_options))
             for token in settings["added_tokens"]
         ),
     }
