@@ -4,6 +4,7 @@ from contextlib import ExitStack
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from tests.streams import Inbox
 from truestars.operators.skew import HOT_KEY_ROWS_SETTING
 from truestars.session import build_session
 
@@ -57,3 +58,13 @@ def as_if_large(configure):
     configure(HOT_KEY_ROWS_SETTING, "20")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "in")
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "out")

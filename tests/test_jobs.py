@@ -16,7 +16,7 @@ from truestars.jobs.categories import score_categories
 from truestars.jobs.history import backfill_scores
 from truestars.jobs.intake import validate_reviews
 from truestars.jobs.listing_feed import ProductTable
-from truestars.jobs.product_totals import ProductTotals
+from truestars.jobs.product_totals import MICROS, ProductTotals
 from truestars.jobs.publishing import read_overview
 from truestars.operators.features import product_features
 from truestars.operators.listings import listed_products
@@ -25,6 +25,7 @@ from truestars.operators.reviews import typed_reviews
 from truestars.plans.statements import statement
 from truestars.rules import DEFAULT_RULES
 from truestars.sources.tables import read_table
+from truestars.sources.upserts import BucketedTable
 
 # Deliberately damaged, and made up for these tests.
 CUT_OFF_LINE = '{"parent_asin": "A", "te'
@@ -165,7 +166,7 @@ def test_the_other_commands_write_their_tables(spark, odd_tables, tmp_path):
         "table": ["load", "reviews", f"--input={dump}"],
         "scored/category=hair": ["score-categories", f"--reviews={dumps}", f"--meta={dumps}"],
         "scored": ["rescore", f"--cleaned={odd_tables}/review_bundles.parquet"],
-        "scores/changes-*": ["refresh", *delivery, f"--meta={odd_tables}/product_meta.parquet"],
+        "scores": ["refresh", *delivery, f"--meta={odd_tables}/product_meta.parquet"],
     }
     for written, command in commands.items():
         assert cli.main([*command, f"--output={out / command[0]}"]) == 0
@@ -240,7 +241,10 @@ def test_deliveries_displace_resume_and_age(spark, tmp_path, monkeypatch):
         store().apply("abandoned", reviews(spark, [review(0, "A", "w")]))
     assert_same_rows(store().scores(), before)
 
-    assert store().apply("second", reviews(spark, second))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(incremental, "score_features", stop)
+        store().apply("second", reviews(spark, second))
+    assert_same_rows(store().scores(), before)
     assert not store().apply("2023/first_half", reviews(spark, first))
     assert_same_rows(
         store().scores(), score_products(reviews(spark, first + second), catalog, AS_OF)
@@ -257,24 +261,24 @@ def test_totals_give_the_features_at_any_time_without_the_reviews(spark, tmp_pat
     times = [millis(day) for day in ("2020-01-01", "2024-01-01", "2024-10-03", "2024-12-31")]
     rows = [review(n, rating=n + 1, timestamp=at, helpful_vote=n) for n, at in enumerate(times)]
     kept = typed_reviews(reviews(spark, [*rows, review(4, "B", None), review(5, user="v")]))
-    totals = ProductTotals(spark, str(tmp_path))
-    totals.apply(0, kept.withColumn("is_deleted", F.lit(False)))
-    totals.apply(1, kept.where("review_seq IN (0, 4, 5)").withColumn("is_deleted", F.lit(True)))
+    kept = kept.withColumn(MICROS, F.unix_micros("date_reviewed"))
+    stored = BucketedTable(f"{tmp_path}/kept", kept, ["user_id"])
+    totals = ProductTotals(f"{tmp_path}/totals", stored)
+    for deleted, changed in ((False, kept), (True, kept.where("review_seq IN (0, 4, 5)"))):
+        changes = changed.withColumn("is_deleted", F.lit(deleted))
+        totals.apply(str(deleted), stored.upsert(str(deleted), changes, ["user_id", "review_seq"]))
     for as_of in (AS_OF, datetime(2025, 1, 1, 0, 0, 1)):
         expected = product_features(kept.where("review_seq IN (1, 2, 3)"), as_of)
-        features = totals.features(1, as_of, DEFAULT_RULES)
+        features = totals.features(as_of, DEFAULT_RULES)
         assert_same_rows(features.select(expected.columns), expected)
-    assert "GreaterThanOrEqual(micros" in plan_of(features, "formatted")
+    assert f"GreaterThanOrEqual({MICROS}" in plan_of(features, "formatted")
 
 
 def test_the_listing_feed_may_be_merged_out_of_order_and_again(spark, odd_tables, tmp_path):
     meta, feed = (read_table(spark, odd_tables, name) for name in ("product_meta", "meta_updates"))
-    interrupted = ProductTable(spark, str(tmp_path))
-    interrupted.start(meta)
-    interrupted.merge(feed.where("update_id > 150"))
+    ProductTable(f"{tmp_path}/products", meta).merge(feed.where("update_id > 150"))
 
-    resumed = ProductTable(spark, str(tmp_path))
-    resumed.start(meta)
+    resumed = ProductTable(f"{tmp_path}/products", meta)
     resumed.merge_feed(feed, batches=2)
     assert_matches_sql(
         resumed.read().drop("changed_at"), statement("upsert_product_meta"), odd_tables

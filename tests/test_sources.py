@@ -12,7 +12,6 @@ from truestars.insights.audit import field_profile
 from truestars.jobs.intake import load_dump
 from truestars.sources import files
 from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, loaded, parse_lines, unreadable
-from truestars.sources.keyed_table import KeyedTable, sharing, summed_by
 from truestars.sources.workspace import new_folder, shared_folder, stage, temporary_stages
 
 # Deliberately damaged lines, made up for these tests.
@@ -127,73 +126,6 @@ def test_order_has_no_gaps_across_splits(spark, tmp_path, configure, as_if_large
     )
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
-    states = [{}]
-    for version in range(5):
-        changes = [(version % 3, version, False), (None, version, version == 3)]
-        stored.upsert(version, table(spark, "key int, value int, is_deleted boolean", changes))
-        states.append(states[-1] | {key: None if gone else value for key, value, gone in changes})
-    assert list(tmp_path.glob("snapshot-*"))
-    for version in (3, 4):
-        expected = [item for item in states[version + 1].items() if item[1] is not None]
-        assert_same_rows(KeyedTable(spark, str(tmp_path), ["key"]).read(version), expected)
-    with pytest.raises(FileNotFoundError, match="expired"):
-        stored.read(1)
-
-
-def test_keyed_table_expires_its_own_folders_and_only_those(spark, tmp_path):
-    def opened():
-        return KeyedTable(spark, str(tmp_path), ["key"], summed_by(["key"]), snapshot_every=2)
-
-    one = table(spark, "key int, n long", [(0, 1)])
-    opened().upsert(0, one)
-    later_run = opened()
-    for version in (1, 2, 3, 4, 4, 5, 6):
-        later_run.upsert(version, later_run.read(version - 1).withColumn("n", F.expr("n div n")))
-    assert sorted(path.name for path in tmp_path.iterdir()) == [
-        "changes-00000000",
-        "changes-00000006",
-        "snapshot-00000000-00000003",
-        "snapshot-00000004-00000005",
-    ]
-    assert later_run.superseded() == [f"{tmp_path}/changes-00000000"]
-    assert rows_of(opened().read()) == [(0, 7)]
-
-
-def test_a_lookup_filters_the_history_before_any_shuffle(spark, tmp_path, as_if_large):
-    rows = spark.range(50_000).withColumn("period", F.col("id") % 100)
-    stored = KeyedTable(spark, str(tmp_path), ["id", "period"], sorted_by="period")
-    stored.upsert(0, rows)
-    wanted = rows.where("id % 1000 = 7")
-    found = stored.read(0, sharing(["id"], wanted, "period"))
-    above_scan, _, scan = plan_of(found).partition("FileScan")
-    assert "BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]
-    assert "EqualTo(period,7)" in scan
-    assert_same_rows(found, wanted)
-
-
-def test_keyed_table_ignores_a_write_that_failed(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), ["id"])
-    stored.upsert(0, spark.range(2).withColumn("value", F.lit(1)))
-    with pytest.raises(Exception, match="lost"):
-        stored.upsert(1, spark.range(2).withColumn("value", F.raise_error("lost").cast("int")))
-    assert stored.last_version() == 0
-    assert_same_rows(stored.read(), [(0, 1), (1, 1)])
-
-
-def test_replacing_a_scope_stores_only_the_differences(spark, tmp_path):
-    def rows(*values):
-        return table(spark, "key int, value string", values)
-
-    stored = KeyedTable(spark, str(tmp_path), ["key"])
-    stored.replace(0, rows((1, "same"), (2, "old"), (3, "gone"), (9, "out of scope")))
-    scope = sharing(["key"], rows((1,), (2,), (3,), (4,)))
-    stored.replace(1, rows((1, "same"), (2, None), (4, "new")), scope)
-    assert_same_rows(stored.read(), [(1, "same"), (2, None), (4, "new"), (9, "out of scope")])
-    assert spark.read.parquet(str(tmp_path / "changes-00000001")).count() == 3
-
-
 def test_work_folders_lie_in_the_configured_folder(spark):
     assert new_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert new_folder(spark, "work") != new_folder(spark, "work")

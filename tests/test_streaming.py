@@ -1,24 +1,13 @@
 """Streaming jobs give whole results however rows arrive, and however often they are stopped."""
 
 import json
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
-
-from tests.builders import (
-    AS_OF,
-    HOUR,
-    MINUTE,
-    REVIEW_SCHEMA,
-    listings,
-    millis,
-    review,
-    reviews,
-    table,
-)
+
+from tests.builders import AS_OF, HOUR, MINUTE, listings, millis, review, reviews
 from tests.compare import assert_same_rows
+from tests.streams import Inbox, catch_up_after_a_crash
 from truestars import cli
 from truestars.operators.listings import clean_meta, listed_products
 from truestars.operators.products import score_products
@@ -28,40 +17,6 @@ NOON = datetime(2024, 6, 1, 12)
 LABEL_SCHEMA = "review_seq long, label string, annotator string, labeled_at timestamp"
 
 
-class Inbox:
-    """A folder in which files arrive, and the stream that reads it."""
-
-    def __init__(self, spark, folder, schema=REVIEW_SCHEMA):
-        folder.mkdir()
-        self._spark, self._schema, self.path = spark, schema, str(folder)
-        self.stream = spark.readStream.schema(schema).parquet(self.path)
-
-    def receive(self, *rows):
-        table(self._spark, self._schema, rows).coalesce(1).write.parquet(self.path, mode="append")
-
-
-@pytest.fixture
-def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path / "in")
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "out")
-
-
-def catch_up_after_a_crash(job):
-    """Stop after a batch is stored but before Spark has noted that, then resume."""
-
-    def store_and_fail(batch, batch_id):
-        job.store(batch, batch_id)
-        raise RuntimeError("stopped on purpose")
-
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        replace(job, store=store_and_fail).catch_up()
-    return job.catch_up()
-
-
 def at(offset_ms):
     return millis(NOON.isoformat()) + offset_ms
 
@@ -220,6 +175,8 @@ EXPORTS = {
     "burst-alerts": ("parent_asin, unverified_users", [(product, 6) for product in "ABC" * 4]),
     "sprees": ("user_id, product_count", [(f"u{n}", 3) for n in range(6)]),
     "label-mismatches": ("*", [(1, "negative", NOON, "A", 4.0)]),
+    "hourly-intake": ("review_count, late_count", [(18, 0)]),
+    "rating-alarms": ("parent_asin, direction", []),
 }
 
 
@@ -239,7 +196,8 @@ def test_each_command_line_stream_can_be_read_from_its_folder(spark, tmp_path, o
     listings(spark, "ABC").write.parquet(f"{tmp_path}/meta")
 
     inputs = [f"--input={inbox.path}", f"--labels={labels.path}", f"--meta={tmp_path}/meta"]
-    assert cli.main(["stream", job, *inputs, f"--output={output}", "--files-per-batch=1"]) == 0
+    options = [f"--output={output}", "--files-per-batch=1", "--finish"]
+    assert cli.main(["stream", job, *inputs, *options]) == 0
     assert cli.main(["export", job, f"--input={output}", f"--output={tmp_path}"]) == 0
     shown, expected = EXPORTS[job]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/{job}").select(shown.split(", ")), expected)

@@ -16,6 +16,9 @@ DUMP_CATEGORY = "category"
 REVIEW_SEQ = "review_seq"
 META_SEQ = "meta_seq"
 
+# True in a change that removes its key instead of setting it.
+DELETED = "is_deleted"
+
 # Raw field name -> normalized column name.
 REVIEW_RENAMES = {
     "rating": "user_rating",

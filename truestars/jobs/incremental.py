@@ -6,94 +6,119 @@ depend on every product, so those are then redone on the narrow totals.
 """
 
 from datetime import datetime
-from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, REVIEW_SEQ, USER
-from truestars.jobs.product_totals import ProductTotals
+from truestars.columns import DELETED, PRODUCT, REVIEW_SEQ, USER
+from truestars.jobs.product_totals import MICROS, ProductTotals
 from truestars.operators.features import FEATURE_INPUTS
 from truestars.operators.products import score_features
 from truestars.operators.reviews import TEXT_DIGEST, kept_reviews
 from truestars.rules import DEFAULT_RULES, ScoringRules
 from truestars.sources import files
-from truestars.sources.keyed_table import DELETED, KeyedTable, sharing
+from truestars.sources.dumps import require_new_positions
+from truestars.sources.tables import read_back, write_table
+from truestars.sources.upserts import BucketedTable, read_upserted
 from truestars.sources.workspace import stage, temporary_stages
 
 _DUPLICATE_KEY = [TEXT_DIGEST, USER]
+_KEPT_SCHEMA = (
+    f"{REVIEW_SEQ} long, {TEXT_DIGEST} binary, {PRODUCT} string, {USER} string, "
+    f"user_rating double, {MICROS} long, verified_purchases boolean, helpful_votes long"
+)
+_BEGUN_MARK = "_DELIVERY_"
 
 
-class Delivery(NamedTuple):
-    """An applied delivery."""
-
-    version: int
-    name: str
-
-
-def applied_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
-    """The deliveries that the score store in `folder` holds, oldest first."""
-    paths = files.matching(spark, f"{folder}/deliveries/[0-9]*")
-    records = (path.rpartition("/")[2].split("_", 1) for path in paths)
-    return sorted(Delivery(int(version), unquote(name)) for version, name in records)
+def applied_deliveries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the deliveries that the score store in `folder` holds, oldest first."""
+    paths = sorted(files.matching(spark, f"{folder}/deliveries/[0-9]*"))
+    return [unquote(path.rpartition("/")[2].partition("_")[2]) for path in paths]
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The scores of the store in `folder`, after its last applied delivery."""
-    last = len(applied_deliveries(spark, folder)) - 1
-    return KeyedTable(spark, f"{folder}/scores", [PRODUCT]).read(last)
+    """The scores that the store in `folder` has published last."""
+    return read_upserted(spark, f"{folder}/scores")
 
 
 class ScoreStore:
-    """Kept reviews, totals and scores under one folder, and a record of what is applied.
+    """The tables `kept_reviews`, `totals` and `scores` in a folder, and a record of deliveries.
 
-    A delivery counts once its record exists, which is written last. A run that stops earlier
-    leaves the previous scores readable, and its partial work is overwritten by the next run.
-    Only the scores depend on `as_of` and `rules`, so those may differ from run to run.
+    What a delivery changes is written down whole before any table is touched. A run that stops
+    before that leaves no trace, and one that stops after it is finished by the next run. Only the
+    scores depend on `catalog`, `as_of` and `rules`, so those may differ from run to run. With
+    `positions`, the scores also show each product's first and last `review_seq`.
     """
 
     def __init__(
-        self, folder: str, catalog: DataFrame, as_of: datetime, rules: ScoringRules = DEFAULT_RULES
+        self,
+        folder: str,
+        catalog: DataFrame,
+        as_of: datetime,
+        rules: ScoringRules = DEFAULT_RULES,
+        positions: bool = False,
     ):
         self._spark = catalog.sparkSession
-        self._folder = folder
+        self._folder, self._changes = folder, f"{folder}/changes"
         self._catalog = stage(catalog)
-        self._as_of = as_of
-        self._rules = rules
-        # Dumps that were loaded separately each count from 1, so a position alone is no key.
-        kept_key = [REVIEW_SEQ, *_DUPLICATE_KEY]
-        self._kept = KeyedTable(self._spark, f"{folder}/kept_reviews", kept_key)
-        self._totals = ProductTotals(self._spark, f"{folder}/totals")
-        self._scores = KeyedTable(self._spark, f"{folder}/scores", [PRODUCT])
+        self._as_of, self._rules, self._positions = as_of, rules, positions
+        self._no_reviews = self._spark.createDataFrame([], _KEPT_SCHEMA)
+        self._kept = BucketedTable(f"{folder}/kept_reviews", self._no_reviews, [USER], [MICROS])
+        self._totals = ProductTotals(f"{folder}/totals", self._kept)
 
     def scores(self) -> DataFrame:
-        """The scores after the last applied delivery."""
+        """The scores that were published last."""
         return read_scores(self._spark, self._folder)
 
     def apply(self, name: str, reviews: DataFrame) -> bool:
-        """Merge raw `reviews` and rescore. Returns False if `name` was applied before."""
+        """Merge raw `reviews` and rescore. Returns False if `name` was applied before.
+
+        Rows loaded from dumps are refused if they reuse the positions of stored reviews.
+        """
+        self._finish_begun()
         done = applied_deliveries(self._spark, self._folder)
-        if any(delivery.name == name for delivery in done):
+        if name in done:
             return False
-        version = len(done)
-
-        incoming = kept_reviews(reviews, [TEXT_DIGEST, *FEATURE_INPUTS])
+        kept = kept_reviews(reviews, [TEXT_DIGEST, *FEATURE_INPUTS])
         with temporary_stages(self._spark):
-            if done:
-                changes = self._against_stored(stage(incoming), version - 1)
-            else:
-                changes = incoming.withColumn(DELETED, F.lit(False))
-            self._totals.apply(version, self._kept.upsert(version, changes))
-
-        features = self._totals.features(version, self._as_of, self._rules)
-        self._scores.replace(version, score_features(features, self._catalog, self._rules))
-        files.touch(self._spark, f"{self._folder}/deliveries/{version:08d}_{quote(name, safe='')}")
+            timed = kept.withColumn(MICROS, F.unix_micros("date_reviewed"))
+            incoming = stage(timed.to(self._no_reviews.schema))
+            if done and "line_no" in reviews.columns:
+                require_new_positions(self._kept.read(), incoming, _DUPLICATE_KEY)
+            write_table(self._against_stored(incoming), self._changes)
+        record = f"{len(done):08d}_{quote(name, safe='')}"
+        files.touch(self._spark, f"{self._changes}/{_BEGUN_MARK}{record}")
+        self._finish_begun()
         return True
 
-    def _against_stored(self, incoming: DataFrame, version: int) -> DataFrame:
+    def _finish_begun(self) -> None:
+        """Carry the changes that were written down into each table, unless that is on record."""
+        for mark in files.matching(self._spark, f"{self._changes}/{_BEGUN_MARK}*"):
+            step = mark.rpartition(f"/{_BEGUN_MARK}")[2]
+            record = f"{self._folder}/deliveries/{step}"
+            if not files.is_file(self._spark, record):
+                with temporary_stages(self._spark):
+                    self._carry_out(step)
+                files.touch(self._spark, record)
+
+    def _carry_out(self, step: str) -> None:
+        changes = read_back(self._no_reviews.withColumn(DELETED, F.lit(False)), self._changes)
+        added = changes.where(~F.col(DELETED)).drop(DELETED)
+        self._kept.update(step, added.select(_DUPLICATE_KEY), lambda _: added)
+        self._totals.apply(step, changes)
+
+        catalog = self._catalog
+        if self._positions:
+            catalog = catalog.join(self._totals.positions(), PRODUCT)
+        features = self._totals.features(self._as_of, self._rules)
+        scored = score_features(features, catalog, self._rules)
+        scores = BucketedTable(f"{self._folder}/scores", scored, [PRODUCT])
+        scores.synchronize(step, scored, [PRODUCT])
+
+    def _against_stored(self, incoming: DataFrame) -> DataFrame:
         """The incoming reviews that are first of their kind, and those that they displace."""
-        stored = self._kept.read(version, sharing(_DUPLICATE_KEY, incoming))
+        stored = self._kept.matching(incoming.select(_DUPLICATE_KEY))
 
         def packed(rows: DataFrame, name: str, deleted: bool) -> DataFrame:
             change = F.struct(*incoming.columns, F.lit(deleted).alias(DELETED))

@@ -1,19 +1,31 @@
 """Take in raw data, setting aside what cannot be used instead of stopping."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truestars.columns import PRODUCT, require_columns
 from truestars.insights.audit import count_broken_rules, with_broken_rules
 from truestars.jobs.reports import write_report
+from truestars.operators.attributes import json_leaves
 from truestars.session import side_by_side
 from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, Dump, DumpSchema, Paths
 from truestars.sources.tables import read_back, write_table
 from truestars.sources.workspace import temporary_stages
 
 
-def load_dump(spark: SparkSession, paths: Paths, schema: DumpSchema, output: str) -> DataFrame:
-    """Write and return `<output>/table`; unreadable lines go to `<output>/quarantine`."""
-    return _load(spark, paths, schema, f"{output}/table", f"{output}/quarantine")
+def load_dump(
+    spark: SparkSession, paths: Paths, schema: DumpSchema, output: str, after: Sequence[str] = ()
+) -> DataFrame:
+    """Write and return `<output>/table`; unreadable lines go to `<output>/quarantine`.
+
+    The rows are numbered on `after` those of earlier loads, given as the paths of their tables. A
+    repeat of an earlier row then loses to it, as it would in one joint load.
+    """
+    numbers = spark.read.schema(f"{schema.order_column} long").parquet(*after)
+    last = numbers.agg(F.max(schema.order_column)).first()[0] if after else None
+    return load_lines(spark, paths, schema, f"{output}/table", f"{output}/quarantine", last or 0)
 
 
 def ingest_dumps(
@@ -32,7 +44,7 @@ def ingest_dumps(
 
     def load(paths: Paths, schema: DumpSchema, name: str) -> DataFrame:
         table, quarantine = f"{output}/{name}.parquet", f"{output}/quarantine/{name}"
-        return _load(spark, paths, complete_schema(schema, image_objects), table, quarantine)
+        return load_lines(spark, paths, complete_schema(schema, image_objects), table, quarantine)
 
     return side_by_side(
         spark,
@@ -63,13 +75,32 @@ def validate_reviews(reviews: DataFrame, meta: DataFrame, output: str) -> DataFr
     return quarantined
 
 
-def _load(
-    spark: SparkSession, paths: Paths, schema: DumpSchema, table: str, quarantine: str
+def write_attributes(loaded: DataFrame, place: Sequence[str], output: str) -> DataFrame:
+    """Write and return `<output>/attributes`: every leaf of the extra fields of `loaded` rows.
+
+    Each has its row's product and the columns `place`, which say where the row came from.
+    """
+    require_columns(loaded, [*place, PRODUCT, "extra_json"], "the loaded table")
+    with temporary_stages(loaded.sparkSession):
+        leaves = json_leaves(loaded.select(*place, PRODUCT, "extra_json"), "extra_json")
+        return write_table(leaves, f"{output}/attributes")
+
+
+def load_lines(
+    spark: SparkSession,
+    paths: Paths,
+    schema: DumpSchema,
+    table: str,
+    quarantine: str,
+    after: int = 0,
 ) -> DataFrame:
+    """Write and return a dump's rows, numbered on `after` a position, and quarantine the rest."""
     with temporary_stages(spark):
         dump = Dump(spark, paths, schema)
         # The table comes last, so that a complete one always has its quarantine.
         rows, _ = side_by_side(
-            spark, dump.rows, lambda: write_table(dump.unreadable_lines(), quarantine)
+            spark,
+            lambda: dump.rows(after),
+            lambda: write_table(dump.unreadable_lines(), quarantine),
         )
         return write_table(rows, table)

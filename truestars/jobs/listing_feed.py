@@ -1,44 +1,49 @@
-"""Keep the product table current from a feed of new, changed and deleted listings."""
+"""Keep the product table current from a feed of new, changed and deleted listings.
+
+The update with the latest `changed_at` wins, then the highest `update_id`, and any update beats a
+product's first listing. Updates without a product key are ignored.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.columns import META_SEQ, PRODUCT
+from truestars.columns import DELETED, META_SEQ, PRODUCT
 from truestars.operators.dedup import keep_first
-from truestars.sources.keyed_table import DELETED, KeyedTable, latest_by
+from truestars.sources import files
+from truestars.sources.upserts import BucketedTable, read_upserted
+from truestars.sources.workspace import temporary_stages
+
+_ORIGIN = ("update_id", "changed_at")
+
+
+def latest_listings(meta: DataFrame, feed: DataFrame) -> DataFrame:
+    """What a `ProductTable` holds after the whole feed, without storing anything."""
+    return _current(_newest(_starting_rows(meta).unionByName(feed.dropna(subset=PRODUCT))))
 
 
 class ProductTable:
-    """The latest raw listing of each product.
+    """The latest raw listing of each product, which starts as its first one in `meta`.
 
-    The update with the latest `changed_at` wins, then the highest `update_id`. Deletions are
-    remembered, so an older update that arrives late cannot revive a product. Since the winner
-    never depends on the order of arrival, a batch may be merged again after a stop.
+    Deletions stay in the table, marked `is_deleted`, so an older update that arrives late cannot
+    revive a product. The winner never depends on the order of arrival, so after a stop any batch
+    may be merged again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        # The starting rows have nulls here, which sort below every update.
-        self._newest = latest_by(F.struct("changed_at", "update_id"), [PRODUCT])
-        self._table = KeyedTable(spark, path, [PRODUCT], self._newest)
-
-    def start(self, meta: DataFrame) -> None:
-        """Store each product's first listing, unless the table has already been started."""
-        if self._table.last_version() is not None:
-            return
-        first = keep_first(meta.dropna(subset=PRODUCT), META_SEQ, [PRODUCT]).drop(META_SEQ)
-        untouched = {
-            "update_id": F.lit(None).cast("long"),
-            "changed_at": F.lit(None).cast("timestamp"),
-            DELETED: F.lit(False),
-        }
-        self._table.upsert(0, first.withColumns(untouched))
+    def __init__(self, path: str, meta: DataFrame):
+        self._spark, self._path = meta.sparkSession, path
+        first = _starting_rows(meta)
+        self._table = BucketedTable(path, first, [PRODUCT])
+        if not files.is_file(self._spark, f"{path}/_STARTED"):
+            self.merge(first)
+            files.touch(self._spark, f"{path}/_STARTED")
 
     def merge(self, updates: DataFrame) -> None:
-        """Merge one batch of the feed. Updates without a product key are ignored."""
-        version = self._table.last_version()
-        if version is None:
-            raise RuntimeError("start the product table before merging updates into it")
-        self._table.upsert(version + 1, self._newest(updates.dropna(subset=PRODUCT)))
+        """Merge one batch of the feed."""
+        with temporary_stages(self._spark):
+            winners = _newest(updates.dropna(subset=PRODUCT))
+            self._table.upsert(uuid.uuid4().hex, winners, [PRODUCT], _newest)
 
     def merge_feed(self, feed: DataFrame, batches: int) -> None:
         """Merge a whole feed in `update_id` order, as up to `batches` equally wide ranges."""
@@ -50,6 +55,30 @@ class ProductTable:
             self.merge(feed.where(F.col("update_id").between(start, min(start + width - 1, last))))
 
     def read(self) -> DataFrame:
-        """The current products; `update_id` and `changed_at` are null for untouched ones."""
-        products, origin = self._table.read(), ["update_id", "changed_at"]
-        return products.select(*products.drop(*origin).columns, *origin)
+        """The current products."""
+        return read_products(self._spark, self._path)
+
+
+def read_products(spark: SparkSession, path: str) -> DataFrame:
+    """The products of a `ProductTable`; `update_id` and `changed_at` are null if untouched."""
+    return _current(read_upserted(spark, path))
+
+
+def _starting_rows(meta: DataFrame) -> DataFrame:
+    first = keep_first(meta.dropna(subset=PRODUCT), META_SEQ, [PRODUCT]).drop(META_SEQ)
+    untouched = {
+        "update_id": F.lit(None).cast("long"),
+        "changed_at": F.lit(None).cast("timestamp"),
+        DELETED: F.lit(False),
+    }
+    return first.withColumns(untouched)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    # The starting rows have nulls here, which sort below every update.
+    newest = F.max_by(F.struct(*rows.drop(PRODUCT).columns), F.struct("changed_at", "update_id"))
+    return rows.groupBy(PRODUCT).agg(newest.alias("_newest")).select(PRODUCT, "_newest.*")
+
+
+def _current(winners: DataFrame) -> DataFrame:
+    return winners.where(~F.col(DELETED)).select(*winners.drop(*_ORIGIN, DELETED).columns, *_ORIGIN)

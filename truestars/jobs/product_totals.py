@@ -1,109 +1,125 @@
 """Running totals per product, from which its features follow at any as-of time.
 
-Reviews that are added count +1 and reviews that are displaced -1. A delivery therefore costs what
-it holds, even if it touches a product with a billion reviews.
+Reviews that are added count +1 and reviews that are displaced -1, so a delivery does not go
+through the history of a product with a billion reviews.
 """
 
+import operator
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, USER
+from truestars.columns import DELETED, PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.numbers import sum_or_zero
 from truestars.functions.times import DAY_MICROS, epoch_micros
 from truestars.operators.features import rating_shape, review_pace, reviewer_mix
 from truestars.rules import ScoringRules
-from truestars.sources.keyed_table import DELETED, KeyedTable, sharing, summed_by
+from truestars.sources.upserts import BucketedTable
 from truestars.sources.workspace import stage
 
-_RATING, _TIME = "user_rating", "date_reviewed"
+# A kept review's time in epoch microseconds, a filter on which skips most of a file sorted by it.
+MICROS = "written_micros"
+
+_RATING = "user_rating"
+_KEY = [PRODUCT, _RATING]
+_SUMS = ("reviews", "verified", "votes", "users", "repeaters")
+
+# Name -> the column of the kept reviews of which it is an extreme, and the aggregate that finds it.
+_EXTREMES = {
+    "first_micros": (MICROS, F.min),
+    "first_review_seq": (REVIEW_SEQ, F.min),
+    "last_review_seq": (REVIEW_SEQ, F.max),
+}
 
 
 class ProductTotals:
-    """A product's reviews counted by rating, user and time, and a summary of the last two."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        def counts(name: str, key: str, sorted_by: str | None = None) -> KeyedTable:
-            keys, path = [PRODUCT, key], f"{folder}/{name}"
-            return KeyedTable(spark, path, keys, summed_by(keys), sorted_by=sorted_by)
-
-        self._ratings = counts("by_rating", _RATING)
-        self._users = counts("by_user", USER)
-        self._times = counts("by_time", "micros", sorted_by="micros")
-        self._summaries = KeyedTable(spark, f"{folder}/summaries", [PRODUCT])
-
-    def apply(self, version: int, changes: DataFrame) -> None:
-        """Count in the kept reviews of `changes`, and count out those that are marked deleted."""
-        sign = F.when(F.col(DELETED), -1).otherwise(1)
-        signed = changes.dropna(subset=PRODUCT).withColumns(
-            {
-                "reviews": sign,
-                "verified": F.when(F.col("verified_purchases"), sign).otherwise(0),
-                "votes": sign * F.zeroifnull("helpful_votes"),
-                "micros": F.unix_micros(_TIME),
-            }
+    """Per product and rating, sums and extremes of the `kept` reviews (bucketed by user)."""
+
+    def __init__(self, path: str, kept: BucketedTable):
+        numbers = [F.lit(0).cast("long").alias(name) for name in (*_SUMS, *_EXTREMES)]
+        self._kept = kept
+        self._table = BucketedTable(path, kept.read().select(*_KEY, *numbers), [PRODUCT])
+
+    def apply(self, step: str, changes: DataFrame) -> None:
+        """Count the `changes` just made to the kept reviews in, or out if they are deletions."""
+        changes = changes.dropna(subset=PRODUCT)
+        sign, deleted = F.when(F.col(DELETED), -1).otherwise(1), F.col(DELETED)
+        signed = changes.select(
+            *_KEY,
+            USER,
+            sign.alias("reviews"),
+            F.when(F.col("verified_purchases"), sign).alias("verified"),
+            (sign * F.col("helpful_votes")).alias("votes"),
+            *[F.when(~deleted, F.col(of)).alias(name) for name, (of, _) in _EXTREMES.items()],
+            *[F.when(deleted, F.col(of)).alias(f"lost_{of}") for of in (MICROS, REVIEW_SEQ)],
         )
 
-        def by(key: str, *sums: str) -> DataFrame:
-            return summed_by([PRODUCT, key])(signed.select(PRODUCT, key, "reviews", *sums))
+        def added_up(stored: DataFrame) -> DataFrame:
+            parts = stored.unionByName(signed, allowMissingColumns=True)
+            parts = parts.unionByName(self._reviewer_changes(signed), allowMissingColumns=True)
+            lost = [best(f"lost_{of}") == best(name) for name, (of, best) in _EXTREMES.items()]
+            totals = parts.groupBy(_KEY).agg(
+                *[sum_or_zero(name).alias(name) for name in _SUMS],
+                *[best(name).alias(name) for name, (_, best) in _EXTREMES.items()],
+                reduce(operator.or_, lost).alias("is_stale"),
+            )
+            in_use = reduce(operator.or_, [F.col(name) != 0 for name in _SUMS])
+            return self._with_fresh_extremes(stage(totals.where(in_use)))
 
-        self._ratings.upsert(version, by(_RATING, "verified", "votes"))
-        users = self._users.upsert(version, by(USER))
-        times = self._times.upsert(version, by("micros").dropna(subset="micros"))
-        self._summaries.upsert(version, self._summarize(version, users, times))
+        self._table.update(step, changes.select(PRODUCT).distinct(), added_up)
 
-    def features(self, version: int, as_of: datetime, rules: ScoringRules) -> DataFrame:
-        """What `product_features` gives for the counted reviews. Only recent times are read."""
+    def features(self, as_of: datetime, rules: ScoringRules) -> DataFrame:
+        """What `product_features` gives for the kept reviews. Only the recent ones are read."""
         since = epoch_micros(as_of) - rules.recent_days * DAY_MICROS
-        recent_times = self._times.read(version, lambda rows: rows.where(F.col("micros") >= since))
-        recent = recent_times.groupBy(PRODUCT).agg(F.sum("reviews").alias("recent"))
-        rated = _rating_features(self._ratings.read(version).where(F.col("reviews") > 0))
-        count = F.col("review_count")
-        first, recent_share = F.timestamp_micros("first"), F.zeroifnull("recent") / count
-        others = review_pace(first, recent_share, count, as_of, rules)
-        others |= reviewer_mix(F.col("users"), F.col("repeaters"))
-        joined = rated.join(self._summaries.read(version), PRODUCT).join(recent, PRODUCT, "left")
-        return joined.withColumns(others).select(*rated.columns, *others)
-
-    def _summarize(self, version: int, users: DataFrame, times: DataFrame) -> DataFrame:
-        """For each touched product: its `users`, its `repeaters` and the time of its `first`."""
-        pairs = users.withColumn("before", F.lit(0))
-        if version:
-            stored = self._users.read(version - 1, sharing([PRODUCT, USER], users))
-            both = pairs.unionByName(stored.withColumn("before", F.col("reviews")))
-            pairs = summed_by([PRODUCT, USER])(both)
+        recent = self._kept.read().where(F.col(MICROS) >= since).groupBy(PRODUCT).count()
+        count, first = F.col("review_count"), F.timestamp_micros("first_micros")
+        pace = review_pace(first, F.zeroifnull("count") / count, count, as_of, rules)
+        summed = _product_features(self._table.read())
+        return summed.join(recent, PRODUCT, "left").withColumns(pace).drop("count", "first_micros")
+
+    def positions(self) -> DataFrame:
+        """Each product's `first_review_seq` and `last_review_seq` among its kept reviews."""
+        extremes = [best(name).alias(name) for name, (_, best) in _EXTREMES.items()]
+        return self._table.read().groupBy(PRODUCT).agg(*extremes).drop("first_micros")
+
+    def _reviewer_changes(self, signed: DataFrame) -> DataFrame:
+        """+1 or -1 wherever a user began or ceased to be a product's reviewer, or its repeater."""
+        pair = [PRODUCT, USER]
+        now = self._kept.matching(signed.select(pair).distinct()).select(pair)
+        counts = (
+            signed.select(*pair, "reviews")
+            .unionByName(now.withColumn("now", F.lit(1)), allowMissingColumns=True)
+            .groupBy(pair)
+            .agg(sum_or_zero("now").alias("now"), sum_or_zero("reviews").alias("added"))
+        )
 
         def crossed(level: int) -> Column:
-            return (F.col("reviews") > level).cast("int") - (F.col("before") > level).cast("int")
-
-        repeaters = F.when(F.isnotnull(USER), crossed(1)).alias("repeaters")
-        gained = F.when(F.col("reviews") > 0, F.col("micros")).alias("first")
-        lost = F.when(F.col("reviews") < 0, F.col("micros")).alias("lost")
-        parts = pairs.select(PRODUCT, crossed(0).alias("users"), repeaters).unionByName(
-            times.select(PRODUCT, gained, lost), allowMissingColumns=True
-        )
-        if version:
-            earlier = self._summaries.read(version - 1, sharing([PRODUCT], users))
-            parts = parts.unionByName(earlier, allowMissingColumns=True)
-        summaries = stage(
-            parts.groupBy(PRODUCT).agg(
-                *[sum_or_zero(name).alias(name) for name in ("users", "repeaters")],
-                F.min("first").alias("first"),
-                (F.min("lost") <= F.min("first")).alias("lost_first"),
+            before = F.col("now") - F.col("added")
+            return (F.col("now") > level).cast("int") - (before > level).cast("int")
+
+        repeaters = F.when(F.isnotnull(USER), crossed(1))
+        return counts.select(PRODUCT, crossed(0).alias("users"), repeaters.alias("repeaters"))
+
+    def _with_fresh_extremes(self, totals: DataFrame) -> DataFrame:
+        """An extreme cannot be counted out, so the few rows that lost one look it up again."""
+        stale = totals.where("is_stale").select(F.struct(*_KEY).alias("key"))
+        if not stale.isEmpty():
+            left = self._kept.read().withColumn("key", F.struct(*_KEY)).join(stale, "key", "semi")
+            found = left.groupBy("key").agg(
+                *[best(of).alias(f"found_{name}") for name, (of, best) in _EXTREMES.items()]
             )
-        )
-        # A minimum cannot be counted out, so the few products that lost theirs look it up again.
-        bereft = summaries.where("lost_first")
-        if not bereft.isEmpty():
-            left = self._times.read(version, sharing([PRODUCT], bereft)).where("reviews > 0")
-            firsts = left.groupBy(PRODUCT).agg(F.min("micros").alias("found"))
-            first = F.when(F.col("lost_first"), F.col("found")).otherwise(F.col("first"))
-            summaries = summaries.join(firsts, PRODUCT, "left").withColumn("first", first)
-        return summaries.select(PRODUCT, "users", "repeaters", "first")
+            fresh = {
+                name: F.when(F.col("is_stale"), F.col(f"found_{name}")).otherwise(F.col(name))
+                for name in _EXTREMES
+            }
+            keyed = totals.withColumn("key", F.struct(*_KEY))
+            totals = keyed.join(found, "key", "left").withColumns(fresh)
+        return totals.select(*_KEY, *_SUMS, *_EXTREMES)
 
 
-def _rating_features(tallies: DataFrame) -> DataFrame:
+def _product_features(tallies: DataFrame) -> DataFrame:
     """Totals and moments from one row per product and rating, of which a product has a handful."""
     rating, count = F.col(_RATING), F.sum("reviews")
     rated = F.sum(F.when(rating.isNotNull(), F.col("reviews")))
@@ -125,7 +141,9 @@ def _rating_features(tallies: DataFrame) -> DataFrame:
         "verified_ratio": F.sum("verified") / count,
         "raw_votes": F.sum("votes"),
         "avg_rating": F.max("mean"),
+        "first_micros": F.min("first_micros"),
         **shape,
+        **reviewer_mix(F.sum("users"), F.sum("repeaters")),
     }
     groups = tallies.withColumn("mean", mean).groupBy(PRODUCT)
     return groups.agg(*[value.alias(name) for name, value in aggregates.items()])

@@ -68,12 +68,17 @@ def clean_meta(
     aliases: Mapping[str, str] = DEFAULT_ALIASES,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """`columns` of each product's first listing, cleaned; `by` separates independent data sets.
+    """`columns` of each product's first listing, cleaned; `by` separates independent data sets."""
+    return clean_listings(first_listings(meta, columns, by), aliases)
+
+
+def clean_listings(meta: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
+    """Every listing cleaned on its own, as far as it has the columns.
 
     The title is stripped and shortened, the store becomes a brand, missing lists and totals are
     filled, and a price that is not a number becomes 0 with `price_unavailable` set.
     """
-    first = listing_metrics(first_listings(meta, columns, by)).drop("image_count")
+    typed = listing_metrics(meta).drop("image_count")
     defaults = {
         "product_title": UNKNOWN_TITLE,
         "product_features": [],
@@ -81,7 +86,7 @@ def clean_meta(
         "total_ratings": 0,
     }
     titled = map_columns(
-        fill_missing(first, defaults),
+        fill_missing(typed, defaults),
         ["product_title"],
         lambda title, _: shorten(strip(title), MAX_TITLE_LENGTH),
     )

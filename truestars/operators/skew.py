@@ -89,6 +89,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def flat_columns(df: DataFrame) -> list[str]:
+    """The columns that hold single values, whose hash deals out the rows of a key."""
+    return [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
+
+
 def _salt_count(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Column:
     # Equal numbers of different types hash differently, so both sides use the types of `rows`.
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on])
@@ -102,5 +107,5 @@ def _salt_count(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Column:
 def _with_salt(
     rows: DataFrame, on: Sequence[str], spread_by: Sequence[str] | None, hot: HotKeys
 ) -> DataFrame:
-    flat = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return rows.withColumn(_SALT, F.pmod(F.hash(*(spread_by or flat)), _salt_count(rows, on, hot)))
+    spread = F.hash(*(spread_by or flat_columns(rows)))
+    return rows.withColumn(_SALT, F.pmod(spread, _salt_count(rows, on, hot)))

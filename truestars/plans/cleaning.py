@@ -147,7 +147,7 @@ def upsert_product_meta(
     spark: SparkSession, folder: str, batches: int = 3, output: str | None = None
 ) -> DataFrame:
     """The product table after merging the feed of new, changed and deleted listings into it."""
-    table = ProductTable(spark, f"{output or new_folder(spark, 'listings')}/products")
-    table.start(inputs.meta(spark, folder))
+    path = f"{output or new_folder(spark, 'listings')}/products"
+    table = ProductTable(path, inputs.meta(spark, folder))
     table.merge_feed(read_table(spark, folder, "meta_updates"), batches)
     return table.read().drop("changed_at")

@@ -35,6 +35,10 @@ class MalformedLineError(ValueError):
     """A dump has a line that is neither blank nor a JSON object."""
 
 
+class ReusedPositionError(ValueError):
+    """New rows have positions that stored rows hold, so nobody can tell which came first."""
+
+
 @dataclass(frozen=True)
 class DumpSchema:
     """The declared fields of a dump: how each is typed, and what it is called afterwards.
@@ -165,16 +169,17 @@ class Dump:
         self._parsed = parsed.withColumn("_run", F.expr(f"_id div {_RUN_LINES}"))
         self._runs = stage(self._summarize_runs())
 
-    def rows(self) -> DataFrame:
+    def rows(self, after: int = 0) -> DataFrame:
         """The typed rows, with `file_name`, their `line_no` in it, and the schema's order column.
 
-        That numbers the rows from 1 without gaps: by file name, then by folder, then by line.
+        That numbers the rows without gaps, by file name, then by folder, then by line. It goes on
+        `after` the last number of an earlier load.
         """
         skipped = F.array_size(F.filter("_skipped", lambda line: line < F.col("_id")))
         position = F.col("_rows_before") + F.col("_id") - F.col("_first_id") - skipped + 1
         fields = self._parsed.drop(*_RUN, "_id").columns
         located = self._located(self._runs_across_files())
-        numbered = located.withColumn(self._schema.order_column, position)
+        numbered = located.withColumn(self._schema.order_column, position + after)
         return loaded(numbered.select(self._schema.order_column, "file_name", "line_no", *fields))
 
     def unreadable_lines(self) -> DataFrame:
@@ -247,6 +252,26 @@ def read_dump_pair(
     )
 
 
+def require_new_positions(stored: DataFrame, new: DataFrame, identity: Sequence[str]) -> None:
+    """Raise an error if a `new` review has the position of a stored one with another `identity`.
+
+    That happens to dumps that were each numbered from 1. Only the stored rows within the range of
+    the new positions are read, and there are none if the numbering went on.
+    """
+    first, last = new.agg(F.min(REVIEW_SEQ), F.max(REVIEW_SEQ)).first()
+    held, wanted = (
+        rows.select(REVIEW_SEQ, F.xxhash64(*identity).alias(name))
+        for rows, name in ((stored, "held"), (new, "wanted"))
+    )
+    both = held.where(F.col(REVIEW_SEQ).between(first, last)).join(wanted, REVIEW_SEQ)
+    reused = both.where("held != wanted").agg(F.min(REVIEW_SEQ)).first()[0]
+    if reused is not None:
+        raise ReusedPositionError(
+            f"another review is already stored at position {reused}; "
+            "load each dump after the one before, so that the numbering goes on"
+        )
+
+
 def fingerprint(spark: SparkSession, paths: Paths) -> str:
     """A text that changes when a file under `paths` is added, removed or rewritten."""
     identity = F.xxhash64("path", "length", "modificationTime")

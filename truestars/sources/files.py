@@ -33,6 +33,13 @@ def row_groups(spark: SparkSession, path: str) -> int:
         return reader.getRowGroups().size()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, so that it can be read as an empty table."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    return path
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose name then records that some step is done."""
     file_system, hadoop_path = resolve(spark, path)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as reviews arrive.
 
-Reviews can come over a year late, and a wrong clock can date one in the future, so no job here
-puts a watermark on the time of writing: every row counts, whenever it arrives.
+Reviews can come over a year late, and a wrong clock can date one in the future. So only the hourly
+counts, which must close for good, put a watermark on the time of writing, and they set late rows
+aside. In all other jobs every row counts, whenever it arrives.
 """

@@ -1,13 +1,12 @@
 """Alerts on bursts of unverified reviewers, and on labels that contradict a rating.
 
-Both jobs remember what they have seen in tables sorted by time instead of in Spark's state store.
-So no row is ever too late, and a batch reads only the periods that it touches.
+Both keep what they have seen in Spark's state store, without a watermark: no row is too late.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.columns import PRODUCT, REVIEW_SEQ, USER
+from truestars.columns import DELETED, PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.numbers import finite
 from truestars.functions.times import HOUR_MS
 from truestars.insights.sentiment import (
@@ -18,11 +17,8 @@ from truestars.insights.sentiment import (
     contradicts,
 )
 from truestars.operators.reviews import typed_reviews
-from truestars.sources.keyed_table import KeyedTable, sharing
-from truestars.sources.workspace import stage
-from truestars.streaming.job import PERIOD, StreamJob, append_batch, period_of, result_table
+from truestars.streaming.job import StreamJob, append_batch, read_appended, upsert_job
 
-_ALERT_KEY = [PRODUCT, "window_start"]
 _MISMATCH_SCHEMA = (
     f"{REVIEW_SEQ} long, label string, labeled_at timestamp, {PRODUCT} string, rating double"
 )
@@ -37,56 +33,30 @@ def burst_alerts(
 ) -> StreamJob:
     """Sliding windows in which most of a product's reviewers, and enough of them, are unverified.
 
-    One row is stored per product, step of time and user. The windows that a batch touches are
-    counted again from those, and an alert that has become untrue is deleted from the table.
+    A user passes the deduplication once per window as a reviewer, and once more as an unverified
+    one, so exact distinct counts become plain sums, and no state row holds a best-seller's users.
+    An alert that has become untrue is deleted from `<folder>/table`.
     """
-    spark, step, reach = reviews.sparkSession, step_hours * HOUR_MS, steps_per_window - 1
-    slot = F.floor(F.unix_millis("date_reviewed") / step)
-    rows = (
+    key, unverified = [PRODUCT, "window_start"], F.col("unverified_users")
+    length, step = f"{step_hours * steps_per_window} hours", f"{step_hours} hours"
+    window = F.window("date_reviewed", length, step)
+    roles = F.when(F.col("verified_purchases"), F.lit([False])).otherwise(F.lit([False, True]))
+    windows = (
         typed_reviews(reviews)
         .dropna(subset=[PRODUCT, USER, "date_reviewed"])
-        .withColumns({"slot": slot, PERIOD: period_of(slot * step)})
-        .withColumn("unverified", ~F.col("verified_purchases").eqNullSafe(True))
-    )
-    key = [PERIOD, PRODUCT, "slot", USER]
-
-    def merged(visits: DataFrame) -> DataFrame:
-        return visits.groupBy(key).agg(F.bool_or("unverified").alias("unverified"))
-
-    def slots(before: int, after: int) -> Column:
-        return F.explode(F.sequence(F.col("slot") - before, F.col("slot") + after))
-
-    def in_windows(visits: DataFrame) -> DataFrame:
-        opened = visits.withColumn("opening", slots(reach, 0))
-        return opened.withColumn("window_start", F.timestamp_millis(F.col("opening") * step))
-
-    presence = KeyedTable(spark, f"{folder}/presence", key, merged, sorted_by=PERIOD)
-    alerts = result_table(spark, folder, _ALERT_KEY)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        touched = presence.upsert(batch_id, merged(batch)).select(PRODUCT, "slot").distinct()
-        nearby = touched.withColumn("slot", slots(reach, reach))
-        nearby = nearby.withColumn(PERIOD, period_of(F.col("slot") * step))
-        visits = presence.read(batch_id, sharing([PRODUCT, "slot"], nearby, PERIOD))
-        windows = (
-            in_windows(visits)
-            .groupBy(*_ALERT_KEY, USER)
-            .agg(F.bool_or("unverified").alias("unverified"))
-            .groupBy(_ALERT_KEY)
-            .agg(F.count("*"), F.count_if("unverified"))
-            .toDF(*_ALERT_KEY, "user_count", "unverified_users")
+        .withColumn("as_unverified", F.explode(roles))
+        .select(PRODUCT, window["start"].alias("window_start"), USER, "as_unverified")
+        .dropDuplicates()
+        .groupBy(key)
+        .agg(
+            F.count_if(~F.col("as_unverified")).alias("user_count"),
+            F.count_if("as_unverified").alias("unverified_users"),
         )
-        unverified = F.col("unverified_users")
-        is_alert = (unverified >= min_unverified) & (unverified * 2 > F.col("user_count"))
-        changed = sharing(_ALERT_KEY, in_windows(touched))
-        alerts.replace(batch_id, changed(windows.where(is_alert)), changed)
-
-    return StreamJob(rows.select(*key, "unverified"), folder, store, read_burst_alerts)
-
-
-def read_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The current alerts in the folder of a `burst_alerts` job."""
-    return result_table(spark, folder, _ALERT_KEY).read()
+    )
+    # The unverified users only grow, so a window with too few of them has never been an alert.
+    candidates = windows.where(unverified >= min_unverified)
+    changes = candidates.withColumn(DELETED, unverified * 2 <= F.col("user_count"))
+    return upsert_job(changes, key, ["window_start"], folder)
 
 
 def label_mismatches(
@@ -94,54 +64,27 @@ def label_mismatches(
 ) -> StreamJob:
     """Append each label that contradicts its review's rating and was given soon after its arrival.
 
-    Either side may come first, by any length of time. Both are stored as candidates with the
-    batch in which they were first seen, and a mismatch is appended by the batch that completes it.
+    Either side may come first, by any length of time, and a repeated label counts once. Rows that
+    can never be part of a mismatch are left out before they reach the join's state.
     """
-    spark, reach = reviews.sparkSession, within_hours * HOUR_MS
-    rated = reviews.select(
-        REVIEW_SEQ, F.col("received_at").alias("at"), PRODUCT, F.col("rating").cast("double")
-    )
-    said = labels.select(
-        REVIEW_SEQ, F.col("labeled_at").alias("at"), clean_label("label").alias("label")
-    )
-    # Rows that can never be part of a mismatch are not stored.
-    rows = rated.where(finite("rating") != NEUTRAL_RATING).unionByName(
-        said.where(F.col("label").isin(POSITIVE, NEGATIVE)), allowMissingColumns=True
+    seq = F.col(REVIEW_SEQ).cast("long")
+    rated = reviews.select(seq, "received_at", PRODUCT, F.col("rating").cast("double"))
+    said = labels.select(seq, clean_label("label").alias("label"), "labeled_at")
+    decided = said.where(F.col("label").isin(POSITIVE, NEGATIVE)).dropDuplicates()
+    wait = F.unix_micros("labeled_at") - F.unix_micros("received_at")
+    mismatches = (
+        decided.join(rated.where(finite("rating") != NEUTRAL_RATING), REVIEW_SEQ)
+        .where(contradicts(F.col("label"), F.col("rating")))
+        .where(wait.between(0, within_hours * HOUR_MS * 1000))
+        .drop("received_at")
     )
-    at = F.unix_millis("at")
-    rows = rows.dropna(subset=[REVIEW_SEQ, "at"]).withColumn(PERIOD, period_of(at))
 
-    def first_seen(seen: DataFrame) -> DataFrame:
-        return seen.groupBy(rows.columns).agg(F.min("batch").alias("batch"))
-
-    path = f"{folder}/candidates"
-    candidates = KeyedTable(spark, path, rows.columns, first_seen, sorted_by=PERIOD)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        number = F.lit(batch_id).cast("long")
-        new = candidates.upsert(batch_id, first_seen(batch.withColumn("batch", number)))
-        periods = F.explode(F.sequence(period_of(at - reach), period_of(at + reach)))
-        scope = sharing([REVIEW_SEQ], new.withColumn(PERIOD, periods), PERIOD)
-        related = stage(candidates.read(batch_id, scope))
-        review, label = related.where(F.isnull("label")).alias("review"), related.alias("said")
-        wait = F.unix_micros("said.at") - F.unix_micros("review.at")
-        mismatches = review.join(label, REVIEW_SEQ).where(
-            contradicts(F.col("said.label"), F.col("review.rating"))
-            & wait.between(0, reach * 1000)
-            & (F.greatest("said.batch", "review.batch") == number)
-        )
-        found = mismatches.select(
-            F.col(REVIEW_SEQ).cast("long"),
-            "said.label",
-            F.col("said.at").alias("labeled_at"),
-            f"review.{PRODUCT}",
-            "review.rating",
-        )
+    def store(found: DataFrame, batch_id: int) -> None:
         append_batch(found, f"{folder}/table", batch_id)
 
-    return StreamJob(rows, folder, store, read_label_mismatches)
+    return StreamJob(mismatches, folder, store, read_label_mismatches)
 
 
 def read_label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """All mismatches so far in the folder of a `label_mismatches` job."""
-    return spark.read.schema(_MISMATCH_SCHEMA).parquet(f"{folder}/table").drop("batch_id")
+    return read_appended(spark, f"{folder}/table", _MISMATCH_SCHEMA)

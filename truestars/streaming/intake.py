@@ -10,10 +10,17 @@ from truestars.jobs.incremental import ScoreStore, read_scores
 from truestars.operators.dedup import keep_first
 from truestars.operators.reviews import TEXT_DIGEST, typed_reviews, with_dedup_key
 from truestars.rules import DEFAULT_RULES, ScoringRules
-from truestars.sources.dumps import REVIEW_DUMP, DumpSchema, loaded, parse_lines, unreadable
-from truestars.sources.keyed_table import KeyedTable
+from truestars.sources.dumps import (
+    REVIEW_DUMP,
+    DumpSchema,
+    loaded,
+    parse_lines,
+    require_new_positions,
+    unreadable,
+)
 from truestars.sources.tables import cached, read_back
-from truestars.streaming.job import StreamJob, append_batch
+from truestars.sources.upserts import BucketedTable
+from truestars.streaming.job import StreamJob, append_batch, read_result
 
 _DUPLICATE_KEY = [TEXT_DIGEST, USER]
 
@@ -47,22 +54,25 @@ def dedup_reviews(reviews: DataFrame, folder: str) -> StreamJob:
     """Keep, in `<folder>/table`, the first review of each user and text and its number of `copies`.
 
     Repeats must be recognized for ever, so the table itself is the memory: holding every text in
-    Spark's state store as well would double the storage for nothing.
+    Spark's state store as well would double the storage for nothing. Rows loaded from dumps are
+    refused if they reuse the positions of stored reviews.
     """
     keyed, _ = with_dedup_key(typed_reviews(reviews))
     copies = F.lit(1).cast("long").alias("copies")
     rows = keyed.select(REVIEW_SEQ, PRODUCT, USER, "review_text", copies, TEXT_DIGEST)
-    table = _survivor_table(reviews.sparkSession, folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, _survivors(batch))
+        table = BucketedTable(f"{folder}/table", batch, _DUPLICATE_KEY)
+        if "line_no" in reviews.columns:
+            require_new_positions(table.read(), batch, _DUPLICATE_KEY)
+        table.upsert(str(batch_id), _survivors(batch), _DUPLICATE_KEY, _survivors)
 
     return StreamJob(rows, folder, store, read_deduplicated_reviews)
 
 
 def read_deduplicated_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The current survivors in the folder of a `dedup_reviews` job."""
-    return _survivor_table(spark, folder).read().drop(TEXT_DIGEST)
+    return read_result(spark, folder).drop(TEXT_DIGEST)
 
 
 def product_scores(
@@ -83,7 +93,3 @@ def product_scores(
 
 def _survivors(candidates: DataFrame) -> DataFrame:
     return keep_first(candidates, REVIEW_SEQ, _DUPLICATE_KEY, copies=F.sum("copies"))
-
-
-def _survivor_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/table", _DUPLICATE_KEY, _survivors)

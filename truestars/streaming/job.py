@@ -1,21 +1,29 @@
-"""What all streaming jobs share: how they are started, and how they store their result."""
+"""What all streaming jobs share: how they are started and ended, and how they store results."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from truestars.functions.times import HOUR_MS
-from truestars.sources.keyed_table import KeyedTable
+from truestars.columns import DELETED
+from truestars.operators.skew import shuffle_partitions
+from truestars.session import session_settings
+from truestars.sources import files
 from truestars.sources.tables import write_partitions
+from truestars.sources.upserts import BucketedTable, read_upserted
 from truestars.sources.workspace import temporary_stages
 
-# Stored history is sorted by this column, so that a batch reads only the periods it touches.
-PERIOD = "period"
+_END_OF_INPUT = "end_of_input"
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# The first day of the year 20000 in epoch milliseconds, later than the time of any row.
+_END_OF_TIME = 568_971_820_800_000
+
+
+def read_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of a job that upserts into `<folder>/table`."""
+    return read_upserted(spark, f"{folder}/table")
 
 
 @dataclass(frozen=True)
@@ -23,15 +31,16 @@ class StreamJob:
     """A stream, what to do with each of its batches, and how to `read` what it has stored.
 
     `folder` must be storage that all executors share. Spark repeats an unfinished batch under
-    the same number after a stop, and `store` then replaces what it wrote for that number, so no
-    row is lost or doubled.
+    the same number after a stop, and `store` then leaves the same tables, so no row is lost or
+    doubled. `settings` hold for this stream alone.
     """
 
     stream: DataFrame
     folder: str
     store: Callable[[DataFrame, int], object]
-    read: Callable[[SparkSession, str], DataFrame]
+    read: Callable[[SparkSession, str], DataFrame] = read_result
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start or resume, with a trigger such as `processingTime="5 minutes"`.
@@ -41,48 +50,57 @@ class StreamJob:
         """
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, partitions or usual)
-        try:
+        count = {"spark.sql.shuffle.partitions": partitions or shuffle_partitions(self.stream)}
+        with session_settings(self.stream.sparkSession, {**count, **self.settings}):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            settings.set(_PARTITIONS, usual)
 
     def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
         self.start(partitions, availableNow=True).awaitTermination()
         return self.result()
 
+    def finish(self, partitions: int | None = None) -> DataFrame:
+        """Catch up and declare the input ended, which closes all that a watermark holds open."""
+        result = self.catch_up(partitions)
+        spark, signal = self.stream.sparkSession, f"{self.folder}/{_END_OF_INPUT}"
+        if not files.matching(spark, signal):
+            return result
+        spark.range(1, numPartitions=1).write.parquet(signal, mode="append")
+        # The signal moves the watermark only for the batch after its own, which has no rows.
+        with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+            return self.catch_up(partitions)
+
     def result(self) -> DataFrame:
         """What is stored so far."""
         return self.read(self.stream.sparkSession, self.folder)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_stages(batch.sparkSession):
+        # A stateful stream turns adaptive execution off, but storing a batch is ordinary work.
+        spark, adaptive = batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}
+        with session_settings(spark, adaptive), temporary_stages(spark):
             self.store(batch, batch_id)
 
 
-def period_of(millis: Column) -> Column:
-    """The number of the 30 days in which an epoch time lies."""
-    return F.floor(millis / (30 * 24 * HOUR_MS))
+def end_of_input(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """A stream that is empty until its job is told to `finish`, and then gives the end of time.
 
-
-def result_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
-    """The table in which the job that writes to `folder` keeps its current rows."""
-    return KeyedTable(spark, f"{folder}/table", keys)
+    Add it to the rows from which a watermark on `column` is taken.
+    """
+    signal = files.make_folder(spark, f"{folder}/{_END_OF_INPUT}")
+    end = F.timestamp_millis(F.col("id") + _END_OF_TIME)
+    return spark.readStream.schema("id long").parquet(signal).select(end.alias(column))
 
 
-def upsert_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
+def upsert_job(
+    aggregate: DataFrame, keys: Sequence[str], bucket_by: Sequence[str], folder: str
+) -> StreamJob:
     """Upsert the changed rows of a streaming aggregate into `<folder>/table` after each batch."""
-    table = result_table(aggregate.sparkSession, folder, keys)
-    return StreamJob(
-        aggregate,
-        folder,
-        lambda rows, batch_id: table.upsert(batch_id, rows),
-        lambda spark, stored: result_table(spark, stored, keys).read(),
-        "update",
-    )
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table = BucketedTable(f"{folder}/table", changed.drop(DELETED), bucket_by)
+        table.upsert(str(batch_id), changed, keys)
+
+    return StreamJob(aggregate, folder, store, output_mode="update")
 
 
 def append_batch(
@@ -92,3 +110,8 @@ def append_batch(
     write_partitions(
         rows.withColumn("batch_id", F.lit(batch_id)), path, [*partition_by, "batch_id"]
     )
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns `schema` of all batches that were appended at `path`."""
+    return spark.read.schema(schema).parquet(path).drop("batch_id")

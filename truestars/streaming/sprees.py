@@ -1,22 +1,21 @@
 """Sittings in which one account reviews several products in quick succession.
 
-Spark's session windows need a watermark and hold all of a user's rows in one task. Here reviews
-are summed per user, product and slot of time instead, and the sittings around a batch's rows
-are rebuilt from those sums. A row may then come arbitrarily late and still join two sittings.
+Spark's session windows need a watermark and hold all of a user's rows in one task. Here the stream
+sums reviews per user, product and slot of time instead, and the sittings of a batch's users are
+rebuilt from those sums. A row may then come arbitrarily late and still join two sittings.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, USER
 from truestars.operators.reviews import typed_reviews
 from truestars.operators.skew import balanced_join
-from truestars.sources.keyed_table import KeyedTable, sharing
+from truestars.sources.upserts import BucketedTable
 from truestars.sources.workspace import stage
-from truestars.streaming.job import PERIOD, StreamJob, period_of, result_table
+from truestars.streaming.job import StreamJob
 
-_ACTIVITY_KEY = [USER, PERIOD, "slot", PRODUCT]
-_SPREE_KEY = [USER, "first_time"]
+_ACTIVITY_KEY = [USER, "slot", PRODUCT]
 
 
 def reviewer_sprees(
@@ -24,64 +23,27 @@ def reviewer_sprees(
 ) -> StreamJob:
     """Keep `<folder>/table` at one row per sitting with at least `min_products` products."""
     max_gap = max_gap_minutes * 60_000
-    rows = (
+    sums = (
         typed_reviews(reviews)
         .dropna(subset=[USER, PRODUCT, "date_reviewed"])
-        .select(
-            USER,
-            period_of(F.unix_millis("date_reviewed")).alias(PERIOD),
-            F.floor(F.unix_millis("date_reviewed") / max_gap).alias("slot"),
-            PRODUCT,
-            F.col("date_reviewed").alias("first_time"),
-            F.col("date_reviewed").alias("last_time"),
-            F.lit(1).alias("review_count"),
+        .withColumn("slot", F.floor(F.unix_millis("date_reviewed") / max_gap))
+        .groupBy(_ACTIVITY_KEY)
+        .agg(
+            F.min("date_reviewed").alias("first_time"),
+            F.max("date_reviewed").alias("last_time"),
+            F.count("*").alias("review_count"),
         )
     )
-    spark = reviews.sparkSession
-    activity = KeyedTable(spark, f"{folder}/activity", _ACTIVITY_KEY, _summed, sorted_by=PERIOD)
-    sprees = result_table(spark, folder, _SPREE_KEY)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        new = activity.upsert(batch_id, _summed(batch))
-        periods, nearby = _whole_sittings(activity, batch_id, new, max_gap)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        activity = BucketedTable(f"{folder}/activity", changed, [USER])
+        users = activity.upsert(str(batch_id), changed, _ACTIVITY_KEY).select(USER).distinct()
+        sittings = _sittings(stage(activity.matching(users)), max_gap)
+        sprees = sittings.where(F.col("product_count") >= min_products)
+        table = BucketedTable(f"{folder}/table", sprees, [USER])
+        table.update(str(batch_id), users, lambda _: sprees)
 
-        def begun_there(stored: DataFrame) -> DataFrame:
-            dated = stored.withColumn(PERIOD, period_of(F.unix_millis("first_time")))
-            return sharing([USER, PERIOD], periods)(dated).drop(PERIOD)
-
-        current = _sittings(nearby, max_gap).where(F.col("product_count") >= min_products)
-        sprees.replace(batch_id, current, begun_there)
-
-    return StreamJob(rows, folder, store, read_reviewer_sprees)
-
-
-def read_reviewer_sprees(spark: SparkSession, folder: str) -> DataFrame:
-    """The current sprees in the folder of a `reviewer_sprees` job."""
-    return result_table(spark, folder, _SPREE_KEY).read()
-
-
-def _whole_sittings(
-    activity: KeyedTable, version: int, new: DataFrame, max_gap: int
-) -> tuple[DataFrame, DataFrame]:
-    """The users' periods around the `new` rows out of which no sitting runs, and their activity.
-
-    Where a sitting does run on, ever longer stretches are added, so even years take few passes.
-    """
-
-    def reached(rows: DataFrame) -> DataFrame:
-        first, last = F.unix_millis("first_time") - max_gap, F.unix_millis("last_time") + max_gap
-        periods = F.explode(F.sequence(period_of(first), period_of(last)))
-        return rows.select(USER, periods.alias(PERIOD)).distinct()
-
-    wanted, stride = stage(reached(new)), 1
-    while True:
-        nearby = stage(activity.read(version, sharing([USER, PERIOD], wanted, PERIOD)))
-        missing = reached(nearby).join(wanted, [USER, PERIOD], "left_anti")
-        if missing.isEmpty():
-            return wanted, nearby
-        around = F.explode(F.sequence(F.col(PERIOD) - stride, F.col(PERIOD) + stride))
-        wanted = stage(wanted.unionByName(missing.withColumn(PERIOD, around)).distinct())
-        stride *= 2
+    return StreamJob(sums, folder, store, output_mode="update")
 
 
 def _span() -> list[Column]:
@@ -92,10 +54,6 @@ def _span() -> list[Column]:
     ]
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(_ACTIVITY_KEY).agg(*_span())
-
-
 def _sittings(activity: DataFrame, max_gap: int) -> DataFrame:
     """A slot is as long as the gap, so sittings can only part between slots.
 

@@ -1,17 +1,15 @@
 """Running totals per brand and per product and day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import BRAND, PRODUCT
 from truestars.functions.times import HOUR_MS, utc_day
 from truestars.operators.brands import UNKNOWN_BRAND
 from truestars.operators.reviews import typed_reviews
-from truestars.sources.keyed_table import KeyedTable, sharing
+from truestars.sources.upserts import BucketedTable
 from truestars.sources.workspace import stage
-from truestars.streaming.job import StreamJob, result_table, upsert_job
-
-_DAY_KEY = [PRODUCT, "review_day"]
+from truestars.streaming.job import StreamJob, upsert_job
 
 
 def daily_review_counts(reviews: DataFrame, folder: str, late_after_hours: int = 168) -> StreamJob:
@@ -27,52 +25,34 @@ def daily_review_counts(reviews: DataFrame, folder: str, late_after_hours: int =
             F.avg("user_rating").alias("avg_rating"),
         )
     )
-    return upsert_job(days, _DAY_KEY, folder)
-
-
-def read_daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The current counts in the folder of a `daily_review_counts` job."""
-    return result_table(spark, folder, _DAY_KEY).read()
+    return upsert_job(days, [PRODUCT, "review_day"], ["review_day"], folder)
 
 
 def brand_totals(reviews: DataFrame, brands: DataFrame, folder: str) -> StreamJob:
     """Per brand: its rows, verified share, mean rating and latest arrival.
 
-    `brands` is static, with one row per product. Each batch is summed per product before the
-    brand is looked up, so a best-seller reaches the join as a single row.
+    `brands` is static, with one row per product. The state is one row of sums per product, so a
+    best-seller reaches the join as a single row, and a restart with newer brands regroups them all.
     """
     brands = stage(brands.select(PRODUCT, BRAND))
-    rows = typed_reviews(reviews).select(
-        PRODUCT,
-        F.lit(1).alias("review_count"),
-        F.col("verified_purchases").eqNullSafe(True).cast("int").alias("verified"),
-        F.col("user_rating").isNotNull().cast("int").alias("rated"),
-        F.col("user_rating").alias("stars"),
-        F.col("received_at").alias("last_received_at"),
+    products = typed_reviews(reviews).groupBy(PRODUCT)
+    sums = products.agg(
+        F.count("*").alias("reviews"),
+        F.count_if("verified_purchases").alias("verified"),
+        F.count("user_rating").alias("rated"),
+        F.sum("user_rating").alias("stars"),
+        F.max("received_at").alias("received_at"),
     )
 
-    def summed(parts: DataFrame, key: str = BRAND) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("review_count", "verified", "rated", "stars")]
-        return parts.groupBy(key).agg(*sums, F.max("last_received_at").alias("last_received_at"))
-
-    running = KeyedTable(reviews.sparkSession, f"{folder}/sums", [BRAND], summed)
-    table = result_table(reviews.sparkSession, folder, [BRAND])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        branded = summed(batch, PRODUCT).join(brands, PRODUCT, "left")
-        added = running.upsert(batch_id, summed(branded.fillna({BRAND: UNKNOWN_BRAND})))
-        changed = running.read(batch_id, sharing([BRAND], added)).select(
-            BRAND,
-            "review_count",
-            (F.col("verified") / F.col("review_count")).alias("verified_ratio"),
-            F.try_divide("stars", "rated").alias("avg_rating"),
-            "last_received_at",
+    def store(so_far: DataFrame, batch_id: int) -> None:
+        branded = stage(so_far).join(brands, PRODUCT, "left").fillna({BRAND: UNKNOWN_BRAND})
+        totals = branded.groupBy(BRAND).agg(
+            F.sum("reviews").alias("review_count"),
+            (F.sum("verified") / F.sum("reviews")).alias("verified_ratio"),
+            F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
+            F.max("received_at").alias("last_received_at"),
         )
-        table.upsert(batch_id, changed)
-
-    return StreamJob(rows, folder, store, read_brand_totals)
-
+        table = BucketedTable(f"{folder}/table", totals, [BRAND])
+        table.synchronize(str(batch_id), totals, [BRAND])
 
-def read_brand_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The current totals in the folder of a `brand_totals` job."""
-    return result_table(spark, folder, [BRAND]).read()
+    return StreamJob(sums, folder, store, output_mode="complete")
