@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 # Sums taken in another order differ in their last bits, far below this many decimals.
 _STABLE_DECIMALS = 9
@@ -22,7 +22,7 @@ def parse_decimal(text: Column) -> Column:
 
     A plain cast would also accept Java's spellings, such as `12d`, `0x1p3` and `Infinity`.
     """
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL), finite(text.try_cast("double")))
 
 
 def to_number(value: Column, data_type: DataType) -> Column:

@@ -9,9 +9,10 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The same set for use inside a character class. Listing its members would match far more slowly.
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
-_NOT_PLAIN = rf"[^\p{{Alnum}}{WHITE_SPACE_CLASS}]+"
+NOT_PLAIN = rf"[^\p{{Alnum}}{WHITE_SPACE_CLASS}]+"
 _WORD = r"[\p{L}\p{N}]+"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+CASED_RUNS = f"[{_CASED}]+|[^{_CASED}]+"
 
 
 def strip(text: Column | str) -> Column:
@@ -36,13 +37,13 @@ def title_case(text: Column) -> Column:
         simple = F.concat(F.upper(F.substring(run, 1, 1)), F.substr(F.lower(run), F.lit(2)))
         return F.when(F.ascii(run) < 128, simple).otherwise(F.initcap(run))
 
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    runs = F.regexp_extract_all(text, F.lit(CASED_RUNS), 0)
     return F.array_join(F.transform(runs, capitalized), "")
 
 
 def remove_special_chars(text: Column | str) -> Column:
     """Keep only ASCII letters, ASCII digits and white space; NULL becomes the empty string."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), _NOT_PLAIN, "")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), NOT_PLAIN, "")
 
 
 def words(text: Column | str) -> Column:

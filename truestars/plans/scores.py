@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from truestars.analyst.sensitivity import brand_sensitivity
 from truestars.columns import BRAND, PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.times import utc_day
 from truestars.insights import scenarios
@@ -197,6 +198,13 @@ def dedup_key_impact(
     )
 
 
+def score_sensitivity_in_sql(
+    spark: SparkSession, folder: str, as_of: datetime = inputs.DEFAULT_AS_OF
+) -> DataFrame:
+    """How each brand's scores change if one threshold is halved or doubled, asked in SQL."""
+    return brand_sensitivity(inputs.scored(spark, folder, as_of, BRAND))
+
+
 def refresh_scores_incrementally(
     spark: SparkSession,
     folder: str,
