@@ -13,8 +13,9 @@ from truestars.operators.quantiles import group_medians
 from truestars.operators.reviews import kept_reviews, typed_reviews
 from truestars.operators.scoring import GAINS, PENALTIES, SCORE_COLUMNS, confidence_breakdown
 from truestars.operators.skew import balanced_join
+from truestars.operators.skyline import skyline
 from truestars.rules import DEFAULT_RULES, ScoringRules
-from truestars.sources.workspace import materialize
+from truestars.sources.workspace import materialize, stage
 
 UNKNOWN_CATEGORY = "Unknown"
 ANY = "*"
@@ -220,3 +221,17 @@ def most_reliable(scored: DataFrame, per_category: int = 10) -> DataFrame:
     higher = sum_or_zero(F.when(F.col("rating") > settled("avg_rating"), F.col("count")))
     rank = F.when(F.col("avg_rating").isNotNull(), higher + 1)
     return compared.groupBy(*leaders.columns).agg(rank.alias("rating_rank"))
+
+
+def best_value(scored: DataFrame) -> DataFrame:
+    """Each category's products that no other beats on price, mean rating and reliability at once.
+
+    Only those with a price above 0 and a rating are compared, and `compared_count` counts them.
+    """
+    price = F.col("product_price")
+    shown = [PRODUCT, CATEGORY, "product_title", "product_price", "avg_rating", "reliability_score"]
+    compared = _categorized(scored).where((price > 0) & F.isnotnull("avg_rating")).select(shown)
+    merits = [-price, settled("avg_rating"), settled("reliability_score")]
+    counts = compared.groupBy(CATEGORY).agg(F.count("*").alias("compared_count"))
+    counted = balanced_join(compared, counts, [CATEGORY], spread_by=[PRODUCT])
+    return skyline(stage(counted), [CATEGORY], merits).select(*shown, "compared_count")
