@@ -20,7 +20,6 @@ from truestars.operators.stages import (
     score_product_tables,
 )
 from truestars.rules import DEFAULT_RULES, ScoringRules
-from truestars.session import side_by_side
 from truestars.sources import files
 from truestars.sources.dumps import Paths, fingerprint, read_dump_pair
 from truestars.sources.tables import is_complete, write_table
@@ -65,19 +64,17 @@ def clean_dumps(
     A malformed line, or an input without product keys, stops the job before anything is
     overwritten. Files count in the order of their names.
     """
-    origin = [fingerprint(spark, review_paths), fingerprint(spark, meta_paths)]
-    origin += [page_size, rules.vote_cap_quantile, sorted(aliases.items())]
-    origin_mark = f"{cleaned_path}/{_ORIGIN}{hashlib.sha256(repr(origin).encode()).hexdigest()}"
+    inputs = [fingerprint(spark, review_paths), fingerprint(spark, meta_paths)]
+    inputs += [page_size, rules.vote_cap_quantile, sorted(aliases.items())]
+    origin = hashlib.sha256(repr(inputs).encode()).hexdigest()
+    origin_mark = f"{cleaned_path}/{_ORIGIN}{origin}"
     if is_complete(spark, pages_path(cleaned_path)) and files.is_file(spark, origin_mark):
         log.info("Resuming from the cleaned table in %s", cleaned_path)
         return
     with temporary_stages(spark):
         reviews, meta = read_dump_pair(spark, review_paths, meta_paths)
         tables = clean_product_tables(reviews, meta, page_size, rules, aliases)
-        # In this order, an earlier run's mark is gone before its pages are touched.
-        write_table(tables.products, cleaned_path)
-        write_table(tables.pages, pages_path(cleaned_path))
-    files.touch(spark, origin_mark)
+        _write_pair(tables, cleaned_path, origin)
 
 
 def score_cleaned_table(
@@ -95,20 +92,28 @@ def score_cleaned_table(
     if PAGE in cleaned.columns:
         tables = ProductTables.from_pages(cleaned)
     elif "review_text" not in cleaned.columns and files.matching(spark, pages_path(cleaned_path)):
-        if not files.matching(spark, f"{cleaned_path}/{_ORIGIN}*"):
-            raise FileNotFoundError(f"the job that writes {cleaned_path} has not finished")
-        tables = ProductTables(cleaned, spark.read.parquet(pages_path(cleaned_path)))
+        tables = read_pair(spark, cleaned_path)
     else:
         return write_table(score_nested_products(cleaned, as_of, rules), scored_path)
     scored = score_product_tables(tables, as_of, rules)
-    products, _ = side_by_side(
-        spark,
-        lambda: write_table(scored.products, scored_path),
-        lambda: write_table(scored.pages, pages_path(scored_path)),
-    )
-    return products
+    return _write_pair(scored, scored_path, "scores")
+
+
+def read_pair(spark: SparkSession, table_path: str) -> ProductTables:
+    """A cleaned or scored table and its review pages, if one run has written both to the end."""
+    if not files.matching(spark, f"{table_path}/{_ORIGIN}*"):
+        raise FileNotFoundError(f"the job that writes {table_path} has not finished")
+    return ProductTables(spark.read.parquet(table_path), spark.read.parquet(pages_path(table_path)))
 
 
 def pages_path(table_path: str) -> str:
     """Where the reviews of the product table at `table_path` lie."""
     return f"{table_path.rstrip('/')}_reviews"
+
+
+def _write_pair(tables: ProductTables, table_path: str, origin: str) -> DataFrame:
+    # In this order, an earlier run's mark is gone before its pages are touched.
+    products = write_table(tables.products, table_path)
+    write_table(tables.pages, pages_path(table_path))
+    files.touch(products.sparkSession, f"{table_path}/{_ORIGIN}{origin}")
+    return products
