@@ -11,16 +11,26 @@ from datetime import UTC, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from truestars.columns import BRAND, MissingColumnsError
-from truestars.jobs import batch, categories, incremental, intake, publishing
+from truestars.analyst.functions import register_functions, register_score_table
+from truestars.columns import BRAND, PRODUCT, MissingColumnsError
+from truestars.jobs import (
+    batch,
+    categories,
+    deliveries,
+    incremental,
+    intake,
+    publishing,
+    reconciliation,
+)
 from truestars.operators.listings import clean_meta, listed_products
 from truestars.plans.index import named_queries
 from truestars.session import build_session
-from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, MalformedLineError
+from truestars.sources.dumps import META_DUMP, REVIEW_DUMP, MalformedLineError, ReusedPositionError
 from truestars.sources.tables import write_table
 from truestars.sources.workspace import temporary_stages
-from truestars.streaming import alerts, sprees, totals
+from truestars.streaming import alerts, drift, hourly, sprees, totals
 from truestars.streaming import intake as stream_intake
+from truestars.streaming.job import read_result
 
 _DUMPS = {"reviews": REVIEW_DUMP, "meta": META_DUMP}
 
@@ -30,6 +40,8 @@ _PLAIN_STREAMS = {
     "daily-counts": totals.daily_review_counts,
     "burst-alerts": alerts.burst_alerts,
     "sprees": sprees.reviewer_sprees,
+    "hourly-intake": hourly.hourly_intake,
+    "rating-alarms": drift.rating_alarms,
 }
 # Those with a second input, and the option that names it.
 _SECOND_INPUTS = {"scores": "meta", "brand-totals": "meta", "label-mismatches": "labels"}
@@ -37,13 +49,22 @@ _SECOND_INPUTS = {"scores": "meta", "brand-totals": "meta", "label-mismatches":
 _READERS = {
     "load": stream_intake.read_loaded_reviews,
     "dedup": stream_intake.read_deduplicated_reviews,
-    "daily-counts": totals.read_daily_review_counts,
-    "burst-alerts": alerts.read_burst_alerts,
-    "sprees": sprees.read_reviewer_sprees,
+    "daily-counts": read_result,
+    "burst-alerts": read_result,
+    "sprees": read_result,
     "scores": incremental.read_scores,
-    "brand-totals": totals.read_brand_totals,
+    "brand-totals": read_result,
     "label-mismatches": alerts.read_label_mismatches,
+    "hourly-intake": hourly.read_hourly_intake,
+    "rating-alarms": drift.read_rating_alarms,
 }
+_INPUT_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    MalformedLineError,
+    MissingColumnsError,
+    ReusedPositionError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -64,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_stages(spark):
             args.run(spark, args)
-    except (AnalysisException, FileNotFoundError, MalformedLineError, MissingColumnsError) as error:
+    except _INPUT_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -94,7 +115,7 @@ def _score_categories(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load dumps into OUTPUT/table, with unreadable lines in OUTPUT/quarantine."""
     schema = intake.complete_schema(_DUMPS[args.kind], args.image_objects)
-    intake.load_dump(spark, args.input, schema, args.output)
+    intake.load_dump(spark, args.input, schema, args.output, args.after)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -116,6 +137,37 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         print(f"{args.name} has been applied before")
 
 
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Load one delivery of dumps after the earlier ones in OUTPUT, and refresh its scores."""
+    deliveries.refresh_from_dumps(
+        spark,
+        args.reviews,
+        args.meta,
+        args.output,
+        _as_of(args),
+        args.name,
+        image_objects=args.image_objects,
+    )
+
+
+def _diff(spark: SparkSession, args: Namespace) -> None:
+    """Compare two Parquet loads into OUTPUT/changes and OUTPUT/excess_rows."""
+    reconciliation.diff_loads(spark, args.old, args.new, args.key, args.fields, args.output)
+
+
+def _attributes(spark: SparkSession, args: Namespace) -> None:
+    """Flatten the free-form fields of a loaded table into OUTPUT/attributes."""
+    intake.write_attributes(spark.read.parquet(args.input), ["file_name", "line_no"], args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a query that may call the cleaning and scoring functions, and write OUTPUT/result."""
+    register_functions(spark)
+    if args.scored:
+        register_score_table(spark.read.parquet(args.scored))
+    write_table(spark.sql(args.statement), f"{args.output}/result")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
 
@@ -137,8 +189,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = stream_intake.load_reviews(stream, args.output, schema)
     else:
         job = _PLAIN_STREAMS[args.job](stream, args.output)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(**trigger).awaitTermination()
+    if args.finish:
+        job.finish()
+    else:
+        trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+        job.start(**trigger).awaitTermination()
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -192,6 +247,25 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, timed=False)
     load.add_argument("kind", choices=_DUMPS)
     load.add_argument("--input", nargs="+", required=True, help="files or folders")
+    load.add_argument("--after", nargs="+", default=(), help="number on after these loaded tables")
+
+    deliver = command("deliver", _deliver)
+    deliver.add_argument("--reviews", nargs="*", default=(), help="the new review files or folders")
+    deliver.add_argument("--meta", nargs="*", default=(), help="the new metadata files or folders")
+    deliver.add_argument("--name", help="a name that only this delivery has")
+
+    diff = command("diff", _diff, timed=False)
+    diff.add_argument("--old", required=True, help="the earlier Parquet table")
+    diff.add_argument("--new", required=True, help="the later Parquet table")
+    diff.add_argument("--key", nargs="+", default=[PRODUCT], help="the columns to report by")
+    diff.add_argument("--fields", nargs="+", help="the columns to compare; by default all shared")
+
+    attributes = command("attributes", _attributes, timed=False)
+    attributes.add_argument("--input", required=True, help="a table from load, ingest or deliver")
+
+    sql = command("sql", _sql, timed=False)
+    sql.add_argument("statement", help="Spark SQL, which reads tables as parquet.`PATH`")
+    sql.add_argument("--scored", help="a scored table, to be rescored by scored_products(...)")
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("--delivery", required=True, help="the Parquet table of new reviews")
@@ -204,9 +278,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--meta", help="the Parquet table of listings")
     stream.add_argument("--labels", help="the folder in which sentiment labels arrive")
     stream.add_argument("--files-per-batch", type=int, default=1000)
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    ending.add_argument("--finish", action="store_true", help="close all open hours and days")
 
-    for loader in (load, ingest, stream):
+    for loader in (load, ingest, deliver, stream):
         hint = "when loading, carry image entries that are objects, as JSON text"
         loader.add_argument("--image-objects", action="store_true", help=hint)
 

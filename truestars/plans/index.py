@@ -11,13 +11,16 @@ from truestars.plans import (
     content,
     dashboard,
     estimates,
+    listings,
     models,
     network,
     reshaping,
     scores,
 )
 
-_MODULES = (scores, cleaning, reshaping, dashboard, content, behaviour, network, estimates, models)
+_MODULES = (
+    scores, cleaning, listings, reshaping, dashboard, content, behaviour, network, estimates, models
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
