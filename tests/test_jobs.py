@@ -128,6 +128,17 @@ def test_the_main_job_resumes_only_from_the_same_inputs(spark, tmp_path, monkeyp
     assert run() == [("B", ("changed",), ('{"url":"a"}',))]
 
 
+def test_scored_tables_of_different_runs_are_not_read_as_a_pair(spark, tmp_path, monkeypatch):
+    dump, out = write_lines(tmp_path / "lines.jsonl", [line("A")]), tmp_path / "out"
+    batch.score_dumps(spark, dump, dump, str(out), AS_OF)
+    assert batch.read_pair(spark, f"{out}/scored").pages.count() == 1
+    monkeypatch.setattr(batch.files, "touch", stop)
+    with pytest.raises(Stop):
+        batch.score_cleaned_table(spark, f"{out}/cleaned", f"{out}/scored", AS_OF)
+    with pytest.raises(FileNotFoundError, match="has not finished"):
+        batch.read_pair(spark, f"{out}/scored")
+
+
 @pytest.mark.parametrize(
     "lines, message",
     [

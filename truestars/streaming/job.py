@@ -113,5 +113,5 @@ def append_batch(
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The columns `schema` of all batches that were appended at `path`."""
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
+    """The columns `schema` of all batches that were appended at `path`, if any were."""
+    return spark.read.schema(schema).parquet(*files.matching(spark, path)).drop("batch_id")
