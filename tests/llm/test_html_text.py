@@ -4,6 +4,7 @@ import html
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tests.builders import evaluate
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import prose
+from truestars.llm import html_text
 from truestars.llm.html_text import cluster_threshold, extract_article, gaussian_smooth, main_text
 from truestars.llm.queries import page_main_text
 from truestars.sources.tables import read_table
@@ -133,6 +135,67 @@ def test_a_section_about_comments_belongs_to_the_article():
     assert extract_article(page) == f"{ARTICLE} Comments {BLURB}"
 
 
+A, B = prose(40, 45), prose(41, 35)
+TWO = f"<p>{A}</p><p>{B}</p>"
+ADVERT = '<div><a href="/"><img></a><span><b>Buy</b> <i>now</i></span><span><b>9</b>.99</span></div>'
+
+MISLEADING_PAGES = {
+    f'<main>{HEADLINE}<div class="elementor-widget">{TWO}</div></main>': f"Title {A} {B}",
+    f'{MENU}<main><div class="elementor-widget">{TWO}</div></main><p>{NOTICE}': f"{A} {B}",
+    f'<div class="widget Blog"><h3>Title</h3><div>{TWO}</div></div><div>{NOTICE}</div>': (
+        f"Title {A} {B}"
+    ),
+    f'{HEADLINE}<div class="sidebar">{TWO}</div>': f"Title {A} {B}",
+    f'{HEADLINE}<article class="recipe cookie-recipe">{TWO}</article>{NOTICE}': f"Title {A} {B}",
+    f'<article>{HEADLINE}{PARAGRAPHS}<section id="related-work"><h2>Others</h2><p>{A}</section>'
+    f'<section id="social-history"><p>{B}</section></article>': f"{ARTICLE} Others {A} {B}",
+    f'<article>{TWO}<p>At <span class="share-price">41</span> <i class=ad>or</i> so.</article>': (
+        f"{A} {B} At 41 or so."
+    ),
+    f"<article><header><span>News</span>{HEADLINE}<p>{BLURB}</p></header><section>"
+    f"<header><h2>Part</h2></header>{TWO}</section></article>": f"News Title {BLURB} Part {A} {B}",
+    f'<article>{TWO}<ul><li>See <a href="/">the full annual report</a></ul></article>': (
+        f"{A} {B} See the full annual report"
+    ),
+    f"<article>{HEADLINE}<p>{A}</p>{ADVERT}<p>{B}</p><div>{REMARKS}</div>": f"Title {A} {B}",
+    f"<main><section>{HEADLINE}{TWO}</section><section>{REMARKS}</section>": f"Title {A} {B}",
+    f"<div class=a>{HEADLINE}<p>{BLURB}</div><div class=b>{TWO}</div>": f"Title {BLURB} {A} {B}",
+    f"<article><p>{A}</p></article><div><p>{ESSAYS[0]}</p></div>": A,
+    f"<div class=post><header>{HEADLINE}</header><div>{TWO}</div></div>": f"Title {A} {B}",
+    f"<article><p>{A}</p><div><figure><img><figcaption>A small cat</figure></div><p>{B}": (
+        f"{A} A small cat {B}"
+    ),
+    f"<article>{HEADLINE}</article><div class=ad>{NOTICE}</div>": "Title",
+    f"<nav>{MENU}</nav><div class=ad>{NOTICE}</div><footer>{BLURB}</footer>": "",
+    f"<article>{TWO}<div><table>{'<tr><td>1<td>kg' * 9}</table></div><span class=ad>{BLURB}</span>"
+    f"<div><pre>{'<span class=comment>#</span> ' * 30}</pre></div></article>": (
+        " ".join([A, B, *["1 kg"] * 9, *"#" * 30])
+    ),
+}
+
+
+@pytest.mark.parametrize("page", MISLEADING_PAGES, ids=range(len(MISLEADING_PAGES)))
+def test_names_cost_an_article_nothing_and_their_absence_saves_no_advert(page):
+    assert extract_article(page) == MISLEADING_PAGES[page]
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("name", ["", "comments"])
+@pytest.mark.parametrize("count", [0, 1, 3, 200])
+def test_more_comments_never_change_the_article(heading, name, count):
+    posts = each("<div><b>someone</b><p>{}</p></div>", [prose(n, 900) for n in range(count)])
+    page = f'<div class="layout sidebar-left"><article><{heading}>Title</{heading}>{TWO}</article>'
+    assert extract_article(f'{page}</div><div class="{name}">{posts}</div>') == f"Title {A} {B}"
+
+
+def test_the_smoothing_and_the_threshold_decide_what_stays(monkeypatch):
+    page = f"<article>{HEADLINE}{TWO}<div class=n>Note.</div>{TWO}{ADVERT}{TWO}</article>"
+    assert extract_article(page) == f"Title {A} {B} Note. {A} {B} {A} {B}"
+    assert "Note." not in extract_article(page, smoothing=0)
+    monkeypatch.setattr(html_text, "cluster_threshold", lambda _: 0)
+    assert "Buy now" in extract_article(page)
+
+
 def test_odd_pages(spark):
     pages = {
         None: "",
@@ -168,11 +231,18 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
     np.testing.assert_allclose(gaussian_smooth(np.full(2, 7.0), 1.0), 7.0)
 
 
-def test_sample_pages_give_exactly_their_article(spark, sample_tables):
-    def article(page):
-        inside = re.search(r"(?s)<article>(.*)</article>", page)[1]
-        return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", inside)).split())
+def article(page):
+    inside = re.search(r"(?s)<article>(.*)</article>", page)[1]
+    return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", inside)).split())
+
 
+def test_sample_pages_need_neither_semantic_tags_nor_names(tables_of_two_sizes):
+    for page in pq.read_table(f"{tables_of_two_sizes}/pages.parquet")["html"].to_pylist():
+        plain = re.sub(r"<(/?)(?:article|div|footer|nav)\b[^>]*>", r"<\1div>", page)
+        assert extract_article(plain) == extract_article(page) == article(page)
+
+
+def test_sample_pages_give_exactly_their_article(spark, sample_tables):
     pages = read_table(spark, sample_tables, "pages")
     texts = [(page_id, url, article(page)) for page_id, url, page in rows_of(pages)]
     assert_same_rows(page_main_text(spark, sample_tables), [(*row, len(row[2])) for row in texts])

@@ -4,11 +4,13 @@ A line ends wherever a block begins or ends, so minified pages have the same lin
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from truestars.llm.html_hints import CONTENT_NAME, FULL, markup_credit
+
 # Elements by the part they play in a page.
 CONTAINERS = frozenset(
     "article aside body center dialog div footer form header html main nav section td".split()
@@ -22,24 +24,11 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe label noscript object script select style svg template "
     "textarea title video".split()
 )
-_FURNITURE = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
-    "search".split()
-)
-# Words in class names and ids that authors commonly give to what is not the article.
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle adsense advert advertisement advertising adverts aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer disqus "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo recommended related replies reply respond share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Class names that describe a state or a topic, such as "has-sidebar" or "tag-social".
-_DESCRIPTIVE_NAME = re.compile(
-    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]|comments-(?:closed|open)|content-sidebar-)\S*"
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# These only divide one list, table or verse, which is weighed as a whole.
+_DIVIDERS = frozenset("br dd dt li tbody td tfoot th thead tr".split())
+# The markup within these is for show, and says nothing about their text.
+_EXHIBITS = ("code", "figure", "pre")
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A start tag ends these open elements, unless one of the second set lies between.
@@ -52,15 +41,14 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, _BLOCKS),
 }
-_ENDS_A_PARAGRAPH = ({"p"}, _BLOCKS)
-_IMPLIED_END_REACH = 32
 
 
 @dataclass(eq=False)
 class Element:
     """An element with the lines from `start` up to `stop`, and what it inherits from outside.
 
-    `furniture` is certain not to be the article. `suspect` only has a name that suggests so.
+    `form` is equal for containers that are nested and named alike. `credit` is what its own markup
+    earns it, and `marked` is the nearest element around it that earns less than the full credit.
     """
 
     tag: str
@@ -69,26 +57,34 @@ class Element:
     stop: int = 0
     container: "Element | None" = None
     article: "Element | None" = None
+    main: "Element | None" = None
+    marked: "Element | None" = None
+    form: int = 0
+    credit: float = FULL
     block: str = ""
     unseen: bool = False
     in_link: bool = False
-    in_code: bool = False
-    in_main: bool = False
-    furniture: bool = False
-    suspect: bool = False
+    in_exhibit: bool = False
+
+    def holds(self, line: int) -> bool:
+        """Whether the line of this number lies within the element."""
+        return self.start <= line < self.stop
 
 
 @dataclass
 class Line:
-    """Text without a block boundary, the tags since the text before, and where it stands."""
+    """Text without a block boundary, the tags since the text before, and where it stands.
+
+    `marked` is the nearest element with a lowered credit around all of its text.
+    """
 
     text: str
     link_chars: int
+    has_own_words: bool
     tags: int
     block: str
     container: Element
-    article: Element | None
-    in_main: bool
+    marked: Element | None
 
     @property
     def own_chars(self) -> int:
@@ -102,52 +98,47 @@ class Line:
 
 
 class Page(NamedTuple):
-    """A page's <title>, its lines that show text, and its furniture and suspect elements."""
+    """A page's <title>, its lines that show text, and its containers and marked elements."""
 
     title: str
     lines: list[Line]
+    containers: list[Element]
     marked: list[Element]
 
 
 def read_page(html: str) -> Page:
-    """Read a page in one pass, without building its tree."""
+    """Read a page in one pass."""
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    return Page(" ".join("".join(reader.title).split()), reader.lines, reader.marked)
+    return reader.page._replace(title=" ".join("".join(reader.title).split()))
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.title: list[str] = []
-        self.lines: list[Line] = []
-        self.marked: list[Element] = []
+        self.page = Page("", [], [], [])
         self._open = [Element("")]
-        self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = self._tags = 0
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self._forms: dict[tuple, int] = {}
+        self._pieces: list[tuple[str, Element]] = []
+        self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
             self._end_line()
         elif tag not in _VOID:
             self._close_implied(tag)
-            element = _child(self._open[-1], tag, {name: value or "" for name, value in attrs})
-            if _breaks_line(element):
+            if tag in _BLOCKS:
                 self._end_line()
-            if element.furniture or element.suspect:
-                self.marked.append(element)
-            element.start = len(self.lines)
-            self._open.append(element)
-            self._open_tags[tag] += 1
-        self._tags = 0 if tag == "body" else self._tags + (not self._open[-1].unseen)
+            self._enter(_child(self._open[-1], tag, {name: value or "" for name, value in attrs}))
+        self._count(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            self._tags += not self._open[-1].unseen
-            while self._close_innermost() != tag:
-                pass
+        if self._depths[tag]:
+            self._count(tag)
+            self._close_from(self._depths[tag][-1])
         elif tag in _BLOCKS or tag == "br":
             self._end_line()
 
@@ -155,9 +146,7 @@ class _LineReader(HTMLParser):
         if self._open[-1].tag == "title":
             self.title.append(data)
         elif not self._open[-1].unseen:
-            self._pieces.append(data)
-            if self._open[-1].in_link:
-                self._link_chars += len(" ".join(data.split()))
+            self._pieces.append((data, self._open[-1]))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as browsers do. The inherited method raises on unknown keywords."""
@@ -167,70 +156,107 @@ class _LineReader(HTMLParser):
         super().close()
         self._end_line()
         for element in self._open:
-            element.stop = len(self.lines)
+            element.stop = len(self.page.lines)
+
+    def _count(self, tag: str) -> None:
+        inner = self._open[-1]
+        is_free = inner.unseen or inner.in_exhibit or tag in _DIVIDERS
+        self._tags = 0 if tag == "body" else self._tags + (not is_free)
+
+    def _enter(self, element: Element) -> None:
+        element.start = len(self.page.lines)
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+        if element.credit < FULL:
+            self.page.marked.append(element)
+        if element.tag in CONTAINERS:
+            self.page.containers.append(element)
+            # The cells of a table belong to the text around it.
+            if element.tag != "td":
+                nesting = element.form, element.tag, element.classes
+                element.form = self._forms.setdefault(nesting, len(self._forms) + 1)
 
     def _close_implied(self, tag: str) -> None:
-        rules = [_ENDS_A_PARAGRAPH] * (tag in _BLOCKS) + [_IMPLIED_ENDS.get(tag)]
-        for ended, barriers in filter(None, rules):
-            for depth, element in enumerate(reversed(self._open[-_IMPLIED_END_REACH:]), 1):
-                if element.tag in ended:
-                    for _ in range(depth):
-                        self._close_innermost()
-                if element.tag in ended or element.tag in barriers:
-                    break
-
-    def _close_innermost(self) -> str:
-        if _breaks_line(self._open[-1]):
-            self._end_line()
-        element = self._open.pop()
-        element.stop = len(self.lines)
-        self._open_tags[element.tag] -= 1
-        return element.tag
+        if tag in _BLOCKS and self._open[-1].block == "p":
+            self._close_from(self._depths["p"][-1])
+        if tag in _IMPLIED_ENDS:
+            ended, barriers = _IMPLIED_ENDS[tag]
+            if (depth := self._innermost(ended)) and depth > self._innermost(barriers):
+                self._close_from(depth)
+
+    def _innermost(self, tags: frozenset[str]) -> int:
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            if self._open[-1].tag in _BLOCKS:
+                self._end_line()
+            element = self._open.pop()
+            element.stop = len(self.page.lines)
+            self._depths[element.tag].pop()
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            inner = self._open[-1]
-            place = inner.block, _container_of(inner), inner.article, inner.in_main
-            self.lines.append(Line(text, self._link_chars, self._tags, *place))
+        if shown := [(data, inside) for data, inside in self._pieces if data.strip()]:
+            inner, marks = self._open[-1], {_nearest_marked(inside) for _, inside in shown}
+            unlinked = "".join(data for data, inside in shown if not inside.in_link)
+            line = Line(
+                text=" ".join("".join(data for data, _ in self._pieces).split()),
+                link_chars=sum(len(" ".join(d.split())) for d, inside in shown if inside.in_link),
+                has_own_words=any(map(str.isalpha, unlinked)),
+                tags=self._tags,
+                block=inner.block,
+                container=_container_of(inner),
+                marked=marks.pop() if len(marks) == 1 else _nearest_marked_block(inner),
+            )
+            self.page.lines.append(line)
             self._tags = 0
         self._pieces.clear()
-        self._link_chars = 0
-
-
-def _breaks_line(element: Element) -> bool:
-    return element.tag in _BLOCKS or element.furniture or element.suspect
 
 
 def _container_of(element: Element) -> Element:
     return element if element.tag in CONTAINERS else element.container or element
 
 
+def _nearest_marked(element: Element) -> Element | None:
+    return element if element.credit < FULL else element.marked
+
+
+def _nearest_marked_block(element: Element) -> Element | None:
+    marked = _nearest_marked(element)
+    while marked and marked.tag not in _BLOCKS:
+        marked = marked.marked
+    return marked
+
+
 def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
-    role = attributes.get("role", "").lower()
-    is_body_text = attributes.get("itemprop") == "articleBody"
     element = Element(
         tag,
-        attributes.get("class", ""),
+        "" if tag == "section" else attributes.get("class", ""),
         container=_container_of(parent),
         article=parent.article,
+        main=parent.main,
+        marked=_nearest_marked(parent),
+        form=parent.form,
         block=tag if tag in _BLOCKS else parent.block,
         unseen=parent.unseen or tag in _UNSEEN or _is_hidden(tag, attributes),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
-        in_code=parent.in_code or tag in ("code", "pre"),
-        in_main=parent.in_main or is_body_text or "main" in (tag, role),
-        furniture=tag in _FURNITURE or role in _FURNITURE_ROLES,
-        # An article inside another is how HTML marks a reader's comment.
-        suspect=tag == "form" or (tag == "article" and parent.article is not None),
+        in_exhibit=parent.in_exhibit or tag in _EXHIBITS,
     )
-    if tag == "article" or (is_body_text and not parent.article):
+    if tag == "article" or (attributes.get("itemprop") == "articleBody" and not parent.article):
         element.article = element
-    if attributes and not (element.in_code or tag in HEADINGS or tag in ("body", "html", "main")):
-        naming = ("class", "id", "aria-label", "itemprop") if tag in CONTAINERS else ("class", "id")
-        names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in naming))
-        element.suspect |= any(w.lower() in _FURNITURE_NAMES for w in _NAME_WORD.findall(names))
+    if "main" in (tag, attributes.get("role")):
+        element.main = element
+    if not (parent.in_exhibit or tag in HEADINGS):
+        heads_content = tag == "header" and _is_in_content(element)
+        element.credit = markup_credit(tag, attributes, bool(parent.article), heads_content)
     return element
 
 
+def _is_in_content(element: Element) -> bool:
+    named = CONTENT_NAME.search(f"{element.classes} {element.container.classes}")
+    return bool(element.article or element.main or named) or element.container.tag == "section"
+
+
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     # A hidden body is one that a script shows once the page has loaded.
     if not attributes or tag in ("body", "html"):

@@ -1,37 +1,25 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Articles have much text to few tags; menus and the like have little. Each line's ratio is smoothed
-with a Gaussian, so that short lines borrow from their neighbours, and the threshold between two
-clusters of ratios says which lines are dense. The densest region is then widened to the ends of
-the elements that hold it, which keeps an article's short first and last lines. Where no <article>
-bounds the text, all other dense regions of <main> or of the headline's element are kept with it.
+Articles have much text to few tags; menus and adverts have little. Each line's ratio is smoothed
+with a Gaussian along the page's tags, so that a short paragraph borrows from its neighbours and a
+tag-heavy box does not. The ratios are then weighed by the credit that the layout gives their lines,
+and the threshold between two clusters of them says which lines are dense. The text is the regions
+of the dense lines: all lines in containers of the same form, which keeps short ones among them.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
 from truestars.llm.batches import text_function
-from truestars.llm.html_furniture import furniture_lines
-from truestars.llm.html_lines import CONTAINERS, PROSE, Element, Line, read_page
-
-SMOOTHING_LINES = 1.0
-
-# How much more text counts inside <article> or <main>, and in the region under the headline.
-_LANDMARK_WEIGHT = 8
-_HEADLINE_WEIGHT = 4
+from truestars.llm.html_hints import FULL, SET_APART
+from truestars.llm.html_layout import Layout
+from truestars.llm.html_lines import CONTAINERS, Line, read_page
 
-# Several paragraphs that are longer than this together are more than a lead or a notice.
-_LEAD_CHARS = 400
-_BYLINE_CHARS = 60
+SMOOTHING_TAGS = 2.0
 
-_WHOLE_PAGE = ("", "html", "body")
 
-
-def main_text(html: Column | str, smoothing: float = SMOOTHING_LINES) -> Column:
+def main_text(html: Column | str, smoothing: float = SMOOTHING_TAGS) -> Column:
     """The article of a whole page, without its menus, notices, adverts, forms and comments.
 
     Character references are decoded, white space becomes one space, and blocks are joined by one
@@ -45,27 +33,38 @@ def main_text(html: Column | str, smoothing: float = SMOOTHING_LINES) -> Column:
     return text_function(extract, "string")(html)
 
 
-def extract_article(html: str, smoothing: float = SMOOTHING_LINES) -> str:
+def extract_article(html: str, smoothing: float = SMOOTHING_TAGS) -> str:
     """The main text of one page."""
-    title, lines, marked = read_page(html)
-    furniture = furniture_lines(lines, marked)
-    headlines = _headlines(title, lines, furniture)
-    # Links and furniture add tags to a line, but no text.
-    text = np.array([line.own_chars for line in lines], float) * ~furniture
-    text[_in_landmarks(lines, headlines)] *= _LANDMARK_WEIGHT
-    if not text.any():
+    page = read_page(html)
+    lines = page.lines
+    if not any(line.own_chars for line in lines):
+        return ""
+    own, smoothed = ratio_levels(lines, smoothing)
+    layout = Layout(page, own >= cluster_threshold(own))
+    levels = _credited(own, smoothed, layout.credit)
+    if not levels.any():
         return ""
-    ratios = text / np.maximum([line.tags for line in lines], 1)
-    smoothed = gaussian_smooth(ratios, smoothing)
-    threshold = min(cluster_threshold(smoothed), smoothed[text > 0].max())
-    dense = (smoothed >= threshold) & (text > 0)
-    dense_alone = ratios >= threshold
-    core, region = _densest_region(lines, text * dense, dense_alone, headlines)
-    others = _other_regions(lines, core, dense_alone & (text > 0), furniture, headlines)
-    kept = [at for at in sorted({*region, *others}) if not (furniture[at] or _is_menu(lines, at))]
-    while len(kept) > 1 and _heads_a_menu(lines, kept[-1]):
-        kept.pop()
-    return " ".join(lines[at].text for at in kept)
+    dense = (levels >= cluster_threshold(levels)) & (levels > 0)
+    regions = list(zip((line.container.form for line in lines), layout.credit))
+    selected = {region for region, is_dense in zip(regions, dense) if is_dense}
+    kept = [region in selected and not _is_menu(lines, at) for at, region in enumerate(regions)]
+    _settle_headings(lines, kept, layout)
+    return " ".join(line.text for line, is_kept in zip(lines, kept) if is_kept)
+
+
+def ratio_levels(lines: list[Line], smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithm of each line's text-to-tag ratio, on its own and smoothed.
+
+    Lines without a tag between them, such as the items of a list, share one ratio. Without the
+    logarithm, one very long paragraph would be a cluster of its own.
+    """
+    chars, tags = np.array([(line.own_chars, line.tags) for line in lines]).T
+    tags[0] = max(tags[0], 1)
+    run, widths = np.cumsum(tags > 0) - 1, tags[tags > 0]
+    levels = np.log1p(np.bincount(run, chars) / widths)
+    along_tags = gaussian_smooth(np.repeat(levels, widths), smoothing)
+    smoothed = along_tags[np.cumsum(widths) - (widths + 1) // 2]
+    return levels[run] * (chars > 0), smoothed[run] * (chars > 0)
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -76,208 +75,47 @@ def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
     return np.convolve(values, kernel)[inside] / np.convolve(np.ones(len(values)), kernel)[inside]
 
 
-def cluster_threshold(ratios: np.ndarray) -> float:
-    """The boundary between two clusters of ratios, one of which is pinned at zero.
+def cluster_threshold(levels: np.ndarray) -> float:
+    """The boundary between two clusters of levels, one of which is pinned at zero.
 
-    The pin keeps a page that is all article from being cut in two. Logarithms are clustered, or
-    one very long paragraph would be a cluster of its own.
+    The pin keeps a page that is all article from being cut in two.
     """
-    levels = np.log1p(ratios)
     boundary = levels.max() / 2
     while (moved := levels[levels >= boundary].mean() / 2) < boundary:
         boundary = moved
-    return float(np.expm1(boundary))
-
-
-def _is_menu(lines: list[Line], at: int) -> bool:
-    """Whether a line is mostly links, other than a linked heading or a lone linked paragraph."""
-    line = lines[at]
-    if line.own_chars or line.is_heading:
-        return False
-    neighbours = [other for other in lines[max(at - 1, 0) : at + 2] if other is not line]
-    return line.block != "p" or any(n.block == "p" and not n.own_chars for n in neighbours)
-
-
-def _heads_a_menu(lines: list[Line], at: int) -> bool:
-    line = lines[at]
-    return line.is_heading and at + 1 < line.container.stop and _is_menu(lines, at + 1)
-
-
-def _headlines(title: str, lines: list[Line], furniture: np.ndarray) -> list[int]:
-    """The longest heading that makes up much of the page's title, or else every <h1>."""
-    headings = [at for at, line in enumerate(lines) if line.is_heading and not furniture[at]]
-    long_enough = (at for at in headings if 3 * len(lines[at].text) >= len(title))
-    if titled := [at for at in long_enough if lines[at].text in title]:
-        return [max(titled, key=lambda at: len(lines[at].text))]
-    return [at for at in headings if lines[at].block == "h1"]
-
-
-def _in_landmarks(lines: list[Line], headlines: list[int]) -> list[bool]:
-    """Which lines are in <main> or the headline's <article>; without a headline, the only one."""
-    articles = {line.article for line in lines} - {None}
-    if headlines or len(articles) > 1:
-        articles &= {line.article for at in headlines for line in lines[at : at + 2]}
-    return [line.in_main or line.article in articles for line in lines]
-
+    return float(boundary)
 
-def _densest_region(
-    lines: list[Line], dense_text: np.ndarray, dense_alone: np.ndarray, headlines: list[int]
-) -> tuple[int, range]:
-    """The longest line, and all lines, of the kind of container that holds the most dense text."""
-    kinds = defaultdict(list)
-    for at in np.flatnonzero(dense_text).tolist():
-        kinds[_kind(lines[at])].append(at)
-    solid = np.flatnonzero(dense_alone & (dense_text > 0))
-    following = np.searchsorted(solid, headlines, side="right")
-    openings = set(solid[following[following < len(solid)]].tolist())
-    headed = {lines[at].container for at in headlines}
 
-    def weight(members: list[int]) -> float:
-        text = dense_text[members].sum()
-        if openings.isdisjoint(members):
-            return text / _signed_posts(lines, members)
-        unmarked_article = _is_body_beside(lines, members, headed)
-        return text * _HEADLINE_WEIGHT * (_LANDMARK_WEIGHT if unmarked_article else 1)
-
-    members = max(kinds.values(), key=weight)
-    core = members[dense_text[members].argmax()]
-    boxes = [lines[at].container for at in [at for at in members if dense_alone[at]] or members]
-    # The element that holds the headline bounds the article, however its parts are named.
-    first, wrapper = boxes[0], boxes[0].container
-    if first in headed and not first.classes and first.tag != "section":
-        boxes = [first]
-    elif wrapper in headed and wrapper.tag not in _WHOLE_PAGE:
-        parts = (lines[at].container for at in solid if lines[at].block in PROSE)
-        boxes += [part for part in parts if part.container is wrapper]
-    start = min((box.article or box).start for box in boxes)
-    stop = max((box.article or box).stop for box in boxes)
-    if first.article:
-        return core, range(start, stop)
-    return core, _with_fitted_ends(lines, range(start, stop), members[0], dense_alone, headlines)
-
-
-def _other_regions(
-    lines: list[Line], core: int, solid: np.ndarray, furniture: np.ndarray, headlines: list[int]
-) -> list[int]:
-    """Every dense line of the article around `core`, with the short lines among and beside them."""
-    article = lines[core].article
-    if article and any(article.start <= at < article.stop for at in headlines):
-        return []
-    inside = _article_scope(lines, core, headlines) & ~_threads(lines, core) & ~furniture
-    inside &= [bool(line.article) == bool(article) for line in lines]
-    candidates = np.flatnonzero(inside).tolist()
-    dense_kinds = {_kind(lines[at])[1:] for at in candidates if solid[at]}
-    own = [
-        at
-        for at in candidates
-        if solid[at] or (lines[at].block in PROSE and _kind(lines[at])[1:] in dense_kinds)
-    ]
-    start = min([core, *own, *(at for at in headlines if inside[at])])
-    last = max([core, *(at for at in own if lines[at].own_chars and not lines[at].is_heading)])
-    while start > 0 and inside[start - 1] and lines[start - 1].is_heading:
-        start -= 1
-    above = [at for at in headlines if at == start - 1 and not article]
-    return above + [at for at in candidates if start <= at <= last]
-
-
-def _article_scope(lines: list[Line], core: int, headlines: list[int]) -> np.ndarray:
-    """Which lines share <main> or the headline's element with `core`, or are wrapped as it is."""
-    line = lines[core]
-    if line.in_main and not line.article:
-        return np.array([other.in_main for other in lines])
-    inside, around = np.zeros(len(lines), bool), _wrappers([line])
-    headline = max((at for at in headlines if at <= core), default=-1)
-    if headline >= 0 and not line.article:
-        holder = next(box for box in around if box.start <= headline)
-        if holder.tag not in _WHOLE_PAGE or holder is lines[headline].container:
-            inside[headline if holder.tag in _WHOLE_PAGE else holder.start : holder.stop] = True
-
-    # Sections and rows repeat. An unnamed element beside the headline's is rather a sidebar.
-    named = (box for box in around if box.classes or box.tag == "section" or box.start > headline)
-    repeating = {_family(box) for box in named if box.tag != "td"}
-    alike = _wrappers(other for other in lines if _kind(other)[1:] == _kind(line)[1:])
-    for box in _wrappers(lines):
-        if _family(box) in repeating and box not in around:
-            inside[box.start : box.stop] |= box.tag == "section" or box in alike
-    if section := next((box for box in around if box.tag == "section"), None):
-        inside[section.start : section.stop] |= not line.article
-    return inside
-
-
-def _threads(lines: list[Line], core: int) -> np.ndarray:
-    """Which lines are in posts: like siblings that open with a byline, other than `core`'s own."""
-    own = {_family(box) for box in _wrappers([lines[core]])}
-    headings = np.cumsum([0, *(line.is_heading for line in lines)])
-
-    def is_post(box: Element) -> bool:
-        first = lines[box.start]
-        signed = first.block in CONTAINERS and len(first.text) <= _BYLINE_CHARS
-        is_section = box.tag == "section" or headings[box.stop] > headings[box.start]
-        return signed and box.stop - box.start > 1 and not is_section and _family(box) not in own
-
-    posts = list(filter(is_post, _wrappers(lines)))
-    siblings = Counter(map(_family, posts))
-    in_thread = np.zeros(len(lines), bool)
-    for post in posts:
-        in_thread[post.start : post.stop] |= siblings[_family(post)] > 1
-    return in_thread
-
-
-def _wrappers(lines: Iterable[Line]) -> dict[Element, None]:
-    """The containers around these lines at any depth, each once and from the inside out."""
-    found = {}
-    for line in lines:
-        box = line.container
-        while box and box not in found:
-            found[box], box = None, box.container
-    return found
-
-
-def _family(box: Element) -> tuple:
-    """What like siblings share. Sections are alike whatever their names."""
-    return box.container, box.tag, "" if box.tag == "section" else box.classes
-
-
-def _signed_posts(lines: list[Line], members: list[int]) -> int:
-    """How many separate texts these lines are. A container that opens with a byline holds one."""
-    firsts = {lines[at].container.start for at in members if lines[at].block in PROSE}
-    bylines = (lines[at] for at in firsts if lines[at].block not in PROSE)
-    return max(sum(len(line.text) <= _BYLINE_CHARS for line in bylines), 1)
-
-
-def _is_body_beside(lines: list[Line], members: list[int], headed: set[Element]) -> bool:
-    """Whether these lines are a body of text in one of the elements that hold a headline."""
-    box = lines[members[0]].container
-    holders = [holder for holder in (box, box.container) if holder in headed]
-    is_long = len(members) > 1 and sum(lines[at].own_chars for at in members) > _LEAD_CHARS
-    return is_long and any(holder.tag not in _WHOLE_PAGE for holder in holders)
+def _credited(own: np.ndarray, smoothed: np.ndarray, credit: np.ndarray) -> np.ndarray:
+    """The levels to cluster. Only lines with full credit borrow from their neighbours.
 
+    No line counts as denser than the article at its densest, so long comments cannot outweigh it.
+    """
+    levels = np.where(credit == FULL, np.maximum(own, smoothed), own)
+    return np.minimum(levels, levels[credit > SET_APART].max(initial=0) or np.inf) * credit
 
-def _with_fitted_ends(
-    lines: list[Line], region: range, member: int, dense_alone: np.ndarray, headlines: list[int]
-) -> range:
-    """Where no <article> marks its ends, fit a region to the lines that are like `member`."""
-    box, kind = lines[member].container, _kind(lines[member])
-    start, stop = region.start, region.stop
-    while box.classes and start > 0 and _kind(lines[start - 1]) == kind:
-        start -= 1
-    while box.classes and stop < len(lines) and _kind(lines[stop]) == kind:
-        stop += 1
-    own = [
-        at
-        for at in range(start, stop)
-        if dense_alone[at] or lines[at].block in PROSE or _kind(lines[at])[:-1] == kind[:-1]
-    ]
-    start, stop = own[0], own[-1] + 1
 
-    # The headline and lead may stand before the text, in a wrapper that they share with it.
-    if box.container and not any(start <= at < stop for at in headlines):
-        earliest = start - 1 if box.container.tag in _WHOLE_PAGE else box.container.start
-        start = max((at for at in headlines if earliest <= at < start), default=start)
-    return range(start, stop)
+def _is_menu(lines: list[Line], at: int) -> bool:
+    """Whether a line is only links, other than a heading or one such paragraph or item alone."""
 
+    def only_links(line: Line) -> bool:
+        return line.link_chars > 0 and not (line.has_own_words or line.own_chars or line.is_heading)
 
-def _kind(line: Line) -> tuple:
-    """Like siblings count together, as an article's sections do. Layout cells stand alone."""
-    box = line.container
-    return box if box.tag == "td" else box.container, box.tag, box.classes, line.block in PROSE
+    line = lines[at]
+    if not only_links(line):
+        return False
+    neighbours = [other for other in lines[max(at - 1, 0) : at + 2] if other is not line]
+    is_bare = line.block in CONTAINERS and line.block != "td"
+    return is_bare or any(other.block == line.block and only_links(other) for other in neighbours)
+
+
+def _settle_headings(lines: list[Line], kept: list[bool], layout: Layout) -> None:
+    """A heading is too short to be dense, and so shares the fate of what it heads."""
+    any_follows = False
+    for at in reversed(range(len(lines))):
+        line = lines[at]
+        if line.is_heading and layout.credit[at] > SET_APART:
+            heads_kept_text = at + 1 < len(lines) and kept[at + 1]
+            stays = kept[at] and (any_follows or at + 1 == line.container.stop)
+            kept[at] = at == layout.headline or heads_kept_text or stays
+        any_follows |= kept[at]
