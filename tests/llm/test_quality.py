@@ -1,13 +1,18 @@
 """Importance resampling is judged on documents whose labels it has not seen."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.builders import table
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose
-from truestars.llm.quality import resample
+from truestars.llm.quality import EMPTY_LOG_WEIGHT, resample
+from truestars.llm.queries import document_quality
 from truestars.sources.tables import read_table
 
 LABELS = "doc_id long, quality int"
@@ -34,6 +39,54 @@ def test_unseen_sample_labels_are_predicted(spark, sample_tables):
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 
 
+def plain_buckets(text):
+    def extended(state, value):
+        return ((state ^ state >> 29) + value) * 0x9E3779B97F4A7C15 % 2**64
+
+    def kind(byte):
+        character = "a" if byte > 127 else chr(byte)
+        kinds = {"a": character.islower(), "A": character.isupper(), "0": character.isdigit()}
+        return ord(next((name for name, fits in kinds.items() if fits), character))
+
+    buckets, last_word, last = [], None, (0, 0)
+    for word in (text or "").encode().split():
+        own = xxh64_intdigest(word, 42), extended(kind(word[0]) << 8, kind(word[-1]))
+        own = (1, 1) if word == last_word else own
+        buckets += [value >> 50 for value in (own[0], *map(extended, last, own))]
+        last_word, last = word, own
+    return buckets
+
+
+def plain_noise(doc_id, text):
+    draw = 42
+    for part in (bytes(4), doc_id.to_bytes(8, "little", signed=True), text.encode()):
+        draw = xxh64_intdigest(part, draw)
+    return -math.log(-math.log(((draw >> 12) + 0.5) / 2**52))
+
+
+def test_the_sample_is_weighed_and_drawn_as_plain_python_does(spark, sample_tables):
+    docs, labels = (read_table(spark, sample_tables, name) for name in ("documents", "labels"))
+    texts = dict(rows_of(docs.select("doc_id", "text")))
+    buckets = {doc_id: plain_buckets(text) for doc_id, text in texts.items()}
+    targets = rows_of(labels.where("quality = 1 AND pmod(hash(0, doc_id), 3) > 0").select("doc_id"))
+    raw = Counter(bucket for own in buckets.values() for bucket in own)
+    good = Counter(bucket for (doc_id,) in targets for bucket in buckets[doc_id])
+    size, raw_total, good_total = 1 << 14, raw.total(), good.total()
+
+    def log_ratio(bucket):
+        in_raw = (raw[bucket] + 1) / (raw_total + size)
+        return math.log((good[bucket] + size * in_raw) / (good_total + size) / in_raw)
+
+    def log_weight(own):
+        return sum(map(log_ratio, own)) * 128 / (len(own) / 3) if own else EMPTY_LOG_WEIGHT
+
+    weights = {doc_id: log_weight(own) for doc_id, own in buckets.items()}
+    keys = {i: weights[i] + plain_noise(i, text) for i, text in texts.items()}
+    found = rows_of(document_quality(spark, sample_tables))
+    drawn = sorted(keys, key=keys.get, reverse=True)[: sum(kept for *_, kept in found)]
+    assert_same_rows(found, [(i, weights[i], keys[i], i in drawn) for i in texts])
+
+
 def test_junk_goes_and_no_text_is_shuffled(docs, labels):
     docs = docs.withColumns(dict.fromkeys(["good", "noise", "log_weight"], F.lit("mine")))
     kept = resample(docs, labels, max_labels=200).kept(docs)

@@ -2,8 +2,8 @@
 
 Two bag-of-n-grams models are counted over hashed features: one for text that is labelled good, the
 target, and one for the raw corpus. A document's importance weight is the ratio of its two
-probabilities. Adding Gumbel noise to the log weights and taking the k largest sums draws k
-documents without replacement, in proportion to their weights.
+probabilities, for a fixed length. Adding Gumbel noise to the log weights and taking the k largest
+sums draws k documents without replacement, in proportion to their weights.
 """
 
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ from truestars.sources.workspace import stage
 MAX_LABELS = 200_000
 BUCKET_BITS = 14
 
-# A longer text is weighed as its average passage of so many words, or length would decide.
+# Every text is weighed as a passage of so many of its average words, or length would decide.
 PASSAGE_WORDS = 128
 # The log weight of a text without words, which is below that of any other.
 EMPTY_LOG_WEIGHT = -1e6
@@ -49,7 +49,7 @@ class ImportanceModel:
     def _log_weights(self, texts: pa.Array) -> pa.Array:
         features, words = hashed_ngrams(texts)
         sums = np.bincount(owners(words), sum(self.log_ratios[features]), len(texts))
-        tempered = sums * PASSAGE_WORDS / np.maximum(words, PASSAGE_WORDS)
+        tempered = sums * PASSAGE_WORDS / np.maximum(words, 1)
         return pa.array(np.where(words > 0, tempered, EMPTY_LOG_WEIGHT))
 
 
