@@ -4,7 +4,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from truestars.llm.batches import bounded_runs, text_function
+from truestars.llm.batches import (
+    BATCH_BYTES_SETTING,
+    bounded_runs,
+    text_function,
+    use_small_batches,
+)
 
 
 def test_runs_stay_within_their_limit_and_a_larger_item_stands_alone():
@@ -15,4 +20,8 @@ def test_runs_stay_within_their_limit_and_a_larger_item_stands_alone():
 def test_python_receives_a_few_megabytes_at_a_time(spark):
     batch_rows = text_function(lambda texts: pa.array([len(texts)] * len(texts)), "long", 1 << 30)
     texts = spark.range(300, numPartitions=1).select(F.lpad("id", 100_000, "x").alias("text"))
-    assert texts.agg(F.max(batch_rows("text"))).first()[0] <= 41
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    largest = texts.agg(F.max(batch_rows("text")))
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    use_small_batches(spark)
+    assert largest.first()[0] <= 41

@@ -80,3 +80,8 @@ def test_pieces_may_cross_words_and_bytes_may_be_missing(spark):
     bare = replace(UNIGRAM, leading_space=False)
     (ids,) = evaluate(spark, lambda text: encode(text, bare), "string", ["b aéa"])
     assert [bare.pieces[piece_id] for piece_id in ids] == ["b a", "", "a"]
+
+
+def test_of_equally_likely_segmentations_that_with_longer_last_pieces_wins():
+    tied = replace(UNIGRAM, pieces=("", "a", "aa"), scores=(0.0, -1.0, -2.0), unknown_id=0)
+    assert [tied.pieces[piece_id] for piece_id in Segmenter(tied).segment("aaa")] == ["a", "aa"]

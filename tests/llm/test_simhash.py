@@ -124,3 +124,11 @@ def test_odd_rows_and_a_hot_text(spark, as_if_large):
 
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_survivor_of_rows_that_differ_only_in_a_list_is_always_the_same(spark):
+    def survivor(tags):
+        rows = [(1, prose(1), [tag]) for tag in tags]
+        return drop_near_duplicates(table(spark, "doc_id long, text string, tags array<int>", rows))
+
+    assert_same_rows(survivor(range(9)), survivor(reversed(range(9))))

@@ -7,6 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+from truestars.operators.skew import flat_columns
 
 # Working arrays are many times larger than the text they describe, so batches are cut this small.
 SLICE_BYTES = 1 << 21
@@ -16,6 +19,12 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4_000_000
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes at a time, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to `limit` at most. A larger item stands alone."""
     ends = np.cumsum(sizes)
@@ -65,13 +74,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
 
 
 def whole_text(text: Column | str) -> Column:
-    """A text as Python code receives it: null is empty, and broken UTF-8 becomes U+FFFD.
-
-    Unless the session sets `BATCH_BYTES_SETTING` itself, this sets it to a few megabytes.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    """A text as Python code receives it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
@@ -109,6 +112,17 @@ def summed_vector(
     return vector
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns, whatever their types, that puts rows with equal keys in one order."""
+
+    def hashable(field: StructField) -> Column:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        return column if field.name in flat_columns(df) else F.to_json(F.struct(column))
+
+    columns = list(map(hashable, df.schema))
+    return F.xxhash64(*columns, *[column.isNull() for column in columns])
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in df.columns}

@@ -109,7 +109,10 @@ class Segmenter:
         self._may_follow = _Memo(partial(_merges_keep_apart, vocabulary.pieces, score_of))
 
     def segment(self, text: str) -> list[int]:
-        """Piece ids by Viterbi: each match relaxes the best score of the position it ends at."""
+        """Piece ids by Viterbi: each match relaxes the best score of the position it ends at.
+
+        Of segmentations with equal scores, the one whose last piece is longest wins, and so on.
+        """
         lengths, scores, may_follow = self._lengths, self._scores, self._may_follow
         ranked, unreached = self._vocabulary.ranked, -math.inf
         best = [0.0] + [unreached] * len(text)

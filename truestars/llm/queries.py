@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truestars.llm import byte_pairs
+from truestars.llm.batches import use_small_batches
 from truestars.llm.centroids import Clustering, cluster_vectors
 from truestars.llm.embeddings import CosineSearch, embedding_groups
 from truestars.llm.html_text import main_text
@@ -19,16 +20,22 @@ from truestars.sources.tables import read_table
 MIX_RECIPE = Recipe(repeating_weights([5, 2, 1]), budget=1.0, max_epochs=3)
 
 
+def read_texts(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
+    """A table of long texts, in a session that is set up to hand them to Python."""
+    use_small_batches(spark)
+    return read_table(spark, sf_dir, name, spread=True)
+
+
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every web page, without the rest of the page."""
-    pages = read_table(spark, sf_dir, "pages", spread=True)
+    pages = read_texts(spark, sf_dir, "pages")
     texts = pages.select("page_id", "url", main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
-    docs = _documents(spark, sf_dir).withColumn("coded", round_trip("text", Vocabulary.load()))
+    docs = read_texts(spark, sf_dir).withColumn("coded", round_trip("text", Vocabulary.load()))
     return docs.select(
         "doc_id",
         F.col("coded.ids").alias("piece_ids"),
@@ -39,7 +46,7 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash, and the first document of its group of near duplicates."""
-    groups = near_duplicate_groups(_documents(spark, sf_dir), shingle_words=4, max_distance=4)
+    groups = near_duplicate_groups(read_texts(spark, sf_dir), shingle_words=4, max_distance=4)
     return groups.select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
@@ -50,7 +57,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by a model from which a quarter of them are held out."""
-    docs = _documents(spark, sf_dir).select("doc_id", "text", "lang", _held_out(4, 2))
+    docs = read_texts(spark, sf_dir).select("doc_id", "text", "lang", _held_out(4, 2))
     model = fit_language_model(docs.where(~F.col("held_out")))
     return docs.withColumn("guess", model.identify(F.col("text"))).select(
         "doc_id",
@@ -63,31 +70,30 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a mix with source weights 5, 2, 1, 5, ... takes of each document, for which shard."""
-    mixed = with_mix(_documents(spark, sf_dir), MIX_RECIPE, "mix")
+    mixed = with_mix(read_texts(spark, sf_dir), MIX_RECIPE, "mix")
     return mixed.select("doc_id", "mix.*", "source")
 
 
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.98 within its label, and the first of its group."""
-    every_pair = CosineSearch(threshold=0.98, recall=1.0)
-    return embedding_groups(read_table(spark, sf_dir, "embeddings"), every_pair)
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"), CosineSearch(threshold=0.98))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's importance weight against the well-labelled ones, and whether it stays."""
-    return resample(_documents(spark, sf_dir), read_table(spark, sf_dir, "labels")).verdicts()
+    return resample(read_texts(spark, sf_dir), read_table(spark, sf_dir, "labels")).verdicts()
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability, by a model from which a fifth of them are held out."""
-    return score_documents(_documents(spark, sf_dir), Vocabulary.load(), ~_held_out(5, 1))
+    return score_documents(read_texts(spark, sf_dir), Vocabulary.load(), ~_held_out(5, 1))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of byte-pair tokens of every document, and digests of their ids and their text."""
     coded = byte_pairs.round_trip("text", byte_pairs.BytePairModel.load())
     return (
-        _documents(spark, sf_dir)
+        read_texts(spark, sf_dir)
         .select("doc_id", coded.alias("coded"))
         .select(
             "doc_id",
@@ -116,10 +122,6 @@ def _list_digest(numbers: str, separator: str) -> Column:
     return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), separator), 256)
 
 
-def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "documents", spread=True)
-
-
 def _held_out(folds: int, fold: int) -> Column:
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold).alias("held_out")

@@ -8,9 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from truestars.llm.batches import offsets, text_function, unused_name
+from truestars.llm.batches import offsets, row_hash, text_function, unused_name
 from truestars.llm.groups import grouped_classes
 from truestars.llm.pigeonhole import BITS, hamming_links
 from truestars.llm.words import shingle_hashes
@@ -73,7 +72,8 @@ def drop_near_duplicates(
     stays. Texts are shuffled only if the ids that must go are too many for Spark to broadcast.
     """
     key = unused_name(docs, "row")
-    keyed = docs.withColumn(key, _row_identity(docs))
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_hash(docs).alias("hash"))
+    keyed = docs.withColumn(key, identity)
     texts = keyed.select(F.col(key).alias("doc_id"), "text")
     groups = near_duplicate_groups(texts, shingle_words, max_distance)
     leads = (F.col("doc_id") == F.col("component_id")).alias("leads")
@@ -84,13 +84,3 @@ def drop_near_duplicates(
     if not repeated_leaders.isEmpty():
         kept = kept.union(keyed.join(repeated_leaders, key, "left_semi").dropDuplicates([key]))
     return kept.drop(key)
-
-
-def _row_identity(docs: DataFrame) -> Column:
-    flat = [
-        F.col("`" + field.name.replace("`", "``") + "`")
-        for field in docs.schema
-        if isinstance(field.dataType, AtomicType)
-    ]
-    content = F.xxhash64(*flat, *[column.isNull() for column in flat])
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", content.alias("content"))
