@@ -9,11 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.builders import table
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents
+from truestars.llm import mixing
 from truestars.llm.apportionment import capped_targets, sainte_lague, shard_quotas
 from truestars.llm.mixing import Recipe, mixed_documents, repeating_weights, with_mix
-from truestars.llm.queries import source_mix
+from truestars.llm.queries import MIX_RECIPE, source_mix
 
 RECIPE = Recipe(repeating_weights([5, 2, 1]), shards=4, block_tokens=10)
 
@@ -72,15 +74,15 @@ def test_blocks_are_full_and_shards_follow_their_quotas(docs, as_if_large):
 def test_small_sources_end_in_a_short_block_at_any_corpus_size(spark, hot_size):
     rows = [(n, str(hot_size), "ka", "hot") for n in range(512)]
     docs = documents(spark, rows + [(-1, "100", "ka", None), (-2, "1300", "ka", "rare")])
-    mix = with_mix(docs, Recipe(RECIPE.weights), "mix", F.col("text").cast("long"))
+    mix = with_mix(docs, replace(RECIPE, block_tokens=2048), "mix", F.col("text").cast("long"))
     small = mix.where("doc_id < 0").select("source", "mix.*").collect()
     assert {row.source: row.taken for row in small} == {None: 300, "rare": 3900}
 
     spans = mix.select("source", F.inline("mix.spans")).groupBy("source", "block", "shard")
     blocks = spans.agg(F.sum(F.col("end") - F.col("start")).alias("tokens"))
-    full, rest = divmod(512 * hot_size + 1400 - 4200, 2048)
+    seats = round((512 * hot_size + 1400 - 300) / 2048)
     expected = [(None, 300, 1), ("rare", 2048, 1), ("rare", 1852, 1)]
-    expected += [("hot", 2048, full), ("hot", rest, 1)]
+    expected += [("hot", 2048, seats - 2)]
     assert_same_rows(blocks.groupBy("source", "tokens").count(), expected)
 
 
@@ -97,10 +99,11 @@ def test_any_number_of_sources_is_mixed(spark):
         F.format_string("site-%06d", "id").alias("source"),
     )
     mix = with_mix(docs, RECIPE, "mix").select("doc_id", "mix.*").toArrow().sort_by("doc_id")
-    assert mix["taken"].to_pylist() == [15, 6, 3] * 40_000
+    assert mix["target"].to_pylist() == [15, 6, 3] * 40_000
+    assert mix["taken"].to_pylist() == [20, 6, 3] * 20_000 + [10, 6, 3] * 20_000
     spans = enumerate(mix["spans"].to_pylist())
     blocks = {(source, span["block"], span["shard"]) for source, own in spans for span in own}
-    assert Counter(shard for _, _, shard in blocks) == dict.fromkeys(range(4), 40_000)
+    assert Counter(shard for _, _, shard in blocks) == dict.fromkeys(range(4), 35_000)
 
 
 def test_weights_may_be_a_function_of_all_names(docs):
@@ -124,9 +127,31 @@ def test_only_the_seed_changes_the_selection(docs):
 def test_whole_documents_are_repeated_with_all_their_columns(docs):
     docs = docs.withColumns(dict.fromkeys(["_mix", "_SIZE", "_place", "size"], F.lit("mine")))
     mixed = mixed_documents(docs, Recipe({"Z": 1, "é": 1, None: 1}, budget=0.4))
-    assert mixed.columns == docs.columns and "Python" not in plan_of(mixed)
+    assert mixed.columns == docs.columns
     counts = mixed.groupBy("source", "_mix", "_SIZE").count()
-    assert_same_rows(counts, [(s, "mine", "mine", n) for s, n in (("Z", 11), ("é", 1), (None, 13))])
+    assert_same_rows(counts, [(s, "mine", "mine", n) for s, n in (("Z", 10), ("é", 1), (None, 13))])
+
+
+def test_the_mix_is_laid_out_in_its_shards(docs):
+    mixed = mixed_documents(docs, RECIPE, "shard").withColumn("partition", F.spark_partition_id())
+    assert_same_rows(mixed.select("shard", "partition").distinct(), [(n // 2, n) for n in range(8)])
+
+
+def test_changing_a_quota_changes_what_is_taken(docs, monkeypatch):
+    def without_the_last_shard(*election):
+        return shard_quotas(*election) * [1, 1, 1, 0]
+
+    monkeypatch.setattr(mixing, "shard_quotas", without_the_last_shard)
+    assert with_mix(docs, RECIPE, "mix").agg(F.sum("mix.taken")).first()[0] == 1500
+
+
+def test_rows_that_differ_only_in_extra_columns_have_one_order(spark):
+    def taken(tags):
+        rows = [(1, "w " * 10, "web", {"tag": tag}) for tag in tags]
+        docs = table(spark, "doc_id long, text string, source string, extra map<string,int>", rows)
+        return rows_of(mixed_documents(docs, replace(RECIPE, budget=0.5)).select("extra.tag"))
+
+    assert_same_rows(taken(range(20)), taken(reversed(range(20))))
 
 
 def test_nothing_to_mix(spark):
@@ -135,11 +160,21 @@ def test_nothing_to_mix(spark):
     assert rows_of(blank) == [(0, 0, 0.0, 0, ())]
 
 
-def test_sample_sources_meet_their_targets(spark, sample_tables):
-    mix = source_mix(spark, sample_tables).groupBy("source", "source_size", "target")
-    sources = sorted(rows_of(mix.agg(F.sum("size"), F.sum("taken"))))
-    weights = [(5, 2, 1)[place % 3] for place in range(len(sources))]
-    per_weight = sum(size for _, size, *_ in sources) / sum(weights)
-    for weight, (_, source_size, target, size, taken) in zip(weights, sources):
-        assert source_size == size and target == pytest.approx(weight * per_weight)
-        assert abs(taken - target) <= 1
+def test_the_sample_mix_equals_one_handed_out_seat_by_seat(spark, sample_tables):
+    mix, block = source_mix(spark, sample_tables), MIX_RECIPE.block_tokens
+    totals = mix.groupBy("source", "source_size", "target").agg(F.sum("size"), F.sum("taken"))
+    names, source_sizes, targets, sizes, taken = map(np.array, zip(*sorted(rows_of(totals))))
+    weights = np.resize([5, 2, 1], len(names))
+    assert (source_sizes == sizes).all()
+    assert targets == pytest.approx(sizes.sum() * weights / weights.sum())
+
+    votes, limits, held = np.rint(targets), np.ceil(3 * sizes / block), np.zeros(len(names), int)
+    seats, quotas = round(votes.sum() / block), Counter()
+    for shard in range(MIX_RECIPE.shards):
+        while held.sum() < seats * (shard + 1) // MIX_RECIPE.shards:
+            winner = np.lexsort([-limits, -votes, -votes / (2 * held + 1) * (held < limits)])[0]
+            held[winner] += 1
+            quotas[str(names[winner]), shard] += 1
+    blocks = mix.select("source", F.inline("spans")).groupBy("source", "shard")
+    assert_same_rows(blocks.agg(F.count_distinct("block")), [(*k, n) for k, n in quotas.items()])
+    assert (taken == held * block).all() and (abs(taken - targets) < block).all()

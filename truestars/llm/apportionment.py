@@ -41,36 +41,43 @@ def capped_target_column(rows: DataFrame, budget: float, weight: Column, cap: Co
         is_over, were_open = share > cap, are_open
 
 
-def sainte_lague(votes: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarray:
+def sainte_lague(
+    votes: np.ndarray, seats: int, limits: np.ndarray, members: np.ndarray | int = 1
+) -> np.ndarray:
     """Give each seat to the highest quotient votes / (2 * seats held + 1), within `limits`.
 
-    Ties go to the earlier source. More seats never cost a source one. The seats whose quotients
-    are certain to win are handed out at once, so billions take no longer than a few.
+    An entry may stand for several `members` with equal votes and limits, and then gets all their
+    seats. Ties go to the earlier entry. More seats never cost a source one. The seats whose
+    quotients are certain to win are handed out at once, so billions take no longer than a few.
     """
-    limits = np.where(votes > 0, limits, 0)
+    members = np.broadcast_to(members, votes.shape)
+    limits = np.where(votes > 0, limits, 0) * members
     seats = min(seats, int(limits.sum()))
-    certain = capped_targets(max(seats - len(votes), 0), votes, limits)
-    held = np.floor(certain).astype(np.int64)
+    certain = capped_targets(max(seats - members.sum(), 0), votes * members, limits)
+    held = (certain // members).astype(np.int64) * members
 
-    def claim(source: int) -> tuple[float, int]:
-        return -votes[source] / (2 * held[source] + 1), source
+    def claim(entry: int) -> tuple[float, int]:
+        return -votes[entry] / (2 * (held[entry] // members[entry]) + 1), entry
 
-    claims = [claim(source) for source in np.flatnonzero(held < limits)]
+    claims, left = [claim(entry) for entry in np.flatnonzero(held < limits)], seats - held.sum()
     heapq.heapify(claims)
-    for _ in range(seats - held.sum()):
-        _, source = heapq.heappop(claims)
-        held[source] += 1
-        if held[source] < limits[source]:
-            heapq.heappush(claims, claim(source))
+    while left:
+        _, entry = heapq.heappop(claims)
+        won = min(members[entry], left)
+        held[entry], left = held[entry] + won, left - won
+        if held[entry] < limits[entry]:
+            heapq.heappush(claims, claim(entry))
     return held
 
 
-def shard_quotas(votes: np.ndarray, seats: int, limits: np.ndarray, shards: int) -> np.ndarray:
-    """Seats by source and shard, for shards whose sizes differ by one seat at most.
+def shard_quotas(
+    votes: np.ndarray, seats: int, limits: np.ndarray, shards: int, members: np.ndarray | int = 1
+) -> np.ndarray:
+    """Seats by entry and shard, for shards whose sizes differ by one seat at most.
 
     Each shard continues the count where the one before stopped. So every run of shards from the
     first is itself apportioned, and rounding errors never add up against a small source.
     """
-    seats = min(seats, int(limits[votes > 0].sum()))
-    totals = [sainte_lague(votes, seats * done // shards, limits) for done in range(shards + 1)]
-    return np.diff(np.column_stack(totals), axis=1)
+    seats = min(seats, int((limits * members)[votes > 0].sum()))
+    so_far = (seats * done // shards for done in range(shards + 1))
+    return np.diff(np.column_stack([sainte_lague(votes, n, limits, members) for n in so_far]))

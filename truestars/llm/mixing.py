@@ -1,10 +1,10 @@
 """Mixing sources to target weights, in blocks of equally many tokens.
 
 The documents of a source are shuffled by a seed, laid end to end, repeated for a few epochs and
-cut into blocks, the last of which ends at the source's target. The Sainte-Laguë rule gives each
-source a whole number of blocks in each shard. A source fills its quotas from the start of its
-shuffled stream, so it repeats no document before it has used all, and a seeded permutation decides
-which block goes to which shard.
+cut into blocks. The budget's blocks are the seats and the sources' targets the votes of a
+Sainte-Laguë apportionment, which gives each source a whole number of blocks in each shard. A source
+fills its quotas from the start of its shuffled stream, so it repeats no document before it has
+used all, and a seeded permutation decides which block goes to which shard.
 """
 
 import math
@@ -17,13 +17,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truestars.llm.apportionment import capped_target_column, shard_quotas
-from truestars.llm.batches import as_lists, as_struct, offsets, owners, ranges, unused_name
+from truestars.llm.batches import (
+    as_lists,
+    as_struct,
+    offsets,
+    owners,
+    ranges,
+    row_hash,
+    unused_name,
+)
 from truestars.llm.words import word_count
 from truestars.operators.ordered import with_totals_before
 from truestars.operators.skew import shuffle_partitions
 from truestars.sources.workspace import stage
 
 _SPANS_TYPE = "array<struct<shard:bigint,block:bigint,start:bigint,end:bigint>>"
+_SEATING = ("class", "blocks", "turn", "shift")
 
 
 @dataclass(frozen=True)
@@ -42,27 +51,28 @@ Weights = (
 class Recipe:
     """What to mix: `budget` times all tokens, and no source more than `max_epochs` times.
 
-    A source that `weights` does not name gets nothing. Blocks have `block_tokens` tokens, except
-    that the last of each source may be shorter.
+    A source that `weights` does not name gets nothing. Blocks have `block_tokens` tokens, and a
+    source misses its target by about half of one. Only where its epochs run out, or its whole
+    target is less than a block, does a source end in a shorter one.
     """
 
     weights: Weights
     budget: float = 1.0
     max_epochs: int = 3
     shards: int = 64
-    block_tokens: int = 2048
+    block_tokens: int = 128
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Allocation:
-    """For each class of sources with equally many `blocks`: its `members`, and its shards' quotas.
+    """For each class of sources with equal votes and limits: its `members` and its shards' quotas.
 
     A class wins its seats together, and its members take turns at them. There are few classes
-    however many sources there are, because n classes need about n * n / 2 blocks.
+    however many sources there are, because n different whole votes need n * n / 2 tokens.
     """
 
-    blocks: np.ndarray
+    classes: pa.Table
     members: np.ndarray
     quotas: np.ndarray
     strides: np.ndarray
@@ -70,14 +80,30 @@ class Allocation:
 
     @classmethod
     def of(cls, sources: DataFrame, recipe: Recipe) -> "Allocation":
-        """Apportion the shards of `recipe` between sources that have so many `blocks`."""
-        classes = sources.groupBy("blocks").count().toArrow().sort_by("blocks")
-        blocks, members = classes["blocks"].to_numpy(), classes["count"].to_numpy()
-        seats = blocks * members
-        quotas = shard_quotas(seats.astype(float), int(seats.sum()), seats, recipe.shards)
-        random = np.random.default_rng(recipe.seed)
-        strides = np.array([_coprime(count, random) for count in blocks], np.int64)
-        return cls(blocks, members, quotas, strides, recipe.block_tokens)
+        """Apportion the shards of `recipe` between sources with a `vote` and a `limit` of blocks.
+
+        Rounding would leave out the sources whose vote is less than a block. Each gets one short
+        block instead, and these are spread over the shards by an apportionment of their own.
+        """
+        counted = sources.groupBy("vote", "limit").count().toArrow()
+        classes = counted.sort_by([("vote", "descending"), ("limit", "descending")])
+        votes, limits, members = (column.to_numpy() for column in classes.columns)
+        is_small = votes < recipe.block_tokens
+        seats = round((votes * members)[~is_small].sum() / recipe.block_tokens)
+        quotas = shard_quotas(votes * ~is_small, seats, limits, recipe.shards, members)
+        quotas += shard_quotas(votes * is_small, members.sum(), is_small, recipe.shards, members)
+
+        random, blocks = np.random.default_rng(recipe.seed), quotas.sum(axis=1) // members
+        strides = np.array([_coprime(n * (n + 1), random) for n in blocks.tolist()], np.int64)
+        return cls(classes.drop("count"), members, quotas, strides, recipe.block_tokens)
+
+    def with_blocks(self, sources: DataFrame) -> DataFrame:
+        """Add each source's `class`, and the `blocks` that fall to it by its `turn` there."""
+        won = np.arange(len(self.members)), self.members, self.quotas.sum(axis=1)
+        names = [*self.classes.column_names, "class", "members", "seats"]
+        table = pa.table([*self.classes.columns, *won], names=names)
+        seated = sources.join(sources.sparkSession.createDataFrame(table), ["vote", "limit"])
+        return seated.withColumn("blocks", F.expr("(seats - turn + members - 1) div members"))
 
     def spans(self, places: pa.Array, sizes: pa.Array) -> pa.Array:
         """For documents at these places of their streams, their parts in the selected blocks."""
@@ -92,7 +118,7 @@ class Allocation:
         first = begin // self.block_tokens
         crossed = (end - 1) // self.block_tokens - first + 1
         use, block = owners(crossed), ranges(first, crossed)
-        source = (place[name][doc[use]] for name in ("blocks", "turn", "shift"))
+        source = (place[name][doc[use]] for name in _SEATING)
         parts = as_struct(
             shard=self._shard_of(block, *source),
             block=block,
@@ -101,12 +127,10 @@ class Allocation:
         )
         return as_lists(parts, np.bincount(doc[use], minlength=len(size)))
 
-    def _shard_of(
-        self, block: np.ndarray, blocks: np.ndarray, turn: np.ndarray, shift: np.ndarray
-    ) -> np.ndarray:
-        own = np.searchsorted(self.blocks, blocks)
+    def _shard_of(self, block: np.ndarray, *source: np.ndarray) -> np.ndarray:
+        own, blocks, turn, shift = source
         seat = (block * self.strides[own] + shift) % blocks * self.members[own] + turn
-        first_seat = offsets(self.blocks * self.members)[own]
+        first_seat = offsets(self.quotas.sum(axis=1))[own]
         quota = np.searchsorted(self.quotas.cumsum(), first_seat + seat, "right")
         return quota % self.quotas.shape[1]
 
@@ -123,9 +147,10 @@ def with_mix(docs: DataFrame, recipe: Recipe, name: str, size: Column | None = N
     the tokens `taken`, repeats counted, and their `spans`: for each block that holds some of them
     its `shard`, its number within the source, and the tokens from `start` up to `end`.
 
-    A source gets its target, rounded to a whole token. Only the document at which its last block
-    ends is taken in part. Null is a source like any other, a null text has no tokens, and repeated
-    rows count as separate documents. The result depends on the seed and not on the partitioning.
+    A source gets the blocks that it wins. Only the document at which its last block ends is taken
+    in part. Null is a source like any other, a null text has no tokens, and repeated rows count as
+    separate documents, in the order of a hash of all their columns. So the result depends on the
+    seed and not on the partitioning. Tied seats go to the larger vote, then by name, null last.
     A hot source is placed in many buckets, each sorted by its own task. Sources may be any number.
     """
     size = word_count("text") if size is None else F.zeroifnull(size).cast("long")
@@ -138,15 +163,16 @@ def with_mix(docs: DataFrame, recipe: Recipe, name: str, size: Column | None = N
 
     buckets = stage(placed.groupBy(F.col(place).alias("place")).agg(F.sum(tokens).alias("size")))
     sources = _source_shares(buckets, recipe)
-    starts = _bucket_starts(buckets, sources).toDF(place, info)
-    earlier = Window.partitionBy(place).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    allocation = Allocation.of(sources, recipe)
+    starts = _bucket_starts(buckets, allocation.with_blocks(sources), recipe).toDF(place, info)
+    shuffled = Window.partitionBy(place).orderBy(order, row_hash(docs))
+    earlier = shuffled.rowsBetween(Window.unboundedPreceding, -1)
     start = F.col(info)["start"] + F.zeroifnull(F.sum(tokens).over(earlier))
     located = placed.join(starts, place).withColumn(info, F.col(info).withField("start", start))
 
     own = F.col(info)
-    reach = [own["stop"] - own["start"] - epoch * own["size"] for epoch in range(recipe.max_epochs)]
-    taken = sum(F.greatest(F.least(part, tokens), F.lit(0)) for part in reach)
-    spans = F.arrow_udf(Allocation.of(sources, recipe).spans, _SPANS_TYPE)(own, tokens)
+    spans = F.arrow_udf(allocation.spans, _SPANS_TYPE)(own, tokens)
+    taken = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     mix = F.struct(
         F.col(tokens).alias("size"),
         own["size"].alias("source_size"),
@@ -157,19 +183,28 @@ def with_mix(docs: DataFrame, recipe: Recipe, name: str, size: Column | None = N
     return located.withColumn(name, mix).drop(place, tokens, order, info)
 
 
-def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix as whole rows of `docs`, each as often as it is taken.
+def mixed_documents(docs: DataFrame, recipe: Recipe, shard: str | None = None) -> DataFrame:
+    """The mix as whole rows of `docs`, each as often as it is taken, laid out shard by shard.
 
-    The one document of a source that is taken in part counts if at least half of it is.
+    Each use of a document goes to the shard of the block that holds its middle token, so the one
+    that a source takes in part counts if half of it is taken. The partitions follow the order of
+    the shards, and a shard is split over several if the session has more shuffle partitions than
+    the recipe has shards. `shard` names a column in which to show the shard's number.
     """
-    mix, copy = unused_name(docs, "mix"), unused_name(docs, "copy")
-    times = F.zeroifnull(F.round(F.try_divide(F.col(mix)["taken"], F.col(mix)["size"]))).cast("int")
-    repeated = with_mix(docs, recipe, mix).withColumn(copy, F.explode(F.array_repeat(times, times)))
-    return repeated.drop(mix, copy)
+    mix, use = unused_name(docs, "mix"), unused_name(docs, "use")
+    middle = F.shiftright(F.col(mix)["size"] - 1, 1)
+    uses = F.filter(F.col(mix)["spans"], lambda span: (span.start <= middle) & (middle < span.end))
+    repeated = with_mix(docs, recipe, mix).withColumn(use, F.explode(uses)).drop(mix)
+
+    number, order = F.col(use)["shard"], F.xxhash64(F.lit(recipe.seed), "source", use)
+    parts = -(shuffle_partitions(docs) // -recipe.shards)
+    partition = (number * parts + F.pmod(order, parts)).cast("int")
+    dealt = repeated.repartitionById(recipe.shards * parts, partition).sortWithinPartitions(order)
+    return (dealt.withColumn(shard, number) if shard else dealt).drop(use)
 
 
 def _source_shares(buckets: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's `size`, `target`, the `stop` of its stream, its `blocks` and their seats."""
+    """Each source's `size` and `target`, its `vote` and `limit`, and its `turn` among equals."""
     sizes = buckets.groupBy("place.source").agg(F.sum("size").alias("size"))
     weighted = stage(_with_weights(sizes, recipe.weights))
     budget = recipe.budget * (weighted.agg(F.sum("size")).first()[0] or 0)
@@ -177,11 +212,12 @@ def _source_shares(buckets: DataFrame, recipe: Recipe) -> DataFrame:
     target = capped_target_column(weighted, budget, F.col("weight"), supply)
     shares = (
         weighted.withColumn("target", target)
-        .withColumn("stop", F.rint("target").cast("long"))
-        .withColumn("blocks", F.ceil(F.col("stop") / recipe.block_tokens))
+        .withColumn("vote", F.rint("target").cast("long"))
+        .withColumn("limit", F.ceil(supply / recipe.block_tokens))
         .withColumn("shift", F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "source"), 24))
     )
-    return stage(with_totals_before(shares, ["blocks"], ["shift", "source"], {"turn": F.lit(1)}))
+    by_name = [F.asc_nulls_last("source")]
+    return stage(with_totals_before(shares, ["vote", "limit"], by_name, {"turn": F.lit(1)}))
 
 
 def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
@@ -207,18 +243,20 @@ def _checked(weights: Iterable[float]) -> np.ndarray:
     return values
 
 
-def _bucket_starts(buckets: DataFrame, sources: DataFrame) -> DataFrame:
+def _bucket_starts(buckets: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """For each bucket, where it starts in its source's stream, and that source's share."""
     so_far = Window.partitionBy("place.source").orderBy("place.bucket")
     starts = buckets.select("place", (F.sum("size").over(so_far) - F.col("size")).alias("start"))
     joined = starts.join(sources, F.col("place.source").eqNullSafe(F.col("source")))
-    info = F.struct("start", "size", "target", "stop", "blocks", "turn", "shift")
+    block_tokens = F.least("vote", F.lit(recipe.block_tokens))
+    stop = F.least(F.col("blocks") * block_tokens, F.col("size") * recipe.max_epochs)
+    info = F.struct("start", "size", "target", stop.alias("stop"), *_SEATING)
     return stage(joined.select("place", info.alias("info")))
 
 
 def _coprime(modulus: int, random: np.random.Generator) -> int:
     """A random stride that visits every remainder of `modulus`."""
-    stride = int(random.integers(1, 1 << 24))
+    stride = int(random.integers(1, 1 << 20))
     while math.gcd(stride, max(modulus, 1)) != 1:
         stride += 1
     return stride
