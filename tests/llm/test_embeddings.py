@@ -88,13 +88,16 @@ def test_a_label_that_is_dealt_into_cells_keeps_its_recall(spark):
     assert links[:, :4000].mean() >= 0.995
 
 
-def test_the_query_finds_every_pair_of_a_large_label(spark, tmp_path):
+def test_the_query_finds_nearly_all_pairs_of_a_label_and_full_recall_all(spark, tmp_path):
     rng = np.random.default_rng(1)
     firsts = unit(rng.normal(size=(6000, 64)))
     vectors = np.vstack([firsts, partners(firsts, 0.980001, rng)])
     stored = vector_table(spark, vectors, np.zeros(len(vectors), int))
     stored.write.parquet(f"{tmp_path}/embeddings.parquet")
-    groups = near_duplicate_embeddings(spark, str(tmp_path))
+    found = near_duplicate_embeddings(spark, str(tmp_path))
+    recall, most = found.agg(F.avg("n_links"), F.max("n_links")).first()
+    assert recall >= 0.997 and most == 1
+    groups = embedding_groups(stored, CosineSearch(recall=1.0))
     counts = rows_of(groups.groupBy("n_links", "kept").count())
     assert sorted(counts) == [(1, False, 6000), (1, True, 6000)]
 

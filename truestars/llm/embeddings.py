@@ -5,11 +5,14 @@ signs give an unbiased estimate of its inner product with any other vector, and
 error. Only pairs whose upper bound reaches the threshold are recomputed in double precision.
 
 A large label is first dealt into cells by random hyperplanes, several times over, so that the
-work grows about in proportion to its vectors rather than with their square. No hyperplane breaks up
-a large group of near copies, so its members are counted as a ball and compared only with others.
+work grows about in proportion to its vectors rather than with their square. Only codes go to the
+cells: the signs, and four bits a component for the other side of an estimate. A vector itself is
+fetched just to the cells in which a bound leaves it a partner. No hyperplane breaks up a large
+group of near copies, so its members are counted as a ball and compared only with others.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,7 +34,9 @@ _MAX_CELL_BITS = 40
 _STRIP_ROWS = 256
 _FEWEST_PROBES = 4
 _SPACE = ("label", "dimensions")
-_INDEX_TYPE = "struct<signs:array<tinyint>,factor:double,cells:array<bigint>>"
+_CELL = (*_SPACE, "table", "cell")
+_INDEX_TYPE = "struct<code:binary,cells:array<bigint>>"
+_TOP_LEVEL = 15
 
 
 @dataclass(frozen=True)
@@ -72,12 +77,24 @@ class CosineSearch:
         factors = np.abs(rotated).sum(axis=1) / math.sqrt(units.shape[1])
         return np.packbits(rotated > 0, axis=1), np.minimum(factors, 1.0)
 
+    def codes(self, units: np.ndarray) -> pa.Array:
+        """Each vector's signs and factor, and its rotated components as 16 levels."""
+        records, rotated = np.zeros(len(units), _code_type(units.shape[1])), self.rotate(units)
+        records["signs"], records["factor"] = self.encode(units)
+        records["step"] = 2 * np.abs(rotated).max(axis=1) / _TOP_LEVEL
+        levels = np.zeros((len(units), 2 * records["levels"].shape[1]), np.uint8)
+        levels[:, : units.shape[1]] = np.rint(rotated / records["step"][:, None] + _TOP_LEVEL / 2)
+        records["levels"] = levels[:, 0::2] << 4 | levels[:, 1::2]
+        records["error"] = np.linalg.norm(_restored(records, units.shape[1]) - rotated, axis=1)
+        buffers = [None, pa.py_buffer(records.tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(records.itemsize), len(units), buffers)
+        return packed.cast(pa.binary())
+
     def margins(self, factors: np.ndarray, dimensions: int) -> np.ndarray:
         """How far the estimate of a pair at or above the threshold may fall short."""
         sideways = math.sqrt(1 - self.threshold**2)
-        reach = min(1.0, self.deviations / math.sqrt(max(dimensions - 1, 1)))
         rounding = 1e-4
-        return sideways * reach * np.sqrt(1 - factors**2) / factors + rounding
+        return sideways * self._reach(dimensions) * np.sqrt(1 - factors**2) / factors + rounding
 
     def cell_plan(self, population: int) -> tuple[int, int]:
         """The cheapest numbers of tables, and of hyperplanes in each, that reach the recall."""
@@ -89,22 +106,28 @@ class CosineSearch:
         return min(plans, key=lambda plan: plan[0] * (_TRANSFER_COST + population / 2 ** plan[1]))
 
     def index(self, vectors: pa.Array, populations: pa.Array) -> pa.Array:
-        """For each vector: its signs, its correction factor and its cell in each table."""
+        """For each vector: its `code` and its cell in each table."""
         sizes = np.ceil(np.log2(populations.to_numpy())).astype(int)
         shapes = np.column_stack([pc.list_value_length(vectors), sizes])
         kinds, kind_of = np.unique(shapes, axis=0, return_inverse=True)
         parts = []
         for kind, (dimensions, size) in enumerate(kinds):
             units = unit_vectors(vectors.filter(pa.array(kind_of == kind)))
-            signs, factors = self.encode(units)
             tables, bits = self.cell_plan(2 ** int(size))
             planes = np.random.default_rng([self.seed, 1]).normal(size=(dimensions, tables * bits))
             sides = (units @ planes > 0).reshape(len(units), tables, bits)
             cells = _row_lists(sides @ (1 << np.arange(bits)))
-            packed = _row_lists(signs.view(np.int8))
-            parts.append(as_struct(signs=packed, factor=factors, cells=cells))
+            parts.append(as_struct(code=self.codes(units), cells=cells))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(kind_of, kind="stable")))
 
+    def suspects(self, first: pa.Table, second: pa.Table | None) -> pa.Table:
+        """The nodes of a tile of codes that some bound leaves a partner, with the tile's table."""
+        tile = first if second is None else pa.concat_tables([first, second])
+        suspected = np.zeros(len(tile), bool)
+        for a, b, _ in self._plausible(tile, len(first), second is None):
+            suspected[a] = suspected[b] = True
+        return tile.select(["node", "table"]).filter(pa.array(suspected))
+
     def link_tile(self, first: pa.Table, second: pa.Table | None) -> pa.Table:
         """For each linked node of a tile: its `root` there, and the rows it `links` to.
 
@@ -112,24 +135,11 @@ class CosineSearch:
         within a ball are counted elsewhere.
         """
         tile = first if second is None else pa.concat_tables([first, second])
-        units = unit_vectors(tile["embedding"])
+        units, earlier = unit_vectors(tile["embedding"]), as_matrix(tile["earlier_cells"])
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        factors, earlier = tile["factor"].to_numpy(), as_matrix(tile["earlier_cells"])
-        balls = tile["ball"].fill_null(-1).to_numpy()
-        queries = self.rotate(units).astype(np.float32)
-        codes = estimators(as_matrix(tile["signs"]).view(np.uint8), factors, units.shape[1])
-        enough = (self.threshold - self.margins(factors, units.shape[1])).astype(np.float32)
-
         forest, links = Forest(nodes), np.zeros(len(tile), np.int64)
-        for start in range(0, len(first), _STRIP_ROWS):
-            strip = np.arange(start, min(start + _STRIP_ROWS, len(first)))
-            others = start if second is None else len(first)
-            plausible = queries[strip] @ codes[others:].T >= enough[others:]
-            plausible &= strip[:, None] < np.arange(others, len(tile))
-            plausible &= (balls[strip, None] != balls[others:]) | (balls[others:] < 0)
-            rows, columns = plausible.any(axis=1), plausible.any(axis=0)
-            a, b = strip[rows], others + np.flatnonzero(columns)
-            linked = plausible[np.ix_(rows, columns)] & (units[a] @ units[b].T >= self.threshold)
+        for a, b, plausible in self._plausible(tile, len(first), second is None):
+            linked = plausible & (units[a] @ units[b].T >= self.threshold)
             for cells in earlier.T:
                 linked &= cells[a, None] != cells[b]
             links[a] += linked @ copies[b]
@@ -140,6 +150,30 @@ class CosineSearch:
         found = pa.table({"node": forest.nodes, "root": forest.roots, "links": links})
         return found.filter(pa.array(links > 0))
 
+    def _plausible(
+        self, tile: pa.Table, first_rows: int, is_one_block: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Strip by strip: some rows, some others, and which of their upper bounds suffice."""
+        dimensions = tile["dimensions"][0].as_py()
+        records = np.frombuffer(b"".join(tile["code"].to_numpy()), _code_type(dimensions))
+        factors, balls = records["factor"], tile["ball"].fill_null(-1).to_numpy()
+        queries = _restored(records, dimensions)
+        codes = estimators(records["signs"], factors, dimensions)
+        enough = self.threshold - self.margins(factors, dimensions)
+        slack = records["error"] * self._reach(dimensions) / factors.min()
+        for start in range(0, first_rows, _STRIP_ROWS):
+            strip = np.arange(start, min(start + _STRIP_ROWS, first_rows))
+            others = start if is_one_block else first_rows
+            plausible = queries[strip] @ codes[others:].T + slack[strip, None] >= enough[others:]
+            plausible &= strip[:, None] < np.arange(others, len(tile))
+            plausible &= (balls[strip, None] != balls[others:]) | (balls[others:] < 0)
+            rows, columns = plausible.any(axis=1), plausible.any(axis=0)
+            yield strip[rows], others + np.flatnonzero(columns), plausible[np.ix_(rows, columns)]
+
+    def _reach(self, dimensions: int) -> float:
+        """The share of a randomly turned error's length that may lie along any one direction."""
+        return min(1.0, self.deviations / math.sqrt(max(dimensions - 1, 1)))
+
 
 def estimators(signs: np.ndarray, factors: np.ndarray, dimensions: int) -> np.ndarray:
     """Rows whose product with a rotated vector is an unbiased estimate of the true product."""
@@ -204,15 +238,33 @@ def _search_links(classes: DataFrame, search: CosineSearch) -> DataFrame:
     populations = stage(classes.groupBy(*_SPACE).agg(F.count("*").alias("population")))
     sized = balanced_join(classes, populations, _SPACE, spread_by=["node"])
     index = F.arrow_udf(search.index, _INDEX_TYPE)("embedding", "population")
-    carried = [*_SPACE, "node", "copies", "embedding", "ball"]
-    placed = sized.select(*carried, index.alias("index")).select(
-        "*", F.posexplode("index.cells").alias("table", "cell")
+    indexed = stage(sized.withColumn("index", index).select("*", "index.*").drop("index"))
+    coded = [*_SPACE, "node", "ball", "code"]
+    codes = indexed.select(*coded, F.posexplode("cells").alias("table", "cell"))
+    tiling = {"block_rows": search.block_rows, "clique": "ball"}
+    suspects = compare_in_tiles(codes, _CELL, search.suspects, "node long, table int", **tiling)
+    wanted = stage(suspects.groupBy("node").agg(F.collect_set("table").alias("tables")))
+
+    fetched = stage(indexed.join(wanted, "node")).withColumn("table", F.explode("tables"))
+    cell, earlier = F.get("cells", "table"), F.slice("cells", 1, F.col("table"))
+    vectors = fetched.select(
+        *coded, "copies", "embedding", "table", cell.alias("cell"), earlier.alias("earlier_cells")
     )
-    earlier = F.slice("index.cells", 1, F.col("table")).alias("earlier_cells")
-    entries = placed.select(*carried, "index.signs", "index.factor", "table", "cell", earlier)
     schema = "node long, root long, links long"
-    cell = [*_SPACE, "table", "cell"]
-    return compare_in_tiles(entries, cell, search.link_tile, schema, search.block_rows, "ball")
+    return compare_in_tiles(vectors, _CELL, search.link_tile, schema, **tiling)
+
+
+def _code_type(dimensions: int) -> np.dtype:
+    sizes = {"signs": -(dimensions // -8), "levels": -(dimensions // -2)}
+    numbers = [(name, np.float32) for name in ("factor", "step", "error")]
+    return np.dtype([*numbers, *[(name, np.uint8, (size,)) for name, size in sizes.items()]])
+
+
+def _restored(records: np.ndarray, dimensions: int) -> np.ndarray:
+    """The rotated vectors, as nearly as their levels tell them."""
+    levels = np.stack([records["levels"] >> 4, records["levels"] & 15], axis=2)
+    centred = levels.reshape(len(records), -1)[:, :dimensions] - np.float32(_TOP_LEVEL / 2)
+    return centred * records["step"][:, None]
 
 
 def _digest(embedding: Column) -> Column:
