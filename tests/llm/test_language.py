@@ -1,12 +1,16 @@
 """Language identification is judged on held-out texts."""
 
+import math
+from dataclasses import replace
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import evaluate
 from tests.llm.corpus import SYLLABLES, documents, prose
-from truestars.llm.language import Training, fit_language_model
+from truestars.llm.language import LanguageModel, Training, _descend, fit_language_model
 from truestars.llm.queries import document_languages
 from truestars.sources.tables import read_table
 
@@ -49,6 +53,9 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
     *letterless, unknown = evaluate(spark, model.identify, "string", [None, "", "1 ?! 😀", "αβγ δε"])
     assert letterless == [NO_LANGUAGE] * 3
     assert unknown["rejected"] and unknown["language"] in SYLLABLES
+    undecided = replace(model, embeddings=model.embeddings * 0)
+    (tied,) = evaluate(spark, undecided.identify, "string", ["ro"])
+    assert tied == {"language": "ka", "score": pytest.approx(1 / 3), "rejected": True}
     assert evaluate(spark, model.identify, "string", [None]) == [NO_LANGUAGE]
 
 
@@ -65,6 +72,56 @@ def test_mixed_texts_are_rejected_where_languages_are_easy_to_tell_apart(spark):
     assert [guess["rejected"] for guess in found] == list(rejected.values())
 
 
+@pytest.mark.parametrize("left_out", ["de", "es"])
+def test_a_language_that_was_left_out_of_training_is_rejected(spark, sample_tables, left_out):
+    docs = read_table(spark, sample_tables, "documents").withColumn("new", F.col("lang") == left_out)
+    guess = fit_language_model(docs.where("NOT new")).identify(F.col("text"))
+    rates = dict(docs.groupBy("new").agg(F.avg(guess["rejected"].cast("int"))).collect())
+    assert rates[True] >= 0.95 and rates[False] <= 0.02
+
+
+def test_guesses_equal_a_plain_mean_and_softmax(spark, model):
+    def buckets(text):
+        for letters in filter(None, ("".join(filter(str.isalpha, w)) for w in text.lower().split())):
+            for start in range(len(letters) + 1):
+                state = 0
+                for place, character in enumerate(f" {letters} "[start : start + 4]):
+                    state = ((state ^ state >> 29) + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+                    yield from [state >> 47] * bool(start or place)
+
+    texts = ["ka Ro", "tita, 12 l'ore жи!", "a", "ka ka ka re\nre шу"]
+    for text, guess in zip(texts, evaluate(spark, model.identify, "string", texts)):
+        mean = np.mean([model.embeddings[bucket] for bucket in buckets(text)], axis=0)
+        odds = [math.exp(logit / model.temperature) for logit in mean @ model.output]
+        assert guess["language"] == model.languages[odds.index(max(odds))]
+        assert guess["score"] == pytest.approx(max(odds) / sum(odds), rel=1e-4)
+
+
+def test_a_training_step_follows_the_gradient_of_the_cross_entropy():
+    rng, features = np.random.default_rng(0), np.array([0, 2, 2])
+    start = LanguageModel(("a", "b"), rng.normal(size=(4, 3)), rng.normal(size=(3, 2)))
+    stepped = replace(start, embeddings=start.embeddings.copy(), output=start.output.copy())
+    one_window = SimpleNamespace(draw=lambda *_: (features, np.array([3]), np.array([1])))
+    _descend(stepped, one_window, Training(steps=1, batch_size=1), rng)
+
+    def loss(model):
+        logits = model.embeddings[features].mean(axis=0) @ model.output
+        return np.log(np.exp(logits).sum()) - logits[1]
+
+    for name in ("embeddings", "output"):
+        before, after = getattr(start, name), getattr(stepped, name)
+        for cell in np.ndindex(before.shape):
+            nudged = before.copy()
+            nudged[cell] += 1e-6
+            slope = (loss(replace(start, **{name: nudged})) - loss(start)) / 1e-6
+            assert before[cell] - after[cell] == pytest.approx(slope, abs=1e-4)
+
+
+def test_too_many_languages_are_refused(labelled):
+    with pytest.raises(ValueError, match="raise max_languages"):
+        fit_language_model(labelled, Training(max_languages=2))
+
+
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
     again = fit_language_model(labelled.repartition(5), QUICK)
     np.testing.assert_array_equal(again.embeddings, model.embeddings)

@@ -20,10 +20,10 @@ UNDETERMINED = "und"
 
 _PASSAGE = r"(?s).{1,200}(?=\s|$)|.{1,200}"
 _LETTER = r"\p{L}"
-_MAX_LANGUAGES = 2000
 _LONGEST_NGRAM = 4
 _LONGEST_WINDOW = 24
 _ROWS_AT_ONCE = 1 << 14
+_LANGUAGES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,12 @@ class Training:
     The sample holds at most `max_passages` passages of up to 200 characters, from anywhere in
     their texts and evenly over the languages. Rejection is set so that it turns away at most the
     share `false_rejections` of rightly identified held-back text: both of its short windows, and of
-    its passages when the share `quoted_share` of each is in another language.
+    its passages when the share `quoted_share` of each is in another language. A `lang` column with
+    over `max_languages` values is refused as the wrong column: each would have too few passages.
     """
 
     max_passages: int = 20_000
+    max_languages: int = 2000
     bucket_bits: int = 17
     dimensions: int = 16
     steps: int = 800
@@ -49,26 +51,35 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted classifier. Scores below `threshold` are rejected."""
+    """A fitted classifier. Scores below `threshold` are rejected.
+
+    A softmax is also sure of languages that it has never seen. So `familiar` has a bit for each
+    n-gram that a language's passages showed, and a text is rejected too if over the share
+    `max_novelty` of its n-grams is new to the language that it is taken for.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     output: np.ndarray
     temperature: float = 1.0
     threshold: float = 0.0
+    familiar: np.ndarray | None = None
+    max_novelty: float = 1.0
 
     def identify(self, text: Column) -> Column:
         """A struct of the whole text's `language`, its probability as `score`, and `rejected`.
 
         A text that is null or has no letter is `und`, scores 0 and is rejected. A model that has
-        learned no language calls all other texts `und` too, but has no reason to reject them.
+        learned no language calls all other texts `und` too, but has no reason to reject them. Of
+        equally likely languages, the first by name is given.
         """
         has_letter = F.coalesce(text.rlike(_LETTER), F.lit(False))
-        guess = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-        if self.languages:
-            best = text_function(self._best, "language string, score double")
-            guess = F.when(has_letter, best(text)).otherwise(guess)
-        return guess.withField("rejected", ~has_letter | (guess["score"] < self.threshold))
+        none = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        none = none.withField("rejected", ~has_letter)
+        if not self.languages:
+            return none
+        best = text_function(self._best, "language string, score double, rejected boolean")
+        return F.when(has_letter, best(text)).otherwise(none)
 
     def probabilities(self, means: np.ndarray) -> np.ndarray:
         """The probability of each language, for rows of mean embeddings."""
@@ -78,16 +89,40 @@ class LanguageModel:
 
     def mean_embeddings(self, texts: pa.Array) -> np.ndarray:
         """For each text, the mean of the embeddings of all its n-grams."""
-        words = indexed_words(texts)
-        features, per_word = subwords(words.distinct, len(self.embeddings))
-        word_sums = _sum_rows(self.embeddings, features, per_word)
-        sums = _sum_rows(np.column_stack([word_sums, per_word]), words.ids, words.per_text)
-        return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+        return _Ngrams(texts, len(self.embeddings)).mean(self.embeddings)
+
+    def novelty(self, ngrams: "_Ngrams", languages: np.ndarray) -> np.ndarray:
+        """For each text, the share of its n-grams that the given language has never shown."""
+        shares, present = np.zeros(len(languages)), np.unique(languages)
+        for start in range(0, len(present), _LANGUAGES_AT_ONCE):
+            some = present[start : start + _LANGUAGES_AT_ONCE]
+            is_new = np.unpackbits(~self.familiar[some], axis=1).T.astype(np.float32, order="C")
+            shares += (ngrams.mean(is_new) * (languages[:, None] == some)).sum(axis=1)
+        return shares
 
     def _best(self, texts: pa.Array) -> pa.Array:
-        probabilities = self.probabilities(self.mean_embeddings(texts))
-        language = pa.array(self.languages).take(probabilities.argmax(axis=1))
-        return as_struct(language=language, score=probabilities.max(axis=1))
+        ngrams = _Ngrams(texts, len(self.embeddings))
+        probabilities = self.probabilities(ngrams.mean(self.embeddings))
+        best, score = probabilities.argmax(axis=1), probabilities.max(axis=1)
+        rejected = score < self.threshold
+        if self.familiar is not None:
+            rejected |= self.novelty(ngrams, best) > self.max_novelty
+        language = pa.array(self.languages).take(best)
+        return as_struct(language=language, score=score, rejected=rejected)
+
+
+class _Ngrams:
+    """The hashed n-grams of some texts, found once for each different word."""
+
+    def __init__(self, texts: pa.Array, buckets: int):
+        self._words = indexed_words(texts)
+        self.features, self._per_word = subwords(self._words.distinct, buckets)
+
+    def mean(self, table: np.ndarray) -> np.ndarray:
+        """For each text, the mean of the rows that `table` has for its n-grams."""
+        words, word_sums = self._words, _sum_rows(table, self.features, self._per_word)
+        sums = _sum_rows(np.column_stack([word_sums, self._per_word]), words.ids, words.per_text)
+        return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -111,7 +146,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     if len(fitted["lang"].unique()) < len(languages) or not len(held_back):
         fitted = held_back = sample
     _descend(model, _Windows(fitted, model), training, random)
-    return _calibrated(model, held_back, fitted, training, random)
+    calibrated = _calibrated(model, held_back, fitted, training, random)
+    return _wary_of_unlearned(calibrated, held_back, fitted, training)
 
 
 def subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,6 +242,34 @@ def _calibrated(
     return replace(scaled, threshold=min(threshold(means, labels), threshold(*quoting)))
 
 
+def _wary_of_unlearned(
+    model: LanguageModel, held_back: pa.Table, fitted: pa.Table, training: Training
+) -> LanguageModel:
+    """`model` with each language's n-grams, and the novelty that tells an unlearned language.
+
+    A held-back passage is judged by its own language, and by the runner-up as if its own were left
+    out. The limit lies halfway between the usual novelties of the two, for the language in which
+    they are closest, and always leaves room for a quote.
+    """
+    buckets = len(model.embeddings)
+
+    def shown(language: str) -> np.ndarray:
+        passages = fitted.filter(pc.field("lang") == language)["passage"].combine_chunks()
+        return np.packbits(np.bincount(_Ngrams(passages, buckets).features, minlength=buckets) > 0)
+
+    model = replace(model, familiar=np.stack(list(map(shown, model.languages))))
+    ngrams = _Ngrams(held_back["passage"].combine_chunks(), buckets)
+    labels = pc.index_in(held_back["lang"], pa.array(model.languages)).to_numpy()
+    logits = ngrams.mean(model.embeddings) @ model.output
+    logits[np.arange(len(labels)), labels] = -np.inf
+    own, left_out = (
+        [np.median(novelty[labels == label]) for label in np.unique(labels)]
+        for novelty in (model.novelty(ngrams, labels), model.novelty(ngrams, logits.argmax(axis=1)))
+    )
+    room = max((min(left_out) - max(own)) / 2, training.quoted_share)
+    return replace(model, max_novelty=float(max(own) + room))
+
+
 def _with_quotes(
     model: LanguageModel,
     passages: pa.Table,
@@ -242,9 +306,10 @@ def _sample_passages(docs: DataFrame, training: Training) -> pa.Table:
     )
     usable = labelled.where(F.col("text").rlike(_LETTER))
     texts = usable.withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
-    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(_MAX_LANGUAGES + 1)
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has over {_MAX_LANGUAGES} values, which cannot all be languages")
+    most = training.max_languages
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(most + 1)
+    if len(sizes) > most:
+        raise ValueError(f"lang has over {most} values; raise max_languages if all are languages")
     quota = max(training.max_passages // max(len(sizes), 1), 1)
     rates = [F.lit(value) for lang, size in sizes for value in (lang, quota / max(size, 1))]
     rate = F.create_map(*rates).cast("map<string,double>")[F.col("lang")]
