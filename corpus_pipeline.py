@@ -12,11 +12,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.llm.language import fit_language_model
+from truestars.llm import quality
+from truestars.llm.batches import use_small_batches
+from truestars.llm.language import Training, fit_language_model
 from truestars.llm.mixing import mixed_documents
 from truestars.llm.pieces import round_trip
-from truestars.llm.quality import resample
-from truestars.llm.queries import MIX_RECIPE
+from truestars.llm.queries import MIX_RECIPE, read_texts
 from truestars.llm.simhash import drop_near_duplicates
 from truestars.llm.vocabulary import Vocabulary
 from truestars.session import build_session
@@ -25,10 +26,15 @@ from truestars.sources.dumps import fingerprint
 from truestars.sources.tables import read_table, write_table
 from truestars.sources.workspace import new_folder, temporary_stages
 
+SAMPLING = {"seed": 0, "max_labels": quality.MAX_LABELS}
+LANGUAGE_TRAINING = Training()
+NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are drawn for resembling the good ones in `labels`. Blank ones go."""
-    return resample(docs, read_table(spark, sf_dir, "labels")).kept(docs)
+    use_small_batches(spark)
+    return quality.resample(docs, read_table(spark, sf_dir, "labels"), **SAMPLING).kept(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,24 +42,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without a letter go. If no document has a language, all the others stay.
     """
-    return docs.where(~fit_language_model(docs).identify(F.col("text"))["rejected"])
+    use_small_batches(spark)
+    model = fit_language_model(docs, LANGUAGE_TRAINING)
+    return docs.where(~model.identify(F.col("text"))["rejected"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of exact and near copies; of identical rows, one."""
-    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    use_small_batches(spark)
+    return drop_near_duplicates(docs, **NEAR_COPIES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's weight calls for: from never to three times.
 
-    Null is a source like any other, and a text without words is never taken.
+    Null is a source like any other, and a text without words is never taken. The partitions, and so
+    the files that are written from them, are the shards of the mix in order.
     """
     return mixed_documents(docs, MIX_RECIPE)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of each row of the mix, and whether they decode to its text. Null has none."""
+    use_small_batches(spark)
     coded = round_trip("text", Vocabulary.load()).alias("coded")
     return docs.select("doc_id", "lang", "source", "text", coded).select(
         "doc_id",
@@ -74,20 +85,32 @@ STAGES = [
 ]
 
 
+def stage_settings() -> dict[str, object]:
+    """What the result of each stage depends on, beside the stage before it."""
+    return {
+        "quality": (SAMPLING, quality.BUCKET_BITS),
+        "language": LANGUAGE_TRAINING,
+        "near_duplicates": NEAR_COPIES,
+        "mix": MIX_RECIPE,
+        "pieces": Vocabulary.load(),
+    }
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return the last one's table.
 
     Every stage is written as Parquet under `output`, by default a new folder in the shared one,
     and read again; its working tables are then removed. A run that is given the `output` of an
-    earlier one goes on after the stages that it finished, unless an input file has changed since.
+    earlier one goes on after the stages that it finished. A changed input file, setting or
+    tokenizer model reruns the first stage that depends on it, and all that follow.
     """
     output = output or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents", spread=True)
+    docs, settings = read_texts(spark, sf_dir), stage_settings()
     origin = fingerprint(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")])
     for name, stage in STAGES:
         path = f"{output}/{name}"
-        origin = hashlib.sha256(f"{origin} {name}".encode()).hexdigest()
-        # Written last, the mark says that the table is whole, and which files and stages made it.
+        origin = hashlib.sha256(f"{origin} {name} {settings.get(name)}".encode()).hexdigest()
+        # Written last, the mark says that the table is whole, and what it was made from.
         mark = f"{path}/_ORIGIN_{origin}"
         if files.is_file(spark, mark):
             docs = spark.read.parquet(path)
