@@ -1,6 +1,7 @@
 """Every stage's decisions take effect, and a stopped run can go on."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,29 @@ def test_stages_run_again_only_when_an_input_has_changed(spark, tmp_path, monkey
     assert not any(files.is_file(spark, path) for path in working_files)
 
 
+def test_a_changed_setting_reruns_its_stage_and_the_later_ones(
+    spark, tmp_path, vocabulary, monkeypatch
+):
+    ran, names = [], list(dict(corpus_pipeline.STAGES))
+
+    def noted(name):
+        return lambda spark, docs, sf_dir: ran.append(name) or docs
+
+    def stages_run():
+        ran.clear()
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+        return ran
+
+    write_tables(spark, tmp_path, CLEAN[:3], [])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, noted(name)) for name in names])
+    assert stages_run() == names and stages_run() == []
+    monkeypatch.setattr(corpus_pipeline, "MIX_RECIPE", replace(corpus_pipeline.MIX_RECIPE, seed=1))
+    assert stages_run() == ["mix", "pieces"]
+    other = replace(vocabulary, pieces=(*vocabulary.pieces[:-1], "another"))
+    monkeypatch.setattr(corpus_pipeline.Vocabulary, "load", lambda: other)
+    assert stages_run() == ["pieces"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
