@@ -137,7 +137,7 @@ def test_a_section_about_comments_belongs_to_the_article():
 
 A, B = prose(40, 45), prose(41, 35)
 TWO = f"<p>{A}</p><p>{B}</p>"
-ADVERT = '<div><a href="/"><img></a><span><b>Buy</b> <i>now</i></span><span><b>9</b>.99</span></div>'
+ADVERT = '<div><a href="/"><img></a><span><b>Buy</b> <i>now</i></span><span><b>9</b>$</span></div>'
 
 MISLEADING_PAGES = {
     f'<main>{HEADLINE}<div class="elementor-widget">{TWO}</div></main>': f"Title {A} {B}",
@@ -160,6 +160,10 @@ MISLEADING_PAGES = {
     f"<article>{HEADLINE}<p>{A}</p>{ADVERT}<p>{B}</p><div>{REMARKS}</div>": f"Title {A} {B}",
     f"<main><section>{HEADLINE}{TWO}</section><section>{REMARKS}</section>": f"Title {A} {B}",
     f"<div class=a>{HEADLINE}<p>{BLURB}</div><div class=b>{TWO}</div>": f"Title {BLURB} {A} {B}",
+    f"<title>Site</title><div>{HEADLINE}{PARAGRAPHS}</div><div><h4>Site</h4>{NOTICE}": ARTICLE,
+    f'<div class="sidebar-left"><h2>Title</h2>{TWO}</div><div>{NOTICE}</div><div class=t>{THREAD}': (
+        f"Title {A} {B}"
+    ),
     f"<article><p>{A}</p></article><div><p>{ESSAYS[0]}</p></div>": A,
     f"<div class=post><header>{HEADLINE}</header><div>{TWO}</div></div>": f"Title {A} {B}",
     f"<article><p>{A}</p><div><figure><img><figcaption>A small cat</figure></div><p>{B}": (

@@ -17,6 +17,10 @@ from truestars.llm.html_lines import PROSE, Element, Line, Page
 # An element with fewer dense lines may be only a headline and its lead, with the body beside it.
 _BODY_LINES = 3
 
+# How much text counts when the article is looked for: under a heading that spells the page's title,
+# and, on a page without a headline, inside an element that is set apart.
+_TITLE_WEIGHT, _WRAPPER_WEIGHT = 4, 0.5
+
 _WHOLE_PAGE = ("", "html", "body")
 _SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
@@ -37,9 +41,9 @@ class Layout:
         anchors = _article_heading(page)
         self.headline = self._find_headline(anchors)
         anchors += [] if self.headline is None else [self.headline]
-        holder, core = self._find_holder(self._marked_credit(anchors))
         self.credit = np.zeros(len(dense))
-        if core is not None:
+        if (start := self._find_start(self._marked_credit(anchors))) is not None:
+            holder, core = self._find_holder(start, self._marked_credit([*anchors, start]))
             expected = _covered(len(dense), self._expected_spans(holder, core))
             credit = self._marked_credit([*anchors, core])
             self.credit = np.where(expected, credit, np.minimum(credit, SET_APART))
@@ -51,14 +55,17 @@ class Layout:
             wraps = 0 < element.credit <= SET_APART and any(map(element.holds, anchors))
             credits[element] = min(FULL if wraps else element.credit, credits[element.marked])
         credit = np.array([credits[line.marked] for line in self._lines])
+        return np.where(self._in_posts(anchors), np.minimum(credit, SET_APART), credit)
+
+    def _in_posts(self, anchors: list[int]) -> np.ndarray:
+        """Which lines are labelled as comments or adverts, or lie in a thread without an anchor."""
         posts = [
             (post.start, post.stop)
             for thread in self._threads
             if not any(post.holds(anchor) for post in thread for anchor in anchors)
             for post in thread
         ]
-        apart = self._labelled | _covered(len(credit), posts)
-        return np.where(apart, np.minimum(credit, SET_APART), credit)
+        return self._labelled | _covered(len(self._lines), posts)
 
     def _signed_siblings(self) -> Iterator[list[Element]]:
         """Threads: like siblings that all open with a byline, and after which no text goes on."""
@@ -67,12 +74,14 @@ class Layout:
             if box.start < box.stop and box.tag not in ("section", "td"):
                 families[box.container, box.form].append(box)
         chars, last_text = offsets(self._chars), {}
+        headings = offsets([line.is_heading for line in self._lines])
         for at in np.flatnonzero(self._dense):
             last_text[self._lines[at].container] = at
 
         def is_signed(box: Element) -> bool:
             first = self._lines[box.start]
-            is_byline = not (first.is_heading or first.text.endswith(_SENTENCE_ENDS))
+            is_byline = first.block != "figcaption" and not first.text.endswith(_SENTENCE_ENDS)
+            is_byline &= headings[box.stop] == headings[box.start]
             return is_byline and first.own_chars < chars[box.stop] - chars[box.start + 1]
 
         for (parent, _), boxes in families.items():
@@ -81,29 +90,37 @@ class Layout:
                     yield boxes
 
     def _find_headline(self, article_heading: list[int]) -> int | None:
-        """The heading that makes up much of the title, or the <h1> with the most text under it."""
+        """Of the <h1>s and the heading that spells the title, that with the most text under it."""
         lines, title, credit = self._lines, self._page.title, self._marked_credit(article_heading)
         headings = [at for at, line in enumerate(lines) if line.is_heading and credit[at]]
-        long_enough = (at for at in headings if 3 * len(lines[at].text) >= len(title))
-        if titled := [at for at in long_enough if lines[at].text in title]:
-            return max(titled, key=lambda at: (len(lines[at].text), lines[at].block == "h1"))
-        rivals = [at for at in headings if lines[at].block == "h1"] or article_heading
-        weights = self._chars * self._dense * credit
-        return rivals[np.add.reduceat(weights, rivals).argmax()] if rivals else None
-
-    def _find_holder(self, credit: np.ndarray) -> tuple[Element, int] | tuple[None, None]:
-        """The element around the headline and its body, and a line of its weightiest container."""
-        eligible = (credit > SET_APART) & (np.arange(len(credit)) >= (self.headline or 0))
-        is_body = eligible & self._dense
-        is_prose = eligible & [line.block in PROSE and not line.is_heading for line in self._lines]
-        is_text = is_body | (is_prose & (self._chars > 0))
-        anchor = self.headline
-        if anchor is None or not is_text.any():
-            weights = self._chars * credit * (credit >= SET_APART)
-            for preferred in (self._in_landmark(), self._dense):
-                weights = weights * preferred if (weights * preferred).any() else weights
-            if (anchor := self._weightiest(weights, anchor)) is None:
-                return None, None
+        spelling = (at for at in headings if credit[at] > SET_APART and lines[at].text in title)
+        titled = [at for at in spelling if 3 * len(lines[at].text) >= len(title)]
+        first_level = [at for at in headings if lines[at].block == "h1"] or article_heading
+        if not (rivals := sorted({*titled, *first_level})):
+            return None
+        under = np.add.reduceat(self._chars * credit, rivals)
+        return rivals[np.argmax(under * np.where(np.isin(rivals, titled), _TITLE_WEIGHT, 1))]
+
+    def _text_lines(self, credit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the lines after the headline that are not set apart: the dense ones, and the prose."""
+        eligible = (credit > SET_APART) & (self._chars > 0)
+        eligible[: self.headline or 0] = False
+        is_prose = [line.block in PROSE and not line.is_heading for line in self._lines]
+        return eligible & self._dense, eligible & is_prose
+
+    def _find_start(self, credit: np.ndarray) -> int | None:
+        """The headline if text follows it, or else a line of the likeliest container."""
+        if self.headline is not None and np.any(self._text_lines(credit)):
+            return self.headline
+        weights = self._chars * np.maximum(credit, _WRAPPER_WEIGHT) * (credit >= SET_APART)
+        for preferred in (~self._in_posts([]), self._in_landmark(), self._dense):
+            weights = weights * preferred if (weights * preferred).any() else weights
+        return self._weightiest(weights, self.headline)
+
+    def _find_holder(self, anchor: int, credit: np.ndarray) -> tuple[Element, int]:
+        """The element around an anchor line and its body, and a line of its weightiest part."""
+        is_body, is_prose = self._text_lines(credit)
+        is_text = is_body | is_prose
         measures = (is_body, is_body * self._chars, is_body & is_prose, is_text)
         before = np.column_stack(list(map(offsets, measures)))
 
