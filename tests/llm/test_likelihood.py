@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
+from truestars.llm import lattice
 from truestars.llm.lattice import LatticeBuilder
 from truestars.llm.likelihood import score_documents, vocabulary_log_probs
 from truestars.llm.queries import document_likelihoods
@@ -111,3 +112,17 @@ def test_sample_documents(spark, sample_tables):
     held_out = scored.where("held_out").agg(F.sum("score"), F.sum("vocabulary_score"))
     ((adapted, unadapted),) = rows_of(held_out)
     assert 0 > adapted > 0.8 * unadapted
+
+
+@pytest.mark.parametrize("window", [1, 7, 500])
+def test_a_long_word_gets_the_same_sums_a_window_at_a_time(vocabulary, monkeypatch, window):
+    word = pa.array(["internationalization𒀀" * 40 + "a" * 300 + "=" * 99])
+    builder, log_probs = lattice.LatticeBuilder(vocabulary), vocabulary_log_probs(vocabulary)
+    whole = builder.build(word)
+    monkeypatch.setattr(lattice, "WINDOW_CHARS", window)
+    windowed, counts = builder.build(word), np.array([3])
+    assert isinstance(windowed, lattice.WindowedLattice)
+    assert windowed.log_marginals(log_probs) == pytest.approx(whole.log_marginals(log_probs))
+    np.testing.assert_allclose(
+        windowed.expected_uses(log_probs, counts), whole.expected_uses(log_probs, counts), atol=1e-6
+    )

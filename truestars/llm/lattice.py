@@ -1,8 +1,11 @@
 """All segmentations of many words at once, and the forward and backward sums over them."""
 
 import itertools
+import math
+from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -13,6 +16,28 @@ from truestars.llm.batches import offsets, owners
 from truestars.llm.vocabulary import Vocabulary
 from truestars.llm.words import spaced
 
+WINDOW_CHARS = 1 << 16
+
+
+class Edges(NamedTuple):
+    """Edges between the positions of a text, and which edge makes each use of a piece.
+
+    An edge uses one piece, or the several byte pieces of one character.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    use_edges: np.ndarray
+    use_pieces: np.ndarray
+
+    def weights(self, log_probs: np.ndarray) -> np.ndarray:
+        """The log probability of each edge."""
+        return np.bincount(self.use_edges, log_probs[self.use_pieces])
+
+    def per_piece(self, uses: np.ndarray, pieces: int) -> np.ndarray:
+        """How often each piece is used, if each edge is used so often."""
+        return np.bincount(self.use_pieces, uses[self.use_edges], pieces)
+
 
 class LatticeBuilder:
     """Finds the pieces in words. Each task builds the automaton once, when it first needs it."""
@@ -26,9 +51,14 @@ class LatticeBuilder:
         within_words = tuple("" if " " in piece[1:] else piece for piece in self._vocabulary.pieces)
         return replace(self._vocabulary, pieces=within_words).automaton()
 
-    def build(self, words: pa.Array) -> "Lattice":
+    def build(self, words: pa.Array) -> "Lattice | WindowedLattice":
         """The lattice of these words, each with a space before it."""
         text = " " + spaced(words)[0].decode()
+        if len(words) == 1 and len(text) > WINDOW_CHARS:
+            return WindowedLattice(text, self._edges, int(self._lengths.max()))
+        return Lattice(pc.utf8_length(words).to_numpy() + 1, self._edges(text))
+
+    def _edges(self, text: str) -> Edges:
         matches = np.fromiter(itertools.chain.from_iterable(self._automaton.iter(text)), np.int64)
         ends, pieces = matches[0::2] + 1, matches[1::2]
         starts = ends - self._lengths[pieces]
@@ -39,8 +69,7 @@ class LatticeBuilder:
         spelled = [self._vocabulary.spell(text[at]) for at in gaps]
         gap_edges = len(pieces) + owners(np.array([len(ids) for ids in spelled], int))
         gap_pieces = np.fromiter(itertools.chain.from_iterable(spelled), np.int64)
-        return Lattice(
-            lengths=pc.utf8_length(words).to_numpy() + 1,
+        return Edges(
             starts=np.concatenate([starts, gaps]),
             ends=np.concatenate([ends, gaps + 1]),
             use_edges=np.concatenate([np.arange(len(pieces)), gap_edges]),
@@ -51,42 +80,89 @@ class LatticeBuilder:
 class Lattice:
     """Edges between the positions of words of the given `lengths`, which lie end to end.
 
-    An edge uses one piece, or the several byte pieces of one character. All weights and results
-    are natural logarithms, so nothing underflows however long a word is.
+    All weights and results are natural logarithms, so nothing underflows however long a word is.
     """
 
-    def __init__(
-        self,
-        lengths: np.ndarray,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        use_edges: np.ndarray,
-        use_pieces: np.ndarray,
-    ):
-        self._word = owners(lengths)[starts]
+    def __init__(self, lengths: np.ndarray, edges: Edges):
+        self._edges, self._word = edges, owners(lengths)[edges.starts]
         # One word's last position is not the next one's first, so each has a node more.
         self._first = offsets(lengths + 1)[:-1]
         self._last = self._first + lengths
-        self._sources, self._targets = starts + self._word, ends + self._word
-        self._use_edges, self._use_pieces = use_edges, use_pieces
+        self._sources, self._targets = edges.starts + self._word, edges.ends + self._word
         depths = self._targets - self._first[self._word]
         self._forward = _Sweep(self._sources, self._targets, depths)
 
     def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed probabilities of all its segmentations."""
-        return self._forward.run(self._edge_weights(log_probs))[self._last]
+        return self._forward.run(self._edges.weights(log_probs))[self._last]
 
     def expected_uses(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in so many occurrences of each word."""
-        weights = self._edge_weights(log_probs)
+        weights = self._edges.weights(log_probs)
         backward = _Sweep(self._targets, self._sources, self._last[self._word] - self._sources)
         before, after = self._forward.run(weights), backward.run(weights)
         through = before[self._sources] + weights + after[self._targets]
         uses = np.exp(through - before[self._last][self._word]) * word_counts[self._word]
-        return np.bincount(self._use_pieces, uses[self._use_edges], len(log_probs))
+        return self._edges.per_piece(uses, len(log_probs))
 
-    def _edge_weights(self, log_probs: np.ndarray) -> np.ndarray:
-        return np.bincount(self._use_edges, log_probs[self._use_pieces])
+
+class WindowedLattice:
+    """The sums of a `Lattice` for one very long word, of which only a window has edges at a time.
+
+    A window has the edges that end in it. They start at most `reach` positions before it, so the
+    totals of those positions are all that one window hands to the next, in either direction.
+    """
+
+    def __init__(self, text: str, find_edges: Callable[[str], Edges], reach: int):
+        self._text, self._find_edges, self._reach = text, find_edges, reach
+        self._begins = range(0, len(text), WINDOW_CHARS)
+
+    def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
+        """The log of the summed probabilities of all segmentations, as an array of one."""
+        return self._handed_on(log_probs)[-1][-1:]
+
+    def expected_uses(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used in so many occurrences of the word."""
+        *received, at_end = self._handed_on(log_probs)
+        uses, from_later = np.zeros(len(log_probs)), np.zeros(1)
+        for begin, from_earlier in reversed(list(zip(self._begins, received))):
+            edges, weights = self._window(begin, log_probs)
+            last = edges.ends.max()
+            before = _path_totals(edges.starts, edges.ends, weights, from_earlier)
+            after = _path_totals(last - edges.ends, last - edges.starts, weights, from_later)[::-1]
+            through = before[edges.starts] + weights + after[edges.ends]
+            uses += edges.per_piece(np.exp(through - at_end[-1]), len(log_probs))
+            from_later = after[: len(from_earlier)][::-1]
+        return uses * word_counts[0]
+
+    def _handed_on(self, log_probs: np.ndarray) -> list[np.ndarray]:
+        """The forward totals that each window receives, and those with which the last one ends."""
+        handed = [np.zeros(1)]
+        for begin in self._begins:
+            edges, weights = self._window(begin, log_probs)
+            totals = _path_totals(edges.starts, edges.ends, weights, handed[-1])
+            handed.append(totals[-self._reach - 1 :].copy())
+        return handed
+
+    def _window(self, begin: int, log_probs: np.ndarray) -> tuple[Edges, np.ndarray]:
+        lead = min(begin, self._reach)
+        edges = self._find_edges(self._text[begin - lead : begin + WINDOW_CHARS])
+        return edges, np.where(edges.ends > lead, edges.weights(log_probs), -np.inf)
+
+
+def _path_totals(
+    sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, first_totals: np.ndarray
+) -> np.ndarray:
+    """The log-space recursion along one chain of positions, whose first totals are given."""
+    totals = first_totals.tolist() + [-math.inf] * (targets.max() + 1 - len(first_totals))
+    order = np.argsort(targets, kind="stable")
+    in_order = (part[order].tolist() for part in (sources, targets, weights))
+    for source, target, weight in zip(*in_order):
+        low, high = totals[target], totals[source] + weight
+        if low > high:
+            low, high = high, low
+        totals[target] = high if low == -math.inf else high + math.log1p(math.exp(low - high))
+    return np.array(totals)
 
 
 class _Sweep:

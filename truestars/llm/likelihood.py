@@ -69,7 +69,8 @@ def score_documents(
     - `base_score`: under plain word counts, for comparison.
 
     A null or blank text is just an end. Repeated rows are each counted and returned, and ids may
-    be null. Without training rows the vocabulary's scores stay as they are.
+    be null. Without training rows the vocabulary's scores stay as they are. A text without white
+    space is one word, which is scored whole however long it is, a window at a time.
 
     The scores of the `shipped_words` commonest words travel with the tasks, and all other words
     are joined. That keeps most hot keys out of the join; a frequent word that is too long to
