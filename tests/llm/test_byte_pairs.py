@@ -5,6 +5,7 @@ import json
 import os
 import random
 import time
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ TRICKY_TEXTS = [
     "it's IT'S we'll ''s '''  'd",
     "a \xa0 b   c　\n\nd \x85 e​ f᠎ g   ",
     "\n\n  lead and trail \t\n",
-    "x</w> </w>y 1234567 ½²",
+    "x</w> </w>y 1234567 ½² a1b22/c=(d)\"e\" it's9 é/ж0",
     "a" * 999 + " " + "ab" * 777 + "!?" * 333,
 ]
 
@@ -48,7 +49,7 @@ def library_round_trip(library, text):
 
 def merge_plainly(word, merges):
     parts = list(word)
-    while ranked := [(merges.index(p), i) for i, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+    while ranked := [(merges.index(p), i) for i, p in enumerate(pairwise(parts)) if p in merges]:
         at = min(ranked)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
@@ -89,8 +90,8 @@ def test_any_texts_are_coded_as_the_library_codes_them(models, texts):
 def test_words_of_common_letters_are_spelled_as_the_library_spells_them(models):
     _, encoder, library = models
     rng, letters = random.Random(0), list(filter(str.isalpha, map(chr, range(0x530))))
-    text = " ".join(f"{rng.choice(letters)}{letter}{rng.choice(letters)}." for letter in letters * 9)
-    assert encoder.encode(pa.array([text])).to_pylist() == [library_round_trip(library, text)["ids"]]
+    text = " ".join(f"{rng.choice(letters)}{c}{rng.choice(letters)}." for c in letters * 9)
+    assert encoder.encode(pa.array([text]))[0].as_py() == library_round_trip(library, text)["ids"]
 
 
 def test_decoding_skips_null_and_unknown_ids(spark, models):

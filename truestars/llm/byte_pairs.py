@@ -14,7 +14,7 @@ import re
 import sys
 from collections.abc import Iterator
 from pathlib import Path
-from string import ascii_letters, whitespace
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ _MEMORY_BYTES, _ENTRY_BYTES = 120_000_000, 150
 
 # Latin, Greek and Cyrillic letters that stay letters in lower case. None changes its neighbours.
 _LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
-_PUNCTUATION = b".,;:!?"
+_WORD_ENDERS = b'.,;:!?")/=0123456789'
 
 # A file is accepted only if its pattern finds the same words in this text whole and run by run.
 _PROBE = "It's  a McCoy, naïve Да!\n\n(1234) we'll \tgo... <b>ok.\r\nso "
@@ -209,7 +209,7 @@ def _encoded(batches: Iterator[pa.Array], model: BytePairModel) -> Iterator[pa.A
 def _runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where no word can go on, and the number of each text's first run.
 
-    That is where ASCII white space follows a visible character, or punctuation a common letter.
+    That is where ASCII white space follows a visible character, or a sign or digit a letter.
     """
     bounds = offsets(pc.binary_length(texts).to_numpy())
     joined = pc.binary_join(as_lists(texts.cast(pa.binary()), np.array([len(texts)])), b"")
@@ -224,7 +224,7 @@ def _runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     is_start = np.zeros(len(data) + 1, bool)
     is_start[places] = np.isin(byte, list(whitespace.encode())) & ~after(WHITE_SPACE)
-    is_start[places] |= np.isin(byte, list(_PUNCTUATION)) & after(_LETTERS)
+    is_start[places] |= np.isin(byte, list(_WORD_ENDERS)) & after(_LETTERS)
     is_start[bounds] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     runs = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
@@ -261,7 +261,7 @@ def _require_supported(settings: dict) -> None:
         "a decoder other than byte-level": (settings["decoder"] or {}).get("type", "ByteLevel")
         != "ByteLevel",
         "special tokens that depend on their context": any(
-            set(token["content"].encode()) & {*whitespace.encode(), *_PUNCTUATION}
+            len(_runs(pa.array([f"word{token['content']}"]))[0]) > 1
             or any(map(token.get, token_options))
             for token in settings["added_tokens"]
         ),
