@@ -74,15 +74,16 @@ def test_mixed_texts_are_rejected_where_languages_are_easy_to_tell_apart(spark):
 
 @pytest.mark.parametrize("left_out", ["de", "es"])
 def test_a_language_that_was_left_out_of_training_is_rejected(spark, sample_tables, left_out):
-    docs = read_table(spark, sample_tables, "documents").withColumn("new", F.col("lang") == left_out)
-    guess = fit_language_model(docs.where("NOT new")).identify(F.col("text"))
-    rates = dict(docs.groupBy("new").agg(F.avg(guess["rejected"].cast("int"))).collect())
+    docs, is_new = read_table(spark, sample_tables, "documents"), F.col("lang") == left_out
+    guess = fit_language_model(docs.where(~is_new)).identify(F.col("text"))
+    rates = dict(docs.groupBy(is_new).agg(F.avg(guess["rejected"].cast("int"))).collect())
     assert rates[True] >= 0.95 and rates[False] <= 0.02
 
 
 def test_guesses_equal_a_plain_mean_and_softmax(spark, model):
     def buckets(text):
-        for letters in filter(None, ("".join(filter(str.isalpha, w)) for w in text.lower().split())):
+        words = ("".join(filter(str.isalpha, word)) for word in text.lower().split())
+        for letters in filter(None, words):
             for start in range(len(letters) + 1):
                 state = 0
                 for place, character in enumerate(f" {letters} "[start : start + 4]):

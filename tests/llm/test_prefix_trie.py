@@ -48,8 +48,8 @@ def test_a_large_group_of_copies_is_split_over_shards_and_recombined(spark, as_i
 
 def test_long_conversations_are_followed_to_where_they_part(spark):
     shared = [("user", f"turn {n % 5}") for n in range(700)]
-    conversations = {1: shared + [("user", "x")], 2: shared, 3: shared[:513] + shared, 4: shared[:1]}
-    conversations |= {n: shared[:600] for n in range(5, 40)}
+    conversations = {1: shared + [("user", "x")], 2: shared, 3: shared[:513] + shared}
+    conversations |= {4: shared[:1]} | {n: shared[:600] for n in range(5, 40)}
     assert_same_rows(digested(trie_of(spark, conversations)), plain_trie(conversations))
 
 

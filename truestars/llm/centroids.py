@@ -26,6 +26,8 @@ _MAX_SQUARED_LENGTH = 2.0**60.9
 # The most (vector, centroid) marks that a search keeps at a time.
 _MAX_MARKS = 1 << 24
 
+_ASSIGNMENT = "cluster int, distance long"
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -184,7 +186,7 @@ def _assigned(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
             columns = [batch["vec_id"], nearest.astype(np.int32), distance]
             yield pa.record_batch(columns, names=["vec_id", "cluster", "distance"])
 
-    schema = StructType([vectors.schema["vec_id"], *StructType.fromDDL("cluster int, distance long")])
+    schema = StructType([vectors.schema["vec_id"], *StructType.fromDDL(_ASSIGNMENT)])
     return vectors.mapInArrow(assign, schema)
 
 
