@@ -129,3 +129,18 @@ def test_absent_columns_are_skipped(spark, operator):
 def test_values_that_are_not_text_normalize_to_nothing(spark):
     rows = spark.range(1).withColumn("xs", F.lit([" <b>A</b>", None]))
     assert_same_rows(columnwise.normalize_texts(rows, ["id", "xs"]), [("", ["a", ""])])
+
+
+def test_fractions_and_zone_offsets_are_read_only_on_request(spark):
+    read = {
+        "2024-05-31T08:15:00Z": datetime(2024, 5, 31, 8, 15),
+        "2024-05-31 08:15:00.25": datetime(2024, 5, 31, 8, 15, 0, 250_000),
+        "2024-05-31T08:15:00.000001-0230": datetime(2024, 5, 31, 10, 45, 0, 1),
+        "2024-05-31T08:15:00+99:00": None,
+        "2024-05-31Z": None,
+    }
+    plain = [("2024-05-31", datetime(2024, 5, 31))]
+    texts = table(spark, "text string, at string", [(t, t) for t, _ in [*read.items(), *plain]])
+    widely = columnwise.convert_timestamps(texts, ["at"], zones=True)
+    assert_same_rows(widely, [*read.items(), *plain])
+    assert_same_rows(columnwise.convert_timestamps(texts, ["at"]).dropna(), plain)

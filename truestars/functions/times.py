@@ -12,9 +12,9 @@ DAY_MICROS = 1000 * DAY_MS
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1000, "us": 1}
-_DATE_WITH_OPTIONAL_TIME = (
-    r"\A(?:19[7-9][0-9]|20[0-9]{2})-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-)
+_DATE = r"(?:19[7-9][0-9]|20[0-9]{2})-[0-9]{2}-[0-9]{2}"
+_TIME = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ZONE = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})"
 
 
 def epoch_micros(moment: datetime) -> int:
@@ -31,19 +31,24 @@ def from_epoch(value: Column, unit: str = "ms") -> Column:
     return F.when((value >= 0) & (value < end), F.timestamp_micros(value.cast("long") * micros))
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: Column, zones: bool = False) -> Column:
     """`yyyy-MM-dd`, optionally with a space or `T` and `HH:mm:ss`, in the years 1970-2099.
 
+    With `zones`, the time may go on with a fraction of a second and with `Z` or an offset.
     Anything else, impossible dates included, becomes NULL.
     """
     in_utc = F.concat(text, F.when(F.length(text) == 10, " 00:00:00Z").otherwise("Z"))
-    return F.when(text.rlike(_DATE_WITH_OPTIONAL_TIME), in_utc.try_cast("timestamp"))
+    placed = F.when(text.rlike(rf"{_ZONE}\z"), text).otherwise(in_utc) if zones else in_utc
+    time = rf"{_TIME}(?:\.[0-9]+)?{_ZONE}?" if zones else _TIME
+    return F.when(text.rlike(rf"\A{_DATE}(?:{time})?\z"), placed.try_cast("timestamp"))
 
 
-def to_timestamp(value: Column, data_type: DataType, unit: str = "ms") -> Column:
+def to_timestamp(
+    value: Column, data_type: DataType, unit: str = "ms", zones: bool = False
+) -> Column:
     """Text, epoch counts, dates or zoneless times as a timestamp; junk becomes NULL."""
     if isinstance(data_type, StringType):
-        return parse_timestamp(value)
+        return parse_timestamp(value, zones)
     if isinstance(data_type, NumericType):
         return from_epoch(value, unit)
     if isinstance(data_type, (DateType, TimestampNTZType)):

@@ -44,9 +44,14 @@ def coerce_numbers(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return map_columns(df, names, to_number)
 
 
-def convert_timestamps(df: DataFrame, names: Iterable[str], unit: str = "ms") -> DataFrame:
-    """Turn columns of text or of epoch counts in `unit` into timestamps; junk becomes NULL."""
-    return map_columns(df, names, lambda value, data_type: to_timestamp(value, data_type, unit))
+def convert_timestamps(
+    df: DataFrame, names: Iterable[str], unit: str = "ms", zones: bool = False
+) -> DataFrame:
+    """Turn columns of text or of epoch counts in `unit` into timestamps; junk becomes NULL.
+
+    With `zones`, a text may also have a fraction of a second and a zone offset.
+    """
+    return map_columns(df, names, lambda value, kind: to_timestamp(value, kind, unit, zones))
 
 
 def strip_texts(df: DataFrame, names: Iterable[str]) -> DataFrame:
