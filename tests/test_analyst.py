@@ -72,7 +72,8 @@ def test_texts_are_cleaned_as_the_operators_clean_them(spark):
         texts.selectExpr("clean_text(text)", "remove_special_chars(text)"),
         texts.fillna("").select(strip("text"), remove_special_chars("text")),
     )
-    assert rows_of(spark.sql("SELECT clean_title(' a long title', max_length => 9)")) == [("a long...",)]
+    shortened = spark.sql("SELECT clean_title(' a long title', max_length => 9)")
+    assert rows_of(shortened) == [("a long...",)]
 
 
 def test_rule_values_are_parameters_that_default_to_the_registered_rules(spark, features):
@@ -106,6 +107,8 @@ def test_optional_features_may_be_left_out(spark):
 
 def test_the_command_runs_a_statement_with_the_functions(spark, features, tmp_path, output):
     with_scores(features).write.parquet(f"{tmp_path}/scored")
-    statement = "SELECT clean_brand('acme'), max(confidence_score) FROM scored_products(max_score => 2)"
+    statement = """
+        SELECT clean_brand('acme'), max(confidence_score) FROM scored_products(max_score => 2)
+    """
     assert cli.main(["sql", statement, f"--scored={tmp_path}/scored", f"--output={output}"]) == 0
     assert rows_of(spark.read.parquet(f"{output}/result")) == [("Acme", 2.0)]

@@ -48,7 +48,8 @@ def test_leaves_at_any_depth_get_their_pointer_type_and_value(spark):
     texts += ['{"a": {"b": 1, "b": {"c": 2}}, "a": {"b": [0], "B": 3, "b": 1e999}}']
     texts += ['{"deep":' + "[" * 40 + "1" + "]" * 40 + "}", None, "", "{}", "7", '{"cut": ']
     found = json_leaves(table(spark, "value int, doc string", enumerate(texts)), "doc")
-    assert_same_rows(found, [(n, *leaf) for n, text in enumerate(texts) for leaf in leaves(parsed(text))])
+    expected = [(n, *leaf) for n, text in enumerate(texts) for leaf in leaves(parsed(text))]
+    assert_same_rows(found, expected)
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 

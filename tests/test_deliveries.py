@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows
 from truestars import cli
 from truestars.jobs import deliveries, incremental
 from truestars.jobs.deliveries import refresh_from_dumps
-from truestars.jobs.intake import load_dump
+from truestars.jobs.intake import ingest_dumps, load_dump
 from truestars.plans.scores import product_scores
 from truestars.sources.dumps import REVIEW_DUMP, ReusedPositionError
 from truestars.streaming.intake import dedup_reviews
@@ -36,7 +36,8 @@ def test_loads_that_number_on_feed_the_store_and_the_stream_as_one(spark, dumps,
     inbox, loaded = f"{tmp_path}/in", []
 
     def load(dump, name, after):
-        assert cli.main(["load", "reviews", f"--input={dump}", f"--output={tmp_path}/{name}", *after]) == 0
+        options = [f"--input={dump}", f"--output={tmp_path}/{name}", *after]
+        assert cli.main(["load", "reviews", *options]) == 0
         loaded.append(f"{tmp_path}/{name}/table")
         spark.read.parquet(loaded[-1]).write.parquet(inbox, mode="append")
         delivery = [f"--delivery={loaded[-1]}", f"--name={name}", f"--meta={tmp_path}/meta"]
@@ -51,7 +52,8 @@ def test_loads_that_number_on_feed_the_store_and_the_stream_as_one(spark, dumps,
     assert load(dumps[1], "second", ["--after", *loaded]) == 0
     joint = load_dump(spark, dumps, REVIEW_DUMP.with_every_field(), f"{tmp_path}/joint")
     assert_same_rows(spark.read.parquet(*loaded), joint)
-    scores = incremental.read_scores(spark, output).select("parent_asin", "review_count", "avg_rating")
+    shown = ["parent_asin", "review_count", "avg_rating"]
+    scores = incremental.read_scores(spark, output).select(shown)
     assert_same_rows(scores, [("P1", 2, 3.0), ("P2", 1, 4.0)])
     assert_same_rows(survivors().select("review_seq", "copies"), [(1, 1), (2, 2), (4, 1)])
 
@@ -60,7 +62,7 @@ def test_loads_that_number_on_feed_the_store_and_the_stream_as_one(spark, dumps,
         survivors()
 
 
-def test_deliveries_count_once_in_their_order_across_stops(spark, dumps, tmp_path, output, monkeypatch):
+def test_deliveries_count_once_across_stops(spark, dumps, tmp_path, output, monkeypatch):
     def listed(name, *stores):
         return write_lines(tmp_path / name, [{"parent_asin": p, "store": s} for p, s in stores])
 
@@ -89,7 +91,7 @@ def test_deliveries_count_once_in_their_order_across_stops(spark, dumps, tmp_pat
 
 
 def test_a_delivery_refuses_to_reuse_the_positions_of_another_load(spark, dumps, output):
-    assert cli.main(["ingest", f"--reviews={dumps[0]}", f"--meta={dumps[0]}", f"--output={output}"]) == 0
+    ingest_dumps(spark, dumps[0], dumps[0], output)
     with pytest.raises(ReusedPositionError, match="would reuse their positions"):
         refresh_from_dumps(spark, dumps[1], [], output, AS_OF)
     assert cli.main(["deliver", "--reviews", dumps[1], f"--output={output}"]) == 1

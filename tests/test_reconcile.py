@@ -26,7 +26,8 @@ def some_rows(rng, count):
 def test_differences_have_exact_multiplicities(spark, as_if_large):
     rng = random.Random(3)
     shared = some_rows(rng, 60)
-    old = [*shared, *shared[:3], *some_rows(rng, 15), ("swap", "a", "b", None), ("swap", "b", "a", None)]
+    old = [*shared, *some_rows(rng, 15), ("swap", "a", "b", None), ("swap", "b", "a", None)]
+    old += shared[:3]
     new = [*shared, *some_rows(rng, 15), ("swap", "a", "a", None), ("swap", "b", "b", None)]
     found = compare_tables(table(spark, ROWS, old), table(spark, ROWS, new[::-1]), ["key"], FIELDS)
 
@@ -64,11 +65,10 @@ def test_equal_tables_have_no_difference_and_missing_fields_are_named(spark):
 
 
 def test_the_command_compares_the_shared_columns_of_two_stored_loads(spark, tmp_path, output):
-    table(spark, "parent_asin string, seq int, price int", [("A", 1, 5), ("A", 2, 5)]).write.parquet(
-        f"{tmp_path}/old"
-    )
-    table(spark, "parent_asin string, price long", [("A", 5), ("B", 6)]).write.parquet(f"{tmp_path}/new")
-    assert cli.main(["diff", f"--old={tmp_path}/old", f"--new={tmp_path}/new", f"--output={output}"]) == 0
+    old, new = f"{tmp_path}/old", f"{tmp_path}/new"
+    table(spark, "parent_asin string, n int, price int", [("A", 1, 5), ("A", 2, 5)]).write.save(old)
+    table(spark, "parent_asin string, price long", [("A", 5), ("B", 6)]).write.save(new)
+    assert cli.main(["diff", f"--old={old}", f"--new={new}", f"--output={output}"]) == 0
     assert_same_rows(
         spark.read.parquet(f"{output}/changes"),
         [("A", "changed", 2, 1, 1, []), ("B", "added", 0, 1, 0, [])],

@@ -40,7 +40,8 @@ def test_each_event_gets_the_latest_change_before_it(spark, as_if_large):
     events = [(n, some_key(rng), rng.choice([None, NOON, some_time(rng)])) for n in range(1500)]
     delivered = table(spark, "key int, at timestamp, value int", changes + changes[:50])
     versions = validity_periods(delivered, ["key"], "at", ["value"])
-    joined = as_of_join(table(spark, "id int, key long, at timestamp", events * 2), versions, ["key"], "at")
+    repeated = table(spark, "id int, key long, at timestamp", events * 2)
+    joined = as_of_join(repeated, versions, ["key"], "at")
 
     def version_at(key, at):
         own = sorted((t or datetime.min, n, t) for k, t, n in changes if k == key and k is not None)
@@ -136,7 +137,5 @@ def test_reviews_see_the_listing_of_their_time(spark, versions):
 
 
 def test_a_cut_lasts_while_its_price_does_and_needs_a_price_before_it(versions):
-    assert_same_rows(
-        prices.price_cuts(versions),
-        [("A", day(0), day(2), 10.0, 8.0), ("A", day(2), day(3), 8.0, 6.0), ("A", day(9), None, 9.0, 3.0)],
-    )
+    cuts = [(day(0), day(2), 10.0, 8.0), (day(2), day(3), 8.0, 6.0), (day(9), None, 9.0, 3.0)]
+    assert_same_rows(prices.price_cuts(versions), [("A", *cut) for cut in cuts])

@@ -46,7 +46,8 @@ def test_hours_close_for_good_and_late_rows_are_kept(spark, inbox, output, confi
         ],
     )
     for name, rows in (("late", [5, 7, 9]), ("quarantine", [3, 4])):
-        assert_same_rows(spark.read.parquet(f"{output}/{name}").select("review_seq"), list(zip(rows)))
+        set_aside = spark.read.parquet(f"{output}/{name}")
+        assert_same_rows(set_aside.select("review_seq"), list(zip(rows)))
     ledger = spark.read.parquet(f"{output}/ledger")
     assert rows_of(ledger.groupBy().sum("counted", "late", "unusable")) == [(6, 3, 2)]
 
@@ -71,7 +72,8 @@ def plain_alarms(rows):
                 up = max(0.0, up + sum(ratings) - len(ratings) * (baseline + 0.5))
                 down = max(0.0, down - sum(ratings) + len(ratings) * (baseline - 0.5))
                 if round(max(up, down), 9) > 5:
-                    yield product, day, "up" if up > down else "down", len(ratings), baseline, max(up, down)
+                    direction = "up" if up > down else "down"
+                    yield product, day, direction, len(ratings), baseline, max(up, down)
                     up = down = 0.0
             earlier += ratings
 

@@ -149,7 +149,7 @@ def _daily_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         days = pa.Table.from_batches(some).group_by([PRODUCT, "day"], use_threads=False)
         sums = days.aggregate([("user_rating", "count"), ("user_rating", "sum")])
         sums = sums.rename_columns([PRODUCT, "day", "ratings", "stars"])
-        yield from sums.to_batches()
+        yield from sums.drop_null().to_batches()
         yield pa.RecordBatch.from_pylist([{"day": sums["day"].to_numpy().max()}], sums.schema)
 
 
