@@ -28,8 +28,8 @@ from truestars.llm.tiles import compare_in_tiles
 from truestars.operators.skew import balanced_join
 from truestars.sources.workspace import stage
 
-# Sending a vector to one more cell costs about as much as this many estimates.
-_TRANSFER_COST = 500
+# Sending a code to one more cell, and opening a cell, cost about as much as this many estimates.
+_TRANSFER_COST, _CELL_COST = 500, 200_000
 _MAX_CELL_BITS = 40
 _STRIP_ROWS = 256
 _FEWEST_PROBES = 4
@@ -103,7 +103,12 @@ class CosineSearch:
         for bits in range(1, _MAX_CELL_BITS + 1) if self.recall < 1 else ():
             missed = max(1 - same_side**bits, 1e-12)
             plans.append((math.ceil(math.log1p(-self.recall) / math.log(missed)), bits))
-        return min(plans, key=lambda plan: plan[0] * (_TRANSFER_COST + population / 2 ** plan[1]))
+
+        def cost_per_vector(plan: tuple[int, int]) -> float:
+            cell_rows = population / 2 ** plan[1]
+            return plan[0] * (_TRANSFER_COST + cell_rows + _CELL_COST / cell_rows)
+
+        return min(plans, key=cost_per_vector)
 
     def index(self, vectors: pa.Array, populations: pa.Array) -> pa.Array:
         """For each vector: its `code` and its cell in each table."""
