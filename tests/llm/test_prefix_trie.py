@@ -9,6 +9,7 @@ from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, plain_trie
 from truestars.llm.prefix_trie import prefix_trie
+from truestars.llm.trie_paths import conversation_paths
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -53,6 +54,31 @@ def test_long_conversations_are_followed_to_where_they_part(spark):
     assert_same_rows(digested(trie_of(spark, conversations)), plain_trie(conversations))
 
 
+@pytest.mark.parametrize("segment_turns", [1, 4])
+def test_conversations_in_segments_give_the_plain_trie(spark, segment_turns):
+    rng = random.Random(segment_turns)
+    said = [("user", "hi"), ("user", "a b c"), ("assistant", "")]
+    conversations = {
+        conv_id: rng.choices(said, [12, 1, 1], k=rng.choice([0, 1, 3, 4, 5, 8, 9, 12, 21]))
+        for conv_id in rng.sample(range(-500, 500), 200)
+    }
+    # The same segments in another order, and the same ending after different openings.
+    x, y = said[:1] * 4, [said[0], *said[1:2] * 3]
+    conversations |= {600: x + x + y + x, 601: x + y + x + x, 602: y + x + y + x}
+    trie = trie_of(spark, conversations, shard_turns=300, segment_turns=segment_turns)
+    assert_same_rows(digested(trie), plain_trie(conversations))
+
+
+def test_no_row_holds_all_of_a_conversation_that_has_most_turns(spark, as_if_large):
+    conv_id = F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("conv_id")
+    tied = F.nullif(F.col("id") % 500, F.lit(1)).alias("turn")
+    turns = spark.range(3000).select(conv_id, tied, F.lit("user").alias("role"))
+    paths = conversation_paths(turns.withColumn("text", F.lit("a b")), turns, segment_turns=100)
+    tokens = [row[0] for row in rows_of(paths.select("tokens"))]
+    assert len(tokens) == 1000 + 20 and max(map(len, tokens)) == 101
+    assert sum(map(sum, tokens)) == 2 * 3000
+
+
 def test_whole_texts_and_roles_are_compared(spark):
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + "!"] * 2
     conversations = {n: [("user", text)] for n, text in enumerate(texts)}

@@ -3,6 +3,7 @@
 Conversations become paths of turn digests, so no text is shuffled. They are cut into ranges of
 bounded size along (path, conv_id), which also splits a common opening or a large group of copies.
 Each range builds its own trie, and the few nodes that lie on its edges are then put together again.
+A very long conversation is cut into segments too, so no task ever holds all of its turns.
 """
 
 import hashlib
@@ -11,16 +12,18 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from truestars.llm.trie_shards import DIGEST_BYTES, PART_SCHEMA, shard_nodes
-from truestars.llm.words import word_count
+from truestars.llm.trie_paths import conversation_paths
+from truestars.llm.trie_shards import PART_SCHEMA, shard_nodes
+from truestars.operators.ordered import with_totals_before
 from truestars.operators.skew import shuffle_partitions
 from truestars.sources.workspace import stage
 
 _TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-_NODE_COLUMNS = ("conv_id", "depth", "parent_conv_id", *_TOTALS, "n_tokens")
+_NODE_COLUMNS = ("conv_id", "segment", "depth", "parent_conv_id", *_TOTALS, "n_tokens")
+_CARRIED = ("later_leaves", "later_saved")
 _OUTPUT_ROWS = 1 << 16
 
 
@@ -71,7 +74,10 @@ class PrefixTrie:
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = 500_000
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    shard_turns: int = 500_000,
+    segment_turns: int = 20_000,
 ) -> PrefixTrie:
     """The trie of rows with an integer `conv_id`, a `turn`, a `role` and a `text`.
 
@@ -80,9 +86,50 @@ def prefix_trie(
     `conv_id` belong to no conversation. Each `conv_id` of `conversations` counts even without
     turns, and then ends at the root. Without any conversation there is no root either.
 
-    A task holds about `shard_turns` turns, and a conversation takes 20 bytes a turn in one row.
+    A task holds about `shard_turns` turns, and a row `segment_turns`. Neither changes the result.
     """
-    paths = stage(_paths(turns, conversations))
+    stored = stage(conversation_paths(turns, conversations, segment_turns))
+    paths = stored.withColumns(dict.fromkeys(_CARRIED, F.lit(0)))
+    if stored.where(F.col("segment") > 0).isEmpty():
+        return PrefixTrie(*(rows.drop("segment") for rows in _sharded_trie(paths, shard_turns)))
+    return _segmented_trie(_with_later_totals(paths, shard_turns), shard_turns, segment_turns)
+
+
+def _segmented_trie(paths: DataFrame, shard_turns: int, segment_turns: int) -> PrefixTrie:
+    """The trie of the first segments, with the subtrees of the later ones in place of the stubs."""
+    segment, depth = F.col("segment"), F.col("depth")
+    first = _sharded_trie(paths.where(segment == 0), shard_turns)
+    later = _sharded_trie(paths.where(segment > 0), shard_turns)
+    nodes, endings = (top.union(rest.where(depth > 0)) for top, rest in zip(first, later))
+    is_stub, is_top = depth > segment_turns, (segment > 0) & (depth == 1)
+
+    def placed(rows: DataFrame, wanted: Column) -> DataFrame:
+        from_the_root = segment * segment_turns + depth
+        return rows.where(wanted).withColumn("depth", from_the_root).drop("segment")
+
+    parents = placed(nodes, is_stub).select("conv_id", "depth", "parent_conv_id")
+    tops = placed(nodes, is_top).drop("parent_conv_id").join(parents, ["conv_id", "depth"])
+    others = placed(nodes, ~is_stub & ~is_top)
+    return PrefixTrie(others.unionByName(tops), placed(endings, ~is_stub))
+
+
+def _with_later_totals(paths: DataFrame, shard_turns: int) -> DataFrame:
+    """Let each segment carry the leaves and saved tokens that lie beyond its stub.
+
+    Every subtree of later segments is credited to its smallest member, which is a member of all
+    nodes above it too. It takes the place of a stub, which those have counted as one leaf.
+    """
+    key = ["conv_id", "segment"]
+    nodes, _ = _sharded_trie(paths.where(F.col("segment") > 0), shard_turns)
+    tops = nodes.where(F.col("depth") == 1).select(*key, "n_leaves", "saved_tokens")
+    credited = paths.drop(*_CARRIED).join(tops, key, "left")
+    credits = dict(zip(_CARRIED, (F.col("n_leaves") - 1, F.col("saved_tokens"))))
+    carried = with_totals_before(credited, ["conv_id"], [F.desc("segment")], credits)
+    return stage(carried.select(paths.columns))
+
+
+def _sharded_trie(paths: DataFrame, shard_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes and endings of some paths under one root, with depths within their segments."""
     cells = paths.agg(F.sum(F.size("tokens") + 1)).first()[0] or 0
     shards = max(shuffle_partitions(paths), -(cells // -shard_turns))
 
@@ -101,32 +148,14 @@ def prefix_trie(
         return joined.withColumn(conv_id, F.coalesce("smallest", conv_id))
 
     inner = renamed(parts.where(F.isnull("prefix")), "parent", "parent_conv_id")
-    whole = edges.groupBy("conv_id", "depth", "n_tokens").agg(
+    whole = edges.groupBy("conv_id", "segment", "depth", "n_tokens").agg(
         F.min("parent_conv_id").alias("parent_conv_id"),
         *[F.sum(name).alias(name) for name in _TOTALS],
     )
     endings = renamed(parts.where(F.size("ending") > 0), "node", "conv_id")
-    return PrefixTrie(
-        inner.select(*_NODE_COLUMNS).unionByName(whole),
-        endings.select("conv_id", "depth", F.col("ending").alias("conv_ids")),
-    )
-
-
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each `conv_id` with its turns' digests as one `path`, and their numbers of `tokens`."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    spelled = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text)
-    digest = F.substring(F.sha2(spelled, 256), 1, 2 * DIGEST_BYTES)
-    step = F.struct("turn", digest.alias("digest"), word_count(text).cast("int").alias("tokens"))
-    steps = turns.select("conv_id", step.alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
-    in_order = F.sort_array(F.collect_list("step"))
     return (
-        steps.dropna(subset="conv_id")
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(in_order.alias("steps"))
-        .select("conv_id", F.unhex(F.array_join("steps.digest", "")).alias("path"), "steps.tokens")
+        inner.select(*_NODE_COLUMNS).unionByName(whole),
+        endings.select("conv_id", "segment", "depth", F.col("ending").alias("conv_ids")),
     )
 
 

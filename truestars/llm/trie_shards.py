@@ -19,7 +19,7 @@ DIGEST_BYTES = 16
 PART_SCHEMA = (
     "node long, parent long, prefix binary, depth long, conv_id long, parent_conv_id long, "
     "n_convs long, n_children long, n_leaves long, saved_tokens long, n_tokens long, "
-    "ending array<long>"
+    "ending array<long>, segment long"
 )
 
 # Matrices are bands of columns that double in width, and hold only the rows that reach them. So
@@ -30,8 +30,9 @@ _FIRST_WIDTH, _MAX_WIDTH = 8, 256
 def shard_nodes(conversations: pa.Table) -> pa.Table:
     """The nodes of a shard, as if it were the whole corpus, in the columns of `PART_SCHEMA`.
 
-    A row has a `conv_id`, its turns' digests end to end as `path`, and their `tokens`. Only the
-    nodes on the lowest and the highest path can go on in another shard. They get a `prefix` digest.
+    A row has a `conv_id`, a `segment`, its turns' digests end to end as `path`, and their `tokens`.
+    It adds its `later_leaves` and `later_saved` to all of its nodes. Only the nodes on the lowest
+    and the highest path can go on in another shard. They get a `prefix` digest.
     """
     conversations = conversations.sort_by("conv_id")
     conv_ids, paths = conversations["conv_id"].to_numpy(), conversations["path"].to_pylist()
@@ -53,6 +54,9 @@ def shard_nodes(conversations: pa.Table) -> pa.Table:
     def per_node(cell_values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         return combine.reduceat(cell_values[order].astype(np.int64), begins)
 
+    segment, later_leaves, later_saved = (
+        conversations[name].to_numpy()[row] for name in ("segment", "later_leaves", "later_saved")
+    )
     smallest = per_node(conv_ids[row], np.minimum)
     children = per_node(np.roll(opens, -1) & ~is_last)
     opens_leaf = (opens & (children[node] == 0))[is_last]
@@ -74,10 +78,11 @@ def shard_nodes(conversations: pa.Table) -> pa.Table:
             "parent_conv_id": pa.array(smallest[parent], mask=is_root),
             "n_convs": np.diff(begins, append=len(order)),
             "n_children": children,
-            "n_leaves": per_node(opens_leaf[row]),
-            "saved_tokens": per_node(saved),
+            "n_leaves": per_node(opens_leaf[row] + later_leaves),
+            "saved_tokens": per_node(saved + later_saved),
             "n_tokens": tokens[first],
             "ending": as_lists(conv_ids[row[order[is_last[order]]]], per_node(is_last)),
+            "segment": np.where(is_root, 0, segment[first]),
         }
     )
 
