@@ -16,7 +16,7 @@ from truestars.graph.core import dense_core
 from truestars.graph.links import ReviewGraph
 from truestars.graph.overlap import similar_products
 from truestars.graph.overlap_join import OverlapJoin
-from truestars.graph.rings import lockstep_pairs
+from truestars.graph.rings import lockstep_pairs, ring_members, spanning_ties
 from truestars.plans.estimates import approx_reviewer_overlap
 from truestars.plans.statements import statement
 
@@ -51,6 +51,66 @@ def test_two_items_that_everybody_has_do_not_pair_everybody(spark):
     assert OverlapJoin(memberships).candidates().count() == 30_000
 
 
+@pytest.mark.parametrize("crowd_factor", [0, 2])
+def test_only_owners_of_different_groups_are_paired(spark, as_if_large, crowd_factor):
+    rng = random.Random(crowd_factor)
+    items = {owner: set(rng.sample(range(12), rng.randint(2, 8))) for owner in range(40)}
+    group = {owner: rng.choice([-1, -1, -2, owner]) for owner in items}
+    rows = [(owner, item, group[owner]) for owner in items for item in items[owner]]
+    ties = OverlapJoin(table(spark, "owner long, item long, group long", rows), crowd_factor).ties()
+    assert_same_rows(
+        ties.select(F.least("smaller", "larger"), F.greatest("smaller", "larger"), "shared"),
+        [
+            (a, b, len(items[a] & items[b]))
+            for a, b in combinations(items, 2)
+            if len(items[a] & items[b]) >= 3 and group[a] != group[b]
+        ],
+    )
+
+
+def plain_rings(visits):
+    """Each ring member's (user, ring, size), by comparing all (user, product, hour) visits."""
+    shared = defaultdict(set)
+    for (a, product, hour), (b, other_product, other_hour) in combinations(sorted(visits), 2):
+        if a != b and product == other_product and abs(hour - other_hour) <= 72:
+            shared[a, b].add(product)
+    ring_of = {user: {user} for user, _, _ in visits}
+    for (a, b), products in shared.items():
+        if len(products) >= 3:
+            merged = ring_of[a] | ring_of[b]
+            ring_of |= dict.fromkeys(merged, merged)
+    return [(user, min(ring), len(ring)) for user, ring in ring_of.items() if len(ring) >= 3]
+
+
+def test_ring_members_are_those_that_all_pairs_connect(spark, as_if_large):
+    rng = random.Random(5)
+    visits = [
+        (f"{wave} {user}", product, 1000 + 400 * wave + rng.randrange(spread))
+        for wave, spread in enumerate([1, 60, 150, 300, 500, 900])
+        for user in range(25)
+        for product in rng.choices("PQRSTUV", k=rng.randint(2, 7))
+    ]
+    visits += [(f"chain {n}", product, 9000 + 72 * n) for n in range(6) for product in "PQR"]
+    visits += [(f"apart {n}", product, 9900 + 73 * n) for n in range(6) for product in "PQR"]
+    rows = [review(0, product, user, timestamp=hour * HOUR) for user, product, hour in visits]
+    rows += [review(0, product, None, timestamp=1000 * HOUR) for product in [*"PQR", None]]
+    expected = plain_rings(visits)
+    assert len({ring for _, ring, _ in expected}) > 3
+    assert_same_rows(ring_members(reviews(spark, rows), min_crowd=4), expected)
+
+
+def test_a_swarm_of_accounts_takes_one_link_each(spark):
+    """All pairs of these accounts, which keep no common slot of time, would be many millions."""
+    account, product = F.floor(F.col("id") / 4).cast("string"), (F.col("id") % 4).cast("string")
+    one = reviews(spark, [review(0, "P", "u")]).drop("user_id", "parent_asin", "timestamp")
+    swarm = one.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(4 * 6000 - 1)))).withColumns(
+        {"user_id": account, "parent_asin": product, "timestamp": F.pmod(F.hash("id"), 100) * HOUR}
+    )
+    links = rows_of(spanning_ties(swarm))
+    assert len(links) == 6000 - 1
+    assert len({user for link in links for user in link}) == 6000
+
+
 def test_lockstep_needs_some_two_reviews_within_the_limit(spark):
     hours = {"a": [100], "on the limit": [172], "around": [27, 173.001], "twice": [28, 28]}
     rows = [

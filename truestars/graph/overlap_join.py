@@ -14,12 +14,14 @@ The pairs that share two items in this way are then counted exactly, over all th
 
 The input has distinct rows of `owner` and `item`. An optional `cell` column narrows where owners
 meet: they then share an item only if they have it in the same cell, such as a stretch of time.
+An optional `group` column names owners that are known to belong together. They are never paired
+with each other, so a large group costs as much as it has members.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from truestars.operators.skew import balanced_join, find_hot_keys
+from truestars.operators.skew import HotKeys, balanced_join, find_hot_keys, hot_key_rows
 from truestars.sources.workspace import materialize
 
 MIN_SHARED = 3
@@ -35,6 +37,7 @@ class OverlapJoin:
         self._memberships = memberships
         self._crowd_factor = crowd_factor
         self._place = [name for name in ("item", "cell") if name in memberships.columns]
+        self._group = ["group"] if "group" in memberships.columns else []
         self._hot_owners = find_hot_keys(memberships, ["owner"])
         self._hot_places = find_hot_keys(memberships, self._place)
 
@@ -63,10 +66,13 @@ class OverlapJoin:
         lookup = values.withColumnRenamed("owner", end)
         return balanced_join(pairs, lookup, [end], hot=self._hot_owners)
 
+    def ties(self, meet: Column | None = None) -> DataFrame:
+        """The pairs of a `smaller` and a `larger` owner with three or more `shared` items."""
+        return self.count_shared(self.candidates(), meet).where(F.col("shared") >= MIN_SHARED)
+
     def pairs(self, totals: DataFrame, meet: Column | None = None) -> DataFrame:
         """The result: `owner_a` < `owner_b`, `shared`, and each one's `total` from `totals`."""
-        counted = self.count_shared(self.candidates(), meet).where(F.col("shared") >= MIN_SHARED)
-        pairs = counted.select(
+        pairs = self.ties(meet).select(
             F.least("smaller", "larger").alias("owner_a"),
             F.greatest("smaller", "larger").alias("owner_b"),
             "shared",
@@ -84,7 +90,7 @@ class OverlapJoin:
 
     def _without_top_items(self) -> DataFrame:
         """The rows that may produce pairs, with their place's `crowd` and their owner's `size`."""
-        rows = self._memberships.select("owner", *self._place)
+        rows = self._memberships.select("owner", *self._place, *self._group)
         places = (
             rows.groupBy(*self._place)
             .agg(F.count("*").alias("crowd"))
@@ -100,26 +106,59 @@ class OverlapJoin:
 
     def _through_crowds(self, rows: DataFrame, uncrowded: DataFrame) -> DataFrame:
         """Pairs with two shared items whose crowds are small for the larger owner."""
-        lookers = uncrowded.select(
-            *self._place, F.col("owner").alias("larger"), F.col("size").alias("larger_size")
-        )
-        met = self._by_place(rows, lookers).where(_is_smaller())
+        lookers = self._as_others(uncrowded, self._place)
+        met = self._by_place(rows, lookers).where(_is_smaller() & self._are_apart())
         item = F.xxhash64("item")
-        several = met.groupBy(F.col("owner").alias("smaller"), "larger")
+        several = met.groupBy(F.col("owner").alias("smaller"), F.col("other_owner").alias("larger"))
         several = several.agg((F.min(item) != F.max(item)).alias("several"))
         return several.where("several").drop("several")
 
     def _through_item_pairs(self, rows: DataFrame, crowded: DataFrame) -> DataFrame:
         """Pairs with two shared items of which the more crowded is crowded for both owners."""
+        # No more owners can name two items than the lighter of them has.
+        in_large_crowds = F.col("crowd") >= hot_key_rows(rows, paired=True)
+        suspects = self._item_pairs(rows.where(in_large_crowds), crowded.where(in_large_crowds))
+        hot = find_hot_keys(suspects, ["both"], paired=True)
+
+        named = self._item_pairs(rows, crowded)
+        named = _with_lookers(named, hot) if self._group else named.withColumn("looks", F.lit(True))
+        lookers = self._as_others(named.where("looks"), ["both"])
+        met = balanced_join(named, lookers, ["both"], spread_by=["owner"], hot=hot)
+        own, other = F.col("owner"), F.col("other_owner")
+        return met.where((_is_smaller() | ~F.col("looks")) & self._are_apart()).select(
+            F.when(_is_smaller(), own).otherwise(other).alias("smaller"),
+            F.when(_is_smaller(), other).otherwise(own).alias("larger"),
+        )
+
+    def _item_pairs(self, rows: DataFrame, crowded: DataFrame) -> DataFrame:
+        """A hash of `both` for each crowded item of an owner and each of its lighter ones."""
         place = F.struct("crowd", *self._place)
         partners = self._by_owner(rows, crowded.select("owner", place.alias("crowded")))
         is_lighter = (place < F.col("crowded")) & (F.col("item") != F.col("crowded.item"))
-        named = partners.where(is_lighter)
-        named = named.select(F.xxhash64(place, "crowded").alias("both"), "owner", "size")
-        met = named.join(named.toDF("both", "larger", "larger_size"), "both").where(_is_smaller())
-        return met.select(F.col("owner").alias("smaller"), "larger")
+        both = F.xxhash64(place, "crowded").alias("both")
+        return partners.where(is_lighter).select(both, "owner", "size", *self._group)
+
+    def _as_others(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        described = [F.col(name).alias(f"other_{name}") for name in ("owner", "size", *self._group)]
+        return rows.select(*keys, *described)
+
+    def _are_apart(self) -> Column:
+        return F.col("group") != F.col("other_group") if self._group else F.lit(True)
+
+
+def _with_lookers(named: DataFrame, hot: HotKeys) -> DataFrame:
+    """The item pairs that several groups name, and whether each owner `looks` for the others.
+
+    Those of the largest group need not, as everybody else finds them.
+    """
+    groups = named.groupBy("both", "group").count().groupBy("both")
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    contested = groups.agg(largest, F.count("*").alias("groups")).where(F.col("groups") > 1)
+    marked = balanced_join(named, contested, ["both"], spread_by=["owner"], hot=hot)
+    looks = F.col("group") != F.col("largest")
+    return materialize(marked.select(*named.columns, looks.alias("looks")))
 
 
 def _is_smaller() -> Column:
-    same_size = F.col("size") == F.col("larger_size")
-    return (F.col("size") < F.col("larger_size")) | (same_size & (F.col("owner") < F.col("larger")))
+    size, other_size = F.col("size"), F.col("other_size")
+    return (size < other_size) | ((size == other_size) & (F.col("owner") < F.col("other_owner")))

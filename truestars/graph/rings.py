@@ -1,12 +1,13 @@
 """Accounts that review the same products at nearly the same time, in pairs and in rings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, REVIEW_SEQ, USER
 from truestars.functions.times import HOUR_MS
 from truestars.graph.components import both_directions, connected_components
 from truestars.graph.overlap_join import OverlapJoin
+from truestars.graph.swarms import MIN_CROWD, swarm_ties
 from truestars.operators.reviews import typed_reviews
 from truestars.operators.skew import balanced_join
 from truestars.sources.workspace import materialize, stage
@@ -20,18 +21,9 @@ def lockstep_pairs(reviews: DataFrame, max_hours: int = 72) -> DataFrame:
     theirs is close to one of somebody else's, so repeated reviews collapse into one row.
     """
     reach = max_hours * HOUR_MS
-    at = F.unix_millis("date_reviewed")
-    slot = F.floor(at / reach)
-    visits = materialize(
-        typed_reviews(reviews)
-        .dropna(subset=[USER, PRODUCT, "date_reviewed"])
-        .withColumn("cell", F.explode(F.array(slot, slot + 1)))
-        .groupBy(F.col(USER).alias("owner"), F.col(PRODUCT).alias("item"), "cell")
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    )
-    gap = F.greatest("a.first", "b.first") - F.least("a.last", "b.last")
+    visits = _visits(reviews, reach)
     totals = visits.groupBy("owner").agg(F.count_distinct("item").alias("total"))
-    pairs = OverlapJoin(visits).pairs(totals, meet=gap <= reach)
+    pairs = OverlapJoin(visits).pairs(totals, _coincide(reach))
     return pairs.toDF("user_a", "user_b", "shared_products", "products_a", "products_b")
 
 
@@ -41,17 +33,33 @@ def rings(pairs: DataFrame, min_size: int = 3) -> DataFrame:
     A ring is named after its smallest user id. `tie_count` is the member's number of pairs.
     """
     ties = stage(pairs.select("user_a", "user_b"))
-    members = connected_components(ties)
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
-    )
-    large_enough = groups.where(F.col("ring_size") >= min_size)
-    tie_counts = both_directions(ties).groupBy("node").agg(F.count("*").alias("tie_count"))
-    return (
-        balanced_join(members, large_enough, ["component"], spread_by=["node"])
-        .join(tie_counts, "node")
-        .select(F.col("node").alias(USER), "ring_id", "ring_size", "tie_count")
-    )
+    tie_counts = both_directions(ties).groupBy(F.col("node").alias(USER))
+    return _named_rings(ties, min_size).join(tie_counts.agg(F.count("*").alias("tie_count")), USER)
+
+
+def ring_members(
+    reviews: DataFrame, max_hours: int = 72, min_size: int = 3, min_crowd: int = MIN_CROWD
+) -> DataFrame:
+    """The `rings` of all `lockstep_pairs`, without `tie_count` and without building those pairs."""
+    return _named_rings(stage(spanning_ties(reviews, max_hours, min_crowd)), min_size)
+
+
+def spanning_ties(reviews: DataFrame, max_hours: int = 72, min_crowd: int = MIN_CROWD) -> DataFrame:
+    """Links that connect exactly the users whom `lockstep_pairs` connect, but are far fewer.
+
+    Users who act in swarms of `min_crowd` or more are grouped first, at one link each. Pairs are
+    then looked for only between different groups. `min_crowd` changes the cost, not the rings.
+    """
+    reach = max_hours * HOUR_MS
+    visits = _visits(reviews, reach)
+    certain = stage(swarm_ties(visits, reach, min_crowd))
+    if not certain.isEmpty():
+        groups = connected_components(certain).toDF("owner", "group")
+        certain = groups.where(F.col("owner") != F.col("group"))
+        grouped = balanced_join(visits, groups, ["owner"], "left", spread_by=["item", "cell"])
+        visits = materialize(grouped.withColumn("group", F.coalesce("group", "owner")))
+    between_groups = OverlapJoin(visits).ties(_coincide(reach)).drop("shared")
+    return certain.union(between_groups).toDF("user_a", "user_b")
 
 
 def ring_targets(kept: DataFrame, members: DataFrame, min_members: int = 2) -> DataFrame:
@@ -81,3 +89,30 @@ def ring_targets(kept: DataFrame, members: DataFrame, min_members: int = 2) -> D
         "outside_avg_rating",
         (F.col("avg_rating") - F.col("outside_avg_rating")).alias("rating_lift"),
     )
+
+
+def _visits(reviews: DataFrame, reach: int) -> DataFrame:
+    """The `first` and `last` time of each user (`owner`) on a product (`item`) in a `cell`."""
+    at = F.unix_millis("date_reviewed")
+    slot = F.floor(at / reach)
+    return materialize(
+        typed_reviews(reviews)
+        .dropna(subset=[USER, PRODUCT, "date_reviewed"])
+        .withColumn("cell", F.explode(F.array(slot, slot + 1)))
+        .groupBy(F.col(USER).alias("owner"), F.col(PRODUCT).alias("item"), "cell")
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    )
+
+
+def _coincide(reach: int) -> Column:
+    return F.greatest("a.first", "b.first") - F.least("a.last", "b.last") <= reach
+
+
+def _named_rings(ties: DataFrame, min_size: int) -> DataFrame:
+    members = connected_components(ties)
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
+    )
+    large_enough = groups.where(F.col("ring_size") >= min_size)
+    named = balanced_join(members, large_enough, ["component"], spread_by=["node"])
+    return named.select(F.col("node").alias(USER), "ring_id", "ring_size")

@@ -26,14 +26,20 @@ _SALT = "_salt"
 HotKeys = Mapping[int, int]
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def hot_key_rows(rows: DataFrame, paired: bool = False) -> int:
+    """From how many rows a key is hot. Rows that are `paired` with each other count squared."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    return math.isqrt(limit) if paired else limit
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], paired: bool = False) -> HotKeys:
     """The most frequent keys, estimated from a thin probe of the key columns.
 
     They share a budget of a few salts per shuffle partition, in proportion to their rows. That
     bounds what a join replicates, however large the data. The answer only steers how work is
     divided: a key that is missed, or named needlessly, changes no result.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(rows, paired)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
     probes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     frequent = probes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))

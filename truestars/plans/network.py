@@ -30,17 +30,22 @@ def reviewer_rings(spark: SparkSession, folder: str) -> DataFrame:
     return rings.rings(lockstep_reviewer_pairs(spark, folder))
 
 
+def ring_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is in which ring, found without pairing up the accounts of a large one."""
+    return rings.ring_members(inputs.reviews(spark, folder))
+
+
 def ring_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Which products each ring has rated, and how far from everybody else's ratings."""
     kept = materialize(inputs.kept(spark, folder, USER, "user_rating"))
-    return rings.ring_targets(kept, reviewer_rings(spark, folder))
+    return rings.ring_targets(kept, ring_members(spark, folder))
 
 
 def scores_without_rings(
     spark: SparkSession, folder: str, as_of: datetime = inputs.DEFAULT_AS_OF
 ) -> DataFrame:
     """Each product's scores, beside what they would be without the reviews of ring members."""
-    members = reviewer_rings(spark, folder)
+    members = ring_members(spark, folder)
     reviews, catalog = inputs.reviews(spark, folder), inputs.catalog(spark, folder)
     return scores_without_users(reviews, catalog, members, as_of).select(
         PRODUCT,
@@ -53,7 +58,7 @@ def scores_without_rings(
 
 def moderation_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept review's warning signs, with the undecided ones ranked by likely abuse."""
-    reviews, members = inputs.reviews(spark, folder, spread=True), reviewer_rings(spark, folder)
+    reviews, members = inputs.reviews(spark, folder, spread=True), ring_members(spark, folder)
     lexicon = read_table(spark, folder, "sentiment_lexicon")
     signs = moderation.warning_signs(reviews, lexicon, members)
     return moderation.moderation_queue(signs, read_table(spark, folder, "moderation_verdicts"))
