@@ -22,7 +22,7 @@ def conversation_paths(
     turns: DataFrame, conversations: DataFrame | None, segment_turns: int
 ) -> DataFrame:
     """Each `conv_id` and `segment`, from 0, with its digests as one `path` and their `tokens`."""
-    steps = _steps(turns, conversations)
+    steps = stage(_steps(turns, conversations))
     lengths = steps.groupBy("conv_id").agg(F.count("*").alias("length"))
     too_long = lengths.where(F.col("length") > segment_turns)
     if too_long.isEmpty():
