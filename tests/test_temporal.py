@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.builders import listings, millis, review, reviews, table
 from tests.compare import assert_same_rows, plan_of, rows_of
 from truestars.insights import prices
+from truestars.insights.listing_changes import inherited_reviews, price_change_effects
 from truestars.operators.intervals import Periods, count_overlaps, overlap_join
 from truestars.operators.temporal import as_of_join, validity_periods
 
 NOON = datetime(2024, 6, 1, 12)
 VERSIONS = "key int, valid_from timestamp, valid_to timestamp, value int"
+RATINGS = "parent_asin string, date_reviewed timestamp, user_rating double"
 UPDATES = (
     "update_id long, changed_at timestamp, is_deleted boolean, parent_asin string, "
     "store string, price string"
@@ -139,3 +141,44 @@ def test_reviews_see_the_listing_of_their_time(spark, versions):
 def test_a_cut_lasts_while_its_price_does_and_needs_a_price_before_it(versions):
     cuts = [(day(0), day(2), 10.0, 8.0), (day(2), day(3), 8.0, 6.0), (day(9), None, 9.0, 3.0)]
     assert_same_rows(prices.price_cuts(versions), [("A", *cut) for cut in cuts])
+
+
+def test_a_price_step_counts_the_near_ratings_that_saw_its_prices(spark, versions):
+    given = [(-3.01, 1), (-3, 2), (-1, 4), (0, 5), (1.9, 4), (2, 1), (3, 5), (8.5, 10), (12, 5)]
+    rows = [("A", day(at), stars) for at, stars in given] + [("A", None, 1), (None, day(0), 1)]
+    assert_same_rows(
+        price_change_effects(table(spark, RATINGS, rows), versions, days=3),
+        [
+            ("A", day(0), 10.0, 8.0, 2, 3.0, 2, 4.5, 1.5),
+            ("A", day(2), 8.0, 6.0, 2, 4.5, 1, 1.0, -3.5),
+            ("A", day(9), 9.0, 3.0, 0, None, 0, None, None),
+        ],
+    )
+
+
+def test_only_ratings_given_to_another_known_brand_are_inherited(spark):
+    histories = {
+        "sold": ["Between", None, "new"],
+        "back": ["Other", "OLD "],
+        "fresh": ["New"],
+        "respelled": [" old"],
+        "gone": ["New", "deleted"],
+        "nameless": [""],
+    }
+    feed = [
+        (n, day(n), brand == "deleted", product, brand, "1")
+        for product, brands in histories.items()
+        for n, brand in enumerate(brands)
+    ]
+    meta = listings(spark, [{"parent_asin": product, "store": "Old"} for product in histories])
+    rows = [(product, day(-1), 5) for product in [*histories, "unlisted"]] + [("back", day(0), 1)]
+    rows += [("sold", at, 2) for at in (day(1), day(2), None)] + [("sold", day(0), 4)]
+    versions = prices.listing_versions(meta, table(spark, UPDATES, feed))
+    assert_same_rows(
+        inherited_reviews(table(spark, RATINGS, rows), versions),
+        [
+            ("sold", "New", 2, 2, 4.5, 3, 2.0, 1.0),
+            ("back", "Old", 1, 1, 1.0, 1, 5.0, -2.0),
+            ("fresh", "New", 1, 1, 5.0, 0, None, None),
+        ],
+    )

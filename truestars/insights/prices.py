@@ -57,11 +57,10 @@ def with_listing_as_of(reviews: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def price_cuts(versions: DataFrame) -> DataFrame:
-    """Each run of versions at one `new_price` that directly follows a higher `old_price`.
+def price_runs(versions: DataFrame) -> DataFrame:
+    """The period of each run of versions at one `new_price`, and the `old_price` just before it.
 
-    It lasts from `cut_start` to `cut_end`, which is null while it goes on. A version that is
-    deleted or costs nothing has no price, so it ends a cut and begins none.
+    A version that is deleted or costs nothing has a null price.
     """
     price = F.when(F.col(_PRICE) > 0, F.col(_PRICE)).alias("new_price")
     priced = versions.select(PRODUCT, VALID_FROM, price)
@@ -69,7 +68,16 @@ def price_cuts(versions: DataFrame) -> DataFrame:
     compared = with_totals_before(priced, [PRODUCT], [VALID_FROM], {}, latest)
     old, new = F.col("old_price"), F.col("new_price")
     steps = compared.select(*priced.columns, F.col("_before.new_price").alias("old_price"))
-    runs = validity_periods(steps.where(~old.eqNullSafe(new)), [PRODUCT], VALID_FROM)
+    return validity_periods(steps.where(~old.eqNullSafe(new)), [PRODUCT], VALID_FROM)
+
+
+def price_cuts(versions: DataFrame) -> DataFrame:
+    """Each run of versions at one `new_price` that directly follows a higher `old_price`.
+
+    It lasts from `cut_start` to `cut_end`, which is null while it goes on. A version that is
+    deleted or costs nothing has no price, so it ends a cut and begins none.
+    """
+    runs, old, new = price_runs(versions), F.col("old_price"), F.col("new_price")
     return runs.where(new < old).select(
         PRODUCT, F.col(VALID_FROM).alias("cut_start"), F.col(VALID_TO).alias("cut_end"), old, new
     )

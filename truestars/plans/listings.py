@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truestars.columns import BRAND, CATEGORY, META_RENAMES, PRODUCT, REVIEW_SEQ, USER
-from truestars.insights import dashboard, prices, timeline
+from truestars.insights import dashboard, listing_changes, prices, timeline
 from truestars.jobs.intake import write_attributes
 from truestars.jobs.listing_feed import latest_listings
 from truestars.jobs.reconciliation import diff_loads
@@ -24,6 +24,18 @@ def reviews_with_listing_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return prices.with_listing_as_of(dated, _versions(spark, folder, BRAND, "product_price"))
 
 
+def inherited_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The products whose stars were partly earned while their listing named another brand."""
+    kept = inputs.kept(spark, folder, "date_reviewed", "user_rating")
+    return listing_changes.inherited_reviews(kept, _versions(spark, folder, BRAND))
+
+
+def price_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change of a price, with the ratings of the 30 days before and after it."""
+    kept = inputs.kept(spark, folder, "date_reviewed", "user_rating")
+    return listing_changes.price_change_effects(kept, _versions(spark, folder, "product_price"))
+
+
 def bursts_during_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """Periods of review bursts against those of lowered prices, which may explain them."""
     kept = inputs.kept(spark, folder, USER, "date_reviewed", "verified_purchases")

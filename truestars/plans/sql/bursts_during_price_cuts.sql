@@ -1,4 +1,4 @@
--- uses: daily_review_bursts, listing_versions, clean_meta
+-- uses: daily_review_bursts, price_runs, clean_meta
 WITH bursts AS (
     SELECT parent_asin, min(review_day)::TIMESTAMP AS burst_start,
            (max(review_day) + 1)::TIMESTAMP AS burst_end, sum(review_count)::BIGINT AS review_count
@@ -7,15 +7,9 @@ WITH bursts AS (
         FROM daily_review_bursts
     )
     GROUP BY parent_asin, run
-), steps AS (
-    SELECT parent_asin, valid_from, new_price,
-           lag(new_price) OVER (PARTITION BY parent_asin ORDER BY valid_from NULLS FIRST) AS old_price
-    FROM (SELECT *, CASE WHEN NOT is_deleted AND amount > 0 THEN amount END AS new_price FROM listing_versions)
-    QUALIFY new_price IS DISTINCT FROM old_price
 ), cuts AS (
-    SELECT parent_asin, valid_from AS cut_start, old_price, new_price,
-           lead(valid_from) OVER (PARTITION BY parent_asin ORDER BY valid_from NULLS FIRST) AS cut_end
-    FROM steps QUALIFY new_price < old_price
+    SELECT parent_asin, valid_from AS cut_start, valid_to AS cut_end, old_price, new_price
+    FROM price_runs WHERE new_price < old_price
 ), brands AS (
     SELECT parent_asin, product_store FROM clean_meta WHERE product_store NOT IN ('', 'Unknown Brand')
 ), sales AS (
