@@ -2,16 +2,18 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import listings, millis, review, reviews, table
+from tests.builders import DAY, listings, millis, review, reviews, table
 from tests.compare import assert_same_rows, plan_of, rows_of
 from truestars.insights import prices
+from truestars.insights.abuse_leads import near_known_abuse
 from truestars.insights.listing_changes import inherited_reviews, price_change_effects
-from truestars.operators.intervals import Periods, count_overlaps, overlap_join
-from truestars.operators.temporal import as_of_join, validity_periods
+from truestars.operators.intervals import Periods, count_overlaps, merge_periods, overlap_join
+from truestars.operators.temporal import Reach, as_of_join, nearest_join, validity_periods
 
 NOON = datetime(2024, 6, 1, 12)
 VERSIONS = "key int, valid_from timestamp, valid_to timestamp, value int"
@@ -75,6 +77,111 @@ def test_a_key_with_all_events_is_shared_by_many_tasks(spark, as_if_large, secon
     assert sum(rows for _, rows in tasks) == 20_000 and max(rows for _, rows in tasks) < 8000
 
 
+@pytest.mark.parametrize(
+    "reach",
+    [
+        Reach("either"),
+        Reach("either", timedelta(seconds=1)),
+        Reach("backward", timedelta(0)),
+        Reach("backward", strict=True),
+        Reach("forward"),
+        Reach("forward", timedelta(microseconds=2), strict=True),
+    ],
+)
+def test_each_event_gets_the_nearest_mark_in_reach(spark, as_if_large, reach):
+    rng = random.Random(3)
+    events, marks = (
+        [(n, some_key(rng), rng.choice([None, *[some_time(rng)] * 9])) for n in range(count)]
+        for count in (1500, 70)
+    )
+    signs = {"backward": [1], "forward": [-1], "either": [1, -1]}[reach.direction]
+    least = timedelta(microseconds=reach.strict)
+    most = timedelta.max if reach.tolerance is None else reach.tolerance
+
+    def nearest(key, at):
+        own = [(n, t) for n, k, t in marks if k == key and None not in (key, at, t)]
+        near = [(n, t) for n, t in own if any(least <= sign * (at - t) <= most for sign in signs)]
+        return min(near, key=lambda m: (abs(at - m[1]), m[1], -m[0]), default=(None, None))
+
+    left = table(spark, "id int, key long, valid_from timestamp", events * 2)
+    right = table(spark, "mark int, key int, then timestamp", marks + marks[:9])
+    joined = nearest_join(left, right, ["key"], "valid_from", "then", reach, ["mark"])
+    assert joined.columns == ["id", "key", "valid_from", "mark", "then"]
+    assert_same_rows(joined, [(*event, *nearest(*event[1:])) for event in events * 2])
+
+
+def test_a_key_may_hold_all_events_and_all_marks(spark):
+    def timeline(name, step):
+        at = F.timestamp_seconds("id").alias(name)
+        return spark.range(0, 300_001, step).select(F.lit(1).alias("key"), at)
+
+    joined = nearest_join(timeline("at", 1), timeline("then", 4), ["key"], "at", "then")
+    gaps = joined.groupBy(F.unix_seconds("at") - F.unix_seconds("then")).count()
+    assert dict(rows_of(gaps)) == {-1: 75_000, 0: 75_001, 1: 75_000, 2: 75_000}
+
+
+@pytest.mark.parametrize(
+    "options", [{"direction": "up"}, {"strict": True}, {"tolerance": timedelta(-1)}]
+)
+def test_a_reach_without_a_meaning_is_refused(options):
+    with pytest.raises(ValueError):
+        Reach(**options)
+
+
+def test_abuse_leads_to_its_campaign_and_to_later_reviews_of_its_account(spark):
+    written = [("A", "bad", 0), ("A", "x", -3), ("A", "y", 3.5), ("B", "bad", 90), ("B", "bad", -1)]
+    written += [("A", "cleared", 0), (None, None, 0), (None, None, 0)]
+    rows = [
+        review(n, product, user, timestamp=millis(day(at).isoformat()))
+        for n, (product, user, at) in enumerate(written)
+    ]
+    decided = [(0, True), (1, None), (5, False), (6, True), (99, True)]
+    verdicts = table(spark, "review_seq long, is_abusive boolean", decided)
+    assert_same_rows(
+        near_known_abuse(reviews(spark, [*rows, review(8, timestamp=None)]), verdicts),
+        [
+            (1, "A", "x", day(-3), 0, -3 * DAY, None, None),
+            (3, "B", "bad", day(90), None, None, 0, 90 * DAY),
+        ],
+    )
+
+
+@pytest.mark.parametrize("at_least", [1, 3])
+def test_merged_periods_are_those_in_which_enough_are_open(spark, as_if_large, at_least):
+    rng, ever = random.Random(4), 1000
+    starts = [(some_key(rng), rng.randrange(200)) for _ in range(250)]
+    spans = [(key, start, start + rng.randint(-1, 6)) for key, start in starts]
+    spans += [*spans[:20], *[(1, -ever, 5), (2, 150, ever), (3, -ever, ever)] * 3]
+
+    def time(number):
+        return day(number) if abs(number) < ever else None
+
+    def stretches(key):
+        own = [(start, end) for k, start, end in spans if k == key and start < end]
+        steps = pairwise(sorted({end for span in own for end in span}))
+        levels = [(a, b, sum(start <= a < end for start, end in own)) for a, b in steps]
+        for is_enough, run in groupby(levels, lambda level: level[2] >= at_least):
+            (first, *_), (*_, last), counts = zip(*run)
+            if is_enough:
+                touching = sum(start < last and first < end for start, end in own)
+                yield key, time(first), time(last), max(counts), touching
+
+    rows = [(key, time(start), time(end)) for key, start, end in spans]
+    periods = Periods(table(spark, "key int, a timestamp, b timestamp", rows), "a", "b")
+    expected = [stretch for key in range(31) for stretch in stretches(key)]
+    assert_same_rows(merge_periods(periods, ["key"], at_least), expected)
+
+
+def test_a_sale_needs_two_new_cuts_of_one_brand_at_once(spark):
+    spans = [("A", 0, None), ("B", 10, 12), ("B", 12, 20), ("C", 15, 50), ("D", 46, None)]
+    rows = [(product, day(start), end and day(end)) for product, start, end in spans]
+    rows += [(product, day(0), None) for product in ("other", "unknown")]
+    cuts = table(spark, "parent_asin string, cut_start timestamp, cut_end timestamp", rows)
+    owners = [*[(product, "Acme") for product in "ABCD"], ("other", "Zenith")]
+    known = table(spark, "parent_asin string, product_store string", owners)
+    assert rows_of(prices.brand_sales(cuts, known)) == [("Acme", day(10), day(30), 3, 4)]
+
+
 def test_overlaps_of_any_length_are_paired_and_counted_once(spark, as_if_large):
     rng = random.Random(2)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from truestars.columns import BRAND, DELETED, PRODUCT
 from truestars.functions.times import DAY_MICROS
-from truestars.insights.prices import price_runs
+from truestars.insights.prices import brand_sales, known_brands, price_cuts, price_runs
 from truestars.operators.brands import UNKNOWN_BRAND
 from truestars.operators.skew import balanced_join
 from truestars.operators.temporal import VALID_FROM, VALID_TO, as_of_join
@@ -74,6 +74,28 @@ def price_change_effects(kept: DataFrame, versions: DataFrame, days: int = 30) -
     )
 
 
+def brand_sale_effects(kept: DataFrame, versions: DataFrame, brands: DataFrame) -> DataFrame:
+    """Each of the `brand_sales`, with the ratings that all products of its brand got meanwhile.
+
+    `rating_shift` compares their mean with the brand's usual one, which is that of its dated
+    ratings outside all sales. `brands` has one row per product.
+    """
+    known = known_brands(brands)
+    sales = stage(brand_sales(price_cuts(versions), known))
+    periods = sales.select(BRAND, "sale_start", "sale_end").toDF(BRAND, VALID_FROM, VALID_TO)
+    branded = stage(balanced_join(_rated(kept).dropna(subset=_WRITTEN), known, [PRODUCT]))
+    sums = stage(
+        as_of_join(branded, periods, [BRAND], _WRITTEN)
+        .groupBy(BRAND, F.col(VALID_FROM).alias("sale_start"))
+        .agg(F.count("*").alias("rating_count"), F.avg(_RATING).alias("avg_rating"))
+    )
+    mean = F.col("avg_rating")
+    usual = sums.where(F.isnull("sale_start")).select(BRAND, mean.alias("usual_avg_rating"))
+    compared = sales.join(sums, [BRAND, "sale_start"], "left").join(usual, BRAND, "left")
+    shift = mean - F.col("usual_avg_rating")
+    return compared.fillna(0, ["rating_count"]).withColumn("rating_shift", shift)
+
+
 def _rated(kept: DataFrame) -> DataFrame:
     return stage(kept.where(F.col(_RATING).between(1, 5)).dropna(subset=PRODUCT))
 

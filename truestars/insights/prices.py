@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from truestars.columns import BRAND, DELETED, PRODUCT, require_columns
-from truestars.functions.times import DAY_MS
+from truestars.functions.times import DAY_MICROS, DAY_MS
 from truestars.operators.brands import UNKNOWN_BRAND
-from truestars.operators.intervals import Periods, count_overlaps, overlap_join
+from truestars.operators.intervals import Periods, count_overlaps, merge_periods, overlap_join
 from truestars.operators.listings import clean_listings, first_listings, normalize_meta_schema
 from truestars.operators.ordered import with_totals_before
 from truestars.operators.reviews import typed_reviews
+from truestars.operators.skew import balanced_join
 from truestars.operators.temporal import VALID_FROM, VALID_TO, as_of_join, validity_periods
 from truestars.sources.workspace import stage
 
@@ -105,7 +106,7 @@ def bursts_during_cuts(periods: DataFrame, cuts: DataFrame, brands: DataFrame) -
     `brand_cuts` counts the overlapping cuts of all products of its brand, to show a brand-wide
     sale. It is null if `brands`, which has one row per product, names no real brand for it.
     """
-    known = stage(brands.select(PRODUCT, BRAND).where(~F.col(BRAND).isin("", UNKNOWN_BRAND)))
+    known = known_brands(brands)
     bursts = Periods(stage(periods.join(known, PRODUCT, "left")), "burst_start", "burst_end")
     sales = Periods(stage(cuts.join(known, PRODUCT, "left")), "cut_start", "cut_end")
     counted = count_overlaps(bursts, sales, [BRAND], "brand_cuts")
@@ -113,3 +114,26 @@ def bursts_during_cuts(periods: DataFrame, cuts: DataFrame, brands: DataFrame) -
     bursts = bursts._replace(rows=stage(counted.drop(BRAND)))
     matched = overlap_join(bursts, sales, [PRODUCT], "left")
     return matched.select(*periods.columns, *cuts.drop(PRODUCT).columns, "brand_cuts")
+
+
+def brand_sales(
+    cuts: DataFrame, known: DataFrame, min_products: int = 2, days: int = 30
+) -> DataFrame:
+    """The periods in which `min_products` or more of a brand's products were newly cut at once.
+
+    One of the `price_cuts` is new for `days` at most; after that its price is the usual one. A sale
+    has its `peak_products`, and the `cut_count` of all that took part. `known` has the brands.
+    """
+    usual_from = F.timestamp_micros(F.unix_micros("cut_start") + days * DAY_MICROS)
+    offers = balanced_join(stage(cuts), known, [PRODUCT]).select(
+        BRAND,
+        F.col("cut_start").alias("sale_start"),
+        F.least("cut_end", usual_from).alias("sale_end"),
+    )
+    sales = merge_periods(Periods(offers, "sale_start", "sale_end"), [BRAND], min_products)
+    return sales.withColumnsRenamed({"peak": "peak_products", "period_count": "cut_count"})
+
+
+def known_brands(brands: DataFrame) -> DataFrame:
+    """The products whose brand is neither unknown nor empty, with that brand."""
+    return stage(brands.select(PRODUCT, BRAND).where(~F.col(BRAND).isin("", UNKNOWN_BRAND)))

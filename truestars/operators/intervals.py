@@ -1,4 +1,4 @@
-"""Joins between periods of time that overlap, without comparing all periods of a key.
+"""Joins and unions of periods of time that overlap, without comparing all periods of a key.
 
 A period includes its start and excludes its end. A null start means since always and a null end
 for ever. An empty period, or one with a null key, overlaps nothing. Both sides are read several
@@ -102,6 +102,42 @@ def count_overlaps(left: Periods, right: Periods, keys: Sequence[str], name: str
     return counted.select(*left.rows.columns, F.zeroifnull(name).alias(name))
 
 
+def merge_periods(periods: Periods, keys: Sequence[str], at_least: int = 1) -> DataFrame:
+    """The longest stretches of time in which `at_least` periods of a key are open at once.
+
+    By default that is their union, in which periods that touch are joined. A stretch has the
+    `keys`, the two columns of its period, the `peak` number that were open, and the `period_count`
+    of all that overlap it. Repeated rows each count. Two sweeps over the ends find them, and many
+    tasks share the sweep of one key.
+    """
+    if at_least < 1:
+        raise ValueError("at least one period must be open")
+    at, step, before = F.col("_at"), F.col("_step"), F.col("_open")
+    ends = F.stack(F.lit(2), F.col("_start"), F.lit(1), F.col("_end"), F.lit(-1))
+    instants = (
+        periods.matchable(keys)
+        .select(*keys, ends.alias("_at", "_step"))
+        .groupBy(*keys, at)
+        .agg(F.sum(step).alias("_step"), F.count_if(step > 0).alias("_begun"))
+    )
+    after = before + step
+    swept = with_totals_before(instants, keys, [at], {"_open": step})
+    inside = swept.where(F.greatest(before, after) >= at_least)
+    numbered = with_totals_before(inside, keys, [at], {"_stretch": (after < at_least).cast("long")})
+    joining = F.when(before < at_least, after).when(after >= at_least, F.col("_begun"))
+
+    def as_time(micros: Column) -> Column:
+        return F.timestamp_micros(F.when(F.abs(micros) < _EVER, micros))
+
+    stretches = numbered.groupBy(*keys, "_stretch").agg(
+        as_time(F.min(at)).alias(periods.start),
+        as_time(F.max(at)).alias(periods.end),
+        F.max(after).alias("peak"),
+        F.sum(joining).alias("period_count"),
+    )
+    return stretches.drop("_stretch")
+
+
 def _starts_within(starting: DataFrame, holding: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair each row of `starting` with the rows of `holding` in whose period it starts.
 

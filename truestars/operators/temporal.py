@@ -1,7 +1,9 @@
-"""Versions with validity periods, and the as-of join of events to the version then in force."""
+"""Joins in time: each event to the version then in force, or to the nearest row of a timeline."""
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,27 @@ _SLICES_PER_PARTITION = 2
 _PROBES_PER_SLICE = 20
 
 
+@dataclass(frozen=True)
+class Reach:
+    """Where an event looks for its partner in a `nearest_join`.
+
+    The `direction` is `backward`, `forward` or `either`, which takes the earlier of two equally
+    near ones. A partner is at most `tolerance` away, and with `strict` not at the same instant.
+    """
+
+    direction: str = "either"
+    tolerance: timedelta | None = None
+    strict: bool = False
+
+    def __post_init__(self):
+        if self.direction not in ("backward", "forward", "either"):
+            raise ValueError(f"the direction is backward, forward or either, not {self.direction}")
+        if self.strict and self.direction == "either":
+            raise ValueError("a strict search looks either backward or forward")
+        if self.tolerance is not None and self.tolerance < timedelta(0):
+            raise ValueError("the tolerance must not be negative")
+
+
 def validity_periods(
     changes: DataFrame, keys: Sequence[str], at: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
@@ -31,8 +54,7 @@ def validity_periods(
     The last version has a null `valid_to`. Changes with a null key are left out.
     """
     dated = changes.dropna(subset=list(keys)).withColumnRenamed(at, VALID_FROM)
-    state = F.struct(*dated.drop(*keys).columns)
-    winner = F.max_by(state, F.struct(*tie_break)) if tie_break else F.max(state)
+    winner = _winner(dated.drop(*keys).columns, tie_break)
     winners = dated.groupBy(*keys, VALID_FROM).agg(winner.alias("_won")).select(*keys, "_won.*")
     nearest_later = {VALID_TO: -F.unix_micros(VALID_FROM)}
     ended = with_totals_before(winners, keys, [F.desc(VALID_FROM)], {}, nearest_later)
@@ -87,6 +109,67 @@ def as_of_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], at:
     )
 
 
+def nearest_join(
+    events: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    marked_at: str,
+    reach: Reach = Reach(),
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """Each event once, with the columns of that mark of its key which is nearest within `reach`.
+
+    Events happen `at` and marks `marked_at`. Of a key's marks at one instant, that with the highest
+    `tie_break` counts. A null key or time matches nothing, and the added columns are then null.
+
+    The instants to which a mark is the nearest form one period, which ends at or half way to its
+    neighbours. So this is an `as_of_join`, and a key may be hot on both sides.
+    """
+    require_columns(marks, [*keys, marked_at], "the marks")
+    added = marks.drop(*keys).columns
+    if clashing := sorted(set(added) & set(events.columns)):
+        raise ValueError(f"both sides of the nearest join have {', '.join(clashing)}")
+    instants = (
+        marks.dropna(subset=[*keys, marked_at])
+        .groupBy(*keys, F.unix_micros(marked_at).alias("_at"))
+        .agg(_winner(added, tie_break).alias("_mark"))
+    )
+    aside = {name: f"_own_{name}" for name in (VALID_FROM, VALID_TO)}
+    served = _served_periods(instants, keys, reach)
+    joined = as_of_join(events.withColumnsRenamed(aside), served, keys, aside.get(at, at))
+    own = [F.col(aside.get(name, name)).alias(name) for name in events.columns]
+    return joined.select(*own, "_mark.*")
+
+
+def _served_periods(instants: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
+    """Each `_mark` with the period in which events choose it, from its microsecond `_at`."""
+    own, before, after = F.col("_at"), F.col("_before"), -F.col("_after")
+    halves, skipped = reach.direction == "either", int(reach.strict)
+    first, last = own + skipped, own - skipped
+    if reach.direction != "backward":
+        instants = with_totals_before(instants, keys, [own], {}, {"_before": own})
+        first = (F.shiftright(before + own, 1) if halves else before - skipped) + 1
+    if reach.direction != "forward":
+        instants = with_totals_before(instants, keys, [own.desc()], {}, {"_after": -own})
+        last = F.shiftright(own + after, 1) if halves else after + skipped - 1
+    if reach.tolerance is not None:
+        micros = reach.tolerance // timedelta(microseconds=1)
+        first, last = F.greatest(first, own - micros), F.least(last, own + micros)
+    return instants.where(F.coalesce(first <= last, F.lit(True))).select(
+        *keys,
+        "_mark",
+        F.timestamp_micros(first).alias(VALID_FROM),
+        F.timestamp_micros(last + 1).alias(VALID_TO),
+    )
+
+
+def _winner(columns: Sequence[str], tie_break: Sequence[str]) -> Column:
+    """The `columns` of the one row of a group that counts."""
+    state = F.struct(*columns)
+    return F.max_by(state, F.struct(*tie_break)) if tie_break else F.max(state)
+
+
 def _position(keys: Sequence[str], time: str, second_if_null: int) -> Column:
     """A place on the common line, which never falls as the time of one key rises."""
     second = F.coalesce(F.unix_seconds(time), F.lit(second_if_null))
