@@ -5,11 +5,14 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import millis, review
+from tests.builders import millis, review, reviews, table
 from tests.compare import assert_same_rows, rows_of
 from tests.streams import catch_up_after_a_crash, state_rows
-from truestars.streaming.drift import rating_alarms
+from truestars import cli
+from truestars.streaming import tuning
+from truestars.streaming.drift import DriftRules, rating_alarms
 from truestars.streaming.hourly import hourly_intake
 
 # The session's clocks change in the week after this, which must not stretch or shrink an hour.
@@ -59,7 +62,44 @@ def test_only_open_hours_have_state(inbox, output):
     assert job.result().count() == 2000 - 169
 
 
-def plain_alarms(rows):
+def test_late_rows_are_foreseen_by_a_replay_and_counted_by_a_restatement(spark, inbox, output):
+    rng, stars = random.Random(7), [None, float("nan"), 1.0, 2.0, 5.0]
+    hours = [n // 100 * 20 + rng.randrange(-30, 20) for n in range(300)]
+    rows = [written(n, h, rng.choice([0, 1]), rating=rng.choice(stars)) for n, h in enumerate(hours)]
+    job = hourly_intake(inbox.stream, output, close_after_hours=12)
+    for start in (0, 100, 200):
+        inbox.receive(*rows[start : start + 100])
+        job.catch_up()
+    published = rows_of(job.finish())
+
+    counted, late = (sum(row[column] for row in published) for column in (1, 3))
+    incomplete = sum(count > 0 and missed > 0 for _, count, _, missed in published)
+    unpublished = sum(count == 0 for _, count, _, _ in published)
+    assert incomplete and unpublished
+    replay = tuning.closing_delay_tradeoff(
+        reviews(spark, rows), [12, 99], F.expr("review_seq div 100")
+    )
+    assert_same_rows(
+        replay,
+        [
+            (12, counted, late, late / 300, len(published), incomplete, unpublished),
+            (99, 300, 0, 0.0, len(published), 0, 0),
+        ],
+    )
+
+    def in_truth(start):
+        own = [row["rating"] for row, h in zip(rows, hours) if hour(h) == start]
+        usable = [rating for rating in own if rating in (1, 2, 5)]
+        return len(own), sum(usable) / len(usable) if usable else None
+
+    assert cli.main(["export", "restated-hours", "--input", output, "--output", output]) == 0
+    assert_same_rows(
+        spark.read.parquet(f"{output}/restated-hours"),
+        [(start, *in_truth(start), count, mean) for start, count, mean, _ in published],
+    )
+
+
+def plain_alarms(rows, slack=0.5, limit=5):
     days = defaultdict(lambda: defaultdict(list))
     for row in rows:
         if row["parent_asin"] is not None and 1 <= (row["rating"] or 0) <= 5:
@@ -69,16 +109,16 @@ def plain_alarms(rows):
         for day, ratings in sorted(by_day.items()):
             if len(earlier) >= 10:
                 baseline = sum(earlier) / len(earlier)
-                up = max(0.0, up + sum(ratings) - len(ratings) * (baseline + 0.5))
-                down = max(0.0, down - sum(ratings) + len(ratings) * (baseline - 0.5))
-                if round(max(up, down), 9) > 5:
+                up = max(0.0, up + sum(ratings) - len(ratings) * (baseline + slack))
+                down = max(0.0, down - sum(ratings) + len(ratings) * (baseline - slack))
+                if round(max(up, down), 9) > limit:
                     direction = "up" if up > down else "down"
                     yield product, day, direction, len(ratings), baseline, max(up, down)
                     up = down = 0.0
             earlier += ratings
 
 
-def test_alarms_do_not_depend_on_batches_or_stops(inbox, output):
+def drifting_reviews():
     rng, rows = random.Random(6), []
     for n in range(1500):
         mood = [1.0, 2.0] if n // 250 % 2 else [4.5, 5.0]
@@ -86,7 +126,37 @@ def test_alarms_do_not_depend_on_batches_or_stops(inbox, output):
         product = rng.choice([None, "", "hot", "hot", "hot", f"P{n % 9}"])
         arrival = datetime(1969, 12, 1) + timedelta(hours=n)
         rows.append(review(n, product, rating=rating, received_at=arrival))
-    job = rating_alarms(inbox.stream, output)
+    return rows
+
+
+def test_a_replay_raises_the_alarms_of_each_candidate(spark, as_if_large, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows, grid = drifting_reviews(), [(0.5, 5.0), (0.0, 1.0), (1.5, 20.0)]
+    days = tuning.daily_ratings(reviews(spark, rows).repartition(5), DriftRules())
+    alarms = tuning.past_alarms(days, [DriftRules(*pair) for pair in grid])
+    assert_same_rows(
+        alarms.withColumn("day", F.date_from_unix_date(F.col("day").cast("int"))),
+        [(*pair, *alarm) for pair in grid for alarm in plain_alarms(rows, *pair)],
+    )
+
+
+def test_a_backtest_holds_alarms_against_verdicts_and_lists_silent_settings(spark):
+    history = [*[(0, 5.0)] * 10, (1, 1.0), (1, 1.0)]
+    rows = [
+        review(100 * number + n, product, rating=stars, received_at=hour(24 * day))
+        for number, product in enumerate("ABC")
+        for n, (day, stars) in enumerate(history)
+    ]
+    decided = [(0, True), (10, True), (11, False), (100, True), (110, False), (210, None)]
+    verdicts = table(spark, "review_seq long, is_abusive boolean", decided)
+    assert_same_rows(
+        tuning.alarm_backtest(reviews(spark, rows), verdicts, [0.5], [5, 7]),
+        [(0.5, 5.0, 3, 3, 2, 1, 0.5, 1 / 3), (0.5, 7.0, 0, 0, 0, 0, None, 0.0)],
+    )
+
+
+def test_alarms_do_not_depend_on_batches_or_stops(inbox, output):
+    rows, job = drifting_reviews(), rating_alarms(inbox.stream, output)
     inbox.receive(*rows[:270])
     job.catch_up()
     inbox.receive(*rng.sample(rows[270:1010], 740))

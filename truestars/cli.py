@@ -58,6 +58,7 @@ _READERS = {
     "hourly-intake": hourly.read_hourly_intake,
     "rating-alarms": drift.read_rating_alarms,
 }
+_EXPORTS = {**_READERS, "restated-hours": hourly.read_restated_hours}
 _INPUT_ERRORS = (
     AnalysisException,
     FileNotFoundError,
@@ -198,7 +199,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the current rows in the folder of a stream, or of refresh, to OUTPUT/JOB."""
-    write_table(_READERS[args.job](spark, args.input), f"{args.output}/{args.job}")
+    write_table(_EXPORTS[args.job](spark, args.input), f"{args.output}/{args.job}")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -287,7 +288,7 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--image-objects", action="store_true", help=hint)
 
     export = command("export", _export, timed=False)
-    export.add_argument("job", choices=_READERS)
+    export.add_argument("job", choices=_EXPORTS)
     export.add_argument("--input", required=True, help="the output folder of that job")
 
     query = command("query", _query)

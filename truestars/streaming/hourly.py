@@ -5,8 +5,8 @@ hour's state, so the state holds no more hours than the delay is long. Spark wou
 rows that come for a closed hour. To keep them, every row travels beside the aggregate too, and is
 sorted by the same watermark. The job writes four tables under its folder:
 
-* `hours`: each closed hour's `review_count` and `avg_rating`;
-* `late`: the rows that came after their `hour_start` had closed;
+* `hours`: each closed hour's `review_count`, `rating_count` and `avg_rating`;
+* `late`: the rows that came after their `hour_start` had closed, with their usable `stars`;
 * `quarantine`: the rows without a time, or written after they were received;
 * `ledger`: per batch, how many rows were `counted`, `late` and `unusable`, which add up to all.
 """
@@ -48,8 +48,13 @@ def hourly_intake(reviews: DataFrame, folder: str, close_after_hours: int = 168)
         .dropna(subset="time")
         .withWatermark("time", f"{close_after_hours} hours")
         .groupBy(F.window("time", "1 hour"))
-        .agg(F.count("*").alias("review_count"), F.avg("user_rating").alias("avg_rating"))
-        .select(F.col("window.start").alias("hour_start"), "review_count", "avg_rating")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count("user_rating").alias("rating_count"),
+            F.avg("user_rating").alias("avg_rating"),
+        )
+        .select(F.col("window.start").alias("hour_start"), "*")
+        .drop("window")
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +79,7 @@ def hourly_intake(reviews: DataFrame, folder: str, close_after_hours: int = 168)
                 append_batch(hours.hint("rebalance"), f"{folder}/hours", batch_id)
             if tally[_LATE]:
                 start = F.timestamp_millis(hour).alias("hour_start")
-                late = judged.where(_is(_LATE)).select("_raw.*", start)
+                late = judged.where(_is(_LATE)).select("_raw.*", start, "stars")
                 append_batch(late, f"{folder}/late", batch_id)
             if tally[_UNUSABLE]:
                 unusable = judged.where(_is(_UNUSABLE)).select("_raw.*")
@@ -82,7 +87,8 @@ def hourly_intake(reviews: DataFrame, folder: str, close_after_hours: int = 168)
         entry = [F.lit(value).cast("long").alias(name) for name, value in tally.items()]
         append_batch(spark.range(1, numPartitions=1).select(entry), f"{folder}/ledger", batch_id)
 
-    both = closed.unionByName(rows.select("time", "_raw"), allowMissingColumns=True)
+    beside = rows.withColumnRenamed("user_rating", "stars")
+    both = closed.unionByName(beside, allowMissingColumns=True)
     return StreamJob(both, folder, store, read_hourly_intake, settings=_ONE_WATERMARK)
 
 
@@ -95,6 +101,32 @@ def read_hourly_intake(spark: SparkSession, folder: str) -> DataFrame:
     return hours.fillna(0, ["review_count", "late_count"])
 
 
+def read_restated_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The closed hours of an `hourly_intake` job with their late rows counted in after all.
+
+    `review_count` and `avg_rating` are what a batch job over all arrivals so far would give, beside
+    the `published_count` and `published_avg_rating`, which stay as they are. Only the hours and the
+    late rows are read for this, not the reviews.
+    """
+    schema = "hour_start timestamp, review_count long, rating_count long, avg_rating double"
+    published = read_appended(spark, f"{folder}/hours", schema).withColumns(
+        {
+            "published_count": F.col("review_count"),
+            "stars": F.col("avg_rating") * F.col("rating_count"),
+        }
+    )
+    late = read_appended(spark, f"{folder}/late", "hour_start timestamp, stars double").withColumns(
+        {"review_count": F.lit(1), "rating_count": F.isnotnull("stars").cast("long")}
+    )
+    parts = published.unionByName(late, allowMissingColumns=True)
+    return parts.groupBy("hour_start").agg(
+        F.sum("review_count").alias("review_count"),
+        F.try_divide(F.sum("stars"), F.sum("rating_count")).alias("avg_rating"),
+        F.zeroifnull(F.max("published_count")).alias("published_count"),
+        F.max("avg_rating").alias("published_avg_rating"),
+    )
+
+
 def _is(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
