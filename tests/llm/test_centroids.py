@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
 from truestars.llm.centroids import Clustering, OrchardSearch, cluster_vectors
 from truestars.llm.queries import embedding_clusters
+from truestars.sources.tables import write_table
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -87,6 +89,40 @@ def test_an_empty_cluster_keeps_its_centroid_and_few_vectors_give_few_clusters(s
     assert rows_of(found.centroids) == [(0, (1024,), 2, 0), (1, (1024,), 0, 0)]
 
 
+def test_stored_centroids_resume_the_rounds_and_take_in_new_vectors(spark, output):
+    rows = list(enumerate(np.random.default_rng(2).random((300, 2), np.float32).tolist()))
+    vectors, settings = table(spark, VECTORS, rows), Clustering(7, 2, rounds=2)
+    stored = write_table(cluster_vectors(vectors, settings).centroids.repartition(3), output)
+    members, _ = plain_k_means(rows, replace(settings, rounds=4))
+    assert_same_rows(cluster_vectors(vectors, settings, stored).members, members)
+
+    members, centroids = plain_k_means(rows, settings)
+    for count in (3, 0):
+        new = table(spark, VECTORS, [*rows[:count], (999, None)])
+        joined = cluster_vectors(new, replace(settings, rounds=0), stored)
+        assert_same_rows(joined.members, members[:count])
+        assert_same_rows(joined.centroids.select("cluster", "centroid"), [*enumerate(centroids)])
+
+
+@pytest.mark.parametrize(
+    "centroids",
+    [
+        [],
+        [(1, [0])],
+        [(0, [0]), (0, [1])],
+        [(0, [0]), (1, [1]), (2, [2])],
+        [(0, [0, 0])],
+        [(0, [None])],
+        [(0, None)],
+        [(0, [2**40])],
+    ],
+)
+def test_a_start_that_does_not_fit_is_refused(spark, centroids):
+    start = table(spark, "cluster int, centroid array<long>", centroids)
+    with pytest.raises(ValueError):
+        cluster_vectors(table(spark, VECTORS, []), Clustering(2, 1), start)
+
+
 def test_no_vectors_give_no_clusters(spark):
     found = cluster_vectors(table(spark, VECTORS, []), Clustering(8, 4))
     assert found.members.isEmpty() and found.centroids.isEmpty() and found.inertia == 0

@@ -108,7 +108,9 @@ class OrchardSearch:
         return _squared_distances(vectors, self._centroids[numbers])
 
 
-def cluster_vectors(embeddings: DataFrame, settings: Clustering) -> Clusters:
+def cluster_vectors(
+    embeddings: DataFrame, settings: Clustering, start: DataFrame | None = None
+) -> Clusters:
     """Cluster the `embedding` of every `vec_id`.
 
     A vector takes part if it has exactly `dimensions` components, none null or non-finite. The
@@ -117,12 +119,14 @@ def cluster_vectors(embeddings: DataFrame, settings: Clustering) -> Clusters:
     `clusters` there are fewer centroids. Each round moves every centroid to the mean of its
     vectors, rounded down, and one without vectors stays. Repeated rows each count.
 
+    `start` gives the first centroids instead: the `centroids` of an earlier result at the same
+    scale. The rounds then go on from there, and with none, new vectors just join the old clusters.
+
     Vectors so long that a squared distance could leave 64 bits are refused: choose a smaller scale.
     """
     vectors = stage(_on_grid(embeddings, settings))
-    draw = F.sha2(F.concat_ws("", F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
-    seeds = vectors.orderBy(draw, "vector").limit(settings.clusters).collect()
-    centroids = np.array([row.vector for row in seeds], np.int64).reshape(-1, settings.dimensions)
+    seeds = _drawn(vectors, settings) if start is None else _resumed(start, settings)
+    centroids = np.array(seeds, np.int64).reshape(-1, settings.dimensions)
     for _ in range(settings.rounds if seeds else 0):
         centroids, earlier = _moved(vectors, centroids), centroids
         if np.array_equal(centroids, earlier):
@@ -130,6 +134,27 @@ def cluster_vectors(embeddings: DataFrame, settings: Clustering) -> Clusters:
     return _summarized(stage(_assigned(vectors, centroids)), centroids)
 
 
+def _drawn(vectors: DataFrame, settings: Clustering) -> list[list[int]]:
+    draw = F.sha2(F.concat_ws("", F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
+    return [row.vector for row in vectors.orderBy(draw, "vector").take(settings.clusters)]
+
+
+def _resumed(centroids: DataFrame, settings: Clustering) -> list[list[int]]:
+    rows = centroids.select("cluster", "centroid").orderBy("cluster").take(settings.clusters + 1)
+    numbers, seeds = [row.cluster for row in rows], [row.centroid or [] for row in rows]
+    if not 0 < len(rows) <= settings.clusters or numbers != list(range(len(rows))):
+        raise ValueError(f"a start has 1 to {settings.clusters} centroids, numbered from 0")
+    if any(len(seed) != settings.dimensions or None in seed for seed in seeds):
+        raise ValueError(f"each centroid of a start has {settings.dimensions} components")
+    _require_short(np.array(seeds))
+    return seeds
+
+
+def _require_short(vectors: np.ndarray) -> None:
+    if np.square(vectors, dtype=float).sum(axis=1).max() > _MAX_SQUARED_LENGTH:
+        raise ValueError("a vector is too long for exact distances; choose a smaller scale")
+
+
 def _on_grid(embeddings: DataFrame, settings: Clustering) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     usable = (F.array_size(components) == settings.dimensions) & F.forall(
@@ -151,8 +176,7 @@ def _searched(
     search = None
     for batch in filter(len, batches):
         vectors = as_matrix(batch["vector"])
-        if np.square(vectors, dtype=float).sum(axis=1).max() > _MAX_SQUARED_LENGTH:
-            raise ValueError("a vector is too long for exact distances; choose a smaller scale")
+        _require_short(vectors)
         search = search or OrchardSearch(centroids)
         yield batch, vectors, *search.nearest(vectors)
 
