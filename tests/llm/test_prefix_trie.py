@@ -97,6 +97,25 @@ def test_null_turns_come_first_and_ties_have_one_order(spark):
     assert_same_rows(digested(prefix_trie(clashing)), expected)
 
 
+def test_each_node_shows_the_turn_that_its_members_share(spark, as_if_large):
+    rng = random.Random(8)
+    said = [("user", "hi"), ("assistant", "hi"), (None, None), ("user", "long " * 5000)]
+    conversations = {c: rng.choices(said, [8, 2, 1, 1], k=rng.randrange(6)) for c in range(150)}
+    rows = [(c, n or None, *t) for c, turns in conversations.items() for n, t in enumerate(turns)]
+    conversations[-1] = [("user", "twice")] * 2
+    rows += [(-1, 0, "user", "twice")] * 2 + [(None, 0, "user", "nobody's")]
+    turns = table(spark, f"{TURNS}, digest int, depth int", rng.sample(rows, len(rows)))
+    filled = {c: [(r or "", t or "") for r, t in turns] for c, turns in conversations.items()}
+    expected = [
+        (conv_id, depth, members, *[(None, None), *filled[conv_id]][depth])
+        for conv_id, depth, _, members, *_ in plain_trie(filled)
+    ]
+    trie, shown = prefix_trie(turns, table(spark, "conv_id long", zip(filled))), ["role", "text"]
+    for least in (1, 2, 1000):
+        nodes = trie.nodes_with_turns(turns, least).select("conv_id", "depth", "n_convs", *shown)
+        assert_same_rows(nodes, [node for node in expected if node[2] >= least])
+
+
 def test_no_conversations_have_no_root_and_turnless_ones_only_that(spark):
     assert digested(trie_of(spark, {})).isEmpty()
     turnless = {n: [] for n in range(8, 30)}

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from truestars.llm.trie_paths import conversation_paths
+from truestars.llm.trie_paths import conversation_paths, turns_at
 from truestars.llm.trie_shards import PART_SCHEMA, shard_nodes
 from truestars.operators.ordered import with_totals_before
 from truestars.operators.skew import shuffle_partitions
@@ -43,6 +43,17 @@ class PrefixTrie:
     nodes: DataFrame
     endings: DataFrame
 
+    def nodes_with_turns(self, turns: DataFrame, min_convs: int = 1) -> DataFrame:
+        """The nodes with `min_convs` members or more, and the `role` and `text` of each.
+
+        `turns` are the rows from which the trie was built. All nodes together hold the corpus with
+        every shared opening stored once; those of two or more members are the prompts worth
+        caching. A null role or text is shown as empty, and only the root's are null.
+        """
+        nodes = self.nodes.where(F.col("n_convs") >= min_convs)
+        key = ["conv_id", "depth"]
+        return nodes.join(turns_at(turns, stage(nodes.select(key))), key, "left")
+
     def nodes_with_end_digests(self) -> DataFrame:
         """The nodes and `ends_sha256`, the hex SHA-256 of their comma-joined ending `conv_ids`.
 

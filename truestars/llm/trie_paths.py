@@ -32,10 +32,31 @@ def conversation_paths(
     return short.unionByName(_segments(marked.dropna().drop("length"), segment_turns))
 
 
-def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """A `step` for each turn, which sorts as turns do, and a null one for each conversation."""
+def turns_at(turns: DataFrame, places: DataFrame) -> DataFrame:
+    """The `role` and `text` at each `conv_id` and `depth` of `places`, where the first turn is 1.
+
+    Only digests are put in order, and only those of the conversations that are asked for. A text
+    is then fetched once by its digest, however often it was said.
+    """
+    key, asked = ["conv_id", "depth"], places.select("conv_id").distinct()
+    steps = balanced_join(_steps(turns, None), asked, ["conv_id"], "left_semi", spread_by=["step"])
+    numbered = with_totals_before(stage(steps), ["conv_id"], ["step"], {"place": F.lit(1)})
+    digests = numbered.select("conv_id", (F.col("place") + 1).alias("depth"), "step.digest")
+    said = turns.select(*_spoken()).toDF("role", "text", "digest").distinct()
+    found = balanced_join(stage(digests.join(places, key, "left_semi")), said, ["digest"])
+    return found.select(*key, "role", "text")
+
+
+def _spoken() -> tuple[Column, Column, Column]:
+    """A turn's role and text, with null as empty, and the digest of both."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     digest = _digest(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text))
+    return role, text, digest
+
+
+def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """A `step` for each turn, which sorts as turns do, and a null one for each conversation."""
+    _, text, digest = _spoken()
     step = F.struct("turn", digest.alias("digest"), word_count(text).cast("int").alias("tokens"))
     steps = turns.select("conv_id", step.alias("step"))
     if conversations is not None:
