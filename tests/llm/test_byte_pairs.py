@@ -94,6 +94,14 @@ def test_words_of_common_letters_are_spelled_as_the_library_spells_them(models):
     assert encoder.encode(pa.array([text]))[0].as_py() == library_round_trip(library, text)["ids"]
 
 
+def test_no_character_beside_a_cut_changes_the_ids(models):
+    _, encoder, library = models
+    contexts = ["a{0}.", " {0}1", "'{0}s", "{0}{0}!"]
+    texts = [context.format(chr(code)) for code in range(0x3100) for context in contexts]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, models):
     model, _, library = models
     lists = [None, [], [None, 320, 10**6, -1, 127], [158, 49406, 50256]]
