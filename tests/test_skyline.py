@@ -1,4 +1,4 @@
-"""The skyline equals what comparing all pairs leaves."""
+"""Skylines and rivals equal what comparing all pairs gives."""
 
 import math
 import random
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.compare import assert_same_rows
-from truestars.operators.skyline import skyline
+from truestars.operators.skyline import skyline, with_rivals
 
 
 def unbeaten(rows, width):
@@ -41,3 +41,30 @@ def test_a_skyline_of_very_many_points_is_found_whole(spark):
     on_a_plane_or_below = -x - y - F.expr("id div 40000")
     best = skyline(spark.range(60_000), [], [x, y, on_a_plane_or_below])
     assert tuple(best.agg(F.count("*"), F.max("id")).first()) == (40_000, 39_999)
+
+
+def test_rivals_are_counted_and_their_best_offer_found(spark, as_if_large):
+    rng = random.Random(5)
+
+    def row(n):
+        x, y = (rng.choice([None, math.nan, -0.0, *[rng.randint(-12, 12) / 2] * 30]) for _ in "xy")
+        return n, rng.choice([None, "", *["hot"] * 8]), x, y, rng.choice([None, rng.randrange(999)])
+
+    rows = [row(n) for n in range(900)]
+    rows += rows[:40]
+
+    def rivals(own):
+        peers = [r for r in rows if r[1] == own[1] and None not in (*r[2:4], *own[2:4])]
+        offers = [r[4] for r in peers if r[2] >= own[2] and r[3] >= own[3]]
+        return own[0], len(offers), max((o for o in offers if o is not None), default=None)
+
+    df = table(spark, "id int, shelf string, x double, y double, best_offer int", rows)
+    found = with_rivals(df, ["shelf"], (df.x, df.y), df.best_offer)
+    assert_same_rows(found.select("id", "rival_count", "best_offer"), list(map(rivals, rows)))
+
+
+def test_rivals_in_one_large_group_are_counted_without_pairs(spark):
+    x, y = F.col("id") % 250, F.expr("id div 250")
+    found = with_rivals(spark.range(250**2), [], (x, y), -F.col("id"))
+    is_right = (found.rival_count == (250 - x) * (250 - y)) & (found.best_offer == -found.id)
+    assert found.where(is_right).count() == 250**2

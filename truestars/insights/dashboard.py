@@ -13,7 +13,7 @@ from truestars.operators.quantiles import group_medians
 from truestars.operators.reviews import kept_reviews, typed_reviews
 from truestars.operators.scoring import GAINS, PENALTIES, SCORE_COLUMNS, confidence_breakdown
 from truestars.operators.skew import balanced_join
-from truestars.operators.skyline import skyline
+from truestars.operators.skyline import skyline, with_rivals
 from truestars.rules import DEFAULT_RULES, ScoringRules
 from truestars.sources.workspace import materialize, stage
 
@@ -228,10 +228,35 @@ def best_value(scored: DataFrame) -> DataFrame:
 
     Only those with a price above 0 and a rating are compared, and `compared_count` counts them.
     """
-    price = F.col("product_price")
-    shown = [PRODUCT, CATEGORY, "product_title", "product_price", "avg_rating", "reliability_score"]
-    compared = _categorized(scored).where((price > 0) & F.isnotnull("avg_rating")).select(shown)
-    merits = [-price, settled("avg_rating"), settled("reliability_score")]
+    compared = _comparable(scored)
+    merits = [-F.col("product_price"), settled("avg_rating"), settled("reliability_score")]
     counts = compared.groupBy(CATEGORY).agg(F.count("*").alias("compared_count"))
     counted = balanced_join(compared, counts, [CATEGORY], spread_by=[PRODUCT])
-    return skyline(stage(counted), [CATEGORY], merits).select(*shown, "compared_count")
+    return skyline(stage(counted), [CATEGORY], merits).select(*compared.columns, "compared_count")
+
+
+def cheaper_alternatives(scored: DataFrame) -> DataFrame:
+    """Each product for which its category has a cheaper one that is rated as well and as reliable.
+
+    The alternative is the cheapest such product, then the best rated, the most reliable and the
+    last by key, so it is always one of `best_value`. `as_good_count` counts all other products of
+    the category with at least that rating and reliability, at any price above 0.
+    """
+    price, offer = F.col("product_price"), F.col("best_offer")
+    merits = settled("avg_rating").alias("rating"), settled("reliability_score").alias("trust")
+    bargain = F.struct((-price).alias("cheapness"), *merits, PRODUCT)
+    compared, saving = stage(_comparable(scored)), price + offer["cheapness"]
+    undercut = with_rivals(compared, [CATEGORY], merits, bargain).where(saving > 0)
+    return undercut.select(
+        *compared.columns,
+        (F.col("rival_count") - 1).alias("as_good_count"),
+        offer[PRODUCT].alias("alternative_asin"),
+        (-offer["cheapness"]).alias("alternative_price"),
+        saving.alias("saving"),
+    )
+
+
+def _comparable(scored: DataFrame) -> DataFrame:
+    shown = [PRODUCT, CATEGORY, "product_title", "product_price", "avg_rating", "reliability_score"]
+    is_on_offer = (F.col("product_price") > 0) & F.isnotnull("avg_rating")
+    return _categorized(scored).where(is_on_offer).select(shown)

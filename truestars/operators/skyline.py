@@ -6,6 +6,9 @@ point is beaten if a better band has already shown a value as good as its own. T
 points. Each band is then cut into bands again, until a band is a single point, so the result is
 exact after a logarithmic number of passes, even if every point is on the skyline. All sweeps are
 running maxima over evenly sized blocks, so no group is held by one task.
+
+The same passes without pruning aggregate a join on two inequalities: a point meets each of its
+rivals in exactly one pass, namely the first that puts them in different bands.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,10 @@ from truestars.operators.skew import balanced_join
 from truestars.sources.workspace import stage
 
 _BAND_BITS = 5
+
+# Rivals are whole structs and are counted too, so a pass carries fewer bands of them.
+_RIVAL_BAND_BITS = 4
+
 _AXES = ("_first", "_second", "_third")
 
 
@@ -35,25 +42,75 @@ def skyline(df: DataFrame, groups: Sequence[str], criteria: Sequence[Column]) ->
     placed = df.withColumns({"_group": group, **coordinates}).dropna(subset=list(_AXES))
     point = ["_group", *_AXES]
 
-    by_second = [F.desc(axis) for axis in ("_second", "_first", "_third")]
-    different = placed.select(point).distinct()
-    points = stage(with_totals_before(different, ["_group"], by_second, {"_rank": F.lit(1)}))
-    rank_bits = (points.agg(F.max("_rank")).first()[0] or 0).bit_length()
+    points, rank_bits = _ranked(placed.select(point).distinct(), ("_second", "_first", "_third"))
     for bits_above in range(rank_bits, 0, -_BAND_BITS):
         points = stage(_unbeaten_by_other_bands(points, bits_above))
     return balanced_join(placed, points.select(point), point).select(df.columns)
 
 
-def _unbeaten_by_other_bands(points: DataFrame, rank_bits: int) -> DataFrame:
-    """One pass, within each stretch of ranks that differ only in their lowest `rank_bits`."""
-    band_bits = min(rank_bits, _BAND_BITS)
-    band, third = F.col("_band"), F.col("_third")
-    banded = points.withColumns(
+def with_rivals(
+    df: DataFrame, groups: Sequence[str], criteria: tuple[Column, Column], offer: Column
+) -> DataFrame:
+    """Add the number of each row's rivals as `rival_count`, and their highest `offer`.
+
+    Its rivals are the rows of its group that are at least as high in both `criteria`, itself and
+    repeats included. `best_offer` ignores null offers, and a struct can carry the name of the row
+    that made it. A row with a null or NaN criterion has no rivals and is none, and null is a group
+    like any other. `df` is read more than once.
+    """
+    axes = list(_AXES[:2])
+    group = F.struct(*groups) if groups else F.lit(0)
+    placed = df.withColumns({"_group": group, **dict(zip(axes, criteria, strict=True))})
+    point = ["_group", *axes]
+
+    alike = placed.dropna(subset=axes).groupBy(point)
+    own = alike.agg(F.count("*").alias("_rows"), F.max(offer).alias("_offer"))
+    points, rank_bits = _ranked(own, axes[::-1])
+    points = points.withColumns({"_rivals": F.col("_rows"), "_best": F.col("_offer")})
+    for bits_above in range(rank_bits, 0, -_RIVAL_BAND_BITS):
+        points = stage(_with_rivals_of_other_bands(points, bits_above))
+    found = balanced_join(placed, points.select(*point, "_rivals", "_best"), point, "left")
+    added = {"rival_count": F.zeroifnull("_rivals"), "best_offer": F.col("_best")}
+    return found.withColumns(added).select(*df.drop(*added).columns, *added)
+
+
+def _ranked(points: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, int]:
+    """The points with their `_rank` in their group, highest first, and the bits of a rank."""
+    order = list(map(F.desc, axes))
+    ranked = stage(with_totals_before(points, ["_group"], order, {"_rank": F.lit(1)}))
+    return ranked, (ranked.agg(F.max("_rank")).first()[0] or 0).bit_length()
+
+
+def _banded(points: DataFrame, rank_bits: int, band_bits: int) -> DataFrame:
+    """Cut each `_stretch` of ranks that differ only in their lowest `rank_bits` into bands."""
+    return points.withColumns(
         {
             "_stretch": F.shiftright("_rank", rank_bits),
             "_band": (F.shiftright("_rank", rank_bits - band_bits) % (1 << band_bits)).cast("int"),
         }
     )
+
+
+def _with_rivals_of_other_bands(points: DataFrame, rank_bits: int) -> DataFrame:
+    """One pass, which credits each point with its rivals in the better bands of its stretch."""
+    band_bits = min(rank_bits, _RIVAL_BAND_BITS)
+    band, bands = F.col("_band"), range(1 << band_bits)
+    counts = {f"_rows_{n}": F.when(band < n, F.col("_rows")) for n in bands}
+    offers = {f"_offer_{n}": F.when(band < n, F.col("_offer")) for n in bands}
+    banded, by_first = _banded(points, rank_bits, band_bits), list(map(F.desc, _AXES[:2]))
+    swept = with_totals_before(banded, ["_group", "_stretch"], by_first, counts, offers)
+    credited = {
+        "_rivals": F.col("_rivals") + F.get(F.array(*counts), band),
+        "_best": F.greatest("_best", F.get(F.array(*offers), band)),
+    }
+    return swept.withColumns(credited).select(points.columns)
+
+
+def _unbeaten_by_other_bands(points: DataFrame, rank_bits: int) -> DataFrame:
+    """One pass, which drops the points that a better band of their stretch beats."""
+    band_bits = min(rank_bits, _BAND_BITS)
+    band, third = F.col("_band"), F.col("_third")
+    banded = _banded(points, rank_bits, band_bits)
     best_above = {f"_above_{n}": F.when(band < n, third) for n in range(1 << band_bits)}
     by_first = [F.desc(axis) for axis in _AXES]
     swept = with_totals_before(banded, ["_group", "_stretch"], by_first, {}, best_above)
