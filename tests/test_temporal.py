@@ -172,14 +172,15 @@ def test_merged_periods_are_those_in_which_enough_are_open(spark, as_if_large, a
     assert_same_rows(merge_periods(periods, ["key"], at_least), expected)
 
 
-def test_a_sale_needs_two_new_cuts_of_one_brand_at_once(spark):
+def test_a_sale_lasts_while_enough_new_cuts_of_one_brand_do(spark):
     spans = [("A", 0, None), ("B", 10, 12), ("B", 12, 20), ("C", 15, 50), ("D", 46, None)]
     rows = [(product, day(start), end and day(end)) for product, start, end in spans]
     rows += [(product, day(0), None) for product in ("other", "unknown")]
     cuts = table(spark, "parent_asin string, cut_start timestamp, cut_end timestamp", rows)
     owners = [*[(product, "Acme") for product in "ABCD"], ("other", "Zenith")]
     known = table(spark, "parent_asin string, product_store string", owners)
-    assert rows_of(prices.brand_sales(cuts, known)) == [("Acme", day(10), day(30), 3, 4)]
+    sales = prices.brand_sales(cuts, known, min_products=2)
+    assert rows_of(sales) == [("Acme", day(10), day(30), 3, 4)]
 
 
 def test_overlaps_of_any_length_are_paired_and_counted_once(spark, as_if_large):

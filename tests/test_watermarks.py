@@ -65,7 +65,7 @@ def test_only_open_hours_have_state(inbox, output):
 def test_late_rows_are_foreseen_by_a_replay_and_counted_by_a_restatement(spark, inbox, output):
     rng, stars = random.Random(7), [None, float("nan"), 1.0, 2.0, 5.0]
     hours = [n // 100 * 20 + rng.randrange(-30, 20) for n in range(300)]
-    rows = [written(n, h, rng.choice([0, 1]), rating=rng.choice(stars)) for n, h in enumerate(hours)]
+    rows = [written(n, h, rng.randrange(2), rating=rng.choice(stars)) for n, h in enumerate(hours)]
     job = hourly_intake(inbox.stream, output, close_after_hours=12)
     for start in (0, 100, 200):
         inbox.receive(*rows[start : start + 100])

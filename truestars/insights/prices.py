@@ -117,7 +117,7 @@ def bursts_during_cuts(periods: DataFrame, cuts: DataFrame, brands: DataFrame) -
 
 
 def brand_sales(
-    cuts: DataFrame, known: DataFrame, min_products: int = 2, days: int = 30
+    cuts: DataFrame, known: DataFrame, min_products: int = 1, days: int = 30
 ) -> DataFrame:
     """The periods in which `min_products` or more of a brand's products were newly cut at once.
 

@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from truestars.columns import USER
-from truestars.insights import reviewers, timeline
+from truestars.insights import abuse_leads, reviewers, timeline
 from truestars.operators.features import FEATURE_INPUTS
 from truestars.operators.products import score_kept_reviews
 from truestars.operators.reviews import kept_reviews
 from truestars.plans import inputs
+from truestars.sources.tables import read_table
 from truestars.sources.workspace import materialize
+from truestars.streaming import tuning
 
 
 def daily_review_bursts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +53,20 @@ def reviewer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def product_reviewer_experience(spark: SparkSession, folder: str) -> DataFrame:
     """How widely each product's reviewers review, and how many reviewed nothing else."""
     return reviewers.reviewer_experience(inputs.graph(spark, folder))
+
+
+def reviews_near_known_abuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecided reviews beside the nearest abusive one of their product and of their account."""
+    verdicts = read_table(spark, folder, "moderation_verdicts")
+    return abuse_leads.near_known_abuse(inputs.reviews(spark, folder), verdicts)
+
+
+def closing_delay_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows the hourly stream would set aside as late, under each of eight delays."""
+    return tuning.closing_delay_tradeoff(inputs.reviews(spark, folder))
+
+
+def rating_alarm_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the rating alarm would have rung under nine settings, and how often on abuse."""
+    verdicts = read_table(spark, folder, "moderation_verdicts")
+    return tuning.alarm_backtest(inputs.reviews(spark, folder), verdicts)

@@ -36,6 +36,13 @@ def price_change_effects(spark: SparkSession, folder: str) -> DataFrame:
     return listing_changes.price_change_effects(kept, _versions(spark, folder, "product_price"))
 
 
+def brand_sale_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's price cuts merged into periods of sale, and how it was rated during each."""
+    kept = inputs.kept(spark, folder, "date_reviewed", "user_rating")
+    versions = _versions(spark, folder, "product_price")
+    return listing_changes.brand_sale_effects(kept, versions, inputs.catalog(spark, folder, BRAND))
+
+
 def bursts_during_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """Periods of review bursts against those of lowered prices, which may explain them."""
     kept = inputs.kept(spark, folder, USER, "date_reviewed", "verified_purchases")
@@ -75,6 +82,14 @@ def best_value_products(
     return dashboard.best_value(inputs.scored(spark, folder, as_of, *listed))
 
 
+def cheaper_alternatives(
+    spark: SparkSession, folder: str, as_of: datetime = inputs.DEFAULT_AS_OF
+) -> DataFrame:
+    """Each product beside the cheapest of its category that is rated as well and as reliable."""
+    listed = (CATEGORY, "product_title", "product_price")
+    return dashboard.cheaper_alternatives(inputs.scored(spark, folder, as_of, *listed))
+
+
 def _versions(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     updates = read_table(spark, folder, "meta_updates")
     return prices.listing_versions(inputs.meta(spark, folder), updates, columns)
