@@ -156,7 +156,8 @@ def test_a_backtest_holds_alarms_against_verdicts_and_lists_silent_settings(spar
 
 
 def test_alarms_do_not_depend_on_batches_or_stops(inbox, output):
-    rows, job = drifting_reviews(), rating_alarms(inbox.stream, output)
+    rng, rows = random.Random(6), drifting_reviews()
+    job = rating_alarms(inbox.stream, output)
     inbox.receive(*rows[:270])
     job.catch_up()
     inbox.receive(*rng.sample(rows[270:1010], 740))
