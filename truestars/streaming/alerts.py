@@ -1,9 +1,9 @@
 """Alerts on bursts of unverified reviewers, and on labels that contradict a rating.
 
-Both keep what they have seen in Spark's state store, without a watermark: no row is too late.
+Both remember what they have seen for ever, without a watermark: no row is too late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truestars.columns import DELETED, PRODUCT, REVIEW_SEQ, USER
@@ -17,7 +17,14 @@ from truestars.insights.sentiment import (
     contradicts,
 )
 from truestars.operators.reviews import typed_reviews
-from truestars.streaming.job import StreamJob, append_batch, read_appended, upsert_job
+from truestars.operators.skew import balanced_join
+from truestars.sources.tables import read_back
+from truestars.sources.upserts import BucketedTable
+from truestars.sources.workspace import stage
+from truestars.streaming.job import StreamJob, append_batch, read_appended
+
+# Visits are stored in folders of so many steps, and a batch reads only the folders near its own.
+_STEPS_PER_PERIOD = 512
 
 _MISMATCH_SCHEMA = (
     f"{REVIEW_SEQ} long, label string, labeled_at timestamp, {PRODUCT} string, rating double"
@@ -33,30 +40,38 @@ def burst_alerts(
 ) -> StreamJob:
     """Sliding windows in which most of a product's reviewers, and enough of them, are unverified.
 
-    A user passes the deduplication once per window as a reviewer, and once more as an unverified
-    one, so exact distinct counts become plain sums, and no state row holds a best-seller's users.
+    Each review is appended once to `<folder>/visits`, as its product, user and step of time, and
+    the windows that a batch falls into are counted again from there. Spark's state store would
+    need a row for every user in every window, though hardly any window comes near an alert.
     An alert that has become untrue is deleted from `<folder>/table`.
     """
-    key, unverified = [PRODUCT, "window_start"], F.col("unverified_users")
-    length, step = f"{step_hours * steps_per_window} hours", f"{step_hours} hours"
-    window = F.window("date_reviewed", length, step)
-    roles = F.when(F.col("verified_purchases"), F.lit([False])).otherwise(F.lit([False, True]))
-    windows = (
+    step_ms, path = step_hours * HOUR_MS, f"{folder}/visits"
+    step, reach = F.col("step"), steps_per_window - 1
+    visits = (
         typed_reviews(reviews)
         .dropna(subset=[PRODUCT, USER, "date_reviewed"])
-        .withColumn("as_unverified", F.explode(roles))
-        .select(PRODUCT, window["start"].alias("window_start"), USER, "as_unverified")
-        .dropDuplicates()
-        .groupBy(key)
-        .agg(
-            F.count_if(~F.col("as_unverified")).alias("user_count"),
-            F.count_if("as_unverified").alias("unverified_users"),
-        )
+        .withColumn("step", F.floor(F.unix_millis("date_reviewed") / step_ms))
+        .withColumn("is_unverified", ~F.col("verified_purchases").eqNullSafe(True))
+        .select(PRODUCT, USER, step, "is_unverified", _period(step))
     )
-    # The unverified users only grow, so a window with too few of them has never been an alert.
-    candidates = windows.where(unverified >= min_unverified)
-    changes = candidates.withColumn(DELETED, unverified * 2 <= F.col("user_count"))
-    return upsert_job(changes, key, ["window_start"], folder)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        near = batch.select(F.explode(F.sequence(_period(step - reach), _period(step + reach))))
+        periods = near.agg(F.collect_set("col")).first()[0]
+        history = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if periods:
+            append_batch(batch.hint("rebalance", "period"), path, batch_id, ["period"])
+            history = read_back(history, path).where(F.col("period").isin(periods))
+        windows = _busy_windows(history, steps_per_window, min_unverified)
+        start = F.timestamp_millis(F.col("first_step") * step_ms).alias("window_start")
+        changed = windows.where(F.col("batch_id") == batch_id)
+        changed = changed.select(PRODUCT, start, "user_count", "unverified_users")
+        # The unverified users only grow, so a window with too few of them has never been an alert.
+        changes = changed.withColumn(DELETED, F.col("unverified_users") * 2 <= F.col("user_count"))
+        table = BucketedTable(f"{folder}/table", changed, ["window_start"])
+        table.upsert(str(batch_id), changes, [PRODUCT, "window_start"])
+
+    return StreamJob(visits, folder, store)
 
 
 def label_mismatches(
@@ -88,3 +103,35 @@ def label_mismatches(
 def read_label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """All mismatches so far in the folder of a `label_mismatches` job."""
     return read_appended(spark, f"{folder}/table", _MISMATCH_SCHEMA)
+
+
+def _period(step: Column) -> Column:
+    return F.floor(step / _STEPS_PER_PERIOD).alias("period")
+
+
+def _busy_windows(visits: DataFrame, steps_per_window: int, min_unverified: int) -> DataFrame:
+    """Exact user counts, and the latest `batch_id`, of the windows with enough unverified users.
+
+    A window has no more users than visits, so only one with enough visits needs a distinct count.
+    """
+    step, first, reach = F.col("step"), F.col("first_step"), steps_per_window - 1
+    unverified = visits.where("is_unverified") if min_unverified > 0 else visits
+    candidates = stage(
+        unverified.select(PRODUCT, F.explode(F.sequence(step - reach, step)).alias("first_step"))
+        .groupBy(PRODUCT, first)
+        .count()
+        .where(F.col("count") >= min_unverified)
+        .select(PRODUCT, first, F.explode(F.sequence(first, first + reach)).alias("step"))
+    )
+    return (
+        balanced_join(visits, candidates, [PRODUCT, "step"], spread_by=[USER])
+        .groupBy(PRODUCT, first, USER)
+        .agg(F.bool_or("is_unverified").alias("is_unverified"), F.max("batch_id").alias("batch_id"))
+        .groupBy(PRODUCT, first)
+        .agg(
+            F.count("*").alias("user_count"),
+            F.count_if("is_unverified").alias("unverified_users"),
+            F.max("batch_id").alias("batch_id"),
+        )
+        .where(F.col("unverified_users") >= min_unverified)
+    )
