@@ -169,6 +169,17 @@ def test_alarms_do_not_depend_on_batches_or_stops(inbox, output):
     assert_same_rows(job.finish(), expected)
 
 
+def test_products_that_share_a_state_row_keep_their_own_days(inbox, output):
+    rows = drifting_reviews()
+    job = rating_alarms(inbox.stream, output, groups=2)
+    inbox.receive(*rows[:780])
+    assert state_rows(job) == 2
+    today = rows[779]["received_at"].date()
+    assert_same_rows(job.result(), [alarm for alarm in plain_alarms(rows) if alarm[1] < today])
+    inbox.receive(*rows[780:])
+    assert_same_rows(job.finish(), list(plain_alarms(rows)))
+
+
 def test_a_day_is_judged_once_the_stream_has_left_it_and_no_rating_is_dropped(inbox, output):
     def ratings(count, stars, day, product="A"):
         return [review(0, product, rating=stars, received_at=hour(24 * day))] * count

@@ -4,9 +4,14 @@ Each task first adds up its ratings per product and UTC day of arrival, so a bes
 its state as a few sums. That state is eight numbers, however many reviews the product has. A day
 is judged once it is complete: when the product's next day begins, or when a timeout tells a quiet
 product that the stream as a whole has moved on.
+
+Handing a key's state to Python costs far more than judging its days. So products are hashed into
+groups, and the products of a group share one state row and one call per batch.
 """
 
+import json
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -26,10 +31,8 @@ from truestars.streaming.job import StreamJob, append_batch, end_of_input, read_
 # The functions below travel with their tasks, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STATE_SCHEMA = (
-    "earlier_ratings long, earlier_stars double, up double, down double, "
-    "day long, is_open boolean, ratings long, stars double"
-)
+# A JSON object with the fields of a `Cusum` for each product of the group.
+_STATE_SCHEMA = "products string"
 _ALARM_COLUMNS = {
     PRODUCT: "string",
     "alarm_day": "int",
@@ -95,12 +98,16 @@ class Cusum:
         self.is_open, self.ratings, self.stars = False, 0, 0.0
 
 
-def rating_alarms(reviews: DataFrame, folder: str, rules: DriftRules = DriftRules()) -> StreamJob:
+def rating_alarms(
+    reviews: DataFrame, folder: str, rules: DriftRules = DriftRules(), groups: int = 2048
+) -> StreamJob:
     """Append an alarm to `<folder>/table` for each product and day that ends a lasting drift.
 
     Reviews should come in the order of `received_at`, in batches of any size, and `finish`
     completes the last day. A rating for a day that its product has left behind is not lost: it
     joins the baseline, but raises no alarm. Repeats count, and ratings out of range do not.
+
+    A stream must keep its number of `groups` for life. Allow one for every few thousand products.
     """
     spark, rating = reviews.sparkSession, F.col("user_rating")
     is_rating = rating.between(rules.lowest_rating, rules.highest_rating)
@@ -113,13 +120,14 @@ def rating_alarms(reviews: DataFrame, folder: str, rules: DriftRules = DriftRule
     )
     # Spark drops rows behind the watermark, so only the rows without a product tell the time.
     clock = F.when(F.isnull(PRODUCT), F.timestamp_millis(F.col("day") + _TICKS_BEFORE_1970))
+    group = F.when(F.isnotnull(PRODUCT), F.pmod(F.xxhash64(PRODUCT), F.lit(groups))).otherwise(-1)
     alarms = (
         arrivals.mapInArrow(_daily_sums, f"{PRODUCT} string, day long, ratings long, stars double")
-        .withColumn("clock", clock)
+        .withColumns({"clock": clock, "group": group})
         .withWatermark("clock", "0 seconds")
-        .groupBy(PRODUCT)
+        .groupBy("group")
         .applyInPandasWithState(
-            lambda key, sums, state: _advance(key[0], sums, state, rules),
+            lambda _, sums, state: _advance(sums, state, rules),
             _alarm_schema("int"),
             _STATE_SCHEMA,
             "append",
@@ -154,27 +162,32 @@ def _daily_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _advance(
-    product: str | None, sums: Iterator[pd.DataFrame], state: GroupState, rules: DriftRules
+    sums: Iterator[pd.DataFrame], state: GroupState, rules: DriftRules
 ) -> Iterator[pd.DataFrame]:
-    """Take a product through the days of one batch. After a timeout there are none."""
-    days: dict[int, tuple[int, float]] = {}
+    """Take a group's products through the days of one batch. After a timeout there are none."""
+    days: dict[tuple[str, int], tuple[int, float]] = {}
     for frame in sums:
-        for day, ratings, stars in zip(frame["day"], frame["ratings"], frame["stars"]):
-            ratings_before, stars_before = days.get(day, (0, 0.0))
-            days[day] = ratings_before + ratings, stars_before + stars
-    if product is None:
+        columns = (frame[name].tolist() for name in (PRODUCT, "day", "ratings", "stars"))
+        for product, day, ratings, stars in zip(*columns):
+            if isinstance(product, str):
+                ratings_before, stars_before = days.get((product, day), (0, 0.0))
+                days[product, day] = ratings_before + ratings, stars_before + stars
+    if not days and not state.exists:
         return
-    cusum = Cusum(*(state.getOption or ()))
+    stored = json.loads(state.get[0]) if state.exists else {}
+    cusums = defaultdict(Cusum, {product: Cusum(*fields) for product, fields in stored.items()})
     alarms = [
-        alarm
-        for day, (ratings, stars) in sorted(days.items())
-        for alarm in cusum.add(int(day), int(ratings), stars, rules)
+        (product, *alarm)
+        for product, day in sorted(days)
+        for alarm in cusums[product].add(day, *days[product, day], rules)
     ]
-    tick = cusum.day + _TICKS_BEFORE_1970
-    if tick < state.getCurrentWatermarkMs():
-        alarms += cusum.close_day(rules)
-    state.update(tuple(vars(cusum).values()))
-    if cusum.is_open:
-        state.setTimeoutTimestamp(tick)
+    today = state.getCurrentWatermarkMs() - _TICKS_BEFORE_1970
+    for product, cusum in cusums.items():
+        if cusum.is_open and cusum.day < today:
+            alarms += [(product, *alarm) for alarm in cusum.close_day(rules)]
+    fields = {product: list(vars(cusum).values()) for product, cusum in cusums.items()}
+    state.update((json.dumps(fields, separators=(",", ":")),))
+    if open_days := [cusum.day for cusum in cusums.values() if cusum.is_open]:
+        state.setTimeoutTimestamp(min(open_days) + _TICKS_BEFORE_1970)
     if alarms:
-        yield pd.DataFrame([(product, *alarm) for alarm in alarms], columns=list(_ALARM_COLUMNS))
+        yield pd.DataFrame(alarms, columns=list(_ALARM_COLUMNS))
