@@ -47,6 +47,34 @@ def test_only_touched_buckets_are_read_and_replaced(spark, tmp_path, output, con
     assert read_upserted(spark, output).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("given", "found", "near"), [(9, 0, 2), (0, 9, 2), (0, 0, 51)], ids=["few", "new", "many"]
+)
+def test_unrelated_rows_pass_by_the_change(
+    spark, output, configure, monkeypatch, given, found, near
+):
+    configure(BUCKETS_SETTING, "1")
+    rows = table(spark, ROWS, [(key, 1) for key in (None, *range(50))])
+    stored = BucketedTable(output, rows, ["key"])
+    stored.upsert("all", rows, ["key"])
+    more, copy = table(spark, ROWS, [(None, 1), (0, 1), (50, 1)]), upserts.write_partitions
+
+    def change(before):
+        assert before.count() == near
+        return summed(before.unionByName(more))
+
+    def copy_without_a_shuffle(pending, *place):
+        assert "Exchange" not in plan_of(pending)
+        copy(pending, *place)
+
+    monkeypatch.setattr(upserts, "_MAX_GIVEN_HASHES", given)
+    monkeypatch.setattr(upserts, "_MAX_FOUND_HASHES", found)
+    monkeypatch.setattr(upserts, "_MIN_FILE_BYTES", 0)
+    monkeypatch.setattr(upserts, "write_partitions", copy_without_a_shuffle)
+    stored.revise("more", more.select("key"), change, mostly_new=True)
+    assert_same_rows(stored.read(), [(None, 2), (0, 2), *[(key, 1) for key in range(1, 51)]])
+
+
 def test_a_step_counts_once_wherever_it_was_stopped(spark, output, monkeypatch):
     ones = table(spark, ROWS, [(1, 1), (2, 1)])
 

@@ -105,7 +105,13 @@ class ScoreStore:
     def _carry_out(self, step: str) -> None:
         changes = read_back(self._no_reviews.withColumn(DELETED, F.lit(False)), self._changes)
         added = changes.where(~F.col(DELETED)).drop(DELETED)
-        self._kept.update(step, added.select(_DUPLICATE_KEY), lambda _: added)
+        kind = F.struct(*_DUPLICATE_KEY)
+        displaced = changes.where(DELETED).select(kind.alias("kind"))
+
+        def exchanged(stored: DataFrame) -> DataFrame:
+            return stored.join(displaced, kind == F.col("kind"), "left_anti").unionByName(added)
+
+        self._kept.revise(step, changes.select(_DUPLICATE_KEY), exchanged, mostly_new=True)
         self._totals.apply(step, changes)
 
         catalog = self._catalog
@@ -118,7 +124,7 @@ class ScoreStore:
 
     def _against_stored(self, incoming: DataFrame) -> DataFrame:
         """The incoming reviews that are first of their kind, and those that they displace."""
-        stored = self._kept.matching(incoming.select(_DUPLICATE_KEY))
+        stored = self._kept.around(incoming.select(_DUPLICATE_KEY), mostly_new=True)
 
         def packed(rows: DataFrame, name: str, deleted: bool) -> DataFrame:
             change = F.struct(*incoming.columns, F.lit(deleted).alias(DELETED))

@@ -24,6 +24,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def mean_file_size(spark: SparkSession, folder: str) -> float:
+    """The mean number of bytes in the files under `folder`, at any depth."""
+    file_system, hadoop_path = resolve(spark, folder)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def row_groups(spark: SparkSession, path: str) -> int:
     """The number of row groups in a Parquet file, which is how many tasks can read it at once."""
     parquet = spark._jvm.org.apache.parquet.hadoop

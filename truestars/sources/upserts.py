@@ -3,8 +3,12 @@
 An upsert is an ordinary join that reads and replaces only the buckets that its keys fall into. Any
 Parquet reader can read the table. Parquet has no transactions, so a reader that comes during an
 upsert may see some buckets before it and some after.
+
+Most rows of a bucket have nothing to do with an upsert. Where the keys that matter are few, their
+hashes are broadcast, and all other rows pass from file to file without a shuffle.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
@@ -17,10 +21,18 @@ from truestars.sources import files
 from truestars.sources.tables import read_back, write_partitions, write_table
 from truestars.sources.workspace import stage
 
-# Session setting: the buckets of a new table, by default one per shuffle partition.
+# Session setting: the buckets of a new table, by default one per shuffle partition up to 32.
+# Beyond that, every read needs a job to list the folders. A large bucket is split into many files.
 BUCKETS_SETTING = "spark.truestars.buckets"
+_MAX_DEFAULT_BUCKETS = 32
+
+# So many hashes are broadcast at most: of the keys as given, and of those found in the table.
+_MAX_GIVEN_HASHES, _MAX_FOUND_HASHES = 100_000, 1_000_000
+
+# Every update adds files. Once they are this small on average, a bucket's rows are gathered again.
+_MIN_FILE_BYTES = 2 << 20
 
-_BUCKET, _IS_ROW = "bucket", "_is_row"
+_BUCKET, _IS_ROW, _HASH = "bucket", "_is_row", "_key_hash"
 _COUNT_MARK, _STEP_MARK, _COPIED_MARK = "_BUCKETS_", "_STEP_", "_COPIED"
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -44,17 +56,18 @@ class BucketedTable:
     ):
         self._spark = spark = like.sparkSession
         self._path, self._pending = path, f"{path.rstrip('/')}_pending"
-        self._sorted_by = sorted_by
+        self._by, self._sorted_by = by, sorted_by
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.toNullable()]
         self._empty = spark.range(0, numPartitions=1).select(nulls)
 
         if not files.matching(spark, f"{path}/{_COUNT_MARK}*"):
             self._empty.write.parquet(f"{path}/{_BUCKET}=0", mode="append")
-            wanted = spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(like)
+            default = min(shuffle_partitions(like), _MAX_DEFAULT_BUCKETS)
+            wanted = spark.conf.get(BUCKETS_SETTING, None) or default
             files.touch(spark, f"{path}/{_COUNT_MARK}{wanted}")
-        buckets = int(files.matching(spark, f"{path}/{_COUNT_MARK}*")[0].rpartition("_")[2])
-        key_hash = F.xxhash64(*[F.col(key).cast(like.schema[key].dataType) for key in by])
-        self._bucket = F.pmod(key_hash, F.lit(buckets)).cast("int").alias(_BUCKET)
+        count_mark = files.matching(spark, f"{path}/{_COUNT_MARK}*")[0]
+        self._bucket_count = int(count_mark.rpartition("_")[2])
+        self._bucket = F.pmod(self._hash(by), F.lit(self._bucket_count)).cast("int").alias(_BUCKET)
         self._copy_pending()
 
     def read(self) -> DataFrame:
@@ -64,31 +77,43 @@ class BucketedTable:
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys`, whose columns include the bucketing ones.
 
-        Nulls equal each other. `keys` is read twice, so stage it if it is costly.
+        Nulls equal each other. `keys` is read more than once, so stage it if it is costly.
         """
-        stored = self._in_buckets(self._buckets_of(keys))
-        return stored.join(*_agreeing_with(keys), "left_semi")
+        return self.around(keys).join(*_agreeing_with(keys), "left_semi")
 
-    def update(self, step: str, keys: DataFrame, change: Transformation) -> None:
-        """Replace the rows `matching` the `keys` by what `change` makes of them.
+    def around(self, keys: DataFrame, mostly_new: bool = False) -> DataFrame:
+        """All rows `matching` the `keys`, and perhaps all rows of some other keys.
 
-        The new rows must match the keys too. If `step` is the name of the last update, nothing
-        happens, so a batch that is repeated after a stop is not applied twice.
+        This saves a shuffle for callers that go on to join or group by the keys, which may be any
+        columns. If the keys are `mostly_new`, a join of their hashes first finds the stored ones.
         """
-        step_mark = f"{self._pending}/{_STEP_MARK}{quote(step, safe='')}"
-        self._copy_pending()
-        if files.is_file(self._spark, step_mark) or not (touched := self._buckets_of(keys)):
+        buckets, count = self._survey(keys)
+        return self._split(self._in_buckets(buckets), keys, count, mostly_new)[0]
+
+    def revise(
+        self, step: str, keys: DataFrame, change: Transformation, mostly_new: bool = False
+    ) -> None:
+        """Replace the rows `around` the `keys` by what `change` makes of them.
+
+        It must pass on the rows of other keys, and add none. If `step` is the name of the last
+        update, nothing happens, so a batch that is repeated after a stop is not applied twice.
+        """
+        if self._is_done(step):
             return
-        stored, agreeing = self._in_buckets(touched), _agreeing_with(keys)
-        rows = stored.join(*agreeing, "left_anti").unionByName(
-            change(stored.join(*agreeing, "left_semi"))
-        )
-        # A placeholder names each touched bucket, even one that no longer has rows.
-        placeholders = keys.select(self._bucket, F.lit(False).alias(_IS_ROW)).distinct()
-        buckets = rows.select("*", self._bucket, F.lit(True).alias(_IS_ROW))
-        write_table(buckets.unionByName(placeholders, allowMissingColumns=True), self._pending)
-        files.touch(self._spark, step_mark)
-        self._copy_pending()
+        touched, count = self._survey(keys)
+        if touched:
+            near, rest = self._split(self._in_buckets(touched), keys, count, mostly_new)
+            self._replace(step, touched, change(near), rest)
+
+    def update(self, step: str, keys: DataFrame, change: Transformation) -> None:
+        """As `revise`, for a `change` that gets and gives only rows `matching` the `keys`."""
+        agreeing = _agreeing_with(keys)
+
+        def revised(near: DataFrame) -> DataFrame:
+            changed = change(near.join(*agreeing, "left_semi"))
+            return near.join(*agreeing, "left_anti").unionByName(changed)
+
+        self.revise(step, keys, revised)
 
     def upsert(
         self, step: str, rows: DataFrame, keys: Sequence[str], merge: Transformation | None = None
@@ -109,21 +134,80 @@ class BucketedTable:
         return rows
 
     def synchronize(self, step: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Make the table hold exactly `rows`, by inserting, updating and deleting what differs."""
-        values = F.struct(*self._empty.drop(*keys).columns)
-        new, old = (
-            table.select(F.struct(*keys).alias("_key"), values.alias(name))
-            for table, name in ((rows, "_new"), (self.read(), "_old"))
+        """Make the table hold exactly `rows`, by inserting, updating and deleting what differs.
+
+        Only the buckets with a difference are written. `rows` is read up to three times.
+        """
+        if self._is_done(step):
+            return
+        new = rows.select(*self._empty.columns, self._bucket)
+        both = new.withColumn("_sign", F.lit(1)).unionByName(
+            self._with_buckets().withColumn("_sign", F.lit(-1))
         )
-        differing = new.join(old, "_key", "full").where(~F.col("_new").eqNullSafe(F.col("_old")))
-        changes = differing.select("_key.*", "_new.*", F.isnull("_new").alias(DELETED))
-        self.upsert(step, changes, keys)
+        surplus = F.sum("_sign").alias("_surplus")
+        # A bucket that grows or shrinks differs for certain, so only the others are compared.
+        growth = dict(both.groupBy(_BUCKET).agg(surplus).collect())
+        touched = [bucket for bucket in growth if growth[bucket]]
+        if len(touched) < len(growth):
+            alike = both.where(~F.col(_BUCKET).isin(touched))
+            alike = alike.groupBy(*keys, *new.drop(*keys).columns)
+            differing = alike.agg(surplus).where("_surplus != 0")
+            touched += differing.agg(F.collect_set(_BUCKET)).first()[0]
+        if touched:
+            self._replace(step, touched, new.where(F.col(_BUCKET).isin(touched)).drop(_BUCKET))
 
     def _with_buckets(self) -> DataFrame:
         return read_back(self._empty.select("*", self._bucket), self._path)
 
-    def _buckets_of(self, keys: DataFrame) -> list[int]:
-        return keys.agg(F.collect_set(self._bucket)).first()[0]
+    def _hash(self, columns: Sequence[str]) -> Column:
+        return F.xxhash64(*[F.col(key).cast(self._empty.schema[key].dataType) for key in columns])
+
+    def _survey(self, keys: DataFrame) -> tuple[list[int], int]:
+        """The buckets that can hold the `keys`, and the number of keys."""
+        if not set(self._by) <= set(keys.columns):
+            return list(range(self._bucket_count)), keys.count()
+        return keys.agg(F.collect_set(self._bucket), F.count("*")).first()
+
+    def _split(
+        self, stored: DataFrame, keys: DataFrame, count: int, mostly_new: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match one of the `count` keys, and those that certainly do not."""
+        key_hash = self._hash(keys.columns)
+        hashes, same = keys.select(key_hash.alias(_HASH)), key_hash == F.col(_HASH)
+        are_few = count <= _MAX_GIVEN_HASHES
+        if mostly_new and not are_few:
+            held = stored.select(key_hash.alias(_HASH))
+            hashes = stage(hashes.distinct().join(held, _HASH, "left_semi"))
+            are_few = hashes.count() <= _MAX_FOUND_HASHES
+        if not are_few:
+            return stored, self._empty
+        hashes = F.broadcast(hashes)
+        return stored.join(hashes, same, "left_semi"), stored.join(hashes, same, "left_anti")
+
+    def _step_mark(self, step: str) -> str:
+        return f"{self._pending}/{_STEP_MARK}{quote(step, safe='')}"
+
+    def _is_done(self, step: str) -> bool:
+        self._copy_pending()
+        return files.is_file(self._spark, self._step_mark(step))
+
+    def _replace(
+        self, step: str, buckets: list[int], rows: DataFrame, unmoved: DataFrame | None = None
+    ) -> None:
+        """Fill `buckets` with `rows`, and with the `unmoved` ones that come straight from them."""
+        marks = self._bucket, F.lit(True).alias(_IS_ROW)
+        if unmoved is not None and files.mean_file_size(self._spark, self._path) < _MIN_FILE_BYTES:
+            rows, unmoved = unmoved.unionByName(rows), None
+        pending = rows.select("*", *marks).hint("rebalance", _BUCKET)
+        if unmoved is not None:
+            pending = unmoved.select("*", *marks).unionByName(pending)
+        # A placeholder names each touched bucket, even one that no longer has rows.
+        numbers = F.explode(F.from_json(F.lit(json.dumps(buckets)), "array<int>")).alias(_BUCKET)
+        one_row = self._spark.range(1, numPartitions=1)
+        placeholders = one_row.select(numbers, F.lit(False).alias(_IS_ROW))
+        write_table(pending.unionByName(placeholders, allowMissingColumns=True), self._pending)
+        files.touch(self._spark, self._step_mark(step))
+        self._copy_pending()
 
     def _in_buckets(self, buckets: Sequence[int]) -> DataFrame:
         return self._with_buckets().where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
@@ -137,7 +221,7 @@ class BucketedTable:
         for bucket, has_rows in pending.groupBy(_BUCKET).agg(F.bool_or(_IS_ROW)).collect():
             if not has_rows:
                 write_table(self._empty, f"{self._path}/{_BUCKET}={bucket}")
-        rows = pending.where(_IS_ROW).drop(_IS_ROW).hint("rebalance", _BUCKET)
+        rows = pending.where(_IS_ROW).drop(_IS_ROW)
         in_order = rows.sortWithinPartitions(_BUCKET, *self._sorted_by)
         write_partitions(in_order, self._path, [_BUCKET])
         files.touch(self._spark, f"{self._pending}/{_COPIED_MARK}")
