@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import HOUR, review, reviews, table
 from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
-from truestars.graph.communities import communities
+from truestars.graph.communities import _Search, communities
 from truestars.graph.components import connected_components
 from truestars.graph.core import dense_core
 from truestars.graph.links import ReviewGraph
@@ -207,6 +207,20 @@ def test_merging_goes_on_for_as_many_levels_as_it_gains(spark):
     assert_same_rows(sizes, [("a", 32), ("b", 32), ("o", 1)])
 
 
+def test_ties_between_communities_need_no_second_pass_over_the_links(spark, as_if_large):
+    rng = random.Random(5)
+    links = {(f"u{rng.randrange(60)}", f"p{rng.randrange(30)}") for _ in range(200)}
+    links |= {("hub", f"p{n}") for n in range(30)}
+    search = _Search(graph_of(spark, links))
+    products = search.each_product_alone().withColumn("community", F.col("community") % 4)
+    ends = search.link_ends(search.choose("user_id", products), products)
+    counts = Counter(rows_of(ends.select("of_user", "of_product")))
+    pairs = {tuple(sorted(pair)) for pair in counts}
+    assert_same_rows(
+        search.ties(products).drop("gain"), [(a, b, counts[a, b], counts[b, a]) for a, b in pairs]
+    )
+
+
 def test_pinned_links_are_not_shuffled_again(spark, as_if_large):
     product = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 7000)
     links = spark.range(50_000).select(

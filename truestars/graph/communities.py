@@ -5,13 +5,13 @@ they exceed what the degrees of its members would give by chance. That keeps a b
 pulling everybody into one community, as it would under plain label propagation.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truestars.columns import PRODUCT, USER
 from truestars.functions.numbers import share
 from truestars.graph.links import NODE_TYPES, OTHER_SIDE, ReviewGraph, node_table
-from truestars.operators.skew import balanced_join, find_hot_keys
+from truestars.operators.skew import balanced_join, find_hot_keys, hot_key_rows
 from truestars.sources.workspace import stage
 
 _DEGREE = {USER: "user_degree", PRODUCT: "product_degree"}
@@ -29,17 +29,16 @@ def communities(graph: ReviewGraph, min_gain: float = 1e-4) -> DataFrame:
     search = _Search(graph)
     with search.graph.pinned():
         products = search.each_product_alone()
-        users = search.choose(USER, products)
-        modularity, moves = search.modularity(users), search.best_neighbours(users, products)
+        ties = search.ties(products)
+        modularity, moves = search.modularity(ties), search.best_neighbours(ties)
         for mutual_only in (False, True):
             while not moves.isEmpty():
                 merged = search.merge(products, moves, mutual_only)
-                chosen = search.choose(USER, merged)
-                if (reached := search.modularity(chosen)) <= modularity + min_gain:
+                ties = search.ties(merged)
+                if (reached := search.modularity(ties)) <= modularity + min_gain:
                     break
-                products, users, modularity = merged, chosen, reached
-                moves = search.best_neighbours(users, products)
-        products = search.choose(PRODUCT, users)
+                products, modularity, moves = merged, reached, search.best_neighbours(ties)
+        products = search.choose(PRODUCT, search.choose(USER, products))
         return _describe(search.link_ends(search.choose(USER, products), products))
 
 
@@ -47,10 +46,12 @@ class _Search:
     """The steps of the search. Each side is a table of its key, `degree` and `community`."""
 
     def __init__(self, graph: ReviewGraph):
-        links = graph.links
-        for side, degree in _DEGREE.items():
-            links = graph.attach(side, graph.links.groupBy(side).count().toDF(side, degree), links)
-        self.graph = ReviewGraph(links)
+        users, products = (
+            graph.links.groupBy(side).count().toDF(side, degree) for side, degree in _DEGREE.items()
+        )
+        # Every level sorts the links by user, which is far quicker by a number than by a name.
+        users = stage(users.withColumn("user_no", F.monotonically_increasing_id()))
+        self.graph = ReviewGraph(graph.attach(PRODUCT, products, graph.attach(USER, users)))
         self._link_count = graph.links.count()
 
     def each_product_alone(self) -> DataFrame:
@@ -60,20 +61,49 @@ class _Search:
 
     def choose(self, side: str, neighbours: DataFrame) -> DataFrame:
         """Put each node of `side` in the neighbouring community where it adds most modularity."""
-        volumes = neighbours.groupBy("community").agg(F.sum("degree").alias("volume"))
-        offers = balanced_join(neighbours, volumes, ["community"], spread_by=[OTHER_SIDE[side]])
-        gain = F.count("*") - F.col("volume") / self._link_count * F.col(_DEGREE[side])
-        options = self.graph.attach(OTHER_SIDE[side], offers.drop("degree", "gain"))
         return stage(
-            options.groupBy(side, _DEGREE[side], "community", "volume")
-            .agg(gain.alias("gain"))
+            self._offers(side, neighbours)
+            .groupBy(side, _DEGREE[side], "community", "volume")
+            .agg(self._gain(side))
             .groupBy(side, F.col(_DEGREE[side]).alias("degree"))
-            .agg(_best("community"), F.max("gain").alias("gain"))
+            .agg(_best("community"))
         )
 
-    def modularity(self, chosen: DataFrame) -> float:
-        """The modularity once one side has made these choices."""
-        return (chosen.agg(F.sum("gain")).first()[0] or 0.0) / max(self._link_count, 1)
+    def ties(self, products: DataFrame) -> DataFrame:
+        """One row per linked pair of communities, once the users `choose` among the `products`.
+
+        The links go `out` from the users of `community` to the products of `target`, which is never
+        the smaller, or `into` the community. Its row with itself has the `gain` of its users. A
+        user's options already say where their links lead, so the links are not joined again.
+        """
+        offers, degree = self._offers(USER, products), F.col(_DEGREE[USER])
+
+        def options(links: DataFrame) -> DataFrame:
+            groups = links.groupBy("user_no", degree, "community", "volume")
+            return groups.agg(F.count("*").alias("links"), self._gain(USER))
+
+        has_hubs = bool(self.graph.hubs(USER))
+        is_hub = F.lit(has_hubs) & (degree >= hot_key_rows(offers))
+        best = F.max(F.struct("gain", "community")).over(Window.partitionBy("user_no"))
+        chosen = options(offers.where(~is_hub).repartition("user_no"))
+        chosen = chosen.withColumn("choice", best["community"])
+        if has_hubs:
+            # A window would put all options of a hub into one task.
+            of_hubs = options(offers.where(is_hub))
+            choices = of_hubs.groupBy("user_no").agg(_best("community").alias("choice"))
+            chosen = chosen.unionByName(of_hubs.join(F.broadcast(choices), "user_no"))
+
+        ends = choice, offered = F.col("choice"), F.col("community")
+        pairs = chosen.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("target")).agg(
+            F.sum(F.when(choice <= offered, F.col("links")).otherwise(0)).alias("out"),
+            F.sum(F.when(choice >= offered, F.col("links")).otherwise(0)).alias("into"),
+            F.sum(F.when(choice == offered, F.col("gain"))).alias("gain"),
+        )
+        return stage(pairs.withColumnRenamed("low", "community"))
+
+    def modularity(self, ties: DataFrame) -> float:
+        """The modularity of the communities with these `ties`."""
+        return (ties.agg(F.sum("gain")).first()[0] or 0.0) / max(self._link_count, 1)
 
     def link_ends(self, users: DataFrame, products: DataFrame) -> DataFrame:
         """Each link with the community `of_user` and `of_product`."""
@@ -81,22 +111,22 @@ class _Search:
         of_product = products.select(PRODUCT, F.col("community").alias("of_product"))
         return self.graph.attach(PRODUCT, of_product, self.graph.attach(USER, of_user))
 
-    def best_neighbours(self, users: DataFrame, products: DataFrame) -> DataFrame:
+    def best_neighbours(self, ties: DataFrame) -> DataFrame:
         """For each `community` that would gain by merging, the `target` that gains it most."""
-        ties = stage(_ties(self.link_ends(users, products)))
-        hot = find_hot_keys(ties, ["community"])
-
-        def by(end: str, rows: DataFrame, lookup: DataFrame) -> DataFrame:
-            return balanced_join(rows, lookup, [end], spread_by=["community", "target"], hot=hot)
-
-        volumes = ties.groupBy("community").agg(F.sum("out"), F.sum("into"))
-        options = ties.where(F.col("community") != F.col("target"))
-        for end in ("community", "target"):
-            options = by(end, options, volumes.toDF(end, f"{end}_out", f"{end}_into"))
+        between = ties.where(F.col("community") != F.col("target")).drop("gain")
+        far_ends = between.select("target", "into", "out")
+        ends = ties.select("community", "out", "into").union(far_ends)
+        volumes = stage(ends.groupBy("community").sum("out", "into").toDF(*ends.columns))
+        hot, pair = find_hot_keys(ends, ["community"]), ["community", "target"]
+        for end in pair:
+            lookup = volumes.toDF(end, f"{end}_out", f"{end}_into").hint("shuffle_hash")
+            between = balanced_join(between, lookup, [end], spread_by=pair, hot=hot)
         by_chance = F.col("community_out") / self._link_count * F.col("target_into")
         by_chance += F.col("target_out") / self._link_count * F.col("community_into")
-        options = options.withColumn("gain", F.col("out") + F.col("into") - by_chance)
-        return stage(options.where(F.col("gain") > 0).groupBy("community").agg(_best("target")))
+        gains = between.withColumn("gain", F.col("out") + F.col("into") - by_chance)
+        back = F.struct(F.col("target").alias("community"), F.col("community").alias("target"))
+        options = gains.where("gain > 0").select("gain", F.inline(F.array(F.struct(*pair), back)))
+        return stage(options.groupBy("community").agg(_best("target")))
 
     def merge(self, products: DataFrame, moves: DataFrame, mutual_only: bool) -> DataFrame:
         """Move the products of each community to its target."""
@@ -109,24 +139,23 @@ class _Search:
         community = F.coalesce("final", "community").alias("community")
         return stage(moved.select(PRODUCT, "degree", community))
 
+    def _offers(self, side: str, neighbours: DataFrame) -> DataFrame:
+        """Each link with the `community` at its far end from `side`, and that one's `volume`."""
+        volumes = neighbours.groupBy("community").agg(F.sum("degree").alias("volume"))
+        offers = balanced_join(neighbours, volumes, ["community"], spread_by=[OTHER_SIDE[side]])
+        return self.graph.attach(OTHER_SIDE[side], offers.drop("degree"))
+
+    def _gain(self, side: str) -> Column:
+        """Aggregate: a node's links to a community, less those that chance would give it."""
+        by_chance = F.col("volume") / self._link_count * F.col(_DEGREE[side])
+        return (F.count("*") - by_chance).alias("gain")
+
 
 def _best(choice: str) -> Column:
     """Aggregate: the choice with the highest `gain`, ties broken the same way in every run."""
     return F.max(F.struct("gain", choice))[choice].alias(choice)
 
 
-def _ties(ends: DataFrame) -> DataFrame:
-    """The links `out` from a community's users to a `target`'s products, and `into` it."""
-    outward = F.struct(F.col("of_user").alias("community"), F.col("of_product").alias("target"))
-    inward = F.struct(F.col("of_product").alias("community"), F.col("of_user").alias("target"))
-    is_outward = F.col("direction") == 0
-    return (
-        ends.select(F.posexplode(F.array(outward, inward)).alias("direction", "tie"))
-        .groupBy("tie.community", "tie.target")
-        .agg(F.count_if(is_outward).alias("out"), F.count_if(~is_outward).alias("into"))
-    )
-
-
 def _describe(ends: DataFrame) -> DataFrame:
     def members(side: str, community: str) -> DataFrame:
         return ends.groupBy(side, F.col(community).alias("community")).agg(
