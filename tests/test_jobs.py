@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from truestars import cli
 from truestars.columns import MissingColumnsError
 from truestars.insights.dashboard import brand_confidence
-from truestars.jobs import batch, incremental
+from truestars.jobs import batch, incremental, product_totals
 from truestars.jobs.categories import score_categories
 from truestars.jobs.history import backfill_scores
 from truestars.jobs.intake import validate_reviews
@@ -24,6 +24,7 @@ from truestars.operators.products import SCORED_COLUMNS, score_products
 from truestars.operators.reviews import typed_reviews
 from truestars.plans.statements import statement
 from truestars.rules import DEFAULT_RULES
+from truestars.sources import upserts
 from truestars.sources.tables import read_table
 from truestars.sources.upserts import BucketedTable
 
@@ -285,6 +286,25 @@ def test_totals_give_the_features_at_any_time_without_the_reviews(spark, tmp_pat
     assert f"GreaterThanOrEqual({MICROS}" in plan_of(features, "formatted")
 
 
+def test_many_changes_reach_the_totals_without_a_join(spark, tmp_path, monkeypatch):
+    rows = [review(n, "ABC"[n % 3], [None, "u", "v", "w"][n % 4]) for n in range(20)]
+    kept = typed_reviews(reviews(spark, rows)).withColumn(MICROS, F.unix_micros("date_reviewed"))
+    stored = BucketedTable(f"{tmp_path}/kept", kept, ["user_id"])
+    totals, stage = ProductTotals(f"{tmp_path}/totals", stored), product_totals.stage
+
+    def stage_without_a_join(sums):
+        assert "Join" not in plan_of(sums)
+        return stage(sums)
+
+    monkeypatch.setattr(product_totals, "stage", stage_without_a_join)
+    monkeypatch.setattr(upserts, "_MAX_GIVEN_HASHES", 0)
+    for deleted, changed in ((False, kept), (True, kept.where("review_seq IN (0, 9, 19)"))):
+        changes = changed.withColumn("is_deleted", F.lit(deleted))
+        totals.apply(str(deleted), stored.upsert(str(deleted), changes, ["user_id", "review_seq"]))
+    expected = product_features(kept.where("review_seq NOT IN (0, 9, 19)"), AS_OF)
+    assert_same_rows(totals.features(AS_OF, DEFAULT_RULES).select(expected.columns), expected)
+
+
 def test_the_listing_feed_may_be_merged_out_of_order_and_again(spark, odd_tables, tmp_path):
     meta, feed = (read_table(spark, odd_tables, name) for name in ("product_meta", "meta_updates"))
     ProductTable(f"{tmp_path}/products", meta).merge(feed.where("update_id > 150"))

@@ -68,7 +68,7 @@ class ProductTotals:
             in_use = reduce(operator.or_, [F.col(name) != 0 for name in _SUMS])
             return self._with_fresh_extremes(stage(totals.where(in_use)))
 
-        self._table.update(step, changes.select(PRODUCT).distinct(), added_up)
+        self._table.revise(step, changes.select(PRODUCT), added_up)
 
     def features(self, as_of: datetime, rules: ScoringRules) -> DataFrame:
         """What `product_features` gives for the kept reviews. Only the recent ones are read."""
@@ -87,12 +87,13 @@ class ProductTotals:
     def _reviewer_changes(self, signed: DataFrame) -> DataFrame:
         """+1 or -1 wherever a user began or ceased to be a product's reviewer, or its repeater."""
         pair = [PRODUCT, USER]
-        now = self._kept.matching(signed.select(pair).distinct()).select(pair)
+        now = self._kept.around(signed.select(pair)).select(pair)
         counts = (
             signed.select(*pair, "reviews")
             .unionByName(now.withColumn("now", F.lit(1)), allowMissingColumns=True)
             .groupBy(pair)
             .agg(sum_or_zero("now").alias("now"), sum_or_zero("reviews").alias("added"))
+            .where(F.col("added") != 0)
         )
 
         def crossed(level: int) -> Column:
@@ -104,19 +105,15 @@ class ProductTotals:
 
     def _with_fresh_extremes(self, totals: DataFrame) -> DataFrame:
         """An extreme cannot be counted out, so the few rows that lost one look it up again."""
-        stale = totals.where("is_stale").select(F.struct(*_KEY).alias("key"))
-        if not stale.isEmpty():
-            left = self._kept.read().withColumn("key", F.struct(*_KEY)).join(stale, "key", "semi")
-            found = left.groupBy("key").agg(
-                *[best(of).alias(f"found_{name}") for name, (of, best) in _EXTREMES.items()]
-            )
-            fresh = {
-                name: F.when(F.col("is_stale"), F.col(f"found_{name}")).otherwise(F.col(name))
-                for name in _EXTREMES
-            }
-            keyed = totals.withColumn("key", F.struct(*_KEY))
-            totals = keyed.join(found, "key", "left").withColumns(fresh)
-        return totals.select(*_KEY, *_SUMS, *_EXTREMES)
+        columns, stale = [*_KEY, *_SUMS, *_EXTREMES], totals.where("is_stale")
+        if stale.isEmpty():
+            return totals.select(columns)
+        left = self._kept.around(stale.select(_KEY)).groupBy(_KEY)
+        found = left.agg(*[best(of).alias(name) for name, (of, best) in _EXTREMES.items()])
+        key = F.struct(*_KEY).alias("key")
+        fresh = stale.select(key, *_KEY, *_SUMS).join(found.select(key, *_EXTREMES), "key", "left")
+        sound = totals.where(~F.col("is_stale").eqNullSafe(True))
+        return sound.select(columns).unionByName(fresh.select(columns))
 
 
 def _product_features(tallies: DataFrame) -> DataFrame:
