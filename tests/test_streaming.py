@@ -11,6 +11,7 @@ from tests.streams import Inbox, catch_up_after_a_crash
 from truestars import cli
 from truestars.operators.listings import clean_meta, listed_products
 from truestars.operators.products import score_products
+from truestars.sources import upserts
 from truestars.streaming import alerts, intake, sprees, totals
 
 NOON = datetime(2024, 6, 1, 12)
@@ -51,6 +52,18 @@ def test_a_late_first_copy_replaces_the_survivor(inbox, output):
     )
 
 
+@pytest.mark.parametrize("found_hashes", [0, 100])
+def test_large_batches_store_survivors_alone(spark, inbox, output, monkeypatch, found_hashes):
+    monkeypatch.setattr(upserts, "_MAX_GIVEN_HASHES", 0)
+    monkeypatch.setattr(upserts, "_MAX_FOUND_HASHES", found_hashes)
+    job = intake.dedup_reviews(inbox.stream, output)
+    for numbers in (range(20, 50), range(20)):
+        inbox.receive(*[review(n, text=f"text {n % 40}") for n in numbers])
+        survivors = job.catch_up()
+    assert_same_rows(survivors, [(n, "A", "u", f"text {n}", 1 + (n < 10)) for n in range(40)])
+    assert upserts.read_upserted(spark, f"{output}/table").columns == survivors.columns
+
+
 def test_published_scores_follow_the_stream(spark, inbox, output):
     catalog = listed_products(listings(spark, "AB"))
     job = intake.product_scores(inbox.stream, catalog, AS_OF, output)

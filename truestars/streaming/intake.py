@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truestars.columns import DUMP_CATEGORY, PRODUCT, REVIEW_SEQ, USER
+from truestars.columns import DUMP_CATEGORY, PRODUCT, REVIEW_SEQ, USER, require_columns
 from truestars.jobs.incremental import ScoreStore, read_scores
 from truestars.operators.dedup import keep_first
-from truestars.operators.reviews import TEXT_DIGEST, typed_reviews, with_dedup_key
+from truestars.operators.reviews import DEDUP_KEY, typed_reviews
 from truestars.rules import DEFAULT_RULES, ScoringRules
 from truestars.sources.dumps import (
     REVIEW_DUMP,
@@ -22,8 +22,6 @@ from truestars.sources.tables import cached, read_back
 from truestars.sources.upserts import BucketedTable
 from truestars.streaming.job import StreamJob, append_batch, read_result
 
-_DUPLICATE_KEY = [TEXT_DIGEST, USER]
-
 
 def load_reviews(lines: DataFrame, folder: str, schema: DumpSchema = REVIEW_DUMP) -> StreamJob:
     """Append typed rows to `<folder>/table`, by category, and bad lines to `<folder>/quarantine`.
@@ -57,22 +55,27 @@ def dedup_reviews(reviews: DataFrame, folder: str) -> StreamJob:
     Spark's state store as well would double the storage for nothing. Rows loaded from dumps are
     refused if they reuse the positions of stored reviews.
     """
-    keyed, _ = with_dedup_key(typed_reviews(reviews))
+    typed = typed_reviews(reviews)
+    require_columns(typed, [REVIEW_SEQ, *DEDUP_KEY], "reviews")
     copies = F.lit(1).cast("long").alias("copies")
-    rows = keyed.select(REVIEW_SEQ, PRODUCT, USER, "review_text", copies, TEXT_DIGEST)
+    rows = typed.select(REVIEW_SEQ, PRODUCT, USER, "review_text", copies)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table = BucketedTable(f"{folder}/table", batch, _DUPLICATE_KEY)
+        table = BucketedTable(f"{folder}/table", batch, DEDUP_KEY)
         if "line_no" in reviews.columns:
-            require_new_positions(table.read(), batch, _DUPLICATE_KEY)
-        table.upsert(str(batch_id), _survivors(batch), _DUPLICATE_KEY, _survivors)
+            require_new_positions(table.read(), batch, DEDUP_KEY)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return _survivors(stored.unionByName(batch))
+
+        table.revise(str(batch_id), batch.select(*DEDUP_KEY), merged, mostly_new=True)
 
     return StreamJob(rows, folder, store, read_deduplicated_reviews)
 
 
 def read_deduplicated_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The current survivors in the folder of a `dedup_reviews` job."""
-    return read_result(spark, folder).drop(TEXT_DIGEST)
+    return read_result(spark, folder)
 
 
 def product_scores(
@@ -92,4 +95,4 @@ def product_scores(
 
 
 def _survivors(candidates: DataFrame) -> DataFrame:
-    return keep_first(candidates, REVIEW_SEQ, _DUPLICATE_KEY, copies=F.sum("copies"))
+    return keep_first(candidates, REVIEW_SEQ, DEDUP_KEY, copies=F.sum("copies"))
